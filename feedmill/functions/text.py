@@ -28,3 +28,13 @@ def mentions(content: Column) -> Column:
 def wording(content: Column) -> Column:
     """Text with white space removed and ASCII letters in lower case, for finding pasted copies."""
     return F.translate(content, string.ascii_uppercase + _WHITE_SPACE, string.ascii_lowercase)
+
+
+def terms(content: Column) -> Column:
+    """The distinct terms of a text, for learning from it.
+
+    Chinese has no spaces, so each two neighbouring characters are a term; other scripts give words.
+    """
+    pairs = all_matches(content, r"(?=(\p{IsHan}{2}))")
+    words = all_matches(F.lower(content), r"([\p{L}&&\P{IsHan}]{2,})")
+    return F.array_distinct(F.concat(pairs, words))

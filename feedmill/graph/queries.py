@@ -1 +1,45 @@
-"""Ready-made queries."""
+"""Ready-made jobs on the follow graph of a data folder."""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from feedmill.analytics.ranks import author_fields
+from feedmill.graph.communities import communities, compared_with_fields
+from feedmill.graph.components import components
+from feedmill.graph.frontier import leader_reach
+from feedmill.graph.links import described_links, follow_links
+from feedmill.graph.pagerank import influence
+from feedmill.plans.parameters import DEFAULT_PERIOD, BoardPeriod
+from feedmill.sources.dataset import Dataset
+from feedmill.store.table import published
+
+
+def follow_graph(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the fan and follow lists as one table of directed links, mutual ones marked."""
+    return published(described_links(Dataset(spark, data_dir)["stored_edges"]), "links")
+
+
+def follow_pagerank(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every account's influence by PageRank, as a second opinion to the leaderboard."""
+    return influence(follow_links(Dataset(spark, data_dir)["stored_edges"]))
+
+
+def follow_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The groups of accounts that the collected links tie together."""
+    return components(follow_links(Dataset(spark, data_dir)["stored_edges"]))
+
+
+def crawl_frontier(
+    spark: SparkSession, data_dir: str, period: BoardPeriod = DEFAULT_PERIOD
+) -> DataFrame:
+    """Every account that the board leaders reach by follows, and which still need collecting."""
+    data = Dataset(spark, data_dir)
+    return leader_reach(data["stored_edges"], data["stored_ranks"], period)
+
+
+def follow_communities(
+    spark: SparkSession, data_dir: str, period: BoardPeriod = DEFAULT_PERIOD
+) -> DataFrame:
+    """Each account's community in the follow graph, set beside the leaderboard's fields."""
+    data = Dataset(spark, data_dir)
+    placed = communities(follow_links(data["stored_edges"]))
+    return compared_with_fields(placed, author_fields(data["stored_ranks"], period))

@@ -1 +1,64 @@
-"""Ready-made queries."""
+"""Ready-made training and scoring over a data folder. Models are saved in the scratch folder."""
+
+from datetime import date
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from feedmill.analytics.ranks import author_fields
+from feedmill.functions.times import day_of
+from feedmill.models import fields, likes
+from feedmill.models.segments import segments
+from feedmill.models.suggestions import scored_suggestions
+from feedmill.models.themes import author_themes
+from feedmill.operators.lookup import lookup
+from feedmill.plans.parameters import DEFAULT_DAYS, DEFAULT_PERIOD, BoardPeriod
+from feedmill.sources.dataset import Dataset
+from feedmill.sources.scratch import scratch_path, staged
+from feedmill.store.current import current_posts
+
+
+def like_count_model(
+    spark: SparkSession, data_dir: str, cutoff: date = DEFAULT_DAYS.start
+) -> DataFrame:
+    """Learn likes from the posts before ``cutoff``, and predict those of the later posts."""
+    data, folder = Dataset(spark, data_dir), scratch_path(spark, "like-model")
+    examples = staged(likes.examples(data["stored_posts"]), "examples")
+    is_past = day_of("created_at") < cutoff
+    likes.train(examples.where(is_past), data["stored_ranks"], cutoff, folder)
+    return likes.predict(examples.where(~is_past), folder)
+
+
+def post_field_classifier(
+    spark: SparkSession,
+    data_dir: str,
+    period: BoardPeriod = DEFAULT_PERIOD,
+    cutoff: date = DEFAULT_DAYS.start,
+) -> DataFrame:
+    """Learn fields from the ranked authors' posts before ``cutoff``, and label all other posts."""
+    data, folder = Dataset(spark, data_dir), scratch_path(spark, "field-model")
+    texts = current_posts(data["stored_posts"], "uid", "created_at", "content").where("content != ''")
+    posts = staged(
+        lookup(texts, author_fields(data["stored_ranks"], period), ["uid"], "left"), "texts"
+    )
+    teaches = (day_of("created_at") < cutoff) & F.isnotnull("field_name")
+    if fields.train(posts.where(teaches), folder):
+        labelled = fields.predict(posts.where(~teaches), folder)
+    else:
+        labelled = posts.withColumn("predicted_field", F.lit(None).cast("string"))
+    return labelled.selectExpr("mid", "uid", "field_name AS actual_field", "predicted_field")
+
+
+def commenter_segments(spark: SparkSession, data_dir: str, count: int = 5) -> DataFrame:
+    """Cluster commenters by their fans, follows and posts."""
+    return segments(Dataset(spark, data_dir)["stored_comments"], count)
+
+
+def follow_suggestions(spark: SparkSession, data_dir: str, count: int = 10) -> DataFrame:
+    """The accounts that each author is most likely to follow, scored on held-out links."""
+    return scored_suggestions(Dataset(spark, data_dir)["stored_edges"], count)
+
+
+def post_theme_model(spark: SparkSession, data_dir: str, count: int = 12) -> DataFrame:
+    """The themes of the stored posts with their main words, and each author's mix of them."""
+    return author_themes(Dataset(spark, data_dir)["stored_posts"], count)

@@ -23,13 +23,22 @@ HOT_KEYS = 4096
 _JOIN_TYPES = ("inner", "left", "left_semi", "left_anti")
 
 
-def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
+def lookup(
+    rows: DataFrame,
+    table: DataFrame,
+    on: Sequence[str],
+    how: str = "inner",
+    sizes: DataFrame | None = None,
+) -> DataFrame:
     """The result of ``rows.join(table, on, how)``, for a ``table`` with few rows per key.
 
     Rows of a hot key are dealt into lanes by a hash of their content, so a retried task deals them
     the same way, and the table's rows for that key are copied to each lane. Equal rows share a
     lane: keep an id column in ``rows``, or count their copies first. When a side is small enough
     for Spark to broadcast, no salt is needed.
+
+    Hot keys are found by counting ``rows``. Pass ``sizes``, with the key and an estimated
+    ``count``, where something cheaper tells as much.
     """
     if how not in _JOIN_TYPES:
         raise ValueError(f"join type must be one of {_JOIN_TYPES}, not {how!r}")
@@ -37,7 +46,7 @@ def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inn
     if fits_broadcast(table) or fits_broadcast(rows):
         return rows.join(table, on, how)
 
-    hot = F.broadcast(_hot_keys(rows, on))
+    hot = F.broadcast(_hot_keys(rows.groupBy(*on).count() if sizes is None else sizes, on))
     lanes = F.coalesce("_lanes", F.lit(1))
     # Null keys match nothing, but outer and anti joins would still gather them in one task.
     unmatchable = reduce(or_, [F.isnull(name) for name in on])
@@ -63,12 +72,10 @@ def every_lane(lanes: Column) -> Column:
     return F.explode(F.sequence(F.lit(0), lanes - 1))
 
 
-def _hot_keys(rows: DataFrame, on: list[str]) -> DataFrame:
+def _hot_keys(sizes: DataFrame, on: list[str]) -> DataFrame:
     return (
-        rows.groupBy(*on)
-        .agg(F.count("*").alias("_rows"))
-        .where(F.col("_rows") > ROWS_PER_LANE)
-        .orderBy(F.desc("_rows"), *on)
+        sizes.where(F.col("count") > ROWS_PER_LANE)
+        .orderBy(F.desc("count"), *on)
         .limit(HOT_KEYS)
-        .select(*on, lanes_for(F.col("_rows")).alias("_lanes"))
+        .select(*on, lanes_for(F.col("count")).alias("_lanes"))
     )

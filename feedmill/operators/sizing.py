@@ -25,17 +25,19 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return input_bytes(rows) <= limit
 
 
-def spread(rows: DataFrame, *key: str) -> DataFrame:
-    """Deal rows out to all cores before costly parsing, if they come from too few files.
+def has_few_splits(rows: DataFrame) -> bool:
+    """Whether the rows come from too few files to keep all cores busy.
 
-    A few well-compressed files make a few tasks, however much text they hold. Large inputs have
-    enough splits already and are not shuffled.
+    A few well-compressed files make a few tasks, however much text they hold.
     """
-    if rows.isStreaming:
-        return rows
     spark = rows.sparkSession
     cores = spark.sparkContext.defaultParallelism
     split = byte_setting(spark, "spark.sql.files.maxPartitionBytes")
-    if input_bytes(rows) >= cores * split or len(rows.inputFiles()) >= 2 * cores:
+    return input_bytes(rows) < cores * split and len(rows.inputFiles()) < 2 * cores
+
+
+def spread(rows: DataFrame, *key: str) -> DataFrame:
+    """Deal rows out to all cores before costly parsing. Large inputs are not shuffled."""
+    if rows.isStreaming or not has_few_splits(rows):
         return rows
-    return rows.repartition(cores, *key)
+    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *key)

@@ -5,11 +5,15 @@ Each writes to a new place in the shared scratch folder and never changes the da
 
 from pyspark.sql import DataFrame, SparkSession
 
+from feedmill.backfill.layouts import LAYOUTS
+from feedmill.backfill.load import load_files
 from feedmill.plans.parameters import DEFAULT_PERIOD, BoardPeriod
 from feedmill.schemas import INPUT_TABLES
+from feedmill.sources.database import configured_database
 from feedmill.sources.dataset import Dataset
 from feedmill.sources.scratch import scratch_path
 from feedmill.store import exports, maintenance
+from feedmill.store.mirror import mirror
 from feedmill.store.setup import set_up
 from feedmill.store.table import Table
 from feedmill.store.warehouse import Store
@@ -53,3 +57,12 @@ def old_edge_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the fans and follows on pages of the older site; return the files read back."""
     pages = Dataset(spark, data_dir)["edge_pages"]
     return exports.export_old_site_lists(pages, scratch_path(spark, "list-files"))
+
+
+def database_append(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Append the stored rows and those of the old files to a relational database; report on it."""
+    data = Dataset(spark, data_dir)
+    store = Store.scratch(spark, earlier=data)
+    with configured_database(spark) as database:
+        load_files(store, data["export_records"], LAYOUTS)
+        return mirror(store, database)

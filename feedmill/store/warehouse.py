@@ -12,6 +12,8 @@ from feedmill.schemas import (
     INPUT_TABLES,
     LEADERBOARD,
     POSTS,
+    PROFILE_FIELDS,
+    PROFILES,
     QUARANTINE,
     TableSpec,
 )
@@ -19,6 +21,9 @@ from feedmill.sources.dataset import Dataset
 from feedmill.sources.scratch import scratch_path
 from feedmill.store.table import Table
 
+# Rows from old files have only a crawl date; its midnight ranks them among the others.
+_CRAWLED_AT = "coalesce(crawled_at, CAST(crawl_date AS timestamp_ntz)) AS crawled_at"
+
 
 class Store:
     """The written tables, optionally on top of the ``stored_*`` tables of earlier runs.
@@ -47,6 +52,10 @@ class Store:
         """All leaderboard rows."""
         return self._with_earlier("stored_ranks", self.table(LEADERBOARD).read())
 
+    def profiles(self) -> DataFrame:
+        """All profile rows. Earlier runs left none."""
+        return self.table(PROFILES).read().selectExpr(*PROFILE_FIELDS, _CRAWLED_AT)
+
     def edges(self) -> DataFrame:
         """All rows of fan and follow lists."""
         return self._with_earlier("stored_edges", self.table(EDGES).read())
@@ -84,9 +93,7 @@ class Store:
         self.failed_authors(stage).replace(uids.hint("rebalance"))
 
     def _with_earlier(self, name: str, *written: DataFrame) -> DataFrame:
-        # Rows from old files have only a crawl date; its midnight ranks them among the others.
-        crawled_at = "coalesce(crawled_at, CAST(crawl_date AS timestamp_ntz)) AS crawled_at"
-        shape = [crawled_at if column == "crawled_at" else column for column in INPUT_TABLES[name]]
+        shape = [_CRAWLED_AT if column == "crawled_at" else column for column in INPUT_TABLES[name]]
         parts = [rows.selectExpr(*shape) for rows in written]
         if self._earlier is not None and name in self._earlier:
             parts.insert(0, self._earlier[name])

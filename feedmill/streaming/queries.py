@@ -1 +1,58 @@
-"""Ready-made queries."""
+"""Ready-made streaming jobs that treat a data folder as the landing folder.
+
+Each starts from a new checkpoint in the shared scratch folder, takes the files that are there and
+returns its result. Use the command line or the job classes to keep a job running or to resume it.
+"""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from feedmill.sources.dataset import Dataset
+from feedmill.sources.scratch import scratch_path
+from feedmill.streaming.activity import CommenterSessions, TopicWindows
+from feedmill.streaming.live import LiveJob
+from feedmill.streaming.loads import CommentLoad, EdgeRefresh, PostLoad
+from feedmill.streaming.monitors import BoardProgress, CaptureHealth, PostGrowth
+
+
+def _caught_up(job: type[LiveJob], spark: SparkSession, data_dir: str) -> DataFrame:
+    return job(Dataset(spark, data_dir), scratch_path(spark, "stream")).catch_up()
+
+
+def stream_comment_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load comments and replies as their pages land, storing each once."""
+    return _caught_up(CommentLoad, spark, data_dir)
+
+
+def stream_post_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pair feed items with their bodies from two streams, and store the new posts."""
+    return _caught_up(PostLoad, spark, data_dir)
+
+
+def stream_edge_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keep a live table of listed accounts, with when each was first and last seen."""
+    return _caught_up(EdgeRefresh, spark, data_dir)
+
+
+def stream_board_progress(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Track each leaderboard as its pages land, and tell when it became complete."""
+    return _caught_up(BoardProgress, spark, data_dir)
+
+
+def stream_post_growth(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Watch how fast posts gain likes as their feeds are captured again."""
+    return _caught_up(PostGrowth, spark, data_dir)
+
+
+def stream_capture_health(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monitor the yield and failure rate of comment fetches hour by hour."""
+    return _caught_up(CaptureHealth, spark, data_dir)
+
+
+def stream_topic_windows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count each topic's posts in sliding one-day windows as posts are stored."""
+    return _caught_up(TopicWindows, spark, data_dir)
+
+
+def stream_commenter_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group each account's comments into bursts of activity as they are stored."""
+    return _caught_up(CommenterSessions, spark, data_dir)
