@@ -10,13 +10,17 @@ from feedmill.extract.edges import FANS
 from feedmill.functions.counts import known_count
 from feedmill.graph.links import follow_links
 from feedmill.operators.lookup import lookup
-from feedmill.operators.overlap import jaccard, overlapping_pairs, similar_pairs
+from feedmill.operators.overlap import intersected, jaccard, overlapping_pairs, similar_pairs
 from feedmill.operators.quantiles import distribution, median
 from feedmill.plans.parameters import BoardPeriod
+from feedmill.sources.scratch import staged, staged_and_counted
 from feedmill.store.current import current_edges
 
 QUIET_BELOW_POSTS = 10
 
+# An audience is copied to at most this many boards.
+MANY_BOARDS = 8
+
 
 def fan_profiles(edges: DataFrame) -> DataFrame:
     """Describe each author's collected fans: verification, activity, size and main region."""
@@ -78,16 +82,40 @@ def rival_overlaps(
 ) -> DataFrame:
     """Pairs of authors on one board who share at least two commenters.
 
-    Owners and members both carry the board, so authors of different boards never meet.
+    Audiences are matched board by board, so authors of different boards never meet. That copies an
+    audience to each board of its author; the few authors on very many boards are instead compared
+    with their rivals one by one.
     """
-    boards = ranks.where(period.matches()).selectExpr("uid AS author_uid", "field_id").distinct()
-    memberships = lookup(_audiences(comments, posts).drop("comments"), boards, ["author_uid"]).select(
-        F.struct("field_id", "author_uid").alias("owner"), F.struct("field_id", "uid").alias("member")
+    seats = ranks.where(period.matches()).selectExpr("field_id", "uid AS owner").distinct()
+    audiences = _audiences(comments, posts).selectExpr("author_uid AS owner", "uid AS member")
+    ubiquitous, ubiquitous_count = staged_and_counted(
+        seats.groupBy("owner").count().where(F.col("count") > MANY_BOARDS).select("owner"), "authors"
     )
+    if ubiquitous_count:
+        audiences = staged(audiences, "audiences")
+    ordinary = lookup(seats, ubiquitous, ["owner"], "left_anti")
+    by_board = staged(lookup(audiences, ordinary, ["owner"]), "board-audiences")
+    pairs = overlapping_pairs(by_board, within=["field_id"])
+    if ubiquitous_count:
+        rivalries = staged(_rivalries(ubiquitous, seats, audiences), "rivalries")
+        pairs = pairs.union(intersected(rivalries, audiences).where("shared >= 2"))
     return (
-        overlapping_pairs(memberships)
-        .select("owner_a.author_uid", "owner_b.author_uid", "size_a", "size_b", "shared", jaccard())
+        pairs.distinct()
+        .select("*", jaccard())
         .toDF("uid_a", "uid_b", "audience_a", "audience_b", "shared", "jaccard")
+    )
+
+
+def _rivalries(authors: DataFrame, seats: DataFrame, audiences: DataFrame) -> DataFrame:
+    """The distinct pairs of one of ``authors`` and a rival, where both have two commenters."""
+    sizes = audiences.groupBy("owner").count().where("count >= 2")
+    seated = lookup(seats, sizes, ["owner"]).selectExpr("field_id", "owner", "struct(owner, count)")
+    theirs = lookup(seated, authors, ["owner"], "left_semi").drop("owner").toDF("field_id", "one")
+    return (
+        lookup(seated.drop("owner").toDF("field_id", "other"), theirs, ["field_id"])
+        .where("one != other")
+        .selectExpr("least(one, other) AS a", "greatest(one, other) AS b")
+        .selectExpr("a.owner AS owner_a", "b.owner AS owner_b", "a.count size_a", "b.count size_b")
         .distinct()
     )
 

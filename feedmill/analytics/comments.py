@@ -5,10 +5,16 @@ from pyspark.sql import functions as F
 
 from feedmill.functions.text import mentions, wording
 from feedmill.functions.times import seconds_between
-from feedmill.operators.lookup import lookup
+from feedmill.operators.lookup import estimated_sizes, lookup
 from feedmill.operators.ordering import numbered
 from feedmill.operators.quantiles import distribution, percentile
-from feedmill.store.current import current_comments, current_posts, first_level_comments
+from feedmill.sources.scratch import staged
+from feedmill.store.current import (
+    comments_per_post,
+    current_comments,
+    current_posts,
+    first_level_comments,
+)
 
 HOUR_SECONDS = 3600
 
@@ -21,7 +27,8 @@ CAMPAIGN_MIN_POSTS = 2
 def comments_on_posts(comments: DataFrame, posts: DataFrame, *columns: str) -> DataFrame:
     """The current first-level comments whose post is stored, with ``author_uid`` and ``posted_at``."""
     parents = current_posts(posts, "uid", "created_at").toDF("mid", "author_uid", "posted_at")
-    return lookup(first_level_comments(comments, "uid", *columns), parents, ["mid"])
+    current = first_level_comments(comments, "uid", *columns)
+    return lookup(current, parents, ["mid"], sizes=comments_per_post(comments))
 
 
 def threads(comments: DataFrame, posts: DataFrame) -> DataFrame:
@@ -30,7 +37,7 @@ def threads(comments: DataFrame, posts: DataFrame) -> DataFrame:
     ``thread_position`` is 1 for the first-level comment, and counts on through its replies in the
     order they were written. Links to rows that are not stored are null.
     """
-    current = current_comments(comments, "depth", "parent_id", "uid", "created_at")
+    current = staged(current_comments(comments, "depth", "parent_id", "uid", "created_at"), "current")
     heads = lookup(
         current.where("depth = 1").selectExpr(
             "comment_id", "depth", "uid", "comment_id AS first_comment_id", "parent_id AS mid"
@@ -38,15 +45,13 @@ def threads(comments: DataFrame, posts: DataFrame) -> DataFrame:
         current_posts(posts, "uid").toDF("mid", "author_uid"),
         ["mid"],
         "left",
+        comments_per_post(current),
     )
-    replies = numbered(
-        current.where("depth = 2").withColumnRenamed("parent_id", "first_comment_id"),
-        ["first_comment_id"],
-        ["created_at", "comment_id"],
-        "turn",
-    )
+    thread = ["first_comment_id"]
+    replies = current.where("depth = 2").withColumnRenamed("parent_id", *thread)
+    in_turn = numbered(replies, thread, ["created_at", "comment_id"], "turn")
     above = heads.selectExpr("first_comment_id", "mid", "author_uid", "1 AS head")
-    placed = lookup(replies, above, ["first_comment_id"], "left")
+    placed = lookup(in_turn, above, thread, "left", estimated_sizes(replies, thread, "comment_id"))
 
     shared = ("comment_id", "depth", "uid", "first_comment_id", "mid", "author_uid")
     by_author = "uid = author_uid AS by_author"

@@ -7,7 +7,7 @@ from feedmill.functions.times import compact_date, day_of
 from feedmill.operators.lookup import lookup
 from feedmill.operators.picking import earliest
 from feedmill.plans.parameters import BoardPeriod
-from feedmill.store.current import current_posts, current_ranks
+from feedmill.store.current import current_posts, current_ranks, posts_per_author
 
 WEEK_DAYS = 7
 BEST_FIRST = ("curr_rank", "field_id")
@@ -64,8 +64,9 @@ def standing_when_posted(posts: DataFrame, ranks: DataFrame) -> DataFrame:
     )
     last_week_over = F.date_sub(day_of("created_at"), WEEK_DAYS)
     known = F.array_max(F.filter("history", lambda entry: entry["week"] <= last_week_over))
+    current = current_posts(posts, "uid", "created_at")
     return (
-        lookup(current_posts(posts, "uid", "created_at"), histories, ["uid"], "left")
+        lookup(current, histories, ["uid"], "left", posts_per_author(posts))
         .select("mid", "uid", "created_at", known.alias("known"))
         .select("mid", "uid", "created_at", *[f"known.{name}" for name in standing])
     )

@@ -7,6 +7,7 @@ from feedmill.functions.text import topics
 from feedmill.functions.times import day_of
 from feedmill.operators.ordering import first_rows
 from feedmill.operators.overlap import overlapping_pairs
+from feedmill.sources.scratch import staged
 from feedmill.store.current import current_posts
 
 
@@ -35,12 +36,15 @@ def daily_trends(posts: DataFrame, count: int) -> DataFrame:
 
 def co_occurrences(posts: DataFrame) -> DataFrame:
     """Pairs of topics that share at least two posts, with their lift over chance."""
-    tagged = current_posts(posts, "content_topics").select(
-        "mid", topics(F.col("content_topics")).alias("topics")
+    uses = staged(
+        current_posts(posts, "content_topics").select(
+            F.posexplode(topics(F.col("content_topics"))).alias("index", "owner"),
+            F.col("mid").alias("member"),
+        ),
+        "topic-uses",
     )
-    posts_with_topics = tagged.select(F.count_if(F.array_size("topics") > 0)).scalar()
-    uses = tagged.select(F.explode("topics").alias("owner"), F.col("mid").alias("member"))
-    pairs = overlapping_pairs(uses).selectExpr(
+    posts_with_topics = uses.selectExpr("count_if(index = 0)").scalar()
+    pairs = overlapping_pairs(uses.drop("index")).selectExpr(
         "owner_a AS topic_a",
         "owner_b AS topic_b",
         "shared AS posts_both",

@@ -17,20 +17,16 @@ FIRST_CURSOR = -1
 END_CURSOR = 0
 NO_DATA = "暂无数据"
 
-# Counts are read as text because they may carry a unit.
+# Counts are variants because they come as numbers or as text with a unit.
 COMMENT_SCHEMA = """
     id string, created_at string, floor_number bigint, text string, source string,
-    comment_badge array<struct<name: string>>, total_number string, like_count string,
+    comment_badge array<struct<name: string>>, total_number variant, like_count variant,
     user struct<
         id: bigint, screen_name: string, profile_url: string, gender: string,
         statuses_count: bigint, verified: boolean, verified_type: bigint,
         verified_type_ext: bigint, verified_reason: string, description: string,
-        mbtype: bigint, urank: bigint, mbrank: bigint, follow_count: string,
-        followers_count: string>"""
-COUNTS_SCHEMA = (
-    "total_number string, like_count string, "
-    "user struct<follow_count: string, followers_count: string>"
-)
+        mbtype: bigint, urank: bigint, mbrank: bigint, follow_count: variant,
+        followers_count: variant>"""
 ID_SCHEMA = "id string"
 
 # Stored columns and the fields of a captured comment that they come from.
@@ -60,14 +56,6 @@ COUNT_FIELDS = {
 }
 
 
-def _counts_as_written(body: Column) -> Column:
-    """Quote the counts that a JSON parser would respell, as it does 1.50 and 12345678.9."""
-    keys = "|".join(path.rpartition(".")[2] for path in COUNT_FIELDS.values())
-    exponent = r"[eE][+-]?\d+"
-    respelled = rf"-?(?:0|[1-9]\d*)(?:\.\d+(?:{exponent})?|{exponent})|-0"
-    return F.regexp_replace(body, rf'("(?:{keys})"\s*:\s*)({respelled})', '$1"$2"')
-
-
 def parse_comment_pages(pages: DataFrame, comment_schema: str = ID_SCHEMA) -> DataFrame:
     """Add ``problem`` and, for good captures, ``max_id`` (the next cursor) and ``comments``."""
     body, depth = F.col("body"), F.col("depth")
@@ -91,10 +79,9 @@ def parse_comment_pages(pages: DataFrame, comment_schema: str = ID_SCHEMA) -> Da
         max_id = F.when(no_replies, END_CURSOR).otherwise(parsed["max_id"])
         return outcome(parsed, good, max_id, F.when(no_replies, F.array()).otherwise(parsed["data"]))
 
-    text = body if comment_schema == ID_SCHEMA else _counts_as_written(body)
     page = F.when(
-        depth == 1, bind(json_object(text, f"ok bigint, data struct<{listing}>"), of_post)
-    ).otherwise(bind(json_object(text, f"ok bigint, msg string, {listing}"), of_comment))
+        depth == 1, bind(json_object(body, f"ok bigint, data struct<{listing}>"), of_post)
+    ).otherwise(bind(json_object(body, f"ok bigint, msg string, {listing}"), of_comment))
     read = with_computed(spread(pages, "capture_id"), {"_page": page})
     return read.select(*pages.columns, "_page.*")
 
@@ -104,9 +91,10 @@ def comment_rows(pages: DataFrame, keep_empty: bool = False) -> DataFrame:
     rows = unnested(parse_comment_pages(pages, COMMENT_SCHEMA), "comments", keep_empty)
     values = {name: F.col(f"record.{path}") for name, path in COPIED_FIELDS.items()}
     for name, path in COUNT_FIELDS.items():
-        text = F.col(f"record.{path}")
+        text = F.col(f"record.{path}").cast("string")
         # Replies come without a reply count, which stays unknown; other absent counts are 0.
-        values[name] = captured_count(text if name == "reply_count" else F.ifnull(text, F.lit("")))
+        spelled = text if name == "reply_count" else F.ifnull(text, F.lit(""))
+        values[name] = bind(spelled, captured_count)
     values["created_at"] = source_time(F.col("record.created_at"))
     values["content"] = html_to_text(F.col("record.text"))
     values["comment_badge"] = F.get("record.comment_badge", 0)["name"]

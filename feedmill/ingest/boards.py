@@ -20,20 +20,20 @@ def load_boards(store: Store, pages: DataFrame) -> DataFrame:
 
     Newcomer entries are left out, and boards that are already full stay as they are.
     """
-    named = lookup(board_entries(pages, keep_empty=True), field_names(pages), BOARD, "left")
+    stored = store.ranks().select(*LEADERBOARD.key).distinct()
+    boards = field_names(pages).join(stored.groupBy(*BOARD).count(), list(BOARD), "full")
+    unfinished = lookup(pages, boards, BOARD, "left").where(f"coalesce(count, 0) < {BOARD_SIZE}")
     entries = staged(
-        named.where("NOT newcomer").withColumn("defect", first_missing(LEADERBOARD.required)),
+        board_entries(unfinished, keep_empty=True)
+        .where("NOT newcomer")
+        .withColumn("defect", first_missing(LEADERBOARD.required)),
         "board-entries",
     )
 
-    stored = store.ranks().select(*LEADERBOARD.key).distinct()
-    full_boards = stored.groupBy(*BOARD).count().where(F.col("count") >= BOARD_SIZE).select(*BOARD)
     valid = entries.where(F.isnull("defect")).select(*RANK_FIELDS, *RECORD_ARRIVAL)
-    unseen = earliest(valid, LEADERBOARD.key, RECORD_ARRIVAL).join(
+    new = earliest(valid, LEADERBOARD.key, RECORD_ARRIVAL).join(
         stored, list(LEADERBOARD.key), "left_anti"
     )
-    new = lookup(unseen, full_boards, BOARD, "left_anti")
-
     added, _ = side_by_side(
         store.spark,
         lambda: store.table(LEADERBOARD).append(

@@ -20,7 +20,7 @@ from feedmill.plans.worklists import pending, posts_of
 from feedmill.schemas import COMMENT_FIELDS, COMMENT_LEVELS
 from feedmill.session import side_by_side
 from feedmill.sources.scratch import staged
-from feedmill.store.current import first_level_comments
+from feedmill.store.current import comments_per_post, first_level_comments
 from feedmill.store.rejects import failed_captures, rejected_records
 from feedmill.store.warehouse import Store
 
@@ -38,8 +38,9 @@ def load_replies(store: Store, pages: DataFrame, authors: DataFrame, days: DateR
     """Append the new replies to the stored comments on those posts, whenever they were written."""
     due = pending(authors, store.completions(), REPLY_STAGE, days)
     posts = posts_of(due, store.posts(), days).select("mid", "uid")
-    comments = first_level_comments(store.comments(), "reply_count")
-    parents = lookup(comments, posts, ["mid"]).selectExpr(
+    stored = store.comments()
+    comments = first_level_comments(stored, "reply_count")
+    parents = lookup(comments, posts, ["mid"], sizes=comments_per_post(stored)).selectExpr(
         "comment_id AS parent_id", "uid AS author_uid", "reply_count > 0 AS has_answers"
     )
     return _load_level(store, 2, pages, parents, due, days)

@@ -15,7 +15,7 @@ from feedmill.operators.lookup import lookup
 from feedmill.plans.parameters import DEFAULT_DAYS, DEFAULT_PERIOD, BoardPeriod
 from feedmill.sources.dataset import Dataset
 from feedmill.sources.scratch import scratch_path, staged
-from feedmill.store.current import current_posts
+from feedmill.store.current import current_posts, posts_per_author
 
 
 def like_count_model(
@@ -37,10 +37,9 @@ def post_field_classifier(
 ) -> DataFrame:
     """Learn fields from the ranked authors' posts before ``cutoff``, and label all other posts."""
     data, folder = Dataset(spark, data_dir), scratch_path(spark, "field-model")
-    texts = current_posts(data["stored_posts"], "uid", "created_at", "content").where("content != ''")
-    posts = staged(
-        lookup(texts, author_fields(data["stored_ranks"], period), ["uid"], "left"), "texts"
-    )
+    stored, labels = data["stored_posts"], author_fields(data["stored_ranks"], period)
+    texts = current_posts(stored, "uid", "created_at", "content").where("content != ''")
+    posts = staged(lookup(texts, labels, ["uid"], "left", posts_per_author(stored)), "texts")
     teaches = (day_of("created_at") < cutoff) & F.isnotnull("field_name")
     if fields.train(posts.where(teaches), folder):
         labelled = fields.predict(posts.where(~teaches), folder)

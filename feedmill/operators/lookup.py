@@ -20,6 +20,9 @@ MAX_LANES = 16384
 # 1 / HOT_KEYS of the rows.
 HOT_KEYS = 4096
 
+# Key sizes are estimated from one row in this many.
+PROBE_ONE_IN = 32
+
 _JOIN_TYPES = ("inner", "left", "left_semi", "left_anti")
 
 
@@ -56,6 +59,15 @@ def lookup(
     return dealt.join(copied, [*on, "_lane"], how).drop("_lane")
 
 
+def estimated_sizes(rows: DataFrame, on: Sequence[str], row_id: str) -> DataFrame:
+    """``sizes`` for a lookup, from a share of the rows that a hash of their id picks.
+
+    The estimate decides only how work is dealt out, never which rows are joined.
+    """
+    probed = rows.where(f"pmod(xxhash64({row_id}), {PROBE_ONE_IN}) = 0")
+    return probed.groupBy(*on).agg(F.expr(f"count(*) * {PROBE_ONE_IN} AS count"))
+
+
 def lanes_for(row_count: Column) -> Column:
     """How many lanes a key with this many rows is dealt into."""
     wanted = F.greatest(F.ceil(row_count / ROWS_PER_LANE), F.lit(1))

@@ -4,8 +4,11 @@ Sets are given as distinct rows of ``owner`` and ``member``. Both searches use p
 (Chaudhuri, Ganti and Kaushik, 2006): order members from rare to common, and two sets that share
 enough must already share one of their rarer members. The commonest members, which would pair
 nearly everyone, then generate no candidates at all, and the results are still exact.
+
+A pair is a row of ``owner_a`` < ``owner_b``, ``size_a``, ``size_b`` and ``shared``.
 """
 
+from collections.abc import Sequence
 from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame
@@ -13,7 +16,7 @@ from pyspark.sql import functions as F
 
 from feedmill.operators.lookup import MAX_LANES, every_lane, lane_of, lookup
 from feedmill.operators.ordering import sliced_by_range, with_running_total
-from feedmill.sources.scratch import staged
+from feedmill.sources.scratch import staged, staged_and_counted
 
 # The owners of one member are paired in square tiles of about this many rows a side.
 TILE_ROWS = 512
@@ -23,132 +26,151 @@ TILE_ROWS = 512
 EXTENSION = 10
 
 
-def overlapping_pairs(memberships: DataFrame) -> DataFrame:
-    """All ``owner_a`` < ``owner_b`` with at least two ``shared`` members, and both sets' sizes.
+def overlapping_pairs(memberships: DataFrame, within: Sequence[str] = ()) -> DataFrame:
+    """All pairs with at least two shared members, separately for each value of ``within``.
 
     Each set's commonest member is held out of the pairing and added back with one lookup per pair.
+    ``memberships`` is read several times, so stage it.
     """
-    weighted = staged(_with_frequency(memberships), "memberships")
+    owner, member = [*within, "owner"], [*within, "member"]
+    # A member of just one set counts toward its size and nothing else.
+    common = staged(_with_frequency(memberships, member, at_least=2), "common-members")
     rarity = F.struct("frequency", "member")
-    sets = weighted.groupBy("owner").agg(F.count("*").alias("size"), F.max(rarity).alias("top"))
-    probes = lookup(weighted.where("frequency > 1"), sets, ["owner"]).where(rarity != F.col("top"))
+    tops = common.groupBy(*owner).agg(F.max(rarity).alias("top"), F.count("*").alias("count"))
+    probes = lookup(common, tops.drop("count"), owner, sizes=tops).where(rarity != F.col("top"))
 
     # The greater of two tops is beyond every member of the other set, so only the lesser can be
     # shared.
-    a_is_lesser = F.col("a.top") <= F.col("b.top")
-    candidates = (
-        _meetings(probes, probes, ["owner", "size", "top"])
+    candidates = staged(
+        _meetings(probes, member, ["owner", "top"])
         .where("a.owner < b.owner")
-        .groupBy("a", "b")
-        .count()
-        .withColumns(
-            {
-                "member": F.least("a.top", "b.top")["member"],
-                "owner": F.when(a_is_lesser, F.col("b.owner")).otherwise(F.col("a.owner")),
-            }
-        )
-    )
-    held_out = weighted.selectExpr("owner", "member", "1 AS also")
-    return (
-        lookup(candidates, held_out, ["owner", "member"], "left")
         .selectExpr(
+            *within,
             "a.owner AS owner_a",
             "b.owner AS owner_b",
-            "a.size AS size_a",
-            "b.size AS size_b",
-            "count + coalesce(also, 0) AS shared",
+            "least(a.top, b.top).member AS member",
+            "if(a.top <= b.top, b.owner, a.owner) AS owner",
         )
+        .groupBy(*member, "owner", "owner_a", "owner_b")
+        .agg(F.count("*").alias("met")),
+        "candidates",
+    )
+    held_out = common.selectExpr(*owner, "member", "1 AS also")
+    pairs = (
+        lookup(candidates, held_out, [*owner, "member"], "left")
+        .selectExpr(*within, "owner_a", "owner_b", "met + coalesce(also, 0) AS shared")
         .where("shared >= 2")
     )
+    sizes = memberships.groupBy(*owner).count()
+    for side in "ab":
+        end = [*within, f"owner_{side}"]
+        pairs = lookup(
+            pairs, sizes.toDF(*end, f"size_{side}"), end, sizes=candidates.groupBy(*end).count()
+        )
+    return pairs.select("owner_a", "owner_b", "size_a", "size_b", "shared")
 
 
 def similar_pairs(memberships: DataFrame, threshold: Fraction, min_size: int) -> DataFrame:
-    """All pairs of sets with ``min_size`` members whose Jaccard similarity reaches ``threshold``.
-
-    The columns are those of ``overlapping_pairs``.
-    """
+    """All pairs of sets with ``min_size`` members whose Jaccard similarity reaches ``threshold``."""
     if not 0 < threshold <= 1:
         raise ValueError(f"the threshold must lie above 0 and at most at 1, not at {threshold}")
-    rarity = ["frequency", "member"]
-    sliced = sliced_by_range(_with_frequency(memberships), ["owner"], rarity)
+    rarity, size = ["frequency", "member"], F.col("size")
+    sliced = sliced_by_range(_with_frequency(memberships, ["member"]), ["owner"], rarity)
     ranked = staged(
         with_running_total(sliced, ["owner"], rarity, F.lit(1))
         .selectExpr("owner", *rarity, "running AS position", "total AS size")
-        .where((F.col("size") >= min_size) & (F.col("frequency") > 1)),
+        .where((size >= min_size) & (F.col("frequency") > 1)),
         "ranked-members",
     )
 
-    # The share of its members that the smaller, and the larger, set of a similar pair has in common.
-    of_smaller, of_larger = 2 * threshold / (1 + threshold), threshold
-
-    def prefix(share: Fraction) -> DataFrame:
-        size = F.col("size")
-        needed = _share_of(size, share)
-        extra = F.least(F.floor(size / EXTENSION), needed - 1)
-        return ranked.withColumn("extra", extra).where(F.col("position") <= size - needed + 1 + extra)
-
+    # A similar pair shares at least this many members of its larger set, and of its smaller one.
+    as_larger = _share_of(size, threshold)
+    as_smaller = _share_of(size, 2 * threshold / (1 + threshold))
+    extra = F.least(F.floor(size / EXTENSION), as_larger - 1)
+    remaining = size - F.col("position") + 1 + extra
+    probes = ranked.where(remaining >= as_larger).withColumns(
+        {"extra": extra, "leads": remaining >= as_smaller}
+    )
     candidates = (
-        _meetings(prefix(of_smaller), prefix(of_larger), ["size", "owner", "extra"])
-        .where((F.col("a") < F.col("b")) & (F.col("a.size") >= _share_of(F.col("b.size"), threshold)))
-        .groupBy("a", "b")
-        .count()
-        .where("count > least(a.extra, b.extra)")
-        .selectExpr("a.owner AS owner", "a", "b")
+        _meetings(probes, ["member"], ["size", "owner", "extra"], left_side=F.col("leads"))
+        .where(F.col("a") < F.col("b"))
+        .where(F.col("a.size") >= _share_of(F.col("b.size"), threshold))
+        .groupBy("a.owner", "b.owner", "a.size", "b.size")
+        .agg(F.count("*") > F.min("a.extra"))
+        .toDF("owner_a", "owner_b", "size_a", "size_b", "promising")
+        .where("promising")
+        .drop("promising")
     )
-    members = ranked.select("owner", "member")
-    wanted = lookup(members, candidates, ["owner"]).withColumn("owner", F.col("b.owner"))
-    counted = (
-        lookup(wanted, members, ["owner", "member"], "left_semi")
-        .groupBy("a", "b")
-        .agg(F.count("*").alias("shared"))
+    pairs = intersected(staged(candidates, "candidates"), ranked.select("owner", "member"))
+    return pairs.where(F.col("shared") >= _share_of(_in_either(), threshold))
+
+
+def intersected(candidates: DataFrame, memberships: DataFrame) -> DataFrame:
+    """Count ``shared`` for distinct candidate pairs, given in either order; drop disjoint ones.
+
+    Only the smaller set of a pair is listed, and looked up in the larger one.
+    """
+    ordered = candidates.selectExpr(
+        "least(owner_a, owner_b) AS owner_a",
+        "greatest(owner_a, owner_b) AS owner_b",
+        "if(owner_a < owner_b, size_a, size_b) AS size_a",
+        "if(owner_a < owner_b, size_b, size_a) AS size_b",
     )
-    either = F.col("a.size") + F.col("b.size") - F.col("shared")
-    return counted.where(F.col("shared") >= _share_of(either, threshold)).selectExpr(
-        "least(a.owner, b.owner) AS owner_a",
-        "greatest(a.owner, b.owner) AS owner_b",
-        "if(a.owner < b.owner, a.size, b.size) AS size_a",
-        "if(a.owner < b.owner, b.size, a.size) AS size_b",
-        "shared",
+    smaller = ordered.withColumn("owner", F.expr("if(size_a <= size_b, owner_a, owner_b)"))
+    wanted = lookup(memberships, smaller, ["owner"]).withColumn(
+        "owner", F.expr("if(size_a <= size_b, owner_b, owner_a)")
     )
+    found = lookup(wanted, memberships, ["owner", "member"], "left_semi")
+    return found.groupBy(*ordered.columns).agg(F.count("*").alias("shared"))
 
 
 def jaccard() -> Column:
     """Of the members in either set of a pair, the share that is in both."""
-    return F.col("shared") / (F.col("size_a") + F.col("size_b") - F.col("shared"))
+    return F.col("shared") / _in_either()
+
+
+def _in_either() -> Column:
+    return F.col("size_a") + F.col("size_b") - F.col("shared")
 
 
 def _share_of(size: Column, share: Fraction) -> Column:
     return F.ceil(size * share.numerator / share.denominator)
 
 
-def _with_frequency(memberships: DataFrame) -> DataFrame:
-    frequencies = memberships.groupBy("member").agg(F.count("*").alias("frequency"))
-    return lookup(memberships, frequencies, ["member"])
+def _with_frequency(memberships: DataFrame, member: list[str], at_least: int = 1) -> DataFrame:
+    counts = memberships.groupBy(*member).count().where(F.col("count") >= at_least)
+    return lookup(memberships, counts.withColumnRenamed("count", "frequency"), member, sizes=counts)
 
 
-def _meetings(left: DataFrame, right: DataFrame, carried: list[str]) -> DataFrame:
-    """Join two sides on ``member`` into structs ``a`` and ``b``, one tile of a member per key.
+def _meetings(
+    probes: DataFrame, member: list[str], carried: list[str], left_side: Column | None = None
+) -> DataFrame:
+    """Pair the probes of each member as structs ``a`` and ``b``; ``a`` must meet ``left_side``.
 
-    Tiles are sized by the rows that each side really has, since filtering leaves few of a common
-    member's owners.
+    Where the filter still leaves a member many probes, its pairs are spread over tiles.
     """
-
-    def tiles(rows: Column) -> Column:
-        return F.least(F.ceil(F.count_if(rows) / TILE_ROWS), F.lit(MAX_LANES)).cast("int")
-
-    sides = left.selectExpr("member", "true AS is_left").union(right.selectExpr("member", "false"))
-    crowded = (
-        sides.groupBy("member")
-        .agg(tiles(F.col("is_left")).alias("tiles_a"), tiles(~F.col("is_left")).alias("tiles_b"))
-        .where("tiles_a > 1 OR tiles_b > 1")
+    probes = staged(probes, "probes")
+    left = probes if left_side is None else probes.where(left_side)
+    tiles = F.least(F.ceil(F.count("*") / TILE_ROWS), F.lit(MAX_LANES)).cast("int")
+    crowded, crowded_count = staged_and_counted(
+        probes.where(F.col("frequency") > TILE_ROWS)
+        .groupBy(*member)
+        .agg(tiles.alias("tiles"))
+        .where("tiles > 1"),
+        "crowded-members",
     )
 
-    def tiled(rows: DataFrame, own: str, other: str) -> DataFrame:
-        return lookup(rows, crowded, ["member"], "left").select(
-            "member",
-            F.struct(*carried).alias(own),
-            lane_of(["owner"], F.greatest(f"tiles_{own}", F.lit(1))).alias(f"tile_{own}"),
-            every_lane(F.greatest(f"tiles_{other}", F.lit(1))).alias(f"tile_{other}"),
+    def side(rows: DataFrame, own: str, other: str) -> DataFrame:
+        packed = F.struct(*carried).alias(own)
+        if not crowded_count:
+            return rows.select(*member, packed)
+        width = F.coalesce("tiles", F.lit(1))
+        return lookup(rows, crowded, member, "left").select(
+            *member,
+            lane_of(["owner"], width).alias(f"tile_{own}"),
+            every_lane(width).alias(f"tile_{other}"),
+            packed,
         )
 
-    return tiled(left, "a", "b").join(tiled(right, "b", "a"), ["member", "tile_a", "tile_b"])
+    key = [*member, "tile_a", "tile_b"] if crowded_count else member
+    return side(left, "a", "b").join(side(probes, "b", "a"), key)

@@ -36,5 +36,5 @@ def _pick(
         # Fixed-width buffers are aggregated by hashing, twice as fast as the sort a struct needs.
         picked = groups.agg(extreme(*order), *[at_extreme(name, *order) for name in rest])
         return picked.toDF(*key, *order, *rest).select(*types)
-    picked = groups.agg(extreme(F.struct(*order, *rest)).alias("_row"))
-    return picked.select(*[name if name in key else f"_row.{name}" for name in types])
+    picked = groups.agg(extreme(F.expr(f"struct({', '.join([*order, *rest])})")).alias("_row"))
+    return picked.selectExpr(*[name if name in key else f"_row.{name}" for name in types])

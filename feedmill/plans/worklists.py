@@ -9,7 +9,13 @@ from pyspark.sql import functions as F
 
 from feedmill.operators.lookup import lookup
 from feedmill.plans.parameters import REPLY_STAGE, BoardPeriod, DateRange
-from feedmill.store.current import current_comments, current_posts, current_ranks
+from feedmill.store.current import (
+    comments_per_post,
+    current_comments,
+    current_posts,
+    current_ranks,
+    posts_per_author,
+)
 
 # Older runs logged the reply stage under this name.
 OLD_REPLY_STAGE = "second"
@@ -58,7 +64,8 @@ def pending_by_stage(
 def posts_of(authors: DataFrame, posts: DataFrame, days: DateRange, *columns: str) -> DataFrame:
     """The current posts that the authors wrote on these days: ``mid``, ``uid``, ``created_at``."""
     written = current_posts(posts, "uid", "created_at", *columns).where(days.covers("created_at"))
-    return lookup(written, authors.select("uid"), ["uid"], "left_semi").select(*written.columns)
+    theirs = lookup(written, authors.select("uid"), ["uid"], "left_semi", posts_per_author(posts))
+    return theirs.select(*written.columns)
 
 
 def posts_to_visit(wanted_posts: DataFrame, comments: DataFrame) -> DataFrame:
@@ -79,6 +86,7 @@ def comments_to_visit(wanted_posts: DataFrame, comments: DataFrame) -> DataFrame
         current.where("depth = 1").selectExpr("comment_id", "parent_id AS mid", "reply_count"),
         wanted_posts.selectExpr("mid", "uid AS author_uid"),
         ["mid"],
+        sizes=comments_per_post(comments),
     )
     replies = (
         current.where("depth = 2")

@@ -7,16 +7,22 @@ from pyspark.sql import functions as F
 
 from feedmill.extract.boards import parse_board_pages
 from feedmill.extract.bodies import parse_long_texts
-from feedmill.extract.comments import COUNT_FIELDS, COUNTS_SCHEMA, parse_comment_pages
+from feedmill.extract.comments import COUNT_FIELDS, parse_comment_pages
 from feedmill.extract.edges import parse_edge_pages
 from feedmill.functions.counts import captured_count, legacy_count
 from feedmill.operators.lookup import lookup
+from feedmill.operators.sizing import spread
 from feedmill.schemas import ARRIVAL, REQUESTS
 from feedmill.sources.dataset import Dataset
 from feedmill.sources.scratch import staged
 from feedmill.store.rejects import failed_captures
 from feedmill.store.warehouse import Store
 
+COUNTS_SCHEMA = (
+    "total_number string, like_count string, "
+    "user struct<follow_count: string, followers_count: string>"
+)
+
 
 def quarantine_payloads(captures: Dataset, store: Store) -> DataFrame:
     """Quarantine every JSON response that cannot be loaded, and return one row for each.
@@ -60,7 +66,7 @@ def count_spellings(pages: DataFrame) -> DataFrame:
     """Every spelling of a count in captured comments, with what the two loaders make of it."""
     texts = [f"comment.{path}" for path in COUNT_FIELDS.values()]
     comments = (
-        parse_comment_pages(pages, COUNTS_SCHEMA)
+        parse_comment_pages(_with_counts_as_written(pages), COUNTS_SCHEMA)
         .select(F.explode("comments").alias("comment"))
         .select(*texts)
     )
@@ -74,3 +80,11 @@ def count_spellings(pages: DataFrame) -> DataFrame:
             {"count_value": captured_count(raw_text), "legacy_value": legacy_count(raw_text)}
         )
     )
+
+
+def _with_counts_as_written(pages: DataFrame) -> DataFrame:
+    """Quote the counts that a JSON parser would respell, as it does 1.50 and 1e3."""
+    exponent = r"[eE][+-]?\d+"
+    respelled = rf"-?(?:0|[1-9]\d*+)(?:\.\d+(?:{exponent})?|{exponent})|-0"
+    quoted = F.regexp_replace("body", rf'(_(?:count|number)"\s*:\s*)({respelled})', '$1"$2"')
+    return spread(pages, "capture_id").withColumn("body", quoted)

@@ -4,14 +4,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedmill.functions.counts import known_count
-from feedmill.operators.lookup import lookup
+from feedmill.operators.lookup import estimated_sizes, lookup
 from feedmill.operators.ordering import sliced_by_value, with_previous
 from feedmill.plans.cursors import THREAD
-from feedmill.store.current import current_comments, current_posts
+from feedmill.store.current import current_comments, current_posts, posts_per_author
 
 
 def integrity_findings(comments: DataFrame, posts: DataFrame, ranks: DataFrame) -> DataFrame:
     """Comments whose parent is missing or younger than they are, and posts of unranked authors."""
+    per_parent, per_author = estimated_sizes(comments, THREAD, "comment_id"), posts_per_author(posts)
     comments = current_comments(comments, *THREAD, "uid", "created_at")
     posts = current_posts(posts, "uid", "created_at")
 
@@ -23,12 +24,12 @@ def integrity_findings(comments: DataFrame, posts: DataFrame, ranks: DataFrame)
         F.col("created_at") < F.col("parent_at"), "before_parent"
     )
     misplaced = (
-        lookup(comments.where("depth IN (1, 2)"), parents, THREAD, "left")
+        lookup(comments.where("depth IN (1, 2)"), parents, THREAD, "left", per_parent)
         .select(finding.alias("finding"), F.col("comment_id").alias("record_id"), "uid")
         .where(F.isnotnull("finding"))
     )
     ranked = ranks.select("uid").distinct()
-    unranked = lookup(posts.select("mid", "uid"), ranked, ["uid"], "left_anti")
+    unranked = lookup(posts.select("mid", "uid"), ranked, ["uid"], "left_anti", per_author)
     return misplaced.union(unranked.select(F.lit("author_unranked"), "mid", "uid"))
 
 

@@ -10,6 +10,7 @@ import uuid
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from feedmill.session import WIDE_ROW_SETTINGS, defaults
 from feedmill.sources import files
 
 
@@ -44,7 +45,8 @@ def staged(rows: DataFrame, label: str) -> DataFrame:
     """
     spark = rows.sparkSession
     path = scratch_path(spark, label)
-    rows.write.parquet(path)
+    with defaults(spark, WIDE_ROW_SETTINGS):
+        rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(files.literal(path))
 
 

@@ -8,17 +8,19 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
+from feedmill.operators.lookup import estimated_sizes
 from feedmill.operators.picking import latest
 from feedmill.schemas import COMMENTS_L1, EDGES, LEADERBOARD, POSTS
 
 
 def current_rows(rows: DataFrame, key: Sequence[str], columns: Sequence[str] = ()) -> DataFrame:
     """The key and the given columns of each key's current row; all columns if none is given."""
-    if not columns:
-        return latest(rows, key, ["crawled_at"])
-    wanted = dict.fromkeys([*key, *columns])
-    narrow = rows.select(*dict.fromkeys([*wanted, "crawled_at"]))
-    return latest(narrow, key, ["crawled_at"]).select(*wanted)
+    wanted = dict.fromkeys([*key, *columns] if columns else rows.columns)
+    # Keys are never null, but a join on them adds this filter. With it on every branch of a plan,
+    # the branches are equal and share one shuffle.
+    keyed = rows.where(" AND ".join(f"{name} IS NOT NULL" for name in key))
+    narrow = keyed.selectExpr(*dict.fromkeys([*wanted, "crawled_at"]))
+    return latest(narrow, key, ["crawled_at"]).selectExpr(*wanted)
 
 
 def current_ranks(ranks: DataFrame, *columns: str) -> DataFrame:
@@ -45,3 +47,14 @@ def first_level_comments(comments: DataFrame, *columns: str) -> DataFrame:
     """The current rows at depth 1, with their parent's id named ``mid``."""
     current = current_comments(comments, "depth", "parent_id", *columns)
     return current.where("depth = 1").selectExpr("comment_id", "parent_id AS mid", *columns)
+
+
+def comments_per_post(comments: DataFrame) -> DataFrame:
+    """Lookup sizes by ``mid``, estimated from the stored rows without finding the current ones."""
+    on_posts = comments.where("depth = 1").selectExpr("comment_id", "parent_id AS mid")
+    return estimated_sizes(on_posts, ["mid"], "comment_id")
+
+
+def posts_per_author(posts: DataFrame) -> DataFrame:
+    """Lookup sizes by ``uid``, estimated from the stored rows without finding the current ones."""
+    return estimated_sizes(posts, ["uid"], "mid")

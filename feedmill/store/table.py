@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedmill.schemas import Columns, ddl
+from feedmill.session import WIDE_ROW_SETTINGS, defaults
 from feedmill.sources import files
 from feedmill.sources.scratch import scratch_path
 
@@ -88,7 +89,8 @@ class Table:
         writer = self._conformed(rows, columns).write.format(self._file_format)
         if self._partition_by:
             writer = writer.partitionBy(*self._partition_by)
-        writer.save(folder)
+        with defaults(rows.sparkSession, WIDE_ROW_SETTINGS):
+            writer.save(folder)
         written = self._scan([folder], columns)
         if audit:
             audit(written)

@@ -5,8 +5,7 @@ grows with the number of keys, and is kept in RocksDB unless the session chooses
 """
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,6 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 from feedmill.operators.picking import latest
 from feedmill.operators.sizing import has_few_splits
 from feedmill.schemas import Columns
+from feedmill.session import defaults
 from feedmill.sources import files
 from feedmill.sources.dataset import Dataset
 from feedmill.store.table import Table
@@ -110,7 +110,7 @@ class LiveJob(ABC):
             .trigger(**trigger)
             .foreachBatch(self.apply)
         )
-        with _defaults(self.spark, STATE_SETTINGS):
+        with defaults(self.spark, STATE_SETTINGS):
             return writer.start()
 
     def catch_up(self) -> DataFrame:
@@ -152,16 +152,3 @@ def marking_first(records: str, field: str) -> Column:
             "is_first", F.array_position(values, record[field]) == index + 1
         ),
     )
-
-
-@contextmanager
-def _defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply the settings that the session leaves open, while a starting query copies them."""
-    unset = [name for name in settings if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, settings[name])
-    try:
-        yield
-    finally:
-        for name in unset:
-            spark.conf.unset(name)

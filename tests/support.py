@@ -11,6 +11,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame, SparkSession
 
+from feedmill.analytics import audiences
 from feedmill.operators import chains, lookup, ordering, overlap
 from feedmill.schemas import INPUT_TABLES, Columns, declare
 
@@ -109,6 +110,8 @@ def as_if_huge(spark: SparkSession) -> Iterator[None]:
     }
     with settings(spark, no_shortcuts), pytest.MonkeyPatch.context() as patch:
         patch.setattr(lookup, "ROWS_PER_LANE", 3)
+        patch.setattr(lookup, "PROBE_ONE_IN", 2)
+        patch.setattr(audiences, "MANY_BOARDS", 2)
         patch.setattr(ordering, "VALUE_SLICE_BITS", 2)
         patch.setattr(chains, "SHORT_CHAIN", 3)
         patch.setattr(overlap, "TILE_ROWS", 2)
