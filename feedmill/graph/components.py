@@ -12,13 +12,17 @@ from feedmill.graph.links import both_ways
 from feedmill.operators.lookup import lookup
 from feedmill.sources.scratch import staged, staged_and_counted
 
+# A hub that took the name of its best neighbour draws all the others in next, if the hashes stay
+# the same. Drawing them anew now and then keeps the guarantee for every other shape of graph.
+STEPS_PER_DRAW = 4
+
 
 def components(links: DataFrame) -> DataFrame:
     """One row per linked account, with the smallest id and the size of its component."""
     ties, remaining = staged_and_counted(_undirected(links, "follower", "followed"), "ties")
     merges: list[DataFrame] = []
     while remaining or not merges:
-        merges.append(staged(_merge_targets(ties, seed=len(merges)), "merges"))
+        merges.append(_merge_targets(ties, seed=len(merges) // STEPS_PER_DRAW))
         ties, remaining = staged_and_counted(_contracted(ties, merges[-1]), "ties")
 
     labels = staged(_composed(merges), "components")

@@ -4,10 +4,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedmill.operators.lookup import every_lane, lane_of, lanes_for, lookup
+from feedmill.operators.sizing import broadcast_limit
 from feedmill.sources.scratch import checkpointed_and_measured, staged, staged_and_counted
 
 DAMPING = 0.85
 ITERATIONS = 20
+SCORE_BYTES = 64
 
 
 def influence(links: DataFrame, iterations: int = ITERATIONS) -> DataFrame:
@@ -29,12 +31,13 @@ def influence(links: DataFrame, iterations: int = ITERATIONS) -> DataFrame:
     )
     # The links are shuffled once and kept; from then on only scores move.
     channels = _channels(links, accounts).persist()
+    few_accounts = account_count * SCORE_BYTES <= broadcast_limit(links.sparkSession)
     try:
         inflows = accounts.selectExpr("account_id", "lanes", "0D AS inflow").limit(0)
         base = 1 / max(account_count, 1)
         for _ in range(iterations if account_count else 0):
             inflows, flowed = checkpointed_and_measured(
-                _flow(channels, inflows, base), F.sum("inflow")
+                _flow(channels, inflows, base, few_accounts), F.sum("inflow")
             )
             base = (1 - flowed) / account_count
     finally:
@@ -62,13 +65,13 @@ def _channels(links: DataFrame, accounts: DataFrame) -> DataFrame:
     )
 
 
-def _flow(channels: DataFrame, inflows: DataFrame, base: float) -> DataFrame:
+def _flow(channels: DataFrame, inflows: DataFrame, base: float, few_accounts: bool) -> DataFrame:
     scores = inflows.select(
         F.col("account_id").alias("follower"), every_lane(F.col("lanes")).alias("lane"), "inflow"
     )
     carried = (F.coalesce("inflow", F.lit(0.0)) + base) * F.col("share")
     return (
-        channels.join(scores, ["follower", "lane"], "left")
+        channels.join(F.broadcast(scores) if few_accounts else scores, ["follower", "lane"], "left")
         .groupBy(F.col("followed").alias("account_id"), "lanes")
         .agg(F.sum(carried).alias("inflow"))
     )

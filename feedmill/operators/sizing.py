@@ -19,10 +19,14 @@ def byte_setting(spark: SparkSession, name: str) -> int:
     return int(number) * 1024 ** _MULTIPLES.index(unit[0])
 
 
+def broadcast_limit(spark: SparkSession) -> int:
+    """The most bytes that the session lets a join broadcast; negative if it allows none."""
+    return byte_setting(spark, "spark.sql.autoBroadcastJoinThreshold")
+
+
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether all that the rows are made from is within the session's broadcast threshold."""
-    limit = byte_setting(rows.sparkSession, "spark.sql.autoBroadcastJoinThreshold")
-    return input_bytes(rows) <= limit
+    return input_bytes(rows) <= broadcast_limit(rows.sparkSession)
 
 
 def has_few_splits(rows: DataFrame) -> bool:
