@@ -62,7 +62,9 @@ def _audiences(comments: DataFrame, posts: DataFrame) -> DataFrame:
 
 def comments_from_fans(comments: DataFrame, posts: DataFrame, edges: DataFrame) -> DataFrame:
     """How much of the commenting on each author's posts comes from their known followers."""
-    fans = follow_links(edges).selectExpr("followed AS author_uid", "follower AS uid", "true AS fan")
+    fans = follow_links(edges).selectExpr(
+        "followed AS author_uid", "follower AS uid", "true AS fan"
+    )
     return (
         _audiences(comments, posts)
         .join(fans, ["author_uid", "uid"], "left")
@@ -89,7 +91,8 @@ def rival_overlaps(
     seats = ranks.where(period.matches()).selectExpr("field_id", "uid AS owner").distinct()
     audiences = _audiences(comments, posts).selectExpr("author_uid AS owner", "uid AS member")
     ubiquitous, ubiquitous_count = staged_and_counted(
-        seats.groupBy("owner").count().where(F.col("count") > MANY_BOARDS).select("owner"), "authors"
+        seats.groupBy("owner").count().where(F.col("count") > MANY_BOARDS).select("owner"),
+        "authors",
     )
     if ubiquitous_count:
         audiences = staged(audiences, "audiences")

@@ -25,7 +25,7 @@ CAMPAIGN_MIN_POSTS = 2
 
 
 def comments_on_posts(comments: DataFrame, posts: DataFrame, *columns: str) -> DataFrame:
-    """The current first-level comments whose post is stored, with ``author_uid`` and ``posted_at``."""
+    """The current comments on stored posts, with the post's ``author_uid`` and ``posted_at``."""
     parents = current_posts(posts, "uid", "created_at").toDF("mid", "author_uid", "posted_at")
     current = first_level_comments(comments, "uid", *columns)
     return lookup(current, parents, ["mid"], sizes=comments_per_post(comments))
@@ -37,7 +37,9 @@ def threads(comments: DataFrame, posts: DataFrame) -> DataFrame:
     ``thread_position`` is 1 for the first-level comment, and counts on through its replies in the
     order they were written. Links to rows that are not stored are null.
     """
-    current = staged(current_comments(comments, "depth", "parent_id", "uid", "created_at"), "current")
+    current = staged(
+        current_comments(comments, "depth", "parent_id", "uid", "created_at"), "current"
+    )
     heads = lookup(
         current.where("depth = 1").selectExpr(
             "comment_id", "depth", "uid", "comment_id AS first_comment_id", "parent_id AS mid"
@@ -81,7 +83,7 @@ def delays(comments: DataFrame, posts: DataFrame) -> DataFrame:
 
 
 def campaigns(comments: DataFrame) -> DataFrame:
-    """Wordings that several accounts pasted under several posts, ignoring spacing and ASCII case."""
+    """Wordings that several accounts pasted under several posts, whatever the spacing or case."""
     worded = comments.withColumn("wording", wording(F.col("content")))
     return (
         first_level_comments(worded, "uid", "created_at", "wording")
@@ -94,7 +96,8 @@ def campaigns(comments: DataFrame) -> DataFrame:
             F.min("created_at").alias("first_at"),
             F.max("created_at").alias("last_at"),
         )
-        .where((F.col("accounts") >= CAMPAIGN_MIN_ACCOUNTS) & (F.col("posts") >= CAMPAIGN_MIN_POSTS))
+        .where(F.col("accounts") >= CAMPAIGN_MIN_ACCOUNTS)
+        .where(F.col("posts") >= CAMPAIGN_MIN_POSTS)
     )
 
 

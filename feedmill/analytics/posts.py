@@ -55,7 +55,7 @@ def top_posts(posts: DataFrame, comments: DataFrame, days: DateRange, count: int
     favourite = F.min(F.struct(-known_or_zero("like_count"), "created_at", "comment_id"))
     favourites = (
         first_level_comments(comments, "like_count", "created_at")
-        .join(best.select("mid"), "mid", "left_semi")
+        .join(F.broadcast(best.select("mid")), "mid", "left_semi")
         .groupBy("mid")
         .agg(favourite["comment_id"].alias("top_comment_id"))
     )

@@ -113,7 +113,8 @@ def approx_similar_fan_lists(
     spark: SparkSession, data_dir: str, threshold: Fraction = Fraction(1, 2), min_fans: int = 5
 ) -> DataFrame:
     """Pairs of authors whose fan lists are largely the same."""
-    return audiences.similar_fan_lists(Dataset(spark, data_dir)["stored_edges"], threshold, min_fans)
+    edges = Dataset(spark, data_dir)["stored_edges"]
+    return audiences.similar_fan_lists(edges, threshold, min_fans)
 
 
 def approx_author_reach(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,7 +16,7 @@ QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 
 
 def weekly_reach_sketches(comments: DataFrame, posts: DataFrame) -> DataFrame:
-    """One row per author and week: the number of ``comments`` and a ``sketch`` of who wrote them."""
+    """One row per author and week: the number of ``comments`` and a ``sketch`` of their writers."""
     return (
         comments_on_posts(comments, posts, "created_at")
         .groupBy("author_uid", monday_of("created_at").alias("week_start"))
@@ -28,7 +28,7 @@ def weekly_reach_sketches(comments: DataFrame, posts: DataFrame) -> DataFrame:
 
 
 def reach(sketches: DataFrame) -> DataFrame:
-    """Distinct commenters per author and week, and over all given weeks, from the sketches alone."""
+    """Distinct commenters per author and week, and over all weeks, from the sketches alone."""
     weekly = sketches.withColumn("period", F.col("week_start").cast("string")).drop("week_start")
     overall = sketches.groupBy("author_uid", F.lit("all").alias("period")).agg(
         F.sum("comments").alias("comments"), F.hll_union_agg("sketch").alias("sketch")

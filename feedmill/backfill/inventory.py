@@ -1,6 +1,6 @@
 """What a set of delimited files holds: their sizes, the authors they list, and what changed."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedmill.backfill.layouts import PROFILE_FILES, check_headers, crawl_date, refuse_files
@@ -52,8 +52,8 @@ def file_profiles(records: DataFrame) -> DataFrame:
 def folder_profiles(spark: SparkSession, folder: str) -> DataFrame:
     """``file_profiles`` for real files, whose sizes include any byte order mark and CR LF."""
     profiles = file_profiles(read_records(spark, folder))
-    sized = profiles.drop("size_bytes").join(file_sizes(spark, folder), "path")
-    return sized.select(*profiles.columns)
+    sized = profiles.drop("size_bytes").join(file_sizes(spark, folder), "path", "right")
+    return sized.fillna(0).withColumn("crawl_date", crawl_date()).select(*profiles.columns)
 
 
 def snapshot_changes(records: DataFrame) -> DataFrame:
@@ -66,7 +66,7 @@ def snapshot_changes(records: DataFrame) -> DataFrame:
         F.array(F.min("crawl_date"), F.max("crawl_date")).cast("array<string>"),
     )
 
-    def last_record_of(day: str | None):
+    def last_record_of(day: str | None) -> Column:
         return F.max(F.when(F.col("crawl_date") == F.lit(day).cast("date"), F.col("state")))
 
     old, new = F.col("old"), F.col("new")

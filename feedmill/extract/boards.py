@@ -29,7 +29,8 @@ def _tag_with_class(tag: str, name: str) -> str:
 # Where the first page holds an entry, and a field of the catalogue with its name.
 ENTRY_BUTTON = _tag_with_class("button", "top-follow-btn") + r'[^>]*?\sshare-data="([^"]*)"'
 FIELD_BOX = (
-    _tag_with_class("div", "click-field") + r'[^>]*?\sdata-field-id="([0-9]+)"(?s)(?=.*?<b>(.*?)</b>)'
+    _tag_with_class("div", "click-field")
+    + r'[^>]*?\sdata-field-id="([0-9]+)"(?s)(?=.*?<b>(.*?)</b>)'
 )
 
 

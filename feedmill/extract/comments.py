@@ -77,7 +77,8 @@ def parse_comment_pages(pages: DataFrame, comment_schema: str = ID_SCHEMA) -> Da
         no_replies = (parsed["ok"] == 0) & (parsed["msg"] == NO_DATA)
         good = (depth == 2) & (no_replies | ((parsed["ok"] == 1) & parsed["data"].isNotNull()))
         max_id = F.when(no_replies, END_CURSOR).otherwise(parsed["max_id"])
-        return outcome(parsed, good, max_id, F.when(no_replies, F.array()).otherwise(parsed["data"]))
+        comments = F.when(no_replies, F.array()).otherwise(parsed["data"])
+        return outcome(parsed, good, max_id, comments)
 
     page = F.when(
         depth == 1, bind(json_object(body, f"ok bigint, data struct<{listing}>"), of_post)

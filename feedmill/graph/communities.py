@@ -1,7 +1,7 @@
 """Densely linked communities by the Louvain method (Blondel and others, 2008).
 
 In a *sweep*, nodes move to the neighbouring community that raises modularity most. After a few
-sweeps the communities become the nodes of a smaller graph, and the next *level* begins. Unlike plain
+sweeps the communities become the nodes of a smaller graph, and the next *level* begins. Unlike
 label propagation, modularity keeps a celebrity from drawing the whole graph into one community.
 """
 
@@ -50,6 +50,7 @@ def compared_with_fields(placed: DataFrame, fields: DataFrame) -> DataFrame:
     members = staged(placed.join(fields.toDF("node", "field_name"), "node", "left"), "members")
     size = F.col("count")
     main = F.min(F.when(F.isnotnull("field_name"), F.struct(-size, "field_name", size)))
+    ranked = F.sum(F.when(F.isnotnull("field_name"), size))
     summaries = (
         members.groupBy("community", "field_name")
         .agg(F.min("node").alias("smallest"), F.count("*").alias("count"))
@@ -58,7 +59,7 @@ def compared_with_fields(placed: DataFrame, fields: DataFrame) -> DataFrame:
             F.min("smallest").alias("community_id"),
             F.sum(size).alias("community_size"),
             main["field_name"].alias("main_field"),
-            (main["count"] / F.sum(F.when(F.isnotnull("field_name"), size))).alias("main_field_share"),
+            (main["count"] / ranked).alias("main_field_share"),
         )
     )
     return lookup(members, summaries, ["community"]).selectExpr(
@@ -85,7 +86,8 @@ def _with_community(graph: DataFrame, placed: DataFrame, end: str) -> DataFrame:
     labels = lookup(placed, volumes, ["community"], sizes=volumes).selectExpr(
         f"node AS {end}", "community", "count AS volume"
     )
-    return lookup(graph, labels, [end], sizes=placed.selectExpr(f"node AS {end}", "degree AS count"))
+    degrees = placed.selectExpr(f"node AS {end}", "degree AS count")
+    return lookup(graph, labels, [end], sizes=degrees)
 
 
 def _swept(graph: DataFrame, placed: DataFrame, total_weight: int, seed: int) -> DataFrame:

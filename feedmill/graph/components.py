@@ -5,7 +5,7 @@ graph by a constant factor, so even a long path takes a logarithmic number of st
 links than the last.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedmill.graph.links import both_ways
@@ -42,7 +42,7 @@ def _undirected(links: DataFrame, one: str, other: str) -> DataFrame:
 def _merge_targets(ties: DataFrame, seed: int) -> DataFrame:
     """Each node with the ``target`` that it joins and the ``count`` of its neighbours."""
 
-    def draw(name: str):
+    def draw(name: str) -> Column:
         return F.xxhash64(name, F.lit(seed))
 
     target = F.when(draw("best") < draw("node"), F.col("best")).otherwise(F.col("node"))

@@ -7,11 +7,14 @@ from pyspark.sql import functions as F
 
 from feedmill.extract.edges import FOLLOWS
 from feedmill.graph.links import follow_links
-from feedmill.operators.lookup import lookup
+from feedmill.operators.lookup import estimated_sizes, lookup
 from feedmill.plans.parameters import BoardPeriod
 from feedmill.sources.scratch import staged, staged_and_counted
 from feedmill.store.current import current_ranks
 
+# On a long path the levels are merged now and then, so that each step's plan stays small.
+MAX_LEVEL_TABLES = 16
+
 
 def distances(links: DataFrame, origins: DataFrame) -> DataFrame:
     """Breadth-first search from every ``account_id`` of ``origins`` at once, until none is left.
@@ -19,12 +22,16 @@ def distances(links: DataFrame, origins: DataFrame) -> DataFrame:
     Gives each reached account its ``hops`` and the smallest ``origin`` at that distance.
     """
     links = staged(links, "links")
+    follows = estimated_sizes(links, ["follower"], "followed")
     start = origins.selectExpr("account_id", "0 AS hops", "account_id AS origin").distinct()
     frontier, found = staged_and_counted(start, "frontier")
     levels = [frontier]
     while found:
+        if len(levels) == MAX_LEVEL_TABLES:
+            levels = [staged(reduce(DataFrame.union, levels), "reached")]
+        followers = frontier.withColumnRenamed("account_id", "follower")
         reached = (
-            lookup(links, frontier.withColumnRenamed("account_id", "follower"), ["follower"])
+            lookup(links, followers, ["follower"], sizes=follows)
             .groupBy(F.col("followed").alias("account_id"))
             .agg((F.min("hops") + 1).alias("hops"), F.min("origin").alias("origin"))
         )

@@ -1,6 +1,6 @@
 """Fan and follow lists as one directed graph."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedmill.extract.edges import FANS, FOLLOWS
@@ -26,8 +26,8 @@ def described_links(edges: DataFrame) -> DataFrame:
     Both directions of a pair meet in one group, which saves joining the graph to itself.
     """
 
-    def direction(rising: bool):
-        def of_link(name: str):
+    def direction(rising: bool) -> Column:
+        def of_link(name: str) -> Column:
             return F.when((F.col("follower") < F.col("followed")) == rising, F.col(name))
 
         one_kind, other_kind = F.min(of_link("is_fan")), F.max(of_link("is_fan"))
@@ -43,7 +43,11 @@ def described_links(edges: DataFrame) -> DataFrame:
     pairs = (
         _directed(edges)
         .withColumns(
-            {"low": F.least(*ends), "high": F.greatest(*ends), "is_fan": F.col("friendship") == FANS}
+            {
+                "low": F.least(*ends),
+                "high": F.greatest(*ends),
+                "is_fan": F.col("friendship") == FANS,
+            }
         )
         .groupBy("low", "high")
         .agg(direction(True).alias("up"), direction(False).alias("down"))

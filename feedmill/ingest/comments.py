@@ -25,7 +25,9 @@ from feedmill.store.rejects import failed_captures, rejected_records
 from feedmill.store.warehouse import Store
 
 
-def load_comments(store: Store, pages: DataFrame, authors: DataFrame, days: DateRange) -> LoadedStage:
+def load_comments(
+    store: Store, pages: DataFrame, authors: DataFrame, days: DateRange
+) -> LoadedStage:
     """Append the new comments on the stored posts that the pending authors wrote on these days."""
     due = pending(authors, store.completions(), COMMENT_STAGE, days)
     parents = posts_of(due, store.posts(), days, "comment_count").selectExpr(
@@ -34,7 +36,9 @@ def load_comments(store: Store, pages: DataFrame, authors: DataFrame, days: Date
     return _load_level(store, 1, pages, parents, due, days)
 
 
-def load_replies(store: Store, pages: DataFrame, authors: DataFrame, days: DateRange) -> LoadedStage:
+def load_replies(
+    store: Store, pages: DataFrame, authors: DataFrame, days: DateRange
+) -> LoadedStage:
     """Append the new replies to the stored comments on those posts, whenever they were written."""
     due = pending(authors, store.completions(), REPLY_STAGE, days)
     posts = posts_of(due, store.posts(), days).select("mid", "uid")
@@ -65,7 +69,9 @@ def _load_level(
     added, outcomes, _ = side_by_side(
         store.spark,
         lambda: store.table(spec).append(new),
-        lambda: staged(for_all(due, author_outcomes(_requests(parents, rows)), FINISHED), "outcomes"),
+        lambda: staged(
+            for_all(due, author_outcomes(_requests(parents, rows)), FINISHED), "outcomes"
+        ),
         lambda: store.quarantine(
             failed_captures("comment_pages", rows),
             rejected_records("comment_pages", rows, COMMENT_FIELDS),

@@ -139,7 +139,9 @@ def collection_restart(
     )
     for depth, (spec, parent) in COMMENT_LEVELS.items():
         level = reopened.table(spec).read()
-        rows = rows.union(level.selectExpr(f"'{STAGE_OF_DEPTH[depth]}'", "comment_id", parent, "uid"))
+        rows = rows.union(
+            level.selectExpr(f"'{STAGE_OF_DEPTH[depth]}'", "comment_id", parent, "uid")
+        )
     return rows
 
 

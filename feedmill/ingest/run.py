@@ -79,7 +79,7 @@ class CollectionRun:
     def for_authors(
         self, authors: DataFrame, listener: Callable[[LoadedStage], None] | None = None
     ) -> DataFrame:
-        """Run for the ``uid`` values of ``authors``; report ``skipped`` and ``rows_added`` for each.
+        """Run for each ``uid`` of ``authors``; report ``skipped`` and ``rows_added`` per stage.
 
         ``listener`` is called for every stage once its rows are stored, before anyone is logged.
         """
@@ -104,7 +104,9 @@ class CollectionRun:
         authors = staged(ranked_authors(self.store.ranks(), period), "authors")
         added = {LEADERBOARD.name: ranks}
         added.update({TARGETS[loaded.stage].name: loaded.added for loaded in self._run(authors)})
-        return _growth({"keys_before": before, "rows_added": added, "keys_after": _keys(self.store)})
+        return _growth(
+            {"keys_before": before, "rows_added": added, "keys_after": _keys(self.store)}
+        )
 
     def _run(
         self, authors: DataFrame, listener: Callable[[LoadedStage], None] | None = None

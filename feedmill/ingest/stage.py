@@ -72,7 +72,9 @@ def requests_needed(rows: DataFrame, author: str, *request: str | Column) -> Dat
     return _requests(rows, author, request, F.lit(False), F.lit(False))
 
 
-def _requests(rows: DataFrame, author: str, request: tuple, tried: Column, good: Column) -> DataFrame:
+def _requests(
+    rows: DataFrame, author: str, request: tuple, tried: Column, good: Column
+) -> DataFrame:
     described = rows.select(author, F.concat_ws("/", *request), tried, good)
     return described.toDF("uid", "request", "tried", "good")
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from feedmill.extract.edges import FOLLOWS
 from feedmill.graph.communities import communities
 from feedmill.graph.links import follow_links
-from feedmill.operators.lookup import lookup
+from feedmill.operators.lookup import every_lane, lanes_for, lookup
 from feedmill.operators.ordering import first_rows, numbered
 from feedmill.sources.scratch import staged, staged_and_counted
 
@@ -41,12 +41,17 @@ def suggestions(links: DataFrame, authors: DataFrame, count: int) -> DataFrame:
     )
     rankings = _rankings(links, placed, readers, author_count)
 
+    # Even the list of blocks to read is made in lanes, for an author who follows millions.
+    lanes = lanes_for(_block("depth") + 1)
     wanted = (
-        readers.select(
-            "uid", "depth", F.explode(F.array(_overall(), _of_community())).alias("ranking")
+        readers.withColumn("lane", every_lane(lanes))
+        .repartition("uid", "lane")
+        .select(
+            "uid",
+            "depth",
+            F.explode(F.sequence("lane", _block("depth"), lanes)).alias("block"),
+            F.explode(F.array(_overall(), _of_community())).alias("ranking"),
         )
-        .withColumn("block", F.explode(F.sequence(F.lit(0), _block("depth"))))
-        .repartition("uid", "block")
     )
     allowed = (
         lookup(wanted, rankings.withColumn("block", _block("position")), ["ranking", "block"])
@@ -71,12 +76,16 @@ def scored_suggestions(edges: DataFrame, count: int) -> DataFrame:
     links = staged(marked.select("follower", "followed", held_out.alias("hit")), "links")
     return (
         suggestions(links.where("NOT hit").drop("hit"), authors, count)
-        .join(links.where("hit").toDF("uid", "suggested_id", "hit"), ["uid", "suggested_id"], "left")
+        .join(
+            links.where("hit").toDF("uid", "suggested_id", "hit"), ["uid", "suggested_id"], "left"
+        )
         .selectExpr("uid", "place", "suggested_id", "hit IS NOT NULL AS hit")
     )
 
 
-def _rankings(links: DataFrame, placed: DataFrame, authors: DataFrame, author_count: int) -> DataFrame:
+def _rankings(
+    links: DataFrame, placed: DataFrame, authors: DataFrame, author_count: int
+) -> DataFrame:
     """Rank all followed accounts by their prior, and per community those followed from it."""
     followers = placed.join(authors.selectExpr("uid AS node", "uid"), "node", "left")
     votes = (
@@ -91,7 +100,9 @@ def _rankings(links: DataFrame, placed: DataFrame, authors: DataFrame, author_co
         _of_community(), "followed", -(F.col("prior") + F.col("followers"))
     )
     costs = priors.select(_overall(), "followed", -F.col("prior")).union(local)
-    return numbered(costs.toDF("ranking", "followed", "cost"), ["ranking"], ["cost", "followed"], "position")
+    return numbered(
+        costs.toDF("ranking", "followed", "cost"), ["ranking"], ["cost", "followed"], "position"
+    )
 
 
 def _overall() -> Column:

@@ -57,11 +57,14 @@ def author_themes(posts: DataFrame, count: int) -> DataFrame:
         " ".join(vocabulary[index] for index in theme.termIndices)
         for theme in model.describeTopics(MAIN_WORDS).orderBy("topic").take(count)
     ]
-    weights = model.transform(counted).select("uid", vector_to_array("topicDistribution").alias("mix"))
+    weights = model.transform(counted).select(
+        "uid", vector_to_array("topicDistribution").alias("mix")
+    )
     mean_mix = F.array(*[F.avg(F.col("mix")[theme]) for theme in range(count)])
     return (
         weights.groupBy("uid")
         .agg(mean_mix.alias("mix"), F.count("*").alias("posts"))
         .select("uid", F.posexplode("mix").alias("theme", "share"), "posts")
-        .select("uid", "theme", F.get(F.lit(main_words), "theme").alias("main_words"), "share", "posts")
+        .withColumn("main_words", F.get(F.lit(main_words), "theme"))
+        .select("uid", "theme", "main_words", "share", "posts")
     )

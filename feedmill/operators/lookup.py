@@ -5,8 +5,6 @@ small side is usually an aggregate on the join key, so hot keys are salted expli
 """
 
 from collections.abc import Sequence
-from functools import reduce
-from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -49,10 +47,13 @@ def lookup(
     if fits_broadcast(table) or fits_broadcast(rows):
         return rows.join(table, on, how)
 
+    if how in ("inner", "left_semi"):
+        # Spark infers this filter for the join. The count needs it too, to share its shuffles.
+        rows = rows.where(" AND ".join(f"{name} IS NOT NULL" for name in on))
     hot = F.broadcast(_hot_keys(rows.groupBy(*on).count() if sizes is None else sizes, on))
     lanes = F.coalesce("_lanes", F.lit(1))
     # Null keys match nothing, but outer and anti joins would still gather them in one task.
-    unmatchable = reduce(or_, [F.isnull(name) for name in on])
+    unmatchable = F.expr(" OR ".join(f"{name} IS NULL" for name in on))
     lane = lane_of(rows.columns, F.when(unmatchable, MAX_LANES).otherwise(lanes))
     dealt = rows.join(hot, on, "left").withColumn("_lane", lane).drop("_lanes")
     copied = table.join(hot, on, "left").withColumn("_lane", every_lane(lanes)).drop("_lanes")

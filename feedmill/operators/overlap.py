@@ -71,7 +71,7 @@ def overlapping_pairs(memberships: DataFrame, within: Sequence[str] = ()) -> Dat
 
 
 def similar_pairs(memberships: DataFrame, threshold: Fraction, min_size: int) -> DataFrame:
-    """All pairs of sets with ``min_size`` members whose Jaccard similarity reaches ``threshold``."""
+    """All pairs of sets of at least ``min_size`` whose Jaccard similarity reaches a threshold."""
     if not 0 < threshold <= 1:
         raise ValueError(f"the threshold must lie above 0 and at most at 1, not at {threshold}")
     rarity, size = ["frequency", "member"], F.col("size")

@@ -1,6 +1,6 @@
 """Cursor walks over comment pages: which threads are whole, and which pages may be skipped."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedmill.extract.comments import END_CURSOR, FIRST_CURSOR, parse_comment_pages
@@ -69,7 +69,7 @@ def skippable_pages(pages: DataFrame, comments: DataFrame) -> DataFrame:
     its middle that it would then never store.
     """
     ids, comment_id = F.col("comments.id"), F.col("comment_id")
-    listed = (
+    summaries = staged(
         parse_comment_pages(pages)
         .where(F.array_size("comments") > 0)
         .select(
@@ -79,14 +79,14 @@ def skippable_pages(pages: DataFrame, comments: DataFrame) -> DataFrame:
             F.get(ids, 0).alias("first_id"),
             F.try_element_at(ids, F.lit(-1)).alias("last_id"),
             F.array_distinct(ids).alias("ids"),
-        )
-        .withColumn("comment_id", F.explode_outer("ids"))
-        .drop("ids")
+        ),
+        "page-ids",
     )
+    listed = summaries.withColumn("comment_id", F.explode("ids")).drop("ids")
     key = ["comment_id", *THREAD]
     stored = comments.select(*key).distinct().withColumn("known", F.lit(True))
 
-    def is_stored(end: str):
+    def is_stored(end: str) -> Column:
         return F.count_if(F.col("known") & (comment_id == F.col(end))) > 0
 
     audited = (

@@ -12,6 +12,7 @@ from feedmill.operators.picking import earliest
 from feedmill.plans.parameters import checked_quota
 from feedmill.plans.worklists import logged_stage
 from feedmill.schemas import ARRIVAL, BOARD, EDGE_LIST, EDGES, FEED, REQUESTS
+from feedmill.sources.scratch import staged
 
 
 def board_progress(ranks: DataFrame) -> DataFrame:
@@ -76,8 +77,11 @@ def feed_ends(pages: DataFrame) -> DataFrame:
     ending = F.when(F.col("empty"), "empty").when(
         lead == F.lag(lead).over(chunks_of_page), "repeat"
     )
-    chunks = earliest(summaries, request, ARRIVAL).select(
-        *FEED, F.struct("page", "chunk").alias("place"), ending.alias("ending"), "mids"
+    chunks = staged(
+        earliest(summaries, request, ARRIVAL).select(
+            *FEED, F.struct("page", "chunk").alias("place"), ending.alias("ending"), "mids"
+        ),
+        "chunks",
     )
 
     feeds = chunks.groupBy(*FEED).agg(

@@ -85,7 +85,10 @@ def failed_authors(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     side_by_side(
         spark,
-        *[partial(store.list_failed, name, failed.where(F.col("stage") == name)) for name in STAGES],
+        *[
+            partial(store.list_failed, name, failed.where(F.col("stage") == name))
+            for name in STAGES
+        ],
     )
     return failed
 

@@ -62,7 +62,8 @@ def authors_to_retry(captures: Dataset, posts: DataFrame, comments: DataFrame) -
     losses = [lost.withColumn("stage", F.lit(stage)) for stage, lost in own_pages.items()]
     losses.append(_by_post(lost_pages, comments).join(current_posts(posts, "uid"), "mid"))
     shape = ("stage", "uid", "lost_requests", "tries", "last_tried_at")
-    return _summed(reduce(DataFrame.union, [lost.select(*shape) for lost in losses]), "stage", "uid")
+    all_stages = reduce(DataFrame.union, [lost.select(*shape) for lost in losses])
+    return _summed(all_stages, "stage", "uid")
 
 
 def _by_post(lost_pages: DataFrame, comments: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ from feedmill.store.warehouse import Store
 
 
 def payload_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Set aside the JSON responses that cannot be loaded; tell why, and if a retry made up for it."""
+    """Set aside the JSON responses that cannot be loaded; tell why, and if a retry worked."""
     return captures.quarantine_payloads(Dataset(spark, data_dir), Store.scratch(spark))
 
 

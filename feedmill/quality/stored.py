@@ -12,7 +12,8 @@ from feedmill.store.current import current_comments, current_posts, posts_per_au
 
 def integrity_findings(comments: DataFrame, posts: DataFrame, ranks: DataFrame) -> DataFrame:
     """Comments whose parent is missing or younger than they are, and posts of unranked authors."""
-    per_parent, per_author = estimated_sizes(comments, THREAD, "comment_id"), posts_per_author(posts)
+    per_parent = estimated_sizes(comments, THREAD, "comment_id")
+    per_author = posts_per_author(posts)
     comments = current_comments(comments, *THREAD, "uid", "created_at")
     posts = current_posts(posts, "uid", "created_at")
 

@@ -18,6 +18,8 @@ SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # One collection run generates several times the 100 classes that Spark keeps by default.
+    "spark.sql.codegen.cache.maxEntries": "4000",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording a Python call site for every Column makes wide projections slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",

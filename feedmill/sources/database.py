@@ -85,7 +85,8 @@ class Database:
         writer.jdbc(self.url, table, "errorifexists", dict(self.properties))
 
     def _index(self, table: str, columns: Sequence[str]) -> None:
-        self._execute(f"CREATE UNIQUE INDEX {table}_key ON {table} ({', '.join(self._quoted(columns))})")
+        listed = ", ".join(self._quoted(columns))
+        self._execute(f"CREATE UNIQUE INDEX {table}_key ON {table} ({listed})")
 
     def _move(self, staging: str, table: str, columns: Sequence[str], key: Sequence[str]) -> int:
         listed = ", ".join(self._quoted(columns))
@@ -102,7 +103,8 @@ class Database:
         with self._connection() as connection:
             catalog = connection.getMetaData()
             name = table.upper() if catalog.storesUpperCaseIdentifiers() else table
-            return catalog.getTables(connection.getCatalog(), connection.getSchema(), name, None).next()
+            found = catalog.getTables(connection.getCatalog(), connection.getSchema(), name, None)
+            return found.next()
 
     def _quoted(self, columns: Sequence[str]) -> list[str]:
         with self._connection() as connection:

@@ -130,7 +130,9 @@ class LiveJob(ABC):
         return stream
 
 
-def batch_ordered(spark: SparkSession, path: str, columns: Columns, key: Sequence[str]) -> LiveTable:
+def batch_ordered(
+    spark: SparkSession, path: str, columns: Columns, key: Sequence[str]
+) -> LiveTable:
     """A live table for ``stamped`` rows."""
     return LiveTable(spark, path, columns, key, {"batch_id": "bigint"})
 

@@ -36,7 +36,9 @@ class CommentLoad(_Load):
 
     def table(self) -> LiveTable:
         arrival = declare("fetched_at timestamp_ntz, capture_id bigint, position int")
-        return LiveTable(self.spark, f"{self.folder}/table", self.columns, self.key, arrival, earliest)
+        return LiveTable(
+            self.spark, f"{self.folder}/table", self.columns, self.key, arrival, earliest
+        )
 
     def changes(self) -> DataFrame:
         return comment_rows(self.captures("comment_pages"), keep_empty=True)
@@ -96,7 +98,7 @@ class PostLoad(_Load):
 
 
 class EdgeRefresh(_Load):
-    """Keeps one row per listed account, with when it was first and last seen and its last values."""
+    """Keeps one row per listed account, with its first and last sighting and its last values."""
 
     columns = declare(
         """friendship string, uid bigint, id bigint, name string, followers_count bigint,

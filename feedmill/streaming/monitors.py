@@ -35,7 +35,9 @@ class CaptureHealth(LiveJob):
                 F.sum(F.coalesce(F.array_size("comments"), F.lit(0))).alias("comments"),
             )
             .selectExpr(
-                "window.start AS window_start", "* EXCEPT (window)", "failed / captures AS failure_rate"
+                "window.start AS window_start",
+                "* EXCEPT (window)",
+                "failed / captures AS failure_rate",
             )
         )
 
@@ -47,7 +49,9 @@ class BoardProgress(LiveJob):
     still move the time of completion forward. Each batch sums up the boards that it touched.
     """
 
-    columns = _BOARD_COLUMNS | declare("captures bigint, authors bigint, completed_at timestamp_ntz")
+    columns = _BOARD_COLUMNS | declare(
+        "captures bigint, authors bigint, completed_at timestamp_ntz"
+    )
     key = BOARD
 
     def changes(self) -> DataFrame:

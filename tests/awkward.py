@@ -20,10 +20,12 @@ NUMBERS = [None, -1, 0, 0, 1, 3, 9, 10, 11, 250, 70000]
 TOPICS = [None, "", "#a#", "#a#,#b#", "#b#,#a#,#a#", "#a,b#,#A#,#b#", "##,#云#,#a#,#🎈#", "#a#,#b"]
 TEXTS = [
     None, "", " ", "Buy it NOW please", "buy  it now\tplease\r\n", "@ann @ann hi @Ann@阿云 @b", '"',
-    'say "hi", \\ or\tnot', "two\nlines ", "lone\rreturn", "#start", "É🎈" * 5, "é🎈" * 5, '\\"', "null",
+    'say "hi", \\ or\tnot', "two\nlines ", "lone\rreturn", "#start",
+    "É🎈" * 5, "é🎈" * 5, '\\"', "null",
 ]
 MARKUP = [
-    None, "", " ", 'a <img alt="[x]">b<br\n/>', "p☞q>r ☞s", "#a b# ## #c\rd# #e\nf#", r"x\r\ny\r \nz",
+    None, "", " ", 'a <img alt="[x]">b<br\n/>', "p☞q>r ☞s", "#a b# ## #c\rd# #e\nf#",
+    r"x\r\ny\r \nz",
     '<a href="https://a.example/?q=1&amp;r">#t#</a> <a\nclass="k" href="">&lt;</a>', "🎈" * 3001,
 ]
 SHOWN_TIMES = [
@@ -79,7 +81,9 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
         "comment_pages": (_comment_page, 260),
         "completion_log": (_completion, 40),
     }
-    tables = {name: [build(chance) for _ in range(rows)] for name, (build, rows) in builders.items()}
+    tables = {
+        name: [build(chance) for _ in range(rows)] for name, (build, rows) in builders.items()
+    }
     full_board = make.later_board_page([make.entry(500 + place) for place in range(98)])
     tables["board_pages"].append(make.board_page(2, full_board, minute=1))
     tables["comment_pages"] += [
@@ -194,7 +198,8 @@ def _comment_page(chance: _Chance) -> dict:
             "like_count": pick(COUNTS),
             "user": chance.thinned(writer),
         }
-        return chance.thinned(make.comment(pick([*COMMENTS[:12], f"n{pick(range(25))}"] * 2 + [f"m{pick(range(400))}"] * 12), **values))
+        stored, repeated, rare = pick(COMMENTS), f"n{pick(range(9))}", f"m{pick(range(400))}"
+        return chance.thinned(make.comment(pick([stored, repeated, rare, rare]), **values))
 
     depth = pick([1, 1, 1, 2, 2, 2, 3])
     parent = pick(POSTS + COMMENTS[15:25] if depth == 1 else COMMENTS[:25] + ["n1", "n2", "n3"])
@@ -220,7 +225,9 @@ def _stored_tables(chance: _Chance) -> dict[str, list[dict]]:
 
     def rank() -> dict:
         week = pick(["20220418"] * 4 + ["20220411", "20220404", "20220414", "20220423", "20220431"])
-        period_type, board_date = pick([("week", week)] * 6 + [("month", "202203"), ("week", "202203")])
+        period_type, board_date = pick(
+            [("week", week)] * 6 + [("month", "202203"), ("week", "202203")]
+        )
         return make.stored_rank(
             pick(AUTHORS[:-1]), pick([0, 1, 1, 2, 100, 101]), field_id=pick([1, 2, 3]),
             field_name=pick(["a", "b", "all"]), score=pick([1.5, 80.0]), period_type=period_type,
@@ -229,7 +236,9 @@ def _stored_tables(chance: _Chance) -> dict[str, list[dict]]:
 
     def edge() -> dict:
         return make.stored_edge(
-            pick(AUTHORS), pick(ACCOUNTS[:20]), pick(["fans"] * 5 + ["followers", "followers", "other"]),
+            pick(AUTHORS),
+            pick(ACCOUNTS[:20]),
+            pick(["fans"] * 5 + ["followers", "followers", "other"]),
             name=pick(NAMES), location=pick([None, "", " x", "north", "north town", "南 市"]),
             verified=pick([None, True, False]),
             **counts("followers_count", "friends_count", "statuses_count"),
@@ -256,7 +265,8 @@ def _stored_tables(chance: _Chance) -> dict[str, list[dict]]:
     full_board = [make.stored_rank(600 + place, place, field_id=9) for place in range(1, 101)]
     return {
         "stored_ranks": chance.stored(
-            [rank() for _ in range(160)] + full_board, ("board_date", "period_type", "field_id", "uid")
+            [rank() for _ in range(160)] + full_board,
+            ("board_date", "period_type", "field_id", "uid"),
         ),
         "stored_edges": chance.stored([edge() for _ in range(260)], ("friendship", "uid", "id")),
         "stored_posts": chance.stored([post() for _ in range(90)], ("mid",)),

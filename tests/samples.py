@@ -52,8 +52,8 @@ def first_board_page(entries=(), fields=((1, "cooking"),)) -> str:
         for number, name in fields
     ]
     buttons = [
-        f'<button class="m-btn top-follow-btn" share-data="{html.escape(json.dumps(one))}">+</button>'
-        for one in entries
+        f'<button class="m-btn top-follow-btn" share-data="{html.escape(one)}">+</button>'
+        for one in map(json.dumps, entries)
     ]
     others = '<div class="m-tag-box"><b>all</b></div><button class="share-btn" share-data="{}">'
     return others + "".join(boxes + buttons)
@@ -109,7 +109,10 @@ def item(mid, shown="2022-04-30 12:00", nick="writer", pinned=False, images=1, c
         *[f'<img class="p" src="https://img.example/{number}.jpg">' for number in range(images)],
         "" if nick is None else f'<a nick-name="{nick}" title="not a time"></a>',
         f'<div class="WB_from S_txt2"><a title="{shown}"></a><a action-type="app_source">phone</a>',
-        *[f'<i node-type="{node}"><em>{count}</em></i>' for node, count in nodes if count is not None],
+        *[
+            f'<i node-type="{node}"><em>{count}</em></i>'
+            for node, count in nodes if count is not None
+        ],
         '<div node-type="feed_list_repeat"></div>',
     ]
     return "".join(parts)

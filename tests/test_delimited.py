@@ -77,7 +77,9 @@ def old_files(tmp_path):
     write_file(folder / "posts-20220402.csv", "\t", [make.POST_HEADER, post, make.POST_HEADER])
     write_file(folder / "posts-20220231.csv", "\t", [make.POST_HEADER, post])
     write_file(folder / "fans-20220403.csv", "\t", [["followers_id", *make.ACCOUNT_HEADER]])
-    write_file(folder / "week_top_100.csv", ",", [["uid", "name"], ["7", "a,b"], ["", "c"], ["7", ""]])
+    write_file(
+        folder / "week_top_100.csv", ",", [["uid", "name"], ["7", "a,b"], ["", "c"], ["7", ""]]
+    )
     return folder
 
 

@@ -106,7 +106,9 @@ def test_only_unicode_escapes_are_decoded(check):
 
 
 def test_entities_are_decoded_once(check):
-    escaped = ["&amp;quot;", "&quot;&lt;&#x27;&#38;lt;", "&eacute;&nbsp;&#x1F388;", "a & b &zz; &", ""]
+    escaped = [
+        "&amp;quot;", "&quot;&lt;&#x27;&#38;lt;", "&eacute;&nbsp;&#x1F388;", "a & b &zz; &", ""
+    ]
     check(markup.decode_entities, {given: html.unescape(given) for given in escaped})
     check(markup.decode_entities, {"&#xD800;&#9999999;": "&#xD800;&#9999999;", None: None})
 
@@ -115,7 +117,11 @@ def test_no_match_differs_from_an_empty_match(check):
     pattern = markup.script_pattern('<b class="x">{value}</b>')
     check(
         lambda given: markup.first_match(given, pattern),
-        {r"<b class=\"x\">1<\/b><b class=\"x\">2<\/b>": "1", r"<b class=\"x\"><\/b>": "", "b": None},
+        {
+            r"<b class=\"x\">1<\/b><b class=\"x\">2<\/b>": "1",
+            r"<b class=\"x\"><\/b>": "",
+            "b": None,
+        },
     )
 
 

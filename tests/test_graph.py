@@ -74,7 +74,9 @@ def test_frontier(spark, make_dataset, links, any_size):
 
     ranks = [make.stored_rank(leader, field_id=field) for leader in leaders for field in (1, 2)]
     ranks += [make.stored_rank(100, 2), make.stored_rank(101, board_date="20220411")]
-    found = queries.crawl_frontier(spark, make_dataset(stored_edges=edges, stored_ranks=ranks).folder)
+    found = queries.crawl_frontier(
+        spark, make_dataset(stored_edges=edges, stored_ranks=ranks).folder
+    )
     assert rows_of(found) == sorted((one, *way, one in owners) for one, way in reached.items())
 
 

@@ -1,7 +1,5 @@
 """What the loading stages write besides their rows, and that they can be repeated and resumed."""
 
-from datetime import timedelta
-
 import pytest
 
 from feedmill.ingest.boards import load_boards
@@ -67,7 +65,9 @@ def test_boards(make_dataset, open_store):
         ],
     )
     added = load_boards(open_store(data), data["board_pages"])
-    assert rows_of(added, "uid", "curr_rank", "field_name") == [(2, 1, "cooking"), (4, 31, "cooking")]
+    assert rows_of(added, "uid", "curr_rank", "field_name") == [
+        (2, 1, "cooking"), (4, 31, "cooking")
+    ]
     assert load_boards(open_store(data), data["board_pages"]).isEmpty()
     reasons = [reason for _, reason in quarantined(open_store())]
     assert reasons == ["missing_field_name", "missing_score", "not_json"]
@@ -107,7 +107,9 @@ def test_lists_are_filled_exactly_to_their_quota(make_dataset, open_store):
 
     def load(quota):
         store = open_store(data)
-        return rows_of(close_stage(store, load_edges(store, data["edge_pages"], quota)), "uid", "id")
+        return rows_of(
+            close_stage(store, load_edges(store, data["edge_pages"], quota)), "uid", "id"
+        )
 
     assert load(3) == [(1, 13), (1, 14), (2, 21)]
     assert load(3) == []
@@ -152,7 +154,9 @@ def test_only_authors_with_all_their_posts_are_logged(spark, make_dataset, open_
 
 def test_only_authors_with_whole_threads_are_logged(spark, make_dataset, open_store):
     data = make_dataset(
-        stored_posts=[make.stored_post(f"p{uid}", uid, comment_count=5 - uid) for uid in range(1, 6)],
+        stored_posts=[
+            make.stored_post(f"p{uid}", uid, comment_count=5 - uid) for uid in range(1, 6)
+        ],
         stored_comments=[make.stored_comment("old", "elsewhere", depth=3)],
         comment_pages=[
             make.comment_page(1, "p1", [make.comment("a"), make.comment("old")], max_id=8),
@@ -179,7 +183,9 @@ def test_no_replies_is_an_answer_and_not_a_failure(spark, make_dataset, open_sto
     data = make_dataset(
         completion_log=[make.completion(3, "second")],
         stored_posts=[make.stored_post(f"p{uid}", uid) for uid in (1, 2, 3)],
-        stored_comments=[make.stored_comment(f"c{uid}", f"p{uid}", reply_count=1) for uid in (1, 2, 3)],
+        stored_comments=[
+            make.stored_comment(f"c{uid}", f"p{uid}", reply_count=1) for uid in (1, 2, 3)
+        ],
         comment_pages=[
             make.comment_page(2, "c1", body=make.NO_REPLIES),
             make.comment_page(2, "c2", body='{"ok":0,"msg":"busy"}'),
@@ -214,8 +220,12 @@ def test_a_stopped_run_is_finished_by_running_it_again(spark, make_dataset, open
 
     store = open_store()
     report = CollectionRun(store, data, DAYS).for_authors(authors(spark, 1, 2))
-    assert rows_of(report.where("skipped"), "stage", "uid") == sorted((one, 1) for one in done_before)
-    tables = [rows_of(store.table(spec).read(), *spec.key) for spec in (POSTS, COMMENTS_L1, COMMENTS_L2)]
+    assert rows_of(report.where("skipped"), "stage", "uid") == sorted(
+        (one, 1) for one in done_before
+    )
+    tables = [
+        rows_of(store.table(spec).read(), *spec.key) for spec in (POSTS, COMMENTS_L1, COMMENTS_L2)
+    ]
     assert tables == [[("p",)], [("c",)], [("r",)]]
     # The second author's posts are still to come, so their comments cannot be finished either.
     assert logged(store) == sorted((stage, 1) for stage in DATED_STAGES)
@@ -223,7 +233,9 @@ def test_a_stopped_run_is_finished_by_running_it_again(spark, make_dataset, open
 
 def test_older_captures_never_overwrite_newer_counters(spark, make_dataset, tmp_path):
     data = make_dataset(
-        stored_posts=[make.stored_post("a", 1, like_count=50), make.stored_post("b", 1, like_count=-1)],
+        stored_posts=[
+            make.stored_post("a", 1, like_count=50), make.stored_post("b", 1, like_count=-1)
+        ],
         feed_pages=[
             make.feed_page(2, [make.item(mid, counts=(0, 0, likes)) for mid in "ac"], minute=likes)
             for likes in (7, 9)

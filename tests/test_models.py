@@ -40,9 +40,14 @@ def test_likes_are_predicted_better_than_by_the_mean(spark, sample):
 
 
 def test_like_predictions_ignore_everything_after_the_cutoff(spark, make_dataset):
-    past = [make.stored_post(str(n), n % 5, created_at=PAST, like_count=n % 5 * 9 + n) for n in range(30)]
+    past = [
+        make.stored_post(str(n), n % 5, created_at=PAST, like_count=n % 5 * 9 + n)
+        for n in range(30)
+    ]
     data = make_dataset(
-        stored_posts=[*past, *[make.stored_post(f"new{uid}", uid, like_count=3) for uid in (1, 77)]],
+        stored_posts=[
+            *past, *[make.stored_post(f"new{uid}", uid, like_count=3) for uid in (1, 77)]
+        ],
         stored_ranks=[make.stored_rank(1, crawled_at=PAST)],
     )
     before = rows_of(queries.like_count_model(spark, data.folder), "mid", "predicted")
@@ -59,7 +64,8 @@ def test_models_cope_with_next_to_no_training(spark, make_dataset, past_posts):
     values = {"content": "山水", "like_count": 0}
     past = [make.stored_post("old", 1, created_at=PAST, **values)] * past_posts
     data = make_dataset(
-        stored_posts=[*past, make.stored_post("new", 2, **values)], stored_ranks=[make.stored_rank(1)]
+        stored_posts=[*past, make.stored_post("new", 2, **values)],
+        stored_ranks=[make.stored_rank(1)],
     )
     assert rows_of(queries.like_count_model(spark, data.folder)) == [("new", 2, 0.0, 0.0)]
     assert rows_of(queries.post_field_classifier(spark, data.folder)) == [
@@ -91,7 +97,9 @@ def test_equal_accounts_share_a_segment(spark, make_dataset):
         counts = {"fans_count": fans, "followers_count": 3, "post_count": 10}
         return make.stored_comment(str(uid), "p", uid, **counts)
 
-    data = make_dataset(stored_comments=[seen(1, 5), seen(2, 5), seen(3, 900), seen(4, -1), seen(5, None)])
+    data = make_dataset(
+        stored_comments=[seen(1, 5), seen(2, 5), seen(3, 900), seen(4, -1), seen(5, None)]
+    )
     segment = dict(rows_of(queries.commenter_segments(spark, data.folder), "uid", "segment"))
     assert sorted(segment) == [1, 2, 3] and segment[1] == segment[2] != segment[3]
 

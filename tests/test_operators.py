@@ -32,7 +32,9 @@ def skewed(spark):
 
 
 def largest_share(rows, part) -> float:
-    sizes = [row["count"] for row in rows.select(part.alias("part")).groupBy("part").count().collect()]
+    sizes = [
+        row["count"] for row in rows.select(part.alias("part")).groupBy("part").count().collect()
+    ]
     return max(sizes) / sum(sizes)
 
 
@@ -44,7 +46,9 @@ def grouped_values(seed: int) -> list[tuple[int, int]]:
 @pytest.mark.parametrize("kind", ["bigint", "string"])
 def test_picking_takes_a_whole_row_with_its_nulls(spark, kind):
     value = 5 if kind == "bigint" else "five"
-    rows = frame(spark, f"key int, value {kind}, at int", [(1, value, 1), (1, None, 2), (1, None, 2)])
+    rows = frame(
+        spark, f"key int, value {kind}, at int", [(1, value, 1), (1, None, 2), (1, None, 2)]
+    )
     assert rows_of(latest(rows, ["key"], ["at"])) == [(1, None, 2)]
     assert rows_of(earliest(rows, ["key"], ["at"])) == [(1, value, 1)]
 
@@ -52,8 +56,12 @@ def test_picking_takes_a_whole_row_with_its_nulls(spark, kind):
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_lookup_equals_a_plain_join(spark, huge, how):
     keys = [1] * 30 + [2] * 9 + [None] * 8 + [3, 4]
-    rows = frame(spark, "key int, id int", [(key, place % 40) for place, key in enumerate(keys)] * 2)
-    table = frame(spark, "key int, name string", [(1, "a"), (1, "b"), (3, "c"), (None, "d"), (9, "e")])
+    rows = frame(
+        spark, "key int, id int", [(key, place % 40) for place, key in enumerate(keys)] * 2
+    )
+    table = frame(
+        spark, "key int, name string", [(1, "a"), (1, "b"), (3, "c"), (None, "d"), (9, "e")]
+    )
     assert rows_of(lookup(rows, table, ["key"], how)) == rows_of(rows.join(table, "key", how))
 
 
@@ -143,7 +151,9 @@ def sets(spark):
     chance = random.Random(4)
     bases = [chance.sample(range(1, 150), size) for size in (1, 4, 5, 6, 9, 12, 25, 60)]
     members = {
-        owner: {0, *(one for one in chance.choice(bases) if chance.random() < 0.8), 200 + owner // 2}
+        owner: {
+            0, *(one for one in chance.choice(bases) if chance.random() < 0.8), 200 + owner // 2
+        }
         for owner in range(60)
     }
     pairs = [
@@ -180,7 +190,9 @@ def test_a_member_of_every_set_does_not_pair_them_all(spark):
     assert similar_pairs(memberships, Fraction(1, 2), 5).isEmpty()
 
 
-@pytest.mark.parametrize(("given", "size"), [("-1", -1), ("12b", 12), ("10MB", 10 << 20), ("1g", 1 << 30)])
+@pytest.mark.parametrize(
+    ("given", "size"), [("-1", -1), ("12b", 12), ("10MB", 10 << 20), ("1g", 1 << 30)]
+)
 def test_byte_settings(spark, given, size):
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": given}):
         assert byte_setting(spark, "spark.sql.autoBroadcastJoinThreshold") == size

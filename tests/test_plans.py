@@ -13,7 +13,9 @@ QUERIES = named_queries()
 @pytest.fixture
 def plan(spark, data_root, capsys):
     def explain(name: str) -> str:
-        at_scale = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.debug.maxToStringFields": "999"}
+        at_scale = {
+            "spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.debug.maxToStringFields": "999"
+        }
         with settings(spark, at_scale):
             QUERIES[name](spark, str(data_root / "sf0.001")).explain("formatted")
         return capsys.readouterr().out
@@ -43,7 +45,8 @@ def test_filters_reach_the_scan(plan):
 
 
 @pytest.mark.parametrize(
-    "name", ["reply_worklist", "comment_coverage", "comment_delay", "fan_makeup", "fan_comment_share"]
+    "name",
+    ["reply_worklist", "comment_coverage", "comment_delay", "fan_makeup", "fan_comment_share"],
 )
 def test_reports_read_no_text_and_gather_nothing_in_one_task(plan, name):
     explained = plan(name)

@@ -88,7 +88,9 @@ def test_moving_a_period_twice_equals_moving_it_once(spark, tmp_path):
 def test_set_up_creates_what_is_missing_and_leaves_the_rest(make_dataset, open_store):
     later = make.CRAWLED + timedelta(days=1)
     earlier = make_dataset(
-        stored_posts=[make.stored_post("1", 7, like_count=1), make.stored_post("1", 7, crawled_at=later)],
+        stored_posts=[
+            make.stored_post("1", 7, like_count=1), make.stored_post("1", 7, crawled_at=later)
+        ],
         completion_log=[make.completion(7, "second"), make.completion(7, "second_comment")],
     )
     report = rows_of(set_up(open_store(), earlier))
