@@ -8,11 +8,12 @@ from pyspark.sql import functions as F
 from feedmill.functions.markup import all_matches
 
 _WHITE_SPACE = " \t\r\n"
+_TOPIC_SPAN = r"(#[^#\n]*#)"
 
 
 def topic_spans(content: Column) -> Column:
     """The ``#…#`` spans of a post within one line, marks and repeats included."""
-    return all_matches(content, r"(#[^#\n]*#)")
+    return all_matches(content, _TOPIC_SPAN)
 
 
 def topics(content_topics: Column) -> Column:
@@ -33,8 +34,10 @@ def wording(content: Column) -> Column:
 def terms(content: Column) -> Column:
     """The distinct terms of a text, for learning from it.
 
-    Chinese has no spaces, so each two neighbouring characters are a term; other scripts give words.
+    A topic is one term and emoticon labels are none. Chinese has no spaces, so each two
+    neighbouring characters are a term; other scripts give words.
     """
-    pairs = all_matches(content, r"(?=(\p{IsHan}{2}))")
-    words = all_matches(F.lower(content), r"([\p{L}&&\P{IsHan}]{2,})")
-    return F.array_distinct(F.concat(pairs, words))
+    prose = F.regexp_replace(content, rf"{_TOPIC_SPAN}|\[\p{{L}}+\]", " ")
+    pairs = all_matches(prose, r"(?=(\p{IsHan}{2}))")
+    words = all_matches(F.lower(prose), r"([\p{L}&&\P{IsHan}]{2,})")
+    return F.array_distinct(F.concat(topic_spans(content), pairs, words))

@@ -1,5 +1,6 @@
 """Discovering the themes of posts without labels, by latent Dirichlet allocation."""
 
+import numpy as np
 from pyspark.ml.clustering import LDA
 from pyspark.ml.feature import CountVectorizer
 from pyspark.ml.functions import vector_to_array
@@ -17,15 +18,20 @@ MAIN_WORDS = 8
 
 # Online training takes this many steps, each on this share of the posts.
 STEPS = 20
-STEP_SHARE = 0.2
+STEP_SHARE = 0.5
 SEED = 1
 
+# Dirichlet priors. With Spark's much sharper defaults, short posts stick to the theme that they
+# draw first.
+THEME_PRIOR = 0.5
+TERM_PRIOR = 1.0
+
 
 def author_themes(posts: DataFrame, count: int) -> DataFrame:
     """One row per author and theme, for ``count`` themes.
 
     ``share`` is the theme's mean weight in the author's ``posts`` with text, so an author's shares
-    sum to 1. ``main_words`` are the theme's heaviest terms, separated by spaces.
+    sum to 1. ``main_words`` are the theme's most telling terms, separated by spaces.
     """
     texts = current_posts(posts, "uid", "content").repartition("mid")
     documents, document_count = staged_and_counted(
@@ -48,15 +54,13 @@ def author_themes(posts: DataFrame, count: int) -> DataFrame:
         maxIter=STEPS,
         subsamplingRate=STEP_SHARE,
         learningOffset=1.0,
+        docConcentration=[THEME_PRIOR],
+        topicConcentration=TERM_PRIOR,
         optimizeDocConcentration=False,
         seed=SEED,
     ).fit(counted)
 
-    vocabulary = counter.vocabulary
-    main_words = [
-        " ".join(vocabulary[index] for index in theme.termIndices)
-        for theme in model.describeTopics(MAIN_WORDS).orderBy("topic").take(count)
-    ]
+    main_words = _main_words(model.topicsMatrix().toArray(), counter.vocabulary)
     weights = model.transform(counted).select(
         "uid", vector_to_array("topicDistribution").alias("mix")
     )
@@ -68,3 +72,12 @@ def author_themes(posts: DataFrame, count: int) -> DataFrame:
         .withColumn("main_words", F.get(F.lit(main_words), "theme"))
         .select("uid", "theme", "main_words", "share", "posts")
     )
+
+
+def _main_words(weights: np.ndarray, vocabulary: list[str]) -> list[str]:
+    """Rank each theme's terms by their weight in it, discounting terms that all themes use."""
+    telling = weights**2 / weights.sum(axis=1, keepdims=True)
+    return [
+        " ".join(vocabulary[term] for term in np.argsort(-theme)[:MAIN_WORDS])
+        for theme in telling.T
+    ]

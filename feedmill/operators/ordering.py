@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from feedmill.sources.scratch import checkpointed
 
 SLICE = "_slice"
-VALUE_SLICE_BITS = 16
+VALUE_SLICE_BITS = 12
 
 
 def sliced_by_range(rows: DataFrame, group: Sequence[str], order: Sequence[str]) -> DataFrame:

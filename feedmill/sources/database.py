@@ -16,7 +16,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedmill.schemas import TEXT_WIDTHS
-from feedmill.sources.scratch import runs_on_one_machine
 
 # Session settings under this prefix describe the database: ``url``, and JDBC connection
 # properties such as ``user`` and ``password``.
@@ -133,7 +132,7 @@ class Database:
 def configured_database(spark: SparkSession) -> Iterator[Database]:
     """The database that the session's settings name.
 
-    Without one, a single-machine session gets a new embedded Derby database. That is no server:
+    Without one, a single-process session gets a new embedded Derby database. That is no server:
     only this process can see it, which is enough to try an export out.
     """
     properties = {
@@ -144,7 +143,7 @@ def configured_database(spark: SparkSession) -> Iterator[Database]:
     if "url" in properties:
         yield Database(spark, properties.pop("url"), properties)
         return
-    if not runs_on_one_machine(spark):
+    if not _runs_in_one_process(spark):
         raise ValueError(f"set {SETTING_PREFIX}url to a database that all executors can reach")
 
     java, folder = spark._jvm.java, tempfile.mkdtemp(prefix="feedmill-database-")
@@ -156,3 +155,7 @@ def configured_database(spark: SparkSession) -> Iterator[Database]:
         # Derby reports a clean shutdown by raising.
         with suppress(Py4JJavaError):
             java.sql.DriverManager.getConnection(f"jdbc:derby:{folder}/store;shutdown=true")
+
+
+def _runs_in_one_process(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.partition("[")[0] == "local"

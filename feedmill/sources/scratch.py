@@ -19,7 +19,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder is None:
-        if not runs_on_one_machine(spark):
+        if not context.master.startswith("local"):
             raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="feedmill-")
     if context.getCheckpointDir() is None:
@@ -27,11 +27,6 @@ def shared_folder(spark: SparkSession) -> str:
     return folder.rstrip("/")
 
 
-def runs_on_one_machine(spark: SparkSession) -> bool:
-    """Whether every task of the session sees this machine's disk."""
-    return spark.sparkContext.master.startswith("local")
-
-
 def scratch_path(spark: SparkSession, label: str) -> str:
     """A path in the shared folder that nothing has used yet."""
     return f"{shared_folder(spark)}/feedmill/{label}-{uuid.uuid4().hex}"

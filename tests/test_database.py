@@ -61,6 +61,6 @@ def test_the_session_names_the_database(spark, monkeypatch):
     with settings(spark, prefixed), databases.configured_database(spark) as named:
         assert (named.url, named.properties) == (given["url"], {"user": "loader"})
 
-    monkeypatch.setattr(databases, "runs_on_one_machine", lambda _: False)
+    monkeypatch.setattr(databases, "_runs_in_one_process", lambda _: False)
     with pytest.raises(ValueError, match="all executors"), databases.configured_database(spark):
         pass

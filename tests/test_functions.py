@@ -132,7 +132,7 @@ def test_topics_and_mentions(check):
     )
     check(text.topics, {"#a,b#,##,#A#,#a,b#,#open": ["a,b", "A"], "": [], None: None})
     check(text.mentions, {"@a @a @b@c @d\n@e": ["a", "c"], "@ x": []})
-    check(text.terms, {"山水山水, Tea a": ["山水", "水山", "tea"], "!": []})
+    check(text.terms, {"山水山水, Tea a": ["山水", "水山", "tea"], "[笑脸]#茶山水#!": ["#茶山水#"]})
 
 
 def test_json_problems(check):
