@@ -1,4 +1,4 @@
-"""The command line. Parameters are checked before Spark starts."""
+"""The command line. A collection's parameters are checked before Spark starts."""
 
 import argparse
 import logging
@@ -19,11 +19,14 @@ from feedmill.plans.parameters import (
     checked_quota,
 )
 from feedmill.registry import named_queries
+from feedmill.schemas import LEADERBOARD
 from feedmill.session import build_session
 from feedmill.sources.database import configured_database
 from feedmill.sources.dataset import Dataset
 from feedmill.sources.delimited import read_records
 from feedmill.sources.scratch import staged
+from feedmill.store.exports import export_comments, export_old_site_lists
+from feedmill.store.maintenance import move_period
 from feedmill.store.mirror import mirror
 from feedmill.store.setup import set_up, write_snapshot
 from feedmill.store.warehouse import Store
@@ -97,6 +100,22 @@ def _inspect(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return folder_profiles(spark, args.folder)
 
 
+def _move_period(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Correct the date of one period in the store's own leaderboard table."""
+    wrong, right = [BoardPeriod.parse(args.period_type, day) for day in (args.wrong, args.right)]
+    return move_period(_store(spark, args).table(LEADERBOARD), wrong, right).where(right.matches())
+
+
+def _export_comments(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Append the current comments and replies to a folder of tab-separated files."""
+    return export_comments(_store(spark, args).comments(), args.folder)
+
+
+def _export_old_lists(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Append the fans and follows on pages of the older site to comma-separated files."""
+    return export_old_site_lists(Dataset(spark, args.data)["edge_pages"], args.folder)
+
+
 def _mirror(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Append the store's rows to the database at spark.feedmill.database.url."""
     with configured_database(spark) as database:
@@ -130,7 +149,7 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(required=True)
 
     def add(run: Command, store: bool = False, data: bool = False) -> argparse.ArgumentParser:
-        command = commands.add_parser(run.__name__.lstrip("_"), help=run.__doc__)
+        command = commands.add_parser(run.__name__.lstrip("_").replace("_", "-"), help=run.__doc__)
         command.set_defaults(command=run)
         if store:
             command.add_argument("--store", required=True, help="root folder of the written tables")
@@ -159,9 +178,16 @@ def _parser() -> argparse.ArgumentParser:
 
     add(_backfill, store=True).add_argument("folder")
     add(_inspect).add_argument("folder")
+    add(_export_comments, store=True).add_argument("folder")
+    add(_export_old_lists, data=True).add_argument("folder")
     add(_mirror, store=True)
     add(_snapshot, store=True, data=True)
 
+    move = add(_move_period, store=True)
+    move.add_argument("wrong", help="the date that the period has")
+    move.add_argument("right", help="the date that it should have")
+    move.add_argument("--period-type", choices=PERIOD_FORMATS, default="week")
+
     stream = add(_stream, data=True)
     stream.add_argument("job", choices=STREAMS)
     stream.add_argument("--state", required=True, help="folder for the checkpoint and the tables")

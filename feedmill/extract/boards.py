@@ -13,6 +13,7 @@ from feedmill.operators.sizing import spread
 from feedmill.schemas import ARRIVAL, BOARD
 
 BOARD_SIZE = 100
+BOARD_PAGES = 5
 
 ENTRY_SCHEMA = (
     "uid string, screen_name string, score double, rank bigint, last_rank bigint, "

@@ -14,6 +14,7 @@ from feedmill.ingest.stage import (
     requests_needed,
 )
 from feedmill.operators.lookup import lookup
+from feedmill.operators.novelty import not_yet_stored
 from feedmill.operators.picking import earliest
 from feedmill.plans.parameters import COMMENT_STAGE, REPLY_STAGE, STAGE_OF_DEPTH, DateRange
 from feedmill.plans.worklists import pending, posts_of
@@ -60,18 +61,15 @@ def _load_level(
     rows = staged(comment_rows(wanted, keep_empty=True), "comments")
 
     valid = rows.where(F.isnull("defect")).select("parent_id", *COMMENT_FIELDS, *RECORD_ARRIVAL)
-    stored = store.comments().select("comment_id").distinct()
-    new = (
-        earliest(valid, spec.key, RECORD_ARRIVAL)
-        .join(stored, "comment_id", "left_anti")
-        .selectExpr(f"parent_id AS {parent_column}", *COMMENT_FIELDS, "fetched_at AS crawled_at")
+    first = earliest(valid, spec.key, RECORD_ARRIVAL)
+    new = not_yet_stored(first, store.comments(), spec.key).selectExpr(
+        f"parent_id AS {parent_column}", *COMMENT_FIELDS, "fetched_at AS crawled_at"
     )
+    verdicts = for_all(due, author_outcomes(_requests(parents, rows)), FINISHED)
     added, outcomes, _ = side_by_side(
         store.spark,
         lambda: store.table(spec).append(new),
-        lambda: staged(
-            for_all(due, author_outcomes(_requests(parents, rows)), FINISHED), "outcomes"
-        ),
+        lambda: staged(verdicts, "outcomes"),
         lambda: store.quarantine(
             failed_captures("comment_pages", rows),
             rejected_records("comment_pages", rows, COMMENT_FIELDS),

@@ -7,6 +7,7 @@ from feedmill.extract.edges import LIST_ORDER, listed_accounts
 from feedmill.functions.payloads import first_missing
 from feedmill.ingest.stage import LoadedStage, author_outcomes, counted_by_author, requests_made
 from feedmill.operators.lookup import lookup
+from feedmill.operators.novelty import not_yet_stored
 from feedmill.operators.ordering import numbered
 from feedmill.operators.picking import earliest
 from feedmill.plans.parameters import EDGE_STAGE, checked_quota
@@ -54,9 +55,7 @@ def load_edges(
 def _within_quota(accounts: DataFrame, stored: DataFrame, quota: int) -> DataFrame:
     """Capture and position of the accounts to store. Only keys are ranked, not the wide rows."""
     valid = accounts.where(F.isnull("defect")).select(*EDGES.key, *LIST_ORDER)
-    unseen = earliest(valid, EDGES.key, LIST_ORDER).join(
-        stored.select(*EDGES.key).distinct(), list(EDGES.key), "left_anti"
-    )
+    unseen = not_yet_stored(earliest(valid, EDGES.key, LIST_ORDER), stored, EDGES.key)
     room = (
         list_progress(stored, accounts, quota)
         .where("NOT done")

@@ -16,6 +16,7 @@ from feedmill.ingest.stage import (
     requests_needed,
 )
 from feedmill.operators.lookup import lookup
+from feedmill.operators.novelty import not_yet_stored
 from feedmill.operators.picking import earliest
 from feedmill.plans.parameters import POST_STAGE, DateRange
 from feedmill.plans.worklists import pending
@@ -45,10 +46,8 @@ def load_posts(
     )
 
     valid = items.where(is_post() & F.isnull("defect")).select(*FEED_FIELDS, *RECORD_ARRIVAL)
-    stored = store.posts().select("mid").distinct()
-    unseen = staged(
-        earliest(valid, POSTS.key, RECORD_ARRIVAL).join(stored, "mid", "left_anti"), "new-items"
-    )
+    first = earliest(valid, POSTS.key, RECORD_ARRIVAL)
+    unseen = staged(not_yet_stored(first, store.posts(), POSTS.key), "new-items")
     bodies = staged(
         parse_long_texts(lookup(long_texts, unseen.select("mid", "uid"), ["mid"])).withColumn(
             "body", F.when(F.isnotnull("problem"), F.col("body"))

@@ -16,9 +16,10 @@ from feedmill.store.current import current_posts
 VOCABULARY = 4096
 MAIN_WORDS = 8
 
-# Online training takes this many steps, each on this share of the posts.
+# Online training takes this many steps, which together see as many posts as there are. A small
+# collection is gone over repeatedly, to give each step enough posts.
 STEPS = 20
-STEP_SHARE = 0.5
+MIN_POSTS_PER_STEP = 5000
 SEED = 1
 
 # Dirichlet priors. With Spark's much sharper defaults, short posts stick to the theme that they
@@ -52,7 +53,7 @@ def author_themes(posts: DataFrame, count: int) -> DataFrame:
     model = LDA(
         k=count,
         maxIter=STEPS,
-        subsamplingRate=STEP_SHARE,
+        subsamplingRate=min(1.0, max(1 / STEPS, MIN_POSTS_PER_STEP / document_count)),
         learningOffset=1.0,
         docConcentration=[THEME_PRIOR],
         topicConcentration=TERM_PRIOR,

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedmill.extract.edges import PAGE_SIZE, parse_edge_pages
-from feedmill.plans import cursors, progress, retries, worklists
+from feedmill.plans import cursors, fetching, progress, retries, worklists
 from feedmill.plans.parameters import (
     COMMENT_STAGE,
     DATED_STAGES,
@@ -130,3 +130,9 @@ def page_skip_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The comment pages that a resumed collector may skip, and what skipping would lose."""
     data = Dataset(spark, data_dir)
     return cursors.skippable_pages(data["comment_pages"], data["stored_comments"])
+
+
+def fetch_queue(spark: SparkSession, data_dir: str, quota: int = DEFAULT_EDGE_QUOTA) -> DataFrame:
+    """The requests that would finish the open boards, lists, posts and comment threads."""
+    data = Dataset(spark, data_dir)
+    return fetching.open_requests(data, Store.scratch(spark, earlier=data), quota)

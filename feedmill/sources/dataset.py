@@ -22,6 +22,10 @@ class Dataset:
     def __contains__(self, name: str) -> bool:
         return bool(files.matching(self.spark, self._pattern(f"{name}.parquet")))
 
+    def exists(self) -> bool:
+        """Whether the folder is there."""
+        return bool(files.matching(self.spark, files.literal(str(self.folder))))
+
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
         """Read a table as a stream: every file that lands in it is delivered once."""
         reader = self.spark.readStream.schema(ddl(INPUT_TABLES[name]))

@@ -18,7 +18,12 @@ def literal(path: str) -> str:
 def matching(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that match a glob pattern, sorted."""
     system, located = _locate(spark, pattern)
-    return sorted(status.getPath().toString() for status in system.globStatus(located) or [])
+    found = spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(system.globStatus(located))
+    if not found:
+        return []
+    # Joined in the JVM, since asking for each path would cost a call per batch of a table.
+    paths = spark._jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(found)
+    return sorted(paths.mkString("\n").split("\n"))
 
 
 def touch(spark: SparkSession, path: str) -> None:

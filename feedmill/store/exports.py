@@ -30,7 +30,7 @@ def export_comments(comments: DataFrame, folder: str) -> DataFrame:
 
 
 def export_old_site_lists(pages: DataFrame, folder: str) -> DataFrame:
-    """Write the older site's lists to ``fans`` and ``follows`` under a folder; read both back."""
+    """Append the older site's lists to ``fans`` and ``follows`` in a folder; read both back."""
     accounts = checkpointed(old_site_accounts(pages))
     exports = []
     for friendship, name in LIST_FILE_NAMES.items():

@@ -34,6 +34,9 @@ class Store:
     """
 
     def __init__(self, spark: SparkSession, root: str, earlier: Dataset | None = None):
+        # Absent tables count as empty, so a mistyped folder would have everything stored again.
+        if earlier is not None and not earlier.exists():
+            raise FileNotFoundError(f"there is no data folder {earlier.folder}")
         self.spark = spark
         self.root = root.rstrip("/")
         self._earlier = earlier

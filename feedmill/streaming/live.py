@@ -26,8 +26,10 @@ STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
-# A live table considers compacting itself after every so many upserts.
+# A live table considers compacting itself after every so many upserts, and does so at the latest
+# when it has this many batches.
 COMPACTION_INTERVAL = 16
+MAX_BATCHES = 1024
 
 
 class LiveTable:
@@ -35,7 +37,7 @@ class LiveTable:
 
     An upsert appends only the changed rows, and ``pick`` chooses among a key's rows by ``order``
     when the table is read. A batch that is replayed after a stop thus changes nothing. The table is
-    rewritten once it has doubled in size, which keeps the cost per row constant.
+    rewritten once it has doubled in size, so each row is rewritten only a few times.
     """
 
     def __init__(
@@ -56,7 +58,7 @@ class LiveTable:
         oldest, *newer = self._table.batches()
         if newer and len(newer) % COMPACTION_INTERVAL == 0:
             base, *added = [files.size_in_bytes(self._table.spark, b) for b in (oldest, *newer)]
-            if sum(added) >= base:
+            if sum(added) >= base or len(added) >= MAX_BATCHES:
                 self._table.replace(self.read())
         return written
 

@@ -9,6 +9,7 @@ from feedmill.extract.edges import parse_edge_pages
 from feedmill.extract.feeds import is_post, item_defect, item_rows
 from feedmill.extract.records import RECORD_ARRIVAL, unnested
 from feedmill.ingest.posts import FEED_FIELDS
+from feedmill.operators.novelty import narrowed_to, not_yet_stored
 from feedmill.operators.picking import earliest
 from feedmill.schemas import ARRIVAL, COMMENT_FIELDS, EDGES, POST_FIELDS, POSTS, declare
 from feedmill.session import side_by_side
@@ -46,12 +47,11 @@ class CommentLoad(_Load):
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         rows, store, table = staged(batch, "comments"), self.store(), self.table()
         valid = rows.where(F.isnull("defect")).select(*self.columns, *RECORD_ARRIVAL)
-        arrival = F.struct(*RECORD_ARRIVAL)
-        held = table.read("comment_id").select("comment_id", arrival.alias("held"))
+        first, arrival = earliest(valid, self.key, RECORD_ARRIVAL), F.struct(*RECORD_ARRIVAL)
+        held = narrowed_to(table.read("comment_id"), first, self.key)
         winners = (
-            earliest(valid, self.key, RECORD_ARRIVAL)
-            .join(store.comments().select("comment_id").distinct(), "comment_id", "left_anti")
-            .join(held, "comment_id", "left")
+            not_yet_stored(first, store.comments(), self.key)
+            .join(held.select("comment_id", arrival.alias("held")), "comment_id", "left")
             .where(F.isnull("held") | (arrival < F.col("held")))
         )
         side_by_side(
@@ -93,7 +93,7 @@ class PostLoad(_Load):
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         paired = batch.where("item IS NOT NULL AND text IS NOT NULL").select("item.*", "text.html")
-        new = paired.join(self.store().posts().select("mid").distinct(), "mid", "left_anti")
+        new = not_yet_stored(staged(paired, "paired-posts"), self.store().posts(), self.key)
         super().apply(with_body_fields(new).select(*self.columns), batch_id)
 
 
@@ -124,5 +124,8 @@ class EdgeRefresh(_Load):
         )
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        stored = self.store().edges().selectExpr(*self.key, "false AS is_new").distinct()
-        super().apply(batch.join(stored, list(self.key), "left").fillna({"is_new": True}), batch_id)
+        changed = staged(batch, "changed-edges")
+        stored = narrowed_to(self.store().edges(), changed, self.key)
+        known = stored.selectExpr(*self.key, "false AS is_new").distinct()
+        marked = changed.join(known, list(self.key), "left").fillna({"is_new": True})
+        super().apply(marked, batch_id)

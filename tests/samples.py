@@ -111,7 +111,8 @@ def item(mid, shown="2022-04-30 12:00", nick="writer", pinned=False, images=1, c
         f'<div class="WB_from S_txt2"><a title="{shown}"></a><a action-type="app_source">phone</a>',
         *[
             f'<i node-type="{node}"><em>{count}</em></i>'
-            for node, count in nodes if count is not None
+            for node, count in nodes
+            if count is not None
         ],
         '<div node-type="feed_list_repeat"></div>',
     ]

@@ -1,5 +1,7 @@
 """What the loading stages write besides their rows, and that they can be repeated and resumed."""
 
+from functools import partial
+
 import pytest
 
 from feedmill.ingest.boards import load_boards
@@ -12,6 +14,8 @@ from feedmill.ingest.run import CollectionRun, RunStopped
 from feedmill.ingest.stage import close_stage
 from feedmill.plans.parameters import DATED_STAGES, BoardPeriod, DateRange
 from feedmill.schemas import COMMENTS_L1, COMMENTS_L2, COMPLETION_LOG, POSTS, QUARANTINE
+from feedmill.session import side_by_side
+from feedmill.store.warehouse import Store
 from tests import samples as make
 from tests.support import frame, land, rows_of
 
@@ -198,8 +202,27 @@ def test_no_replies_is_an_answer_and_not_a_failure(spark, make_dataset, open_sto
     assert (logged(store), failed(store, "second_comment")) == ([("second_comment", 1)], [2])
 
 
-@pytest.mark.parametrize("stop_in", DATED_STAGES)
-def test_a_stopped_run_is_finished_by_running_it_again(spark, make_dataset, open_store, stop_in):
+def stop_and_restart(data, root: str, stop_in: str) -> None:
+    def stop(loaded):
+        if loaded.stage == stop_in:
+            raise RunStopped
+
+    everyone = authors(data.spark, 1, 2)
+    with pytest.raises(RunStopped):
+        CollectionRun(Store(data.spark, root), data, DAYS).for_authors(everyone, stop)
+    store = Store(data.spark, root)
+    done_before = sorted((stage, 1) for stage in DATED_STAGES[: DATED_STAGES.index(stop_in)])
+    assert logged(store) == done_before
+
+    report = CollectionRun(store, data, DAYS).for_authors(everyone)
+    assert rows_of(report.where("skipped"), "stage", "uid") == done_before
+    for spec, key in [(POSTS, "p"), (COMMENTS_L1, "c"), (COMMENTS_L2, "r")]:
+        assert rows_of(store.table(spec).read(), *spec.key) == [(key,)]
+    # The second author's posts are still to come, so their comments cannot be finished either.
+    assert logged(store) == sorted((stage, 1) for stage in DATED_STAGES)
+
+
+def test_a_run_stopped_in_any_stage_is_finished_by_running_it_again(spark, make_dataset, tmp_path):
     data = make_dataset(
         feed_pages=[make.feed_page(1, [make.item("p")]), make.feed_page(2, body="")],
         long_texts=[make.long_text("p")],
@@ -208,27 +231,8 @@ def test_a_stopped_run_is_finished_by_running_it_again(spark, make_dataset, open
             make.comment_page(2, "c", [make.comment("r"), make.comment("c")]),
         ],
     )
-
-    def stop(loaded):
-        if loaded.stage == stop_in:
-            raise RunStopped
-
-    with pytest.raises(RunStopped):
-        CollectionRun(open_store(), data, DAYS).for_authors(authors(spark, 1, 2), stop)
-    done_before = DATED_STAGES[: DATED_STAGES.index(stop_in)]
-    assert logged(open_store()) == sorted((stage, 1) for stage in done_before)
-
-    store = open_store()
-    report = CollectionRun(store, data, DAYS).for_authors(authors(spark, 1, 2))
-    assert rows_of(report.where("skipped"), "stage", "uid") == sorted(
-        (one, 1) for one in done_before
-    )
-    tables = [
-        rows_of(store.table(spec).read(), *spec.key) for spec in (POSTS, COMMENTS_L1, COMMENTS_L2)
-    ]
-    assert tables == [[("p",)], [("c",)], [("r",)]]
-    # The second author's posts are still to come, so their comments cannot be finished either.
-    assert logged(store) == sorted((stage, 1) for stage in DATED_STAGES)
+    drills = [partial(stop_and_restart, data, str(tmp_path / name), name) for name in DATED_STAGES]
+    side_by_side(spark, *drills)
 
 
 def test_older_captures_never_overwrite_newer_counters(spark, make_dataset, tmp_path):

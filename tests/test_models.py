@@ -82,6 +82,24 @@ def test_fields_are_told_better_than_by_the_commonest(spark, sample):
     assert len(rows) > len(judged) and all(row.predicted_field for row in rows)
 
 
+def test_a_field_is_told_from_the_text_alone(spark, make_dataset):
+    texts = {"cooking": "米饭热汤", "sport": "足球比赛"}
+    past = [
+        make.stored_post(f"old{uid}", uid, content=text, created_at=PAST)
+        for uid, text in enumerate([*texts.values(), "热汤"])
+    ]
+    later = [("a", 0, "看足球"), ("b", 1, "看足球"), ("c", 1, ""), ("d", 1, None)]
+    data = make_dataset(
+        stored_posts=past + [make.stored_post(mid, uid, content=text) for mid, uid, text in later],
+        stored_ranks=[make.stored_rank(uid, field_name=name) for uid, name in enumerate(texts)],
+    )
+    assert rows_of(queries.post_field_classifier(spark, data.folder)) == [
+        ("a", 0, "cooking", "sport"),
+        ("b", 1, "sport", "sport"),
+        ("old2", 2, None, "cooking"),
+    ]
+
+
 def test_segments_are_compact_and_settled(spark, sample):
     rows = np.array(queries.commenter_segments(spark, sample).drop("uid").collect())
     sizes, segment = np.log1p(rows[:, :3]), rows[:, 3]

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from feedmill.operators import ordering, quantiles
 from feedmill.operators.chains import reachable
 from feedmill.operators.lookup import estimated_sizes, lookup
+from feedmill.operators.novelty import narrowed_to, not_yet_stored
 from feedmill.operators.overlap import overlapping_pairs, similar_pairs
 from feedmill.operators.picking import earliest, latest
 from feedmill.operators.sizing import byte_setting
@@ -78,6 +79,14 @@ def test_lookup_splits_a_hot_key(skewed, estimate):
     assert largest_share(lookup(skewed, table, ["key"], sizes=sizes), F.spark_partition_id()) < 0.25
 
 
+@pytest.mark.parametrize(("threshold", "rows_shuffled"), [("1000", 2), ("-1", 5000)])
+def test_only_a_small_batch_filters_the_stored_table(spark, threshold, rows_shuffled):
+    stored, batch = spark.range(5000), spark.range(4998, 5002)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": threshold}):
+        assert narrowed_to(stored, batch, ["id"]).count() == rows_shuffled
+        assert rows_of(not_yet_stored(batch, stored, ["id"])) == [(5000,), (5001,)]
+
+
 def test_slices_split_a_hot_group(skewed):
     sliced = ordering.sliced_by_range(skewed, ["key"], ["id"])
     assert largest_share(sliced, F.col(ordering.SLICE)) < 0.2

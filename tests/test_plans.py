@@ -27,7 +27,6 @@ def plan(spark, data_root, capsys):
     ("name", "marker", "copies"),
     [
         ("captured_comments", "StructField(closed,", 2),
-        ("page_skip_audit", "StructField(closed,", 2),
         ("edge_quota", "StructField(closed,", 1),
         ("post_bodies", "StructField(closed,", 1),
         ("feed_items", "cur_visible", 1),
@@ -39,6 +38,11 @@ def test_filters_and_projections_do_not_repeat_the_parsing(plan, name, marker, c
     assert plan(name).count(marker) == copies
 
 
+@pytest.mark.parametrize("name", ["page_skip_audit", "feed_repeats", "comment_cursor_chains"])
+def test_pages_are_parsed_once_ahead_of_the_joins_that_reread_them(plan, name):
+    assert "body" not in plan(name)
+
+
 def test_filters_reach_the_scan(plan):
     pushed = " ".join(re.findall(r"PushedFilters: .*", plan("pending_authors")))
     assert "EqualTo(board_date,20220418)" in pushed and "EqualTo(start_date,2022-04-29)" in pushed

@@ -35,7 +35,8 @@ def selected(request, fixture: str) -> list[str]:
     """The queries of the collected tests that use a fixture, so that ``-k`` runs only those."""
     return [
         item.callspec.params["name"]
-        for item in request.session.items if fixture in item.fixturenames
+        for item in request.session.items
+        if fixture in item.fixturenames
     ]
 
 

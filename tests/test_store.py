@@ -10,6 +10,7 @@ from feedmill.plans.parameters import BoardPeriod
 from feedmill.schemas import POSTS, PROFILES
 from feedmill.session import defaults
 from feedmill.sources import scratch
+from feedmill.sources.dataset import Dataset
 from feedmill.store.maintenance import check_each_id_once, move_period
 from feedmill.store.setup import set_up
 from feedmill.store.table import MARKER, Table
@@ -103,6 +104,11 @@ def test_set_up_creates_what_is_missing_and_leaves_the_rest(make_dataset, open_s
     assert sorted(Path(open_store().root).rglob("*")) == written
 
 
+def test_a_mistyped_folder_of_earlier_runs_is_not_taken_for_an_empty_one(spark, open_store):
+    with pytest.raises(FileNotFoundError):
+        open_store(Dataset(spark, f"{open_store().root}/nowhere"))
+
+
 def test_intermediate_results_lie_in_the_shared_folder(spark):
     rows = scratch.staged(spark.range(3).select(F.col("id") + 1), "numbers")
     assert rows_of(rows) == [(1,), (2,), (3,)]
