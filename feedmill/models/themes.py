@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from feedmill.functions.binding import with_computed
 from feedmill.functions.text import terms
+from feedmill.operators.sizing import spread
 from feedmill.sources.scratch import staged_and_counted
 from feedmill.store.current import current_posts
 
@@ -34,7 +35,7 @@ def author_themes(posts: DataFrame, count: int) -> DataFrame:
     ``share`` is the theme's mean weight in the author's ``posts`` with text, so an author's shares
     sum to 1. ``main_words`` are the theme's most telling terms, separated by spaces.
     """
-    texts = current_posts(posts, "uid", "content").repartition("mid")
+    texts = spread(current_posts(posts, "uid", "content"), "mid")
     documents, document_count = staged_and_counted(
         with_computed(texts, {"terms": terms(F.col("content"))})
         .where("size(terms) > 0")

@@ -2,9 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from feedmill.extract.bodies import BODY_FIELDS, plain_bodies
+from feedmill.extract.bodies import plain_bodies
 from feedmill.quality import captures, stored
 from feedmill.quality.widths import check_widths
+from feedmill.schemas import BODY_WIDTHS
 from feedmill.sources.dataset import Dataset
 from feedmill.sources.scratch import scratch_path
 from feedmill.store.table import Table
@@ -24,7 +25,7 @@ def count_text_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def post_width_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the captured post bodies fit the relational store; misfits go to a side table."""
     bodies = plain_bodies(Dataset(spark, data_dir)["long_texts"])
-    return check_widths(bodies, BODY_FIELDS, Table(spark, scratch_path(spark, "wide-posts")))
+    return check_widths(bodies, BODY_WIDTHS, Table(spark, scratch_path(spark, "wide-posts")))
 
 
 def store_integrity_check(spark: SparkSession, data_dir: str) -> DataFrame:

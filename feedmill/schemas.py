@@ -192,19 +192,5 @@ QUARANTINE = TableSpec(
 # By depth: the comment table, and what it calls the parent's id.
 COMMENT_LEVELS = {1: (COMMENTS_L1, "mid"), 2: (COMMENTS_L2, "first_comment_id")}
 
-# Widths, in code points, that the relational store declares for its text columns.
-TEXT_WIDTHS = {
-    "board_date": 200, "period_type": 10, "field_name": 30, "screen_name": 120, "rank_up_down": 10,
-    "authentication_grade": 20, "industry_category": 400, "sex": 20, "location": 50,
-    "sexual_orientation": 50, "marriage": 50, "birthday": 50, "blood_type": 20, "blog": 200,
-    "style_domain": 200, "intro": 400, "ip_region": 50, "authentication": 400, "company": 400,
-    "university": 400, "tags": 400,
-    "friendship": 20, "idstr": 50, "name": 120, "description": 400, "url": 200,
-    "profile_image_url": 200, "cover_image_phone": 1000, "profile_url": 200, "domain": 200,
-    "gender": 20, "followers_count_str": 50, "created_at": 200, "status_idstr": 50,
-    "verified_reason": 400, "verified_trade": 200, "verified_reason_url": 200,
-    "verified_source": 400, "verified_source_url": 200, "lang": 20,
-    "mid": 50, "app_source": 200, "pictures": 2000, "content": 3000, "content_topics": 1500,
-    "urls": 2000,
-    "comment_id": 50, "source": 200, "comment_badge": 50, "home_url": 200, "first_comment_id": 50,
-}
+# Widths, in code points, that the collector's relational store declares for a post's body.
+BODY_WIDTHS = {"content": 3000, "content_topics": 1500, "urls": 2000}

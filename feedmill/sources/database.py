@@ -15,14 +15,18 @@ from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedmill.schemas import TEXT_WIDTHS
-
 # Session settings under this prefix describe the database: ``url``, and JDBC connection
 # properties such as ``user`` and ``password``.
 SETTING_PREFIX = "spark.feedmill.database."
 
 ROWS_PER_STATEMENT = 5000
 
+# Text that is to be indexed needs a bounded type. All other text is created without a bound.
+KEY_WIDTH = 128
+
+# The codes of CHAR, VARCHAR, NCHAR and NVARCHAR in java.sql.Types.
+_BOUNDED_TEXT = (1, 12, -15, -9)
+
 
 @dataclass(frozen=True)
 class Database:
@@ -33,19 +37,21 @@ class Database:
     properties: Mapping[str, str] = field(default_factory=dict, repr=False)
     connections: int = 8
 
+    def create(self, table: str, like: DataFrame, key: Sequence[str]) -> None:
+        """Create an empty table with the columns of ``like`` and a unique key, unless it exists."""
+        if not self._has_table(table):
+            self._write(table, like.limit(0), key)
+            self._index(table, key)
+
     def append_new(self, table: str, rows: DataFrame, key: Sequence[str]) -> int:
-        """Append the rows whose key the table lacks, creating it if need be; return how many.
+        """Append the rows whose key the table lacks, and return how many there were.
 
         ``rows`` has distinct keys and a ``uid``. Columns that the table lacks are left out.
         """
-        if self._has_table(table):
-            present = self.read(table)
-            rows = rows.join(present.select(*key).distinct(), list(key), "left_anti")
-            rows = rows.select(*[name for name in rows.columns if name in present.columns])
-        else:
-            self._write(table, rows.limit(0), key)
-            self._index(table, key)
-
+        present = self.read(table)
+        rows = rows.join(present.select(*key).distinct(), list(key), "left_anti").selectExpr(
+            *[name for name in rows.columns if name in present.columns]
+        )
         staging = f"{table}_{uuid.uuid4().hex[:12]}"
         # uuid() repeats itself when a task is retried; this must tell the attempts apart.
         copy = F.expr("reflect('java.util.UUID', 'randomUUID')")
@@ -67,14 +73,23 @@ class Database:
             self.url, table, "uid", lowest, highest, self.connections, properties=options
         )
 
+    def text_widths(self, table: str) -> dict[str, int]:
+        """The width of each text column that the table declares one for."""
+        with self._connection() as connection, closing(connection.createStatement()) as statement:
+            columns = statement.executeQuery(f"SELECT * FROM {table} WHERE 1 = 0").getMetaData()
+            return {
+                columns.getColumnName(number): columns.getPrecision(number)
+                for number in range(1, columns.getColumnCount() + 1)
+                if columns.getColumnType(number) in _BOUNDED_TEXT
+            }
+
     def row_count(self, table: str) -> int:
         """The number of rows, as the database counts them."""
         return self._numbers(f"SELECT COUNT(*) FROM {table}")[0]
 
     def _write(self, table: str, rows: DataFrame, indexed: Sequence[str]) -> None:
-        """Create and fill a table. Text that is to be indexed needs a bounded type."""
         bounded = [
-            f"`{name}` VARCHAR({TEXT_WIDTHS.get(name, 50)})"
+            f"`{name}` VARCHAR({KEY_WIDTH})"
             for name, kind in rows.dtypes
             if kind == "string" and name in indexed
         ]

@@ -84,7 +84,11 @@ def read_records(spark: SparkSession, path: str) -> DataFrame:
 def file_sizes(spark: SparkSession, path: str) -> DataFrame:
     """``path`` and ``size_bytes`` of the files that ``read_records`` reads, from their listing."""
     listing = spark.read.format("binaryFile").options(**_ALL_CSV_FILES).load(files.literal(path))
-    return listing.selectExpr("_metadata.file_path AS path", "length AS size_bytes")
+    sizes = listing.selectExpr("_metadata.file_path AS path", "length AS size_bytes")
+    # A scan passes over empty files; only the listing names them, in a slightly different spelling.
+    names = F.lit("\n".join(listing.inputFiles()).replace(":///", ":/"))
+    listed = spark.range(1).select(F.explode(all_matches(names, "(.+)")).alias("path"))
+    return listed.join(sizes, "path", "full").fillna(0)
 
 
 def append_delimited(rows: DataFrame, folder: str, separator: str) -> None:

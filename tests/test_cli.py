@@ -25,6 +25,21 @@ def test_collect_then_report(spark, make_dataset, tmp_path):
     assert rows_of(spark.read.parquet(f"{tmp_path}/report")) == [("p", 1, 4, 1, 0, 3, 0.25)]
 
 
+def test_set_up_correct_and_export(make_dataset, open_store, tmp_path):
+    data = make_dataset(
+        stored_ranks=[make.stored_rank(1)],
+        stored_comments=[make.stored_comment("c", "p", content='a\t"b"')],
+    )
+    store = ["--store", open_store().root]
+    main(["setup", *store, "--earlier", data.folder])
+    main(["move-period", *store, "2022-04-18", "2022-04-24"])
+    main(["export-comments", *store, f"{tmp_path}/files"])
+
+    assert rows_of(open_store().ranks(), "board_date") == [("20220424",)]
+    exported = "".join(part.read_text() for part in tmp_path.glob("files/*.csv"))
+    assert 'c\t1\tp\t2022-04-30 12:00:00\t900\treader\t"a\t""b"""\t\n' in exported
+
+
 def test_a_date_that_does_not_fit_its_period_is_a_usage_error(capsys):
     with pytest.raises(SystemExit):
         main(["collect", "--store", "s", "--data", "d", *DATES, "--board-date", "2022-04"])

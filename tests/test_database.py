@@ -24,33 +24,38 @@ def test_rows_arrive_whole_and_only_once(spark, make_dataset, open_store, databa
             make.stored_post("1", 7, content="stale"),
             make.stored_post("1", 7, content="it's 云🎈", crawled_at=later),
             make.stored_post("2", 2**40),
-            make.stored_post("3", 7, content="x" * 3001),
+            make.stored_post("3", 7, content="x" * 40_000),
+            make.stored_post("4" * 200, 7),
         ],
         stored_edges=[make.stored_edge(7, 8, verified=True)],
     )
     store = open_store(data)
     first, second = [rows_of(mirror(store, database).where("offered > 0")) for _ in range(2)]
 
-    assert first == [("edges", 1, 0, 1, 1), ("posts", 3, 1, 2, 2)]
-    assert second == [("edges", 1, 0, 0, 1), ("posts", 3, 1, 0, 2)]
+    assert first == [("edges", 1, 0, 1, 1), ("posts", 4, 1, 3, 3)]
+    assert second == [("edges", 1, 0, 0, 1), ("posts", 4, 1, 0, 3)]
     assert rows_of(database.read("posts"), "mid", "uid", "content", "created_at") == [
         ("1", 7, "it's 云🎈", make.POSTED),
         ("2", 2**40, None, make.POSTED),
+        ("3", 7, "x" * 40_000, make.POSTED),
     ]
     set_aside = Table(spark, f"{store.root}/too_wide/posts").read()
-    assert rows_of(set_aside, "content") == [("x" * 3001,)]
+    assert rows_of(set_aside, "mid") == [("4" * 200,)]
 
 
 def test_rows_that_a_retried_task_wrote_twice_are_appended_once(spark, database):
     rows = frame(spark, "mid string, uid bigint", [("1", 7), ("2", 7), ("1", 7), ("2", 7)])
+    database.create("posts", rows, ["mid"])
     assert database.append_new("posts", rows, ["mid"]) == 2
     assert database.row_count("posts") == 2
 
 
 def test_an_existing_table_keeps_its_columns(spark, database):
-    database.append_new("posts", frame(spark, "mid string, uid bigint", [("1", 7)]), ["mid"])
+    narrow = frame(spark, "mid string, uid bigint", [("1", 7)])
     wider = frame(spark, "extra int, uid bigint, mid string", [(0, 8, "1"), (0, 9, "2")])
-    assert database.append_new("posts", wider, ["mid"]) == 1
+    for rows in (narrow, wider):
+        database.create("posts", rows, ["mid"])
+        assert database.append_new("posts", rows, ["mid"]) == 1
     assert rows_of(database.read("posts")) == [("1", 7), ("2", 9)]
 
 

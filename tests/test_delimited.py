@@ -122,6 +122,12 @@ def test_author_lists_need_a_uid_column(spark, old_files):
         listed_authors(delimited.read_records(spark, str(old_files)))
 
 
+def test_an_empty_file_has_no_records(spark, old_files):
+    (old_files / "fans-20220501.csv").touch()
+    profile = folder_profiles(spark, str(old_files)).where("size_bytes = 0")
+    assert rows_of(profile.drop("path")) == [(0, 0, 0, date(2022, 5, 1))]
+
+
 def test_files_are_measured_as_they_lie_on_disk(spark, old_files):
     profile = folder_profiles(spark, str(old_files)).where("endswith(path, 'posts-20220402.csv')")
     size = (old_files / "posts-20220402.csv").stat().st_size
