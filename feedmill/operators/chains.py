@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedmill.operators.lookup import lookup
-from feedmill.sources.scratch import staged, staged_and_counted
+from feedmill.sources.scratch import staged_and_counted
 
 # Groups of up to this many nodes are walked inside one row; larger ones by pointer doubling.
 SHORT_CHAIN = 1024
@@ -49,17 +49,18 @@ def _walked_in_row(links: DataFrame, group: Sequence[str], start: int) -> DataFr
 def _doubled(links: DataFrame, group: Sequence[str], start: int) -> DataFrame:
     """After k steps ``next`` points 2**k nodes ahead and the first 2**k nodes are ``reached``."""
     key = [*group, "node"]
-    state = staged(links.withColumn("reached", F.col("node") == start), "chain-jumps")
+    state, reached = staged_and_counted(
+        links.withColumn("reached", F.col("node") == start), "chain-jumps", where="reached"
+    )
     reached_before = 0
-    while (reached_now := state.where("reached").count()) > reached_before:
-        reached_before = reached_now
+    while reached > reached_before:
+        reached_before = reached
         landings = state.where("reached").selectExpr(*group, "next AS node", "true AS landed")
         onward = state.selectExpr(*group, "node AS next", "next AS beyond")
-        jumped = lookup(state, onward, [*group, "next"], "left")
-        state = staged(
-            jumped.join(landings.distinct(), key, "left").selectExpr(
-                *key, "beyond AS next", "reached OR landed IS NOT NULL AS reached"
-            ),
-            "chain-jumps",
+        jumped = (
+            lookup(state, onward, [*group, "next"], "left")
+            .join(landings.distinct(), key, "left")
+            .selectExpr(*key, "beyond AS next", "reached OR landed IS NOT NULL AS reached")
         )
+        state, reached = staged_and_counted(jumped, "chain-jumps", where="reached")
     return state.where("reached").select(*key)

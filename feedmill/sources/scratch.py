@@ -45,10 +45,10 @@ def staged(rows: DataFrame, label: str) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(files.literal(path))
 
 
-def staged_and_counted(rows: DataFrame, label: str) -> tuple[DataFrame, int]:
-    """Like ``staged``, also counting the rows while they are written."""
+def staged_and_counted(rows: DataFrame, label: str, where: str = "true") -> tuple[DataFrame, int]:
+    """Like ``staged``, also counting the rows that meet a condition while they are written."""
     seen = Observation()
-    written = staged(rows.observe(seen, F.count("*").alias("rows")), label)
+    written = staged(rows.observe(seen, F.expr(f"count(if({where}, 1, NULL)) AS rows")), label)
     return written, seen.get["rows"]
 
 
