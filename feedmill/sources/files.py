@@ -32,6 +32,16 @@ def touch(spark: SparkSession, path: str) -> None:
     system.create(located, False).close()
 
 
+def write(spark: SparkSession, path: str, content: bytes) -> None:
+    """Create a small file; fail if it exists."""
+    system, located = _locate(spark, path)
+    stream = system.create(located, False)
+    try:
+        stream.write(content)
+    finally:
+        stream.close()
+
+
 def size_in_bytes(spark: SparkSession, path: str) -> int:
     """The length of a file, or of all files under a folder."""
     system, located = _locate(spark, path)
