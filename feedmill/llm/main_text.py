@@ -12,7 +12,7 @@ from collections.abc import Sequence
 import numpy as np
 from pyspark.sql import DataFrame
 
-from feedmill.llm.page_blocks import HEADINGS, Page, Step, parse
+from feedmill.llm.page_blocks import HEADINGS, TEXT_TAGS, Page, Step, parse
 from feedmill.llm.tasks import with_text_columns
 
 # Elements, and words in class, id and role attributes, by which pages mark what is not the article.
@@ -32,7 +32,6 @@ OUTSIDE_WEIGHT = 0.1
 SMOOTHING = 0.1
 
 _PUNCTUATION = re.compile("[.,;:!?。，、；：！？]")
-_TEXT_TAGS = HEADINGS | set("blockquote dd dl dt li ol p pre section ul".split())
 
 
 def with_main_text(
@@ -64,37 +63,54 @@ def main_text(markup: str, threshold: float = 0.5) -> str:
         return ""
     # What is marked more often than the best path is furniture inside or beside the article.
     is_content = (_smoothed(page, scores) >= threshold * scores[best]) & (marks <= marks[best])
-    is_content &= (link_shares < 0.6) | (scores == scores[best]) | _has_tag(page, {"h1"})
-    return "\n\n".join(block.text for block in page.blocks if is_content[block.path])
+    is_content &= (link_shares < 0.6) | (scores == scores[best])
+    chosen = [number for number, block in enumerate(page.blocks) if is_content[block.path]]
+
+    # The title often stands just outside the article's container, or is a link.
+    is_title = _has_tag(page, {"h1"}) & (marks <= marks[best])
+    if not (is_title & is_content).any():
+        chosen[:0] = [n for n in range(chosen[0]) if is_title[page.blocks[n].path]][-1:]
+    return "\n\n".join(page.blocks[number].text for number in chosen)
 
 
 def _fused_ratios(page: Page) -> tuple[np.ndarray, np.ndarray]:
-    """Each path's geometric mean of the four features, and the share of its text in links."""
+    """Each path's geometric mean of the four features, and the share of its text in links.
+
+    Totals are taken per container, so that a list of comments or teasers does not add up.
+    """
     totals = np.zeros((len(page.paths), 4))
     for block in page.blocks:
         marks = len(_PUNCTUATION.findall(block.text))
         totals[block.path] += 1, len(block.text), block.link_chars, marks
+    containers = [1]
+    for path, step in enumerate(page.paths[1:], 1):
+        is_container = not page.is_single[path] and step.tag not in TEXT_TAGS - {"li"}
+        containers.append(page.elements[path] if is_container else containers[step.parent])
+
     blocks, chars, link_chars, punctuation = totals.T
     link_shares = link_chars / np.maximum(chars, 1)
-    text, punctuation = chars - link_chars, punctuation * (1 - link_shares) + 1
-    blocks = np.maximum(blocks, 1)
-    return (text * (text / blocks) * punctuation * (punctuation / blocks)) ** 0.25, link_shares
+    amounts = chars - link_chars, punctuation * (1 - link_shares) + 1
+    features = [amount / per for amount in amounts for per in (containers, np.maximum(blocks, 1))]
+    return np.prod(features, axis=0) ** 0.25, link_shares
 
 
 def _smoothed(page: Page, scores: np.ndarray) -> np.ndarray:
     """Spread each score undiminished inside its path's container, and ever more weakly beyond."""
-    around = np.zeros(len(scores))
+    around = scores.copy()
     for path in reversed(range(1, len(scores))):
-        step = page.paths[path]
-        around[path] = max(around[path], scores[path])
-        # Paragraphs written as bare divisions have the same container as real ones.
-        is_text = step.tag in _TEXT_TAGS or (step.tag == "div" and around[path] == scores[path] > 0)
-        is_text &= step.parent > 0 or step.tag not in ("div", "section")
-        around[step.parent] = max(around[step.parent], around[path] * (1 if is_text else SMOOTHING))
-    for path, step in enumerate(page.paths[1:], 1):
+        parent, tag, _ = page.paths[path]
+        # Divisions may stand for paragraphs, or wrap them one by one.
+        is_paragraph = page.is_single[path] and (scores[path] > 0 or page.elements[path] > 1)
+        is_text = tag in TEXT_TAGS or (tag == "div" and is_paragraph)
+        is_text &= parent > 0 or tag not in ("div", "section")
+        around[parent] = max(around[parent], around[path] * (1 if is_text else SMOOTHING))
+    for path, (parent, tag, _) in enumerate(page.paths[1:], 1):
         # The body contains everything, so it passes scores on only to its own paragraphs.
-        is_inside = step.parent > 0 or step.tag in _TEXT_TAGS
-        around[path] = max(around[path], around[step.parent] * (1 if is_inside else SMOOTHING))
+        is_inside = parent > 0 or tag in TEXT_TAGS
+        around[path] = max(around[path], around[parent] * (1 if is_inside else SMOOTHING))
+    # Among real paragraphs, loose text in a division is an inset and has to pass on its own.
+    if page.paths[scores.argmax()].tag == "p":
+        around[_has_tag(page, {"div"}) & page.is_single] *= SMOOTHING
     return np.maximum(around, scores)
 
 
@@ -138,8 +154,9 @@ def _closeness_to_landmarks(page: Page, ratios: np.ndarray, marks: np.ndarray) -
 
 def _may_be_wrapped_article(page: Page, path: int) -> bool:
     """Whole pages are put in forms and in divisions "with-sidebar", but never in a footer."""
-    landmarks = _has_tag(page, {"article", "main", "h1"}).any()
-    return landmarks and not _on_path(page, _has_tag(page, FURNITURE_TAGS - {"form"}))[path]
+    at_landmark = _on_path(page, _has_tag(page, {"article", "main", "h1"}))
+    has_article = any(at_landmark[block.path] for block in page.blocks)
+    return has_article and not _on_path(page, _has_tag(page, FURNITURE_TAGS - {"form"}))[path]
 
 
 def _has_tag(page: Page, tags: set[str] | frozenset[str]) -> np.ndarray:

@@ -2,15 +2,19 @@
 
 import html
 import re
-from dataclasses import dataclass, field
+from collections import Counter
+from dataclasses import dataclass
+from typing import NamedTuple
 
-# HTML elements that hold a block of their own, and those among them whose end tag may be left out,
-# with the elements that end them.
+# HTML elements that hold a block of their own, and those that structure text and not the layout.
 BLOCKS = frozenset("""
     address article aside blockquote button caption center dd details dialog div dl dt fieldset
     figcaption figure footer form h1 h2 h3 h4 h5 h6 header hgroup label legend li main menu nav ol p
     pre section summary table tbody td tfoot th thead tr ul""".split())
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+TEXT_TAGS = HEADINGS | frozenset("blockquote dd dl dt li ol p pre section ul".split())
+
+# Elements whose end tag may be left out, with the start tags that end them.
 _ENDED_BY = {
     "p": BLOCKS - {"button", "label"},
     "li": {"li"},
@@ -33,8 +37,7 @@ _HIDDEN = re.compile(r"""\shidden(?:\s|=|$)|display:\s*none|aria-hidden=["']?tru
 _NAME_PARTS = re.compile("[A-Z]+(?![a-z])|[A-Za-z][a-z]*")
 
 
-@dataclass(frozen=True)
-class Step:
+class Step(NamedTuple):
     """The last element of a tag path. ``parent`` is the number of the path without it."""
 
     parent: int
@@ -42,19 +45,24 @@ class Step:
     names: frozenset[str] = frozenset()
 
 
-@dataclass(frozen=True)
-class Block:
+class Block(NamedTuple):
     path: int
     text: str
     link_chars: int
 
 
-@dataclass
+@dataclass(frozen=True)
 class Page:
-    """Paths are numbered by their place in ``paths``, where a parent comes before its children."""
+    """Paths are numbered by their place in ``paths``, where a parent comes before its children.
+
+    For each path, ``elements`` counts the elements at its end, and ``is_single`` tells whether each
+    of them holds just one block.
+    """
 
-    paths: list[Step] = field(default_factory=lambda: [Step(-1, "body")])
-    blocks: list[Block] = field(default_factory=list)
+    paths: list[Step]
+    elements: list[int]
+    is_single: list[bool]
+    blocks: list[Block]
 
 
 def parse(markup: str) -> Page:
@@ -70,15 +78,39 @@ def parse(markup: str) -> Page:
             reader.start(found["tag"].lower(), found["attributes"])
     reader.text(markup[position:])
     reader.flush()
-    return reader.page
+    return _by_path(reader.elements, reader.blocks)
+
+
+def _by_path(elements: list[Step], blocks: list[Block]) -> Page:
+    """Let siblings share a path if they are named alike and, as layout, also built alike."""
+    held = Counter(block.path for block in blocks)
+    parts: list[set[str]] = [set() for _ in elements]
+    for number in reversed(range(1, len(elements))):
+        if held[number]:
+            held[elements[number].parent] += held[number]
+            parts[elements[number].parent].add(elements[number].tag)
+
+    numbers: dict[tuple, int] = {}
+    path_of: list[int] = []
+    for number, (parent, tag, names) in enumerate(elements):
+        step = Step(path_of[parent] if number else -1, tag, names)
+        build = () if tag in TEXT_TAGS else frozenset(parts[number])
+        path_of.append(numbers.setdefault((step, held[number] == 1, build), len(numbers)))
+    return Page(
+        [step for step, _, _ in numbers],
+        list(Counter(path_of).values()),
+        [is_single for _, is_single, _ in numbers],
+        [block._replace(path=path_of[block.path]) for block in blocks],
+    )
 
 
 class _Reader:
+    """Collects elements and blocks. Until ``_by_path``, each element is a path of its own."""
+
     def __init__(self):
-        self.page = Page()
-        self._numbers: dict[Step, int] = {}
+        self.elements, self.blocks = [Step(-1, "body")], []
         self._open = dict.fromkeys(BLOCKS, 0)
-        self._path, self._parts, self._link_chars = 0, [], 0
+        self._inside, self._parts, self._link_chars = 0, [], 0
         self._in_link = self._after_break = False
 
     def text(self, raw: str) -> None:
@@ -90,13 +122,10 @@ class _Reader:
     def start(self, tag: str, attributes: str) -> None:
         if tag in BLOCKS:
             self.flush()
-            while tag in _ENDED_BY.get(self.page.paths[self._path].tag, ()):
+            while tag in _ENDED_BY.get(self.elements[self._inside].tag, ()):
                 self._leave()
-            step = Step(self._path, tag, _names(attributes))
-            if step not in self._numbers:
-                self._numbers[step] = len(self.page.paths)
-                self.page.paths.append(step)
-            self._path = self._numbers[step]
+            self.elements.append(Step(self._inside, tag, _names(attributes)))
+            self._inside = len(self.elements) - 1
             self._open[tag] += 1
         elif tag == "a":
             self._in_link = "href" in attributes.lower()
@@ -116,12 +145,12 @@ class _Reader:
 
     def flush(self) -> None:
         if text := " ".join("".join(self._parts).split()):
-            self.page.blocks.append(Block(self._path, text, min(self._link_chars, len(text))))
+            self.blocks.append(Block(self._inside, text, min(self._link_chars, len(text))))
         self._parts, self._link_chars = [], 0
 
     def _leave(self) -> str:
-        step = self.page.paths[self._path]
-        self._path = step.parent
+        step = self.elements[self._inside]
+        self._inside = step.parent
         self._open[step.tag] -= 1
         return step.tag
 
