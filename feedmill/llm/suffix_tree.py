@@ -26,7 +26,13 @@ from pyspark.sql import functions as F
 
 from feedmill.llm import words as lexer
 from feedmill.llm.tables import staged, staged_and_counted
-from feedmill.llm.tasks import as_bytes, rows_from_cogroups, rows_from_groups, rows_from_texts
+from feedmill.llm.tasks import (
+    as_bytes,
+    in_parts,
+    rows_from_cogroups,
+    rows_from_groups,
+    rows_from_texts,
+)
 
 # Texts are scored in blocks of about this size, and counts are served in shards of so many keys.
 BLOCK_BYTES = 6 << 20
@@ -152,12 +158,14 @@ def scored(docs: DataFrame, tree: SuffixTree) -> DataFrame:
 def _counted(docs: DataFrame, depth: int, contexts: lexer.HashIndex | None) -> DataFrame:
     """How often each token follows each of the contexts, summed in each slice first."""
 
-    def count(texts: list[bytes]) -> list:
+    def occurrences(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         tokens, _ = _tokens(texts)
         *_, before = _contexts(tokens, depth)
-        if contexts:
-            wanted = np.flatnonzero(contexts.places(before) >= 0)
-            tokens, before = tokens[wanted], before[wanted]
+        wanted = np.flatnonzero(contexts.places(before) >= 0) if contexts else slice(None)
+        return before[wanted], tokens[wanted]
+
+    def count(texts: list[bytes]) -> list:
+        before, tokens = map(np.concatenate, zip(*map(occurrences, in_parts(texts))))
         order = np.argsort(before ^ tokens)
         keys = (before ^ tokens)[order]
         firsts = np.flatnonzero(np.diff(keys, prepend=~keys[:1]))
@@ -253,8 +261,9 @@ class _Scorer:
     shard_bits: int
 
     def ask(self, block: pa.Table) -> list:
-        tokens, _ = _tokens(as_bytes(block["text"]))
-        keys = np.sort(np.concatenate([tokens, *(keys for *_, keys in self._states(tokens))]))
+        parts = (_tokens(texts)[0] for texts in in_parts(as_bytes(block["text"])))
+        keys = np.concatenate([keys for tokens in parts for *_, keys in self._states(tokens)])
+        keys.sort()
         keys = keys[np.diff(keys, prepend=~keys[:1]) > 0]
         shards = (keys >> np.uint64(64 - self.shard_bits)).view(np.int64)
         firsts = np.flatnonzero(np.diff(shards, prepend=-1))
@@ -262,27 +271,31 @@ class _Scorer:
         return [shards[firsts], [block["block"][0].as_py()] * len(parts), parts]
 
     def score(self, block: pa.Table, answers: pa.Table) -> list:
-        tokens, sizes = _tokens(as_bytes(block["text"]))
-        states = list(self._states(tokens))
-        asked = [tokens, *(keys for *_, keys in states)]
+        parts = map(_tokens, in_parts(as_bytes(block["text"])))
+        parts = [(sizes, list(self._states(tokens))) for tokens, sizes in parts]
+        asked = [keys for _, states in parts for *_, keys in states]
         _, places = np.unique(np.concatenate(asked), return_inverse=True)
         counts = np.concatenate([*map(_by_number, as_bytes(answers.sort_by("shard")["counts"]))])
-        at_root, *deeper = np.split(counts[places], np.cumsum([*map(len, asked)])[:-1])
+        counts = iter(np.split(counts[places], np.cumsum([*map(len, asked)])))
+        results = [self._scores(sizes, states, counts) for sizes, states in parts]
+        return [block["doc_id"], *map(np.concatenate, zip(*results))]
 
+    def _scores(self, sizes: np.ndarray, states: list[tuple], counts: Iterator[np.ndarray]) -> list:
+        at_root = next(counts)
         mass = self.train_tokens + self.pseudo_count * (self.vocabulary + 1)
         probability = (at_root + self.pseudo_count) / mass
         firsts = np.cumsum(sizes) - sizes
         base = np.add.reduceat(np.log10(probability), firsts)
-        for level, (at, nodes, _), count in zip(self.levels, states, deeper):
-            own = level.per_count[nodes] * np.maximum(count - 1, 0)
+        for level, (at, nodes, _) in zip(self.levels, states[1:]):
+            own = level.per_count[nodes] * np.maximum(next(counts) - 1, 0)
             probability[at] = own + level.rest[nodes] * probability[at]
         known = np.add.reduceat(at_root > 0, firsts, dtype=np.int64)
-        return [block["doc_id"], sizes, known, base, np.add.reduceat(np.log10(probability), firsts)]
+        return [sizes, known, base, np.add.reduceat(np.log10(probability), firsts)]
 
-    def _states(self, tokens: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-        """For each level: the tokens whose context it holds, those nodes, and the count's keys."""
+    def _states(self, tokens: np.ndarray) -> Iterator[tuple]:
+        """From the root down: the tokens whose context a level holds, those nodes, and the keys."""
         contexts = _contexts(tokens, len(self.levels))
-        next(contexts)
+        yield slice(None), None, next(contexts) ^ tokens
         for level, before in zip(self.levels, contexts):
             nodes = level.contexts.places(before)
             at = np.flatnonzero(nodes >= 0)

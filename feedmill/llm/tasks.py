@@ -19,22 +19,28 @@ from feedmill.sources import files
 from feedmill.sources.scratch import scratch_path
 
 # The arrays made from this much text still fit in a core's cache.
-SLICE_BYTES = 1 << 20
+SLICE_BYTES = 1 << 19
 
 _ARROW_BATCH = {"spark.sql.execution.arrow.maxBytesPerBatch": str(8 << 20)}
 
+# By default the C library hands each large array back to the system, and the next one costs page
+# faults that take longer than the work on it. Workers keep this much freed memory instead.
+_ALLOCATOR = {"MALLOC_MMAP_THRESHOLD_": str(32 << 20), "MALLOC_TRIM_THRESHOLD_": str(192 << 20)}
+
 _prepared: WeakSet = WeakSet()
 _preparing = threading.Lock()
 
 
 def prepare(spark: SparkSession) -> None:
-    """Send the package to the executors, and keep Arrow batches small unless the session objects.
+    """Send the package to the executors, and tune its workers where the session leaves that open.
 
-    The batch size stays set, because a DataFrame reads it only when it is computed.
+    The settings stay, because a DataFrame reads them only when it is computed.
     """
     for name, value in _ARROW_BATCH.items():
         if not spark.conf.get(name, None):
             spark.conf.set(name, value)
+    for name, value in _ALLOCATOR.items():
+        spark.sparkContext.environment.setdefault(name, value)
     package = Path(__file__).parents[1]
     with _preparing:
         # A package that was imported from an archive has been submitted with the job.
@@ -55,6 +61,12 @@ def as_bytes(texts: pa.Array | pa.ChunkedArray) -> list[bytes]:
     return [text or b"" for text in texts.cast(pa.large_binary()).to_pylist()]
 
 
+def in_parts(texts: list[bytes]) -> list[list[bytes]]:
+    """Cut a longer list of texts into slices."""
+    sizes = np.array([len(text) for text in texts])
+    return [texts[first:end] for first, end in _cuts(sizes, SLICE_BYTES)]
+
+
 def as_lists(values: np.ndarray | pa.Array, bounds: np.ndarray) -> pa.Array:
     """A list column whose row ``i`` is ``values[bounds[i]:bounds[i + 1]]``."""
     return pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), values)
@@ -163,9 +175,13 @@ def _typed(columns: Sequence, schema: pa.Schema) -> list[pa.Array]:
 
 
 def _slices(batches: Iterator[pa.RecordBatch], text: int, limit: int) -> Iterator[pa.RecordBatch]:
-    """Cut batches so that each part exceeds ``limit`` bytes by less than one text."""
     for batch in batches:
         sizes = np.asarray(pc.binary_length(batch[text]).fill_null(0), np.int64)
-        firsts = np.flatnonzero(np.diff((np.cumsum(sizes) - sizes) // limit, prepend=-1))
-        for first, end in zip(firsts, [*firsts[1:], len(batch)]):
+        for first, end in _cuts(sizes, limit):
             yield batch.slice(first, end - first)
+
+
+def _cuts(sizes: np.ndarray, limit: int) -> Iterator[tuple[int, int]]:
+    """Ranges of texts that each exceed ``limit`` bytes by less than one text."""
+    firsts = np.flatnonzero(np.diff((np.cumsum(sizes) - sizes) // limit, prepend=-1))
+    return zip(firsts, [*firsts[1:], len(sizes)])
