@@ -92,7 +92,7 @@ def comment_rows(pages: DataFrame, keep_empty: bool = False) -> DataFrame:
     rows = unnested(parse_comment_pages(pages, COMMENT_SCHEMA), "comments", keep_empty)
     values = {name: F.col(f"record.{path}") for name, path in COPIED_FIELDS.items()}
     for name, path in COUNT_FIELDS.items():
-        text = F.col(f"record.{path}").cast("string")
+        text = _as_written(F.col(f"record.{path}"))
         # Replies come without a reply count, which stays unknown; other absent counts are 0.
         spelled = text if name == "reply_count" else F.ifnull(text, F.lit(""))
         values[name] = bind(spelled, captured_count)
@@ -101,3 +101,10 @@ def comment_rows(pages: DataFrame, keep_empty: bool = False) -> DataFrame:
     values["comment_badge"] = F.get("record.comment_badge", 0)["name"]
     typed = rows.withColumns({name: values[name] for name in COMMENT_FIELDS}).drop("record")
     return typed.withColumn("defect", first_missing(COMMENT_REQUIRED))
+
+
+def _as_written(count: Column) -> Column:
+    """A count as text. Only a number with an exponent is parsed as a double; it keeps one."""
+    text = count.cast("string")
+    had_exponent = text.contains(".") & (F.schema_of_variant(count) == "DOUBLE")
+    return F.when(had_exponent, F.format_string("%e", count.try_cast("double"))).otherwise(text)

@@ -11,7 +11,7 @@ from feedmill.functions.binding import bind
 
 # The site's markup: a tag, an emoticon's label, and the sign it writes in place of "<".
 TAG = r"<[^>]+>"
-EMOTICON_LABEL = r'alt="([^"\n]*)"'
+EMOTICON_LABEL = r'alt="([^"]*)"'
 POINTER = "☞"
 
 # A line break and a tab as markup inside a script spells them.

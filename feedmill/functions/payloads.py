@@ -25,7 +25,9 @@ def json_object(text: Column, fields: str) -> Column:
     framed = F.concat(F.lit('{"value":'), text, F.lit(',"closed":true}'))
     typed = F.from_json(framed, f"value struct<{fields}>, closed boolean, unparsed string", _STRICT)
     as_text = re.sub(r"\b(bigint|double|boolean)\b", "string", fields)
-    converted = F.from_json(text, as_text, _STRICT).try_cast(f"struct<{fields}>")
+    # Unlike from_json, a variant gives up only the element of a list that is no object.
+    lenient = F.try_variant_get(F.try_parse_json(text), "$", f"struct<{as_text}>")
+    converted = lenient.try_cast(f"struct<{fields}>")
 
     def settle(parsed: Column) -> Column:
         fits = parsed["closed"] & parsed["unparsed"].isNull()
