@@ -1,41 +1,51 @@
 """Densely linked communities by the Louvain method (Blondel and others, 2008).
 
-In a *sweep*, nodes move to the neighbouring community that raises modularity most. After a few
-sweeps the communities become the nodes of a smaller graph, and the next *level* begins. Unlike
-label propagation, modularity keeps a celebrity from drawing the whole graph into one community.
+In a *sweep*, nodes move to the neighbouring community that raises modularity most. Once no moves of
+worth are left, the communities become the nodes of a smaller graph and the next *level* begins; the
+last level is one without such moves. Unlike label propagation, modularity keeps a celebrity from
+drawing the whole graph into one community.
 """
 
-from pyspark.sql import DataFrame
+from itertools import count
+from typing import NamedTuple
+
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from feedmill.graph.links import both_ways
 from feedmill.operators.lookup import lookup
 from feedmill.sources.scratch import staged, staged_and_counted
 
-LEVELS = 3
-SWEEPS = 3
+# Moves are of no worth when the best ones of all nodes together add less modularity than this.
+TOLERANCE = 5e-3
 
-# If all nodes moved at once, neighbours would swap communities for ever. A hash picks who may.
+# If all nodes moved at once, neighbours would swap communities for ever. A hash picks who may, and
+# picks fewer after a sweep in which the moves got in each other's way.
 MOVING_PERCENT = 70
+LEAST_MOVING_PERCENT = 15
+
+
+class _Placement(NamedTuple):
+    """Each ``node`` with its ``community`` and the one it ``prefers``, and two sums of modularity."""
 
+    nodes: DataFrame
+    reached: float
+    in_reach: float
 
-def communities(links: DataFrame, levels: int = LEVELS, sweeps: int = SWEEPS) -> DataFrame:
+
+def communities(links: DataFrame, tolerance: float = TOLERANCE) -> DataFrame:
     """One row per linked ``node`` with its ``community``. The same links give the same result."""
-    if levels < 1 or sweeps < 1:
-        raise ValueError("at least one level and one sweep are needed")
+    if tolerance <= 0:
+        raise ValueError("the tolerance must be positive")
     ties, total_weight = staged_and_counted(both_ways(links), "ties")
     graph = staged(_first_level(ties), "level")
     placements: list[DataFrame] = []
-    for level in range(levels):
-        if placements:
-            graph = staged(_coarsened(graph, placements[-1]), "level")
-        placed = graph.where("node = neighbour").selectExpr("node", "degree", "node AS community")
-        for sweep in range(sweeps):
-            placed = staged(_swept(graph, placed, total_weight, level * sweeps + sweep), "sweep")
+    while (placed := _settled(graph, total_weight, tolerance)) is not None:
         placements.append(placed)
+        graph = staged(_coarsened(graph, placed), "level")
 
-    final = placements[-1].select("node", "community")
-    for placed in reversed(placements[:-1]):
+    final = graph.where("node = neighbour").selectExpr("node", "node AS community")
+    for placed in reversed(placements):
         members = placed.selectExpr("node", "community AS part")
         final = lookup(members, final.toDF("part", "community"), ["part"]).drop("part")
     return final
@@ -90,19 +100,40 @@ def _with_community(graph: DataFrame, placed: DataFrame, end: str) -> DataFrame:
     return lookup(graph, labels, [end], sizes=degrees)
 
 
-def _swept(graph: DataFrame, placed: DataFrame, total_weight: int, seed: int) -> DataFrame:
+def _settled(graph: DataFrame, total_weight: int, tolerance: float) -> DataFrame | None:
+    """Sweep one level until no moves of worth are left; None if there were none to begin with."""
+    alone = graph.where("node = neighbour").selectExpr("node", "degree", "node AS community")
+    best, percent = _appraised(graph, alone, total_weight), MOVING_PERCENT
+    for sweep in count():
+        if best.in_reach < tolerance:
+            return best.nodes.select("node", "degree", "community") if sweep else None
+        may_move = f"pmod(xxhash64(node, 'sweep {sweep}'), 100) < {percent}"
+        moved = best.nodes.selectExpr("node", "degree", f"if({may_move}, prefers, community) AS community")
+        trial = _appraised(graph, moved, total_weight)
+        if trial.reached > best.reached:
+            best = trial
+        else:
+            percent = max(percent * 2 // 3, LEAST_MOVING_PERCENT)
+
+
+def _appraised(graph: DataFrame, placed: DataFrame, total_weight: int) -> _Placement:
+    """Modularity is measured from where the level began, when every node was alone."""
     is_own, degree = F.col("is_own"), F.col("degree")
     others = F.col("volume") - F.when(is_own, degree).otherwise(0)
-    gain = F.col("weight") - degree * (others / total_weight)
-    may_move = F.pmod(F.xxhash64("node", F.lit(f"sweep {seed}")), F.lit(100)) < MOVING_PERCENT
-    return (
+    fit = (F.col("weight") - degree * (others / total_weight)) / total_weight
+    choice = F.struct(fit.alias("fit"), "is_own", "community")
+    sums = Observation()
+    nodes = (
         _with_community(graph, placed, "neighbour")
-        .where(may_move | (F.col("node") == F.col("neighbour")))
         .groupBy("node", "degree", "community", "volume")
         .agg(F.sum("weight").alias("weight"), F.expr("bool_or(node = neighbour) AS is_own"))
         .groupBy("node", "degree")
-        .agg(F.max(F.struct(gain, "community"))["community"].alias("community"))
+        .agg(F.max(F.when(is_own, choice)).alias("own"), F.max(choice).alias("best"))
+        .observe(sums, F.expr("sum(own.fit) AS reached"), F.expr("2 * sum(best.fit - own.fit) AS more"))
+        .selectExpr("node", "degree", "own.community", "best.community AS prefers")
     )
+    nodes = staged(nodes, "sweep")
+    return _Placement(nodes, *(round(sums.get[name] or 0, 10) for name in ("reached", "more")))
 
 
 def _coarsened(graph: DataFrame, placed: DataFrame) -> DataFrame:

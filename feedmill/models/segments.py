@@ -10,9 +10,10 @@ from feedmill.sources.scratch import checkpointed_and_measured
 
 COUNTS = ("fans_count", "followers_count", "post_count")
 
-# Centres that move by less than this many standard deviations have settled.
+# Centres that move by less than this many standard deviations have settled. Only that ends the fit,
+# which k-means always reaches.
 TOLERANCE = 2e-3
-MAX_ITERATIONS = 60
+UNLIMITED = 2**31 - 1
 SEED = 1
 
 
@@ -36,6 +37,6 @@ def segments(comments: DataFrame, count: int) -> DataFrame:
 
     points = accounts.withColumn("features", array_to_vector(F.array(*varying)))
     clustering = KMeans(
-        k=count, predictionCol="segment", tol=TOLERANCE, maxIter=MAX_ITERATIONS, seed=SEED
+        k=count, predictionCol="segment", tol=TOLERANCE, maxIter=UNLIMITED, seed=SEED
     )
     return clustering.fit(points).transform(points).drop("features")

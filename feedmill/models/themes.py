@@ -1,26 +1,24 @@
 """Discovering the themes of posts without labels, by latent Dirichlet allocation."""
 
-import numpy as np
 from pyspark.ml.clustering import LDA
-from pyspark.ml.feature import CountVectorizer
+from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedmill.functions.binding import with_computed
 from feedmill.functions.text import terms
+from feedmill.operators.ordering import first_rows
 from feedmill.operators.sizing import spread
-from feedmill.sources.scratch import staged_and_counted
+from feedmill.sources.scratch import staged, staged_and_counted
 from feedmill.store.current import current_posts
 
-# The model has one weight per theme for each of this many commonest terms.
-VOCABULARY = 4096
+# Terms are hashed into this many features, so every term counts however many there are.
+FEATURES = 1 << 15
 MAIN_WORDS = 8
 
-# Online training takes this many steps, which together see as many posts as there are. A small
-# collection is gone over repeatedly, to give each step enough posts.
+# Each step of training goes over all posts.
 STEPS = 20
-MIN_POSTS_PER_STEP = 5000
 SEED = 1
 
 # Dirichlet priors. With Spark's much sharper defaults, short posts stick to the theme that they
@@ -47,14 +45,12 @@ def author_themes(posts: DataFrame, count: int) -> DataFrame:
             "uid", "0 AS theme", "'' AS main_words", "0D AS share", "0L AS posts"
         )
 
-    counter = CountVectorizer(inputCol="terms", outputCol="features", vocabSize=VOCABULARY).fit(
-        documents
-    )
-    counted = counter.transform(documents)
+    hashing = HashingTF(inputCol="terms", outputCol="features", numFeatures=FEATURES)
+    counted = hashing.transform(documents)
     model = LDA(
         k=count,
         maxIter=STEPS,
-        subsamplingRate=min(1.0, max(1 / STEPS, MIN_POSTS_PER_STEP / document_count)),
+        subsamplingRate=1.0,
         learningOffset=1.0,
         docConcentration=[THEME_PRIOR],
         topicConcentration=TERM_PRIOR,
@@ -62,10 +58,9 @@ def author_themes(posts: DataFrame, count: int) -> DataFrame:
         seed=SEED,
     ).fit(counted)
 
-    main_words = _main_words(model.topicsMatrix().toArray(), counter.vocabulary)
-    weights = model.transform(counted).select(
-        "uid", vector_to_array("topicDistribution").alias("mix")
-    )
+    mix = vector_to_array("topicDistribution").alias("mix")
+    weights = staged(model.transform(counted).select("uid", "terms", mix), "theme-mixes")
+    main_words = _main_words(weights, count)
     mean_mix = F.array(*[F.avg(F.col("mix")[theme]) for theme in range(count)])
     return (
         weights.groupBy("uid")
@@ -76,10 +71,15 @@ def author_themes(posts: DataFrame, count: int) -> DataFrame:
     )
 
 
-def _main_words(weights: np.ndarray, vocabulary: list[str]) -> list[str]:
-    """Rank each theme's terms by their weight in it, discounting terms that all themes use."""
-    telling = weights**2 / weights.sum(axis=1, keepdims=True)
-    return [
-        " ".join(vocabulary[term] for term in np.argsort(-theme)[:MAIN_WORDS])
-        for theme in telling.T
-    ]
+def _main_words(weights: DataFrame, count: int) -> list[str]:
+    """Rank the terms by each theme's weight in their posts, discounting those that all themes use."""
+    sums = F.array(*[F.sum(F.col("mix")[theme]) for theme in range(count)])
+    telling = (
+        weights.select(F.explode("terms").alias("term"), "mix")
+        .groupBy("term")
+        .agg(sums.alias("sums"), F.count("*").alias("posts"))
+        .select("term", "posts", F.posexplode("sums").alias("theme", "weight"))
+    )
+    order = [F.desc(F.expr("weight * weight / posts")), "term"]
+    best = first_rows(telling, ["theme"], order, MAIN_WORDS, "place").orderBy("place").collect()
+    return [" ".join(row.term for row in best if row.theme == theme) for theme in range(count)]

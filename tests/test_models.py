@@ -1,5 +1,6 @@
 """Models against simple baselines on held-out rows, and on rows that are odd."""
 
+import itertools
 import math
 import random
 from collections import Counter, defaultdict
@@ -183,6 +184,21 @@ def test_themes_separate_planted_vocabularies(spark, make_dataset):
         assert set(main.main_words.split()[:6]) == set(words.split())
 
 
+def test_a_theme_of_rare_words_is_found_among_thousands_of_commoner_ones(spark, make_dataset):
+    chance = random.Random(11)
+    words = ["".join(letters) for letters in itertools.product("abcdefghi", repeat=4)]
+    common, rare = words[:4500], words[4500:4540]
+    texts = [(1, chance.sample(common, 300)) for _ in range(750)]
+    texts += [(2, chance.sample(rare, 20)) for _ in range(40)] + [(3, ["unique"])]
+    posts = [make.stored_post(str(n), uid, content=" ".join(own)) for n, (uid, own) in enumerate(texts)]
+    themes = queries.post_theme_model(spark, make_dataset(stored_posts=posts).folder, 3).collect()
+
+    for uid in (1, 2, 3):
+        assert sum(row.share for row in themes if row.uid == uid) == pytest.approx(1)
+    main = max((row for row in themes if row.uid == 2), key=lambda row: row.share)
+    assert main.share > 0.8 and set(main.main_words.split()) & set(rare)
+
+
 @pytest.mark.parametrize(
     ("query", "column"),
     [
