@@ -8,8 +8,9 @@ from feedmill.functions.counts import known_count, known_or_zero
 from feedmill.functions.times import day_of, monday_of
 from feedmill.operators.quantiles import distribution, median
 from feedmill.plans.parameters import BoardPeriod, DateRange
+from feedmill.plans.worklists import posts_on
 from feedmill.schemas import POST_COUNTERS
-from feedmill.store.current import current_posts, first_level_comments
+from feedmill.store.current import current_posts, first_level_comments, histories_under
 
 ALL = "all"
 
@@ -43,7 +44,7 @@ def top_posts(posts: DataFrame, comments: DataFrame, days: DateRange, count: int
     """
     forwards, answers, likes = map(known_or_zero, POST_COUNTERS)
     best = (
-        current_posts(posts, "uid", "created_at", *POST_COUNTERS)
+        current_posts(posts_on(posts, days), "uid", "created_at", *POST_COUNTERS)
         .where(days.covers("created_at"))
         .select("mid", "uid", "created_at", (forwards + answers + likes).alias("engagement"))
         .orderBy(F.desc("engagement"), "mid")
@@ -53,6 +54,7 @@ def top_posts(posts: DataFrame, comments: DataFrame, days: DateRange, count: int
     placed = best.agg(in_order.alias("posts")).select(F.posexplode("posts").alias("index", "post"))
 
     favourite = F.min(F.struct(-known_or_zero("like_count"), "created_at", "comment_id"))
+    comments = histories_under(comments, best.select("mid"), 1)
     favourites = (
         first_level_comments(comments, "like_count", "created_at")
         .join(F.broadcast(best.select("mid")), "mid", "left_semi")

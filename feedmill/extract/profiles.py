@@ -19,9 +19,11 @@ from feedmill.functions.markup import (
     script_pattern,
     without,
 )
+from feedmill.functions.payloads import first_missing
 from feedmill.functions.times import strict_date
+from feedmill.operators.picking import earliest
 from feedmill.operators.sizing import spread
-from feedmill.schemas import ARRIVAL, PERSON_FIELDS, PROFILE_FIELDS
+from feedmill.schemas import ARRIVAL, PERSON_FIELDS, PROFILE_FIELDS, PROFILES
 
 # The site's badge codes and the grade that each stands for.
 ORGANISATION_BADGE = "approve_co"
@@ -178,3 +180,13 @@ def page_ids(pages: DataFrame) -> DataFrame:
         .agg(newest.alias("newest"))
         .select("uid", "newest.page_id", "newest.domain", "newest.fetched_at")
     )
+
+
+def usable_profiles(pages: DataFrame) -> DataFrame:
+    """The rows of ``profile_fields`` that have all that a stored profile needs."""
+    return profile_fields(pages).where(first_missing(PROFILES.required).isNull())
+
+
+def first_profiles(pages: DataFrame) -> DataFrame:
+    """Each author's first usable profile."""
+    return earliest(usable_profiles(pages), PROFILES.key, ARRIVAL)

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedmill.extract.comments import END_CURSOR, FIRST_CURSOR, comment_rows
+from feedmill.extract.comments import comment_rows
 from feedmill.extract.records import RECORD_ARRIVAL
 from feedmill.ingest.stage import (
     FINISHED,
@@ -16,12 +16,13 @@ from feedmill.ingest.stage import (
 from feedmill.operators.lookup import lookup
 from feedmill.operators.novelty import not_yet_stored
 from feedmill.operators.picking import earliest
-from feedmill.plans.parameters import COMMENT_STAGE, REPLY_STAGE, STAGE_OF_DEPTH, DateRange
-from feedmill.plans.worklists import pending, posts_of
+from feedmill.operators.sieve import sieved
+from feedmill.plans.cursors import needed_cursors
+from feedmill.plans.parameters import STAGE_OF_DEPTH, DateRange
+from feedmill.plans.worklists import pending, threads_at
 from feedmill.schemas import COMMENT_FIELDS, COMMENT_LEVELS
 from feedmill.session import side_by_side
 from feedmill.sources.scratch import staged
-from feedmill.store.current import comments_per_post, first_level_comments
 from feedmill.store.rejects import failed_captures, rejected_records
 from feedmill.store.warehouse import Store
 
@@ -30,34 +31,26 @@ def load_comments(
     store: Store, pages: DataFrame, authors: DataFrame, days: DateRange
 ) -> LoadedStage:
     """Append the new comments on the stored posts that the pending authors wrote on these days."""
-    due = pending(authors, store.completions(), COMMENT_STAGE, days)
-    parents = posts_of(due, store.posts(), days, "comment_count").selectExpr(
-        "mid AS parent_id", "uid AS author_uid", "comment_count > 0 AS has_answers"
-    )
-    return _load_level(store, 1, pages, parents, due, days)
+    return _load_level(store, 1, pages, authors, days)
 
 
 def load_replies(
     store: Store, pages: DataFrame, authors: DataFrame, days: DateRange
 ) -> LoadedStage:
     """Append the new replies to the stored comments on those posts, whenever they were written."""
-    due = pending(authors, store.completions(), REPLY_STAGE, days)
-    posts = posts_of(due, store.posts(), days).select("mid", "uid")
-    stored = store.comments()
-    comments = first_level_comments(stored, "reply_count")
-    parents = lookup(comments, posts, ["mid"], sizes=comments_per_post(stored)).selectExpr(
-        "comment_id AS parent_id", "uid AS author_uid", "reply_count > 0 AS has_answers"
-    )
-    return _load_level(store, 2, pages, parents, due, days)
+    return _load_level(store, 2, pages, authors, days)
 
 
 def _load_level(
-    store: Store, depth: int, pages: DataFrame, parents: DataFrame, due: DataFrame, days: DateRange
+    store: Store, depth: int, pages: DataFrame, authors: DataFrame, days: DateRange
 ) -> LoadedStage:
     spec, parent_column = COMMENT_LEVELS[depth]
-    parents = staged(parents, "parents")
+    stage = STAGE_OF_DEPTH[depth]
+    due = pending(authors, store.completions(), stage, days)
+    parents = staged(threads_at(depth, due, store, days), "parents")
     owners = parents.select("parent_id", "author_uid")
-    wanted = lookup(pages.where(F.col("depth") == depth), owners, ["parent_id"])
+    pages = sieved(pages.where(F.col("depth") == depth), owners, ["parent_id"])
+    wanted = lookup(pages, owners, ["parent_id"])
     rows = staged(comment_rows(wanted, keep_empty=True), "comments")
 
     valid = rows.where(F.isnull("defect")).select("parent_id", *COMMENT_FIELDS, *RECORD_ARRIVAL)
@@ -82,16 +75,10 @@ def _load_level(
         .groupBy(F.col("author_uid").alias("uid"))
         .agg(F.sum("count").alias("rows_added"))
     )
-    return LoadedStage(STAGE_OF_DEPTH[depth], added, added_by_author, outcomes, days)
+    return LoadedStage(stage, added, added_by_author, outcomes, days)
 
 
 def _requests(parents: DataFrame, rows: DataFrame) -> DataFrame:
-    """A thread needs its first page if the site counts answers, and every page that one names."""
-    first_pages = requests_needed(
-        parents.where("has_answers"), "author_uid", "parent_id", F.lit(FIRST_CURSOR)
-    )
-    next_pages = requests_needed(
-        rows.where(F.col("max_id") != END_CURSOR), "author_uid", "parent_id", "max_id"
-    )
-    made = requests_made(rows, "author_uid", "parent_id", "page_cursor")
-    return made.union(first_pages).union(next_pages)
+    thread = ("author_uid", "parent_id")
+    needed = requests_needed(needed_cursors(parents, rows, thread), *thread, "page_cursor")
+    return requests_made(rows, *thread, "page_cursor").union(needed)

@@ -10,6 +10,7 @@ from feedmill.operators.lookup import lookup
 from feedmill.operators.novelty import not_yet_stored
 from feedmill.operators.ordering import numbered
 from feedmill.operators.picking import earliest
+from feedmill.operators.sieve import sieved
 from feedmill.plans.parameters import EDGE_STAGE, checked_quota
 from feedmill.plans.progress import list_progress
 from feedmill.schemas import EDGE_FIELDS, EDGE_LIST, EDGES
@@ -25,41 +26,38 @@ def load_edges(
     """Fill each list up to its quota with accounts not yet stored for it, in the site's order.
 
     A list's quota is ``quota``, or the length that the site claims for it if that is smaller.
-    Stored accounts count toward it. Without ``authors``, every captured list is visited.
+    Stored accounts count toward it, and accounts beyond it are quarantined as ``over_quota``.
+    Without ``authors``, every captured list is visited.
     """
     checked_quota(quota)
     if authors is not None:
-        pages = lookup(pages, authors.select("uid"), ["uid"], "left_semi")
+        pages = lookup(sieved(pages, authors, ["uid"]), authors.select("uid"), ["uid"], "left_semi")
     accounts = staged(
         listed_accounts(pages, keep_empty=True).withColumn("defect", first_missing(EDGES.required)),
         "listed-accounts",
     )
 
-    def append() -> DataFrame:
-        chosen = _within_quota(accounts, store.edges(), quota)
-        new = accounts.join(chosen, chosen.columns, "left_semi")
-        return store.table(EDGES).append(new.selectExpr(*EDGE_FIELDS, "fetched_at AS crawled_at"))
-
+    queued = staged(_queued(accounts, store.edges(), quota), "queued-accounts")
+    new = accounts.join(queued, ["capture_id", "position"])
+    chosen = new.where("has_room").selectExpr(*EDGE_FIELDS, "fetched_at AS crawled_at")
+    surplus = new.where("NOT has_room").withColumn("defect", F.lit("over_quota"))
     added, _ = side_by_side(
         store.spark,
-        append,
+        lambda: store.table(EDGES).append(chosen),
         lambda: store.quarantine(
             failed_captures("edge_pages", accounts),
             rejected_records("edge_pages", accounts, EDGE_FIELDS),
+            rejected_records("edge_pages", surplus, EDGE_FIELDS),
         ),
     )
     outcomes = author_outcomes(requests_made(accounts, "uid", "friendship", "page"))
     return LoadedStage(EDGE_STAGE, added, counted_by_author(added), outcomes)
 
 
-def _within_quota(accounts: DataFrame, stored: DataFrame, quota: int) -> DataFrame:
-    """Capture and position of the accounts to store. Only keys are ranked, not the wide rows."""
+def _queued(accounts: DataFrame, stored: DataFrame, quota: int) -> DataFrame:
+    """Whether each new account's list ``has_room``. Only keys are ranked, not the wide rows."""
     valid = accounts.where(F.isnull("defect")).select(*EDGES.key, *LIST_ORDER)
     unseen = not_yet_stored(earliest(valid, EDGES.key, LIST_ORDER), stored, EDGES.key)
-    room = (
-        list_progress(stored, accounts, quota)
-        .where("NOT done")
-        .selectExpr(*EDGE_LIST, "quota - stored_ids AS room")
-    )
+    room = list_progress(stored, accounts, quota).selectExpr(*EDGE_LIST, "quota - stored_ids AS room")
     queued = numbered(lookup(unseen, room, EDGE_LIST), EDGE_LIST, LIST_ORDER, "turn")
-    return queued.where("turn <= room").select("capture_id", "position")
+    return queued.selectExpr("capture_id", "position", "turn <= room AS has_room")

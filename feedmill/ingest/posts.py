@@ -18,9 +18,11 @@ from feedmill.ingest.stage import (
 from feedmill.operators.lookup import lookup
 from feedmill.operators.novelty import not_yet_stored
 from feedmill.operators.picking import earliest
+from feedmill.operators.sieve import sieved
 from feedmill.plans.parameters import POST_STAGE, DateRange
+from feedmill.plans.progress import judged_chunks, next_chunks
 from feedmill.plans.worklists import pending
-from feedmill.schemas import POST_FIELDS, POSTS
+from feedmill.schemas import ARRIVAL, POST_FIELDS, POSTS, REQUESTS
 from feedmill.session import side_by_side
 from feedmill.sources.scratch import staged
 from feedmill.store.rejects import failed_captures, rejected_records
@@ -36,10 +38,12 @@ def load_posts(
     """Append the new posts in the feeds that were captured for the pending authors and these days.
 
     A post is its first valid item joined to its first good body. An item without a body is
-    quarantined and its author is not logged, so the post is picked up once the body arrives.
+    quarantined and its author is not logged, so the post is picked up once the body arrives. Nor is
+    an author logged before every chunk of their feed, up to an empty or repeated one, has arrived.
     """
     due = pending(authors, store.completions(), POST_STAGE, days)
-    pages = lookup(feed_pages.where(days.matches()), due, ["uid"], "left_semi")
+    pages = sieved(feed_pages.where(days.matches()), due, ["uid"])
+    pages = lookup(pages, due, ["uid"], "left_semi")
     items = staged(
         item_rows(pages, keep_empty=True).withColumn("defect", F.when(is_post(), item_defect())),
         "feed-items",
@@ -48,10 +52,9 @@ def load_posts(
     valid = items.where(is_post() & F.isnull("defect")).select(*FEED_FIELDS, *RECORD_ARRIVAL)
     first = earliest(valid, POSTS.key, RECORD_ARRIVAL)
     unseen = staged(not_yet_stored(first, store.posts(), POSTS.key), "new-items")
+    texts = lookup(sieved(long_texts, unseen, ["mid"]), unseen.select("mid", "uid"), ["mid"])
     bodies = staged(
-        parse_long_texts(lookup(long_texts, unseen.select("mid", "uid"), ["mid"])).withColumn(
-            "body", F.when(F.isnotnull("problem"), F.col("body"))
-        ),
+        parse_long_texts(texts).withColumn("body", F.when(F.isnotnull("problem"), F.col("body"))),
         "post-bodies",
     )
 
@@ -60,6 +63,7 @@ def load_posts(
     bodiless = unseen.join(answered, "mid", "left_anti").withColumn("defect", F.lit("missing_body"))
     requests = (
         requests_made(items, "uid", "page", "chunk")
+        .union(requests_needed(_open_feeds(items), "uid", "page", "chunk"))
         .union(requests_needed(unseen, "uid", "mid"))
         .union(requests_made(bodies, "uid", "mid"))
     )
@@ -75,3 +79,14 @@ def load_posts(
         ),
     )
     return LoadedStage(POST_STAGE, added, counted_by_author(added), outcomes, days)
+
+
+def _open_feeds(items: DataFrame) -> DataFrame:
+    """The next chunk of each feed that has not ended, from its items and so without parsing."""
+    lead = F.min_by("mid", F.when(is_post(), F.col("position")))
+    captures = (
+        items.where(F.isnull("problem"))
+        .groupBy(*REQUESTS["feed_pages"], *ARRIVAL)
+        .agg((F.count("position") == 0).alias("empty"), F.array(lead).alias("mids"))
+    )
+    return next_chunks(judged_chunks(captures)).where("NOT ended")

@@ -3,13 +3,12 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedmill.extract.profiles import profile_fields
-from feedmill.functions.payloads import first_missing
+from feedmill.extract.profiles import first_profiles
 from feedmill.ingest.stage import FAILED, FINISHED, LoadedStage, counted_by_author, for_all
 from feedmill.operators.lookup import lookup
-from feedmill.operators.picking import earliest
+from feedmill.operators.sieve import sieved
 from feedmill.plans.parameters import PROFILE_STAGE
-from feedmill.schemas import ARRIVAL, PROFILE_FIELDS, PROFILES
+from feedmill.schemas import PROFILE_FIELDS, PROFILES
 from feedmill.store.warehouse import Store
 
 
@@ -24,12 +23,10 @@ def load_profiles(store: Store, pages: DataFrame, authors: DataFrame | None = No
         wanted = lookup(pages, stored, ["uid"], "left_anti")
     else:
         due = authors.select("uid").join(stored, "uid", "left_anti")
-        wanted = lookup(pages, due, ["uid"], "left_semi")
+        wanted = lookup(sieved(pages, due, ["uid"]), due, ["uid"], "left_semi")
 
-    usable = profile_fields(wanted).where(first_missing(PROFILES.required).isNull())
-    first = earliest(usable, PROFILES.key, ARRIVAL)
     added = store.table(PROFILES).append(
-        first.selectExpr(*PROFILE_FIELDS, "fetched_at AS crawled_at")
+        first_profiles(wanted).selectExpr(*PROFILE_FIELDS, "fetched_at AS crawled_at")
     )
 
     finished = added.select("uid", F.lit(FINISHED).alias("outcome"))

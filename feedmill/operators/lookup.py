@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedmill.operators.sizing import fits_broadcast
+from feedmill.schemas import CAPTURE_BODIES
 
 ROWS_PER_LANE = 2000
 MAX_LANES = 16384
@@ -54,7 +55,9 @@ def lookup(
     lanes = F.coalesce("_lanes", F.lit(1))
     # Null keys match nothing, but outer and anti joins would still gather them in one task.
     unmatchable = F.expr(" OR ".join(f"{name} IS NULL" for name in on))
-    lane = lane_of(rows.columns, F.when(unmatchable, MAX_LANES).otherwise(lanes))
+    # A capture's other columns tell it apart, which saves hashing its body.
+    identity = [name for name in rows.columns if name not in CAPTURE_BODIES]
+    lane = lane_of(identity, F.when(unmatchable, MAX_LANES).otherwise(lanes))
     dealt = rows.join(hot, on, "left").withColumn("_lane", lane).drop("_lanes")
     copied = table.join(hot, on, "left").withColumn("_lane", every_lane(lanes)).drop("_lanes")
     return dealt.join(copied, [*on, "_lane"], how).drop("_lane")

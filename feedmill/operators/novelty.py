@@ -4,21 +4,25 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
+from feedmill.operators.sieve import may_be_among
 from feedmill.operators.sizing import fits_broadcast
 
 
 def narrowed_to(stored: DataFrame, batch: DataFrame, key: Sequence[str]) -> DataFrame:
     """Rows of ``stored`` that include all those with a key of ``batch``.
 
-    A batch that Spark can broadcast filters the table as it is scanned, so a small load does not
-    shuffle the whole history. Otherwise filtering would only add a shuffle, and nothing is done.
+    The batch filters the table as it is scanned, so a load does not shuffle the whole history. It
+    is read several times, so it should be made from staged or persisted rows.
     """
-    if fits_broadcast(stored) or not fits_broadcast(batch):
+    if fits_broadcast(stored):
         return stored
-    return stored.join(batch.select(*key), list(key), "left_semi")
+    keys = batch.select(*key)
+    if fits_broadcast(batch):
+        return stored.join(keys, list(key), "left_semi")
+    return stored.where(may_be_among(keys, key, keys.count()))
 
 
 def not_yet_stored(batch: DataFrame, stored: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The rows of ``batch``, whose keys are distinct, with a key that ``stored`` lacks."""
+    """The rows of ``batch``, which has few rows per key, with a key that ``stored`` lacks."""
     known = narrowed_to(stored.select(*key), batch, key).distinct()
     return batch.join(known, list(key), "left_anti")

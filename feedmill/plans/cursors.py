@@ -1,5 +1,7 @@
 """Cursor walks over comment pages: which threads are whole, and which pages may be skipped."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -12,6 +14,15 @@ from feedmill.sources.scratch import staged
 THREAD = ("depth", "parent_id")
 
 
+def needed_cursors(threads: DataFrame, pages: DataFrame, thread: Sequence[str]) -> DataFrame:
+    """Each ``page_cursor`` that a thread needs: the first, and every one that a parsed page names.
+
+    Only a thread that is known to be empty, by ``may_have_answers``, can do without its first page.
+    """
+    first = threads.where("may_have_answers").selectExpr(*thread, f"{FIRST_CURSOR}L AS page_cursor")
+    return first.union(pages.where(F.col("max_id") != END_CURSOR).select(*thread, "max_id"))
+
+
 def cursor_chains(pages: DataFrame) -> DataFrame:
     """One row per captured thread: how the walk from its first page ends, and where to resume.
 

@@ -6,42 +6,56 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedmill.extract.boards import BOARD_PAGES, field_names, parse_board_pages
-from feedmill.extract.bodies import parse_long_texts
+from feedmill.extract.comments import parse_comment_pages
 from feedmill.extract.edges import parse_edge_pages
-from feedmill.extract.feeds import is_post, item_defect, item_rows
-from feedmill.plans.cursors import cursor_chains
+from feedmill.extract.feeds import feed_problem
+from feedmill.plans import awaiting, worklists
+from feedmill.plans.cursors import THREAD, needed_cursors
+from feedmill.plans.parameters import DATED_STAGES, POST_STAGE, DateRange
 from feedmill.plans.progress import board_progress, list_progress
-from feedmill.schemas import BOARD, REQUESTS
+from feedmill.schemas import BOARD, FEED, REQUESTS
 from feedmill.sources.dataset import Dataset
 from feedmill.sources.scratch import staged
 from feedmill.store.warehouse import Store
 
 
-def open_requests(captures: Dataset, store: Store, edge_quota: int) -> DataFrame:
+def open_requests(
+    captures: Dataset, store: Store, authors: DataFrame, days: DateRange, edge_quota: int
+) -> DataFrame:
     """One row per needed request, as a JSON object of the columns of its ``source_table``.
 
-    These are the unanswered pages of unfinished boards and lists, the bodies of captured posts that
-    are not stored, and the page at which each broken comment thread resumes.
+    These are the unanswered pages of open boards and lists, missing profiles and post bodies, the
+    next chunk of each open feed, each comment page that another names, and every lost request. The
+    distinct ``authors`` also get their feeds and threads of these days begun. A collector that
+    answers the queue, with a load in between, until it is empty leaves none of them waiting.
     """
-    threads = cursor_chains(captures["comment_pages"]).where("outcome = 'broken'")
+    work = worklists.pending_by_stage(authors, store.completions(), DATED_STAGES, days)
+    work = staged(work, "pending-work")
+    feeds = days.feeds_of(work.where(F.col("stage") == POST_STAGE))
+    feed_pages, profile_pages = captures["feed_pages"], captures["profile_pages"]
+    asked_about = authors.select("uid").union(profile_pages.select("uid")).distinct()
+    threads = worklists.threads_of(work, store, days)
     needed = {
         "board_pages": _board_pages(captures["board_pages"], store.ranks()),
+        "profile_pages": awaiting.unprofiled(asked_about, profile_pages, store.profiles()),
         "edge_pages": _list_pages(captures["edge_pages"], store.edges(), edge_quota),
-        "long_texts": _bodies(captures["feed_pages"], captures["long_texts"], store.posts()),
-        "comment_pages": threads.withColumnRenamed("resume_cursor", "page_cursor"),
+        "feed_pages": _feed_pages(feed_pages, feeds),
+        "long_texts": awaiting.bodiless(feed_pages, captures["long_texts"], store.posts()),
+        "comment_pages": _comment_pages(captures["comment_pages"], threads),
     }
     queues = [
-        rows.select(F.lit(name), F.to_json(F.struct(*REQUESTS[name])))
+        rows.select(*REQUESTS[name]).distinct().select(F.lit(name), F.to_json(F.struct("*")))
         for name, rows in needed.items()
     ]
     return reduce(DataFrame.union, queues).toDF("source_table", "request")
 
 
 def _board_pages(pages: DataFrame, ranks: DataFrame) -> DataFrame:
+    known = reduce(DataFrame.union, [rows.select(*BOARD) for rows in (field_names(pages), pages, ranks)])
     complete = board_progress(ranks).where("complete")
-    unfinished = field_names(pages).join(complete, list(BOARD), "left_anti")
-    wanted = unfinished.withColumn("page", _pages(F.lit(1), F.lit(BOARD_PAGES)))
-    return _unanswered(wanted, parse_board_pages(pages), "board_pages")
+    wanted = known.distinct().withColumn("page", _pages(F.lit(1), F.lit(BOARD_PAGES)))
+    unanswered = _unanswered(wanted, parse_board_pages(pages), "board_pages")
+    return unanswered.join(complete, list(BOARD), "left_anti")
 
 
 def _list_pages(pages: DataFrame, edges: DataFrame, quota: int) -> DataFrame:
@@ -52,15 +66,14 @@ def _list_pages(pages: DataFrame, edges: DataFrame, quota: int) -> DataFrame:
     return _unanswered(wanted, parsed, "edge_pages")
 
 
-def _bodies(feed_pages: DataFrame, long_texts: DataFrame, posts: DataFrame) -> DataFrame:
-    wanted = (
-        item_rows(feed_pages, ("mid", "pinned", "screen_name", "created_at"))
-        .where(is_post() & item_defect().isNull())
-        .select("mid")
-        .distinct()
-        .join(posts.select("mid").distinct(), "mid", "left_anti")
-    )
-    return _unanswered(wanted, parse_long_texts(long_texts), "long_texts")
+def _feed_pages(pages: DataFrame, feeds: DataFrame) -> DataFrame:
+    wanted = awaiting.open_feeds(feeds.union(pages.select(*FEED)).distinct(), pages)
+    return _unanswered(wanted, pages.withColumn("problem", feed_problem()), "feed_pages")
+
+
+def _comment_pages(pages: DataFrame, threads: DataFrame) -> DataFrame:
+    parsed = staged(parse_comment_pages(pages).drop("body", "comments"), "comment-pages")
+    return _unanswered(needed_cursors(threads, parsed, THREAD), parsed, "comment_pages")
 
 
 def _pages(first: Column, last: Column) -> Column:
@@ -68,6 +81,12 @@ def _pages(first: Column, last: Column) -> Column:
 
 
 def _unanswered(wanted: DataFrame, parsed: DataFrame, source_table: str) -> DataFrame:
-    request = list(REQUESTS[source_table])
-    answered = parsed.where(F.isnull("problem")).select(*request).distinct()
-    return wanted.join(answered, request, "left_anti")
+    """The requests, wanted or already tried, that have no good capture."""
+    request = REQUESTS[source_table]
+    return (
+        parsed.selectExpr(*request, "problem IS NULL AS good")
+        .union(wanted.selectExpr(*request, "false"))
+        .groupBy(*request)
+        .agg(F.bool_or("good").alias("good"))
+        .where("NOT good")
+    )

@@ -3,7 +3,7 @@
 from dataclasses import dataclass
 from datetime import date, datetime
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedmill.functions.times import day_of
@@ -46,6 +46,11 @@ class DateRange:
         """Whether a row's ``start_date`` and ``end_date`` are exactly this range."""
         return (F.col("start_date") == self.start) & (F.col("end_date") == self.end)
 
+    def feeds_of(self, authors: DataFrame) -> DataFrame:
+        """Each ``uid`` with this range as its ``start_date`` and ``end_date``."""
+        dates = {"start_date": F.lit(self.start), "end_date": F.lit(self.end)}
+        return authors.select("uid").withColumns(dates)
+
 
 @dataclass(frozen=True)
 class BoardPeriod:

@@ -14,6 +14,10 @@ from feedmill.plans.worklists import logged_stage
 from feedmill.schemas import ARRIVAL, BOARD, EDGE_LIST, EDGES, FEED, REQUESTS
 from feedmill.sources.scratch import staged
 
+# A feed is fetched in this many chunks to a page, beginning with this one.
+CHUNKS_PER_PAGE = 3
+FIRST_CHUNK = {"page": 1, "chunk": 0}
+
 
 def board_progress(ranks: DataFrame) -> DataFrame:
     """One row per stored board: whether it has all its authors, and which ranks are missing."""
@@ -60,30 +64,58 @@ def list_heads(pages: DataFrame, quota: int) -> DataFrame:
     return heads.select(*EDGES.key, "list_rank", "page", "name")
 
 
-def feed_ends(pages: DataFrame) -> DataFrame:
-    """One row per feed with a good capture: where it ran out or began to repeat itself.
+def feed_chunks(pages: DataFrame) -> DataFrame:
+    """``judged_chunks`` straight from the captures."""
+    parsed = parse_feed_pages(pages.where(feed_problem().isNull()), ("mid", "pinned"))
+    posts = F.filter("items", lambda item: ~item["pinned"] & item["mid"].isNotNull())
+    contents = {"empty": F.array_size("items") == 0, "mids": posts["mid"]}
+    return judged_chunks(parsed.withColumns(contents))
 
-    Past a feed's end the site answers with no items, or with the chunk before once more. ``posts``
-    counts the distinct posts ahead of that point.
+
+def judged_chunks(captures: DataFrame) -> DataFrame:
+    """Each answered request's ``place`` in its feed, its ``mids``, and the ``ending`` it shows.
+
+    ``captures`` are the good ones, with ``empty`` and the ``mids`` of their posts. Past a feed's
+    end the site answers with no items, or with the chunk before once more.
     """
     request = REQUESTS["feed_pages"]
-    parsed = parse_feed_pages(pages.where(feed_problem().isNull()), ("mid", "pinned"))
-    posts = F.filter("items", lambda item: ~item["pinned"] & item["mid"].isNotNull())
-    summaries = parsed.select(
-        *request, *ARRIVAL, (F.array_size("items") == 0).alias("empty"), posts["mid"].alias("mids")
-    )
     lead = F.get("mids", 0)
     chunks_of_page = Window.partitionBy(*FEED, "page").orderBy("chunk")
     ending = F.when(F.col("empty"), "empty").when(
         lead == F.lag(lead).over(chunks_of_page), "repeat"
     )
-    chunks = staged(
-        earliest(summaries, request, ARRIVAL).select(
-            *FEED, F.struct("page", "chunk").alias("place"), ending.alias("ending"), "mids"
-        ),
-        "chunks",
+    return earliest(captures.select(*request, *ARRIVAL, "empty", "mids"), request, ARRIVAL).select(
+        *FEED, F.struct("page", "chunk").alias("place"), ending.alias("ending"), "mids"
     )
 
+
+def next_chunks(chunks: DataFrame) -> DataFrame:
+    """Each feed's first unanswered ``page`` and ``chunk``, and whether it ``ended`` before that."""
+    in_walk = f"place.page >= 1 AND place.chunk BETWEEN 0 AND {CHUNKS_PER_PAGE - 1}"
+    step = f"if({in_walk}, (place.page - 1L) * {CHUNKS_PER_PAGE} + place.chunk, -1)"
+    # The first gap is at the start, or right after an answered step.
+    sightings = chunks.selectExpr(
+        *FEED,
+        "if(ending IS NULL, NULL, place) AS stop",
+        f"stack(3, {step}, true, {step} + 1, false, 0L, false) AS (step, answered)",
+    )
+    return (
+        sightings.groupBy(*FEED, "step")
+        .agg(F.bool_or("answered").alias("answered"), F.min("stop").alias("stop"))
+        .groupBy(*FEED)
+        .agg(F.expr("min(if(answered, NULL, step)) AS gap"), F.min("stop").alias("stop"))
+        .withColumn("page", F.expr(f"int(gap DIV {CHUNKS_PER_PAGE} + 1)"))
+        .withColumn("chunk", F.expr(f"int(gap % {CHUNKS_PER_PAGE})"))
+        .selectExpr(*FEED, "page", "chunk", "(stop < struct(page, chunk)) IS TRUE AS ended")
+    )
+
+
+def feed_ends(pages: DataFrame) -> DataFrame:
+    """One row per feed with a good capture: where it ran out or began to repeat itself.
+
+    ``posts`` counts the distinct posts ahead of that point.
+    """
+    chunks = staged(feed_chunks(pages), "chunks")
     feeds = chunks.groupBy(*FEED).agg(
         F.count("*").alias("chunks"),
         F.min(F.when(F.isnotnull("ending"), F.struct("place", "ending"))).alias("stop"),

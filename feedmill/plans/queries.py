@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedmill.extract.edges import PAGE_SIZE, parse_edge_pages
-from feedmill.plans import cursors, fetching, progress, retries, worklists
+from feedmill.plans import awaiting, cursors, fetching, progress, retries, worklists
 from feedmill.plans.parameters import (
     COMMENT_STAGE,
     DATED_STAGES,
@@ -20,6 +20,7 @@ from feedmill.plans.parameters import (
     BoardPeriod,
     DateRange,
 )
+from feedmill.schemas import COMPLETION_LOG
 from feedmill.session import side_by_side
 from feedmill.sources.dataset import Dataset
 from feedmill.sources.scratch import staged
@@ -74,7 +75,7 @@ def reply_worklist(
 def _pending_posts(data: Dataset, stage: str, period: BoardPeriod, days: DateRange) -> DataFrame:
     authors = worklists.ranked_authors(data["stored_ranks"], period)
     due = worklists.pending(authors, data["completion_log"], stage, days)
-    return worklists.posts_of(due, data["stored_posts"], days)
+    return worklists.posts_of(due, worklists.posts_on(data["stored_posts"], days), days)
 
 
 def failed_authors(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -132,7 +133,33 @@ def page_skip_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return cursors.skippable_pages(data["comment_pages"], data["stored_comments"])
 
 
-def fetch_queue(spark: SparkSession, data_dir: str, quota: int = DEFAULT_EDGE_QUOTA) -> DataFrame:
-    """The requests that would finish the open boards, lists, posts and comment threads."""
+def fetch_queue(
+    spark: SparkSession,
+    data_dir: str,
+    period: BoardPeriod = DEFAULT_PERIOD,
+    days: DateRange = DEFAULT_DAYS,
+    quota: int = DEFAULT_EDGE_QUOTA,
+) -> DataFrame:
+    """The requests that would finish all that is begun, and a period's authors for these days."""
     data = Dataset(spark, data_dir)
-    return fetching.open_requests(data, Store.scratch(spark, earlier=data), quota)
+    authors = worklists.ranked_authors(data["stored_ranks"], period)
+    return fetching.open_requests(data, Store.scratch(spark, earlier=data), authors, days, quota)
+
+
+def awaited_requests(
+    spark: SparkSession,
+    data_dir: str,
+    period: BoardPeriod = DEFAULT_PERIOD,
+    days: DateRange = DEFAULT_DAYS,
+) -> DataFrame:
+    """The profile, feed chunk, post bodies and comment pages that each pending author awaits."""
+    data = Dataset(spark, data_dir)
+    authors = worklists.ranked_authors(data["stored_ranks"], period)
+    return awaiting.awaited(data, Store.scratch(spark, earlier=data), authors, days)
+
+
+def completion_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reopen, in a written copy of the log, the work that its captures show to be unfinished."""
+    data, log = Dataset(spark, data_dir), Store.scratch(spark).table(COMPLETION_LOG)
+    log.replace(data["completion_log"])
+    return awaiting.repair_log(log, data, data["stored_posts"], data["stored_comments"])

@@ -8,14 +8,19 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedmill.operators.lookup import lookup
-from feedmill.plans.parameters import REPLY_STAGE, BoardPeriod, DateRange
+from feedmill.plans.parameters import REPLY_STAGE, STAGE_OF_DEPTH, BoardPeriod, DateRange
+from feedmill.schemas import POSTS
 from feedmill.store.current import (
     comments_per_post,
     current_comments,
     current_posts,
     current_ranks,
+    first_level_comments,
+    histories_of,
+    histories_under,
     posts_per_author,
 )
+from feedmill.store.warehouse import Store
 
 # Older runs logged the reply stage under this name.
 OLD_REPLY_STAGE = "second"
@@ -61,19 +66,62 @@ def pending_by_stage(
     return work.join(done, ["stage", "uid"], "left_anti")
 
 
+def posts_on(posts: DataFrame, days: DateRange) -> DataFrame:
+    """Rows that include every version of the posts that were ever dated on these days."""
+    return histories_of(posts, posts.where(days.covers("created_at")), POSTS.key)
+
+
 def posts_of(authors: DataFrame, posts: DataFrame, days: DateRange, *columns: str) -> DataFrame:
-    """The current posts that the authors wrote on these days: ``mid``, ``uid``, ``created_at``."""
+    """The current posts that the authors wrote on these days: ``mid``, ``uid``, ``created_at``.
+
+    Narrow ``posts`` first, by ``posts_on`` or ``Store.posts_on``, or all history is shuffled.
+    """
     written = current_posts(posts, "uid", "created_at", *columns).where(days.covers("created_at"))
     theirs = lookup(written, authors.select("uid"), ["uid"], "left_semi", posts_per_author(posts))
     return theirs.select(*written.columns)
 
 
+def comments_under(wanted_posts: DataFrame, comments: DataFrame) -> DataFrame:
+    """The current first-level comments of the posts, with ``reply_count`` and ``author_uid``."""
+    comments = histories_under(comments, wanted_posts.select("mid"), 1)
+    return lookup(
+        first_level_comments(comments, "reply_count"),
+        wanted_posts.selectExpr("mid", "uid AS author_uid"),
+        ["mid"],
+        sizes=comments_per_post(comments),
+    )
+
+
+def threads_at(depth: int, authors: DataFrame, store: Store, days: DateRange) -> DataFrame:
+    """The ``parent_id`` and ``author_uid`` of each thread under the authors' posts of these days.
+
+    ``may_have_answers`` is false only where the site counted none; an unknown count proves nothing.
+    """
+    posts = posts_of(authors, store.posts_on(days), days, "comment_count")
+    if depth == 1:
+        parents = posts.selectExpr("mid", "uid", "NOT comment_count <=> 0")
+    else:
+        comments = comments_under(posts, store.comments())
+        parents = comments.selectExpr("comment_id", "author_uid", "NOT reply_count <=> 0")
+    return parents.toDF("parent_id", "author_uid", "may_have_answers")
+
+
+def threads_of(work: DataFrame, store: Store, days: DateRange) -> DataFrame:
+    """``threads_at`` both depths for rows of ``pending_by_stage``, with ``stage`` and ``uid``."""
+    levels = [
+        threads_at(depth, work.where(F.col("stage") == stage), store, days).withColumns(
+            {"depth": F.lit(depth), "stage": F.lit(stage)}
+        )
+        for depth, stage in STAGE_OF_DEPTH.items()
+    ]
+    return reduce(DataFrame.union, levels).withColumnRenamed("author_uid", "uid")
+
+
 def posts_to_visit(wanted_posts: DataFrame, comments: DataFrame) -> DataFrame:
     """Add to each post ``comments_stored``, the first-level comments collected so far."""
     stored = (
-        current_comments(comments, "depth", "parent_id")
-        .where("depth = 1")
-        .groupBy(F.col("parent_id").alias("mid"))
+        first_level_comments(histories_under(comments, wanted_posts.select("mid"), 1))
+        .groupBy("mid")
         .agg(F.count("*").alias("comments_stored"))
     )
     return wanted_posts.join(stored, "mid", "left").fillna({"comments_stored": 0})
@@ -81,15 +129,11 @@ def posts_to_visit(wanted_posts: DataFrame, comments: DataFrame) -> DataFrame:
 
 def comments_to_visit(wanted_posts: DataFrame, comments: DataFrame) -> DataFrame:
     """The first-level comments under the posts, with how many replies are stored and missing."""
-    current = current_comments(comments, "depth", "parent_id", "reply_count")
-    parents = lookup(
-        current.where("depth = 1").selectExpr("comment_id", "parent_id AS mid", "reply_count"),
-        wanted_posts.selectExpr("mid", "uid AS author_uid"),
-        ["mid"],
-        sizes=comments_per_post(comments),
-    )
+    parents = comments_under(wanted_posts, comments)
+    below = histories_under(comments, parents.select("comment_id"), 2)
     replies = (
-        current.where("depth = 2")
+        current_comments(below, "depth", "parent_id")
+        .where("depth = 2")
         .groupBy(F.col("parent_id").alias("comment_id"))
         .agg(F.count("*").alias("replies"))
     )

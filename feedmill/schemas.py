@@ -13,7 +13,7 @@ Several column names follow the site and mislead:
 """
 
 from collections.abc import Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 Columns = Mapping[str, str]
 
@@ -30,16 +30,20 @@ def ddl(columns: Columns) -> str:
 
 @dataclass(frozen=True)
 class TableSpec:
-    """A table of the store: its columns, its natural key and the columns that are never null."""
+    """A table of the store: its columns, its natural key and the columns that are never null.
+
+    ``partition_by`` names its levels of folders, each with the SQL expression that gives its value.
+    """
 
     name: str
     columns: Columns
     key: tuple[str, ...]
     required: tuple[str, ...]
-    partition_by: tuple[str, ...] = ()
+    partition_by: Mapping[str, str] = field(default_factory=dict)
 
 
 ARRIVAL = ("fetched_at", "capture_id")
+CAPTURE_BODIES = ("body", "main_page", "info_page")
 BOARD = ("board_date", "period_type", "field_id")
 EDGE_LIST = ("friendship", "uid")
 FEED = ("uid", "start_date", "end_date")
@@ -136,11 +140,14 @@ REQUESTS = {
     "comment_pages": ("depth", "parent_id", "page_cursor"),
 }
 
+_BY_DAY = {"day": "to_date(created_at)"}
+
 LEADERBOARD = TableSpec(
     "leaderboard",
     RANK_FIELDS | LINEAGE,
     key=(*BOARD, "uid"),
     required=(*BOARD, "field_name", "uid", "screen_name", "score", "curr_rank"),
+    partition_by={"period": "concat(period_type, '-', board_date)"},
 )
 PROFILES = TableSpec(
     "profiles", PROFILE_FIELDS | LINEAGE, key=("uid",), required=("uid", "screen_name")
@@ -156,18 +163,21 @@ POSTS = TableSpec(
     POST_FIELDS | LINEAGE,
     key=("mid",),
     required=("mid", "uid", "screen_name", "created_at"),
+    partition_by=_BY_DAY,
 )
 COMMENTS_L1 = TableSpec(
     "comments_l1",
     declare("mid string") | COMMENT_FIELDS | LINEAGE,
     key=("comment_id",),
     required=("mid", *COMMENT_REQUIRED),
+    partition_by=_BY_DAY,
 )
 COMMENTS_L2 = TableSpec(
     "comments_l2",
     declare("first_comment_id string") | COMMENT_FIELDS | LINEAGE,
     key=("comment_id",),
     required=("first_comment_id", *COMMENT_REQUIRED),
+    partition_by=_BY_DAY,
 )
 COMPLETION_LOG = TableSpec(
     "completion_log",
@@ -186,7 +196,7 @@ QUARANTINE = TableSpec(
     ),
     key=("source_table", "source_id", "position"),
     required=("source_table", "source_id", "position", "reason"),
-    partition_by=("source_table",),
+    partition_by={"source_table": "source_table"},
 )
 
 # By depth: the comment table, and what it calls the parent's id.

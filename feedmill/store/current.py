@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 
 from feedmill.operators.lookup import estimated_sizes
 from feedmill.operators.picking import latest
+from feedmill.operators.sieve import sieved
 from feedmill.schemas import COMMENTS_L1, EDGES, LEADERBOARD, POSTS
 
 
@@ -49,6 +50,22 @@ def first_level_comments(comments: DataFrame, *columns: str) -> DataFrame:
     return current.where("depth = 1").selectExpr("comment_id", "parent_id AS mid", *columns)
 
 
+def histories_of(rows: DataFrame, some: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Rows that include every version of the keys in ``some``, which is a part of them.
+
+    A filter on anything but the key cannot run before the current rows are found, because a newer
+    version may no longer meet it. Narrow the table with this, and apply the filter afterwards.
+    """
+    return sieved(rows, some, key)
+
+
+def histories_under(comments: DataFrame, parents: DataFrame, depth: int) -> DataFrame:
+    """``histories_of`` the comments ever stored at a depth under ``parents``, a column of ids."""
+    level = comments.where(f"depth = {depth}")
+    children = sieved(level, parents.toDF("parent_id"), ["parent_id"])
+    return histories_of(comments, children, COMMENTS_L1.key)
+
+
 def comments_per_post(comments: DataFrame) -> DataFrame:
     """Lookup sizes by ``mid``, estimated from the stored rows without finding the current ones."""
     on_posts = comments.where("depth = 1").selectExpr("comment_id", "parent_id AS mid")

@@ -20,6 +20,11 @@ from feedmill.sources.scratch import scratch_path
 MARKER = "_PUBLISHED"
 _WHOLE, _ADDED = "whole", "added"
 
+# A table considers compacting itself after every so many appends, and does so at the latest when it
+# has this many batches.
+COMPACTION_INTERVAL = 16
+MAX_BATCHES = 256
+
 Audit = Callable[[DataFrame], None]
 
 
@@ -27,7 +32,7 @@ class Table:
     """A written table.
 
     With ``columns`` it has that schema and refuses other columns. Without, it gains the columns
-    of whatever is appended.
+    of whatever is appended. ``partition_by`` is as in ``TableSpec``, and needs ``columns``.
     """
 
     def __init__(
@@ -36,14 +41,14 @@ class Table:
         path: str,
         columns: Columns | None = None,
         required: Sequence[str] = (),
-        partition_by: Sequence[str] = (),
+        partition_by: Mapping[str, str] | None = None,
         file_format: str = "parquet",
     ):
         self.spark = spark
         self.path = path.rstrip("/")
         self._declared = columns
         self._required = required
-        self._partition_by = partition_by
+        self._partition_by = partition_by or {}
         self._file_format = file_format
 
     def batches(self) -> list[str]:
@@ -57,13 +62,16 @@ class Table:
         """Whether anything has been published, even a batch without rows."""
         return bool(self.batches())
 
-    def read(self) -> DataFrame:
-        """The table as it is now. Later writes do not change the returned DataFrame."""
+    def read(self, where: Column | None = None) -> DataFrame:
+        """The table as it is now. Later writes do not change the returned DataFrame.
+
+        ``where`` may name the partition columns, and then saves reading the other folders.
+        """
         batches = self.batches()
         columns = self._columns(batches)
         if not columns:
             raise FileNotFoundError(f"no table has been written at {self.path}")
-        return self._scan(batches, columns)
+        return self._scan(batches, columns, where)
 
     def append(self, rows: DataFrame) -> DataFrame:
         """Add rows, matching columns by name; absent ones are null. Return them as written."""
@@ -80,13 +88,29 @@ class Table:
         }
         return self.replace(self.read().withColumns(changes))
 
+    def compact_if_due(self, rows: Callable[[], DataFrame]) -> None:
+        """Replace many batches by one of ``rows()``, once they have doubled the table's size.
+
+        Each row is thus rewritten only a few times.
+        """
+        oldest, *newer = self.batches()
+        if newer and len(newer) % COMPACTION_INTERVAL == 0:
+            base, *added = [files.size_in_bytes(self.spark, batch) for batch in (oldest, *newer)]
+            if sum(added) >= base or len(added) >= MAX_BATCHES:
+                self.replace(rows())
+
     def _write(self, rows: DataFrame, kind: str, audit: Audit | None = None) -> DataFrame:
         batches = self.batches()
         columns = self._widened(self._columns(batches), dict(rows.dtypes))
         number = int(batches[-1].rpartition("batch=")[2].split("-")[0]) + 1 if batches else 0
         folder = f"{self.path}/batch={number:010d}-{kind}-{uuid.uuid4().hex[:12]}"
 
-        writer = self._conformed(rows, columns).write.format(self._file_format)
+        rows = self._conformed(rows, columns)
+        if self._partition_by:
+            levels = {name: F.expr(value) for name, value in self._partition_by.items()}
+            # Gives each folder few files, and still splits one that gets most of the rows.
+            rows = rows.withColumns(levels).hint("rebalance", *levels)
+        writer = rows.write.format(self._file_format)
         if self._partition_by:
             writer = writer.partitionBy(*self._partition_by)
         with defaults(rows.sparkSession, WIDE_ROW_SETTINGS):
@@ -122,12 +146,14 @@ class Table:
 
         return rows.selectExpr(*[f"{value(name)} AS `{name}`" for name in columns])
 
-    def _scan(self, batches: list[str], columns: Columns) -> DataFrame:
+    def _scan(self, batches: list[str], columns: Columns, where: Column | None = None) -> DataFrame:
         if not batches:
             nulls = [f"CAST(NULL AS {kind}) AS `{name}`" for name, kind in columns.items()]
             return self.spark.range(0).selectExpr(*nulls).limit(0)
-        reader = self.spark.read.format(self._file_format).schema(ddl(columns))
+        stored = dict.fromkeys(self._partition_by, "string") | dict(columns)
+        reader = self.spark.read.format(self._file_format).schema(ddl(stored))
         rows = reader.option("basePath", self.path).load([files.literal(b) for b in batches])
+        rows = rows if where is None else rows.where(where)
         return rows.selectExpr(*[f"`{name}`" for name in columns])
 
 

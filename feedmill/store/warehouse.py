@@ -5,6 +5,8 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from feedmill.operators.novelty import not_yet_stored
+from feedmill.plans.parameters import DateRange
 from feedmill.schemas import (
     COMMENT_LEVELS,
     COMPLETION_LOG,
@@ -19,6 +21,7 @@ from feedmill.schemas import (
 )
 from feedmill.sources.dataset import Dataset
 from feedmill.sources.scratch import scratch_path
+from feedmill.store.current import histories_of
 from feedmill.store.table import Table
 
 # Rows from old files have only a crawl date; its midnight ranks them among the others.
@@ -67,6 +70,15 @@ class Store:
         """All post rows."""
         return self._with_earlier("stored_posts", self.table(POSTS).read())
 
+    def posts_dated(self, days: DateRange) -> DataFrame:
+        """The post rows of these days, current or not. Only those days' folders are read."""
+        written = self.table(POSTS).read(days.covers("day"))
+        return self._with_earlier("stored_posts", written).where(days.covers("created_at"))
+
+    def posts_on(self, days: DateRange) -> DataFrame:
+        """Rows that include every version of the posts in ``posts_dated``."""
+        return histories_of(self.posts(), self.posts_dated(days), POSTS.key)
+
     def comments(self) -> DataFrame:
         """All comments and replies, told apart by ``depth``."""
         levels = [
@@ -83,7 +95,8 @@ class Store:
         """Keep captures and records that cannot be loaded, each once however often it is met."""
         table = self.table(QUARANTINE)
         rows = reduce(DataFrame.unionByName, rejects)
-        table.append(rows.join(table.read(), list(QUARANTINE.key), "left_anti").hint("rebalance"))
+        table.append(not_yet_stored(rows, table.read(), QUARANTINE.key))
+        table.compact_if_due(table.read)
 
     def failed_authors(self, stage: str) -> Table:
         """The uids that failed in a stage's latest run: text files with one uid per line."""

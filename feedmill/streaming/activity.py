@@ -1,4 +1,7 @@
-"""Live views of what is being written, fed by the stored tables as they grow."""
+"""Live views of what is being written, fed by the stored tables as they grow.
+
+Each batch writes the counts of its new events under its own number, and a result adds them up.
+"""
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -6,7 +9,7 @@ from pyspark.sql import functions as F
 from feedmill.functions.text import topics
 from feedmill.functions.times import seconds_between
 from feedmill.schemas import declare
-from feedmill.streaming.live import LiveJob
+from feedmill.streaming.live import LiveJob, first_sightings
 
 WINDOW_HOURS, SLIDE_HOURS = 24, 6
 MIN_POSTS = 2
@@ -17,24 +20,28 @@ class TopicWindows(LiveJob):
     """The distinct posts of each topic in sliding windows of a day, where there are several."""
 
     columns = declare(
-        "window_start timestamp_ntz, window_end timestamp_ntz, topic string, posts bigint"
+        """window_start timestamp_ntz, window_end timestamp_ntz, topic string, posts bigint,
+        counted_in bigint"""
     )
-    key = ("window_start", "topic")
+    key = ("window_start", "topic", "counted_in")
 
     def changes(self) -> DataFrame:
         windows = F.window("created_at", f"{WINDOW_HOURS} hours", f"{SLIDE_HOURS} hours")
-        return (
+        return first_sightings(
             self.source("stored_posts")
             .select("mid", "created_at", F.explode(topics(F.col("content_topics"))).alias("topic"))
             .select("mid", "topic", windows)
-            .dropDuplicates()
-            .groupBy("window", "topic")
-            .count()
-            .where(F.col("count") >= MIN_POSTS)
-            .select("window.start", "window.end", "topic", "count")
-            .toDF(*self.columns)
+            .selectExpr("mid", "window.start AS window_start", "window.end AS window_end", "topic")
         )
 
+    def apply(self, batch: DataFrame, batch_id: int) -> None:
+        added = batch.groupBy("window_start", "window_end", "topic").agg(F.count("*").alias("posts"))
+        super().apply(added.withColumn("counted_in", F.lit(batch_id).cast("bigint")), batch_id)
+
+    def result(self) -> DataFrame:
+        windows = super().result().groupBy("window_start", "window_end", "topic")
+        return windows.agg(F.sum("posts").alias("posts")).where(F.col("posts") >= MIN_POSTS)
+
 
 class CommenterSessions(LiveJob):
     """Each account's bursts of comments, which a pause longer than the session gap separates.
@@ -47,23 +54,25 @@ class CommenterSessions(LiveJob):
 
     columns = declare(
         """uid bigint, slot timestamp_ntz, first_at timestamp_ntz, last_at timestamp_ntz,
-        comments bigint"""
+        comments bigint, counted_in bigint"""
     )
-    key = ("uid", "slot")
+    key = ("uid", "slot", "counted_in")
 
     def changes(self) -> DataFrame:
-        return (
-            self.source("stored_comments")
-            .select("comment_id", "uid", "created_at")
-            .dropDuplicates()
-            .groupBy("uid", F.window("created_at", f"{SESSION_GAP_SECONDS} seconds"))
+        comments = self.source("stored_comments")
+        return first_sightings(comments.select("comment_id", "uid", "created_at"))
+
+    def apply(self, batch: DataFrame, batch_id: int) -> None:
+        added = (
+            batch.groupBy("uid", F.window("created_at", f"{SESSION_GAP_SECONDS} seconds"))
             .agg(
                 F.min("created_at").alias("first_at"),
                 F.max("created_at").alias("last_at"),
                 F.count("*").alias("comments"),
             )
-            .selectExpr("window.start AS slot", "* EXCEPT (window)")
+            .selectExpr("window.start AS slot", "* EXCEPT (window)", f"{batch_id}L AS counted_in")
         )
+        super().apply(added, batch_id)
 
     def result(self) -> DataFrame:
         in_order = Window.partitionBy("uid").orderBy("slot")
@@ -72,6 +81,9 @@ class CommenterSessions(LiveJob):
         return (
             super()
             .result()
+            .groupBy("uid", "slot")
+            .agg(F.min("first_at"), F.max("last_at"), F.sum("comments"))
+            .toDF("uid", "slot", "first_at", "last_at", "comments")
             .withColumn("opening", F.when(opens, F.col("first_at")))
             .withColumn("session_start", F.max("opening").over(in_order))
             .groupBy("uid", "session_start")

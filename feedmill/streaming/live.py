@@ -5,17 +5,18 @@ grows with the number of keys, and is kept in RocksDB unless the session chooses
 """
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from feedmill.operators.novelty import narrowed_to
 from feedmill.operators.picking import latest
 from feedmill.operators.sizing import has_few_splits
 from feedmill.schemas import Columns
 from feedmill.session import defaults
-from feedmill.sources import files
 from feedmill.sources.dataset import Dataset
 from feedmill.store.table import Table
 
@@ -26,11 +27,6 @@ STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
-# A live table considers compacting itself after every so many upserts, and does so at the latest
-# when it has this many batches.
-COMPACTION_INTERVAL = 16
-MAX_BATCHES = 1024
-
 
 class LiveTable:
     """A written table that reads as one row per key.
@@ -55,18 +51,16 @@ class LiveTable:
     def upsert(self, rows: DataFrame) -> DataFrame:
         """Merge rows with distinct keys into the table, and return them as written."""
         written = self._table.append(rows)
-        oldest, *newer = self._table.batches()
-        if newer and len(newer) % COMPACTION_INTERVAL == 0:
-            base, *added = [files.size_in_bytes(self._table.spark, b) for b in (oldest, *newer)]
-            if sum(added) >= base or len(added) >= MAX_BATCHES:
-                self._table.replace(self.read())
+        self._table.compact_if_due(self.read)
         return written
 
-    def read(self, *columns: str) -> DataFrame:
-        """The winning row of each key; given ``columns``, only those beside key and order."""
-        rows = self._table.read()
-        if columns:
-            rows = rows.select(*dict.fromkeys([*self._key, *self._order, *columns]))
+    def read(self) -> DataFrame:
+        """The winning row of each key."""
+        return self._pick(self._table.read(), self._key, self._order)
+
+    def orders_of(self, batch: DataFrame) -> DataFrame:
+        """Key and order of winning rows, among them those with a key of ``batch``."""
+        rows = narrowed_to(self._table.read().select(*self._key, *self._order), batch, self._key)
         return self._pick(rows, self._key, self._order)
 
 
@@ -144,6 +138,28 @@ def stamped(rows: DataFrame, batch_id: int) -> DataFrame:
     return rows.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
 
 
+@contextmanager
+def held(rows: DataFrame) -> Iterator[DataFrame]:
+    """Compute a batch once for several uses, and release it afterwards."""
+    rows = rows.persist()
+    try:
+        rows.count()
+        yield rows
+    finally:
+        rows.unpersist()
+
+
+def first_sightings(events: DataFrame) -> DataFrame:
+    """Each distinct row of a stream, in the batch in which it first occurs.
+
+    Unlike ``dropDuplicates`` this is an aggregate, so copies are combined before the shuffle. The
+    clock is the batch's own, and shows the same time when the batch is replayed.
+    """
+    timed = events.withColumn("seen_at", F.current_timestamp()).groupBy(*events.columns)
+    is_new = (F.min("seen_at") == F.max("seen_at")).alias("is_new")
+    return timed.agg(is_new).where("is_new").drop("is_new")
+
+
 def marking_first(records: str, field: str) -> Column:
     """Give each struct of an array ``is_first``: no earlier one has the same ``field``.
 

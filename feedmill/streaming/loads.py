@@ -13,10 +13,9 @@ from feedmill.operators.novelty import narrowed_to, not_yet_stored
 from feedmill.operators.picking import earliest
 from feedmill.schemas import ARRIVAL, COMMENT_FIELDS, EDGES, POST_FIELDS, POSTS, declare
 from feedmill.session import side_by_side
-from feedmill.sources.scratch import staged
 from feedmill.store.rejects import failed_captures, rejected_records
 from feedmill.store.warehouse import Store
-from feedmill.streaming.live import LiveJob, LiveTable, marking_first
+from feedmill.streaming.live import LiveJob, LiveTable, held, marking_first
 
 
 class _Load(LiveJob):
@@ -45,13 +44,17 @@ class CommentLoad(_Load):
         return comment_rows(self.captures("comment_pages"), keep_empty=True)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        rows, store, table = staged(batch, "comments"), self.store(), self.table()
+        with held(batch) as rows:
+            self._load(rows)
+
+    def _load(self, rows: DataFrame) -> None:
+        store, table = self.store(), self.table()
         valid = rows.where(F.isnull("defect")).select(*self.columns, *RECORD_ARRIVAL)
         first, arrival = earliest(valid, self.key, RECORD_ARRIVAL), F.struct(*RECORD_ARRIVAL)
-        held = narrowed_to(table.read("comment_id"), first, self.key)
+        earlier = table.orders_of(first).select("comment_id", arrival.alias("held"))
         winners = (
             not_yet_stored(first, store.comments(), self.key)
-            .join(held.select("comment_id", arrival.alias("held")), "comment_id", "left")
+            .join(earlier, "comment_id", "left")
             .where(F.isnull("held") | (arrival < F.col("held")))
         )
         side_by_side(
@@ -93,8 +96,9 @@ class PostLoad(_Load):
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         paired = batch.where("item IS NOT NULL AND text IS NOT NULL").select("item.*", "text.html")
-        new = not_yet_stored(staged(paired, "paired-posts"), self.store().posts(), self.key)
-        super().apply(with_body_fields(new).select(*self.columns), batch_id)
+        with held(paired) as rows:
+            new = not_yet_stored(rows, self.store().posts(), self.key)
+            super().apply(with_body_fields(new).select(*self.columns), batch_id)
 
 
 class EdgeRefresh(_Load):
@@ -124,8 +128,8 @@ class EdgeRefresh(_Load):
         )
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        changed = staged(batch, "changed-edges")
-        stored = narrowed_to(self.store().edges(), changed, self.key)
-        known = stored.selectExpr(*self.key, "false AS is_new").distinct()
-        marked = changed.join(known, list(self.key), "left").fillna({"is_new": True})
-        super().apply(marked, batch_id)
+        with held(batch) as changed:
+            stored = narrowed_to(self.store().edges(), changed, self.key)
+            known = stored.selectExpr(*self.key, "false AS is_new").distinct()
+            marked = changed.join(known, list(self.key), "left").fillna({"is_new": True})
+            super().apply(marked, batch_id)

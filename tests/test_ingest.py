@@ -119,7 +119,8 @@ def test_lists_are_filled_exactly_to_their_quota(make_dataset, open_store):
     assert load(3) == []
     assert load(4) == [(1, 15)]
     assert failed(open_store(), "friend") == [3]
-    assert quarantined(open_store()) == [("edge_pages", "missing_name"), ("edge_pages", "not_json")]
+    reasons = [reason for _, reason in quarantined(open_store())]
+    assert reasons == ["missing_name", "not_json", "over_quota", "over_quota"]
 
 
 def test_only_authors_with_all_their_posts_are_logged(spark, make_dataset, open_store):
@@ -133,6 +134,7 @@ def test_only_authors_with_all_their_posts_are_logged(spark, make_dataset, open_
             make.feed_page(3, [make.item("c")]),
             make.feed_page(4, [make.item("d")]),
             make.feed_page(6, [make.item("f")]),
+            *[make.feed_page(uid, chunk=1) for uid in (1, 3, 4)],
         ],
         long_texts=[make.long_text("a", ""), make.long_text("c", body="{"), make.long_text("f")],
     )
@@ -156,6 +158,50 @@ def test_only_authors_with_all_their_posts_are_logged(spark, make_dataset, open_
     assert (failed(open_store(), "post"), quarantined(open_store())) == ([2], rejects)
 
 
+def test_an_author_is_logged_only_once_their_feed_has_ended(spark, make_dataset, open_store):
+    data = make_dataset(
+        feed_pages=[
+            make.feed_page(1, [make.item("a")]),
+            make.feed_page(2, [make.item("c")]),
+            make.feed_page(2, chunk=2),
+        ],
+        long_texts=[make.long_text(mid) for mid in "abcd"],
+    )
+
+    def load():
+        store = open_store(data)
+        loaded = load_posts(store, data["feed_pages"], data["long_texts"], authors(spark, 1, 2), DAYS)
+        return rows_of(close_stage(store, loaded), "mid"), logged(store)
+
+    assert load() == ([("a",), ("c",)], [])
+    repeating = [make.feed_page(1, [make.item("b")], chunk=chunk) for chunk in (1, 2)]
+    land(data.folder, "feed_pages", [*repeating, make.feed_page(2, [make.item("d")], chunk=1)])
+    assert load() == ([("b",), ("d",)], [("post", 1), ("post", 2)])
+
+
+@pytest.mark.parametrize(("depth", "load_level"), [(1, load_comments), (2, load_replies)])
+def test_an_unknown_count_does_not_excuse_the_first_page(
+    spark, make_dataset, open_store, depth, load_level
+):
+    counts = {1: -1, 2: None, 3: 0}
+    data = make_dataset(
+        stored_posts=[make.stored_post(f"1-{n}", n, comment_count=counts[n]) for n in counts],
+        stored_comments=[
+            make.stored_comment(f"2-{n}", f"1-{n}", reply_count=counts[n]) for n in counts
+        ],
+    )
+
+    def load():
+        store = open_store(data)
+        loaded = load_level(store, data["comment_pages"], authors(spark, *counts), DAYS)
+        return rows_of(close_stage(store, loaded), "comment_id"), [uid for _, uid in logged(store)]
+
+    assert load() == ([], [3])
+    late = [make.comment_page(depth, f"{depth}-{n}", [make.comment(f"late {n}")]) for n in (1, 2)]
+    land(data.folder, "comment_pages", late)
+    assert load() == ([("late 1",), ("late 2",)], [1, 2, 3])
+
+
 def test_only_authors_with_whole_threads_are_logged(spark, make_dataset, open_store):
     data = make_dataset(
         stored_posts=[
@@ -224,7 +270,9 @@ def stop_and_restart(data, root: str, stop_in: str) -> None:
 
 def test_a_run_stopped_in_any_stage_is_finished_by_running_it_again(spark, make_dataset, tmp_path):
     data = make_dataset(
-        feed_pages=[make.feed_page(1, [make.item("p")]), make.feed_page(2, body="")],
+        feed_pages=[
+            make.feed_page(1, [make.item("p")]), make.feed_page(1, chunk=1), make.feed_page(2, body="")
+        ],
         long_texts=[make.long_text("p")],
         comment_pages=[
             make.comment_page(1, "p", [make.comment("c")]),

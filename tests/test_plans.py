@@ -1,11 +1,16 @@
 """Properties of the physical plans that decide whether the jobs scale."""
 
 import re
+from datetime import timedelta
 
 import pytest
 
+from feedmill.operators.sieve import sieved
+from feedmill.plans.parameters import DEFAULT_DAYS
 from feedmill.registry import named_queries
-from tests.support import settings
+from feedmill.schemas import POSTS
+from tests import samples as make
+from tests.support import rows_of, settings
 
 QUERIES = named_queries()
 
@@ -55,9 +60,56 @@ def test_filters_reach_the_scan(plan):
 def test_reports_read_no_text_and_gather_nothing_in_one_task(plan, name):
     explained = plan(name)
     assert not re.search(r"ReadSchema: .*(content|description):", explained)
-    assert not re.search("SinglePartition|Cartesian|NestedLoop|Python", explained)
+    assert not re.search("Cartesian|NestedLoop|Python", explained)
+    # Subqueries assemble the Bloom filters, whose size is bounded.
+    assert "SinglePartition" not in explained.partition("===== Subqueries")[0]
 
 
 @pytest.mark.parametrize("name", ["edge_quota", "topic_daily_trends"])
 def test_top_rows_are_limited_before_the_shuffle(plan, name):
     assert re.search(r"row_number\(\), \d+, Partial", plan(name))
+
+
+def test_a_sieve_drops_unwanted_rows_ahead_of_any_exchange(spark, huge, capsys):
+    rows = spark.range(200_000).selectExpr("string(id) AS parent_id", "'text' AS body")
+    wanted = rows.where("int(parent_id) % 100 = 0")
+    passed = sieved(rows, wanted, ["parent_id"])
+    assert wanted.exceptAll(passed).isEmpty() and passed.count() < 2 * wanted.count()
+    passed.explain("formatted")
+    assert "Exchange" not in capsys.readouterr().out.partition("===== Subqueries")[0]
+
+
+def test_a_range_of_days_reads_its_folders_and_shuffles_its_posts(
+    make_dataset, open_store, huge, capsys
+):
+    days = [make.POSTED - timedelta(days=back % 20) for back in range(400)]
+    data = make_dataset(stored_posts=[make.stored_post(str(n), 1, created_at=day) for n, day in enumerate(days)])
+    store = open_store(data)
+    store.table(POSTS).append(data["stored_posts"])
+
+    store.posts_dated(DEFAULT_DAYS).explain("formatted")
+    explained = capsys.readouterr().out
+    assert len(re.findall(r"PushedFilters: .*GreaterThanOrEqual\(created_at", explained)) == 2
+    assert re.search(r"PartitionFilters: .*day.*2022-04-29", explained)
+    assert store.posts_dated(DEFAULT_DAYS).count() == 80 <= store.posts_on(DEFAULT_DAYS).count() < 100
+
+
+def test_only_the_newest_row_decides_what_is_in_a_range(spark, make_dataset, huge):
+    later, long_ago = make.CRAWLED + timedelta(days=1), make.POSTED - timedelta(days=30)
+    data = make_dataset(
+        stored_ranks=[make.stored_rank(1)],
+        stored_posts=[
+            make.stored_post("left", 1),
+            make.stored_post("left", 1, created_at=long_ago, crawled_at=later),
+            make.stored_post("came", 1, created_at=long_ago),
+            make.stored_post("came", 1, crawled_at=later),
+        ],
+        stored_comments=[
+            make.stored_comment("stays", "came", reply_count=3),
+            make.stored_comment("moved", "came"),
+            make.stored_comment("moved", "left", crawled_at=later),
+            make.stored_comment("reply", "stays", depth=2),
+        ],
+    )
+    assert rows_of(QUERIES["comment_worklist"](spark, data.folder)) == [("came", 1, make.POSTED, 1)]
+    assert rows_of(QUERIES["reply_worklist"](spark, data.folder)) == [("stays", "came", 1, 1, 2)]

@@ -7,8 +7,11 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from feedmill.schemas import QUARANTINE
+from feedmill.sources import files
 from feedmill.sources.dataset import Dataset
+from feedmill.sources.scratch import shared_folder
 from feedmill.statements import statement
+from feedmill.store import table as tables
 from feedmill.streaming import live
 from feedmill.streaming.activity import CommenterSessions, TopicWindows
 from feedmill.streaming.loads import CommentLoad, EdgeRefresh, PostLoad
@@ -82,8 +85,23 @@ def test_a_comment_that_lands_late_but_arrived_first_wins(make_dataset, tmp_path
     assert reasons == [("missing_comment_id",)] * 3 + [("no_body",)]
 
 
+def test_many_batches_leave_no_scratch_and_few_batches(spark, make_dataset, tmp_path, monkeypatch):
+    monkeypatch.setattr(tables, "COMPACTION_INTERVAL", 2)
+    data = make_dataset()
+    for number in range(6):
+        listed = [make.comment(str(number)), make.comment(None)]
+        land(data.folder, "comment_pages", [make.comment_page(1, "p", listed)])
+    scratch = f"{shared_folder(spark)}/feedmill/*"
+    before = files.matching(spark, scratch)
+
+    job = CommentLoad(data, str(tmp_path / "state"), files_per_batch=1)
+    quarantine = job.store().table(QUARANTINE)
+    assert job.catch_up().count() == quarantine.read().count() == 6
+    assert len(quarantine.batches()) <= 2 and files.matching(spark, scratch) == before
+
+
 def test_a_live_table_compacts_itself(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(live, "COMPACTION_INTERVAL", 2)
+    monkeypatch.setattr(tables, "COMPACTION_INTERVAL", 2)
     table = live.batch_ordered(spark, str(tmp_path), {"id": "int", "value": "int"}, ["id"])
     for batch_id in range(3):
         rows = frame(spark, "id int, value int", [(-1, batch_id), (batch_id, 0)])
