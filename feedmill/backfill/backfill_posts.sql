@@ -1 +1 @@
-SELECT * EXCLUDE (path) FROM {{file_post_rows}}
+SELECT * EXCLUDE (path, record_no) FROM {{file_post_rows}}

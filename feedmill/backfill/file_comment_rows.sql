@@ -1,4 +1,4 @@
-SELECT path, f[1] AS mid, split_part(f[3], '.', 1) AS comment_id,
+SELECT path, record_no, f[1] AS mid, split_part(f[3], '.', 1) AS comment_id,
        try_strptime(f[4], '%Y-%m-%d %H:%M:%S') AS created_at, coalesce(n[5], -1) AS floor_number,
        f[6] AS content, f[7] AS source, f[8] AS comment_badge, coalesce(n[9], -1) AS reply_count,
        coalesce(n[10], -1) AS like_count, n[11] AS uid, f[12] AS screen_name, f[13] AS home_url,

@@ -1,4 +1,4 @@
-SELECT path, f[1] AS mid, n[2] AS uid, f[3] AS screen_name,
+SELECT path, record_no, f[1] AS mid, n[2] AS uid, f[3] AS screen_name,
        try_strptime(
            regexp_extract(f[4], '^\d{4}-\d\d-\d\d \d\d:\d\d(:\d\d)?$'),
            ['%Y-%m-%d %H:%M:%S', '%Y-%m-%d %H:%M']

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedmill.backfill.layouts import PROFILE_FILES, check_headers, crawl_date, refuse_files
+from feedmill.backfill.layouts import PROFILE_FILES, aligned, crawl_date, refuse_files
 from feedmill.functions.counts import known_count
 from feedmill.functions.markup import without
 from feedmill.operators.lookup import lookup
@@ -58,7 +58,7 @@ def folder_profiles(spark: SparkSession, folder: str) -> DataFrame:
 
 def snapshot_changes(records: DataFrame) -> DataFrame:
     """Compare the profile files of the first and the last crawl date, one row per author."""
-    check_headers(records, [PROFILE_FILES])
+    records = aligned(records, [PROFILE_FILES])
     profiles = PROFILE_FILES.read(spread(records, "path", "record_no")).where(F.isnull("defect"))
     state = F.struct("path", "record_no", "screen_name", known_count("fans_num").alias("fans"))
     states, (first_date, last_date) = checkpointed_and_measured(

@@ -3,14 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedmill.backfill import inventory
+from feedmill.backfill import inventory, reconcile
 from feedmill.backfill.layouts import (
     COMMENT_FILES,
     EDGE_FILES,
     POST_FILES,
     PROFILE_FILES,
     Layout,
-    check_headers,
+    aligned,
 )
 from feedmill.backfill.load import accepted_rows, load_files, run_backfill
 from feedmill.operators.sizing import spread
@@ -51,6 +51,13 @@ def backfill_run(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_backfill(Store.scratch(spark), Dataset(spark, data_dir)["export_records"])
 
 
+def backfill_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the store has each edge, post and comment of the old files, and with their values."""
+    data = Dataset(spark, data_dir)
+    stored = [data[name] for name in ("stored_edges", "stored_posts", "stored_comments")]
+    return reconcile.differences(data["export_records"], *stored)
+
+
 def author_list_read(spark: SparkSession, data_dir: str) -> DataFrame:
     """The authors named in the list files, and how often."""
     return inventory.listed_authors(Dataset(spark, data_dir)["export_records"])
@@ -69,8 +76,7 @@ def profile_snapshot_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 def post_append_by_name(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append stored posts and posts from old files to one table, which gains the crawl date."""
     data = Dataset(spark, data_dir)
-    records = data["export_records"]
-    check_headers(records, [POST_FILES])
+    records = aligned(data["export_records"], [POST_FILES])
     from_files = accepted_rows(POST_FILES, POST_FILES.read(spread(records, "path", "record_no")))
     table = Table(spark, scratch_path(spark, "all-posts"))
     table.append(data["stored_posts"].select(F.lit("store").alias("origin"), "*"))

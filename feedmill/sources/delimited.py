@@ -9,6 +9,7 @@ from an archive table or from ``read_records``.
 
 from collections.abc import Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,18 +30,27 @@ _DIALECT = {
 }
 _ALL_CSV_FILES = {"recursiveFileLookup": "true", "pathGlobFilter": "*.csv"}
 
+# Quotes amid a field's text, which can neither open nor close it, and a line in which all others
+# open a field or belong to an open one.
+_INNER_QUOTES = r'(?<=[^,\t"\uFEFF])"++(?=[^,\t\r])'
+_WELL_QUOTED = r'\A(?:[^"]*+(?<![^,\t\uFEFF])(?:"[^"]*+"?+)++)*+[^"]*+\z'
 
-def split_fields(record: Column, separator: str) -> Column:
-    """All fields of a record, unquoted, for records whose number of fields is not known."""
-    raw = all_matches(
+
+def written_fields(record: Column, separator: str) -> Column:
+    """All fields of a record as they stand in it, quotes included."""
+    return all_matches(
         F.concat(F.lit(separator), record), rf'{separator}((?:"[^"]*+")++|[^{separator}]*+)'
     )
 
+
+def split_fields(record: Column, separator: str) -> Column:
+    """All fields of a record, unquoted, for records whose number of fields is not known."""
+
     def unquoted(field: Column) -> Column:
         inner = field.substr(F.lit(2), F.length(field) - 2)
         return F.when(field.startswith('"'), replaced(inner, '""', '"')).otherwise(field)
 
-    return F.transform(raw, unquoted)
+    return F.transform(written_fields(record, separator), unquoted)
 
 
 def named_fields(record: Column, separator: str, names: Sequence[str]) -> Column:
@@ -57,20 +67,30 @@ def read_records(spark: SparkSession, path: str) -> DataFrame:
     """The records of one file, or of all ``.csv`` files under a folder.
 
     Spark's multi-line reader gives each file to a single task. Here files are read in splits as
-    plain lines, and a line opens a record if the quotes before it in its file pair up.
+    plain lines, and a line opens a record if the quotes before it in its file pair up. A quote amid a
+    field is an ordinary character. Any other stray quote would swallow the following records, so it
+    fails the job with the file's name.
+
+    ``path`` is relative to the folder, so that a file is still known when the folder has moved.
     """
+    outline = F.regexp_replace("line", _INNER_QUOTES, "")
     lines = (
         spark.read.text(files.literal(path), lineSep="\n", **_ALL_CSV_FILES)
-        .selectExpr(
-            "_metadata.file_path AS path",
-            f"_metadata.file_block_start AS {SLICE}",
-            "monotonically_increasing_id() AS line_id",
-            "value AS line",
+        .select(
+            _relative(spark, path, "_metadata.file_path"),
+            F.col("_metadata.file_block_start").alias(SLICE),
+            F.monotonically_increasing_id().alias("line_id"),
+            F.col("value").alias("line"),
         )
-        .withColumn("quotes", F.length("line") - F.length(replaced(F.col("line"), '"', "")))
+        .withColumn("quotes", F.regexp_count(outline, F.lit('"')))
     )
-    quoted = with_running_total(lines, ["path"], ["line_id"], F.col("quotes")).selectExpr(
-        "path", SLICE, "line_id", "line", "CAST((running - quotes) % 2 = 0 AS int) AS opens"
+    opens = F.expr("(running - quotes) % 2 = 0")
+    is_sound = F.concat(F.when(opens, "").otherwise('"'), outline).rlike(_WELL_QUOTED)
+    is_stray = F.expr("total % 2 = 1") | (F.expr("quotes % 2 = 1") & ~is_sound)
+    refusal = F.raise_error(F.concat(F.lit("unpaired quote in "), "path"))
+    quoted = with_running_total(lines, ["path"], ["line_id"], F.col("quotes")).select(
+        "path", SLICE, "line_id", "line",
+        F.when(is_stray, refusal).otherwise(opens.cast("int")).alias("opens"),
     )
     in_order = F.sort_array(F.collect_list(F.struct(SLICE, "line_id", "line")))
     record = F.regexp_replace(F.array_join(in_order["line"], "\n"), r"\r\z", "")
@@ -84,11 +104,16 @@ def read_records(spark: SparkSession, path: str) -> DataFrame:
 def file_sizes(spark: SparkSession, path: str) -> DataFrame:
     """``path`` and ``size_bytes`` of the files that ``read_records`` reads, from their listing."""
     listing = spark.read.format("binaryFile").options(**_ALL_CSV_FILES).load(files.literal(path))
-    sizes = listing.selectExpr("_metadata.file_path AS path", "length AS size_bytes")
-    # A scan passes over empty files; only the listing names them, in a slightly different spelling.
-    names = F.lit("\n".join(listing.inputFiles()).replace(":///", ":/"))
-    listed = spark.range(1).select(F.explode(all_matches(names, "(.+)")).alias("path"))
-    return listed.join(sizes, "path", "full").fillna(0)
+    sizes = listing.select(_relative(spark, path, "_metadata.file_path"), "length")
+    # A scan passes over empty files; only the listing names them.
+    names = spark.createDataFrame(pa.table({"name": pa.array(listing.inputFiles(), pa.string())}))
+    listed = names.select(_relative(spark, path, "name"))
+    return listed.join(sizes, "path", "full").fillna(0).toDF("path", "size_bytes")
+
+
+def _relative(spark: SparkSession, root: str, uri: str) -> Column:
+    above = rf"\A[^:/]+:(?://[^/]*)?/(?:[^/]+/){{{files.folder_depth(spark, root)}}}"
+    return F.url_decode(replaced(F.regexp_replace(uri, above, ""), "+", "%2B")).alias("path")
 
 
 def append_delimited(rows: DataFrame, folder: str, separator: str) -> None:

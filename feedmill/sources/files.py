@@ -26,6 +26,13 @@ def matching(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(paths.mkString("\n").split("\n"))
 
 
+def folder_depth(spark: SparkSession, path: str) -> int:
+    """How many names lead from the root to a folder, or to the folder of a file."""
+    system, located = _locate(spark, path)
+    status = system.getFileStatus(located)
+    return status.getPath().depth() - status.isFile()
+
+
 def touch(spark: SparkSession, path: str) -> None:
     """Create an empty file; fail if it exists."""
     system, located = _locate(spark, path)

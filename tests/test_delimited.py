@@ -2,6 +2,7 @@
 
 import csv
 import random
+import shutil
 from datetime import date
 
 import pytest
@@ -103,7 +104,7 @@ def test_a_stopped_backfill_loads_only_the_remaining_files(spark, old_files, ope
 
 @pytest.mark.parametrize(
     ("name", "separator", "header"),
-    [("users_info", ",", make.PROFILE_HEADER[1:]), ("posts", "\t", make.POST_HEADER[::-1])],
+    [("users_info", ",", make.PROFILE_HEADER[1:]), ("posts", "\t", make.POST_HEADER[1:])],
 )
 def test_an_unexpected_header_stops_the_load_before_it_writes(
     old_files, open_store, name, separator, header
@@ -114,6 +115,47 @@ def test_an_unexpected_header_stops_the_load_before_it_writes(
     assert not open_store().table(PROFILES).exists()
 
 
+def post_lines(count: int) -> list[str]:
+    posts = [f"{mid}\t7\twriter\t2022-04-01 10:00\t\t\ttext {mid}" for mid in range(count)]
+    return ["\t".join(make.POST_HEADER), *posts]
+
+
+def test_a_quote_amid_a_field_is_text_and_a_moved_folder_adds_nothing(tmp_path, open_store):
+    (tmp_path / "here" / "a b+c").mkdir(parents=True)
+    text = "\n".join(post_lines(1000)).replace("text 3\n", 'a 5" disk\n')
+    (tmp_path / "here" / "a b+c" / "posts-20220402.csv").write_text(text)
+    moved = shutil.copytree(tmp_path / "here", tmp_path / "over" / "there")
+    for folder in (tmp_path / "here", moved):
+        report = run_backfill(open_store(), str(folder))
+        assert rows_of(report, "path", "loaded", "dropped") == [("a b+c/posts-20220402.csv", 1000, 0)]
+    assert rows_of(open_store().posts().where("mid = '3'"), "content") == [('a 5" disk',)]
+
+
+@pytest.mark.parametrize("strays", [{"text 3": '"open'}, {"text 3": '5"', "text 8": '7"'}])
+def test_a_quote_that_would_swallow_records_is_refused_by_name(spark, tmp_path, strays):
+    text = "\n".join(post_lines(10))
+    for old, new in strays.items():
+        text = text.replace(old, new)
+    (tmp_path / "posts-20220402.csv").write_text(text)
+    with pytest.raises(Exception, match="unpaired quote in posts-20220402.csv"):
+        delimited.read_records(spark, str(tmp_path)).collect()
+
+
+def test_tab_separated_columns_are_found_by_their_header(make_dataset, open_store):
+    post = {"mid": "1", "uid": "7", "date": "2022-04-01 10:00", "content": 'a\t"b"', "mood": "x"}
+    headers = {
+        "a": make.POST_HEADER,
+        "b": ["mood", *make.POST_HEADER[::-1]],
+        "c": ["content", "screen_name", "date", "uid", "mid"],
+    }
+    named = post | {"nick": "writer", "screen_name": "writer", "like_count": "2"}
+    files = [make.file_records(f"{n}/posts-20220402.csv", "\t", headers[n], [named]) for n in headers]
+    run_backfill(open_store(), make_dataset(export_records=sum(files, []))["export_records"])
+    assert rows_of(open_store().posts(), "mid", "uid", "screen_name", "content", "like_count") == [
+        ("1", 7, "writer", 'a\t"b"', likes) for likes in (-1, 2, 2)
+    ]
+
+
 def test_author_lists_need_a_uid_column(spark, old_files):
     one_file = delimited.read_records(spark, str(old_files / "week_top_100.csv"))
     assert rows_of(listed_authors(one_file)) == [(7, 2)]
