@@ -3,12 +3,14 @@
 import argparse
 import logging
 from collections.abc import Callable, Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
 from feedmill.backfill.inventory import folder_profiles, listed_authors
 from feedmill.backfill.load import run_backfill
 from feedmill.ingest.run import CollectionRun
+from feedmill.plans.awaiting import repair_log
 from feedmill.plans.parameters import (
     DATED_STAGES,
     DEFAULT_EDGE_QUOTA,
@@ -19,16 +21,20 @@ from feedmill.plans.parameters import (
     checked_quota,
 )
 from feedmill.registry import named_queries
-from feedmill.schemas import LEADERBOARD
+from feedmill.schemas import COMPLETION_LOG, INPUT_TABLES, LEADERBOARD
 from feedmill.session import build_session
 from feedmill.sources.database import configured_database
 from feedmill.sources.dataset import Dataset
 from feedmill.sources.delimited import read_records
-from feedmill.sources.scratch import staged
+from feedmill.sources.scratch import scratch_path, staged
+from feedmill.store.erasure import KEYS, erase_accounts
 from feedmill.store.exports import export_comments, export_old_site_lists
 from feedmill.store.maintenance import move_period
 from feedmill.store.mirror import mirror
+from feedmill.store.naming import Naming
 from feedmill.store.setup import set_up, write_snapshot
+from feedmill.store.sync import sync
+from feedmill.store.table import Table
 from feedmill.store.warehouse import Store
 from feedmill.streaming.activity import CommenterSessions, TopicWindows
 from feedmill.streaming.loads import CommentLoad, EdgeRefresh, PostLoad
@@ -119,7 +125,38 @@ def _export_old_lists(spark: SparkSession, args: argparse.Namespace) -> DataFram
 def _mirror(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Append the store's rows to the database at spark.feedmill.database.url."""
     with configured_database(spark) as database:
-        return mirror(_store(spark, args), database)
+        return mirror(_store(spark, args), database, _naming(args))
+
+
+def _sync(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Give the store and that database each the rows that only the other holds."""
+    with configured_database(spark) as database:
+        received = sync(_store(spark, args), database, _naming(args))
+        counts = [rows.selectExpr(f"'{name}'", "count(*)") for name, rows in received.items()]
+        return staged(reduce(DataFrame.union, counts).toDF("target", "appended"), "sync-report")
+
+
+def _naming(args: argparse.Namespace) -> Naming:
+    return Naming(dict(args.table), dict(args.column), args.omit)
+
+
+def _repair_log(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Reopen the work in the store's own log that the captures show to be unfinished."""
+    store, captures = _store(spark, args), Dataset(spark, args.data)
+    return repair_log(store.table(COMPLETION_LOG), captures, store.posts(), store.comments())
+
+
+def _erase(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Copy a data folder's stored tables to a new one, without some accounts and their threads."""
+    data, folder = Dataset(spark, args.data), scratch_path(spark, "erasure")
+    tables = {name: Table(spark, f"{folder}/{name}", INPUT_TABLES[name]) for name in KEYS}
+    for name, table in tables.items():
+        table.replace(data[name])
+    records = staged(read_records(spark, args.accounts), "account-lists")
+    report = erase_accounts(tables, listed_authors(records, suffix=".csv"))
+    for name, table in tables.items():
+        table.read().write.parquet(f"{args.folder}/{name}.parquet")
+    return report
 
 
 def _snapshot(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -180,8 +217,20 @@ def _parser() -> argparse.ArgumentParser:
     add(_inspect).add_argument("folder")
     add(_export_comments, store=True).add_argument("folder")
     add(_export_old_lists, data=True).add_argument("folder")
-    add(_mirror, store=True)
     add(_snapshot, store=True, data=True)
+    add(_repair_log, store=True, data=True)
+
+    for command in (add(_mirror, store=True), add(_sync, store=True)):
+        for kind in ("table", "column"):
+            command.add_argument(
+                f"--{kind}", type=_setting, action="append", default=[], metavar="OURS=THEIRS",
+                help=f"the database's name for a {kind}",
+            )
+        command.add_argument("--omit", nargs="+", default=[], help="columns that may be left out")
+
+    erase = add(_erase, data=True)
+    erase.add_argument("--accounts", required=True, help="a .csv file with a uid column")
+    erase.add_argument("folder")
 
     move = add(_move_period, store=True)
     move.add_argument("wrong", help="the date that the period has")

@@ -1,8 +1,8 @@
 """Appending to a relational database over JDBC without losing or doubling a row.
 
 Spark commits each task's rows separately, so a task that is retried after its commit writes them
-twice. Tasks therefore fill a staging table of their own, and a single statement moves one copy of
-each new key into the target. Readers see all of an append or none of it.
+twice. Tasks therefore fill a staging table of their own, and the database moves one copy of each
+new key into the target, in transactions of bounded size. A stopped append can be run again.
 """
 
 import tempfile
@@ -20,9 +20,11 @@ from pyspark.sql import functions as F
 SETTING_PREFIX = "spark.feedmill.database."
 
 ROWS_PER_STATEMENT = 5000
+ROWS_PER_TRANSACTION = 500_000
 
-# Text that is to be indexed needs a bounded type. All other text is created without a bound.
-KEY_WIDTH = 128
+# Text that is to be indexed needs a bounded type, which leaves this much room beyond the longest
+# key so far. All other text is created without a bound.
+KEY_HEADROOM = 64
 
 # The codes of CHAR, VARCHAR, NCHAR and NVARCHAR in java.sql.Types.
 _BOUNDED_TEXT = (1, 12, -15, -9)
@@ -39,60 +41,71 @@ class Database:
 
     def create(self, table: str, like: DataFrame, key: Sequence[str]) -> None:
         """Create an empty table with the columns of ``like`` and a unique key, unless it exists."""
-        if not self._has_table(table):
-            self._write(table, like.limit(0), key)
+        if not self.has_table(table):
+            self._write(table, like.limit(0), _measured(like, key)[1])
             self._index(table, key)
 
     def append_new(self, table: str, rows: DataFrame, key: Sequence[str]) -> int:
         """Append the rows whose key the table lacks, and return how many there were.
 
-        ``rows`` has distinct keys and a ``uid``. Columns that the table lacks are left out.
+        ``rows`` has distinct keys, and only columns that the table has.
         """
-        present = self.read(table)
-        rows = rows.join(present.select(*key).distinct(), list(key), "left_anti").selectExpr(
-            *[name for name in rows.columns if name in present.columns]
-        )
+        if unknown := set(rows.columns) - set(self.columns(table)):
+            raise ValueError(f"{table} has no column for {', '.join(sorted(unknown))}")
+        count, widths = _measured(rows, key)
+        if not count:
+            return 0
+        turns = -(-count // ROWS_PER_TRANSACTION)
         staging = f"{table}_{uuid.uuid4().hex[:12]}"
         # uuid() repeats itself when a task is retried; this must tell the attempts apart.
         copy = F.expr("reflect('java.util.UUID', 'randomUUID')")
-        dealt = rows.repartition(self.connections, *key).withColumn("copy_id", copy)
+        marks = {"copy_id": copy, "move_turn": F.pmod(F.xxhash64(*key), F.lit(turns))}
+        dealt = rows.repartition(self.connections, *key).withColumns(marks)
         try:
-            self._write(staging, dealt, [*key, "copy_id"])
-            self._index(staging, [*key, "copy_id"])
-            return self._move(staging, table, rows.columns, key)
+            self._write(staging, dealt, widths | {"copy_id": 36})
+            self._index(staging, ["move_turn", *key, "copy_id"])
+            return sum(self._move(staging, table, rows.columns, key, turn) for turn in range(turns))
         finally:
-            if self._has_table(staging):
+            if self.has_table(staging):
                 self._execute(f"DROP TABLE {staging}")
 
-    def read(self, table: str) -> DataFrame:
-        """A table, read in parallel by ranges of ``uid``."""
-        (uid,) = self._quoted(["uid"])
-        lowest, highest = self._numbers(f"SELECT MIN({uid}), MAX({uid}) FROM {table}")
+    def read(self, table: str, split_by: str = "uid") -> DataFrame:
+        """A table, read in parallel by ranges of a numeric column."""
+        (column,) = [name for name in self.columns(table) if name.lower() == split_by.lower()]
+        (quoted,) = self._quoted([column])
+        lowest, highest = self._numbers(f"SELECT MIN({quoted}), MAX({quoted}) FROM {table}")
         options = {**self.properties, "preferTimestampNTZ": "true", "fetchsize": "5000"}
         return self.spark.read.jdbc(
-            self.url, table, "uid", lowest, highest, self.connections, properties=options
+            self.url, table, column, lowest, highest, self.connections, properties=options
         )
 
-    def text_widths(self, table: str) -> dict[str, int]:
-        """The width of each text column that the table declares one for."""
+    def columns(self, table: str) -> dict[str, int | None]:
+        """The table's columns as it spells them, each with its width if it is bounded text."""
         with self._connection() as connection, closing(connection.createStatement()) as statement:
             columns = statement.executeQuery(f"SELECT * FROM {table} WHERE 1 = 0").getMetaData()
             return {
-                columns.getColumnName(number): columns.getPrecision(number)
+                columns.getColumnName(number): (
+                    columns.getPrecision(number)
+                    if columns.getColumnType(number) in _BOUNDED_TEXT
+                    else None
+                )
                 for number in range(1, columns.getColumnCount() + 1)
-                if columns.getColumnType(number) in _BOUNDED_TEXT
             }
 
+    def has_table(self, table: str) -> bool:
+        """Whether the table exists."""
+        with self._connection() as connection:
+            catalog = connection.getMetaData()
+            name = table.upper() if catalog.storesUpperCaseIdentifiers() else table
+            found = catalog.getTables(connection.getCatalog(), connection.getSchema(), name, None)
+            return found.next()
+
     def row_count(self, table: str) -> int:
         """The number of rows, as the database counts them."""
         return self._numbers(f"SELECT COUNT(*) FROM {table}")[0]
 
-    def _write(self, table: str, rows: DataFrame, indexed: Sequence[str]) -> None:
-        bounded = [
-            f"`{name}` VARCHAR({KEY_WIDTH})"
-            for name, kind in rows.dtypes
-            if kind == "string" and name in indexed
-        ]
+    def _write(self, table: str, rows: DataFrame, widths: Mapping[str, int]) -> None:
+        bounded = [f"`{name}` VARCHAR({width})" for name, width in widths.items()]
         writer = rows.write.option("batchsize", ROWS_PER_STATEMENT)
         if bounded:
             writer = writer.option("createTableColumnTypes", ", ".join(bounded))
@@ -102,24 +115,21 @@ class Database:
         listed = ", ".join(self._quoted(columns))
         self._execute(f"CREATE UNIQUE INDEX {table}_key ON {table} ({listed})")
 
-    def _move(self, staging: str, table: str, columns: Sequence[str], key: Sequence[str]) -> int:
+    def _move(
+        self, staging: str, table: str, columns: Sequence[str], key: Sequence[str], number: int
+    ) -> int:
         listed = ", ".join(self._quoted(columns))
-        copy, *key = self._quoted(["copy_id", *key])
+        turn, copy, *key = self._quoted(["move_turn", "copy_id", *key])
         same_key = " AND ".join(f"other.{name} = fresh.{name}" for name in key)
         return self._execute(
             f"""INSERT INTO {table} ({listed}) SELECT {listed} FROM {staging} fresh
-            WHERE NOT EXISTS (SELECT 1 FROM {table} other WHERE {same_key})
+            WHERE fresh.{turn} = {number}
+            AND NOT EXISTS (SELECT 1 FROM {table} other WHERE {same_key})
             AND NOT EXISTS (
-                SELECT 1 FROM {staging} other WHERE {same_key} AND other.{copy} < fresh.{copy})"""
+                SELECT 1 FROM {staging} other
+                WHERE other.{turn} = {number} AND {same_key} AND other.{copy} < fresh.{copy})"""
         )
 
-    def _has_table(self, table: str) -> bool:
-        with self._connection() as connection:
-            catalog = connection.getMetaData()
-            name = table.upper() if catalog.storesUpperCaseIdentifiers() else table
-            found = catalog.getTables(connection.getCatalog(), connection.getSchema(), name, None)
-            return found.next()
-
     def _quoted(self, columns: Sequence[str]) -> list[str]:
         with self._connection() as connection:
             mark = connection.getMetaData().getIdentifierQuoteString()
@@ -143,6 +153,13 @@ class Database:
         return closing(java.sql.DriverManager.getConnection(self.url, properties))
 
 
+def _measured(rows: DataFrame, key: Sequence[str]) -> tuple[int, dict[str, int]]:
+    """The number of rows, and a width for each text column of their key."""
+    texts = [name for name, kind in rows.dtypes if kind == "string" and name in key]
+    count, *longest = rows.agg(F.count("*"), *[F.max(F.octet_length(name)) for name in texts]).first()
+    return count, {name: (length or 0) + KEY_HEADROOM for name, length in zip(texts, longest)}
+
+
 @contextmanager
 def configured_database(spark: SparkSession) -> Iterator[Database]:
     """The database that the session's settings name.

@@ -3,23 +3,39 @@
 Each writes to a new place in the shared scratch folder and never changes the data folder.
 """
 
+from datetime import date
+from functools import partial, reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from feedmill.backfill.layouts import LAYOUTS
 from feedmill.backfill.load import load_files
+from feedmill.functions.times import day_of
 from feedmill.plans.parameters import DEFAULT_PERIOD, BoardPeriod
-from feedmill.schemas import INPUT_TABLES
+from feedmill.schemas import INPUT_TABLES, TableSpec
+from feedmill.session import side_by_side
 from feedmill.sources.database import configured_database
 from feedmill.sources.dataset import Dataset
 from feedmill.sources.scratch import scratch_path
-from feedmill.store import exports, maintenance
+from feedmill.store import erasure, exports, maintenance
 from feedmill.store.mirror import mirror
-from feedmill.store.setup import set_up
+from feedmill.store.naming import Naming
+from feedmill.store.setup import current_tables, set_up
+from feedmill.store.sync import TableFolder, sync
 from feedmill.store.table import Table
 from feedmill.store.warehouse import Store
 
 CORRECTED_PERIOD = BoardPeriod.parse("week", "2022-04-24")
 
+COLLECTOR_NAMING = Naming(
+    tables={
+        "leaderboard": "my_boards", "edges": "my_links", "posts": "my_posts",
+        "comments_l1": "my_comments", "comments_l2": "my_replies",
+    },
+    columns={"board_date": "date", "post_count": "posts_written", "crawled_at": "fetch_time"},
+)
+
 
 def store_setup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Create the store's seven tables from the rows of earlier runs; report their sizes."""
@@ -66,3 +82,50 @@ def database_append(spark: SparkSession, data_dir: str) -> DataFrame:
     with configured_database(spark) as database:
         load_files(store, data["export_records"], LAYOUTS)
         return mirror(store, database)
+
+
+def store_sync(
+    spark: SparkSession,
+    data_dir: str,
+    naming: Naming = COLLECTOR_NAMING,
+    ours_from: date = date(2022, 4, 15),
+    theirs_before: date = date(2022, 4, 25),
+) -> DataFrame:
+    """Bring a store of the later crawls in step with a collector's store of the earlier ones.
+
+    Both are written from the stored tables that ``naming`` names. Returns each appended row.
+    """
+    store, collector = Store.scratch(spark), TableFolder(spark, scratch_path(spark, "collector"))
+    source = Store.scratch(spark, earlier=Dataset(spark, data_dir))
+    tables = [(spec, rows) for spec, rows in current_tables(source) if spec.name in naming.tables]
+    writes = []
+    for spec, rows in tables:
+        theirs = rows.where(day_of("crawled_at") < theirs_before).withColumnsRenamed(naming.columns)
+        writes += [
+            partial(store.table(spec).replace, rows.where(day_of("crawled_at") >= ours_from)),
+            partial(collector.table(naming.table(spec.name)).replace, theirs),
+        ]
+    side_by_side(spark, *writes)
+
+    received = sync(store, collector, naming)
+    sides = [(spec, name) for spec, _ in tables for name in (spec.name, naming.table(spec.name))]
+    return reduce(DataFrame.union, [_outlined(received[name], spec, name) for spec, name in sides])
+
+
+def _outlined(rows: DataFrame, spec: TableSpec, target: str) -> DataFrame:
+    absent = {"content": "string", "post_count": "bigint"}.items() - set(rows.dtypes)
+    rows = rows.withColumns({name: F.lit(None).cast(kind) for name, kind in absent})
+    return rows.withColumnRenamed("name", "screen_name").select(
+        F.lit(target).alias("target"),
+        F.concat_ws("/", *spec.key).alias("record_key"),
+        *("uid", "screen_name", "content", "post_count", "crawled_at"),
+    )
+
+
+def account_erasure(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Erase the accounts that the site flags as minors from written copies of the stored tables."""
+    data, folder = Dataset(spark, data_dir), scratch_path(spark, "erasure")
+    tables = {name: Table(spark, f"{folder}/{name}", INPUT_TABLES[name]) for name in erasure.KEYS}
+    side_by_side(spark, *[partial(table.replace, data[name]) for name, table in tables.items()])
+    minors = data["stored_edges"].where("is_teenager = 1").selectExpr("id AS uid")
+    return erasure.erase_accounts(tables, minors)

@@ -235,7 +235,7 @@ def _stored_tables(chance: _Chance) -> dict[str, list[dict]]:
         )
 
     def edge() -> dict:
-        return make.stored_edge(
+        row = make.stored_edge(
             pick(AUTHORS),
             pick(ACCOUNTS[:20]),
             pick(["fans"] * 5 + ["followers", "followers", "other"]),
@@ -243,6 +243,7 @@ def _stored_tables(chance: _Chance) -> dict[str, list[dict]]:
             verified=pick([None, True, False]),
             **counts("followers_count", "friends_count", "statuses_count"),
         )
+        return row | {"is_teenager": int(row["id"] in (3, 7))}
 
     def post() -> dict:
         return make.stored_post(

@@ -6,7 +6,10 @@ import pytest
 
 from feedmill.sources import database as databases
 from feedmill.store.mirror import mirror
+from feedmill.store.naming import Naming
+from feedmill.store.sync import sync
 from feedmill.store.table import Table
+from feedmill.store.warehouse import Store
 from tests import samples as make
 from tests.support import frame, rows_of, settings
 
@@ -32,31 +35,45 @@ def test_rows_arrive_whole_and_only_once(spark, make_dataset, open_store, databa
     store = open_store(data)
     first, second = [rows_of(mirror(store, database).where("offered > 0")) for _ in range(2)]
 
-    assert first == [("edges", 1, 0, 1, 1), ("posts", 4, 1, 3, 3)]
-    assert second == [("edges", 1, 0, 0, 1), ("posts", 4, 1, 0, 3)]
+    assert first == [("edges", 1, 0, 1, 1), ("posts", 4, 0, 4, 4)]
+    assert second == [("edges", 1, 0, 0, 1), ("posts", 4, 0, 0, 4)]
     assert rows_of(database.read("posts"), "mid", "uid", "content", "created_at") == [
         ("1", 7, "it's 云🎈", make.POSTED),
         ("2", 2**40, None, make.POSTED),
         ("3", 7, "x" * 40_000, make.POSTED),
+        ("4" * 200, 7, None, make.POSTED),
     ]
-    set_aside = Table(spark, f"{store.root}/too_wide/posts").read()
-    assert rows_of(set_aside, "mid") == [("4" * 200,)]
 
 
-def test_rows_that_a_retried_task_wrote_twice_are_appended_once(spark, database):
+def test_rows_that_a_retried_task_wrote_twice_are_appended_once(spark, database, monkeypatch):
+    monkeypatch.setattr(databases, "ROWS_PER_TRANSACTION", 1)
     rows = frame(spark, "mid string, uid bigint", [("1", 7), ("2", 7), ("1", 7), ("2", 7)])
     database.create("posts", rows, ["mid"])
     assert database.append_new("posts", rows, ["mid"]) == 2
     assert database.row_count("posts") == 2
 
 
-def test_an_existing_table_keeps_its_columns(spark, database):
-    narrow = frame(spark, "mid string, uid bigint", [("1", 7)])
-    wider = frame(spark, "extra int, uid bigint, mid string", [(0, 8, "1"), (0, 9, "2")])
-    for rows in (narrow, wider):
-        database.create("posts", rows, ["mid"])
-        assert database.append_new("posts", rows, ["mid"]) == 1
-    assert rows_of(database.read("posts")) == [("1", 7), ("2", 9)]
+def test_an_existing_store_is_filled_under_its_own_names(spark, make_dataset, open_store, database):
+    database._execute(
+        """CREATE TABLE entries (
+        post_id VARCHAR(4), author BIGINT, screen_name VARCHAR(20), created_at TIMESTAMP, likes INT)"""
+    )
+    posts = [make.stored_post("1", 7, like_count=-1), make.stored_post("too long", 7)]
+    store = open_store(make_dataset(stored_posts=posts))
+    names = {"posts": "entries"}, {"mid": "post_id", "uid": "author", "like_count": "likes"}
+
+    with pytest.raises(ValueError, match="entries has no column for crawled_at$"):
+        mirror(store, database, Naming(*names))
+    assert database.row_count("entries") == 0
+    report = mirror(store, database, Naming(*names, omitted=["crawled_at"]))
+    assert rows_of(report.where("offered > 0")) == [("entries", 2, 1, 1, 1)]
+    assert rows_of(database.read("entries", "author")) == [("1", 7, "writer", make.POSTED, -1)]
+    set_aside = Table(spark, f"{store.root}/too_wide/entries").read()
+    assert rows_of(set_aside, "post_id") == [("too long",)]
+
+    fresh = Store.scratch(spark)
+    sync(fresh, database, Naming(*names))
+    assert rows_of(fresh.posts(), "mid", "uid", "like_count") == [("1", 7, -1)]
 
 
 def test_the_session_names_the_database(spark, monkeypatch):
