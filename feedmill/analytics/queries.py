@@ -4,12 +4,30 @@ from fractions import Fraction
 
 from pyspark.sql import DataFrame, SparkSession
 
-from feedmill.analytics import accounts, audiences, comments, posts, ranks, sketches, topics
+from feedmill.analytics import (
+    accounts,
+    audiences,
+    authors,
+    comments,
+    posts,
+    ranks,
+    sketches,
+    topics,
+)
+from feedmill.extract.profiles import first_profiles
 from feedmill.plans.parameters import DEFAULT_DAYS, DEFAULT_PERIOD, BoardPeriod, DateRange
 from feedmill.sources.dataset import Dataset
 from feedmill.store.table import published
 
 
+def author_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish one row per ranked author: standing, profile, lists, posts and their discussion."""
+    data = Dataset(spark, data_dir)
+    profiles = first_profiles(data["profile_pages"]).select("uid", "authentication_grade", "fans_num")
+    stored = [data[name] for name in ("stored_edges", "stored_posts", "stored_comments")]
+    return published(authors.author_summaries(data["stored_ranks"], profiles, *stored), "authors")
+
+
 def author_weekly_engagement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each author's posts, forwards, comments and likes by week."""
     return posts.weekly_engagement(Dataset(spark, data_dir)["stored_posts"])

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from feedmill.analytics.ranks import author_fields
+from feedmill.graph.cascades import cascades
 from feedmill.graph.communities import communities, compared_with_fields
 from feedmill.graph.components import components
 from feedmill.graph.frontier import leader_reach
@@ -43,3 +44,9 @@ def follow_communities(
     data = Dataset(spark, data_dir)
     placed = communities(follow_links(data["stored_edges"]))
     return compared_with_fields(placed, author_fields(data["stored_ranks"], period))
+
+
+def topic_cascades(spark: SparkSession, data_dir: str) -> DataFrame:
+    """From whom each author likely took up each topic, where that chain began, and its size."""
+    data = Dataset(spark, data_dir)
+    return cascades(data["stored_posts"], follow_links(data["stored_edges"]))

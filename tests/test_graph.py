@@ -7,8 +7,9 @@ from collections import Counter, defaultdict
 import pytest
 
 from feedmill.graph import queries
+from feedmill.graph.communities import TOLERANCE, communities
 from tests import samples as make
-from tests.support import assert_same_rows, rows_of
+from tests.support import assert_same_rows, frame, rows_of
 
 
 @pytest.fixture(params=["small", "huge"])
@@ -100,3 +101,37 @@ def test_communities_recover_planted_groups_despite_a_celebrity(spark, make_data
         assert {(row.community_size, row.main_field, row.main_field_share) for row in rows} == {
             (len(rows), f"field {smallest // 100}", 1.0)
         }
+
+
+def test_communities_grow_until_no_merge_is_worth_making(spark):
+    """On a long ring each level joins only a few neighbours, so it takes many of them."""
+    size = 3000
+    ring = [(node, (node + 1) % size) for node in range(size)]
+    placed = dict(communities(frame(spark, "follower bigint, followed bigint", ring)).collect())
+    shares = {name: members / size for name, members in Counter(placed.values()).items()}
+    borders = [(placed[a], placed[b]) for a, b in ring if placed[a] != placed[b]]
+
+    modularity = 1 - len(borders) / size - sum(share**2 for share in shares.values())
+    assert len(placed) == size and modularity > 1 - 2 / size**0.5 - 2 * TOLERANCE
+    assert sum(max(1 / size - 2 * shares[a] * shares[b], 0) for a, b in borders) < TOLERANCE
+
+
+def test_a_topic_is_traced_back_along_follows(spark, make_dataset, any_size):
+    def post(uid, hour, topic="#tea#"):
+        when = make.POSTED.replace(hour=hour)
+        return make.stored_post(f"{uid}-{hour}", uid, created_at=when, content_topics=topic)
+
+    hours = {1: 1, 2: 2, 3: 2, 4: 3, 5: 4, 6: 5, 7: 1}
+    posts = [*itertools.starmap(post, hours.items()), post(1, 9), post(4, 0, "#rain#")]
+    links = {(2, 1), (3, 1), (3, 2), (4, 1), (4, 2), (4, 3), (5, 4), (6, 5), (1, 6)}
+    data = make_dataset(stored_posts=posts, stored_edges=as_edges(links))
+    assert rows_of(queries.topic_cascades(spark, data.folder).drop("adopted_at")) == [
+        ("rain", 4, 0, None, 4, 0, 1),
+        ("tea", 1, 0, None, 1, 0, 6),
+        ("tea", 2, 1, 1, 1, 1, 6),
+        ("tea", 3, 1, 1, 1, 1, 6),
+        ("tea", 4, 3, 2, 1, 2, 6),
+        ("tea", 5, 1, 4, 1, 3, 6),
+        ("tea", 6, 1, 5, 1, 4, 6),
+        ("tea", 7, 0, None, 7, 0, 1),
+    ]
