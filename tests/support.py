@@ -2,6 +2,7 @@
 
 import math
 from collections.abc import Iterable, Iterator, Mapping
+from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
 from pathlib import Path
 
@@ -13,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from feedmill.analytics import audiences
 from feedmill.operators import chains, lookup, ordering, overlap
+from feedmill.registry import named_queries
 from feedmill.schemas import INPUT_TABLES, Columns, declare
 
 ARROW_TYPES = {
@@ -59,6 +61,17 @@ def duckdb_on(folder: str | Path) -> duckdb.DuckDBPyConnection:
     return connection
 
 
+def run_all(spark: SparkSession, folder: str | Path, names: Iterable[str]) -> dict[str, Future]:
+    """Small jobs mostly wait, so running several at once saves most of the time."""
+
+    def run(name):
+        result = named_queries()[name](spark, str(folder))
+        return result.columns, result.collect()
+
+    with ThreadPoolExecutor(max_workers=6) as pool:
+        return {name: pool.submit(run, name) for name in names}
+
+
 def in_order(rows: Iterable[tuple]) -> list[tuple]:
     def rank(value):
         return value is None, round(value, 7) if isinstance(value, float) else value

@@ -1,29 +1,16 @@
 """Every query that has a SQL statement returns that statement's rows."""
 
-from concurrent.futures import Future, ThreadPoolExecutor
-
 import pytest
 
 from feedmill.registry import named_queries
 from feedmill.statements import has_statement, statement
 from tests.awkward import awkward_tables
-from tests.support import as_if_huge, assert_same_rows, duckdb_on, settings, write_tables
+from tests.support import as_if_huge, assert_same_rows, duckdb_on, run_all, settings, write_tables
 
 QUERIES = named_queries()
 STATED = [name for name in QUERIES if has_statement(name)]
 
 
-def run_all(spark, folder, names) -> dict[str, Future]:
-    """Small jobs mostly wait, so running several at once saves most of the time."""
-
-    def run(name):
-        result = QUERIES[name](spark, str(folder))
-        return result.columns, result.collect()
-
-    with ThreadPoolExecutor(max_workers=6) as pool:
-        return {name: pool.submit(run, name) for name in names}
-
-
 def assert_as_stated(name, folder, results):
     columns, rows = results[name].result()
     expected = duckdb_on(folder).sql(statement(name))
