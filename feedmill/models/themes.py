@@ -1,9 +1,13 @@
-"""Discovering the themes of posts without labels, by latent Dirichlet allocation."""
+"""Discovering the themes of posts without labels, by latent Dirichlet allocation.
+
+A single post is too short to show which terms belong together, so the model learns from each
+author's posts pooled (Mehrotra and others, 2013), and is then applied to every post.
+"""
 
 from pyspark.ml.clustering import LDA
-from pyspark.ml.feature import HashingTF
+from pyspark.ml.feature import CountVectorizer
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedmill.functions.binding import with_computed
@@ -13,11 +17,14 @@ from feedmill.operators.sizing import spread
 from feedmill.sources.scratch import staged, staged_and_counted
 from feedmill.store.current import current_posts
 
-# Terms are hashed into this many features, so every term counts however many there are.
-FEATURES = 1 << 15
+# Terms are hashed into this many buckets, so every term counts however many there are.
+BUCKETS = 1 << 14
 MAIN_WORDS = 8
 
-# Each step of training goes over all posts.
+# A #topic# that an author names says as much about their theme as this many other terms.
+TOPIC_WEIGHT = 8
+
+# Each step of training goes over all authors, and so over all posts.
 STEPS = 20
 SEED = 1
 
@@ -45,8 +52,10 @@ def author_themes(posts: DataFrame, count: int) -> DataFrame:
             "uid", "0 AS theme", "'' AS main_words", "0D AS share", "0L AS posts"
         )
 
-    hashing = HashingTF(inputCol="terms", outputCol="features", numFeatures=FEATURES)
-    counted = hashing.transform(documents)
+    pools = staged(_pooled(documents), "pools")
+    # Only the buckets in use become features; the prior of empty ones would drown a small corpus.
+    counter = CountVectorizer(inputCol="buckets", outputCol="features", vocabSize=BUCKETS)
+    counter = counter.fit(pools)
     model = LDA(
         k=count,
         maxIter=STEPS,
@@ -56,10 +65,12 @@ def author_themes(posts: DataFrame, count: int) -> DataFrame:
         topicConcentration=TERM_PRIOR,
         optimizeDocConcentration=False,
         seed=SEED,
-    ).fit(counted)
+    ).fit(counter.transform(spread(pools, "uid")))
 
     mix = vector_to_array("topicDistribution").alias("mix")
-    weights = staged(model.transform(counted).select("uid", "terms", mix), "theme-mixes")
+    hashed = documents.withColumn("buckets", F.transform("terms", _bucket))
+    weights = model.transform(counter.transform(hashed)).select("uid", "terms", mix)
+    weights = staged(weights, "theme-mixes")
     main_words = _main_words(weights, count)
     mean_mix = F.array(*[F.avg(F.col("mix")[theme]) for theme in range(count)])
     return (
@@ -71,8 +82,25 @@ def author_themes(posts: DataFrame, count: int) -> DataFrame:
     )
 
 
+def _bucket(term: Column) -> Column:
+    return F.pmod(F.xxhash64(term), F.lit(BUCKETS)).cast("string")
+
+
+def _pooled(posts: DataFrame) -> DataFrame:
+    """Each author's ``buckets``, repeated by the logarithm of their use, which bounds the row."""
+    weight = F.when(F.col("term").startswith("#"), TOPIC_WEIGHT).otherwise(1)
+    repeated = F.expr("array_repeat(bucket, weight * int(log2(count) + 1))")
+    return (
+        posts.select("uid", F.explode("terms").alias("term"))
+        .groupBy("uid", _bucket(F.col("term")).alias("bucket"), weight.alias("weight"))
+        .count()
+        .groupBy("uid")
+        .agg(F.flatten(F.collect_list(repeated)).alias("buckets"))
+    )
+
+
 def _main_words(weights: DataFrame, count: int) -> list[str]:
-    """Rank the terms by each theme's weight in their posts, discounting those that all themes use."""
+    """Rank terms by each theme's weight in their posts, discounting those that all themes use."""
     sums = F.array(*[F.sum(F.col("mix")[theme]) for theme in range(count)])
     telling = (
         weights.select(F.explode("terms").alias("term"), "mix")
