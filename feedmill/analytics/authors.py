@@ -41,6 +41,7 @@ def author_summaries(
         F.count("*").alias("posts"),
         F.sum(sum(map(known_or_zero, POST_COUNTERS))).alias("engagement"),
     )
+    profiles = profiles.select("uid", "authentication_grade", "fans_num")
     parts = [profiles, lists, output, _discussions(written, comments)]
     joined = reduce(lambda rows, part: rows.join(part, "uid", "left"), parts, standings)
     return joined.fillna(0, _COUNTS).selectExpr(

@@ -23,7 +23,7 @@ from feedmill.store.table import published
 def author_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish one row per ranked author: standing, profile, lists, posts and their discussion."""
     data = Dataset(spark, data_dir)
-    profiles = first_profiles(data["profile_pages"]).select("uid", "authentication_grade", "fans_num")
+    profiles = first_profiles(data["profile_pages"])
     stored = [data[name] for name in ("stored_edges", "stored_posts", "stored_comments")]
     return published(authors.author_summaries(data["stored_ranks"], profiles, *stored), "authors")
 

@@ -38,8 +38,8 @@ def _compared(
     key = layout.target.key
     rows = layout.read(spread(records.where(layout.claims()), "path", "record_no"))
     newest = F.max(F.struct("crawl_date", "path", "record_no", *compared)).alias("filed")
-    filed = rows.where(F.isnull("defect")).groupBy(*key).agg(F.count("*").alias("file_rows"), newest)
-    filed = staged(filed, "filed-records")
+    filed = rows.where(F.isnull("defect")).groupBy(*key)
+    filed = staged(filed.agg(F.count("*").alias("file_rows"), newest), "filed-records")
     current = current_rows(sieved(stored, filed, key), key, compared)
     held = current.select(*key, F.struct(*compared).alias("held"))
 

@@ -44,11 +44,13 @@ def _sources(adoptions: DataFrame, links: DataFrame) -> DataFrame:
     breadths = adoptions.groupBy("uid").count()
     for end in ("follower", "followed"):
         links = lookup(links, breadths.toDF(end, f"{end}_topics"), [end])
-    ends = "if(follower_topics <= followed_topics, array(follower, followed), array(followed, follower))"
-    links = staged(links.selectExpr("follower", f"{ends}[0] AS uid", f"{ends}[1] AS other"), "links")
-    shared = lookup(
-        links.join(adoptions, "uid"), adoptions.toDF("topic", "other", "other_at"), ["topic", "other"]
+    links = links.selectExpr(
+        "follower",
+        "if(follower_topics <= followed_topics, follower, followed) AS uid",
+        "if(follower_topics <= followed_topics, followed, follower) AS other",
     )
+    tried = staged(links, "links").join(adoptions, "uid")
+    shared = lookup(tried, adoptions.toDF("topic", "other", "other_at"), ["topic", "other"])
     exposed = shared.where("if(uid = follower, other_at < adopted_at, adopted_at < other_at)")
     source = F.expr("if(uid = follower, other, uid)")
     last = F.struct(F.least("adopted_at", "other_at"), F.bitwise_not(source))

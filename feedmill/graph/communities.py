@@ -26,7 +26,7 @@ LEAST_MOVING_PERCENT = 15
 
 
 class _Placement(NamedTuple):
-    """Each ``node`` with its ``community`` and the one it ``prefers``, and two sums of modularity."""
+    """Each node's ``community`` and the one it ``prefers``, with two sums of modularity."""
 
     nodes: DataFrame
     reached: float
@@ -108,8 +108,8 @@ def _settled(graph: DataFrame, total_weight: int, tolerance: float) -> DataFrame
         if best.in_reach < tolerance:
             return best.nodes.select("node", "degree", "community") if sweep else None
         may_move = f"pmod(xxhash64(node, 'sweep {sweep}'), 100) < {percent}"
-        moved = best.nodes.selectExpr("node", "degree", f"if({may_move}, prefers, community) AS community")
-        trial = _appraised(graph, moved, total_weight)
+        moved = F.expr(f"if({may_move}, prefers, community) AS community")
+        trial = _appraised(graph, best.nodes.select("node", "degree", moved), total_weight)
         if trial.reached > best.reached:
             best = trial
         else:
@@ -129,11 +129,11 @@ def _appraised(graph: DataFrame, placed: DataFrame, total_weight: int) -> _Place
         .agg(F.sum("weight").alias("weight"), F.expr("bool_or(node = neighbour) AS is_own"))
         .groupBy("node", "degree")
         .agg(F.max(F.when(is_own, choice)).alias("own"), F.max(choice).alias("best"))
-        .observe(sums, F.expr("sum(own.fit) AS reached"), F.expr("2 * sum(best.fit - own.fit) AS more"))
+        .observe(sums, F.expr("sum(own.fit) AS now"), F.expr("2 * sum(best.fit - own.fit) AS more"))
         .selectExpr("node", "degree", "own.community", "best.community AS prefers")
     )
     nodes = staged(nodes, "sweep")
-    return _Placement(nodes, *(round(sums.get[name] or 0, 10) for name in ("reached", "more")))
+    return _Placement(nodes, *(round(sums.get[name] or 0, 10) for name in ("now", "more")))
 
 
 def _coarsened(graph: DataFrame, placed: DataFrame) -> DataFrame:

@@ -58,6 +58,7 @@ def _queued(accounts: DataFrame, stored: DataFrame, quota: int) -> DataFrame:
     """Whether each new account's list ``has_room``. Only keys are ranked, not the wide rows."""
     valid = accounts.where(F.isnull("defect")).select(*EDGES.key, *LIST_ORDER)
     unseen = not_yet_stored(earliest(valid, EDGES.key, LIST_ORDER), stored, EDGES.key)
-    room = list_progress(stored, accounts, quota).selectExpr(*EDGE_LIST, "quota - stored_ids AS room")
+    progress = list_progress(stored, accounts, quota)
+    room = progress.selectExpr(*EDGE_LIST, "quota - stored_ids AS room")
     queued = numbered(lookup(unseen, room, EDGE_LIST), EDGE_LIST, LIST_ORDER, "turn")
     return queued.selectExpr("capture_id", "position", "turn <= room AS has_room")

@@ -112,14 +112,16 @@ def repair_log(log: Table, captures: Dataset, posts: DataFrame, comments: DataFr
     feeds = open_feeds(pages.select(*FEED).distinct(), pages)
     feeds = feeds.selectExpr(*FEED, f"'{POST_STAGE}' AS stage", "1L AS feeds")
 
-    in_range = F.filter("days", lambda day: day["day"].between(F.col("start_date"), F.col("end_date")))
-    threads = F.aggregate(in_range, F.lit(0).cast("bigint"), lambda total, day: total + day["count"])
+    start, end = F.col("start_date"), F.col("end_date")
+    in_range = F.filter("days", lambda one: one["day"].between(start, end))
+    threads = F.aggregate(in_range["count"], F.expr("0L"), lambda total, count: total + count)
     turn = F.array_position(F.lit(list(DATED_STAGES)), F.col("stage"))
+    stages_so_far = Window.partitionBy(*FEED).orderBy(turn)
     verdicts = (
         lookup(entries, _broken_threads(captures, posts, comments), ["uid", "stage"], "left")
         .join(feeds, list(ENTRY), "left")
         .select(*ENTRY, F.coalesce("feeds", threads, F.lit(0)).alias("unfinished"))
-        .withColumn("reopened", F.max("unfinished").over(Window.partitionBy(*FEED).orderBy(turn)) > 0)
+        .withColumn("reopened", F.max("unfinished").over(stages_so_far) > 0)
     )
     verdicts = staged(verdicts, "log-verdicts")
     reopened = verdicts.where("reopened").select(*ENTRY)
@@ -129,11 +131,12 @@ def repair_log(log: Table, captures: Dataset, posts: DataFrame, comments: DataFr
 
 def _broken_threads(captures: Dataset, posts: DataFrame, comments: DataFrame) -> DataFrame:
     """Per author and stage, ``days``: how many threads are broken under each day's posts."""
-    broken = cursor_chains(captures["comment_pages"]).where("outcome = 'broken' AND depth IN (1, 2)")
+    broken = cursor_chains(captures["comment_pages"]).where("outcome = 'broken'")
     above = first_level_comments(comments).withColumnRenamed("comment_id", "parent_id")
     stage = F.get(F.lit(list(STAGE_OF_DEPTH.values())), F.col("depth") - 1)
     return (
-        broken.join(above, "parent_id", "left")
+        broken.where("depth IN (1, 2)")
+        .join(above, "parent_id", "left")
         .groupBy(stage.alias("stage"), F.expr("if(depth = 1, parent_id, mid) AS mid"))
         .count()
         .join(current_posts(posts, "uid", "created_at"), "mid")

@@ -51,7 +51,8 @@ def open_requests(
 
 
 def _board_pages(pages: DataFrame, ranks: DataFrame) -> DataFrame:
-    known = reduce(DataFrame.union, [rows.select(*BOARD) for rows in (field_names(pages), pages, ranks)])
+    known = field_names(pages).select(*BOARD).union(pages.select(*BOARD))
+    known = known.union(ranks.select(*BOARD))
     complete = board_progress(ranks).where("complete")
     wanted = known.distinct().withColumn("page", _pages(F.lit(1), F.lit(BOARD_PAGES)))
     unanswered = _unanswered(wanted, parse_board_pages(pages), "board_pages")

@@ -156,7 +156,8 @@ class Database:
 def _measured(rows: DataFrame, key: Sequence[str]) -> tuple[int, dict[str, int]]:
     """The number of rows, and a width for each text column of their key."""
     texts = [name for name, kind in rows.dtypes if kind == "string" and name in key]
-    count, *longest = rows.agg(F.count("*"), *[F.max(F.octet_length(name)) for name in texts]).first()
+    lengths = [F.max(F.octet_length(name)) for name in texts]
+    count, *longest = rows.agg(F.count("*"), *lengths).first()
     return count, {name: (length or 0) + KEY_HEADROOM for name, length in zip(texts, longest)}
 
 

@@ -67,9 +67,9 @@ def read_records(spark: SparkSession, path: str) -> DataFrame:
     """The records of one file, or of all ``.csv`` files under a folder.
 
     Spark's multi-line reader gives each file to a single task. Here files are read in splits as
-    plain lines, and a line opens a record if the quotes before it in its file pair up. A quote amid a
-    field is an ordinary character. Any other stray quote would swallow the following records, so it
-    fails the job with the file's name.
+    plain lines, and a line opens a record if the quotes before it in its file pair up. A quote amid
+    a field is an ordinary character. Any other stray quote would swallow the following records, so
+    it fails the job with the file's name.
 
     ``path`` is relative to the folder, so that a file is still known when the folder has moved.
     """

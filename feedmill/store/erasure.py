@@ -56,21 +56,19 @@ def check_only_erased(
     before: DataFrame, erased: DataFrame, key: tuple[str, ...], after: DataFrame
 ) -> None:
     """Raise unless ``after`` has no row of an erased key, and all rows of every other key."""
-    marks = ((before, "1, 0, 0"), (after, "0, 1, 0"), (erased, "0, 0, 1"))
-    sightings = reduce(DataFrame.union, [rows.selectExpr(*key, *mark.split(",")) for rows, mark in marks])
-    counts = [F.sum(name).alias(name) for name in ("before", "after", "erased")]
-    by_key = sightings.toDF(*key, "before", "after", "erased").groupBy(*key).agg(*counts)
+    tables = {"before": before, "after": after, "erased": erased}
+    sightings = [rows.select(*key, F.lit(name).alias("side")) for name, rows in tables.items()]
+    counts = [F.count_if(F.col("side") == name).alias(name) for name in tables]
+    by_key = reduce(DataFrame.union, sightings).groupBy(*key).agg(*counts)
     if faults := by_key.where("after != if(erased > 0, 0, before)").count():
         raise ValueError(f"{faults} records were not erased, or lost rows that should stay")
 
 
 def _naming(rows: DataFrame, key: tuple[str, ...], accounts: DataFrame) -> DataFrame:
     """The keys of the rows that name one of the accounts, as their owner or as a listed one."""
-    matches = [
-        lookup(rows.select(*{*key, column}), accounts.toDF(column), [column], "left_semi").select(*key)
-        for column in ("uid", "id")
-        if column in rows.columns
-    ]
+    named = [rows.selectExpr(*key, f"{c} AS account") for c in ("uid", "id") if c in rows.columns]
+    wanted = accounts.toDF("account")
+    matches = [lookup(one, wanted, ["account"], "left_semi").select(*key) for one in named]
     keys = reduce(DataFrame.union, matches).distinct()
     return staged(keys.withColumn("reason", F.lit("account")), "erased-records")
 

@@ -53,7 +53,8 @@ def sync(store: Store, other: Database | TableFolder, naming: Naming) -> dict[st
         for spec, rows in current_tables(store)
         if spec is not PROFILES or other.has_table(naming.table(spec.name))
     ]
-    exchanges = side_by_side(store.spark, *[partial(_planned, other, naming, *one) for one in tables])
+    plans = [partial(_planned, other, naming, *table) for table in tables]
+    exchanges = side_by_side(store.spark, *plans)
     done = side_by_side(store.spark, *[partial(exchange, store) for exchange in exchanges])
     return {name: rows for received in done for name, rows in received.items()}
 
@@ -71,7 +72,7 @@ def _planned(other: Database | TableFolder, naming: Naming, spec: TableSpec, our
     incoming = staged(theirs.distinct().join(our_keys, their_key, "left_anti"), "incoming")
     incoming = back.fitted(incoming, spec.name, list(spec.columns))
     # A database has its own, narrower types for the same values.
-    incoming = incoming.selectExpr(*[f"CAST({c} AS {spec.columns[c]}) AS {c}" for c in incoming.columns])
+    incoming = incoming.select(*[F.col(name).cast(spec.columns[name]) for name in incoming.columns])
 
     def exchange(store: Store) -> dict[str, DataFrame]:
         other.append_new(name, outgoing, their_key)

@@ -35,7 +35,8 @@ class TopicWindows(LiveJob):
         )
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        added = batch.groupBy("window_start", "window_end", "topic").agg(F.count("*").alias("posts"))
+        windows = batch.groupBy("window_start", "window_end", "topic")
+        added = windows.agg(F.count("*").alias("posts"))
         super().apply(added.withColumn("counted_in", F.lit(batch_id).cast("bigint")), batch_id)
 
     def result(self) -> DataFrame:

@@ -54,7 +54,7 @@ def test_an_open_board_is_queued_without_a_catalogue(spark, make_dataset):
     ]
 
 
-def test_answering_the_queue_until_it_is_empty_finishes_every_author(spark, make_dataset, open_store):
+def test_answering_the_whole_queue_finishes_every_author(spark, make_dataset, open_store):
     def answer(table: str, request: dict) -> dict:
         if table == "profile_pages":
             return make.profile_page(1, make.detail("昵称", "writer"))

@@ -55,8 +55,8 @@ def test_rows_that_a_retried_task_wrote_twice_are_appended_once(spark, database,
 
 def test_an_existing_store_is_filled_under_its_own_names(spark, make_dataset, open_store, database):
     database._execute(
-        """CREATE TABLE entries (
-        post_id VARCHAR(4), author BIGINT, screen_name VARCHAR(20), created_at TIMESTAMP, likes INT)"""
+        """CREATE TABLE entries (post_id VARCHAR(4), author BIGINT,
+        screen_name VARCHAR(20), created_at TIMESTAMP, likes INT)"""
     )
     posts = [make.stored_post("1", 7, like_count=-1), make.stored_post("too long", 7)]
     store = open_store(make_dataset(stored_posts=posts))

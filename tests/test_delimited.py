@@ -126,8 +126,8 @@ def test_a_quote_amid_a_field_is_text_and_a_moved_folder_adds_nothing(tmp_path,
     (tmp_path / "here" / "a b+c" / "posts-20220402.csv").write_text(text)
     moved = shutil.copytree(tmp_path / "here", tmp_path / "over" / "there")
     for folder in (tmp_path / "here", moved):
-        report = run_backfill(open_store(), str(folder))
-        assert rows_of(report, "path", "loaded", "dropped") == [("a b+c/posts-20220402.csv", 1000, 0)]
+        report = rows_of(run_backfill(open_store(), str(folder)), "path", "loaded", "dropped")
+        assert report == [("a b+c/posts-20220402.csv", 1000, 0)]
     assert rows_of(open_store().posts().where("mid = '3'"), "content") == [('a 5" disk',)]
 
 
@@ -149,7 +149,10 @@ def test_tab_separated_columns_are_found_by_their_header(make_dataset, open_stor
         "c": ["content", "screen_name", "date", "uid", "mid"],
     }
     named = post | {"nick": "writer", "screen_name": "writer", "like_count": "2"}
-    files = [make.file_records(f"{n}/posts-20220402.csv", "\t", headers[n], [named]) for n in headers]
+    files = [
+        make.file_records(f"{folder}/posts-20220402.csv", "\t", header, [named])
+        for folder, header in headers.items()
+    ]
     run_backfill(open_store(), make_dataset(export_records=sum(files, []))["export_records"])
     assert rows_of(open_store().posts(), "mid", "uid", "screen_name", "content", "like_count") == [
         ("1", 7, "writer", 'a\t"b"', likes) for likes in (-1, 2, 2)

@@ -169,8 +169,8 @@ def test_an_author_is_logged_only_once_their_feed_has_ended(spark, make_dataset,
     )
 
     def load():
-        store = open_store(data)
-        loaded = load_posts(store, data["feed_pages"], data["long_texts"], authors(spark, 1, 2), DAYS)
+        store, both = open_store(data), authors(spark, 1, 2)
+        loaded = load_posts(store, data["feed_pages"], data["long_texts"], both, DAYS)
         return rows_of(close_stage(store, loaded), "mid"), logged(store)
 
     assert load() == ([("a",), ("c",)], [])
@@ -271,7 +271,9 @@ def stop_and_restart(data, root: str, stop_in: str) -> None:
 def test_a_run_stopped_in_any_stage_is_finished_by_running_it_again(spark, make_dataset, tmp_path):
     data = make_dataset(
         feed_pages=[
-            make.feed_page(1, [make.item("p")]), make.feed_page(1, chunk=1), make.feed_page(2, body="")
+            make.feed_page(1, [make.item("p")]),
+            make.feed_page(1, chunk=1),
+            make.feed_page(2, body=""),
         ],
         long_texts=[make.long_text("p")],
         comment_pages=[

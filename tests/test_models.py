@@ -190,7 +190,9 @@ def test_a_theme_of_rare_words_is_found_among_thousands_of_commoner_ones(spark,
     common, rare = words[:4500], words[4500:4540]
     texts = [(1, chance.sample(common, 300)) for _ in range(750)]
     texts += [(2, chance.sample(rare, 20)) for _ in range(40)] + [(3, ["unique"])]
-    posts = [make.stored_post(str(n), uid, content=" ".join(own)) for n, (uid, own) in enumerate(texts)]
+    posts = [
+        make.stored_post(str(n), uid, content=" ".join(own)) for n, (uid, own) in enumerate(texts)
+    ]
     themes = queries.post_theme_model(spark, make_dataset(stored_posts=posts).folder, 3).collect()
 
     for uid in (1, 2, 3):

@@ -83,7 +83,8 @@ def test_a_range_of_days_reads_its_folders_and_shuffles_its_posts(
     make_dataset, open_store, huge, capsys
 ):
     days = [make.POSTED - timedelta(days=back % 20) for back in range(400)]
-    data = make_dataset(stored_posts=[make.stored_post(str(n), 1, created_at=day) for n, day in enumerate(days)])
+    posts = [make.stored_post(str(n), 1, created_at=day) for n, day in enumerate(days)]
+    data = make_dataset(stored_posts=posts)
     store = open_store(data)
     store.table(POSTS).append(data["stored_posts"])
 
@@ -91,7 +92,8 @@ def test_a_range_of_days_reads_its_folders_and_shuffles_its_posts(
     explained = capsys.readouterr().out
     assert len(re.findall(r"PushedFilters: .*GreaterThanOrEqual\(created_at", explained)) == 2
     assert re.search(r"PartitionFilters: .*day.*2022-04-29", explained)
-    assert store.posts_dated(DEFAULT_DAYS).count() == 80 <= store.posts_on(DEFAULT_DAYS).count() < 100
+    assert store.posts_dated(DEFAULT_DAYS).count() == 80
+    assert 80 <= store.posts_on(DEFAULT_DAYS).count() < 100
 
 
 def test_only_the_newest_row_decides_what_is_in_a_range(spark, make_dataset, huge):

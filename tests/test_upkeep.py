@@ -77,7 +77,8 @@ def test_each_store_gains_what_only_the_other_holds(spark, make_dataset, open_st
     for spec, rows in current_tables(Store.scratch(spark, data)):
         rows = rows.where("mid != 'ours'") if spec is POSTS else rows
         if spec is not PROFILES:
-            collector.table(naming.table(spec.name)).replace(rows.withColumnsRenamed(naming.columns))
+            renamed = rows.withColumnsRenamed(naming.columns)
+            collector.table(naming.table(spec.name)).replace(renamed)
     store.table(POSTS).append(data["stored_posts"].where("mid != 'theirs'"))
 
     with pytest.raises(ValueError, match="entries has no column for like_count"):
@@ -85,18 +86,20 @@ def test_each_store_gains_what_only_the_other_holds(spark, make_dataset, open_st
     for expected in ([[("ours",)], [("theirs",)]], [[], []]):
         received = sync(store, collector, naming)
         assert [rows_of(received[name], "mid") for name in ("entries", "posts")] == expected
-    assert rows_of(store.posts()) == rows_of(collector.read("entries")) == rows_of(data["stored_posts"])
+    assert rows_of(store.posts()) == rows_of(collector.read("entries"))
+    assert rows_of(store.posts()) == rows_of(data["stored_posts"])
 
 
 def test_the_newest_file_row_is_compared_with_the_current_stored_row(spark, make_dataset):
     def filed(mid, nick="writer", **more):
         return {"mid": mid, "uid": "1", "nick": nick, "date": "2022-04-30 12:00", **more}
 
+    older, shuffled = [filed("same", "old")], ["x", *make.POST_HEADER[::-1]]
     newer = [filed("same", like_count="9"), filed("changed", "other", content="x"), filed("absent")]
     data = make_dataset(
         export_records=[
-            *make.file_records("z/posts-20220501.csv", "\t", make.POST_HEADER, [filed("same", "old")]),
-            *make.file_records("a/posts-20220502.csv", "\t", ["x", *make.POST_HEADER[::-1]], newer),
+            *make.file_records("z/posts-20220501.csv", "\t", make.POST_HEADER, older),
+            *make.file_records("a/posts-20220502.csv", "\t", shuffled, newer),
         ],
         stored_posts=[make.stored_post("same", 1, content=""), make.stored_post("changed", 1)],
     )

@@ -15,7 +15,7 @@ from tests.support import assert_same_rows, rows_of, run_all, settings, write_ta
 
 LATER, EVE, EARLY = CRAWLED + timedelta(days=1), POSTED - timedelta(days=1), datetime(2022, 4, 20)
 REFETCHED = FETCHED + timedelta(minutes=5)
-OLD_ENTRY = '<li action-type="itemClick" action-data="uid=7&fnick=a,b&">'
+OLD_PAGE = make.script('<li action-type="itemClick" action-data="uid=7&fnick=a,b&">')
 
 
 def after(seconds: int) -> datetime:
@@ -53,7 +53,8 @@ def stored_tables() -> dict[str, list[dict]]:
             | {"screen_name": "ann"},
             comment("c2", "a", 11, created_at=after(7200), content="buy it now  please")
             | {"floor_number": 4, "like_count": 5},
-            comment("c3", "c", 10, created_at=after(10), content="@reader @ann hi", screen_name="ann"),
+            comment("c3", "c", 10, created_at=after(10), content="@reader @ann hi")
+            | {"screen_name": "ann"},
             comment("c4", "c", 11, created_at=after(-1), floor_number=2)
             | {"followers_count": 4, "fans_count": 9, "post_count": -1},
             *[comment("c5", "gone", 12, content="BUY it now please", floor_number=2)] * 2,
@@ -81,7 +82,7 @@ def stored_tables() -> dict[str, list[dict]]:
 def captures() -> dict[str, list[dict]]:
     """Each table's captures are numbered from 1."""
     about = make.detail("昵称", "A nn") + make.detail("所在地", "north town")
-    listed = [make.comment("c1", like_count="1.2万"), make.comment("new", like_count=77), "no object"]
+    listed = [make.comment("c1", like_count="1.2万"), make.comment("new", like_count=77), "junk"]
     comments = make.comment_page(1, "a", [*listed, make.comment("c2", like_count="")], max_id=9)
     tables = {
         "board_pages": [
@@ -100,8 +101,8 @@ def captures() -> dict[str, list[dict]]:
             make.edge_page(1, [make.user(21), make.user(10)], page=2, total=45),
             make.edge_page(1, [make.user(10), 7, make.user(20)]),
             make.edge_page(2, [], body='{"ok":0}'),
-            make.edge_page(3, [], layout="html", body=make.script(OLD_ENTRY)),
-            make.edge_page(3, [], layout="html", body=make.script(OLD_ENTRY), friendship="followers"),
+            make.edge_page(3, [], layout="html", body=OLD_PAGE),
+            make.edge_page(3, [], layout="html", body=OLD_PAGE, friendship="followers"),
         ],
         "feed_pages": [
             make.feed_page(2, [make.item("top", pinned=True), make.item("e", images=2)]),
@@ -267,7 +268,8 @@ CASES = {
         ("total", "all", "all", 3, 2, 14),
     ]),
     "rank_streaks": ("", [
-        (1, 1, day(4, 11), day(4, 18), 2, 2, 3, 45.0), (1, 2, day(4, 18), day(4, 18), 1, 1, 0, 50.0),
+        (1, 1, day(4, 11), day(4, 18), 2, 2, 3, 45.0),
+        (1, 2, day(4, 18), day(4, 18), 1, 1, 0, 50.0),
     ]),
     "post_rank_context": ("mid board_date curr_rank", [
         ("a", "20220418", 2), ("b", "20220418", 2), ("c", "20220418", 1), ("d", None, None),
@@ -331,7 +333,8 @@ def written_by(spark, folder, tmp_path):
 @pytest.mark.parametrize("name", CASES)
 def test_rows(name, results):
     (named, expected), (columns, rows) = CASES[name], results[name].result()
-    assert_same_rows([[row[column] for column in named.split() or columns] for row in rows], expected)
+    compared = named.split() or columns
+    assert_same_rows([[row[column] for column in compared] for row in rows], expected)
 
 
 def test_bad_payloads_are_kept_with_their_bodies(spark, written_by):
@@ -362,6 +365,7 @@ def test_failed_authors_are_listed_as_text(written_by):
 def test_old_lists_are_written_under_their_headers(written_by):
     exported = written_by("old_edge_export", "list-files")
     for kind in ("fans", "follows"):
-        parts = [csv.reader(part.read_text().splitlines()) for part in exported.glob(f"{kind}/*.csv")]
+        texts = [part.read_text() for part in exported.glob(f"{kind}/*.csv")]
+        parts = [csv.reader(text.splitlines()) for text in texts]
         assert {tuple(next(part)) for part in parts} == {("uid", f"{kind}_id", f"{kind}_nick")}
         assert [record for part in parts for record in part] == [["3", "7", "a,b"]]
