@@ -7,7 +7,9 @@ entities apart, and keeps a surrogate from being a value that the corpus really
 
 import hashlib
 import hmac
+import itertools
 import string
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -16,6 +18,7 @@ from feedmill.functions.binding import bind, with_computed
 from feedmill.llm import entities
 from feedmill.llm.entities import KINDS
 from feedmill.llm.tables import staged, staged_and_counted
+from feedmill.operators.sieve import sieved
 
 # A character is replaced by one from the first of these alphabets that has it, in the same case.
 ALPHABETS = (
@@ -80,20 +83,21 @@ def assign(found: DataFrame, key: str | None = None) -> DataFrame:
         key = repr(tuple(real.agg(*parts).first()))
     digest = hashlib.sha256(key.encode()).hexdigest()
 
-    # Given names are only exchanged for each other, so theirs are the one real values in use.
-    reserved = real.where(F.col("kind") != entities.GIVEN.name)
-    reserved = reserved.selectExpr("kind", "NULL AS entity", "entity AS surrogate", "true AS settled")
-    claims = real.selectExpr("*", "CAST(NULL AS string) AS surrogate", "false AS settled")
-    rivals = Window.partitionBy("kind", "surrogate").orderBy(F.desc("settled"), "entity")
-    attempt, unsettled = 0, None
-    while unsettled != 0:
-        drawn = F.when(F.col("settled"), F.col("surrogate")).otherwise(_drawn(digest, attempt))
-        claims = with_computed(claims, {"drawn": drawn}).selectExpr("kind", "entity", "drawn", "settled")
-        claims = reserved.union(claims).withColumn("settled", F.row_number().over(rivals) == 1)
-        claims = claims.where("entity IS NOT NULL")
-        claims, unsettled = staged_and_counted(claims, "surrogates", where="NOT settled")
-        attempt += 1
-    return claims.drop("settled")
+    # Given names are only exchanged for each other, so theirs are the only real values in use.
+    claim = ["kind", "surrogate"]
+    taken = real.where(F.col("kind") != entities.GIVEN.name).toDF(*claim)
+    wins = F.row_number().over(Window.partitionBy(*claim).orderBy(F.asc_nulls_first("entity"))) == 1
+    pending, settled = real, []
+    for attempt in itertools.count():
+        claims = with_computed(pending, {"surrogate": _drawn(digest, attempt)})
+        rivals = sieved(taken, claims, claim) if attempt else taken
+        claims = claims.unionByName(rivals, allowMissingColumns=True).withColumn("won", wins)
+        claims, lost = staged_and_counted(claims.where("entity IS NOT NULL"), "claims", "NOT won")
+        settled.append(claims.where("won").drop("won"))
+        if not lost:
+            return reduce(DataFrame.union, settled)
+        taken = taken.union(settled[-1].select(*claim))
+        pending = claims.where("NOT won").select("kind", "entity")
 
 
 def _replaced(docs: DataFrame, key: str | None) -> DataFrame:
