@@ -3,21 +3,32 @@
 Each stage is a function of (spark, docs, sf_dir), where ``sf_dir`` is the data folder. All but the
 last return the columns of ``documents``, with ``n_chars`` following any change to the text. Stages
 take nulls, repeated rows, extra columns and empty tables, as their operators describe.
+
+``python corpus_pipeline.py DATA OUTPUT`` writes the training sequences of a data folder.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedmill.llm import language, tables, tokens
 from feedmill.llm.decontamination import decontaminated
 from feedmill.llm.near_duplicates import deduplicated
-from feedmill.llm.packing import Capacity, pack
+from feedmill.llm.packing import Capacity, pack, sequences
 from feedmill.llm.surrogates import pseudonymised, session_key
+from feedmill.session import build_session
 
 
 def keep_identified(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the texts that have no letter, or are not clearly in one of the labelled languages."""
-    return language.accepted(docs, language.fit(docs))
+    """Drop the texts that have no letter, or are not clearly in one of the labelled languages.
+
+    A corpus without any label gives nothing to judge by, and loses only the former.
+    """
+    model = language.fit(docs)
+    if not model.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    return language.accepted(docs, model)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -59,8 +70,21 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return docs
 
 
+def main() -> None:
+    """Run the pipeline from the command line."""
+    parser = argparse.ArgumentParser(description="Turn documents into packed training sequences.")
+    parser.add_argument("data", help="folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("output", help="new folder for the sequences, as Parquet")
+    args = parser.parse_args()
+    sequences(run(build_session(), args.data)).write.parquet(args.output)
+
+
 def _recounted(docs: DataFrame) -> DataFrame:
     if "n_chars" not in docs.columns:
         return docs
     known = F.when(F.isnotnull("n_chars"), F.length("text").cast(docs.schema["n_chars"].dataType))
     return docs.withColumn("n_chars", F.coalesce(known, "n_chars"))
+
+
+if __name__ == "__main__":
+    main()
