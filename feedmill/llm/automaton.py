@@ -84,7 +84,9 @@ class ItemAutomaton:
                 state, matched = self._next[state][word], matched + 1
             marked = self._marked[state]
             while marked != _ROOT:
-                yield from ((after, marked, size) for size in self._windows[marked] if size <= matched)
+                for size in self._windows[marked]:
+                    if size <= matched:
+                        yield after, marked, size
                 marked = self._marked[self._link[marked]]
 
     def _extend(self, last: int, word: int) -> int:

@@ -11,10 +11,10 @@ from pyspark.sql import functions as F
 from feedmill.llm.automaton import ItemAutomaton, normalised
 from feedmill.llm.tables import staged
 from feedmill.llm.tasks import quoted, with_text_columns
-from feedmill.llm.words import merged
+from feedmill.llm.words import SPANS, merged
 from feedmill.operators.ordering import sliced_by_range, with_running_total
 
-_HITS = "n_words bigint, n_hit bigint, spans array<struct<start: int, end: int>>, items array<string>"
+_HITS = f"n_words bigint, n_hit bigint, spans {SPANS}, items array<string>"
 
 
 def with_contamination(
@@ -42,7 +42,8 @@ def with_contamination(
     for number, automaton in enumerate(automata, 1):
         reads = ["text", "spans", "items"] if number > 1 else ["text"]
         is_last = number == len(automata)
-        docs = with_text_columns(docs, _marker(automaton), _HITS, reads, keep if is_last else carried)
+        wanted = keep if is_last else carried
+        docs = with_text_columns(docs, _marker(automaton), _HITS, reads, wanted)
         docs = docs if is_last else staged(docs, "contamination")
     return docs
 
@@ -59,12 +60,13 @@ def decontaminated(
     Cutting is repeated while it brings together new matches of the same automaton. A row that loses
     all its words is dropped. Clean, empty and null texts stay as they are, as do all other columns.
     """
-    rows = docs.select(F.struct("*").dropFields("text").alias("rest"), "text")
+    rows = docs.select(F.struct("*").withField("text", F.lit("")).alias("rest"), "text")
     for number, automaton in enumerate(_automata(items, min_words, min_coverage, automaton_bytes)):
         rows = staged(rows, "decontaminated") if number else rows
         cut = with_text_columns(rows, _cutter(automaton), "cut string, is_emptied boolean")
         rows = cut.where("NOT is_emptied").select("rest", F.coalesce("cut", "text").alias("text"))
-    return rows.select(*(name if name == "text" else f"rest.{quoted(name)}" for name in docs.columns))
+    columns = [name if name == "text" else f"rest.{quoted(name)}" for name in docs.columns]
+    return rows.select(*columns)
 
 
 def _marker(automaton: Broadcast):

@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 GIVEN_NAMES = {
     ("latin", "female"): """
         Alice Amanda Amelia Angela Anna Barbara Brigitte Carmen Charlotte Claudia Deborah Elena
-        Elizabeth Emily Emma Fatima Hannah Helen Isabel Jane Jennifer Jessica Julia Karen Laura Linda
-        Lisa Margaret Maria Marie Mary Michelle Monika Nancy Olivia Patricia Priya Rebecca Sandra
-        Sarah Sofia Sophie Susan Ursula""".split(),
+        Elizabeth Emily Emma Fatima Hannah Helen Isabel Jane Jennifer Jessica Julia Karen Laura
+        Linda Lisa Margaret Maria Marie Mary Michelle Monika Nancy Olivia Patricia Priya Rebecca
+        Sandra Sarah Sofia Sophie Susan Ursula""".split(),
     ("latin", "male"): """
         Ahmed Alejandro Alexander Andrew Anthony Antonio Benjamin Brian Carlos Charles Christopher
         Daniel David Edward François George Hans Henry Jacques James Javier John José Joseph Juan

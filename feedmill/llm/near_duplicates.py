@@ -124,11 +124,11 @@ def _roots(neighbours: DataFrame, sets: DataFrame, matcher: "_Matcher") -> DataF
     sizes, crowded = staged_and_counted(sizes, "neighbourhood-sizes", where="blocks > 1")
     own_block = F.array(lane_of(["node"], F.col("blocks")))
     blocks = F.when(F.expr("node = leader"), F.expr("sequence(0, blocks - 1)")).otherwise(own_block)
-    dealt = neighbours.join(sizes, "leader").join(sets, "node").withColumn("block", F.explode(blocks))
+    dealt = neighbours.join(sizes, "leader").join(sets, "node")
     searched = rows_from_groups(
-        dealt.groupBy("leader", "block"),
+        dealt.withColumn("block", F.explode(blocks)).groupBy("leader", "block"),
         matcher.search_block,
-        "leader bigint, node bigint, root bigint, n_shingles bigint, smallest bigint,"
+        "leader bigint, node bigint, n_shingles bigint, smallest bigint, root bigint,"
         " beyond_leader array<bigint>",
     )
     searched = staged(searched, "searched-blocks")
@@ -139,7 +139,8 @@ def _roots(neighbours: DataFrame, sets: DataFrame, matcher: "_Matcher") -> DataF
         unsettled, strays = staged_and_counted(unsettled, "unsettled", where="is_stray")
         if strays:
             tiles = _tiles(unsettled, sets).groupBy("leader", "row", "column")
-            roots = roots.union(rows_from_groups(tiles, matcher.search_tile, "node long, root long"))
+            across = rows_from_groups(tiles, matcher.search_tile, "node bigint, root bigint")
+            roots = roots.union(across)
     return roots.where("root IS NOT NULL")
 
 
@@ -243,7 +244,7 @@ class _Matcher:
                 for member in range(len(block))
             ]
         roots = self._search(block, sets, is_leader)
-        return [block["leader"], block["node"], roots, block["n_shingles"], block["smallest"], beyond]
+        return [*block.select(["leader", "node", "n_shingles", "smallest"]).columns, roots, beyond]
 
     def search_tile(self, tile: pa.Table) -> list:
         tile = tile.take(np.unique(tile["node"].to_numpy(), return_index=True)[1])
@@ -262,7 +263,9 @@ class _Matcher:
         linked = with_leader.copy()
         reached, unreached = list(np.flatnonzero(with_leader)), np.flatnonzero(~with_leader)
         while len(unreached) > (0 if reached else 1):
-            one, unreached = (reached.pop(), unreached) if reached else (unreached[0], unreached[1:])
+            if not reached:
+                reached, unreached = [unreached[0]], unreached[1:]
+            one = reached.pop()
             estimates = sketching.estimated_jaccard(
                 sketches[one], sketches[unreached], sizes[one], sizes[unreached]
             )

@@ -57,7 +57,7 @@ def pack(
     )
     rows, count = staged_and_counted(rows, "pieces")
     shards = max(-(-count // shard_pieces), 1)
-    sizes = rows.selectExpr("coalesce(row.length, 0) AS length", "row.doc_id", "row.piece", "number")
+    sizes = rows.selectExpr("nvl(row.length, 0) AS length", "row.doc_id", "row.piece", "number")
     ranked = numbered(sizes, [], sizes.columns, "rank")
     dealt = ranked.select("length", "number", "rank", (F.col("rank") % shards).alias("shard"))
 
@@ -102,7 +102,7 @@ def sequences(packed: DataFrame) -> DataFrame:
         .agg(parts.alias("parts"))
         .select(
             "sequence_id",
-            F.aggregate("parts.ids", F.lit(b""), lambda ids, more: F.concat(ids, more)).alias("ids"),
+            F.aggregate("parts.ids", F.lit(b""), lambda one, two: F.concat(one, two)).alias("ids"),
             F.col("parts.doc_id").alias("doc_ids"),
             F.col("parts.length").alias("lengths"),
         )

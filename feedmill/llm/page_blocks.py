@@ -66,7 +66,7 @@ class Page:
 
 
 def parse(markup: str) -> Page:
-    """Read any markup in one pass. Stray end tags are ignored and open elements end with the page."""
+    """Read any markup in one pass. Stray end tags are ignored; open elements end with the page."""
     reader, position = _Reader(), 0
     for found in _MARKUP.finditer(markup):
         if found.start() > position:

@@ -5,7 +5,7 @@ marks, one more for each step back. Passages are compared by their letters and d
 quote may be wrapped anew or cut down to some of its sentences.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedmill.functions.binding import with_computed
@@ -17,7 +17,8 @@ MIN_SENTENCE_CHARS = 24
 
 _MARKS = r"[ \t]*+>[> \t]*+"
 # A line such as "On Monday, Ann wrote:" that has only blank lines between it and a quote.
-_ATTRIBUTION = r"(?md)^.{0,200}(?:wrote|writes|schrieb[^:\n]{0,80}|a écrit|escribió) ?:\s*?\n(?=\s*+>)"
+_WROTE = r"(?:wrote|writes|schrieb[^:\n]{0,80}|a écrit|escribió) ?:"
+_ATTRIBUTION = rf"(?md)^.{{0,200}}{_WROTE}\s*?\n(?=\s*+>)"
 
 
 def linked(messages: DataFrame) -> DataFrame:
@@ -39,12 +40,13 @@ def linked(messages: DataFrame) -> DataFrame:
     parents = staged(_parents(_passages(messages)), "parents")
     links = parents.groupBy("parent").agg(F.min("number").alias("number"))
     own_lines = F.regexp_replace("text", f"(?md)^{_MARKS}.*$", "")
-    tidy = F.regexp_replace(own_lines, r"\n[ \t]*+\n\s*\n", "\n\n")
+    tidy = F.btrim(F.regexp_replace(own_lines, r"\n[ \t]*+\n\s*\n", "\n\n"), F.lit(" \t\n"))
     return (
-        messages.select("number", "message_id", "role", F.btrim(tidy, F.lit(" \t\n")).alias("content"))
+        messages.select("number", "message_id", "role", tidy.alias("content"))
         .join(parents, "number", "left")
         .join(_turns(staged(links, "first-replies")), "number", "left")
-        .withColumns({"conversation_id": F.coalesce("head", "number"), "turn": F.expr("nvl(turn, 0)")})
+        .withColumn("conversation_id", F.coalesce("head", "number"))
+        .fillna({"turn": 0})
         .select("number", "message_id", "role", "content", "parent", "conversation_id", "turn")
     )
 
@@ -52,8 +54,8 @@ def linked(messages: DataFrame) -> DataFrame:
 def conversations(messages: DataFrame, max_turns: int = 256) -> DataFrame:
     """The dialogues of ``linked`` as chat transcripts without quotes.
 
-    Returns ``conversation_id``, ``part``, ``n_messages`` and ``messages``, a list of ``message_id``,
-    ``role`` and ``content`` in reply order. A dialogue goes on in a new part after ``max_turns``.
+    Returns ``conversation_id``, ``part``, ``n_messages`` and ``messages``: each one's id, ``role``
+    and ``content``, in reply order. A dialogue goes on in a new part after ``max_turns``.
     """
     turns = F.sort_array(F.collect_list(F.struct("turn", "message_id", "role", "content")))
     return (
@@ -75,8 +77,8 @@ def _in_order(messages: DataFrame) -> DataFrame:
     rows = staged(rows.withColumn("row", F.monotonically_increasing_id()), "messages")
     ranks = numbered(rows.select(*order, "row"), [], [*order, "row"], "number")
     plain = F.regexp_replace("text", _ATTRIBUTION, "\n").alias("text")
-    rows = rows.select("row", "message_id", "role", plain).join(ranks.select("row", "number"), "row")
-    return staged(rows.drop("row"), "ordered-messages")
+    rows = rows.select("row", "message_id", "role", plain)
+    return staged(rows.join(ranks.select("row", "number"), "row").drop("row"), "ordered-messages")
 
 
 def _passages(messages: DataFrame) -> DataFrame:
@@ -108,7 +110,8 @@ def _parents(passages: DataFrame) -> DataFrame:
     original = F.when(F.col("level") == 0, F.col("number"))
 
     # Only the passage at the end of a slice can go on in the next ones.
-    ends = ranged.groupBy("slice").agg(F.max(F.struct("passage", original.alias("by"))).alias("end"))
+    last = F.max(F.struct("passage", original.alias("by")))
+    ends = ranged.groupBy("slice").agg(last.alias("end"))
     before = Window.orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
     carried = ends.select("slice", F.max("end").over(before).alias("carried"))
     so_far = Window.partitionBy("slice", "passage").orderBy(*order[1:])

@@ -27,7 +27,7 @@ PERIOD = 21
 COVER = (0, 1, 4, 14, 16)
 
 _PLACE = "doc_id bigint, variant int, start int"
-_RESULT = "text string, n_words bigint, n_removed bigint, spans array<struct<start: int, end: int>>"
+_RESULT = f"text string, n_words bigint, n_removed bigint, spans {lexer.SPANS}"
 
 
 def without_repeats(

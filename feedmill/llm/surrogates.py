@@ -173,9 +173,9 @@ def _like(symbol: Column, draw: Column, is_hex: Column) -> Column:
 
 def _exchanged_names(digest: str) -> Column:
     """A map that takes each given name to the next of its list in a keyed order."""
-    pairs = []
+    pairs, key = [], digest.encode()
     for names in entities.GIVEN_NAMES.values():
-        order = sorted(names, key=lambda name: hmac.digest(digest.encode(), name.encode(), "sha256"))
+        order = sorted(names, key=lambda name: hmac.digest(key, name.encode(), "sha256"))
         pairs += [f"{name}:{following}" for name, following in zip(order, [*order[1:], order[0]])]
     return F.str_to_map(F.lit(",".join(pairs).lower()))
 

@@ -176,7 +176,7 @@ def _typed(columns: Sequence, schema: pa.Schema) -> list[pa.Array]:
 
 def _slices(batches: Iterator[pa.RecordBatch], text: int, limit: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        sizes = np.asarray(pc.binary_length(batch[text]).fill_null(0), np.int64)
+        sizes = np.asarray(pc.binary_length(batch[text].cast(pa.large_binary())).fill_null(0))
         for first, end in _cuts(sizes, limit):
             yield batch.slice(first, end - first)
 

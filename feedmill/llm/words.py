@@ -11,6 +11,9 @@ import numpy as np
 WHITE_SPACE = b" \t\n\v\f\r"
 ASCII_NON_ALPHANUMERIC = bytes(code for code in range(128) if not chr(code).isalnum())
 
+# The type of a column of spans of word numbers, whose ends are excluded.
+SPANS = "array<struct<start: int, end: int>>"
+
 _GOLDEN_RATIO = np.uint64(0x9E3779B97F4A7C15)
 _LOW_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
 _LONG_WORD = 32

@@ -58,7 +58,8 @@ def test_each_rule_rejects_its_kind_of_junk_in_any_order(spark):
     }
     docs = documents(spark, junk.values())
     for rules in (RULES, RULES[::-1]):
-        found = rows_of(cascade.with_verdict(docs, as_steps(rules)), "doc_id", "rejected_by", "kept")
+        judged = cascade.with_verdict(docs, as_steps(rules))
+        found = rows_of(judged, "doc_id", "rejected_by", "kept")
         assert found == [(n, name, name is None) for n, name in enumerate(junk)]
 
 

@@ -1,7 +1,6 @@
 """The automaton marks exactly the words that a search for every window marks."""
 
 import math
-import random
 import re
 
 import pytest

@@ -62,7 +62,7 @@ def test_short_blocks_rise_with_their_neighbours():
 
 
 def test_references_white_space_and_inline_markup():
-    page = '<P title="a > b">Fish &amp;\n\t<b>ch</b>ips,&nbsp;&#8364;5 &lt;b&gt;<br>if 1 < 2.</span>'
+    page = '<P title="a > b">Fish &amp;\n\t<b>ch</b>ips,&nbsp;&#8364;5 &lt;b&gt;<br>if 1 < 2.</i>'
     assert main_text(page) == "Fish & chips, €5 <b> if 1 < 2."
 
 

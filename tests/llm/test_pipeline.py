@@ -25,7 +25,8 @@ def folder(spark, tmp_path):
 
 def test_each_stage_works_on_what_the_last_one_kept(spark, folder):
     rows = [(n, text, "en" if n else None, None, len(text or "")) for n, text in TEXTS]
-    docs = with_clashing_columns(frame(spark, DOCUMENTS, rows), "score", "kept", "n_replaced", "ids")
+    docs = frame(spark, DOCUMENTS, rows)
+    docs = with_clashing_columns(docs, "score", "kept", "n_replaced", "ids")
     *cleaning, (_, packing) = corpus_pipeline.STAGES
     columns, kept = docs.dtypes, []
     for name, stage in cleaning:
@@ -43,6 +44,11 @@ def test_each_stage_works_on_what_the_last_one_kept(spark, folder):
     assert not packed.where("length(ids) != 4 * length OR offset + length > 4096").count()
 
 
+def test_a_corpus_without_labels_keeps_its_texts(spark, folder):
+    docs = frame(spark, DOCUMENTS, [(1, CLEAN), (2, "1 2 3"), (3, None)])
+    assert rows_of(corpus_pipeline.keep_identified(spark, docs, folder), "doc_id") == [(1,)]
+
+
 def test_an_empty_corpus_gives_no_sequences(spark, folder):
     frame(spark, DOCUMENTS, []).write.parquet(f"{folder}/documents.parquet")
     assert not corpus_pipeline.run(spark, folder).count()

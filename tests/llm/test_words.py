@@ -23,7 +23,7 @@ def test_words_are_those_of_a_pattern(texts, lower):
 
 
 def test_every_byte_of_a_word_counts():
-    variants = {b"a" * at + b"b" + b"a" * (size - at) for size in range(50) for at in range(size + 1)}
+    variants = {b"a" * at + b"b" + b"a" * (n - at) for n in range(50) for at in range(n + 1)}
     assert len(set(lexer.split(list(variants)).hashes())) == len(variants)
 
 
