@@ -10,12 +10,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedmill.llm import bytenet
+from feedmill.llm.tables import staged
 from feedmill.llm.tasks import with_text_columns
 from feedmill.llm.words import numbered_within
-from feedmill.operators.ordering import first_rows
+from feedmill.operators.ordering import numbered
 
 UNDETERMINED = "und"
 
+_DRAWS = 1 << 62
 _IN_LETTER = np.array([bytes([code]).isalpha() or 127 < code < 255 for code in range(256)])
 
 
@@ -65,22 +67,29 @@ def fit(
     so the model does not depend on how the rows are partitioned. More than a dozen languages need
     more filters and steps. Without examples the model knows no language.
     """
-    draw = F.xxhash64("text", F.lit(seed))
-    start = F.pmod(draw, F.greatest(F.length("text") - excerpt_chars + 1, F.lit(1))).cast("int")
-    excerpts = labelled.where(F.isnotnull("lang") & F.col("text").rlike(r"\p{L}")).select(
-        "lang", draw.alias("draw"), F.substr("text", start + 1, F.lit(excerpt_chars)).alias("part")
+    labelled = labelled.select("lang", "text").where(F.isnotnull("lang"))
+    sizes = labelled.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(max_examples)
+    draw = F.pmod(F.xxhash64("text", F.lit(seed)), F.lit(_DRAWS))
+    start = (draw % F.greatest(F.length("text") - excerpt_chars + 1, F.lit(1))).cast("int")
+    # Thinning each language to twice its quota keeps a large one from gathering in one task.
+    excerpts = (
+        labelled.join(F.broadcast(sizes), "lang")
+        .where((draw / _DRAWS < 2 * per_language / F.col("count")) & F.col("text").rlike(r"\p{L}"))
+        .select("lang", draw, F.substr("text", start + 1, F.lit(excerpt_chars)))
+        .toDF("lang", "draw", "part")
+        .distinct()
     )
-    sample = first_rows(excerpts, ["lang"], ["draw"], per_language, "turn")
-    sample = sample.orderBy("turn", "lang").limit(max_examples)
-    examples: dict[str, dict[bytes, None]] = {}
+    sample = numbered(staged(excerpts, "excerpts"), ["lang"], ["draw"], "turn")
+    sample = sample.where(F.col("turn") <= per_language).orderBy("turn", "lang").limit(max_examples)
+    examples: dict[str, list[bytes]] = {}
     for language, part in sample.select("lang", F.col("part").cast("binary")).collect():
-        examples.setdefault(language, {})[bytes(part).lower()] = None
+        examples.setdefault(language, []).append(bytes(part).lower())
 
     languages = tuple(sorted(examples))
     random = np.random.default_rng(seed)
     net = bytenet.ByteNet.untrained(widths, filters_per_width, len(languages), random)
     if languages:
-        bytenet.train(net, [list(examples[name]) for name in languages], window, steps, random)
+        bytenet.train(net, [examples[name] for name in languages], window, steps, random)
     return LanguageModel(languages, net, window)
 
 
