@@ -141,7 +141,8 @@ def stamped(rows: DataFrame, batch_id: int) -> DataFrame:
 @contextmanager
 def held(rows: DataFrame) -> Iterator[DataFrame]:
     """Compute a batch once for several uses, and release it afterwards."""
-    rows = rows.persist()
+    # Spark fails to cache a batch that carries the sort order of its stream; a generator drops it.
+    rows = rows.selectExpr("inline(array(struct(*)))").persist()
     try:
         rows.count()
         yield rows
