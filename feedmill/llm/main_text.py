@@ -6,8 +6,9 @@ are fused into one score per path, scores are smoothed over neighbouring paths s
 lists rise with the paragraphs around them, and a threshold selects the content.
 """
 
+import operator
 import re
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -24,8 +25,7 @@ FURNITURE_NAMES = frozenset("""
     reply responses share sharing sidebar social sponsor sponsored subscribe teaser widget
     """.split())
 
-# How much a path still counts for each marked element on it, and away from the article's landmarks.
-FURNITURE_WEIGHT = 1e-3
+# How much a path still counts away from the article's landmarks.
 OUTSIDE_WEIGHT = 0.1
 
 # How much of a path's score reaches the paths one element further out.
@@ -55,21 +55,25 @@ def with_main_text(
 def main_text(markup: str, threshold: float = 0.5) -> str:
     """The article of one page."""
     page = parse(markup)
-    marks = _furniture_marks(page)
     ratios, link_shares = _fused_ratios(page)
-    scores = ratios * FURNITURE_WEIGHT**marks * _closeness_to_landmarks(page, ratios, marks)
-    best = scores.argmax()
-    if not scores[best] or (marks[best] and not _may_be_wrapped_article(page, best)):
+    eligible = ~_is_furniture(page)
+    eligible &= ~_trailing_lists(page, ratios * eligible)
+    scores = ratios * eligible * _closeness_to_landmarks(page, ratios * eligible)
+    if not scores.any():
         return ""
-    # What is marked more often than the best path is furniture inside or beside the article.
-    is_content = (_smoothed(page, scores) >= threshold * scores[best]) & (marks <= marks[best])
-    is_content &= (link_shares < 0.6) | (scores == scores[best])
+    is_content = (_smoothed(page, scores) >= threshold * scores.max()) & eligible
+    is_content &= (link_shares < 0.6) | (scores == scores.max())
     chosen = [number for number, block in enumerate(page.blocks) if is_content[block.path]]
 
     # The title often stands just outside the article's container, or is a link.
-    is_title = _has_tag(page, {"h1"}) & (marks <= marks[best])
-    if not (is_title & is_content).any():
-        chosen[:0] = [n for n in range(chosen[0]) if is_title[page.blocks[n].path]][-1:]
+    if not (_has_tag(page, {"h1"}) & is_content).any():
+        titles = [
+            number
+            for number, block in enumerate(page.blocks[: chosen[0]])
+            if page.paths[block.path].tag in (HEADINGS if number + 1 == chosen[0] else {"h1"})
+            and eligible[block.path]
+        ]
+        chosen = [*titles[-1:], *chosen]
     return "\n\n".join(page.blocks[number].text for number in chosen)
 
 
@@ -96,12 +100,12 @@ def _fused_ratios(page: Page) -> tuple[np.ndarray, np.ndarray]:
 
 def _smoothed(page: Page, scores: np.ndarray) -> np.ndarray:
     """Spread each score undiminished inside its path's container, and ever more weakly beyond."""
-    around = scores.copy()
+    around, in_article = scores.copy(), _on_path(page, _has_tag(page, {"article"})) > 0
     for path in reversed(range(1, len(scores))):
         parent, tag, _ = page.paths[path]
         # Divisions may stand for paragraphs, or wrap them one by one.
         is_paragraph = page.is_single[path] and (scores[path] > 0 or page.elements[path] > 1)
-        is_text = tag in TEXT_TAGS or (tag == "div" and is_paragraph)
+        is_text = tag in TEXT_TAGS or (tag == "div" and (is_paragraph or in_article[path]))
         is_text &= parent > 0 or tag not in ("div", "section")
         around[parent] = max(around[parent], around[path] * (1 if is_text else SMOOTHING))
     for path, (parent, tag, _) in enumerate(page.paths[1:], 1):
@@ -114,8 +118,8 @@ def _smoothed(page: Page, scores: np.ndarray) -> np.ndarray:
     return np.maximum(around, scores)
 
 
-def _furniture_marks(page: Page) -> np.ndarray:
-    """How many elements of each path are marked as not being the article."""
+def _is_furniture(page: Page) -> np.ndarray:
+    """Which paths lead through an element that is marked as not being the article."""
     in_article = _on_path(page, _has_tag(page, {"article", "main"})) > 0
 
     def is_marked(step: Step, inside: bool) -> bool:
@@ -124,25 +128,51 @@ def _furniture_marks(page: Page) -> np.ndarray:
         is_header = step.tag == "header" or "header" in step.names
         return is_header and not inside and step.names.isdisjoint(("article", "entry", "post"))
 
-    return _on_path(page, np.array([*map(is_marked, page.paths, in_article)]))
+    # Whole pages are put in a form, or in a division called "with-sidebar".
+    chars = np.zeros(len(page.paths))
+    for block in page.blocks:
+        chars[block.path] += len(block.text) - block.link_chars
+    has_landmark = _below(page, _has_tag(page, {"h1", "main"}), max)
+    is_wrapper = has_landmark & (2 * _below(page, chars) > chars.sum())
+    return _on_path(page, np.array([*map(is_marked, page.paths, in_article)]) & ~is_wrapper) > 0
+
+
+def _trailing_lists(page: Page, scores: np.ndarray) -> np.ndarray:
+    """Which paths lie in a list of like elements that begins after a good run of paragraphs.
+
+    That is the build of reader comments and teasers, whatever the page calls them.
+    """
+    has_paragraphs = {step.parent for step in page.paths if step.tag == "p"}
+
+    def is_entry(path: int, step: Step) -> bool:
+        holders = ("article", "div") if page.is_single[path] else ("article", "div", "li")
+        is_repeated = page.elements[path] >= 2 * page.elements[step.parent]
+        return step.tag in holders and is_repeated and step.parent not in has_paragraphs
+
+    listed = _on_path(page, np.array([is_entry(*one) for one in enumerate(page.paths)])) > 0
+    is_prose = _has_tag(page, {"p"}) & ~listed & (scores >= 0.2 * scores.max())
+    trailing, seen = listed.copy(), set()
+    for block in page.blocks:
+        if is_prose[block.path] and block.path in seen:
+            return trailing
+        seen.add(block.path)
+        trailing[block.path] = False
+    return np.zeros_like(listed)
 
 
-def _closeness_to_landmarks(page: Page, ratios: np.ndarray, marks: np.ndarray) -> np.ndarray:
+def _closeness_to_landmarks(page: Page, ratios: np.ndarray) -> np.ndarray:
     """Weights that favour the main element, the article, and the prose nearest to the title.
 
     They tell an article from unmarked reader comments, which may well have more text.
     """
-    usable = (ratios > 0) & (marks == marks[ratios > 0].min(initial=len(marks)))
-    weights = np.ones(len(ratios))
+    usable, weights = ratios > 0, np.ones(len(ratios))
     for tag in ("main", "article"):
         inside = _on_path(page, _has_tag(page, {tag})) == 1
         if (inside & usable).any():
             weights[~inside] *= OUTSIDE_WEIGHT
 
-    prose = ratios * weights * (usable & ~_has_tag(page, HEADINGS))
-    below = prose.copy()
-    for path in reversed(range(1, len(below))):
-        below[page.paths[path].parent] = max(below[page.paths[path].parent], below[path])
+    prose = ratios * weights * ~_has_tag(page, HEADINGS)
+    below = _below(page, prose, max)
     titles = np.flatnonzero(_has_tag(page, {"h1"}) & usable)
     if len(titles) == 1:
         around_title = titles[0]
@@ -152,13 +182,6 @@ def _closeness_to_landmarks(page: Page, ratios: np.ndarray, marks: np.ndarray) -
     return weights
 
 
-def _may_be_wrapped_article(page: Page, path: int) -> bool:
-    """Whole pages are put in forms and in divisions "with-sidebar", but never in a footer."""
-    at_landmark = _on_path(page, _has_tag(page, {"article", "main", "h1"}))
-    has_article = any(at_landmark[block.path] for block in page.blocks)
-    return has_article and not _on_path(page, _has_tag(page, FURNITURE_TAGS - {"form"}))[path]
-
-
 def _has_tag(page: Page, tags: set[str] | frozenset[str]) -> np.ndarray:
     return np.array([step.tag in tags for step in page.paths])
 
@@ -169,3 +192,12 @@ def _on_path(page: Page, flags: np.ndarray) -> np.ndarray:
     for path, step in enumerate(page.paths[1:], 1):
         counts[path] += counts[step.parent]
     return np.array(counts)
+
+
+def _below(page: Page, values: np.ndarray, combine: Callable = operator.add) -> np.ndarray:
+    """For each path, its value combined with those of all longer paths that begin with it."""
+    totals = values.tolist()
+    for path in reversed(range(1, len(totals))):
+        parent = page.paths[path].parent
+        totals[parent] = combine(totals[parent], totals[path])
+    return np.array(totals)

@@ -56,7 +56,7 @@ class Page:
     """Paths are numbered by their place in ``paths``, where a parent comes before its children.
 
     For each path, ``elements`` counts the elements at its end, and ``is_single`` tells whether each
-    of them holds just one block.
+    of them holds at most one block.
     """
 
     paths: list[Step]
@@ -82,7 +82,7 @@ def parse(markup: str) -> Page:
 
 
 def _by_path(elements: list[Step], blocks: list[Block]) -> Page:
-    """Let siblings share a path if they are named alike and, as layout, also built alike."""
+    """Let siblings share a path if they are named alike or, as unnamed layout, built alike."""
     held = Counter(block.path for block in blocks)
     parts: list[set[str]] = [set() for _ in elements]
     for number in reversed(range(1, len(elements))):
@@ -94,12 +94,13 @@ def _by_path(elements: list[Step], blocks: list[Block]) -> Page:
     path_of: list[int] = []
     for number, (parent, tag, names) in enumerate(elements):
         step = Step(path_of[parent] if number else -1, tag, names)
-        build = () if tag in TEXT_TAGS else frozenset(parts[number])
-        path_of.append(numbers.setdefault((step, held[number] == 1, build), len(numbers)))
+        build = None if names or tag in TEXT_TAGS else (held[number] == 1, *sorted(parts[number]))
+        path_of.append(numbers.setdefault((step, build), len(numbers)))
+    holding_more = {path for number, path in enumerate(path_of) if held[number] > 1}
     return Page(
-        [step for step, _, _ in numbers],
+        [step for step, _ in numbers],
         list(Counter(path_of).values()),
-        [is_single for _, is_single, _ in numbers],
+        [path not in holding_more for path in numbers.values()],
         [block._replace(path=path_of[block.path]) for block in blocks],
     )
 

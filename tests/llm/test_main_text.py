@@ -6,6 +6,7 @@ from hypothesis import strategies as st
 
 from feedmill.llm.main_text import main_text, with_main_text
 from tests.llm.corpus import with_clashing_columns
+from tests.llm.layouts import Builder
 from tests.support import frame, rows_of
 
 ONE = "The river rose overnight, and by morning the lower town was under water. Nobody was hurt."
@@ -42,8 +43,13 @@ PAGES = {
         </section><section><h2>The dam</h2><p>{TWO}</section>{MENU}</article>""",
     "wrapped paragraphs": f"""<div class="x">{MENU}</div><div class="y"><h1>Flood</h1>
         <div class="w"><p>{ONE}</p></div><h2>The dam</h2><div class="w"><p>{TWO}</p></div></div>""",
-    "misleading wrappers": f"""<form><div class="with-sidebar"><div class="story">{BODY}</div>
-        <div class="sidebar">{CHATTER * 4}</div></div></form>""",
+    "misleading wrappers": f"""<div>All the news.</div><form><div class="with-sidebar">
+        <div class="story">{BODY}</div><div class="sidebar">{CHATTER * 4}</div></div></form>""",
+    "long sidebar": f"<main>{BODY}<aside>{CHATTER * 20}</aside></main>",
+    "named parts": f"""<div><h1>Flood</h1><div class="part"><p>{ONE}</div><div class="x">Buy!</div>
+        <div class="part"><h2>The dam</h2><p>{TWO}</div></div>""",
+    "unnamed parts": f"""<article><div><h1>Flood</h1><p>{ONE}</div><div><h2>The dam</h2></div>
+        <div><p>{TWO}</div></article>""",
     "hidden parts": f"""<title>Flood, again.</title><script>let end = "</p><p>Hi, all.";</script>
         <article>{BODY}<!-- <p>{ONE}</p> --><p hidden>Not shown.</p><style>p {{}}</style>
         <div style="display: none">{CHATTER}</div><svg/></article>""",
@@ -55,6 +61,13 @@ def test_the_article_and_nothing_else(build):
     assert main_text(f"<!DOCTYPE html><html><body>{PAGES[build]}") == ARTICLE
 
 
+@pytest.mark.parametrize("naming", ["tags", "classes", "noise", "none"])
+def test_random_layouts(naming):
+    builder = Builder(7)
+    pages = [builder.page(naming) for _ in range(200)]
+    assert sum(main_text(page) == "\n\n".join(blocks) for page, blocks in pages) >= 190
+
+
 def test_short_blocks_rise_with_their_neighbours():
     page = f"""<nav>{MENU}</nav><div class="story"><p>{ONE}<ul><li>Sand<li>Bags</ul>
         <blockquote><p>Wet</p></blockquote><table><tr><td>3 m</table><p>See <a href="/">this</a>"""
