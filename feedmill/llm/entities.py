@@ -120,7 +120,7 @@ _SPELLED = (
         "secret",
         lead=r"(?i:password|passwd|pwd|secret|token|(?:api|access|secret)[_-]?key)"
         r"""["']? ?[=:] ?["']?""",
-        value=r"""(?=[^\s"']{0,512}\d|(?<=["'=]))[!#-&(-+\--:<-~]{5,512}[0-9A-Za-z=!]""",
+        value=r"""(?=[^\s"']{0,512}\d|(?<=["'=]))[!#-&(-+\--:<-~]{5,4096}[0-9A-Za-z=!]""",
         exact_case=True,
     ),
     Kind("secret", lead="AKIA|ASIA", value="[0-9A-Z]{16}", exact_case=True),
