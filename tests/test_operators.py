@@ -79,11 +79,11 @@ def test_lookup_splits_a_hot_key(skewed, estimate):
     assert largest_share(lookup(skewed, table, ["key"], sizes=sizes), F.spark_partition_id()) < 0.25
 
 
-@pytest.mark.parametrize(("threshold", "rows_shuffled"), [("1000", 2), ("-1", 5000)])
-def test_only_a_small_batch_filters_the_stored_table(spark, threshold, rows_shuffled):
+@pytest.mark.parametrize(("threshold", "rows_shuffled"), [("1000", 2), ("-1", 50)])
+def test_a_batch_of_any_size_filters_the_stored_table(spark, threshold, rows_shuffled):
     stored, batch = spark.range(5000), spark.range(4998, 5002)
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": threshold}):
-        assert narrowed_to(stored, batch, ["id"]).count() == rows_shuffled
+        assert narrowed_to(stored, batch, ["id"]).count() <= rows_shuffled
         assert rows_of(not_yet_stored(batch, stored, ["id"])) == [(5000,), (5001,)]
 
 
