@@ -5,8 +5,9 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
 from numpy.lib.stride_tricks import sliding_window_view
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedmill.llm import bytenet
@@ -48,6 +49,19 @@ class LanguageModel:
         shares = votes.max(axis=1) / np.maximum(votes.sum(axis=1), np.finfo(float).tiny)
         return names.tolist(), shares.round(6) * lettered
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write the model to a new folder, as one row of Parquet."""
+        arrays = [{"shape": one.shape, "values": one.ravel()} for one in self.net.parameters]
+        row = {"languages": [self.languages], "window": [self.window], "arrays": [arrays]}
+        spark.createDataFrame(pa.table(row)).write.parquet(path)
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "LanguageModel":
+        """Read what ``save`` wrote."""
+        languages, window, arrays = spark.read.parquet(path).first()
+        *filters, weights, bias = (np.float32(one.values).reshape(one.shape) for one in arrays)
+        return cls(tuple(languages), bytenet.ByteNet(filters, weights, bias), window)
+
 
 def fit(
     labelled: DataFrame,

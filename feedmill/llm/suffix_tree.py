@@ -21,7 +21,7 @@ from functools import reduce
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedmill.llm import words as lexer
@@ -65,6 +65,25 @@ class SuffixTree:
     vocabulary: int
     pseudo_count: float
 
+    def save(self, path: str) -> None:
+        """Write the counts and the tree to a new folder, as Parquet."""
+        self.counts.write.parquet(f"{path}/counts")
+        levels = [
+            vars(one) | {"contexts": one.contexts.ordered.view(np.int64)} for one in self.levels
+        ]
+        row = pa.Table.from_pylist([vars(self) | {"levels": levels, "counts": None}]).drop("counts")
+        self.counts.sparkSession.createDataFrame(row).write.parquet(f"{path}/tree")
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "SuffixTree":
+        """Read what ``save`` wrote."""
+        saved, *totals = spark.read.parquet(f"{path}/tree").first()
+        levels = [
+            Level(lexer.HashIndex(np.int64(contexts).view(np.uint64)), *map(np.array, factors))
+            for contexts, *factors in saved
+        ]
+        return cls(levels, spark.read.parquet(f"{path}/counts"), *totals)
+
 
 def fit(
     docs: DataFrame,

@@ -80,6 +80,12 @@ def test_training_does_not_depend_on_partitions(labelled, model):
     assert all(map(np.array_equal, again.net.parameters, model.net.parameters))
 
 
+def test_a_saved_model_predicts_alike(spark, model, tmp_path):
+    model.save(spark, f"{tmp_path}/model")
+    loaded = language.LanguageModel.load(spark, f"{tmp_path}/model")
+    assert loaded.predict([b"takmir rim"]) == model.predict([b"takmir rim"])
+
+
 def test_without_labels_every_text_is_undetermined(spark):
     model = language.fit(frame(spark, LABELLED, [("some text", None)]))
     result = language.with_language(documents(spark, ["some text"]), model)

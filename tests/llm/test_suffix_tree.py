@@ -109,6 +109,13 @@ def test_longer_contexts_tell_phrases_apart(spark, tree):
     assert right > base + 3 and wrong < right - 3
 
 
+def test_a_saved_tree_scores_alike(spark, tree, tmp_path):
+    tree.save(f"{tmp_path}/tree")
+    loaded = suffix_tree.SuffixTree.load(spark, f"{tmp_path}/tree")
+    docs = documents(spark, [phrases(999)])
+    assert rows_of(suffix_tree.scored(docs, loaded)) == rows_of(suffix_tree.scored(docs, tree))
+
+
 def test_independent_words_retain_next_to_no_context(spark):
     docs = documents(spark, [" ".join(prose(seed, 2000, vocabulary=20)) for seed in range(10)])
     assert sum(len(level.rest) for level in suffix_tree.fit(docs, max_depth=2).levels) < 10
