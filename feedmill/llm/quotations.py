@@ -5,10 +5,10 @@ marks, one more for each step back. Passages are compared by their letters and d
 quote may be wrapped anew or cut down to some of its sentences.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from feedmill.functions.binding import with_computed
+from feedmill.functions.binding import bind, with_computed
 from feedmill.llm.tables import staged, staged_and_counted
 from feedmill.operators.ordering import numbered
 
@@ -19,6 +19,8 @@ _MARKS = r"[ \t]*+>[> \t]*+"
 # A line such as "On Monday, Ann wrote:" that has only blank lines between it and a quote.
 _WROTE = r"(?:wrote|writes|schrieb[^:\n]{0,80}|a écrit|escribió) ?:"
 _ATTRIBUTION = rf"(?md)^.{{0,200}}{_WROTE}\s*?\n(?=\s*+>)"
+# Lines with the same marks and some text; the group repeats without using the stack.
+_PARAGRAPH = rf"(?md)^((?:{_MARKS})?+)[ \t]*+\S.*+(?:\n\1[ \t]*+[^\s>].*+)*+"
 
 
 def linked(messages: DataFrame) -> DataFrame:
@@ -36,17 +38,19 @@ def linked(messages: DataFrame) -> DataFrame:
     times are ordered by id, nulls first. A null text is empty. Texts and threads may be of any
     length, and no rows give no rows.
     """
-    messages = _in_order(messages)
-    parents = staged(_parents(_passages(messages)), "parents")
+    parsed = staged(_parsed(messages), "messages")
+    order = ["sent_at", "message_id", "content_hash", "row"]
+    ranks = numbered(parsed.select(*order), [], order, "number")
+    ranks = staged(ranks.select("row", "number"), "message-ranks")
+    passages = parsed.join(ranks, "row").select("number", F.inline("passages"))
+    parents = staged(_parents(passages), "parents")
     links = parents.groupBy("parent").agg(F.min("number").alias("number"))
-    own_lines = F.regexp_replace("text", f"(?md)^{_MARKS}.*$", "")
-    tidy = F.btrim(F.regexp_replace(own_lines, r"\n[ \t]*+\n\s*\n", "\n\n"), F.lit(" \t\n"))
     return (
-        messages.select("number", "message_id", "role", tidy.alias("content"))
-        .join(parents, "number", "left")
+        ranks.join(parents, "number", "left")
         .join(_turns(staged(links, "first-replies")), "number", "left")
         .withColumn("conversation_id", F.coalesce("head", "number"))
         .fillna({"turn": 0})
+        .join(parsed, "row")
         .select("number", "message_id", "role", "content", "parent", "conversation_id", "turn")
     )
 
@@ -68,39 +72,46 @@ def conversations(messages: DataFrame, max_turns: int = 256) -> DataFrame:
     )
 
 
-def _in_order(messages: DataFrame) -> DataFrame:
-    """The messages numbered by time, without attribution lines."""
+def _parsed(messages: DataFrame) -> DataFrame:
+    """Each message's own words and its ``passages``. The quotes themselves go no further."""
     text = F.replace(F.coalesce("text", F.lit("")), F.lit("\r\n"), F.lit("\n"))
     rows = messages.select("message_id", "sent_at", "role", text.alias("text"))
-    order = ["sent_at", "message_id", "content_hash"]
-    rows = rows.withColumn("content_hash", F.xxhash64("role", "text"))
-    rows = staged(rows.withColumn("row", F.monotonically_increasing_id()), "messages")
-    ranks = numbered(rows.select(*order, "row"), [], [*order, "row"], "number")
-    plain = F.regexp_replace("text", _ATTRIBUTION, "\n").alias("text")
-    rows = rows.select("row", "message_id", "role", plain)
-    return staged(rows.join(ranks.select("row", "number"), "row").drop("row"), "ordered-messages")
-
-
-def _passages(messages: DataFrame) -> DataFrame:
-    """The ``level`` of quoting, ``passage`` hash and ``weight`` of each paragraph and sentence."""
-    # Lines with the same marks and some text; the group repeats without using the stack.
-    paragraph = rf"(?md)^((?:{_MARKS})?+)[ \t]*+\S.*+(?:\n\1[ \t]*+[^\s>].*+)*+"
-    blocks = messages.select(
-        "number", F.explode(F.regexp_extract_all("text", F.lit(paragraph), 0)).alias("block")
-    )
-    level = F.regexp_count(F.regexp_extract("block", f"^{_MARKS}", 0), F.lit(">"))
-    # Removing everything else also removes the marks and the line breaks.
-    bare = F.regexp_replace(F.lower("block"), r"[^\p{L}\p{N}.!?。！？]+", "")
-    blocks = with_computed(blocks, {"level": level, "sentences": F.split(bare, "[.!?。！？]+")})
-    long_enough = F.filter("sentences", lambda sentence: F.length(sentence) >= MIN_SENTENCE_CHARS)
-    passages = F.array_union(F.array(F.concat_ws("", "sentences")), long_enough)
-    return (
-        blocks.select("number", "level", F.explode(passages).alias("words"))
-        .where("words != ''")
-        .selectExpr("xxhash64(words) AS passage", "number", "level", "length(words) AS weight")
+    rows = with_computed(rows, {"plain": F.regexp_replace("text", _ATTRIBUTION, "\n")})
+    own_lines = F.regexp_replace("plain", rf"(?md)^{_MARKS}.*+(?:\n{_MARKS}.*+)*+", "")
+    content = F.btrim(F.regexp_replace(own_lines, r"\n[ \t]*+\n\s*\n", "\n\n"), F.lit(" \t\n"))
+    paragraphs = F.regexp_extract_all("plain", F.lit(_PARAGRAPH), 0)
+    return rows.select(
+        "message_id",
+        "sent_at",
+        "role",
+        content.alias("content"),
+        F.flatten(F.transform(paragraphs, _passages)).alias("passages"),
+        F.xxhash64("role", "plain").alias("content_hash"),
+        F.monotonically_increasing_id().alias("row"),
     )
 
 
+def _passages(paragraph: Column) -> Column:
+    """The ``passage`` hash, ``level`` of quoting and ``weight`` of it and of its long sentences."""
+    level = F.regexp_count(F.regexp_extract(paragraph, f"^{_MARKS}", 0), F.lit(">"))
+    # This also removes the marks and line breaks. Spaces are so many that they go faster alone.
+    squeezed = F.lower(F.replace(paragraph, F.lit(" ")))
+    bare = F.regexp_replace(squeezed, r"[^a-z\p{L}\p{N}.!?。！？]+", "")
+
+    def described(known: Column) -> Column:
+        def passage(words: Column) -> Column:
+            values = F.struct(F.xxhash64(words), known["level"], F.length(words))
+            return values.cast("struct<passage: bigint, level: int, weight: int>")
+
+        sentences = known["sentences"]
+        long_enough = F.filter(sentences, lambda one: F.length(one) >= MIN_SENTENCE_CHARS)
+        distinct = F.array_union(F.array(F.concat_ws("", sentences)), long_enough)
+        return F.transform(F.array_remove(distinct, ""), passage)
+
+    sentences = F.regexp_extract_all(bare, F.lit("[^.!?。！？]++"), 0)
+    return bind(F.struct(level.alias("level"), sentences.alias("sentences")), described)
+
+
 def _parents(passages: DataFrame) -> DataFrame:
     """Join each quote to its latest original in slices of the sorted passages, however common."""
     # A message's quotes sort before its own words, so that it never answers itself.
