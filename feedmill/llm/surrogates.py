@@ -18,7 +18,7 @@ from feedmill.functions.binding import bind, with_computed
 from feedmill.llm import entities
 from feedmill.llm.entities import KINDS
 from feedmill.llm.tables import staged, staged_and_counted
-from feedmill.operators.sieve import sieved
+from feedmill.operators.sieve import may_be_among, sieved
 
 # A character is replaced by one from the first of these alphabets that has it, in the same case.
 ALPHABETS = (
@@ -61,7 +61,7 @@ def with_surrogates(docs: DataFrame, key: str | None = None) -> DataFrame:
 
     The same ``key`` gives the same surrogates in another corpus, but for collisions. It shows in
     query plans only as a digest, which must be guarded like the key. Without a key one is derived
-    from all entities of the corpus.
+    from all entities of the corpus. ``docs`` is read twice, and must give the same rows each time.
 
     All rows and other columns are kept. Texts of any length are searched whole; null, empty and
     clean ones stay as they are, and repeated rows get equal texts. Of two entities that draw the
@@ -101,16 +101,18 @@ def assign(found: DataFrame, key: str | None = None) -> DataFrame:
 
 
 def _replaced(docs: DataFrame, key: str | None) -> DataFrame:
-    """Only the rows with a mention are shuffled."""
+    """Only the rows with a mention are staged and shuffled; the others are read again."""
     text = F.col("row.text")
-    rows = docs.select(F.struct("*").alias("row"))
-    rows = with_computed(rows, {"pattern": entities.mention_pattern(text)})
+    pattern = entities.mention_pattern(text)
+    everything = docs.select(F.struct("*").alias("row"))
+    rows = with_computed(everything, {"pattern": pattern})
     rows = with_computed(rows, {"mentions": F.regexp_extract_all(text, F.col("pattern"), 0)})
-    rows = rows.withColumns({
-        "number": F.monotonically_increasing_id(),
-        "pattern": F.when(F.array_size("mentions") > 0, F.col("pattern")),
-    })
-    rows = staged(rows, "searched-documents")
+    rows = rows.where(F.array_size("mentions") > 0)
+    rows = rows.withColumn("number", F.monotonically_increasing_id())
+    rows, count = staged_and_counted(rows, "documents-with-mentions")
+    # A Bloom filter of their texts spares nearly all clean ones a second search.
+    has_mention = F.when(may_be_among(rows, ["row.text"], count), F.regexp_like(text, pattern))
+    clean = everything.where(~has_mention.eqNullSafe(True))
 
     mentions = rows.selectExpr("number", "posexplode(mentions) AS (place, mention)")
     mentions = with_computed(mentions, {"parsed": entities.parsed(F.col("mention"))})
@@ -128,9 +130,9 @@ def _replaced(docs: DataFrame, key: str | None) -> DataFrame:
 
     between = F.split(text, F.col("pattern"))
     woven = F.zip_with(between, "edits.written", lambda plain, new: F.concat_ws("", plain, new))
-    changed = rows.where("pattern IS NOT NULL").join(edits, "number")
+    changed = rows.join(edits, "number")
     changed = changed.select(F.col("row").withField("text", F.array_join(woven, "")), "n_replaced")
-    return rows.where("pattern IS NULL").selectExpr("row", "0L AS n_replaced").union(changed)
+    return clean.selectExpr("row", "0L AS n_replaced").union(changed)
 
 
 def _drawn(digest: str, attempt: int) -> Column:
