@@ -24,6 +24,7 @@ from feedmill.llm import hyperminhash as sketching
 from feedmill.llm.tables import identified, joined_by_document, staged, staged_and_counted, variant
 from feedmill.llm.tasks import as_bytes, as_lists, rows_from_groups, with_text_columns
 from feedmill.operators.lookup import every_lane, lane_of
+from feedmill.operators.sieve import sieved
 
 # A block holds about this many sets, or fewer if they have more shingles than this together.
 BLOCK_SETS = 128
@@ -62,7 +63,9 @@ def duplicate_groups(
     neighbours = staged(_neighbourhoods(nodes), "neighbourhoods")
 
     wanted = nodes.join(neighbours, "node", "left_semi").select("doc_id", "variant", "node")
-    texts = joined_by_document(identified(docs), wanted, "inner")
+    wanted = staged(wanted, "wanted-documents")
+    texts = sieved(identified(docs), wanted, ["doc_id", "variant"])
+    texts = joined_by_document(texts, wanted, "inner")
     sets = with_text_columns(texts, matcher.sets, "shingles binary, sketch binary", keep=["node"])
     sets = staged(sets.dropDuplicates(["node"]), "shingle-sets")
 
