@@ -14,8 +14,8 @@ from tokenizers import Tokenizer
 from feedmill.llm import words as lexer
 from feedmill.llm.tasks import rows_from_texts
 
-# A worker forgets its words when it holds this many ids for them, about 100 MB in all.
-REMEMBERED_IDS = 12_000_000
+# A worker forgets its words when it holds this many ids for them, about 50 MB in all.
+REMEMBERED_IDS = 6_000_000
 
 _WORDS_PER_CALL = 512
 _PIECE = "doc_id bigint, piece int, start bigint, length bigint, ids binary"
@@ -53,7 +53,7 @@ def pieces(
         return [doc_ids.take(owners), numbers, numbers * max_tokens, lengths, parts]
 
     source = docs.select("text", F.col("doc_id").cast("bigint"))
-    return rows_from_texts(source, cut, _PIECE, slice_bytes=4 << 20)
+    return rows_from_texts(source, cut, _PIECE, slice_bytes=2 << 20)
 
 
 class _Encoder:
