@@ -184,6 +184,7 @@ COMPLETION_LOG = TableSpec(
     COMPLETION_FIELDS,
     key=tuple(COMPLETION_FIELDS),
     required=tuple(COMPLETION_FIELDS),
+    partition_by={"info_type": "info_type"},
 )
 
 # ``source_id`` is a capture id or a file's path; ``position`` is the record's number in it, or 0

@@ -1,6 +1,7 @@
 """The few file operations that Spark's readers and writers lack, on any Hadoop file system."""
 
 import re
+from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
@@ -33,6 +34,12 @@ def folder_depth(spark: SparkSession, path: str) -> int:
     return status.getPath().depth() - status.isFile()
 
 
+def partition_folder(spark: SparkSession, values: Mapping[str, str | None]) -> str:
+    """The relative path that Spark's writers give to the partition with these values."""
+    naming = spark._jvm.org.apache.spark.sql.catalyst.catalog.ExternalCatalogUtils
+    return "/".join(naming.getPartitionPathString(name, value) for name, value in values.items())
+
+
 def touch(spark: SparkSession, path: str) -> None:
     """Create an empty file; fail if it exists."""
     system, located = _locate(spark, path)

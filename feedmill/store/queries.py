@@ -13,7 +13,7 @@ from feedmill.backfill.layouts import LAYOUTS
 from feedmill.backfill.load import load_files
 from feedmill.functions.times import day_of
 from feedmill.plans.parameters import DEFAULT_PERIOD, BoardPeriod
-from feedmill.schemas import INPUT_TABLES, TableSpec
+from feedmill.schemas import INPUT_TABLES, LEADERBOARD, TableSpec
 from feedmill.session import side_by_side
 from feedmill.sources.database import configured_database
 from feedmill.sources.dataset import Dataset
@@ -49,7 +49,8 @@ def board_date_update(
     right: BoardPeriod = CORRECTED_PERIOD,
 ) -> DataFrame:
     """Correct one period's date in a written copy of the leaderboard; return the whole copy."""
-    table = Table(spark, scratch_path(spark, "ranks"), INPUT_TABLES["stored_ranks"])
+    path, columns = scratch_path(spark, "ranks"), INPUT_TABLES["stored_ranks"]
+    table = Table(spark, path, columns, partition_by=LEADERBOARD.partition_by)
     table.replace(Dataset(spark, data_dir)["stored_ranks"])
     return maintenance.move_period(table, wrong, right)
 

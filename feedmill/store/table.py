@@ -1,15 +1,18 @@
 """A folder of Parquet batches that readers see either whole or not at all.
 
 Every write goes to a new ``batch=<number>-<kind>-<token>`` folder, which counts once it holds a
-marker file. The table is its newest ``whole`` batch plus the ``added`` batches after it. A job that
-stops halfway leaves an unmarked folder that nobody reads, and no write changes or removes a file.
-Appends may run at the same time; a replacement must be the table's only writer.
+marker file. The table is its newest ``whole`` batch plus the batches after it, where the partitions
+of a ``patch`` batch take the place of their earlier folders. A job that stops halfway leaves an
+unmarked folder that nobody reads, and no write changes or removes a file. Appends may run at the
+same time; a replacement or an update must be the table's only writer.
 """
 
 import uuid
 from collections.abc import Callable, Mapping, Sequence
+from functools import reduce
+from operator import and_, or_
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from feedmill.schemas import Columns, ddl
@@ -18,7 +21,7 @@ from feedmill.sources import files
 from feedmill.sources.scratch import scratch_path
 
 MARKER = "_PUBLISHED"
-_WHOLE, _ADDED = "whole", "added"
+_WHOLE, _ADDED, _PATCH = "whole", "added", "patch"
 
 # A table considers compacting itself after every so many appends, and does so at the latest when it
 # has this many batches.
@@ -82,11 +85,22 @@ class Table:
         return self._write(rows, _WHOLE, audit)
 
     def update(self, condition: Column, values: Mapping[str, Column]) -> DataFrame:
-        """Set columns in the rows that meet a condition, and return the whole table."""
+        """Set columns in the rows that meet a condition, and return the whole table.
+
+        Of a partitioned table, only the partitions that these rows leave or enter are rewritten.
+        """
         changes = {
             name: F.when(condition, value).otherwise(F.col(name)) for name, value in values.items()
         }
-        return self.replace(self.read().withColumns(changes))
+        if not self._partition_by:
+            return self.replace(self.read().withColumns(changes))
+        met = self.read().where(condition)
+        levels = [f"string({value}) AS {name}" for name, value in self._partition_by.items()]
+        touched = met.union(met.withColumns(changes)).selectExpr(*levels).distinct().collect()
+        if touched:
+            rows = self.read(reduce(or_, map(_is_in, touched))).withColumns(changes)
+            self._write(rows, _PATCH, replaced=touched)
+        return self.read()
 
     def compact_if_due(self, rows: Callable[[], DataFrame]) -> None:
         """Replace many batches by one of ``rows()``, once they have doubled the table's size.
@@ -99,7 +113,9 @@ class Table:
             if sum(added) >= base or len(added) >= MAX_BATCHES:
                 self.replace(rows())
 
-    def _write(self, rows: DataFrame, kind: str, audit: Audit | None = None) -> DataFrame:
+    def _write(
+        self, rows: DataFrame, kind: str, audit: Audit | None = None, replaced: Sequence[Row] = ()
+    ) -> DataFrame:
         batches = self.batches()
         columns = self._widened(self._columns(batches), dict(rows.dtypes))
         number = int(batches[-1].rpartition("batch=")[2].split("-")[0]) + 1 if batches else 0
@@ -115,6 +131,10 @@ class Table:
             writer = writer.partitionBy(*self._partition_by)
         with defaults(rows.sparkSession, WIDE_ROW_SETTINGS):
             writer.save(folder)
+        # A partition that has lost all its rows still needs a folder, to hide its earlier ones.
+        for partition in replaced:
+            inside = files.partition_folder(self.spark, partition.asDict())
+            files.touch(self.spark, f"{folder}/{inside}/_REPLACED")
         written = self._scan([folder], columns)
         if audit:
             audit(written)
@@ -152,10 +172,28 @@ class Table:
             return self.spark.range(0).selectExpr(*nulls).limit(0)
         stored = dict.fromkeys(self._partition_by, "string") | dict(columns)
         reader = self.spark.read.format(self._file_format).schema(ddl(stored))
-        rows = reader.option("basePath", self.path).load([files.literal(b) for b in batches])
+        folders = [files.literal(folder) for folder in self._unreplaced(batches)]
+        rows = reader.option("basePath", self.path).load(folders)
         rows = rows if where is None else rows.where(where)
         return rows.selectExpr(*[f"`{name}`" for name in columns])
 
+    def _unreplaced(self, batches: list[str]) -> list[str]:
+        """The folders of these batches, without the partitions that a later patch has replaced."""
+        patches = {batch for batch in batches[1:] if f"-{_PATCH}-" in batch.rpartition("/")[2]}
+        if not patches:
+            return batches
+        levels = "/".join(f"{name}=*" for name in self._partition_by)
+        holders: dict[str, list[str]] = {}
+        for batch in batches:
+            for folder in files.matching(self.spark, f"{files.literal(batch)}/{levels}"):
+                inside = "/".join(folder.split("/")[-len(self._partition_by) :])
+                holders[inside] = [batch] if batch in patches else [*holders.get(inside, ()), batch]
+        return [f"{batch}/{inside}" for inside, own in holders.items() for batch in own]
+
+
+def _is_in(partition: Row) -> Column:
+    return reduce(and_, [F.col(name).eqNullSafe(own) for name, own in partition.asDict().items()])
+
 
 def published(rows: DataFrame, label: str) -> DataFrame:
     """Write rows as a new table in the shared scratch folder, and read them back."""

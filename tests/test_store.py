@@ -1,13 +1,15 @@
 """Written tables, their set-up and their rewrites."""
 
+import re
 from datetime import timedelta
 from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
-from feedmill.plans.parameters import BoardPeriod
-from feedmill.schemas import POSTS, PROFILES
+from feedmill.plans.parameters import DEFAULT_DAYS, BoardPeriod
+from feedmill.plans.worklists import finished_authors
+from feedmill.schemas import COMPLETION_LOG, POSTS, PROFILES
 from feedmill.session import defaults
 from feedmill.sources import scratch
 from feedmill.sources.dataset import Dataset
@@ -86,6 +88,46 @@ def test_moving_a_period_twice_equals_moving_it_once(spark, tmp_path):
     assert [rows_of(move_period(table, wrong, right)) for _ in range(2)] == [expected, expected]
 
 
+@pytest.fixture
+def shelves(spark, tmp_path):
+    columns, levels = {"id": "int", "name": "string"}, {"shelf": "upper(name)"}
+    written = Table(spark, str(tmp_path / "shelves [1]"), columns, ["id"], levels)
+    written.append(frame(spark, "id int, name string", [(1, "a"), (2, "b/c: *"), (3, None)]))
+    written.append(frame(spark, "id int, name string", [(4, "a"), (5, "z")]))
+    return written
+
+
+def test_an_update_rewrites_only_the_partitions_that_it_touches(spark, shelves):
+    before = shelves.read()
+    after = shelves.update(F.col("name") == "a", {"name": F.lit("b/c: *")})
+    assert rows_of(after) == [(1, "b/c: *"), (2, "b/c: *"), (3, None), (4, "b/c: *"), (5, "z")]
+    assert len(set(before.inputFiles()) & set(after.inputFiles())) == 2
+    assert rows_of(before.where("name = 'a'"), "id") == [(1,), (4,)]
+
+    shelves.append(frame(spark, "id int, name string", [(6, "a")]))
+    after = shelves.update(F.col("id").isin(2, 3), {"name": F.lit("new")})
+    expected = [(1, "b/c: *"), (2, "new"), (3, "new"), (4, "b/c: *"), (5, "z"), (6, "a")]
+    assert rows_of(after) == expected
+
+
+def test_an_update_that_stops_or_meets_no_row_changes_nothing(shelves):
+    before, batches = rows_of(shelves.read()), shelves.batches()
+    shelves.update(F.col("id") == 1, {"name": F.lit("z")})
+    (Path(shelves.batches()[-1]) / MARKER).unlink()
+    assert rows_of(shelves.update(F.col("id") == 9, {"name": F.lit("z")})) == before
+    assert shelves.batches() == batches
+
+
+def test_a_stage_reads_only_its_own_part_of_the_log(spark, open_store, capsys):
+    records = [(7, stage, DEFAULT_DAYS.start, DEFAULT_DAYS.end) for stage in ("post", "second")]
+    columns = "uid bigint, info_type string, start_date date, end_date date"
+    open_store().table(COMPLETION_LOG).append(frame(spark, columns, records))
+    finished = finished_authors(open_store().completions(), "second_comment", DEFAULT_DAYS)
+    finished.explain("formatted")
+    assert re.search(r"PartitionFilters: .*info_type", capsys.readouterr().out)
+    assert rows_of(finished) == [(7,)]
+
+
 def test_set_up_creates_what_is_missing_and_leaves_the_rest(make_dataset, open_store):
     later = make.CRAWLED + timedelta(days=1)
     earlier = make_dataset(
