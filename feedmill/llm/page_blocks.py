@@ -24,16 +24,24 @@ _ENDED_BY = {
     **dict.fromkeys(HEADINGS, HEADINGS | {"p"}),
 }
 
+# Inline elements that may hold an advert or hidden text, and the names by which they show it.
+_INSET_TAGS = frozenset("a em font i ins small span strong".split())
+_INSET_NAMES = frozenset("ad ads adsbygoogle advert advertisement invisible sponsored".split())
+
 _ATTRIBUTES = r"""(?:[^>=]+|=\s*"[^"]*"|=\s*'[^']*'|=)*"""
 _MARKUP = re.compile(
-    r"<!--.*?(?:-->|\Z)|<[!?][^>]*>?"
-    r"|<(?P<unread>script|style|title|textarea|select|noscript|template|svg|iframe)(?=[\s/>])"
+    r"<!--.*?(?:-->|\Z)|<!\[CDATA\[[^<]*?\]\]>|<[!?][^>]*>?"
+    r"|<(?P<unread>script|style|title|textarea|select|noscript|template|svg|iframe"
+    r"|audio|video|canvas|object)(?=[\s/>])"
     rf"{_ATTRIBUTES}(?:(?<=/)>|.*?(?:</(?P=unread)\s*>|\Z))"
     rf"|<(?P<end>/?)(?P<tag>[a-z][^\s/>]*)(?P<attributes>{_ATTRIBUTES})>?",
     re.DOTALL | re.IGNORECASE,
 )
 _NAMING = re.compile(r"""(?<![\w-])(class|id|role)\s*=\s*("[^"]*"|'[^']*'|\S+)""", re.IGNORECASE)
 _HIDDEN = re.compile(r"""\shidden(?:\s|=|$)|display:\s*none|aria-hidden=["']?true""", re.IGNORECASE)
+_LEADS_AWAY = re.compile(r"""href\s*=\s*["']?[^"'#\s]""", re.IGNORECASE)
+# Eight digits already lie beyond the last character, and Python refuses to read thousands.
+_LONG_REFERENCE = re.compile("&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 _NAME_PARTS = re.compile("[A-Z]+(?![a-z])|[A-Za-z][a-z]*")
 
 
@@ -113,14 +121,21 @@ class _Reader:
         self._open = dict.fromkeys(BLOCKS, 0)
         self._inside, self._parts, self._link_chars = 0, [], 0
         self._in_link = self._after_break = False
+        self._inset, self._inset_depth = "", 0
 
     def text(self, raw: str) -> None:
-        self._parts.append(html.unescape(raw))
+        if self._inset_depth:
+            return
+        self._parts.append(html.unescape(_LONG_REFERENCE.sub(r"&#\1", raw)) if "&" in raw else raw)
         self._after_break &= raw.isspace()
         if self._in_link:
             self._link_chars += len(self._parts[-1].strip())
 
     def start(self, tag: str, attributes: str) -> None:
+        if self._inset_depth:
+            self._inset_depth += tag == self._inset
+        elif tag in _INSET_TAGS and not _INSET_NAMES.isdisjoint(_names(attributes)):
+            self._inset, self._inset_depth = tag, int(not attributes.endswith("/"))
         if tag in BLOCKS:
             self.flush()
             while tag in _ENDED_BY.get(self.elements[self._inside].tag, ()):
@@ -129,7 +144,10 @@ class _Reader:
             self._inside = len(self.elements) - 1
             self._open[tag] += 1
         elif tag == "a":
-            self._in_link = "href" in attributes.lower()
+            # A heading that links to its own place on the page is still a heading.
+            to_itself = self.elements[self._inside].tag in HEADINGS
+            to_itself = to_itself and not _LEADS_AWAY.search(attributes)
+            self._in_link = "href" in attributes.lower() and not to_itself
         elif tag == "hr" or (tag == "br" and self._after_break):
             self.flush()
         elif tag == "br":
@@ -137,6 +155,8 @@ class _Reader:
             self._after_break = True
 
     def end(self, tag: str) -> None:
+        if self._inset_depth:
+            self._inset_depth -= tag == self._inset
         if self._open.get(tag):
             self.flush()
             while self._leave() != tag:
@@ -147,7 +167,7 @@ class _Reader:
     def flush(self) -> None:
         if text := " ".join("".join(self._parts).split()):
             self.blocks.append(Block(self._inside, text, min(self._link_chars, len(text))))
-        self._parts, self._link_chars = [], 0
+        self._parts, self._link_chars, self._inset_depth = [], 0, 0
 
     def _leave(self) -> str:
         step = self.elements[self._inside]

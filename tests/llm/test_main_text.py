@@ -53,6 +53,13 @@ PAGES = {
     "hidden parts": f"""<title>Flood, again.</title><script>let end = "</p><p>Hi, all.";</script>
         <article>{BODY}<!-- <p>{ONE}</p> --><p hidden>Not shown.</p><style>p {{}}</style>
         <div style="display: none">{CHATTER}</div><svg/></article>""",
+    "inline insets": f"""<article><h1>Flood<i aria-hidden="true">*</i></h1><p><span hidden/>{ONE}
+        <span class="ad">Buy <span>now</span>, pay later!</span><h2>The dam<span hidden>Unclosed
+        <p>{TWO}</p><ins class="adsbygoogle">Buy more.</ins></article>""",
+    "media": f"""<article>{BODY}<video src="a.mp4">Your browser cannot play this.</video>
+        <canvas>A chart, drawn live.</canvas><![CDATA[ 2 > 1 ]]></article>""",
+    "anchored headings": f"""<article><h1>Flood</h1><ul><li><a href="#dam">The dam</a></ul><p>{ONE}
+        <h2><a href="#dam">The dam</a></h2><p>{TWO}<h3><a href="/next">Read on</a></h3>""",
 }
 
 
@@ -79,6 +86,10 @@ def test_references_white_space_and_inline_markup():
     assert main_text(page) == "Fish & chips, €5 <b> if 1 < 2."
 
 
+def test_references_of_any_length():
+    assert main_text(f"<p>&#{'0' * 5000}65; and &#{'9' * 5000};.") == "A and \ufffd."
+
+
 def test_a_page_of_furniture_has_no_text():
     assert main_text(f"<nav>{MENU}</nav><article></article><div class='ad'>{ONE}</div>") == ""
     assert main_text(f"<footer>{ONE}</footer>") == ""
