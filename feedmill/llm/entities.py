@@ -40,6 +40,7 @@ _WORD = r"0-9A-Za-zÀ-ԯ"
 _NAME = r"\p{Lu}(?:'\p{Lu})?\p{Ll}{1,30}+(?:-?\p{Lu}\p{Ll}{1,30}+){0,2}"
 _OCTET = r"(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)"
 _HEX = "[0-9A-Fa-f]"
+_HEX_GROUP = f"(?::{_HEX}{{1,4}})"
 _HAN_NAME = rf"[{HAN_FAMILY}]\p{{IsHan}}{{0,2}}"
 _BEFORE_HAN_TITLE = f"(?={'|'.join(HAN_TITLES)})"
 
@@ -125,6 +126,15 @@ _SPELLED = (
     ),
     Kind("secret", lead="AKIA|ASIA", value="[0-9A-Z]{16}", exact_case=True),
     Kind("secret", lead="gh[pousr]_|sk-|xox[abp]-", value=r"[\w-]{19,255}\w", exact_case=True),
+    Kind("secret", lead="eyJ", value=r"(?:[\w-]{8,2048}+\.){2}[\w-]{0,1024}\w", exact_case=True),
+    Kind(
+        "secret",
+        lead=r"-----BEGIN [A-Z ]{0,16}PRIVATE KEY-----\s{1,8}",
+        value=r"[0-9A-Za-z+/\s]{31,8192}[0-9A-Za-z+/]",
+        tail=r"=*+\s++-----END",
+        separators=" \t\r\n",
+        exact_case=True,
+    ),
     Kind(
         "email",
         value=rf"[{_WORD}._%+-]{{1,64}}+@[{_WORD}.-]{{0,250}}?",
@@ -138,7 +148,14 @@ _SPELLED = (
         is_valid=lambda account: iban_remainder(account) == 1,
         repair=_as_iban,
     ),
-    Kind("ipv6", value=f"{_HEX}{{1,4}}+(?::{_HEX}{{1,4}}){{7}}", is_hex=True),
+    Kind("ipv6", value=f"{_HEX}{{1,4}}+{_HEX_GROUP}{{7}}", is_hex=True),
+    # The short form must begin like an assigned address, or names in program code would match.
+    Kind(
+        "ipv6",
+        value=rf"(?=[:A-Fa-f]{{0,38}}\d)(?:[23]{_HEX}|[Ff][CDEcde]){_HEX}{{2}}"
+        f"{_HEX_GROUP}{{0,5}}:{_HEX_GROUP}{{1,6}}",
+        is_hex=True,
+    ),
     Kind("mac", value=f"{_HEX}{{2}}(?::{_HEX}{{2}}){{5}}", is_hex=True),
 )
 

@@ -8,6 +8,7 @@ entities apart, and keeps a surrogate from being a value that the corpus really
 import hashlib
 import hmac
 import itertools
+import re
 import string
 from functools import reduce
 
@@ -186,10 +187,11 @@ def _written() -> Column:
     """The surrogate with the separators and capitals of one mention."""
     value, surrogate = F.col("value"), F.col("surrogate")
     separators = F.lit([kind.separators for kind in KINDS])[F.col("form")]
+    patterns = ["|".join(map(re.escape, kind.separators)) for kind in KINDS]
+    any_separator = F.lit(patterns)[F.col("form")]
 
     def character(symbol: Column, place: Column) -> Column:
-        so_far = F.split(F.substr(value, F.lit(1), place + 1), "")
-        number = F.array_size(F.filter(so_far, lambda seen: ~F.contains(separators, seen)))
+        number = place + 1 - F.regexp_count(F.substr(value, F.lit(1), place), any_separator)
         new = F.substr(surrogate, F.when(separators == "", place + 1).otherwise(number), F.lit(1))
         cased = F.when(F.lower(symbol) == symbol, new).otherwise(F.upper(new))
         return F.when(F.contains(separators, symbol), symbol).otherwise(cased)
