@@ -1,8 +1,8 @@
 """Scoring text with a probabilistic suffix tree over words (Ron, Singer and Tishby, 1996).
 
-The tree's nodes are contexts of any length up to a depth. A context is a candidate if it makes up a
-set share of the corpus, which bounds their number, so the tree itself goes to every task. What
-follows each context is counted over the whole corpus, grows with it, and stays in a table.
+The tree's nodes are contexts of any length up to a depth. Every context that occurs a few times is
+tested, however large the corpus. The retained ones, and the counts of what follows them, grow with
+the corpus and stay in tables.
 
 The root gives a token the probability ``(c + a) / (N + a * (V + 1))``, where one symbol stands for
 all unknown tokens. A context seen ``n`` times, ``c`` of them before the token, refines its parent:
@@ -19,7 +19,6 @@ from dataclasses import dataclass
 from functools import reduce
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -38,28 +37,29 @@ from feedmill.llm.tasks import (
 BLOCK_BYTES = 6 << 20
 SHARD_KEYS = 1 << 20
 
+# A filter of contexts has at most 2 ** this many bits. A full one costs time, but loses nothing.
+FILTER_BITS = 27
+
 WEIGHTS = (0.1, 0.3, 0.5, 0.7, 0.9, 1.0)
 
 _END = np.uint64(0xE2D)
-_PAIR = "context bigint, token bigint, count bigint"
+_PAIR = "key bigint, context bigint, token bigint, count bigint"
+_CONTEXT = "key bigint, depth int, per_count double, rest double"
 _SCORES = "doc_id bigint, n_tokens bigint, n_known bigint, base_score double, score double"
 
 
-@dataclass(frozen=True)
-class Level:
-    """The retained contexts of one length, with the two factors of the module's formula."""
-
-    contexts: lexer.HashIndex
-    per_count: np.ndarray
-    rest: np.ndarray
-
-
 @dataclass(frozen=True)
 class SuffixTree:
-    """``counts`` has a ``count`` for each ``key``: a token's hash XOR that of its context."""
+    """Two tables whose ``key`` is the hash of a run of tokens.
+
+    ``contexts`` has the retained runs, each with its ``depth`` and the factors ``per_count`` and
+    ``rest``. ``counts`` has the ``count`` of each token alone and after each of these.
+    """
 
-    levels: list[Level]
+    contexts: DataFrame
     counts: DataFrame
+    depth: int
+    retained: int
     stored: int
     train_tokens: int
     vocabulary: int
@@ -67,28 +67,23 @@ class SuffixTree:
 
     def save(self, path: str) -> None:
         """Write the counts and the tree to a new folder, as Parquet."""
-        self.counts.write.parquet(f"{path}/counts")
-        levels = [
-            vars(one) | {"contexts": one.contexts.ordered.view(np.int64)} for one in self.levels
-        ]
-        row = pa.Table.from_pylist([vars(self) | {"levels": levels, "counts": None}]).drop("counts")
+        totals = dict(vars(self))
+        for name in ("contexts", "counts"):
+            totals.pop(name).write.parquet(f"{path}/{name}")
+        row = pa.Table.from_pylist([totals])
         self.counts.sparkSession.createDataFrame(row).write.parquet(f"{path}/tree")
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "SuffixTree":
         """Read what ``save`` wrote."""
-        saved, *totals = spark.read.parquet(f"{path}/tree").first()
-        levels = [
-            Level(lexer.HashIndex(np.int64(contexts).view(np.uint64)), *map(np.array, factors))
-            for contexts, *factors in saved
-        ]
-        return cls(levels, spark.read.parquet(f"{path}/counts"), *totals)
+        tables = [spark.read.parquet(f"{path}/{name}") for name in ("contexts", "counts")]
+        return cls(*tables, *spark.read.parquet(f"{path}/tree").first())
 
 
 def fit(
     docs: DataFrame,
     max_depth: int = 3,
-    min_share: float = 5e-5,
+    min_count: int = 3,
     min_divergence: float = 5.0,
     pseudo_count: float = 0.1,
 ) -> SuffixTree:
@@ -98,41 +93,51 @@ def fit(
     which is also the context of a text's first word. A null text is an empty one, repeated rows
     count again, and other columns are ignored. Without rows every token is unknown.
 
-    A level has at most ``1 / min_share`` candidates. One is retained if its count times its
-    divergence from its parent reaches ``min_divergence`` nats. Longer contexts are tested whether
-    or not their parent was retained.
+    Every context that occurs ``min_count`` times, at least twice, is a candidate. It is retained if
+    its count times its divergence from its parent reaches ``min_divergence`` nats; with fewer than
+    three occurrences that estimate is never positive. Longer contexts are tested whether or not
+    their parent was retained.
     """
     spark = docs.sparkSession
-    pairs, vocabulary = staged_and_counted(_counted(docs, 0, None), "token-counts")
-    total = pairs.agg(F.sum("count")).first()[0] or 0
+    shards = max(_text_bytes(docs) // 8 // SHARD_KEYS, spark.sparkContext.defaultParallelism)
+    shard_bits = shards.bit_length()
+    counted, vocabulary = staged_and_counted(_counted(docs, 0, None, shard_bits), "token-counts")
+    total = counted.agg(F.sum("count")).first()[0] or 0
     at_root = (F.col("count") + pseudo_count) / (total + pseudo_count * (vocabulary + 1))
-    pairs = pairs.withColumn("probability", at_root).withColumn("parent", F.lit(0).cast("bigint"))
-    levels, tables, stored = [], [pairs], vocabulary
+    counted = counted.withColumn("suffix", F.lit(0).cast("bigint"))
+    pairs = counted.withColumn("probability", at_root)
+    levels = [spark.createDataFrame([], _CONTEXT).limit(0)]
+    tables, deepest, retained, stored = [counted], 0, 0, vocabulary
 
     for depth in range(1, max_depth + 1):
-        nodes = _candidates(pairs, depth, max(min_share * total, 3))
-        if nodes.empty:
+        nodes = _candidates(counted, depth, max(min_count, 2))
+        candidates = nodes.count()
+        if not candidates:
             break
-        index = lexer.HashIndex(nodes["context"].to_numpy().view(np.uint64))
-        shorter = pairs.selectExpr("context ^ token AS shorter", "probability AS inherited")
-        counted = _counted(docs, depth, index).where("count > 1")
-        counted = counted.join(F.broadcast(spark.createDataFrame(pa.table(nodes))), "context")
-        counted = counted.join(shorter, F.expr("parent ^ token = shorter")).drop("shorter")
-        counted = staged(counted, "context-counts")
-
-        kept = nodes.merge(_divergent(counted, min_divergence))
-        index = lexer.HashIndex(kept["context"].to_numpy().view(np.uint64))
-        levels.append(Level(index, kept["per_count"].to_numpy(), kept["rest"].to_numpy()))
-        factors = pa.table(kept[["context", "per_count", "rest"]])
-        pairs = counted.join(F.broadcast(spark.createDataFrame(factors)), "context", "left")
+        wanted = _Filter.of(nodes, "context", candidates)
+        counted = staged(_counted(docs, depth, wanted, shard_bits), "repeated-pairs")
+        repeats = counted.groupBy("context").agg(F.sum(F.col("count") - 1).alias("repeats"))
+        nodes = staged(nodes.join(repeats, "context"), "candidates")
+        shorter = pairs.selectExpr(
+            "context ^ token AS shorter", "key AS suffix", "probability AS inherited"
+        )
+        counted = counted.join(nodes, "context").join(shorter, F.expr("parent ^ token = shorter"))
+        counted = staged(counted.drop("parent", "shorter"), "context-counts")
+
+        kept = staged(_divergent(counted, min_divergence), "contexts")
+        pairs = counted.join(kept, "context", "left")
         refined = F.expr("coalesce(per_count * (count - 1) + rest * inherited, inherited)")
         pairs = pairs.withColumn("probability", refined)
-        tables.append(pairs.where("rest IS NOT NULL"))
-        stored += int(kept["followers"].sum())
+        found, followers = kept.agg(F.count("*"), F.sum("followers")).first()
+        if found:
+            levels.append(kept.select("context", F.lit(depth), "per_count", "rest"))
+            tables.append(counted.join(kept, "context", "semi"))
+            deepest, retained, stored = depth, retained + found, stored + followers
 
-    keyed = [table.selectExpr("context ^ token AS key", "count") for table in tables]
-    counts = reduce(DataFrame.union, keyed)
-    return SuffixTree(levels, counts, stored, total, vocabulary, pseudo_count)
+    contexts = reduce(DataFrame.union, levels)
+    counts = reduce(DataFrame.union, [table.select("key", "count") for table in tables])
+    counts = staged(counts, "tree-counts")
+    return SuffixTree(contexts, counts, deepest, retained, stored, total, vocabulary, pseudo_count)
 
 
 def scored(docs: DataFrame, tree: SuffixTree) -> DataFrame:
@@ -143,16 +148,17 @@ def scored(docs: DataFrame, tree: SuffixTree) -> DataFrame:
     ignored. Texts of any length are scored whole, and a null one is just the end mark. No rows give
     no rows.
 
-    The counts are never broadcast. A block of texts asks each shard of the table once for the keys
-    that it needs, so a frequent word costs one request per block.
+    Neither counts nor contexts are broadcast. A block of texts asks each shard of the tables once
+    for the keys that it needs, so a frequent word costs one request per block.
     """
     spark = docs.sparkSession
-    size = docs.agg(F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) + 16)).first()[0] or 0
+    size = _text_bytes(docs)
     blocks = max(math.ceil(size / BLOCK_BYTES), spark.sparkContext.defaultParallelism)
-    shard_bits = max((tree.stored + size // 8) // SHARD_KEYS, blocks // 2, 1).bit_length()
-    scorer = spark.sparkContext.broadcast(
-        _Scorer(tree.levels, tree.train_tokens, tree.vocabulary, tree.pseudo_count, shard_bits)
-    )
+    keys = tree.stored + tree.retained + size // 8
+    shard_bits = max(keys // SHARD_KEYS, blocks // 2, 1).bit_length()
+    wanted = _Filter.of(tree.contexts, "key", tree.retained)
+    totals = tree.train_tokens, tree.vocabulary, tree.pseudo_count
+    scorer = spark.sparkContext.broadcast(_Scorer(wanted, tree.depth, *totals, shard_bits))
 
     def by_block():
         block = F.pmod(F.xxhash64("doc_id", "text"), F.lit(blocks)).alias("block")
@@ -162,56 +168,111 @@ def scored(docs: DataFrame, tree: SuffixTree) -> DataFrame:
     requests = rows_from_groups(
         by_block(), lambda block: scorer.value.ask(block), "shard bigint, block bigint, keys binary"
     )
-    shards = tree.counts.withColumn("shard", F.shiftrightunsigned("key", 64 - shard_bits))
+    entries = tree.counts.unionByName(tree.contexts.drop("depth"), allowMissingColumns=True)
+    shards = entries.withColumn("shard", F.shiftrightunsigned("key", 64 - shard_bits))
     answers = rows_from_cogroups(
         requests.groupBy("shard"),
         shards.groupBy("shard"),
         _answered,
-        "block bigint, shard bigint, counts binary",
+        "block bigint, shard bigint, counts binary, factors binary",
     )
     return rows_from_cogroups(
         by_block(), answers.groupBy("block"), lambda *both: scorer.value.score(*both), _SCORES
     )
 
 
-def _counted(docs: DataFrame, depth: int, contexts: lexer.HashIndex | None) -> DataFrame:
-    """How often each token follows each of the contexts, summed in each slice first."""
+@dataclass(frozen=True)
+class _Filter:
+    """One bit per range of hashes. It lets all of a table's hashes pass, and some others."""
+
+    bits: np.ndarray
+    shift: int
+
+    @classmethod
+    def of(cls, rows: DataFrame, column: str, count: int) -> "_Filter":
+        width = min(count.bit_length() + 6, FILTER_BITS)
+        slots = rows.select(F.shiftrightunsigned(column, 64 - width).alias("slot"))
+        cells = slots.groupBy(F.shiftright("slot", 6))
+        cells = cells.agg(F.expr("bit_or(shiftleft(1L, int(slot & 63)))")).toArrow()
+        bits = np.zeros(1 << (width - 6), "<i8")
+        bits[cells[0].to_numpy()] = cells[1].to_numpy()
+        return cls(bits.view(np.uint8), 64 - width)
+
+    def passes(self, hashes: np.ndarray) -> np.ndarray:
+        slots = (hashes >> np.uint64(self.shift)).view(np.int64)
+        return (self.bits[slots >> 3] >> (slots & 7).astype(np.uint8) & 1).view(bool)
+
+
+def _text_bytes(docs: DataFrame) -> int:
+    return docs.agg(F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) + 16)).first()[0] or 0
+
+
+def _counted(docs: DataFrame, depth: int, contexts: _Filter | None, shard_bits: int) -> DataFrame:
+    """How often each token follows each context that passes, summed in each slice first.
+
+    Most pairs occur once, so they travel as arrays rather than rows. Below the root these get no
+    row at all: in the formula they are part of ``rest``.
+    """
+    wanted = docs.sparkSession.sparkContext.broadcast(contexts)
 
     def occurrences(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         tokens, _ = _tokens(texts)
-        *_, before = _contexts(tokens, depth)
-        wanted = np.flatnonzero(contexts.places(before) >= 0) if contexts else slice(None)
-        return before[wanted], tokens[wanted]
+        if not depth:
+            return np.zeros_like(tokens), tokens
+        *_, runs = _runs(tokens, depth)
+        before = np.roll(runs, 1)
+        at = np.flatnonzero(wanted.value.passes(before))
+        return before[at], tokens[at]
 
     def count(texts: list[bytes]) -> list:
         before, tokens = map(np.concatenate, zip(*map(occurrences, in_parts(texts))))
-        order = np.argsort(before ^ tokens)
-        keys = (before ^ tokens)[order]
-        firsts = np.flatnonzero(np.diff(keys, prepend=~keys[:1]))
-        distinct = [column[order[firsts]].view(np.int64) for column in (before, tokens)]
-        return [*distinct, np.diff(firsts, append=len(keys))]
+        keys, order, firsts = _grouped(before, tokens)
+        shards, cuts = _sharded(keys, shard_bits)
+        distinct = (np.split(column[order[firsts]], cuts) for column in (before, tokens))
+        packed = ([part.tobytes() for part in parts] for parts in distinct)
+        counts = np.split(np.diff(firsts, append=len(order)), cuts)
+        return [shards, *packed, [*map(_by_significance, counts)]]
+
+    def add_up(shard: pa.Table) -> list:
+        before, tokens = (_joined(shard[name], np.uint64) for name in ("contexts", "tokens"))
+        keys, order, firsts = _grouped(before, tokens)
+        counts = np.concatenate([*map(_by_number, as_bytes(shard["counts"]))])
+        counts = np.add.reduceat(counts[order], firsts)
+        at = np.flatnonzero(counts > (1 if depth else 0))
+        hashes = keys[at], before[order[firsts[at]]], tokens[order[firsts[at]]]
+        return [*(column.view(np.int64) for column in hashes), counts[at]]
+
+    schema = "shard bigint, contexts binary, tokens binary, counts binary"
+    pairs = rows_from_texts(docs.select("text"), count, schema, slice_bytes=8 << 20)
+    return rows_from_groups(pairs.groupBy("shard"), add_up, _PAIR)
+
+
+def _grouped(before: np.ndarray, tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct keys of pairs, the order that sorts the pairs, and where each key begins."""
+    keys = lexer.chained(before, tokens)
+    order = np.argsort(keys)
+    keys = keys[order]
+    firsts = np.flatnonzero(np.diff(keys, prepend=~keys[:1]))
+    return keys[firsts], order, firsts
+
 
-    pairs = rows_from_texts(docs.select("text"), count, _PAIR, slice_bytes=8 << 20)
-    return pairs.groupBy("context", "token").agg(F.sum("count").alias("count"))
+def _sharded(keys: np.ndarray, shard_bits: int) -> tuple[np.ndarray, np.ndarray]:
+    """The shards that sorted keys fall into, and the places where one gives way to the next."""
+    shards = (keys >> np.uint64(64 - shard_bits)).view(np.int64)
+    firsts = np.flatnonzero(np.diff(shards, prepend=-1))
+    return shards[firsts], firsts[1:]
 
 
-def _candidates(pairs: DataFrame, depth: int, min_count: float) -> pd.DataFrame:
-    """The frequent pairs of one level as the next one's contexts, in the order of their hashes."""
+def _candidates(pairs: DataFrame, depth: int, min_count: int) -> DataFrame:
+    """The pairs of one level that occur often enough, as the next one's contexts."""
     frequent = pairs.where(F.col("count") >= min_count)
     if depth > 1:
         frequent = frequent.where(F.col("token") != int(_END))
-    found = frequent.select("context", "parent", "token", "count").toArrow()
-    context, parent, token, seen = (column.to_numpy().view(np.uint64) for column in found.columns)
-    longer = lexer.chained(context, token)
-    suffix = lexer.chained(parent, token) if depth > 1 else parent
-    columns = {"context": longer, "parent": suffix, "seen": seen}
-    order = np.argsort(longer)
-    return pd.DataFrame({name: column[order].view(np.int64) for name, column in columns.items()})
+    return frequent.selectExpr("key AS context", "suffix AS parent", "count AS seen")
 
 
-def _divergent(counted: DataFrame, min_divergence: float) -> pd.DataFrame:
+def _divergent(counted: DataFrame, min_divergence: float) -> DataFrame:
     """The contexts that pass the divergence test, each with the factors of its best weight."""
-    totals = counted.groupBy("context").agg(F.sum(F.col("count") - 1).alias("repeats"))
     count, seen, repeats = F.col("count"), F.col("seen"), F.col("repeats")
 
     def divergence(weight: float) -> Column:
@@ -223,11 +284,11 @@ def _divergent(counted: DataFrame, min_divergence: float) -> pd.DataFrame:
         return F.struct(total.alias("divergence"), F.lit(weight).alias("weight"))
 
     best = F.greatest(*map(divergence, WEIGHTS)).alias("best")
-    tested = counted.join(F.broadcast(totals), "context").groupBy("context", "seen", "repeats")
+    tested = counted.groupBy("context", "seen", "repeats")
     passed = tested.agg(best, F.count("*").alias("followers"))
     passed = passed.where(F.col("best.divergence") >= min_divergence)
     factors = ["best.weight / seen AS per_count", "1 - best.weight * repeats / seen AS rest"]
-    return passed.selectExpr("context", "followers", *factors).toArrow().to_pandas()
+    return passed.selectExpr("context", "followers", *factors)
 
 
 def _tokens(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
@@ -236,28 +297,36 @@ def _tokens(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     return np.insert(words.hashes(), words.bounds[1:], _END), words.counts + 1
 
 
-def _contexts(tokens: np.ndarray, depth: int) -> Iterator[np.ndarray]:
-    """For each length from 0, the hash of so many tokens before each token.
+def _runs(tokens: np.ndarray, longest: int) -> Iterator[np.ndarray]:
+    """For each length from 1, the hash of so many tokens up to each token: the next one's context.
 
     Those that reach back past an end mark are in no tree, so texts do not affect each other.
     """
-    before = np.zeros_like(tokens)
-    yield before
-    for _ in range(depth):
-        before = np.roll(lexer.chained(before, tokens), 1)
-        yield before
+    runs = np.zeros_like(tokens)
+    for _ in range(longest):
+        runs = lexer.chained(np.roll(runs, 1), tokens)
+        yield runs
 
 
 def _answered(requests: pa.Table, shard: pa.Table) -> list:
-    """The count of each requested key, in the order asked; 0 if the shard lacks it."""
-    keys = shard["key"].to_numpy().view(np.uint64)
-    order = np.argsort(keys)
-    keys, counts = keys[order], np.append(shard["count"].to_numpy()[order], 0)
-    answers = [
-        _by_significance(counts[lexer.found_in(keys, np.frombuffer(wanted, np.uint64))])
-        for wanted in as_bytes(requests["keys"])
-    ]
-    return [requests["block"], requests["shard"], answers]
+    """For each key in the order asked, twice its count, plus 1 if it is a retained context.
+
+    A key that the shard lacks has the count 0. The factors follow for the contexts alone.
+    """
+
+    def entries(*names: str) -> tuple[np.ndarray, np.ndarray]:
+        keys, *values = (part.to_numpy() for part in shard.select(["key", *names]).drop_null())
+        order = np.argsort(keys.view(np.uint64))
+        return keys.view(np.uint64)[order], np.column_stack(values)[order]
+
+    (keys, counts), (contexts, factors) = entries("count"), entries("per_count", "rest")
+    counts, answers, found = np.append(counts, 0), [], []
+    for packed in as_bytes(requests["keys"]):
+        wanted = np.frombuffer(packed, np.uint64)
+        nodes = lexer.found_in(contexts, wanted)
+        answers.append(_by_significance(2 * counts[lexer.found_in(keys, wanted)] + (nodes >= 0)))
+        found.append(factors[nodes[nodes >= 0]].tobytes())
+    return [requests["block"], requests["shard"], answers, found]
 
 
 def _by_significance(counts: np.ndarray) -> bytes:
@@ -269,11 +338,16 @@ def _by_number(packed: bytes) -> np.ndarray:
     return np.frombuffer(packed, np.uint8).reshape(8, -1).T.copy().view("<i8").ravel()
 
 
+def _joined(arrays: pa.ChunkedArray, kind: type) -> np.ndarray:
+    return np.frombuffer(b"".join(as_bytes(arrays)), kind)
+
+
 @dataclass(frozen=True)
 class _Scorer:
     """The two passes over a block of texts."""
 
-    levels: list[Level]
+    contexts: _Filter
+    depth: int
     train_tokens: int
     vocabulary: int
     pseudo_count: float
@@ -284,38 +358,57 @@ class _Scorer:
         keys = np.concatenate([keys for tokens in parts for *_, keys in self._states(tokens)])
         keys.sort()
         keys = keys[np.diff(keys, prepend=~keys[:1]) > 0]
-        shards = (keys >> np.uint64(64 - self.shard_bits)).view(np.int64)
-        firsts = np.flatnonzero(np.diff(shards, prepend=-1))
-        parts = [part.tobytes() for part in np.split(keys, firsts[1:])]
-        return [shards[firsts], [block["block"][0].as_py()] * len(parts), parts]
+        shards, cuts = _sharded(keys, self.shard_bits)
+        parts = [part.tobytes() for part in np.split(keys, cuts)]
+        return [shards, [block["block"][0].as_py()] * len(parts), parts]
 
     def score(self, block: pa.Table, answers: pa.Table) -> list:
         parts = map(_tokens, in_parts(as_bytes(block["text"])))
         parts = [(sizes, list(self._states(tokens))) for tokens, sizes in parts]
         asked = [keys for _, states in parts for *_, keys in states]
         _, places = np.unique(np.concatenate(asked), return_inverse=True)
-        counts = np.concatenate([*map(_by_number, as_bytes(answers.sort_by("shard")["counts"]))])
-        counts = iter(np.split(counts[places], np.cumsum([*map(len, asked)])))
-        results = [self._scores(sizes, states, counts) for sizes, states in parts]
+        places = iter(np.split(places, np.cumsum([*map(len, asked)])))
+        answers = answers.sort_by("shard")
+        counts = np.concatenate([*map(_by_number, as_bytes(answers["counts"]))])
+        # A run that is no retained context hands on its parent's probability unchanged.
+        factors = np.repeat([[0.0], [1.0]], len(counts), axis=1)
+        factors[:, np.flatnonzero(counts & 1)] = _joined(answers["factors"], float).reshape(-1, 2).T
+        counts >>= 1
+        results = [self._scores(*part, places, counts, factors) for part in parts]
         return [block["doc_id"], *map(np.concatenate, zip(*results))]
 
-    def _scores(self, sizes: np.ndarray, states: list[tuple], counts: Iterator[np.ndarray]) -> list:
-        at_root = next(counts)
+    def _scores(
+        self,
+        sizes: np.ndarray,
+        states: list[tuple],
+        places: Iterator[np.ndarray],
+        counts: np.ndarray,
+        factors: np.ndarray,
+    ) -> list:
+        shorter, (per_count, rest) = next(places), factors
+        at_root = counts[shorter]
         mass = self.train_tokens + self.pseudo_count * (self.vocabulary + 1)
         probability = (at_root + self.pseudo_count) / mass
         firsts = np.cumsum(sizes) - sizes
         base = np.add.reduceat(np.log10(probability), firsts)
-        for level, (at, nodes, _) in zip(self.levels, states[1:]):
-            own = level.per_count[nodes] * np.maximum(next(counts) - 1, 0)
-            probability[at] = own + level.rest[nodes] * probability[at]
+        for in_context, asked, _ in states[1:]:
+            at, longer = np.flatnonzero(in_context), np.zeros_like(shorter)
+            longer[asked] = next(places)
+            nodes = shorter[at - 1]
+            own = per_count[nodes] * np.maximum(counts[longer[at]] - 1, 0)
+            probability[at] = own + rest[nodes] * probability[at]
+            shorter = longer
         known = np.add.reduceat(at_root > 0, firsts, dtype=np.int64)
         return [sizes, known, base, np.add.reduceat(np.log10(probability), firsts)]
 
     def _states(self, tokens: np.ndarray) -> Iterator[tuple]:
-        """From the root down: the tokens whose context a level holds, those nodes, and the keys."""
-        contexts = _contexts(tokens, len(self.levels))
-        yield slice(None), None, next(contexts) ^ tokens
-        for level, before in zip(self.levels, contexts):
-            nodes = level.contexts.places(before)
-            at = np.flatnonzero(nodes >= 0)
-            yield at, nodes[at], before[at] ^ tokens[at]
+        """From the root down: the tokens whose context may be retained, the runs asked, their keys.
+
+        A run is asked for its count after such a context, or because it may be one itself.
+        """
+        in_context = np.ones(len(tokens), bool)
+        for depth, runs in enumerate(_runs(tokens, self.depth + 1)):
+            is_context = self.contexts.passes(runs) if depth < self.depth else False
+            asked = in_context | is_context
+            yield in_context, asked, runs[asked]
+            in_context = np.roll(is_context, 1)

@@ -25,7 +25,7 @@ def histories(text, depth):
 
 
 class PlainTree:
-    def __init__(self, texts, depth=3, min_share=5e-5):
+    def __init__(self, texts, depth=3):
         self.depth, self.after, self.weights = depth, defaultdict(Counter), {}
         for text in texts:
             for token, contexts in histories(text, depth):
@@ -33,7 +33,7 @@ class PlainTree:
                     self.after[context][token] += 1
         self.total = self.after[()].total()
         for context in sorted(self.after, key=len)[1:]:
-            if self.after[context].total() >= max(min_share * self.total, 3):
+            if self.after[context].total() >= 2:
                 gain, weight = max((self.gain(context, w), w) for w in suffix_tree.WEIGHTS)
                 if gain >= 5:
                     self.weights[context] = weight
@@ -88,13 +88,31 @@ def test_scores_equal_the_plain_version(spark, training, tree, huge, monkeypatch
     rows = [*enumerate(texts), (None, "cup of tea"), (None, "cup of tea")]
     docs = with_clashing_columns(frame(spark, DOCS, rows), "block", "score")
     plain = PlainTree(training)
-    assert [len(level.rest) for level in tree.levels] == [
+    assert [tree.contexts.where(f"depth = {depth}").count() for depth in (1, 2, 3)] == [
         sum(len(context) == depth for context in plain.weights) for depth in (1, 2, 3)
     ]
     expected = [(doc_id, *plain.row(text)) for doc_id, text in rows]
     assert_same_rows(suffix_tree.scored(docs, tree).collect(), expected)
 
 
+def test_rare_contexts_count_in_a_large_corpus(spark):
+    rare = ["north by the sea", "south by the lake"]
+    training = [*["tick tock " * 1000] * 100, *rare * 8, *["seldom seen"] * 3]
+    plain, texts = PlainTree(training), [*rare, "seldom seen", "north by the lake"]
+    assert {(b"seldom",), (b"north", b"by", b"the")} <= plain.weights.keys()
+    tree = suffix_tree.fit(documents(spark, training))
+    scores = suffix_tree.scored(documents(spark, texts), tree)
+    assert_same_rows(scores.collect(), [(at, *plain.row(text)) for at, text in enumerate(texts)])
+
+
+def test_a_full_filter_changes_no_score(spark, training, tree, monkeypatch):
+    docs = documents(spark, map(phrases, range(140, 170)))
+    expected = suffix_tree.scored(docs, tree).collect()
+    monkeypatch.setattr(suffix_tree, "FILTER_BITS", 6)
+    crowded = suffix_tree.fit(documents(spark, training))
+    assert_same_rows(suffix_tree.scored(docs, crowded).collect(), expected)
+
+
 def test_every_context_gives_a_distribution(training):
     plain = PlainTree(training)
     for context in plain.weights:
@@ -118,7 +136,7 @@ def test_a_saved_tree_scores_alike(spark, tree, tmp_path):
 
 def test_independent_words_retain_next_to_no_context(spark):
     docs = documents(spark, [" ".join(prose(seed, 2000, vocabulary=20)) for seed in range(10)])
-    assert sum(len(level.rest) for level in suffix_tree.fit(docs, max_depth=2).levels) < 10
+    assert suffix_tree.fit(docs, max_depth=2).contexts.count() < 10
 
 
 def test_empty_tables(spark, tree):
