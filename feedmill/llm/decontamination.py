@@ -57,14 +57,14 @@ def decontaminated(
 ) -> DataFrame:
     """The rows with the spans of ``with_contamination`` cut out of ``text``.
 
-    Cutting is repeated while it brings together new matches of the same automaton. A row that loses
-    all its words is dropped. Clean, empty and null texts stay as they are, as do all other columns.
+    The spans of all automata are cut at once, and again while that brings together new matches, so
+    ``automaton_bytes`` does not affect the result. A row that loses all its words is dropped.
+    Clean, empty and null texts stay as they are, as do all other columns.
     """
+    automata = list(_automata(items, min_words, min_coverage, automaton_bytes))
     rows = docs.select(F.struct("*").withField("text", F.lit("")).alias("rest"), "text")
-    for number, automaton in enumerate(_automata(items, min_words, min_coverage, automaton_bytes)):
-        rows = staged(rows, "decontaminated") if number else rows
-        cut = with_text_columns(rows, _cutter(automaton), "cut string, is_emptied boolean")
-        rows = cut.where("NOT is_emptied").select("rest", F.coalesce("cut", "text").alias("text"))
+    cut = with_text_columns(rows, _cutter(automata), "cut string, is_emptied boolean")
+    rows = cut.where("NOT is_emptied").select("rest", F.coalesce("cut", "text").alias("text"))
     columns = [name if name == "text" else f"rest.{quoted(name)}" for name in docs.columns]
     return rows.select(*columns)
 
@@ -82,14 +82,15 @@ def _marker(automaton: Broadcast):
     return mark
 
 
-def _cutter(automaton: Broadcast):
+def _cutter(automata: list[Broadcast]):
     def cut(texts: list[bytes]) -> list:
         changed: list[bytes | None] = [None] * len(texts)
         emptied = [False] * len(texts)
         pending = dict(enumerate(texts))
         while pending:
             words = normalised(list(pending.values()))
-            spans, _ = automaton.value.matches(words)
+            found = [automaton.value.matches(words)[0] for automaton in automata]
+            spans = [merged([span for own in row for span in own]) for row in zip(*found)]
             for number, (row, count) in enumerate(zip(list(pending), words.counts.tolist())):
                 if spans[number]:
                     changed[row] = pending[row] = words.without(number, pending[row], spans[number])

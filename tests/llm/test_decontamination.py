@@ -76,6 +76,21 @@ def test_cutting_leaves_no_match_and_spares_clean_texts(spark):
     ]
 
 
+@pytest.mark.parametrize("automaton_bytes", [1 << 20, 12])
+def test_cutting_is_the_same_with_one_automaton_or_several(spark, automaton_bytes):
+    before, stem, after = (" ".join(prose(*run)) for run in [(1, 5), (2, 10), (3, 5)])
+    items = [f"{before} {stem}", f"{stem} {after}", "red green blue", "one two three"]
+    texts = [
+        f"x {before} {stem} {after} y",
+        "x red one two three green blue y",
+        "x one red green blue two three y",
+        "red one two three green blue",
+    ]
+    docs, items = documents(spark, texts), frame(spark, ITEMS, enumerate(items))
+    cleaned = decontaminated(docs, items, automaton_bytes=automaton_bytes)
+    assert rows_of(cleaned) == [(0, "x  y"), (1, "x  y"), (2, "x  y")]
+
+
 def test_empty_tables(spark):
     docs, items = documents(spark, ["some words"]), frame(spark, ITEMS, [(1, "some words")])
     assert rows_of(with_contamination(docs, items.limit(0)), "n_words", "n_hit") == [(2, 0)]
