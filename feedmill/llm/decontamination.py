@@ -1,20 +1,23 @@
 """Finding and removing passages of test items in training text."""
 
-import math
-from collections.abc import Iterator, Sequence
+import pickle
+from collections.abc import Sequence
 
 import pyarrow as pa
-from pyspark import Broadcast
+import pyarrow.parquet as pq
+from pyspark import SparkFiles
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedmill.llm.automaton import ItemAutomaton, normalised
-from feedmill.llm.tables import staged
-from feedmill.llm.tasks import quoted, with_text_columns
-from feedmill.llm.words import SPANS, merged
+from feedmill.llm.tasks import SLICE_BYTES, as_bytes, quoted, rows_from_groups, with_text_columns
+from feedmill.llm.words import SPANS, Words, merged
 from feedmill.operators.ordering import sliced_by_range, with_running_total
+from feedmill.sources import files
+from feedmill.sources.scratch import scratch_path
 
 _HITS = f"n_words bigint, n_hit bigint, spans {SPANS}, items array<string>"
+_CUTS = "cut string, is_emptied boolean"
 
 
 def with_contamination(
@@ -31,21 +34,15 @@ def with_contamination(
     Added to the columns ``keep`` (default: all) are ``n_words``, ``n_hit``, the ``spans`` of word
     numbers, ends excluded, and the distinct ids of the matched ``items``, sorted as strings.
 
-    Nothing is shuffled: the items go to the tasks in automata of about ``automaton_bytes`` of text,
-    and each automaton costs one pass. Texts of any length are streamed whole, and a null one has no
+    No text is shuffled: tasks build automata of about ``automaton_bytes`` of items each, and those
+    that match hold one at a time. Texts of any length are streamed whole, and a null one has no
     words. Repeated rows get equal results. Items that tie for a passage are all listed; an item
     without words matches nothing, and one without an id hits words but is not listed. Without
     items nothing is hit, and no rows give no rows.
     """
-    carried = None if keep is None else list(dict.fromkeys([*keep, "text"]))
-    automata = list(_automata(items, min_words, min_coverage, automaton_bytes))
-    for number, automaton in enumerate(automata, 1):
-        reads = ["text", "spans", "items"] if number > 1 else ["text"]
-        is_last = number == len(automata)
-        wanted = keep if is_last else carried
-        docs = with_text_columns(docs, _marker(automaton), _HITS, reads, wanted)
-        docs = docs if is_last else staged(docs, "contamination")
-    return docs
+    automata = _automata(items, min_words, min_coverage, automaton_bytes)
+    size = automata.slice_bytes
+    return with_text_columns(docs, _marker(automata), _HITS, keep=keep, slice_bytes=size)
 
 
 def decontaminated(
@@ -61,36 +58,60 @@ def decontaminated(
     ``automaton_bytes`` does not affect the result. A row that loses all its words is dropped.
     Clean, empty and null texts stay as they are, as do all other columns.
     """
-    automata = list(_automata(items, min_words, min_coverage, automaton_bytes))
+    automata = _automata(items, min_words, min_coverage, automaton_bytes)
     rows = docs.select(F.struct("*").withField("text", F.lit("")).alias("rest"), "text")
-    cut = with_text_columns(rows, _cutter(automata), "cut string, is_emptied boolean")
+    cut = with_text_columns(rows, _cutter(automata), _CUTS, slice_bytes=automata.slice_bytes)
     rows = cut.where("NOT is_emptied").select("rest", F.coalesce("cut", "text").alias("text"))
     columns = [name if name == "text" else f"rest.{quoted(name)}" for name in docs.columns]
     return rows.select(*columns)
 
 
-def _marker(automaton: Broadcast):
-    def mark(texts: list[bytes], *earlier: pa.Array) -> list:
+class _Automata:
+    """Automata in files that Spark hands to the executors. Only the one in use is in memory."""
+
+    def __init__(self, names: list[str]):
+        self._names = names
+        self._loaded: dict[str, ItemAutomaton] = {}
+        # Several automata are loaded anew for each slice of text, so slices are made worth that.
+        self.slice_bytes = 8 << 20 if len(names) > 1 else SLICE_BYTES
+
+    def matches(self, words: Words) -> tuple[list[list[tuple[int, int]]], list[set]]:
+        """What a single automaton over all the items would find."""
+        spans: list[list[tuple[int, int]]] = [[] for _ in words.counts]
+        items: list[set] = [set() for _ in words.counts]
+        for name in self._names:
+            for row, (own_spans, own_items) in enumerate(zip(*self._load(name).matches(words))):
+                spans[row] += own_spans
+                items[row] |= own_items
+        return [merged(own) for own in spans], items
+
+    def _load(self, name: str) -> ItemAutomaton:
+        if name not in self._loaded:
+            self._loaded.clear()
+            with pq.ParquetFile(SparkFiles.get(name)) as file:
+                (packed,) = file.read(use_threads=False)["automaton"].to_pylist()
+            self._loaded[name] = pickle.loads(packed)
+        return self._loaded[name]
+
+
+def _marker(automata: _Automata):
+    def mark(texts: list[bytes]) -> list:
         words = normalised(texts)
-        spans, items = automaton.value.matches(words)
-        for row, (old_spans, old_items) in enumerate(zip(*(old.to_pylist() for old in earlier))):
-            spans[row] = merged([*spans[row], *(tuple(span.values()) for span in old_spans)])
-            items[row].update(old_items)
+        spans, items = automata.matches(words)
         hit = [sum(end - start for start, end in own) for own in spans]
         return [words.counts, hit, spans, [sorted(own - {None}) for own in items]]
 
     return mark
 
 
-def _cutter(automata: list[Broadcast]):
+def _cutter(automata: _Automata):
     def cut(texts: list[bytes]) -> list:
         changed: list[bytes | None] = [None] * len(texts)
         emptied = [False] * len(texts)
         pending = dict(enumerate(texts))
         while pending:
             words = normalised(list(pending.values()))
-            found = [automaton.value.matches(words)[0] for automaton in automata]
-            spans = [merged([span for own in row for span in own]) for row in zip(*found)]
+            spans, _ = automata.matches(words)
             for number, (row, count) in enumerate(zip(list(pending), words.counts.tolist())):
                 if spans[number]:
                     changed[row] = pending[row] = words.without(number, pending[row], spans[number])
@@ -104,20 +125,32 @@ def _cutter(automata: list[Broadcast]):
 
 def _automata(
     items: DataFrame, min_words: int, min_coverage: float, automaton_bytes: int
-) -> Iterator[Broadcast]:
-    """At least one automaton, each over at most ``automaton_bytes`` of items and one item more."""
+) -> _Automata:
+    """Build automata in tasks, each over at most ``automaton_bytes`` of items and one item more."""
     items = items.select(F.col("item_id").cast("string"), F.col("text").cast("binary"))
     items = items.where(F.length("text") > 0).distinct()
     total = items.agg(F.sum(F.length("text"))).first()[0] or 0
-    parts = [items]
+    if not total:
+        return _Automata([])
+    portion = F.lit(0)
     if total > automaton_bytes:
         order = items.columns
-        summed = with_running_total(sliced_by_range(items, [], order), [], order, F.length("text"))
-        summed = staged(summed, "test-items")
-        part = F.expr(f"(running - 1) DIV {automaton_bytes}")
-        parts = [summed.where(part == at) for at in range(math.ceil(total / automaton_bytes))]
-    for part in parts:
-        rows = part.select("item_id", "text").collect()
-        ids, texts = [row.item_id for row in rows], [bytes(row.text) for row in rows]
-        automaton = ItemAutomaton(ids, texts, min_words, min_coverage)
-        yield items.sparkSession.sparkContext.broadcast(automaton)
+        items = with_running_total(sliced_by_range(items, [], order), [], order, F.length("text"))
+        portion = F.expr(f"(running - 1) DIV {automaton_bytes}")
+
+    def build(own: pa.Table) -> list:
+        ids, texts = own["item_id"].to_pylist(), as_bytes(own["text"])
+        return [[pickle.dumps(ItemAutomaton(ids, texts, min_words, min_coverage))]]
+
+    portions = items.select(portion.alias("portion"), "item_id", "text").groupBy("portion")
+    built = rows_from_groups(portions, build, "automaton binary")
+    spark = items.sparkSession
+    folder = scratch_path(spark, "automata")
+    built.write.option("maxRecordsPerFile", 1).parquet(folder)
+    # Listed by their rows, since Spark also writes a file for an empty first partition.
+    written = spark.read.schema(built.schema).parquet(files.literal(folder))
+    listed = written.select("_metadata.file_path", "_metadata.file_name").collect()
+    # Python tasks cannot open every file system that the shared folder may be on; Spark can.
+    for file in listed:
+        spark.sparkContext.addFile(file.file_path)
+    return _Automata([file.file_name for file in listed])

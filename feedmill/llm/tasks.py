@@ -103,6 +103,7 @@ def with_text_columns(
     added: str,
     reads: Sequence[str] = ("text",),
     keep: Sequence[str] | None = None,
+    slice_bytes: int = SLICE_BYTES,
 ) -> DataFrame:
     """Add columns that ``compute`` makes of the columns ``reads``, as in ``rows_from_texts``.
 
@@ -118,7 +119,7 @@ def with_text_columns(
     names = [f"c{place}" for place in range(len(fields) + len(sent))]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in _slices(batches, places[0], SLICE_BYTES):
+        for batch in _slices(batches, places[0], slice_bytes):
             texts, *others = (batch[place] for place in places)
             columns = [*batch.columns[: len(kept)], *_typed(compute(as_bytes(texts), *others), new)]
             yield pa.record_batch(columns, names=names[: len(columns)])

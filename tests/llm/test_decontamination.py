@@ -9,6 +9,7 @@ from hypothesis import strategies as st
 
 from feedmill.llm.automaton import ItemAutomaton, normalised
 from feedmill.llm.decontamination import decontaminated, with_contamination
+from feedmill.session import defaults
 from tests.llm.corpus import DOCS, ODD_TEXTS, documents, prose, with_clashing_columns
 from tests.support import frame, rows_of
 
@@ -91,6 +92,25 @@ def test_cutting_is_the_same_with_one_automaton_or_several(spark, automaton_byte
     assert rows_of(cleaned) == [(0, "x  y"), (1, "x  y"), (2, "x  y")]
 
 
+@pytest.mark.parametrize("automaton_bytes", [1 << 20, 12])
+def test_items_are_neither_collected_nor_broadcast(spark, automaton_bytes, monkeypatch):
+    docs = documents(spark, ["red green blue and one two three"])
+    items = frame(spark, ITEMS, [(1, "red green blue"), (2, "one two three")])
+    with monkeypatch.context() as patch:
+        patch.setattr(ItemAutomaton, "__init__", lambda *_: pytest.fail("built outside a task"))
+        patch.setattr(spark.sparkContext, "broadcast", lambda _: pytest.fail("broadcast"))
+        marked = with_contamination(docs, items, automaton_bytes=automaton_bytes)
+        cleaned = decontaminated(docs, items, automaton_bytes=automaton_bytes)
+    assert rows_of(marked, "n_hit", "items") == [(6, ["1", "2"])]
+    assert rows_of(cleaned) == [(0, " and ")]
+
+
+def test_more_partitions_than_automata(spark):
+    docs, items = documents(spark, ["some words"]), frame(spark, ITEMS, [(1, "some words")])
+    with defaults(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        assert rows_of(with_contamination(docs, items), "n_hit", "items") == [(2, ["1"])]
+
+
 def test_empty_tables(spark):
     docs, items = documents(spark, ["some words"]), frame(spark, ITEMS, [(1, "some words")])
     assert rows_of(with_contamination(docs, items.limit(0)), "n_words", "n_hit") == [(2, 0)]
