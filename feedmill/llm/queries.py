@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedmill.llm import cascade, language, suffix_tree, tables, tokens
+from feedmill.llm.bin_slack import pack_windows
 from feedmill.llm.decontamination import with_contamination
 from feedmill.llm.main_text import with_main_text
 from feedmill.llm.near_duplicates import duplicate_groups
@@ -43,6 +44,14 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     return pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), capacity)
 
 
+def window_pieces(spark: SparkSession, data_dir: str, capacity: int = 1024) -> DataFrame:
+    """Where each piece of each document lies in windows that are filled by minimum bin slack."""
+    pieces = tokens.byte_pieces(tables.read(spark, data_dir, "documents"), capacity)
+    return pack_windows(pieces, capacity).select(
+        "doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset"
+    )
+
+
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's group of near copies, at 80 percent similarity of four-word shingles."""
     docs = tables.read(spark, data_dir, "documents")

@@ -1,5 +1,6 @@
 """Tokenizing documents and cutting them into pieces that fit a training sequence."""
 
+import json
 import os
 from functools import lru_cache
 from itertools import chain
@@ -18,13 +19,19 @@ from feedmill.llm.tasks import rows_from_texts
 REMEMBERED_IDS = 6_000_000
 
 _WORDS_PER_CALL = 512
-_PIECE = "doc_id bigint, piece int, start bigint, length bigint, ids binary"
+_PIECE = "doc_id bigint, piece int, start bigint, length bigint, ids binary, doc_tokens bigint"
 
 
 def word_pieces(docs: DataFrame, max_tokens: int, tokenizer_dir: str | None = None) -> DataFrame:
     """``pieces`` in the word vocabulary of a folder, by default the one in ``TOKENIZER_DIR``."""
     path = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-    return pieces(docs, path, end_id=1, max_tokens=max_tokens, by_word=True)
+    return pieces(docs, path, end_id=1, max_tokens=max_tokens, by_word=True).drop("doc_tokens")
+
+
+def byte_pieces(docs: DataFrame, max_tokens: int, tokenizer_dir: str | None = None) -> DataFrame:
+    """``pieces`` in the byte-level vocabulary of such a folder."""
+    path = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    return pieces(docs, path, end_id=0, max_tokens=max_tokens, by_word=True)
 
 
 def pieces(
@@ -32,13 +39,14 @@ def pieces(
 ) -> DataFrame:
     """Encode each text, append ``end_id``, and cut what is longer into pieces of ``max_tokens``.
 
-    Returns ``doc_id``, ``piece`` (from 0), ``start`` (the document's ids before it), ``length`` and
-    ``ids`` as little-endian 32-bit numbers. A null or empty text is one piece with only the end id.
-    Every input row is encoded, repeated or without an id; other columns are ignored.
+    Returns ``doc_id``, ``piece`` (from 0), ``start`` (the document's ids before it), ``length``,
+    ``ids`` as little-endian 32-bit numbers, and ``doc_tokens``, the length of the whole document.
+    A null or empty text is one piece with only the end id. Every input row is encoded, repeated or
+    without an id; other columns are ignored, and no rows give no rows.
 
     The file is in the format of the ``tokenizers`` library and is sent to the executors. If the
-    tokenizer drops white space, pass ``by_word``: each worker then encodes a word only once, which
-    gives the same ids several times faster.
+    tokenizer drops white space or is a plain byte-level one, pass ``by_word``: each worker then
+    encodes a word only once, which gives the same ids several times faster.
     """
     shared = docs.sparkSession.sparkContext.broadcast(Path(tokenizer_path).read_text("utf-8"))
 
@@ -50,7 +58,7 @@ def pieces(
         owners, numbers = lexer.numbered_within(-(-sizes // max_tokens))
         lengths = np.minimum(sizes[owners] - numbers * max_tokens, max_tokens)
         parts = [part.tobytes() for part in np.split(data, np.cumsum(lengths)[:-1])]
-        return [doc_ids.take(owners), numbers, numbers * max_tokens, lengths, parts]
+        return [doc_ids.take(owners), numbers, numbers * max_tokens, lengths, parts, sizes[owners]]
 
     source = docs.select("text", F.col("doc_id").cast("bigint"))
     return rows_from_texts(source, cut, _PIECE, slice_bytes=2 << 20)
@@ -74,7 +82,7 @@ class _Encoder:
     def by_word(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         if self._used > REMEMBERED_IDS:
             self._forget()
-        words = lexer.split(texts)
+        words = self._words(texts)
         distinct, kinds = np.unique(words.hashes(), return_inverse=True)
         example = np.empty(len(distinct), np.int64)
         example[kinds] = np.arange(len(kinds))
@@ -87,6 +95,9 @@ class _Encoder:
         places = np.repeat(firsts - before[:-1], counts) + np.arange(before[-1])
         return self._ids[places], before[words.bounds[1:]]
 
+    def _words(self, texts: list[bytes]) -> lexer.Words:
+        return lexer.split(texts)
+
     def _forget(self) -> None:
         self._hashes = np.empty(0, np.uint64)
         self._firsts = self._counts = np.empty(0, np.int32)
@@ -116,8 +127,45 @@ class _Encoder:
         return np.delete(ids[1:], marks), marks - np.arange(len(marks))
 
 
+class _ByteEncoder(_Encoder):
+    """For byte-level vocabularies, where a word goes together with the white space before it."""
+
+    def __init__(self, definition: str):
+        super().__init__(definition)
+        vocabulary = self._tokenizer.get_vocab()
+        self._token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
+        self._token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
+        for number, added in self._tokenizer.get_added_tokens_decoder().items():
+            self._token_bytes[number] = len(added.content.encode())
+
+    def _words(self, texts: list[bytes]) -> lexer.Words:
+        words = lexer.split(texts)
+        data = np.frombuffer(words.data, np.uint8)
+        last, second, third = (data[words.ends - back] for back in (1, 2, 3))
+        # A word that may end in white space beyond ASCII's stays with the next one.
+        ends_plainly = (last > 0x20) & (second != 0xC2) & ((third < 0xE1) | (third > 0xE3))
+        cuts = np.zeros(len(data), bool)
+        cuts[words.ends[ends_plainly]] = True
+        is_filled = np.diff(words.origins) > 1
+        cuts[words.origins[1:][is_filled] - 1] = True
+        ends = np.flatnonzero(cuts)
+        starts, bounds = np.roll(ends, 1), np.searchsorted(ends, words.origins)
+        starts[bounds[:-1][is_filled]] = words.origins[:-1][is_filled]
+        return lexer.Words(b" ".join([b"", *texts, b" " * 8]), words.origins, starts, ends, bounds)
+
+    def _each(self, spellings: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """Encode words in one call, and tell their ids apart by the bytes that these stand for."""
+        words = [spelling.decode(errors="replace") for spelling in spellings]
+        (encoded,) = self._tokenizer.encode_batch_fast(
+            [words], is_pretokenized=True, add_special_tokens=False
+        )
+        ids, sizes = np.array(encoded.ids, np.uint32), [len(word.encode()) for word in words]
+        return ids, np.searchsorted(np.cumsum(self._token_bytes[ids]), np.cumsum(sizes), "right")
+
+
 @lru_cache(maxsize=1)
 def _encoder(definition: str) -> _Encoder:
     # A task has one core, but the library would start a thread for each core of the machine.
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-    return _Encoder(definition)
+    is_byte_level = (json.loads(definition)["pre_tokenizer"] or {}).get("type") == "ByteLevel"
+    return (_ByteEncoder if is_byte_level else _Encoder)(definition)
