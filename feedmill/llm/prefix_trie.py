@@ -116,7 +116,9 @@ def prefix_trie(turns: DataFrame, conversations: DataFrame | None = None) -> Pre
     # Each prefix makes the node below it, because the first node of a tail has a shared parent.
     places = ("conv_id", "depth", "length")
     single = estimated_at(1).select(*places).union(grouped.where(~in_trunk).select(*places))
-    below = single.where("depth < length").selectExpr("conv_id", "depth + 1", "length", "conv_id")
+    below = single.where("depth < length").selectExpr(
+        "conv_id", "depth + 1 AS depth", "length", "conv_id AS parent_conv_id"
+    )
     tails = edges.where("leaves_trunk").drop("leaves_trunk").union(below).selectExpr(
         *_NODE,
         "parent_conv_id",
