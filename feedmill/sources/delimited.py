@@ -1,7 +1,8 @@
 """Comma- and tab-separated files.
 
-A field that holds the separator, a quote or a line break stands in double quotes, with inner quotes
-doubled. A backslash is an ordinary character and nothing is trimmed.
+A field that starts with a double quote runs to the quote that closes it, and may hold separators,
+line breaks and doubled quotes. Any other quote is an ordinary character, as is a backslash, and
+nothing is trimmed. Records end in LF or CR LF.
 
 Loads work on *records*: rows of ``path``, ``record_no`` (0 is the header) and ``record``. They come
 from an archive table or from ``read_records``.
@@ -10,13 +11,15 @@ from an archive table or from ``read_records``.
 from collections.abc import Sequence
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from feedmill.functions.binding import with_computed
 from feedmill.functions.markup import all_matches, replaced
-from feedmill.operators.ordering import SLICE, with_running_total
+from feedmill.operators.ordering import SLICE
 from feedmill.schemas import Columns, ddl
 from feedmill.sources import files
+from feedmill.sources.scratch import staged
 
 COMMA, TAB = ",", "\t"
 BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
@@ -30,32 +33,44 @@ _DIALECT = {
 }
 _ALL_CSV_FILES = {"recursiveFileLookup": "true", "pathGlobFilter": "*.csv"}
 
-# Quotes amid a field's text, which can neither open nor close it, and a line in which all others
-# open a field or belong to an open one.
-_INNER_QUOTES = r'(?<=[^,\t"\uFEFF])"++(?=[^,\t\r])'
-_WELL_QUOTED = r'\A(?:[^"]*+(?<![^,\t\uFEFF])(?:"[^"]*+"?+)++)*+[^"]*+\z'
+# From an opening quote to the closing one. A doubled quote closes and at once opens again.
+_QUOTED = r'(?:"[^"]*+")'
+
+# Whether a stretch of lines ends inside a quoted field, if it starts outside or inside of one.
+_OUTCOMES = ("from_outside", "from_inside")
 
 
 def written_fields(record: Column, separator: str) -> Column:
     """All fields of a record as they stand in it, quotes included."""
-    return all_matches(
-        F.concat(F.lit(separator), record), rf'{separator}((?:"[^"]*+")++|[^{separator}]*+)'
-    )
+    field = f"{separator}({_QUOTED}*+[^{separator}]*+)"
+    return all_matches(F.concat(F.lit(separator), record), field)
 
 
 def split_fields(record: Column, separator: str) -> Column:
     """All fields of a record, unquoted, for records whose number of fields is not known."""
 
     def unquoted(field: Column) -> Column:
-        inner = field.substr(F.lit(2), F.length(field) - 2)
-        return F.when(field.startswith('"'), replaced(inner, '""', '"')).otherwise(field)
+        closed_at = F.length(F.regexp_extract(field, rf"\A{_QUOTED}*+", 0))
+        inner = replaced(field.substr(F.lit(2), closed_at - 2), '""', '"')
+        text = F.concat(inner, F.substr(field, closed_at + 1))
+        return F.when(field.startswith('"'), text).otherwise(field)
 
     return F.transform(written_fields(record, separator), unquoted)
 
 
+def quoted(field: Column) -> Column:
+    """A text in quotes, so that it reads back as one field whatever it holds."""
+    return F.concat(F.lit('"'), replaced(field, '"', '""'), F.lit('"'))
+
+
 def named_fields(record: Column, separator: str, names: Sequence[str]) -> Column:
     """A record as a struct of texts. Blank fields and those that a short record lacks are null."""
-    return F.from_csv(record, ddl(dict.fromkeys(names, "string")), {**_DIALECT, "sep": separator})
+    # Spark's parser has rules of its own for text after a closing quote, so it never gets any.
+    plain = f'(?:{_QUOTED}++|(?!")[^{separator}]*+){separator}'
+    runs_on = record.contains('"') & record.rlike(rf"\A(?:{plain})*+{_QUOTED}++[^{separator}]")
+    requoted = F.array_join(F.transform(split_fields(record, separator), quoted), separator)
+    schema, options = ddl(dict.fromkeys(names, "string")), {**_DIALECT, "sep": separator}
+    return F.from_csv(F.when(runs_on, requoted).otherwise(record), schema, options)
 
 
 def header_names(separator: str) -> Column:
@@ -63,44 +78,104 @@ def header_names(separator: str) -> Column:
     return split_fields(F.ltrim("record", F.lit(BYTE_ORDER_MARK)), separator)
 
 
-def read_records(spark: SparkSession, path: str) -> DataFrame:
-    """The records of one file, or of all ``.csv`` files under a folder.
+def read_records(
+    spark: SparkSession, path: str, separator: str | Column | None = None
+) -> DataFrame:
+    """The records of one file, or of all ``.csv`` files under a folder, with relative paths.
+
+    ``separator`` is a comma, a tab, or an expression of ``path`` that gives one, and null for files
+    to pass over. Without it, a file is tab-separated if its first line has a tab.
 
     Spark's multi-line reader gives each file to a single task. Here files are read in splits as
-    plain lines, and a line opens a record if the quotes before it in its file pair up. A quote amid
-    a field is an ordinary character. Any other stray quote would swallow the following records, so
-    it fails the job with the file's name.
+    plain lines. Each split is summed up for both states in which it may start, and a scan over a
+    file's summaries tells every split its true state and its first record's number.
 
-    ``path`` is relative to the folder, so that a file is still known when the folder has moved.
+    A quote that opens a field and never closes would swallow the rest of its file, so it fails the
+    job with the file's name.
     """
-    outline = F.regexp_replace("line", _INNER_QUOTES, "")
-    lines = (
-        spark.read.text(files.literal(path), lineSep="\n", **_ALL_CSV_FILES)
-        .select(
-            _relative(spark, path, "_metadata.file_path"),
-            F.col("_metadata.file_block_start").alias(SLICE),
-            F.monotonically_increasing_id().alias("line_id"),
-            F.col("value").alias("line"),
-        )
-        .withColumn("quotes", F.regexp_count(outline, F.lit('"')))
-    )
-    opens = F.expr("(running - quotes) % 2 = 0")
-    is_sound = F.concat(F.when(opens, "").otherwise('"'), outline).rlike(_WELL_QUOTED)
-    is_stray = F.expr("total % 2 = 1") | (F.expr("quotes % 2 = 1") & ~is_sound)
-    refusal = F.raise_error(F.concat(F.lit("unpaired quote in "), "path"))
-    quoted = with_running_total(lines, ["path"], ["line_id"], F.col("quotes")).select(
-        "path", SLICE, "line_id", "line",
-        F.when(is_stray, refusal).otherwise(opens.cast("int")).alias("opens"),
+    lines = spark.read.text(files.literal(path), lineSep="\n", **_ALL_CSV_FILES).select(
+        _relative(spark, path, "_metadata.file_path"),
+        F.col("_metadata.file_block_start").alias(SLICE),
+        F.monotonically_increasing_id().alias("line_id"),
+        F.col("value").alias("line"),
     )
+    if separator is None:
+        lines = lines.join(_guessed_separators(lines), ["path", SLICE])
+    else:
+        lines = lines.withColumn("separator", F.lit(separator)).where(F.isnotnull("separator"))
+    line = F.col("line")
+    ends = [_ends_inside(line), ~line.contains('"') | _ends_inside(F.concat(F.lit('"'), line))]
+    lines = with_computed(lines, dict(zip(_OUTCOMES, ends)))
+
+    in_split = Window.partitionBy("path", SLICE).orderBy("line_id")
+    placed = _composed(lines.join(_split_starts(lines, in_split), ["path", SLICE]), in_split)
+    ends_record = F.expr("NOT if(starts_inside, from_inside, from_outside)")
+    number = F.col("records_before") + F.count_if(ends_record).over(_before(in_split))
     in_order = F.sort_array(F.collect_list(F.struct(SLICE, "line_id", "line")))
     record = F.regexp_replace(F.array_join(in_order["line"], "\n"), r"\r\z", "")
     return (
-        with_running_total(quoted, ["path"], ["line_id"], F.col("opens"))
-        .groupBy("path", (F.col("running") - 1).alias("record_no"))
+        placed.withColumn("record_no", number)
+        .groupBy("path", "record_no")
         .agg(record.alias("record"))
     )
 
 
+def _guessed_separators(lines: DataFrame) -> DataFrame:
+    """The ``separator`` for every split of every file."""
+    opens_with_tab = F.min_by(F.col("line").contains(TAB), "line_id")
+    has_tab = F.first(opens_with_tab).over(Window.partitionBy("path").orderBy(SLICE))
+    guess = F.when(has_tab, TAB).otherwise(COMMA).alias("separator")
+    return staged(lines.groupBy("path", SLICE).agg(guess), "separators")
+
+
+def _ends_inside(line: Column) -> Column:
+    """Whether a line that starts a record leaves a quoted field open."""
+
+    def open_field(separator: str) -> Column:
+        closed = f'{_QUOTED}*+(?!")[^{separator}]*+{separator}'
+        return line.rlike(rf'\A(?:{closed})*+{_QUOTED}*+"')
+
+    by_separator = F.when(F.col("separator") == TAB, open_field(TAB)).otherwise(open_field(COMMA))
+    return line.contains('"') & by_separator
+
+
+def _composed(steps: DataFrame, order: WindowSpec) -> DataFrame:
+    """Replace each step's outcomes by those of all steps up to and including it.
+
+    A step keeps the state, flips it, or sets it whatever it was. So the state is the one last set,
+    flipped as often as has been asked since.
+    """
+    so_far = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    flips = F.count_if(F.expr("from_outside AND NOT from_inside")).over(so_far)
+    settled = F.expr("CASE WHEN from_outside = from_inside THEN from_outside != flipped END")
+    outcomes = [F.expr(f"coalesce(settled, {start}) != flipped") for start in ("false", "true")]
+    return (
+        steps.withColumn("flipped", flips % 2 == 1)
+        .withColumn("settled", F.last(settled, ignorenulls=True).over(so_far))
+        .withColumns(dict(zip(_OUTCOMES, outcomes)))
+    )
+
+
+def _split_starts(lines: DataFrame, in_split: WindowSpec) -> DataFrame:
+    """Whether each split ``starts_inside`` a quoted field, and the ``records_before`` it."""
+    splits = _composed(lines, in_split).groupBy("path", SLICE).agg(
+        *[F.count_if(~F.col(name)).alias(f"records_{name}") for name in _OUTCOMES],
+        *[F.max_by(name, "line_id").alias(name) for name in _OUTCOMES],
+    )
+    in_file = Window.partitionBy("path").orderBy(SLICE)
+    never_closes = F.col("from_outside") & F.isnull(F.lead(SLICE).over(in_file))
+    refusal = F.raise_error(F.concat(F.lit("unpaired quote in "), "path"))
+    state = F.when(never_closes, refusal).otherwise(F.lag("from_outside", 1, False).over(in_file))
+    records = F.expr("if(starts_inside, records_from_inside, records_from_outside)")
+    before = F.zeroifnull(F.sum(records).over(_before(in_file))).alias("records_before")
+    stated = _composed(splits, in_file).withColumn("starts_inside", state)
+    return stated.select("path", SLICE, "starts_inside", before)
+
+
+def _before(order: WindowSpec) -> WindowSpec:
+    return order.rowsBetween(Window.unboundedPreceding, -1)
+
+
 def file_sizes(spark: SparkSession, path: str) -> DataFrame:
     """``path`` and ``size_bytes`` of the files that ``read_records`` reads, from their listing."""
     listing = spark.read.format("binaryFile").options(**_ALL_CSV_FILES).load(files.literal(path))
