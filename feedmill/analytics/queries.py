@@ -11,6 +11,7 @@ from feedmill.analytics import (
     comments,
     posts,
     ranks,
+    search,
     sketches,
     topics,
 )
@@ -151,3 +152,10 @@ def approx_like_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_heavy_commenters(spark: SparkSession, data_dir: str, one_in: int = 500) -> DataFrame:
     """The accounts that write an outsized share of all comments."""
     return sketches.heavy_commenters(Dataset(spark, data_dir)["stored_comments"], one_in)
+
+
+def text_search(spark: SparkSession, data_dir: str, hits: int = 10) -> DataFrame:
+    """Search all posts and comments for every topic; return each topic's most relevant texts."""
+    data = Dataset(spark, data_dir)
+    texts = search.collected_texts(data["stored_posts"], data["stored_comments"])
+    return search.search(texts, topics.all_topics(data["stored_posts"]), hits)

@@ -11,6 +11,12 @@ from feedmill.sources.scratch import staged
 from feedmill.store.current import current_posts
 
 
+def all_topics(posts: DataFrame) -> DataFrame:
+    """Every distinct ``topic`` of the current posts."""
+    used = F.explode(topics(F.col("content_topics"))).alias("topic")
+    return current_posts(posts, "content_topics").select(used).distinct()
+
+
 def daily_trends(posts: DataFrame, count: int) -> DataFrame:
     """Each day's ``count`` topics with the most posts, and their posts on the day before."""
     daily = (

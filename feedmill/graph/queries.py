@@ -7,6 +7,7 @@ from feedmill.graph.cascades import cascades
 from feedmill.graph.communities import communities, compared_with_fields
 from feedmill.graph.components import components
 from feedmill.graph.frontier import leader_reach
+from feedmill.graph.interactions import ties
 from feedmill.graph.links import described_links, follow_links
 from feedmill.graph.pagerank import influence
 from feedmill.plans.parameters import DEFAULT_PERIOD, BoardPeriod
@@ -50,3 +51,10 @@ def topic_cascades(spark: SparkSession, data_dir: str) -> DataFrame:
     """From whom each author likely took up each topic, where that chain began, and its size."""
     data = Dataset(spark, data_dir)
     return cascades(data["stored_posts"], follow_links(data["stored_edges"]))
+
+
+def interaction_network(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish who answers whom, how often, whether it is returned and whether a follow backs it."""
+    data = Dataset(spark, data_dir)
+    stored = [data[name] for name in ("stored_comments", "stored_posts", "stored_edges")]
+    return published(ties(*stored), "ties")

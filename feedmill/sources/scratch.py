@@ -47,9 +47,14 @@ def staged(rows: DataFrame, label: str) -> DataFrame:
 
 def staged_and_counted(rows: DataFrame, label: str, where: str = "true") -> tuple[DataFrame, int]:
     """Like ``staged``, also counting the rows that meet a condition while they are written."""
+    return staged_and_measured(rows, label, F.expr(f"count(if({where}, 1, NULL))"))
+
+
+def staged_and_measured(rows: DataFrame, label: str, measure: Column) -> tuple[DataFrame, object]:
+    """Like ``staged``, also computing one aggregate of the rows while they are written."""
     seen = Observation()
-    written = staged(rows.observe(seen, F.expr(f"count(if({where}, 1, NULL)) AS rows")), label)
-    return written, seen.get["rows"]
+    written = staged(rows.observe(seen, measure.alias("value")), label)
+    return written, seen.get["value"]
 
 
 def checkpointed(rows: DataFrame) -> DataFrame:
