@@ -1,8 +1,11 @@
 """The few file operations that Spark's readers and writers lack, on any Hadoop file system."""
 
+import hashlib
 import re
 from collections.abc import Mapping
+from pathlib import Path
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 
@@ -16,6 +19,29 @@ def literal(path: str) -> str:
     return re.sub(r"([*?\[\]{}\\])", r"\\\1", path)
 
 
+def name_for(*parts: object) -> str:
+    """A short name, fit for a file or a table, that only these values get."""
+    return hashlib.sha256(repr(parts).encode()).hexdigest()[:16]
+
+
+def qualified(spark: SparkSession, path: str) -> str:
+    """The path from the root of its file system, which it names."""
+    system, located = _locate(spark, path)
+    return system.makeQualified(located).toString()
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is such a file or folder."""
+    system, located = _locate(spark, path)
+    return system.exists(located)
+
+
+def modified_at(spark: SparkSession, path: str) -> int | None:
+    """When a file was last written, by the file system's clock; none if it does not exist."""
+    system, located = _locate(spark, path)
+    return system.getFileStatus(located).getModificationTime() if system.exists(located) else None
+
+
 def matching(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that match a glob pattern, sorted."""
     system, located = _locate(spark, pattern)
@@ -46,10 +72,29 @@ def touch(spark: SparkSession, path: str) -> None:
     system.create(located, False).close()
 
 
-def write(spark: SparkSession, path: str, content: bytes) -> None:
-    """Create a small file; fail if it exists."""
+def claim(spark: SparkSession, path: str) -> bool:
+    """Create an empty file unless it exists. Of all who try at once, just one is told yes."""
+    system, located = _locate(spark, path)
+    uri = system.makeQualified(located).toUri()
+    try:
+        if uri.getScheme() == "file":
+            # Hadoop's local file system looks first and creates afterwards, which is not atomic.
+            local = Path(uri.getPath())
+            local.parent.mkdir(parents=True, exist_ok=True)
+            local.touch(exist_ok=False)
+        else:
+            system.create(located, False).close()
+    except (FileExistsError, Py4JJavaError):
+        if not system.exists(located):
+            raise
+        return False
+    return True
+
+
+def write(spark: SparkSession, path: str, content: bytes, again: bool = False) -> None:
+    """Create a small file; fail if it exists, unless it is being written ``again``."""
     system, located = _locate(spark, path)
-    stream = system.create(located, False)
+    stream = system.create(located, again)
     try:
         stream.write(content)
     finally:
