@@ -22,7 +22,7 @@ from feedmill.store.warehouse import Store
 
 def _loaded(spark: SparkSession, data_dir: str, layout: Layout) -> DataFrame:
     records = Dataset(spark, data_dir)["export_records"]
-    (added,) = load_files(Store.scratch(spark), records, [layout])
+    (added,) = load_files(Store.scratch(spark), records, [layout], by_folder=True).added
     return added.drop("crawled_at", "source_file")
 
 

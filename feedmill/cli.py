@@ -7,10 +7,13 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
+from feedmill.analytics.search import collected_texts, search
 from feedmill.backfill.inventory import folder_profiles, listed_authors
-from feedmill.backfill.load import run_backfill
+from feedmill.backfill.load import load_files
+from feedmill.ingest.comments import load_pages
+from feedmill.ingest.counters import refresh_counters
 from feedmill.ingest.run import CollectionRun
-from feedmill.plans.awaiting import repair_log
+from feedmill.plans.awaiting import repair_store_log
 from feedmill.plans.parameters import (
     DATED_STAGES,
     DEFAULT_EDGE_QUOTA,
@@ -21,20 +24,19 @@ from feedmill.plans.parameters import (
     checked_quota,
 )
 from feedmill.registry import named_queries
-from feedmill.schemas import COMPLETION_LOG, INPUT_TABLES, LEADERBOARD
+from feedmill.schemas import LEADERBOARD
 from feedmill.session import build_session
 from feedmill.sources.database import configured_database
 from feedmill.sources.dataset import Dataset
-from feedmill.sources.delimited import read_records
-from feedmill.sources.scratch import scratch_path, staged
-from feedmill.store.erasure import KEYS, erase_accounts
+from feedmill.sources.delimited import COMMA, read_records
+from feedmill.sources.scratch import staged
+from feedmill.store.erasure import copy_without, erase_from_store
 from feedmill.store.exports import export_comments, export_old_site_lists
 from feedmill.store.maintenance import move_period
-from feedmill.store.mirror import mirror
+from feedmill.store.mirror import mirror, mirror_snapshots
 from feedmill.store.naming import Naming
 from feedmill.store.setup import set_up, write_snapshot
 from feedmill.store.sync import sync
-from feedmill.store.table import Table
 from feedmill.store.warehouse import Store
 from feedmill.streaming.activity import CommenterSessions, TopicWindows
 from feedmill.streaming.loads import CommentLoad, EdgeRefresh, PostLoad
@@ -65,6 +67,8 @@ def main(argv: Sequence[str] | None = None) -> None:
             checked_quota(args.edge_quota)
         except ValueError as error:
             parser.error(str(error))
+    if args.command is _erase and bool(args.data) != bool(args.folder):
+        parser.error("give a new folder with --data, and none with --store")
 
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("feedmill").setLevel(logging.INFO)
@@ -92,13 +96,26 @@ def _collect(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     run = CollectionRun(_store(spark, args), captures, args.days, args.stages, args.edge_quota)
     if args.period:
         return run.for_period(args.period)
-    records = staged(read_records(spark, args.authors), "author-lists")
-    return run.for_authors(listed_authors(records, suffix=".csv"))
+    return run.for_authors(_accounts(spark, args.authors))
+
+
+def _accounts(spark: SparkSession, path: str) -> DataFrame:
+    return listed_authors(staged(read_records(spark, path, COMMA), "account-lists"), suffix=".csv")
+
+
+def _load_comments(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Load all captured comments and replies. Several such loads may share a store."""
+    return load_pages(_store(spark, args), Dataset(spark, args.data)["comment_pages"])[1]
+
+
+def _refresh_counters(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Give the stored posts the counters that were captured since their last crawl."""
+    return refresh_counters(_store(spark, args), Dataset(spark, args.data)["feed_pages"])
 
 
 def _backfill(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Load a folder of old delimited files, each once."""
-    return run_backfill(_store(spark, args), args.folder)
+    return load_files(_store(spark, args), args.folder).files
 
 
 def _inspect(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -123,9 +140,10 @@ def _export_old_lists(spark: SparkSession, args: argparse.Namespace) -> DataFram
 
 
 def _mirror(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    """Append the store's rows to the database at spark.feedmill.database.url."""
+    """Send new and corrected rows to the database at spark.feedmill.database.url."""
+    send = mirror_snapshots if args.snapshots else mirror
     with configured_database(spark) as database:
-        return mirror(_store(spark, args), database, _naming(args))
+        return send(_store(spark, args), database, _naming(args))
 
 
 def _sync(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -141,22 +159,33 @@ def _naming(args: argparse.Namespace) -> Naming:
 
 
 def _repair_log(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    """Reopen the work in the store's own log that the captures show to be unfinished."""
-    store, captures = _store(spark, args), Dataset(spark, args.data)
-    return repair_log(store.table(COMPLETION_LOG), captures, store.posts(), store.comments())
+    """Reopen the logged work that the captures show to be unfinished."""
+    return repair_store_log(_store(spark, args), Dataset(spark, args.data))
 
 
 def _erase(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    """Copy a data folder's stored tables to a new one, without some accounts and their threads."""
-    data, folder = Dataset(spark, args.data), scratch_path(spark, "erasure")
-    tables = {name: Table(spark, f"{folder}/{name}", INPUT_TABLES[name]) for name in KEYS}
-    for name, table in tables.items():
-        table.replace(data[name])
-    records = staged(read_records(spark, args.accounts), "account-lists")
-    report = erase_accounts(tables, listed_authors(records, suffix=".csv"))
-    for name, table in tables.items():
-        table.read().write.parquet(f"{args.folder}/{name}.parquet")
-    return report
+    """Erase some accounts and their threads from a store, or from a copy of a data folder."""
+    accounts = _accounts(spark, args.accounts)
+    if args.store:
+        return erase_from_store(Store(spark, args.store), accounts)
+    return copy_without(Dataset(spark, args.data), accounts, Dataset(spark, args.folder))
+
+
+def _publish(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Give tables of the store the names by which SQL reads them."""
+    _store(spark, args).publish(dict(args.names))
+
+
+def _sql(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Run SQL over the published names."""
+    return _store(spark, args).sql(args.text, dict(args.value))
+
+
+def _search(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Find the posts and comments that match each phrase best."""
+    store = _store(spark, args)
+    found = search(collected_texts(store.posts(), store.comments()), args.phrases, args.hits)
+    return found.orderBy("phrase", "place")
 
 
 def _snapshot(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -219,8 +248,24 @@ def _parser() -> argparse.ArgumentParser:
     add(_export_old_lists, data=True).add_argument("folder")
     add(_snapshot, store=True, data=True)
     add(_repair_log, store=True, data=True)
-
-    for command in (add(_mirror, store=True), add(_sync, store=True)):
+    add(_load_comments, store=True, data=True)
+    add(_refresh_counters, store=True, data=True)
+    add(_publish, store=True).add_argument("names", type=_setting, nargs="+", metavar="TABLE=NAME")
+
+    sql = add(_sql, store=True)
+    sql.add_argument("text")
+    sql.add_argument(
+        "--value", type=_setting, action="append", default=[], metavar="NAME=VALUE",
+        help="the text that :NAME stands for",
+    )
+
+    find = add(_search, store=True)
+    find.add_argument("phrases", nargs="+")
+    find.add_argument("--hits", type=int, default=10, help="texts to find for each phrase")
+
+    send = add(_mirror, store=True)
+    send.add_argument("--snapshots", action="store_true", help="keep every crawl of a key")
+    for command in (send, add(_sync, store=True)):
         for kind in ("table", "column"):
             command.add_argument(
                 f"--{kind}", type=_setting, action="append", default=[], metavar="OURS=THEIRS",
@@ -228,9 +273,12 @@ def _parser() -> argparse.ArgumentParser:
             )
         command.add_argument("--omit", nargs="+", default=[], help="columns that may be left out")
 
-    erase = add(_erase, data=True)
+    erase = add(_erase)
+    holder = erase.add_mutually_exclusive_group(required=True)
+    holder.add_argument("--store", help="root folder of the written tables, which are rewritten")
+    holder.add_argument("--data", help="a data folder, which is copied")
     erase.add_argument("--accounts", required=True, help="a .csv file with a uid column")
-    erase.add_argument("folder")
+    erase.add_argument("folder", nargs="?", help="new folder for the copy of --data")
 
     move = add(_move_period, store=True)
     move.add_argument("wrong", help="the date that the period has")

@@ -7,10 +7,12 @@ from feedmill.extract.boards import BOARD_SIZE, board_entries, field_names
 from feedmill.extract.records import RECORD_ARRIVAL
 from feedmill.functions.payloads import first_missing
 from feedmill.operators.lookup import lookup
+from feedmill.operators.novelty import narrowed_to
 from feedmill.operators.picking import earliest
 from feedmill.schemas import BOARD, LEADERBOARD, RANK_FIELDS
 from feedmill.session import side_by_side
 from feedmill.sources.scratch import staged
+from feedmill.store.moves import NEW_KEYS
 from feedmill.store.rejects import failed_captures, rejected_records
 from feedmill.store.warehouse import Store
 
@@ -20,7 +22,17 @@ def load_boards(store: Store, pages: DataFrame) -> DataFrame:
 
     Newcomer entries are left out, and boards that are already full stay as they are.
     """
-    stored = store.ranks().select(*LEADERBOARD.key).distinct()
+    with store.exclusive(LEADERBOARD) as held:
+        return _fill_boards(held, pages)
+
+
+def stored_authors(store: Store, pages: DataFrame) -> DataFrame:
+    """The distinct keys of the captured boards, and hardly any others."""
+    return narrowed_to(store.keys_around(LEADERBOARD, pages), pages, BOARD).distinct()
+
+
+def _fill_boards(store: Store, pages: DataFrame) -> DataFrame:
+    stored = stored_authors(store, pages)
     boards = field_names(pages).join(stored.groupBy(*BOARD).count(), list(BOARD), "full")
     unfinished = lookup(pages, boards, BOARD, "left").where(f"coalesce(count, 0) < {BOARD_SIZE}")
     entries = staged(
@@ -37,7 +49,7 @@ def load_boards(store: Store, pages: DataFrame) -> DataFrame:
     added, _ = side_by_side(
         store.spark,
         lambda: store.table(LEADERBOARD).append(
-            new.selectExpr(*RANK_FIELDS, "fetched_at AS crawled_at")
+            new.selectExpr(*RANK_FIELDS, "fetched_at AS crawled_at"), NEW_KEYS
         ),
         lambda: store.quarantine(
             failed_captures("board_pages", entries),

@@ -1,5 +1,7 @@
 """Loading comment pages into the two comment tables."""
 
+from functools import partial, reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -14,15 +16,15 @@ from feedmill.ingest.stage import (
     requests_needed,
 )
 from feedmill.operators.lookup import lookup
-from feedmill.operators.novelty import not_yet_stored
 from feedmill.operators.picking import earliest
 from feedmill.operators.sieve import sieved
 from feedmill.plans.cursors import needed_cursors
 from feedmill.plans.parameters import STAGE_OF_DEPTH, DateRange
 from feedmill.plans.worklists import pending, threads_at
-from feedmill.schemas import COMMENT_FIELDS, COMMENT_LEVELS
+from feedmill.schemas import COMMENT_FIELDS, COMMENT_LEVELS, COMMENTS_L1
 from feedmill.session import side_by_side
 from feedmill.sources.scratch import staged
+from feedmill.store.moves import NEW_KEYS
 from feedmill.store.rejects import failed_captures, rejected_records
 from feedmill.store.warehouse import Store
 
@@ -41,6 +43,48 @@ def load_replies(
     return _load_level(store, 2, pages, authors, days)
 
 
+def load_pages(store: Store, pages: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Append the new comments and replies on any pages, whoever wrote the posts and whenever.
+
+    Any number of such loads may run at once. They parse side by side, and take turns only to look
+    for the keys and append. Returns the rows offered, and those of them that were added, as written;
+    both with ``depth`` and ``parent_id``.
+    """
+    rows = staged(comment_rows(pages, keep_empty=True), "comments")
+    offered, _ = side_by_side(
+        store.spark, lambda: staged(_first_arrivals(rows), "offers"), lambda: _set_aside(store, rows)
+    )
+    with store.exclusive(COMMENTS_L1) as held:
+        new = staged(held.unstored(COMMENTS_L1, offered), "new-comments")
+
+        def append(depth: int) -> DataFrame:
+            spec, parent = COMMENT_LEVELS[depth]
+            written = held.table(spec).append(_at_level(new, depth), NEW_KEYS)
+            return written.withColumnRenamed(parent, "parent_id").withColumn("depth", F.lit(depth))
+
+        added = side_by_side(store.spark, *[partial(append, depth) for depth in COMMENT_LEVELS])
+    return offered, reduce(DataFrame.union, added)
+
+
+def _first_arrivals(rows: DataFrame) -> DataFrame:
+    place = ("depth", "parent_id")
+    valid = rows.where(F.isnull("defect")).select(*place, *COMMENT_FIELDS, *RECORD_ARRIVAL)
+    first = earliest(valid, COMMENTS_L1.key, RECORD_ARRIVAL)
+    return first.selectExpr(*place, *COMMENT_FIELDS, "fetched_at AS crawled_at")
+
+
+def _at_level(comments: DataFrame, depth: int) -> DataFrame:
+    level = comments.where(F.col("depth") == depth).drop("depth")
+    return level.withColumnRenamed("parent_id", COMMENT_LEVELS[depth][1])
+
+
+def _set_aside(store: Store, rows: DataFrame) -> None:
+    store.quarantine(
+        failed_captures("comment_pages", rows),
+        rejected_records("comment_pages", rows, COMMENT_FIELDS),
+    )
+
+
 def _load_level(
     store: Store, depth: int, pages: DataFrame, authors: DataFrame, days: DateRange
 ) -> LoadedStage:
@@ -53,20 +97,12 @@ def _load_level(
     wanted = lookup(pages, owners, ["parent_id"])
     rows = staged(comment_rows(wanted, keep_empty=True), "comments")
 
-    valid = rows.where(F.isnull("defect")).select("parent_id", *COMMENT_FIELDS, *RECORD_ARRIVAL)
-    first = earliest(valid, spec.key, RECORD_ARRIVAL)
-    new = not_yet_stored(first, store.comments(), spec.key).selectExpr(
-        f"parent_id AS {parent_column}", *COMMENT_FIELDS, "fetched_at AS crawled_at"
-    )
     verdicts = for_all(due, author_outcomes(_requests(parents, rows)), FINISHED)
     added, outcomes, _ = side_by_side(
         store.spark,
-        lambda: store.table(spec).append(new),
+        lambda: store.append_new(spec, _at_level(_first_arrivals(rows), depth)),
         lambda: staged(verdicts, "outcomes"),
-        lambda: store.quarantine(
-            failed_captures("comment_pages", rows),
-            rejected_records("comment_pages", rows, COMMENT_FIELDS),
-        ),
+        lambda: _set_aside(store, rows),
     )
     added_by_author = (
         added.groupBy(F.col(parent_column).alias("parent_id"))

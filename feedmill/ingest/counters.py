@@ -5,10 +5,13 @@ from pyspark.sql import functions as F
 
 from feedmill.extract.feeds import is_post, item_rows
 from feedmill.extract.records import RECORD_ARRIVAL
+from feedmill.operators.novelty import narrowed_to
 from feedmill.operators.picking import latest
 from feedmill.schemas import POST_COUNTERS, POSTS
+from feedmill.sources.scratch import staged
 from feedmill.store.current import current_posts
 from feedmill.store.table import Table
+from feedmill.store.warehouse import BY_KEY, Store
 
 IDENTITY = ("uid", "created_at")
 READING = (*POST_COUNTERS, "crawled_at")
@@ -20,12 +23,8 @@ def counter_table(spark: SparkSession, path: str) -> Table:
     return Table(spark, path, columns | {"action": "string"}, required=("mid", "crawled_at"))
 
 
-def merge_counters(table: Table, posts: DataFrame, feed_pages: DataFrame) -> DataFrame:
-    """Upsert each post's last captured counters, and return the merged table.
-
-    The first merge starts from the current ``posts``. Counters are replaced only by ones fetched
-    later, even if those are smaller, so captures can be merged again and in any order.
-    """
+def last_readings(feed_pages: DataFrame) -> DataFrame:
+    """Each post's counters as they were last captured, with that time as ``crawled_at``."""
     fields = ("mid", "pinned", "screen_name", "created_at", *POST_COUNTERS)
     items = item_rows(feed_pages, fields).where(
         is_post() & F.isnotnull("screen_name") & F.isnotnull("created_at")
@@ -33,7 +32,30 @@ def merge_counters(table: Table, posts: DataFrame, feed_pages: DataFrame) -> Dat
     last_items = latest(
         items.select("mid", *IDENTITY, *POST_COUNTERS, *RECORD_ARRIVAL), POSTS.key, RECORD_ARRIVAL
     )
-    fresh = last_items.withColumnRenamed("fetched_at", "crawled_at")
+    return last_items.withColumnRenamed("fetched_at", "crawled_at")
+
+
+def refresh_counters(store: Store, feed_pages: DataFrame) -> DataFrame:
+    """Correct the written posts whose counters were captured after their last crawl.
+
+    No post is added. Older crawls and earlier tables stay as they are. Returns the new values.
+    """
+    fresh = staged(last_readings(feed_pages).select("mid", *READING), "readings")
+    with store.written().exclusive(POSTS) as held:
+        versions = narrowed_to(held.around(BY_KEY[POSTS.family], fresh), fresh, POSTS.key)
+        crawls = versions.groupBy("mid").agg(F.max("crawled_at").alias("as_of"))
+        newer = fresh.join(crawls, "mid").where("(crawled_at <= as_of) IS NOT TRUE")
+        held.table(POSTS).correct(newer)
+    return newer.drop("as_of")
+
+
+def merge_counters(table: Table, posts: DataFrame, feed_pages: DataFrame) -> DataFrame:
+    """Upsert each post's last captured counters, and return the merged table.
+
+    The first merge starts from the current ``posts``. Counters are replaced only by ones fetched
+    later, even if those are smaller, so captures can be merged again and in any order.
+    """
+    fresh = last_readings(feed_pages)
     stored = table.read() if table.exists() else current_posts(posts, *IDENTITY, *READING)
 
     def packed(rows: DataFrame, name: str) -> DataFrame:

@@ -7,7 +7,7 @@ from feedmill.extract.edges import LIST_ORDER, listed_accounts
 from feedmill.functions.payloads import first_missing
 from feedmill.ingest.stage import LoadedStage, author_outcomes, counted_by_author, requests_made
 from feedmill.operators.lookup import lookup
-from feedmill.operators.novelty import not_yet_stored
+from feedmill.operators.novelty import narrowed_to, not_yet_stored
 from feedmill.operators.ordering import numbered
 from feedmill.operators.picking import earliest
 from feedmill.operators.sieve import sieved
@@ -16,6 +16,7 @@ from feedmill.plans.progress import list_progress
 from feedmill.schemas import EDGE_FIELDS, EDGE_LIST, EDGES
 from feedmill.session import side_by_side
 from feedmill.sources.scratch import staged
+from feedmill.store.moves import NEW_KEYS
 from feedmill.store.rejects import failed_captures, rejected_records
 from feedmill.store.warehouse import Store
 
@@ -37,23 +38,29 @@ def load_edges(
         "listed-accounts",
     )
 
-    queued = staged(_queued(accounts, store.edges(), quota), "queued-accounts")
-    new = accounts.join(queued, ["capture_id", "position"])
-    chosen = new.where("has_room").selectExpr(*EDGE_FIELDS, "fetched_at AS crawled_at")
-    surplus = new.where("NOT has_room").withColumn("defect", F.lit("over_quota"))
-    added, _ = side_by_side(
-        store.spark,
-        lambda: store.table(EDGES).append(chosen),
-        lambda: store.quarantine(
-            failed_captures("edge_pages", accounts),
-            rejected_records("edge_pages", accounts, EDGE_FIELDS),
-            rejected_records("edge_pages", surplus, EDGE_FIELDS),
-        ),
-    )
+    with store.exclusive(EDGES) as held:
+        queued = staged(_queued(accounts, stored_accounts(held, accounts), quota), "queued-accounts")
+        new = accounts.join(queued, ["capture_id", "position"])
+        chosen = new.where("has_room").selectExpr(*EDGE_FIELDS, "fetched_at AS crawled_at")
+        surplus = new.where("NOT has_room").withColumn("defect", F.lit("over_quota"))
+        added, _ = side_by_side(
+            store.spark,
+            lambda: held.table(EDGES).append(chosen, NEW_KEYS),
+            lambda: held.quarantine(
+                failed_captures("edge_pages", accounts),
+                rejected_records("edge_pages", accounts, EDGE_FIELDS),
+                rejected_records("edge_pages", surplus, EDGE_FIELDS),
+            ),
+        )
     outcomes = author_outcomes(requests_made(accounts, "uid", "friendship", "page"))
     return LoadedStage(EDGE_STAGE, added, counted_by_author(added), outcomes)
 
 
+def stored_accounts(store: Store, lists: DataFrame) -> DataFrame:
+    """The keys of the lists that some rows name, with their repeats, and hardly any others."""
+    return narrowed_to(store.keys_around(EDGES, lists), lists, EDGE_LIST)
+
+
 def _queued(accounts: DataFrame, stored: DataFrame, quota: int) -> DataFrame:
     """Whether each new account's list ``has_room``. Only keys are ranked, not the wide rows."""
     valid = accounts.where(F.isnull("defect")).select(*EDGES.key, *LIST_ORDER)

@@ -16,7 +16,6 @@ from feedmill.ingest.stage import (
     requests_needed,
 )
 from feedmill.operators.lookup import lookup
-from feedmill.operators.novelty import not_yet_stored
 from feedmill.operators.picking import earliest
 from feedmill.operators.sieve import sieved
 from feedmill.plans.parameters import POST_STAGE, DateRange
@@ -25,6 +24,7 @@ from feedmill.plans.worklists import pending
 from feedmill.schemas import ARRIVAL, POST_FIELDS, POSTS, REQUESTS
 from feedmill.session import side_by_side
 from feedmill.sources.scratch import staged
+from feedmill.store.moves import NEW_KEYS
 from feedmill.store.rejects import failed_captures, rejected_records
 from feedmill.store.warehouse import Store
 
@@ -48,17 +48,26 @@ def load_posts(
         item_rows(pages, keep_empty=True).withColumn("defect", F.when(is_post(), item_defect())),
         "feed-items",
     )
+    with store.exclusive(POSTS) as held:
+        added, outcomes = _store_items(held, items, long_texts, due)
+    return LoadedStage(POST_STAGE, added, counted_by_author(added), outcomes, days)
+
 
+def _store_items(
+    store: Store, items: DataFrame, long_texts: DataFrame, due: DataFrame
+) -> tuple[DataFrame, DataFrame]:
+    """The posts added and the authors' outcomes. Only the bodies of new posts are parsed."""
     valid = items.where(is_post() & F.isnull("defect")).select(*FEED_FIELDS, *RECORD_ARRIVAL)
     first = earliest(valid, POSTS.key, RECORD_ARRIVAL)
-    unseen = staged(not_yet_stored(first, store.posts(), POSTS.key), "new-items")
+    unseen = staged(store.unstored(POSTS, first), "new-items")
     texts = lookup(sieved(long_texts, unseen, ["mid"]), unseen.select("mid", "uid"), ["mid"])
     bodies = staged(
         parse_long_texts(texts).withColumn("body", F.when(F.isnotnull("problem"), F.col("body"))),
         "post-bodies",
     )
 
-    new = with_body_fields(unseen.join(first_bodies(bodies), "mid"))
+    paired = with_body_fields(unseen.join(first_bodies(bodies), "mid"))
+    new = paired.selectExpr(*POST_FIELDS, "fetched_at AS crawled_at")
     answered = bodies.where(F.isnull("problem")).select("mid").distinct()
     bodiless = unseen.join(answered, "mid", "left_anti").withColumn("defect", F.lit("missing_body"))
     requests = (
@@ -69,7 +78,7 @@ def load_posts(
     )
     added, outcomes, _ = side_by_side(
         store.spark,
-        lambda: store.table(POSTS).append(new.selectExpr(*POST_FIELDS, "fetched_at AS crawled_at")),
+        lambda: store.table(POSTS).append(new, NEW_KEYS),
         lambda: staged(for_all(due, author_outcomes(requests), WAITING), "outcomes"),
         lambda: store.quarantine(
             failed_captures("feed_pages", items),
@@ -78,7 +87,7 @@ def load_posts(
             failed_captures("long_texts", bodies),
         ),
     )
-    return LoadedStage(POST_STAGE, added, counted_by_author(added), outcomes, days)
+    return added, outcomes
 
 
 def _open_feeds(items: DataFrame) -> DataFrame:

@@ -6,9 +6,11 @@ from pyspark.sql import functions as F
 from feedmill.extract.profiles import first_profiles
 from feedmill.ingest.stage import FAILED, FINISHED, LoadedStage, counted_by_author, for_all
 from feedmill.operators.lookup import lookup
+from feedmill.operators.novelty import narrowed_to
 from feedmill.operators.sieve import sieved
 from feedmill.plans.parameters import PROFILE_STAGE
 from feedmill.schemas import PROFILE_FIELDS, PROFILES
+from feedmill.store.moves import NEW_KEYS
 from feedmill.store.warehouse import Store
 
 
@@ -18,16 +20,15 @@ def load_profiles(store: Store, pages: DataFrame, authors: DataFrame | None = No
     A stored profile is never replaced. An author with captures but no usable one has failed.
     Without ``authors``, everyone with a capture is visited.
     """
-    stored = store.table(PROFILES).read().select("uid").distinct()
-    if authors is None:
-        wanted = lookup(pages, stored, ["uid"], "left_anti")
-    else:
-        due = authors.select("uid").join(stored, "uid", "left_anti")
-        wanted = lookup(sieved(pages, due, ["uid"]), due, ["uid"], "left_semi")
-
-    added = store.table(PROFILES).append(
-        first_profiles(wanted).selectExpr(*PROFILE_FIELDS, "fetched_at AS crawled_at")
-    )
+    with store.exclusive(PROFILES) as held:
+        if authors is None:
+            stored = narrowed_to(held.keys_around(PROFILES, pages), pages, PROFILES.key)
+            wanted = lookup(pages, stored.distinct(), ["uid"], "left_anti")
+        else:
+            due = held.unstored(PROFILES, authors.select("uid"))
+            wanted = lookup(sieved(pages, due, ["uid"]), due, ["uid"], "left_semi")
+        new = first_profiles(wanted).selectExpr(*PROFILE_FIELDS, "fetched_at AS crawled_at")
+        added = held.table(PROFILES).append(new, NEW_KEYS)
 
     finished = added.select("uid", F.lit(FINISHED).alias("outcome"))
     outcomes = for_all(wanted.select("uid").distinct(), finished, FAILED)

@@ -5,12 +5,14 @@ the data folder is never changed. Use the command line or ``CollectionRun`` for
 """
 
 from contextlib import suppress
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from feedmill.backfill.inventory import listed_authors
 from feedmill.ingest.boards import load_boards
-from feedmill.ingest.comments import load_comments, load_replies
+from feedmill.ingest.comments import load_comments, load_pages, load_replies
 from feedmill.ingest.counters import counter_table, merge_counters
 from feedmill.ingest.edges import load_edges
 from feedmill.ingest.posts import load_posts
@@ -30,8 +32,10 @@ from feedmill.plans.parameters import (
 )
 from feedmill.plans.worklists import ranked_authors
 from feedmill.schemas import COMMENT_LEVELS, LINEAGE, POSTS
+from feedmill.session import side_by_side
 from feedmill.sources.dataset import Dataset
 from feedmill.sources.scratch import scratch_path
+from feedmill.store.setup import set_up
 from feedmill.store.warehouse import Store
 
 
@@ -145,6 +149,28 @@ def collection_restart(
     return rows
 
 
+def concurrent_ingest(spark: SparkSession, data_dir: str, loaders: int = 4) -> DataFrame:
+    """Deal the comment pages out to loaders that write to one store at the same time.
+
+    Returns each added row as written, with the ``loader`` that stored it and how many offered it.
+    """
+    data, root = Dataset(spark, data_dir), scratch_path(spark, "store")
+    set_up(Store(spark, root), data, [spec for spec, _ in COMMENT_LEVELS.values()])
+
+    def load(number: int) -> tuple[DataFrame, DataFrame]:
+        share = data["comment_pages"].where(F.pmod("capture_id", F.lit(loaders)) == number)
+        offered, added = load_pages(Store(spark, root), share)
+        return offered, added.withColumn("loader", F.lit(number))
+
+    results = side_by_side(spark, *[partial(load, number) for number in range(loaders)])
+    offered, added = (reduce(DataFrame.union, parts) for parts in zip(*results))
+    offers = offered.groupBy("comment_id").agg(F.count("*").cast("int").alias("offered_by"))
+    return added.join(offers, "comment_id").select(
+        *("comment_id", "offered_by", "loader", "depth", "parent_id"),
+        *("created_at", "uid", "content", "like_count"),
+    )
+
+
 def post_counter_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge freshly captured counters into those of the stored posts; return the merged table."""
     data = Dataset(spark, data_dir)

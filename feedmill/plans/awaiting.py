@@ -23,7 +23,7 @@ from feedmill.plans.parameters import (
     DateRange,
 )
 from feedmill.plans.progress import FIRST_CHUNK, feed_chunks, next_chunks
-from feedmill.schemas import FEED, REQUESTS
+from feedmill.schemas import COMPLETION_LOG, FEED, REQUESTS
 from feedmill.sources.dataset import Dataset
 from feedmill.sources.scratch import staged
 from feedmill.store.current import current_posts, first_level_comments
@@ -106,8 +106,33 @@ def repair_log(log: Table, captures: Dataset, posts: DataFrame, comments: DataFr
     posts bring new threads. Work without any capture proves nothing, and stays logged.
     """
     logged = log.read()
+    verdicts = _verdicts(logged, captures, posts, comments)
+    log.replace(_records(logged, verdicts, "left_anti"))
+    return verdicts
+
+
+def repair_store_log(store: Store, captures: Dataset) -> DataFrame:
+    """Like ``repair_log``, for a store. The log of earlier runs is overruled, not rewritten."""
+    with store.exclusive(COMPLETION_LOG) as held:
+        logged, log = held.completions(), held.table(COMPLETION_LOG)
+        verdicts = _verdicts(logged, captures, held.posts(), held.comments())
+        if held.earlier is not None:
+            held.reopened().append(_records(logged, verdicts, "left_semi").distinct())
+        log.replace(_records(log.read(), verdicts, "left_anti"))
+    return verdicts
+
+
+def _records(logged: DataFrame, verdicts: DataFrame, how: str) -> DataFrame:
+    """The logged records that were reopened, by a semi join, or the others, by an anti join."""
     records = logged.withColumn("stage", worklists.logged_stage())
-    entries = records.select(*ENTRY).distinct()
+    reopened = verdicts.where("reopened").select(*ENTRY)
+    return lookup(records, reopened, ENTRY, how).select(*logged.columns)
+
+
+def _verdicts(
+    logged: DataFrame, captures: Dataset, posts: DataFrame, comments: DataFrame
+) -> DataFrame:
+    entries = logged.withColumn("stage", worklists.logged_stage()).select(*ENTRY).distinct()
     pages = captures["feed_pages"]
     feeds = open_feeds(pages.select(*FEED).distinct(), pages)
     feeds = feeds.selectExpr(*FEED, f"'{POST_STAGE}' AS stage", "1L AS feeds")
@@ -123,10 +148,7 @@ def repair_log(log: Table, captures: Dataset, posts: DataFrame, comments: DataFr
         .select(*ENTRY, F.coalesce("feeds", threads, F.lit(0)).alias("unfinished"))
         .withColumn("reopened", F.max("unfinished").over(stages_so_far) > 0)
     )
-    verdicts = staged(verdicts, "log-verdicts")
-    reopened = verdicts.where("reopened").select(*ENTRY)
-    log.replace(lookup(records, reopened, ENTRY, "left_anti").select(*logged.columns))
-    return verdicts
+    return staged(verdicts, "log-verdicts")
 
 
 def _broken_threads(captures: Dataset, posts: DataFrame, comments: DataFrame) -> DataFrame:

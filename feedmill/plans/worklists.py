@@ -82,8 +82,10 @@ def posts_of(authors: DataFrame, posts: DataFrame, days: DateRange, *columns: st
 
 
 def comments_under(wanted_posts: DataFrame, comments: DataFrame) -> DataFrame:
-    """The current first-level comments of the posts, with ``reply_count`` and ``author_uid``."""
-    comments = histories_under(comments, wanted_posts.select("mid"), 1)
+    """The current first-level comments of the posts, with ``reply_count`` and ``author_uid``.
+
+    Narrow ``comments`` first, by ``histories_under`` or ``Store.comments_under``.
+    """
     return lookup(
         first_level_comments(comments, "reply_count"),
         wanted_posts.selectExpr("mid", "uid AS author_uid"),
@@ -101,7 +103,7 @@ def threads_at(depth: int, authors: DataFrame, store: Store, days: DateRange) ->
     if depth == 1:
         parents = posts.selectExpr("mid", "uid", "NOT comment_count <=> 0")
     else:
-        comments = comments_under(posts, store.comments())
+        comments = comments_under(posts, store.comments_under(posts.select("mid"), 1))
         parents = comments.selectExpr("comment_id", "author_uid", "NOT reply_count <=> 0")
     return parents.toDF("parent_id", "author_uid", "may_have_answers")
 
@@ -129,7 +131,7 @@ def posts_to_visit(wanted_posts: DataFrame, comments: DataFrame) -> DataFrame:
 
 def comments_to_visit(wanted_posts: DataFrame, comments: DataFrame) -> DataFrame:
     """The first-level comments under the posts, with how many replies are stored and missing."""
-    parents = comments_under(wanted_posts, comments)
+    parents = comments_under(wanted_posts, histories_under(comments, wanted_posts.select("mid"), 1))
     below = histories_under(comments, parents.select("comment_id"), 2)
     replies = (
         current_comments(below, "depth", "parent_id")

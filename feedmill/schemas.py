@@ -33,9 +33,11 @@ class TableSpec:
     """A table of the store: its columns, its natural key and the columns that are never null.
 
     ``partition_by`` names its levels of folders, each with the SQL expression that gives its value.
+    ``family`` is what a data folder calls its rows. The tables of a family share their keys.
     """
 
     name: str
+    family: str
     columns: Columns
     key: tuple[str, ...]
     required: tuple[str, ...]
@@ -108,6 +110,10 @@ _CRAWLED_AT = declare("crawled_at timestamp_ntz")
 # Rows from captures have ``crawled_at``; rows from old files have the other two.
 LINEAGE = _CRAWLED_AT | declare("crawl_date date, source_file string")
 
+# What tells the crawls of one key apart. A crawl date's midnight ranks it among the other times.
+CRAWL = ("crawled_at", "crawl_date")
+CRAWL_TIME = "coalesce(crawled_at, CAST(crawl_date AS timestamp_ntz))"
+
 
 def _captures(request: str, bodies: str = "body string") -> dict[str, str]:
     return declare(f"capture_id bigint, {request}, fetched_at timestamp_ntz, {bodies}")
@@ -144,22 +150,25 @@ _BY_DAY = {"day": "to_date(created_at)"}
 
 LEADERBOARD = TableSpec(
     "leaderboard",
+    "stored_ranks",
     RANK_FIELDS | LINEAGE,
     key=(*BOARD, "uid"),
     required=(*BOARD, "field_name", "uid", "screen_name", "score", "curr_rank"),
     partition_by={"period": "concat(period_type, '-', board_date)"},
 )
 PROFILES = TableSpec(
-    "profiles", PROFILE_FIELDS | LINEAGE, key=("uid",), required=("uid", "screen_name")
+    "profiles", "profiles", PROFILE_FIELDS | LINEAGE, key=("uid",), required=("uid", "screen_name")
 )
 EDGES = TableSpec(
     "edges",
+    "stored_edges",
     EDGE_FIELDS | LINEAGE,
     key=(*EDGE_LIST, "id"),
     required=(*EDGE_LIST, "id", "idstr", "name"),
 )
 POSTS = TableSpec(
     "posts",
+    "stored_posts",
     POST_FIELDS | LINEAGE,
     key=("mid",),
     required=("mid", "uid", "screen_name", "created_at"),
@@ -167,6 +176,7 @@ POSTS = TableSpec(
 )
 COMMENTS_L1 = TableSpec(
     "comments_l1",
+    "stored_comments",
     declare("mid string") | COMMENT_FIELDS | LINEAGE,
     key=("comment_id",),
     required=("mid", *COMMENT_REQUIRED),
@@ -174,12 +184,14 @@ COMMENTS_L1 = TableSpec(
 )
 COMMENTS_L2 = TableSpec(
     "comments_l2",
+    "stored_comments",
     declare("first_comment_id string") | COMMENT_FIELDS | LINEAGE,
     key=("comment_id",),
     required=("first_comment_id", *COMMENT_REQUIRED),
     partition_by=_BY_DAY,
 )
 COMPLETION_LOG = TableSpec(
+    "completion_log",
     "completion_log",
     COMPLETION_FIELDS,
     key=tuple(COMPLETION_FIELDS),
@@ -187,9 +199,10 @@ COMPLETION_LOG = TableSpec(
     partition_by={"info_type": "info_type"},
 )
 
-# ``source_id`` is a capture id or a file's path; ``position`` is the record's number in it, or 0
-# when the whole capture is set aside.
+# ``source_id`` is a capture id, or a file's path and fingerprint; ``position`` is the record's
+# number in it, or 0 when the whole capture is set aside.
 QUARANTINE = TableSpec(
+    "quarantine",
     "quarantine",
     declare(
         """source_table string, source_id string, position bigint, fetched_at timestamp_ntz,
@@ -200,6 +213,15 @@ QUARANTINE = TableSpec(
     partition_by={"source_table": "source_table"},
 )
 
+DATA_TABLES = (LEADERBOARD, PROFILES, EDGES, POSTS, COMMENTS_L1, COMMENTS_L2)
+STORE_TABLES = (*DATA_TABLES, COMPLETION_LOG, QUARANTINE)
+
+# The columns in which jobs see the rows of each family, whichever table holds them.
+FAMILY_COLUMNS = INPUT_TABLES | {
+    PROFILES.family: PROFILE_FIELDS | _CRAWLED_AT,
+    QUARANTINE.family: QUARANTINE.columns,
+}
+
 # By depth: the comment table, and what it calls the parent's id.
 COMMENT_LEVELS = {1: (COMMENTS_L1, "mid"), 2: (COMMENTS_L2, "first_comment_id")}
 

@@ -68,6 +68,18 @@ def side_by_side(spark: SparkSession, *jobs: Callable) -> list:
     return [job.result() for job in running]
 
 
+def in_relay(spark: SparkSession, *jobs: Callable) -> list:
+    """Like ``side_by_side``, for jobs that must take their last step in order.
+
+    Each is given a function that waits for the job before it, and raises if that has failed.
+    """
+    with ThreadPoolExecutor(max_workers=max(len(jobs), 1)) as pool:
+        running = [pool.submit(lambda: None)]
+        for job in jobs:
+            running.append(pool.submit(_in_session(spark, job), running[-1].result))
+    return [job.result() for job in running[1:]]
+
+
 def _in_session(spark: SparkSession, job: Callable) -> Callable:
     """Carry the caller's job group and tags over to the thread, so cancelling still works."""
     return inheritable_thread_target(spark)(job)

@@ -1,20 +1,24 @@
-"""Appending to a relational database over JDBC without losing or doubling a row.
+"""Writing to a relational database over JDBC without losing or doubling a row.
 
 Spark commits each task's rows separately, so a task that is retried after its commit writes them
-twice. Tasks therefore fill a staging table of their own, and the database moves one copy of each
-new key into the target, in transactions of bounded size. A stopped append can be run again.
+twice. Tasks therefore fill a staging table of their own, and the database takes one copy of each row
+from there, in transactions of bounded size. Each transaction also moves a *receipt* forward, so a
+stopped write goes on where it was.
 """
 
 import tempfile
 import uuid
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import closing, contextmanager, suppress
 from dataclasses import dataclass, field
+from typing import NamedTuple
 
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from feedmill.sources.scratch import staged
+
 # Session settings under this prefix describe the database: ``url``, and JDBC connection
 # properties such as ``user`` and ``password``.
 SETTING_PREFIX = "spark.feedmill.database."
@@ -29,6 +33,23 @@ KEY_HEADROOM = 64
 # The codes of CHAR, VARCHAR, NCHAR and NVARCHAR in java.sql.Types.
 _BOUNDED_TEXT = (1, 12, -15, -9)
 
+RECEIPTS = "feedmill_receipts"
+
+# A table has a receipt for each of the two things that it is sent.
+ROWS, CORRECTIONS = "rows", "corrections"
+
+
+class Receipt(NamedTuple):
+    """The sender's *mark* for what last arrived in full, and for what has only ``begun`` to arrive.
+
+    Of the latter's ``turns``, or transactions, ``turns_done`` are committed.
+    """
+
+    finished: str = ""
+    begun: str = ""
+    turns_done: int = 0
+    turns: int = 0
+
 
 @dataclass(frozen=True)
 class Database:
@@ -39,35 +60,89 @@ class Database:
     properties: Mapping[str, str] = field(default_factory=dict, repr=False)
     connections: int = 8
 
-    def create(self, table: str, like: DataFrame, key: Sequence[str]) -> None:
-        """Create an empty table with the columns of ``like`` and a unique key, unless it exists."""
+    def create(self, table: str, like: DataFrame, key: Sequence[str], unique: bool = True) -> None:
+        """Create an empty table with the columns of ``like`` and an indexed key, unless it exists."""
         if not self.has_table(table):
             self._write(table, like.limit(0), _measured(like, key)[1])
-            self._index(table, key)
-
-    def append_new(self, table: str, rows: DataFrame, key: Sequence[str]) -> int:
+            self._index(table, key, unique)
+
+    def receipt(self, table: str, kind: str) -> Receipt:
+        """How far the table has been sent its ``ROWS`` or ``CORRECTIONS``."""
+        if not self.has_table(RECEIPTS):
+            self._execute(
+                f"""CREATE TABLE {RECEIPTS} (subject VARCHAR(190) NOT NULL PRIMARY KEY,
+                finished VARCHAR(64), begun VARCHAR(64), turns_done INTEGER, turns INTEGER)"""
+            )
+        subject = f"{table}/{kind}"
+        query = f"SELECT {', '.join(Receipt._fields)} FROM {RECEIPTS} WHERE subject = ?"
+        with self._transaction() as prepared:
+            row = prepared(query, subject).executeQuery()
+            if row.next():
+                return Receipt(row.getString(1), row.getString(2), row.getInt(3), row.getInt(4))
+            blank = prepared(f"INSERT INTO {RECEIPTS} VALUES (?, ?, ?, ?, ?)", subject, *Receipt())
+            blank.executeUpdate()
+        return Receipt()
+
+    def sign(self, table: str, kind: str, mark: str) -> None:
+        """Note that nothing up to a mark needs to be sent any more."""
+        self._commit(table, kind, self.receipt(table, kind), Receipt(mark))
+
+    def append_new(self, table: str, rows: DataFrame, key: Sequence[str], mark: str = "") -> int:
         """Append the rows whose key the table lacks, and return how many there were.
 
         ``rows`` has distinct keys, and only columns that the table has.
         """
-        if unknown := set(rows.columns) - set(self.columns(table)):
-            raise ValueError(f"{table} has no column for {', '.join(sorted(unknown))}")
-        count, widths = _measured(rows, key)
-        if not count:
-            return 0
-        turns = -(-count // ROWS_PER_TRANSACTION)
-        staging = f"{table}_{uuid.uuid4().hex[:12]}"
-        # uuid() repeats itself when a task is retried; this must tell the attempts apart.
-        copy = F.expr("reflect('java.util.UUID', 'randomUUID')")
-        marks = {"copy_id": copy, "move_turn": F.pmod(F.xxhash64(*key), F.lit(turns))}
-        dealt = rows.repartition(self.connections, *key).withColumns(marks)
-        try:
-            self._write(staging, dealt, widths | {"copy_id": 36})
-            self._index(staging, ["move_turn", *key, "copy_id"])
-            return sum(self._move(staging, table, rows.columns, key, turn) for turn in range(turns))
-        finally:
-            if self.has_table(staging):
-                self._execute(f"DROP TABLE {staging}")
+        (count, widths), appended = _measured(rows, key), 0
+        same_key = " AND ".join(f"held.{name} = fresh.{name}" for name in self._quoted(key))
+        is_new = f"NOT EXISTS (SELECT 1 FROM {table} held WHERE {same_key})"
+        insert, turns = self._insert(table, rows.columns), _turns_for(count)
+        if count:
+            with self._staged(table, rows, key, key, widths, turns) as source:
+                moves = [f"{insert} {source(turn)} AND {is_new}" for turn in range(turns)]
+                appended = sum(map(self._execute, moves))
+        if mark:
+            self.sign(table, ROWS, mark)
+        return appended
+
+    def append_all(self, table: str, rows: DataFrame, mark: str) -> int:
+        """Append every row, equal ones too, and return how many this call appended.
+
+        After a stop, call it with the same rows and ``mark``: only those still missing are sent.
+        """
+        insert = self._insert(table, rows.columns)
+        return self._deliver(table, ROWS, mark, rows, [], rows.columns, lambda own: f"{insert} {own}")
+
+    def update(
+        self,
+        table: str,
+        changes: DataFrame,
+        key: Mapping[str, str],
+        crawl: Mapping[str, str],
+        mark: str,
+    ) -> int:
+        """Set columns in the rows that ``changes`` names, and return how many this call met.
+
+        ``key`` and ``crawl`` map columns of the table to those of ``changes`` with the values to
+        look for, of which only the latter may be null. No row is named twice. The other columns hold
+        new values, for keys too. A row changes in one statement, and only once under one ``mark``.
+        """
+        sought = {**key, **crawl}
+        # What is sought comes last, since some databases let an assignment see those before it.
+        names = sorted(changes.drop(*sought.values()).columns, key=sought.__contains__)
+
+        def agrees(name: str) -> str:
+            own, old = self._quoted([name, sought[name]])
+            both_null = f" OR fresh.{old} IS NULL AND {table}.{own} IS NULL" if name in crawl else ""
+            return f"(fresh.{old} = {table}.{own}{both_null})"
+
+        def statement(fresh: str) -> str:
+            own = " AND ".join([fresh, *map(agrees, sought)])
+            values = [f"{name} = (SELECT fresh.{name} FROM {own})" for name in self._quoted(names)]
+            return f"UPDATE {table} SET {', '.join(values)} WHERE EXISTS (SELECT 1 FROM {own})"
+
+        # A row must not be met again under its new key, so turns go by the part that stays.
+        old_key, staying = list(key.values()), [key[name] for name in key if name not in names]
+        return self._deliver(table, CORRECTIONS, mark, changes, old_key, staying, statement)
 
     def read(self, table: str, split_by: str = "uid") -> DataFrame:
         """A table, read in parallel by ranges of a numeric column."""
@@ -111,24 +186,103 @@ class Database:
             writer = writer.option("createTableColumnTypes", ", ".join(bounded))
         writer.jdbc(self.url, table, "errorifexists", dict(self.properties))
 
-    def _index(self, table: str, columns: Sequence[str]) -> None:
+    def _index(self, table: str, columns: Sequence[str], unique: bool = True) -> None:
+        listed, kind = ", ".join(self._quoted(columns)), "UNIQUE INDEX" if unique else "INDEX"
+        self._execute(f"CREATE {kind} {table}_key ON {table} ({listed})")
+
+    def _insert(self, table: str, columns: Sequence[str]) -> str:
+        if unknown := set(columns) - set(self.columns(table)):
+            raise ValueError(f"{table} has no column for {', '.join(sorted(unknown))}")
         listed = ", ".join(self._quoted(columns))
-        self._execute(f"CREATE UNIQUE INDEX {table}_key ON {table} ({listed})")
+        return f"INSERT INTO {table} ({listed}) SELECT {listed} FROM"
+
+    def _deliver(
+        self,
+        table: str,
+        kind: str,
+        mark: str,
+        rows: DataFrame,
+        key: Sequence[str],
+        dealt_by: Sequence[str],
+        statement: Callable[[str], str],
+    ) -> int:
+        """Run ``statement`` on each turn of the staged rows that the receipt does not yet cover."""
+        # Numbered once and for all, so that a row's copies can be told from equal rows.
+        rows = staged(rows.withColumn("row_no", F.monotonically_increasing_id()), "numbered")
+        receipt, (count, widths) = self.receipt(table, kind), _measured(rows, key)
+        if receipt.finished == mark or not count:
+            return self._commit(table, kind, receipt, Receipt(mark))
+        first, turns = receipt[2:] if receipt.begun == mark else (0, _turns_for(count))
+        total = 0
+        with self._staged(table, rows, [*key, "row_no"], dealt_by, widths, turns, first) as source:
+            for turn in range(first, turns):
+                going_on = Receipt(receipt.finished, mark, turn + 1, turns)
+                after = going_on if turn + 1 < turns else Receipt(mark)
+                total += self._commit(table, kind, receipt, after, statement(source(turn)))
+                receipt = after
+        return total
+
+    @contextmanager
+    def _staged(
+        self,
+        table: str,
+        rows: DataFrame,
+        identity: Sequence[str],
+        dealt_by: Sequence[str],
+        widths: Mapping[str, int],
+        turns: int,
+        first_turn: int = 0,
+    ) -> Iterator[Callable[[int], str]]:
+        """Fill a staging table. Gives, by turn, what follows FROM to select its rows as ``fresh``."""
+        staging = f"{table}_{uuid.uuid4().hex[:12]}"
+        marks = {
+            # uuid() repeats itself when a task is retried; this must tell the attempts apart.
+            "copy_id": F.expr("reflect('java.util.UUID', 'randomUUID')"),
+            "move_turn": F.pmod(F.xxhash64(F.lit(0), *dealt_by), F.lit(turns)),
+        }
+        dealt = rows.repartition(self.connections, *identity).withColumns(marks)
+        turn, copy, *names = self._quoted(["move_turn", "copy_id", *identity])
+        same = " AND ".join(f"other.{name} = fresh.{name}" for name in (turn, *names))
+        is_first_copy = f"""NOT EXISTS (
+            SELECT 1 FROM {staging} other WHERE {same} AND other.{copy} < fresh.{copy})"""
+        try:
+            self._write(staging, dealt.where(f"move_turn >= {first_turn}"), {**widths, "copy_id": 36})
+            self._index(staging, ["move_turn", *identity, "copy_id"])
+            yield lambda number: f"{staging} fresh WHERE fresh.{turn} = {number} AND {is_first_copy}"
+        finally:
+            if self.has_table(staging):
+                self._execute(f"DROP TABLE {staging}")
 
-    def _move(
-        self, staging: str, table: str, columns: Sequence[str], key: Sequence[str], number: int
+    def _commit(
+        self, table: str, kind: str, before: Receipt, after: Receipt, statement: str | None = None
     ) -> int:
-        listed = ", ".join(self._quoted(columns))
-        turn, copy, *key = self._quoted(["move_turn", "copy_id", *key])
-        same_key = " AND ".join(f"other.{name} = fresh.{name}" for name in key)
-        return self._execute(
-            f"""INSERT INTO {table} ({listed}) SELECT {listed} FROM {staging} fresh
-            WHERE fresh.{turn} = {number}
-            AND NOT EXISTS (SELECT 1 FROM {table} other WHERE {same_key})
-            AND NOT EXISTS (
-                SELECT 1 FROM {staging} other
-                WHERE other.{turn} = {number} AND {same_key} AND other.{copy} < fresh.{copy})"""
-        )
+        """Run a statement and move a receipt on, both or neither; return the rows affected."""
+        fields = [f"{name} = ?" for name in Receipt._fields]
+        moving = f"""UPDATE {RECEIPTS} SET {", ".join(fields)}
+            WHERE subject = ? AND {" AND ".join(fields)}"""
+        if before == after:
+            return 0
+        with self._transaction() as prepared:
+            affected = prepared(statement).executeLargeUpdate() if statement else 0
+            if not prepared(moving, *after, f"{table}/{kind}", *before).executeUpdate():
+                raise RuntimeError(f"another job is sending {kind} to {table}")
+        return affected
+
+    @contextmanager
+    def _transaction(self) -> Iterator[Callable]:
+        def prepared(text: str, *values: str | int):
+            statement = connection.prepareStatement(text)
+            for place, value in enumerate(values, start=1):
+                statement.setObject(place, value)
+            return statement
+
+        with self._connection() as connection:
+            connection.setAutoCommit(False)
+            try:
+                yield prepared
+                connection.commit()
+            finally:
+                connection.rollback()
 
     def _quoted(self, columns: Sequence[str]) -> list[str]:
         with self._connection() as connection:
@@ -153,6 +307,10 @@ class Database:
         return closing(java.sql.DriverManager.getConnection(self.url, properties))
 
 
+def _turns_for(count: int) -> int:
+    return -(-count // ROWS_PER_TRANSACTION)
+
+
 def _measured(rows: DataFrame, key: Sequence[str]) -> tuple[int, dict[str, int]]:
     """The number of rows, and a width for each text column of their key."""
     texts = [name for name, kind in rows.dtypes if kind == "string" and name in key]

@@ -26,6 +26,12 @@ class Dataset:
         """Whether the folder is there."""
         return bool(files.matching(self.spark, files.literal(str(self.folder))))
 
+    def version(self, name: str) -> str:
+        """A name for a table as it is now, which changes when files are added or replaced."""
+        path = files.qualified(self.spark, f"{self.folder}/{name}.parquet")
+        measures = (files.size_in_bytes, files.modified_at)
+        return files.name_for(path, *[measure(self.spark, path) for measure in measures])
+
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
         """Read a table as a stream: every file that lands in it is delivered once."""
         reader = self.spark.readStream.schema(ddl(INPUT_TABLES[name]))

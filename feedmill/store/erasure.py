@@ -4,18 +4,28 @@ A *record* is all rows with one key, so that no older copy survives. Tables keep
 batches on disk; the data is gone for good once those are dropped.
 """
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedmill.operators.lookup import lookup
-from feedmill.schemas import COMMENTS_L1, EDGES, LEADERBOARD, POSTS
+from feedmill.schemas import (
+    COMMENTS_L1,
+    COMPLETION_LOG,
+    DATA_TABLES,
+    EDGES,
+    LEADERBOARD,
+    POSTS,
+    PROFILES,
+)
 from feedmill.session import side_by_side
+from feedmill.sources.dataset import Dataset
 from feedmill.sources.scratch import staged
 from feedmill.store.current import current_comments
 from feedmill.store.table import Table
+from feedmill.store.warehouse import Store
 
 # In the order of rewriting. Comments go before the posts by which they are found, so that an
 # erasure that was stopped can be run again.
@@ -34,24 +44,66 @@ def erase_accounts(tables: Mapping[str, Table], accounts: DataFrame) -> DataFram
     Returns one row per erased record, with the ``reason``: it names the ``account``, or its
     ``parent`` was erased. A table is published only after it is shown to hold exactly the rest.
     """
-    accounts = staged(accounts.select("uid").distinct(), "erased-accounts")
     rows = {name: tables[name].read() for name in KEYS}
-    found = [partial(_naming, rows[name], key, accounts) for name, key in KEYS.items()]
-    erased = dict(zip(KEYS, side_by_side(accounts.sparkSession, *found)))
+    return _erase(rows, KEYS, accounts, lambda name, *erasure: _rewrite(tables[name], *erasure))
+
+
+def erase_from_store(store: Store, accounts: DataFrame) -> DataFrame:
+    """Like ``erase_accounts``, for a store's written tables, which include profiles."""
+    if store.earlier is not None:
+        raise ValueError("tables of earlier runs are never changed; erase their folder on its own")
+    keys, specs = KEYS | {PROFILES.family: PROFILES.key}, (*DATA_TABLES, COMPLETION_LOG)
+    with store.exclusive(*specs) as held:
+
+        def rewrite(family: str, erased: DataFrame, key: tuple[str, ...]) -> None:
+            for spec in reversed(specs):
+                if spec.family == family and not erased.isEmpty():
+                    _rewrite(held.table(spec), erased, key)
+
+        return _erase({family: held.rows(family) for family in keys}, keys, accounts, rewrite)
+
+
+def copy_without(data: Dataset, accounts: DataFrame, target: Dataset) -> DataFrame:
+    """Like ``erase_accounts``, writing what is left of a data folder's stored tables to a new one."""
+
+    def write(name: str, erased: DataFrame, key: tuple[str, ...]) -> None:
+        _without(data[name], erased, key).write.parquet(f"{target.folder}/{name}.parquet")
+        check_only_erased(data[name], erased, key, target[name])
+
+    return _erase({name: data[name] for name in KEYS}, KEYS, accounts, write)
+
+
+def _erase(
+    rows: Mapping[str, DataFrame],
+    keys: Mapping[str, tuple[str, ...]],
+    accounts: DataFrame,
+    remove: Callable[[str, DataFrame, tuple[str, ...]], None],
+) -> DataFrame:
+    accounts = staged(accounts.select("uid").distinct(), "erased-accounts")
+    found = [partial(_naming, rows[name], key, accounts) for name, key in keys.items()]
+    erased = dict(zip(keys, side_by_side(accounts.sparkSession, *found)))
     erased["stored_comments"] = _with_descendants(
         rows["stored_comments"], erased["stored_comments"], erased["stored_posts"]
     )
 
     reports = []
-    for name, key in KEYS.items():
-        kept = lookup(rows[name], erased[name], key, "left_anti").select(*rows[name].columns)
-        tables[name].replace(kept, partial(check_only_erased, rows[name], erased[name], key))
+    for name, key in keys.items():
+        remove(name, erased[name], key)
         counted = lookup(rows[name].select(*key), erased[name], key).groupBy(*key, "reason").count()
         reports.append(counted.select(F.lit(name), F.concat_ws("/", *key), "reason", "count"))
     report = reduce(DataFrame.union, reports)
     return report.toDF("source_table", "record_key", "reason", "rows_removed")
 
 
+def _rewrite(table: Table, erased: DataFrame, key: tuple[str, ...]) -> None:
+    rows = table.read()
+    table.replace(_without(rows, erased, key), partial(check_only_erased, rows, erased, key))
+
+
+def _without(rows: DataFrame, erased: DataFrame, key: tuple[str, ...]) -> DataFrame:
+    return lookup(rows, erased, key, "left_anti").select(*rows.columns)
+
+
 def check_only_erased(
     before: DataFrame, erased: DataFrame, key: tuple[str, ...], after: DataFrame
 ) -> None:

@@ -3,26 +3,32 @@
 Each writes to a new place in the shared scratch folder and never changes the data folder.
 """
 
+from collections.abc import Mapping
 from datetime import date
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedmill.backfill.layouts import LAYOUTS
+from feedmill.backfill.layouts import LAYOUTS, crawl_date
 from feedmill.backfill.load import load_files
 from feedmill.functions.times import day_of
+from feedmill.ingest.counters import refresh_counters
+from feedmill.ingest.profiles import load_profiles
 from feedmill.plans.parameters import DEFAULT_PERIOD, BoardPeriod
-from feedmill.schemas import INPUT_TABLES, LEADERBOARD, TableSpec
+from feedmill.quality.columns import column_profiles
+from feedmill.schemas import INPUT_TABLES, LEADERBOARD, LINEAGE, POST_COUNTERS, POSTS, TableSpec
 from feedmill.session import side_by_side
 from feedmill.sources.database import configured_database
 from feedmill.sources.dataset import Dataset
-from feedmill.sources.scratch import scratch_path
+from feedmill.sources.scratch import scratch_path, staged
 from feedmill.store import erasure, exports, maintenance
-from feedmill.store.mirror import mirror
+from feedmill.store.folder import TableFolder
+from feedmill.store.mirror import mirror, mirror_snapshots
+from feedmill.store.moves import NEW_KEYS
 from feedmill.store.naming import Naming
-from feedmill.store.setup import current_tables, set_up
-from feedmill.store.sync import TableFolder, sync
+from feedmill.store.setup import CREATED_TABLES, current_tables, set_up
+from feedmill.store.sync import sync
 from feedmill.store.table import Table
 from feedmill.store.warehouse import Store
 
@@ -36,12 +42,42 @@ COLLECTOR_NAMING = Naming(
     columns={"board_date": "date", "post_count": "posts_written", "crawled_at": "fetch_time"},
 )
 
+SQL_NAMES = {spec.name: f"my_{spec.name}" for spec in CREATED_TABLES}
+
+# By table: the columns that tell a row of an old file's id, its name and its popularity.
+_CRAWL_OUTLINES = {
+    "profiles": ("uid", "screen_name", "fans_num"),
+    "edges": ("id", "name", "followers_count"),
+    "posts": ("mid", "screen_name", "like_count"),
+    "comments_l1": ("comment_id", "screen_name", "like_count"),
+}
+
 
 def store_setup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Create the store's seven tables from the rows of earlier runs; report their sizes."""
     return set_up(Store.scratch(spark), Dataset(spark, data_dir))
 
 
+def store_sql(spark: SparkSession, data_dir: str, names: Mapping[str, str] = SQL_NAMES) -> DataFrame:
+    """Set a store up, give its tables names in SQL, and then load the captured profiles.
+
+    Returns the ``column_profiles`` of each ``table_name``, as SQL sees it, without the columns that
+    the store has added.
+    """
+    data, store = Dataset(spark, data_dir), Store.scratch(spark)
+    set_up(store, data)
+    store.publish(names)
+    load_profiles(store, data["profile_pages"])
+
+    def described(spec: TableSpec) -> DataFrame:
+        rows = spark.sql("SELECT * FROM IDENTIFIER(:name)", {"name": names[spec.name]})
+        added = LINEAGE.keys() - INPUT_TABLES.get(spec.family, {}).keys()
+        profiles = column_profiles(rows.select(*spec.columns).drop(*added))
+        return profiles.select(F.lit(names[spec.name]).alias("table_name"), "*")
+
+    return reduce(DataFrame.union, [described(one) for one in CREATED_TABLES if one.name in names])
+
+
 def board_date_update(
     spark: SparkSession,
     data_dir: str,
@@ -85,6 +121,71 @@ def database_append(spark: SparkSession, data_dir: str) -> DataFrame:
         return mirror(store, database)
 
 
+def database_snapshots(
+    spark: SparkSession, data_dir: str, recent_from: date = date(2022, 4, 20)
+) -> DataFrame:
+    """Load the recent old files, then the older ones, then nothing, and export after each.
+
+    A folder stands in for the collector's store. Returns each of its rows, with the ``export_no``
+    that brought it.
+    """
+    records, is_recent = Dataset(spark, data_dir)["export_records"], crawl_date() >= recent_from
+    store, collector = Store.scratch(spark), TableFolder(spark, scratch_path(spark, "collector"))
+    specs, received = [layout.target for layout in LAYOUTS], []
+    for number, chosen in enumerate([is_recent, ~is_recent, None], start=1):
+        if chosen is not None:
+            load_files(store, records.where(chosen))
+        before = {name: len(collector.table(name).batches()) for name in _CRAWL_OUTLINES}
+        mirror_snapshots(store, collector, specs=specs)
+        for name, (record_id, screen_name, popularity) in _CRAWL_OUTLINES.items():
+            table = collector.table(name)
+            received.append(
+                table.read_batches(table.batches()[before[name] :]).selectExpr(
+                    f"'{name}' AS target",
+                    f"string({record_id}) AS record_id",
+                    "uid",
+                    f"{screen_name} AS screen_name",
+                    f"{popularity} AS popularity",
+                    "crawl_date",
+                    f"{number} AS export_no",
+                )
+            )
+    return reduce(DataFrame.union, received)
+
+
+def database_update(
+    spark: SparkSession,
+    data_dir: str,
+    wrong: BoardPeriod = DEFAULT_PERIOD,
+    right: BoardPeriod = CORRECTED_PERIOD,
+) -> DataFrame:
+    """Move a period and refresh the posts' counters in a store, and carry both to the collector's.
+
+    A folder stands in for that. Returns each of its rows, and whether it was ``corrected``.
+    """
+    data, specs = Dataset(spark, data_dir), (LEADERBOARD, POSTS)
+    store, collector = Store.scratch(spark), TableFolder(spark, scratch_path(spark, "collector"))
+
+    def exported() -> DataFrame:
+        mirror_snapshots(store, collector, specs=specs)
+        tables = [_keyed(collector.read(spec.name), spec, spec.name) for spec in specs]
+        return DataFrame.unionByName(*tables, allowMissingColumns=True).select(
+            "target", "record_key", "uid", "screen_name", "curr_rank", *POST_COUNTERS, "crawled_at"
+        )
+
+    set_up(store, data, specs)
+    before = exported()
+    side_by_side(
+        spark,
+        lambda: maintenance.move_period(store.table(LEADERBOARD), wrong, right),
+        lambda: refresh_counters(store, data["feed_pages"]),
+    )
+    after = exported()
+    parts = {True: after.exceptAll(before), False: after.intersectAll(before)}
+    marked = [rows.withColumn("corrected", F.lit(flag)) for flag, rows in parts.items()]
+    return DataFrame.union(*marked).select(*after.columns[:2], "corrected", *after.columns[2:])
+
+
 def store_sync(
     spark: SparkSession,
     data_dir: str,
@@ -99,14 +200,14 @@ def store_sync(
     store, collector = Store.scratch(spark), TableFolder(spark, scratch_path(spark, "collector"))
     source = Store.scratch(spark, earlier=Dataset(spark, data_dir))
     tables = [(spec, rows) for spec, rows in current_tables(source) if spec.name in naming.tables]
-    writes = []
-    for spec, rows in tables:
+
+    def fill(spec: TableSpec, current: DataFrame) -> None:
+        rows = staged(current, spec.name)
         theirs = rows.where(day_of("crawled_at") < theirs_before).withColumnsRenamed(naming.columns)
-        writes += [
-            partial(store.table(spec).replace, rows.where(day_of("crawled_at") >= ours_from)),
-            partial(collector.table(naming.table(spec.name)).replace, theirs),
-        ]
-    side_by_side(spark, *writes)
+        store.table(spec).replace(rows.where(day_of("crawled_at") >= ours_from), label=NEW_KEYS)
+        collector.table(naming.table(spec.name)).replace(theirs)
+
+    side_by_side(spark, *[partial(fill, *table) for table in tables])
 
     received = sync(store, collector, naming)
     sides = [(spec, name) for spec, _ in tables for name in (spec.name, naming.table(spec.name))]
@@ -116,13 +217,15 @@ def store_sync(
 def _outlined(rows: DataFrame, spec: TableSpec, target: str) -> DataFrame:
     absent = {"content": "string", "post_count": "bigint"}.items() - set(rows.dtypes)
     rows = rows.withColumns({name: F.lit(None).cast(kind) for name, kind in absent})
-    return rows.withColumnRenamed("name", "screen_name").select(
-        F.lit(target).alias("target"),
-        F.concat_ws("/", *spec.key).alias("record_key"),
-        *("uid", "screen_name", "content", "post_count", "crawled_at"),
+    return _keyed(rows.withColumnRenamed("name", "screen_name"), spec, target).select(
+        "target", "record_key", "uid", "screen_name", "content", "post_count", "crawled_at"
     )
 
 
+def _keyed(rows: DataFrame, spec: TableSpec, target: str) -> DataFrame:
+    return rows.withColumns({"target": F.lit(target), "record_key": F.concat_ws("/", *spec.key)})
+
+
 def account_erasure(spark: SparkSession, data_dir: str) -> DataFrame:
     """Erase the accounts that the site flags as minors from written copies of the stored tables."""
     data, folder = Dataset(spark, data_dir), scratch_path(spark, "erasure")

@@ -22,8 +22,12 @@ def rejected_records(source_table: str, rows: DataFrame, fields: Iterable[str])
 
 
 def rejected_file_records(rows: DataFrame) -> DataFrame:
-    """Records of delimited files that have a ``defect``, as they stand in their file."""
+    """Records of delimited files that have a ``defect``, as they stand in their file.
+
+    Different files may come under one path, so a file is named by its ``fingerprint`` too.
+    """
     rejected = rows.where(F.isnotnull("defect"))
+    rejected = rejected.withColumn("path", F.concat_ws("#", "path", "fingerprint"))
     undated = rejected.withColumn("fetched_at", F.lit(None).cast("timestamp_ntz"))
     return _shaped(undated, "export_records", "path", F.col("record_no"), "defect", F.col("record"))
 

@@ -1,47 +1,22 @@
 """Keeping the store and the collector's own in step: each gains what only the other holds."""
 
-from collections.abc import Sequence
-from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedmill.operators.novelty import not_yet_stored
-from feedmill.schemas import PROFILES, TableSpec
+from feedmill.operators.lookup import lookup
+from feedmill.operators.sieve import sieved
+from feedmill.schemas import DATA_TABLES, PROFILES, TableSpec
 from feedmill.session import side_by_side
 from feedmill.sources.database import Database
 from feedmill.sources.scratch import staged
+from feedmill.store.folder import TableFolder
 from feedmill.store.naming import Naming
-from feedmill.store.setup import current_tables
-from feedmill.store.table import Table
+from feedmill.store.setup import current_keys, current_table
 from feedmill.store.warehouse import Store
 
 
-@dataclass(frozen=True)
-class TableFolder:
-    """A collector's store that lies in a folder of written tables, and not in a ``Database``."""
-
-    spark: SparkSession
-    root: str
-
-    def table(self, name: str) -> Table:
-        """One of its tables."""
-        return Table(self.spark, f"{self.root}/{name}")
-
-    def has_table(self, name: str) -> bool:
-        """Whether the table exists."""
-        return self.table(name).exists()
-
-    def read(self, name: str, split_by: str = "uid") -> DataFrame:
-        """A table. Its files are split already, whatever ``split_by`` says."""
-        return self.table(name).read()
-
-    def append_new(self, name: str, rows: DataFrame, key: Sequence[str]) -> None:
-        """Append the rows whose key the table lacks."""
-        self.table(name).append(not_yet_stored(rows, self.read(name), key))
-
-
 def sync(store: Store, other: Database | TableFolder, naming: Naming) -> dict[str, DataFrame]:
     """Append to each side the rows whose key only the other holds, with every value unchanged.
 
@@ -49,36 +24,47 @@ def sync(store: Store, other: Database | TableFolder, naming: Naming) -> dict[st
     place on the receiving side stops the job before anything is written. Returns by receiving table
     the appended rows, as read back from it and under our names.
     """
-    tables = [
-        (spec, rows)
-        for spec, rows in current_tables(store)
+    specs = [
+        spec
+        for spec in DATA_TABLES
         if spec is not PROFILES or other.has_table(naming.table(spec.name))
     ]
-    plans = [partial(_planned, other, naming, *table) for table in tables]
-    exchanges = side_by_side(store.spark, *plans)
-    done = side_by_side(store.spark, *[partial(exchange, store) for exchange in exchanges])
+    plans = [partial(_planned, store, other, naming, spec) for spec in specs]
+    with store.lease("exports"):
+        done = side_by_side(store.spark, *side_by_side(store.spark, *plans))
     return {name: rows for received in done for name, rows in received.items()}
 
 
-def _planned(other: Database | TableFolder, naming: Naming, spec: TableSpec, ours: DataFrame):
-    """Find and check what one table's two sides lack; return the step that appends it."""
+def _planned(store: Store, other: Database | TableFolder, naming: Naming, spec: TableSpec):
+    """Find and check what one table's two sides lack; return the step that appends it.
+
+    Only the keys of both sides are shuffled, and then the rows of the keys that one side lacks.
+    """
     name, back = naming.table(spec.name), naming.reversed()
     theirs = other.read(name, naming.column("uid"))
     their_key = [naming.column(column, theirs.columns) for column in spec.key]
-    their_keys = theirs.select(*their_key).toDF(*spec.key).distinct()
-    our_keys = ours.select(*spec.key).toDF(*their_key)
-
-    outgoing = staged(ours.join(their_keys, list(spec.key), "left_anti"), "outgoing")
-    outgoing = naming.fitted(outgoing, name, theirs.columns)
-    incoming = staged(theirs.distinct().join(our_keys, their_key, "left_anti"), "incoming")
+    typed = [F.col(one).cast(spec.columns[own]) for one, own in zip(their_key, spec.key)]
+    theirs = theirs.withColumns(dict(zip(their_key, typed)))
+    sides = current_keys(store, spec).withColumn("is_ours", F.lit(True))
+    sides = sides.union(theirs.select(*their_key, F.lit(False))).groupBy(*spec.key)
+    sides = sides.agg(F.bool_and("is_ours").alias("only_ours"), F.bool_or("is_ours").alias("ours"))
+    lone = staged(sides.where("only_ours OR NOT ours"), "lone-keys")
+
+    outgoing = current_table(store, spec, lone.where("only_ours").select(*spec.key))
+    outgoing = naming.fitted(staged(outgoing, "outgoing"), name, theirs.columns)
+    wanted = lone.where("NOT ours").select(*spec.key).toDF(*their_key)
+    incoming = lookup(sieved(theirs, wanted, their_key), wanted, their_key, "left_semi")
+    incoming = staged(incoming.distinct(), "incoming")
     incoming = back.fitted(incoming, spec.name, list(spec.columns))
     # A database has its own, narrower types for the same values.
     incoming = incoming.select(*[F.col(name).cast(spec.columns[name]) for name in incoming.columns])
 
-    def exchange(store: Store) -> dict[str, DataFrame]:
+    def exchange() -> dict[str, DataFrame]:
         other.append_new(name, outgoing, their_key)
         sent = other.read(name, naming.column("uid")).join(outgoing, their_key, "left_semi")
         sent = sent.toDF(*[back.column(column, list(spec.columns)) for column in sent.columns])
-        return {name: sent, spec.name: store.table(spec).append(incoming)}
+        with store.exclusive(spec) as held:
+            # A loader may have stored some of the keys in the meantime.
+            return {name: sent, spec.name: held.table(spec).append(held.unstored(spec, incoming))}
 
     return exchange

@@ -5,6 +5,9 @@ marker file. The table is its newest ``whole`` batch plus the batches after it,
 of a ``patch`` batch take the place of their earlier folders. A job that stops halfway leaves an
 unmarked folder that nobody reads, and no write changes or removes a file. Appends may run at the
 same time; a replacement or an update must be the table's only writer.
+
+What a writer has to remember together with its rows is published with them: a short *label* at the
+end of the folder's name, or small tables in its ``_notes`` folder.
 """
 
 import uuid
@@ -21,7 +24,7 @@ from feedmill.sources import files
 from feedmill.sources.scratch import scratch_path
 
 MARKER = "_PUBLISHED"
-_WHOLE, _ADDED, _PATCH = "whole", "added", "patch"
+WHOLE, ADDED, PATCH = "whole", "added", "patch"
 
 # A table considers compacting itself after every so many appends, and does so at the latest when it
 # has this many batches.
@@ -30,6 +33,39 @@ MAX_BATCHES = 256
 
 Audit = Callable[[DataFrame], None]
 
+# Makes the notes of a batch, by name, from its rows as written.
+Notes = Callable[[DataFrame], Mapping[str, DataFrame]]
+
+
+def name_of(batch: str) -> str:
+    """What tells a batch from all others. Later batches of a table have greater names."""
+    return "-".join(_parts(batch)[:3])
+
+
+def kind_of(batch: str) -> str:
+    """``WHOLE``, ``ADDED`` or ``PATCH``."""
+    return _parts(batch)[1]
+
+
+def label_of(batch: str) -> str:
+    """The label that its writer gave a batch; empty without one."""
+    return "".join(_parts(batch)[3:])
+
+
+def note_of(batch: str, name: str) -> str:
+    """The folder in which a batch has a note, if it has that note."""
+    return f"{batch}/_notes/{name}"
+
+
+def in_force(history: Sequence[str]) -> list[str]:
+    """Of a table's batches, oldest first, those that no ``whole`` one has replaced."""
+    start = max((i for i, batch in enumerate(history) if kind_of(batch) == WHOLE), default=0)
+    return list(history[start:])
+
+
+def _parts(batch: str) -> list[str]:
+    return batch.rpartition("/batch=")[2].split("-", 3)
+
 
 class Table:
     """A written table.
@@ -54,53 +90,53 @@ class Table:
         self._partition_by = partition_by or {}
         self._file_format = file_format
 
+    def history(self) -> list[str]:
+        """The folders of all published batches that are still on disk, oldest first."""
+        markers = files.matching(self.spark, f"{files.literal(self.path)}/batch=*/{MARKER}")
+        return [f"{self.path}/{marker.split('/')[-2]}" for marker in markers]
+
     def batches(self) -> list[str]:
         """The folders that make up the table now, oldest first."""
-        markers = files.matching(self.spark, f"{files.literal(self.path)}/batch=*/{MARKER}")
-        names = [marker.split("/")[-2] for marker in markers]
-        start = max((i for i, name in enumerate(names) if f"-{_WHOLE}-" in name), default=0)
-        return [f"{self.path}/{name}" for name in names[start:]]
+        return in_force(self.history())
 
     def exists(self) -> bool:
         """Whether anything has been published, even a batch without rows."""
-        return bool(self.batches())
+        return bool(self.history())
+
+    def partitions(self, batch: str) -> list[str]:
+        """The paths of a batch's partitions inside its folder."""
+        levels = "/".join(f"{name}=*" for name in self._partition_by)
+        folders = files.matching(self.spark, f"{files.literal(batch)}/{levels}")
+        return ["/".join(folder.split("/")[-len(self._partition_by) :]) for folder in folders]
 
     def read(self, where: Column | None = None) -> DataFrame:
         """The table as it is now. Later writes do not change the returned DataFrame.
 
         ``where`` may name the partition columns, and then saves reading the other folders.
         """
-        batches = self.batches()
-        columns = self._columns(batches)
+        return self.read_batches(self.batches(), where)
+
+    def read_batches(self, batches: Sequence[str], where: Column | None = None) -> DataFrame:
+        """Like ``read``, for some consecutive batches only."""
+        columns = self._declared or self._columns(batches or self.batches())
         if not columns:
             raise FileNotFoundError(f"no table has been written at {self.path}")
         return self._scan(batches, columns, where)
 
-    def append(self, rows: DataFrame) -> DataFrame:
+    def append(self, rows: DataFrame, label: str = "") -> DataFrame:
         """Add rows, matching columns by name; absent ones are null. Return them as written."""
-        return self._write(rows, _ADDED)
+        return self._write(rows, ADDED, label)
 
-    def replace(self, rows: DataFrame, audit: Audit | None = None) -> DataFrame:
+    def replace(self, rows: DataFrame, audit: Audit | None = None, label: str = "") -> DataFrame:
         """Make ``rows`` the whole table. If ``audit`` raises on them, the old table stays."""
-        return self._write(rows, _WHOLE, audit)
+        return self._write(rows, WHOLE, label, audit=audit)
 
     def update(self, condition: Column, values: Mapping[str, Column]) -> DataFrame:
         """Set columns in the rows that meet a condition, and return the whole table.
 
         Of a partitioned table, only the partitions that these rows leave or enter are rewritten.
         """
-        changes = {
-            name: F.when(condition, value).otherwise(F.col(name)) for name, value in values.items()
-        }
-        if not self._partition_by:
-            return self.replace(self.read().withColumns(changes))
-        met = self.read().where(condition)
-        levels = [f"string({value}) AS {name}" for name, value in self._partition_by.items()]
-        touched = met.union(met.withColumns(changes)).selectExpr(*levels).distinct().collect()
-        if touched:
-            rows = self.read(reduce(or_, map(_is_in, touched))).withColumns(changes)
-            self._write(rows, _PATCH, replaced=touched)
-        return self.read()
+        return self._rewrite(self.read().where(condition), setting(condition, values))
 
     def compact_if_due(self, rows: Callable[[], DataFrame]) -> None:
         """Replace many batches by one of ``rows()``, once they have doubled the table's size.
@@ -113,13 +149,37 @@ class Table:
             if sum(added) >= base or len(added) >= MAX_BATCHES:
                 self.replace(rows())
 
+    def _rewrite(
+        self,
+        met: DataFrame,
+        changed: Callable[[DataFrame], DataFrame],
+        label: str = "",
+        notes: Notes | None = None,
+    ) -> DataFrame:
+        """Apply ``changed``, which alters only the rows in ``met``, and return the whole table."""
+        if not self._partition_by:
+            return self._write(changed(self.read()), WHOLE, label, notes)
+        levels = [f"string({value}) AS {name}" for name, value in self._partition_by.items()]
+        touched = met.unionByName(changed(met)).selectExpr(*levels).distinct().collect()
+        if touched:
+            rows = changed(self.read(reduce(or_, map(_is_in, touched))))
+            self._write(rows, PATCH, label, notes, replaced=touched)
+        return self.read()
+
     def _write(
-        self, rows: DataFrame, kind: str, audit: Audit | None = None, replaced: Sequence[Row] = ()
+        self,
+        rows: DataFrame,
+        kind: str,
+        label: str,
+        notes: Notes | None = None,
+        audit: Audit | None = None,
+        replaced: Sequence[Row] = (),
     ) -> DataFrame:
-        batches = self.batches()
-        columns = self._widened(self._columns(batches), dict(rows.dtypes))
-        number = int(batches[-1].rpartition("batch=")[2].split("-")[0]) + 1 if batches else 0
-        folder = f"{self.path}/batch={number:010d}-{kind}-{uuid.uuid4().hex[:12]}"
+        history = self.history()
+        columns = self._widened(self._columns(history), dict(rows.dtypes))
+        number = int(_parts(history[-1])[0]) + 1 if history else 0
+        name = f"{number:010d}-{kind}-{uuid.uuid4().hex[:12]}-{label}".rstrip("-")
+        folder = f"{self.path}/batch={name}"
 
         rows = self._conformed(rows, columns)
         if self._partition_by:
@@ -136,12 +196,17 @@ class Table:
             inside = files.partition_folder(self.spark, partition.asDict())
             files.touch(self.spark, f"{folder}/{inside}/_REPLACED")
         written = self._scan([folder], columns)
+        for note, noted in (notes(written) if notes else {}).items():
+            noted.write.parquet(note_of(folder, note))
         if audit:
             audit(written)
-        files.touch(self.spark, f"{folder}/{MARKER}")
+        self._publish(folder)
         return written
 
-    def _columns(self, batches: list[str]) -> Columns:
+    def _publish(self, batch: str) -> None:
+        files.touch(self.spark, f"{batch}/{MARKER}")
+
+    def _columns(self, batches: Sequence[str]) -> Columns:
         if self._declared or not batches:
             return self._declared or {}
         # Each batch is written with all columns known by then, so the newest has the full schema.
@@ -166,7 +231,9 @@ class Table:
 
         return rows.selectExpr(*[f"{value(name)} AS `{name}`" for name in columns])
 
-    def _scan(self, batches: list[str], columns: Columns, where: Column | None = None) -> DataFrame:
+    def _scan(
+        self, batches: Sequence[str], columns: Columns, where: Column | None = None
+    ) -> DataFrame:
         if not batches:
             nulls = [f"CAST(NULL AS {kind}) AS `{name}`" for name, kind in columns.items()]
             return self.spark.range(0).selectExpr(*nulls).limit(0)
@@ -177,20 +244,24 @@ class Table:
         rows = rows if where is None else rows.where(where)
         return rows.selectExpr(*[f"`{name}`" for name in columns])
 
-    def _unreplaced(self, batches: list[str]) -> list[str]:
+    def _unreplaced(self, batches: Sequence[str]) -> Sequence[str]:
         """The folders of these batches, without the partitions that a later patch has replaced."""
-        patches = {batch for batch in batches[1:] if f"-{_PATCH}-" in batch.rpartition("/")[2]}
-        if not patches:
+        if PATCH not in map(kind_of, batches[1:]):
             return batches
-        levels = "/".join(f"{name}=*" for name in self._partition_by)
         holders: dict[str, list[str]] = {}
         for batch in batches:
-            for folder in files.matching(self.spark, f"{files.literal(batch)}/{levels}"):
-                inside = "/".join(folder.split("/")[-len(self._partition_by) :])
-                holders[inside] = [batch] if batch in patches else [*holders.get(inside, ()), batch]
+            for inside in self.partitions(batch):
+                kept = () if kind_of(batch) == PATCH else holders.get(inside, ())
+                holders[inside] = [*kept, batch]
         return [f"{batch}/{inside}" for inside, own in holders.items() for batch in own]
 
 
+def setting(condition: Column, values: Mapping[str, Column]) -> Callable[[DataFrame], DataFrame]:
+    """The change that gives columns new values in the rows that meet a condition."""
+    changes = {name: F.when(condition, new).otherwise(F.col(name)) for name, new in values.items()}
+    return lambda rows: rows.withColumns(changes)
+
+
 def _is_in(partition: Row) -> Column:
     return reduce(and_, [F.col(name).eqNullSafe(own) for name, own in partition.asDict().items()])
 

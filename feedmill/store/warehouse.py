@@ -1,31 +1,73 @@
 """The store: all tables that the loading jobs write, under one root folder."""
 
-from functools import reduce
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import ExitStack, contextmanager
+from copy import copy
+from functools import partial, reduce
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from feedmill.operators.lookup import lookup
 from feedmill.operators.novelty import not_yet_stored
+from feedmill.operators.sieve import sieved
 from feedmill.plans.parameters import DateRange
 from feedmill.schemas import (
+    BOARD,
     COMMENT_LEVELS,
+    COMMENTS_L1,
     COMPLETION_LOG,
+    CRAWL_TIME,
+    EDGE_LIST,
     EDGES,
-    INPUT_TABLES,
+    FAMILY_COLUMNS,
     LEADERBOARD,
     POSTS,
-    PROFILE_FIELDS,
     PROFILES,
     QUARANTINE,
+    STORE_TABLES,
     TableSpec,
 )
 from feedmill.sources.dataset import Dataset
 from feedmill.sources.scratch import scratch_path
-from feedmill.store.current import histories_of
+from feedmill.store import catalog
+from feedmill.store.buckets import Buckets, parts_of
+from feedmill.store.current import histories_of, histories_under
+from feedmill.store.guarded import GuardedTable
+from feedmill.store.lease import Lease
+from feedmill.store.moves import NEW_KEYS, Moves
 from feedmill.store.table import Table
 
-# Rows from old files have only a crawl date; its midnight ranks them among the others.
-_CRAWLED_AT = "coalesce(crawled_at, CAST(crawl_date AS timestamp_ntz)) AS crawled_at"
+
+class Access(NamedTuple):
+    """A way to look rows up: ``by`` which columns, and which ``others`` are wanted of them."""
+
+    family: str
+    by: tuple[str, ...]
+    others: tuple[str, ...] = ()
+
+
+BY_KEY = {
+    access.family: access
+    for access in (
+        Access(LEADERBOARD.family, BOARD, ("uid",)),
+        Access(PROFILES.family, PROFILES.key),
+        Access(EDGES.family, EDGE_LIST, ("id",)),
+        Access(POSTS.family, POSTS.key, ("uid", "created_at", "crawled_at")),
+        Access(COMMENTS_L1.family, COMMENTS_L1.key, ("depth", "parent_id", "crawled_at")),
+        Access(QUARANTINE.family, QUARANTINE.key),
+    )
+}
+BY_PARENT = Access(
+    COMMENTS_L1.family, ("parent_id",), ("comment_id", "depth", "reply_count", "crawled_at")
+)
+
+# Where jobs look for the rows of a family, and where a later crawl may no longer put them.
+_PLACES = {
+    POSTS.family: "string(to_date(created_at))",
+    COMMENTS_L1.family: "concat(depth, '/', parent_id)",
+}
 
 
 class Store:
@@ -42,61 +84,150 @@ class Store:
             raise FileNotFoundError(f"there is no data folder {earlier.folder}")
         self.spark = spark
         self.root = root.rstrip("/")
-        self._earlier = earlier
+        self.earlier = earlier
+        self._held: dict[str, Lease] = {}
+        self._shown: Mapping[str, Sequence[str]] = {}
 
     @classmethod
     def scratch(cls, spark: SparkSession, earlier: Dataset | None = None) -> "Store":
         """A new store in the shared scratch folder."""
         return cls(spark, scratch_path(spark, "store"), earlier)
 
-    def table(self, spec: TableSpec) -> Table:
+    def table(self, spec: TableSpec) -> GuardedTable:
         """One of the written tables, without the rows of earlier runs."""
+        moves = self._moves(spec) if spec.family in _PLACES else None
         path = f"{self.root}/{spec.name}"
-        return Table(self.spark, path, spec.columns, spec.required, spec.partition_by)
+        return GuardedTable(self.spark, path, spec, self.lease(spec.family), moves)
+
+    def lease(self, name: str) -> Lease:
+        """What jobs in any process hold to take turns at a family of tables, or at other work."""
+        return self._held.get(name) or Lease(self.spark, f"{self.root}/_leases/{name}")
+
+    @contextmanager
+    def exclusive(self, *specs: TableSpec) -> Iterator["Store"]:
+        """Wait until nobody else writes to these tables' families, and keep it so.
+
+        Write through the store that this gives; any other would wait for it.
+        """
+        held = copy(self)
+        with ExitStack() as leases:
+            # In one order for all, so that no two writers wait for each other.
+            families = sorted({spec.family for spec in specs})
+            taken = {name: leases.enter_context(self.lease(name)) for name in families}
+            held._held = self._held | taken
+            yield held
+
+    def written(self) -> "Store":
+        """The store without the tables of earlier runs."""
+        own = copy(self)
+        own.earlier = None
+        return own
+
+    def only(self, batches: Mapping[str, Sequence[str]]) -> "Store":
+        """The store for reading, as if these tables, by name, had only these batches."""
+        narrowed = copy(self)
+        narrowed._shown = batches
+        return narrowed
+
+    def rows(self, family: str) -> DataFrame:
+        """All rows of a family, earlier and written."""
+        written = self._own_rows(family)
+        return self.earlier[family].union(written) if self._has_earlier(family) else written
 
     def ranks(self) -> DataFrame:
         """All leaderboard rows."""
-        return self._with_earlier("stored_ranks", self.table(LEADERBOARD).read())
+        return self.rows(LEADERBOARD.family)
 
     def profiles(self) -> DataFrame:
         """All profile rows. Earlier runs left none."""
-        return self.table(PROFILES).read().selectExpr(*PROFILE_FIELDS, _CRAWLED_AT)
+        return self.rows(PROFILES.family)
 
     def edges(self) -> DataFrame:
         """All rows of fan and follow lists."""
-        return self._with_earlier("stored_edges", self.table(EDGES).read())
+        return self.rows(EDGES.family)
 
     def posts(self) -> DataFrame:
         """All post rows."""
-        return self._with_earlier("stored_posts", self.table(POSTS).read())
+        return self.rows(POSTS.family)
+
+    def comments(self) -> DataFrame:
+        """All comments and replies, told apart by ``depth``."""
+        return self.rows(COMMENTS_L1.family)
+
+    def completions(self) -> DataFrame:
+        """The log of finished work, without the earlier entries that were ``reopened``."""
+        family, reopened = COMPLETION_LOG.family, self.reopened()
+        if not (self._has_earlier(family) and reopened.exists()):
+            return self.rows(family)
+        standing = lookup(self.earlier[family], reopened.read(), COMPLETION_LOG.key, "left_anti")
+        return standing.union(self._own_rows(family))
+
+    def reopened(self) -> Table:
+        """The entries of the earlier runs' log that no longer count."""
+        return Table(self.spark, f"{self.root}/reopened_work", COMPLETION_LOG.columns)
 
     def posts_dated(self, days: DateRange) -> DataFrame:
         """The post rows of these days, current or not. Only those days' folders are read."""
-        written = self.table(POSTS).read(days.covers("day"))
-        return self._with_earlier("stored_posts", written).where(days.covers("created_at"))
+        rows = _shaped(POSTS, self.table(POSTS).read(days.covers("day")))
+        if self._has_earlier(POSTS.family):
+            rows = self.earlier[POSTS.family].union(rows)
+        return rows.where(days.covers("created_at"))
 
     def posts_on(self, days: DateRange) -> DataFrame:
-        """Rows that include every version of the posts in ``posts_dated``."""
-        return histories_of(self.posts(), self.posts_dated(days), POSTS.key)
+        """Rows whose newest per ``mid`` is the current one, with all posts now on these days.
 
-    def comments(self) -> DataFrame:
-        """All comments and replies, told apart by ``depth``."""
-        levels = [
-            self.table(spec).read().selectExpr("*", f"{depth} AS depth", f"{parent} AS parent_id")
-            for depth, (spec, parent) in COMMENT_LEVELS.items()
-        ]
-        return self._with_earlier("stored_comments", *levels)
+        This reads those days and the table of moves. Earlier tables have no such table, so with
+        them all history is scanned for newer versions.
+        """
+        dated, moves = self.posts_dated(days), self._moves(POSTS)
+        if self._has_earlier(POSTS.family) or not moves.is_complete():
+            return histories_of(self.posts(), dated, POSTS.key)
+        return moves.without_outdated(dated)
 
-    def completions(self) -> DataFrame:
-        """The log of finished work."""
-        return self._with_earlier("completion_log", self.table(COMPLETION_LOG).read())
+    def comments_under(self, parents: DataFrame, depth: int) -> DataFrame:
+        """Like ``posts_on``, for the comments now at a depth under ``parents``, a column of ids.
+
+        The rows have at least the columns of ``BY_PARENT``.
+        """
+        moves, parents = self._moves(COMMENTS_L1), parents.toDF("parent_id")
+        if self._has_earlier(COMMENTS_L1.family) or not moves.is_complete():
+            return histories_under(self.comments(), parents, depth)
+        level = self.around(BY_PARENT, parents).where(F.col("depth") == depth)
+        return moves.without_outdated(sieved(level, parents, BY_PARENT.by))
+
+    def around(self, access: Access, wanted: DataFrame) -> DataFrame:
+        """Rows that include all that agree with a ``wanted`` one in ``access.by``.
+
+        Of a large table, only the buckets of the wanted keys are read.
+        """
+        family, parts = access.family, {}
+        if self._has_earlier(family):
+            parts[self.earlier.version(family)] = lambda: self.earlier[family]
+        for spec in _tables_of(family):
+            parts |= parts_of(self.table(spec).batches(), partial(self._read, spec))
+        columns = {name: FAMILY_COLUMNS[family][name] for name in (*access.by, *access.others)}
+        path = f"{self.root}/_buckets/{family}-by-{'-'.join(access.by)}"
+        return Buckets(path, columns, access.by).around(parts, wanted)
+
+    def keys_around(self, spec: TableSpec, rows: DataFrame) -> DataFrame:
+        """Keys of a family, with repeats: those of the rows, or of their boards and lists, and more."""
+        return self.around(BY_KEY[spec.family], rows).select(*spec.key)
+
+    def unstored(self, spec: TableSpec, rows: DataFrame) -> DataFrame:
+        """The rows, which are staged or persisted, whose key no table of the family has."""
+        return not_yet_stored(rows, self.keys_around(spec, rows), spec.key)
+
+    def append_new(self, spec: TableSpec, rows: DataFrame) -> DataFrame:
+        """Append the ``unstored`` of some rows with distinct keys; return them as written."""
+        with self.exclusive(spec) as held:
+            return held.table(spec).append(held.unstored(spec, rows), NEW_KEYS)
 
     def quarantine(self, *rejects: DataFrame) -> None:
         """Keep captures and records that cannot be loaded, each once however often it is met."""
-        table = self.table(QUARANTINE)
-        rows = reduce(DataFrame.unionByName, rejects)
-        table.append(not_yet_stored(rows, table.read(), QUARANTINE.key))
-        table.compact_if_due(table.read)
+        with self.exclusive(QUARANTINE) as held:
+            held.append_new(QUARANTINE, reduce(DataFrame.unionByName, rejects))
+            table = held.table(QUARANTINE)
+            table.compact_if_due(table.read)
 
     def failed_authors(self, stage: str) -> Table:
         """The uids that failed in a stage's latest run: text files with one uid per line."""
@@ -108,9 +239,69 @@ class Store:
         uids = authors.select(F.col("uid").cast("string"))
         self.failed_authors(stage).replace(uids.hint("rebalance"))
 
-    def _with_earlier(self, name: str, *written: DataFrame) -> DataFrame:
-        shape = [_CRAWLED_AT if column == "crawled_at" else column for column in INPUT_TABLES[name]]
-        parts = [rows.selectExpr(*shape) for rows in written]
-        if self._earlier is not None and name in self._earlier:
-            parts.insert(0, self._earlier[name])
+    def publish(self, names: Mapping[str, str]) -> None:
+        """Give written tables, by their own names, these names in SQL.
+
+        A name shows its table's columns and the one that it is partitioned by, and follows all
+        later writes. Publishing it again changes nothing.
+        """
+        specs = {spec.name: spec for spec in STORE_TABLES}
+        if unknown := names.keys() - specs.keys():
+            raise ValueError(f"the store has no table {', '.join(sorted(unknown))}")
+        if len({name.lower() for name in names.values()}) < len(names):
+            raise ValueError("two tables cannot have the same name")
+        for own, name in names.items():
+            catalog.publish(self.table(specs[own]), specs[own], name)
+
+    def sql(self, text: str, parameters: Mapping | Sequence | None = None) -> DataFrame:
+        """Run SQL over the published names, with values for its ``:name`` or ``?`` markers.
+
+        This also takes up what processes with another catalog have published and written.
+        """
+        for spec in STORE_TABLES:
+            table = self.table(spec)
+            for name in catalog.names(table):
+                catalog.publish(table, spec, name)
+        values = dict(parameters) if isinstance(parameters, Mapping) else list(parameters or ())
+        return self.spark.sql(text, values)
+
+    def _has_earlier(self, family: str) -> bool:
+        is_input = family not in (PROFILES.family, QUARANTINE.family)
+        return is_input and self.earlier is not None and family in self.earlier
+
+    def _own_rows(self, family: str) -> DataFrame:
+        parts = [self._read(spec, self._shown.get(spec.name)) for spec in _tables_of(family)]
         return reduce(DataFrame.union, parts)
+
+    def _read(self, spec: TableSpec, batches: Sequence[str] | None) -> DataFrame:
+        table = self.table(spec)
+        return _shaped(spec, table.read() if batches is None else table.read_batches(batches))
+
+    def _moves(self, spec: TableSpec) -> Moves:
+        family, written = spec.family, self.written().only({})
+        access = BY_KEY[family]
+
+        def batches() -> list[str]:
+            return [batch for one in _tables_of(family) for batch in written.table(one).batches()]
+
+        def versions(keys: DataFrame | None) -> DataFrame:
+            if keys is None:
+                return written.rows(family).select(*access.by, *access.others)
+            return written.around(access, keys)
+
+        columns = dict.fromkeys([*spec.key, "place"], "string")
+        table = Table(self.spark, f"{self.root}/_moves/{family}", columns)
+        return Moves(table, spec.key, _PLACES[family], batches, versions)
+
+
+def _tables_of(family: str) -> list[TableSpec]:
+    return [spec for spec in STORE_TABLES if spec.family == family]
+
+
+def _shaped(spec: TableSpec, rows: DataFrame) -> DataFrame:
+    """A table's rows in the columns of its family."""
+    sources = {"crawled_at": f"{CRAWL_TIME} AS crawled_at"}
+    for depth, (level, parent) in COMMENT_LEVELS.items():
+        if level is spec:
+            sources |= {"depth": f"{depth} AS depth", "parent_id": f"{parent} AS parent_id"}
+    return rows.selectExpr(*[sources.get(name, name) for name in FAMILY_COLUMNS[spec.family]])

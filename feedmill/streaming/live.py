@@ -18,6 +18,7 @@ from feedmill.operators.sizing import has_few_splits
 from feedmill.schemas import Columns
 from feedmill.session import defaults
 from feedmill.sources.dataset import Dataset
+from feedmill.store.buckets import Buckets, parts_of
 from feedmill.store.table import Table
 
 STATE_SETTINGS = {
@@ -45,7 +46,8 @@ class LiveTable:
         order: Columns,
         pick: Callable[..., DataFrame] = latest,
     ):
-        self._table = Table(spark, path, {**columns, **order}, required=key)
+        self._columns = {**columns, **order}
+        self._table = Table(spark, path, self._columns, required=key)
         self._key, self._order, self._pick = key, list(order), pick
 
     def upsert(self, rows: DataFrame) -> DataFrame:
@@ -58,10 +60,15 @@ class LiveTable:
         """The winning row of each key."""
         return self._pick(self._table.read(), self._key, self._order)
 
-    def orders_of(self, batch: DataFrame) -> DataFrame:
-        """Key and order of winning rows, among them those with a key of ``batch``."""
-        rows = narrowed_to(self._table.read().select(*self._key, *self._order), batch, self._key)
-        return self._pick(rows, self._key, self._order)
+    def around(self, batch: DataFrame, by: Sequence[str], *others: str) -> DataFrame:
+        """Key, order and ``others`` of winning rows, with all that match ``batch`` ``by`` a key part.
+
+        Of a large table, only the buckets of the batch are read.
+        """
+        columns = {name: self._columns[name] for name in (*self._key, *self._order, *others)}
+        buckets = Buckets(f"{self._table.path}/_buckets/{'-'.join([*by, *others])}", columns, by)
+        rows = buckets.around(parts_of(self._table.batches(), self._table.read_batches), batch)
+        return self._pick(narrowed_to(rows, batch, by), self._key, self._order)
 
 
 class LiveJob(ABC):

@@ -9,9 +9,17 @@ from feedmill.extract.edges import parse_edge_pages
 from feedmill.extract.feeds import is_post, item_defect, item_rows
 from feedmill.extract.records import RECORD_ARRIVAL, unnested
 from feedmill.ingest.posts import FEED_FIELDS
-from feedmill.operators.novelty import narrowed_to, not_yet_stored
+from feedmill.operators.novelty import narrowed_to
 from feedmill.operators.picking import earliest
-from feedmill.schemas import ARRIVAL, COMMENT_FIELDS, EDGES, POST_FIELDS, POSTS, declare
+from feedmill.schemas import (
+    ARRIVAL,
+    COMMENT_FIELDS,
+    COMMENTS_L1,
+    EDGES,
+    POST_FIELDS,
+    POSTS,
+    declare,
+)
 from feedmill.session import side_by_side
 from feedmill.store.rejects import failed_captures, rejected_records
 from feedmill.store.warehouse import Store
@@ -51,9 +59,9 @@ class CommentLoad(_Load):
         store, table = self.store(), self.table()
         valid = rows.where(F.isnull("defect")).select(*self.columns, *RECORD_ARRIVAL)
         first, arrival = earliest(valid, self.key, RECORD_ARRIVAL), F.struct(*RECORD_ARRIVAL)
-        earlier = table.orders_of(first).select("comment_id", arrival.alias("held"))
+        earlier = table.around(first, self.key).select("comment_id", arrival.alias("held"))
         winners = (
-            not_yet_stored(first, store.comments(), self.key)
+            store.unstored(COMMENTS_L1, first)
             .join(earlier, "comment_id", "left")
             .where(F.isnull("held") | (arrival < F.col("held")))
         )
@@ -97,7 +105,7 @@ class PostLoad(_Load):
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         paired = batch.where("item IS NOT NULL AND text IS NOT NULL").select("item.*", "text.html")
         with held(paired) as rows:
-            new = not_yet_stored(rows, self.store().posts(), self.key)
+            new = self.store().unstored(POSTS, rows)
             super().apply(with_body_fields(new).select(*self.columns), batch_id)
 
 
@@ -129,7 +137,7 @@ class EdgeRefresh(_Load):
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         with held(batch) as changed:
-            stored = narrowed_to(self.store().edges(), changed, self.key)
+            stored = narrowed_to(self.store().keys_around(EDGES, changed), changed, self.key)
             known = stored.selectExpr(*self.key, "false AS is_new").distinct()
             marked = changed.join(known, list(self.key), "left").fillna({"is_new": True})
             super().apply(marked, batch_id)

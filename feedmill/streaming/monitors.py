@@ -71,7 +71,8 @@ class BoardProgress(LiveJob):
             self.spark, f"{self.folder}/members", dict(batch.dtypes), (*BOARD, "author")
         )
         touched = members.upsert(stamped(batch, batch_id)).select(*BOARD).distinct()
-        rows = lookup(members.read(), touched, BOARD, "left_semi")
+        rows = members.around(touched, BOARD, "pages_opened", "first_seen")
+        rows = lookup(rows, touched, BOARD, "left_semi")
         is_author = F.col("author") != ""
         totals = rows.groupBy(*BOARD).agg(
             F.sum("pages_opened").alias("captures"), F.count_if(is_author).alias("authors")

@@ -12,8 +12,9 @@ from tests.support import as_if_huge, write_tables
 
 
 @pytest.fixture(scope="session")
-def spark():
+def spark(tmp_path_factory):
     settings = {
+        "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "3g",
         # Tiny jobs end before the optimising compiler would pay off.

@@ -35,8 +35,8 @@ def test_rows_arrive_whole_and_only_once(spark, make_dataset, open_store, databa
     store = open_store(data)
     first, second = [rows_of(mirror(store, database).where("offered > 0")) for _ in range(2)]
 
-    assert first == [("edges", 1, 0, 1, 1), ("posts", 4, 0, 4, 4)]
-    assert second == [("edges", 1, 0, 0, 1), ("posts", 4, 0, 0, 4)]
+    assert first == [("edges", 1, 0, 1, 1, 0), ("posts", 4, 0, 4, 4, 0)]
+    assert second == [("edges", 1, 0, 0, 1, 0), ("posts", 4, 0, 0, 4, 0)]
     assert rows_of(database.read("posts"), "mid", "uid", "content", "created_at") == [
         ("1", 7, "it's 云🎈", make.POSTED),
         ("2", 2**40, None, make.POSTED),
@@ -66,7 +66,7 @@ def test_an_existing_store_is_filled_under_its_own_names(spark, make_dataset, op
         mirror(store, database, Naming(*names))
     assert database.row_count("entries") == 0
     report = mirror(store, database, Naming(*names, omitted=["crawled_at"]))
-    assert rows_of(report.where("offered > 0")) == [("entries", 2, 1, 1, 1)]
+    assert rows_of(report.where("offered > 0")) == [("entries", 2, 1, 1, 1, 0)]
     assert rows_of(database.read("entries", "author")) == [("1", 7, "writer", make.POSTED, -1)]
     set_aside = Table(spark, f"{store.root}/too_wide/entries").read()
     assert rows_of(set_aside, "post_id") == [("too long",)]

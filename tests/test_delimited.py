@@ -1,6 +1,7 @@
 """Real delimited files: reading them in splits, loading them once, and exporting without loss."""
 
 import csv
+import io
 import random
 import shutil
 from datetime import date
@@ -41,7 +42,7 @@ def test_a_file_read_in_many_splits_gives_its_records(spark, tmp_path, separator
     write_file(tmp_path / "deep" / "tricky.csv", separator, rows)
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "500"}):
         record = F.col("record")
-        found = delimited.read_records(spark, str(tmp_path)).select(
+        found = delimited.read_records(spark, str(tmp_path), separator).select(
             "record_no",
             delimited.split_fields(record, separator),
             delimited.named_fields(record, separator, ["a", "b", "c", "absent"]),
@@ -52,6 +53,28 @@ def test_a_file_read_in_many_splits_gives_its_records(spark, tmp_path, separator
         ]
 
 
+@pytest.mark.parametrize(("separator", "split_bytes"), [(",", 61), ("\t", 200), ("\t", 10**6)])
+def test_any_quotes_are_read_as_the_csv_module_reads_them(spark, tmp_path, separator, split_bytes):
+    """The files are random characters, so their quotes are bare, doubled and misplaced."""
+    chance, expected = random.Random(split_bytes), []
+    for name in "abc":
+        pieces = chance.choices(['"', '"', ",", "\t", "\n", "\r\n", "a", " ", "云"], k=900)
+        # In whichever state the last line is reached, it leaves no field open.
+        text = "".join(pieces) + '\nend"\n'
+        (tmp_path / f"{name}.csv").write_bytes(text.encode())
+        records = csv.reader(io.StringIO(text, newline=""), delimiter=separator)
+        for number, fields in enumerate(records):
+            named = tuple(field or None for field in [*fields, "", "", "", ""][:4])
+            expected.append((f"{name}.csv", number, fields or [""], named))
+
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": str(split_bytes)}):
+        found = delimited.read_records(spark, str(tmp_path), separator).select(
+            *("path", "record_no", delimited.split_fields(F.col("record"), separator)),
+            delimited.named_fields(F.col("record"), separator, "wxyz"),
+        )
+        assert sorted(map(tuple, found.collect())) == expected
+
+
 @pytest.mark.parametrize("separator", SEPARATORS)
 def test_exported_text_reads_back_unchanged_in_spark_and_elsewhere(spark, tmp_path, separator):
     rows = tricky_rows()
@@ -131,16 +154,57 @@ def test_a_quote_amid_a_field_is_text_and_a_moved_folder_adds_nothing(tmp_path,
     assert rows_of(open_store().posts().where("mid = '3'"), "content") == [('a 5" disk',)]
 
 
-@pytest.mark.parametrize("strays", [{"text 3": '"open'}, {"text 3": '5"', "text 8": '7"'}])
-def test_a_quote_that_would_swallow_records_is_refused_by_name(spark, tmp_path, strays):
-    text = "\n".join(post_lines(10))
-    for old, new in strays.items():
-        text = text.replace(old, new)
+def test_a_quote_that_would_swallow_records_is_refused_by_name(spark, tmp_path):
+    text = "\n".join(post_lines(10)).replace("text 3", '"open')
     (tmp_path / "posts-20220402.csv").write_text(text)
     with pytest.raises(Exception, match="unpaired quote in posts-20220402.csv"):
         delimited.read_records(spark, str(tmp_path)).collect()
 
 
+def test_bare_quotes_stop_no_load_and_join_no_records(tmp_path, open_store):
+    texts = {"3": 'a disk of 5", new', "5": '5"', "6": 'one,"two', "8": '7"'}
+    lines = [f"{line[:-6]}{texts[line[0]]}" if line[0] in texts else line for line in post_lines(10)]
+    (tmp_path / "posts-20220402.csv").write_text("\n".join(lines))
+    assert rows_of(run_backfill(open_store(), f"{tmp_path}/posts-20220402.csv"), "loaded") == [(10,)]
+    quoting = open_store().posts().where(F.col("content").contains('"'))
+    assert rows_of(quoting, "mid", "content") == sorted(texts.items())
+
+
+def test_files_are_known_by_name_and_content_wherever_they_lie(tmp_path, open_store, huge):
+    (header, *posts), name = post_lines(17), "posts-20220510.csv"
+    deliveries = {
+        f"a/{name}": [*posts[:10], "no post"],
+        f"b/{name}": [*posts[10:], "no post"],
+        f"b/copy/{name}": [*posts[10:], "no post"],
+        "c/posts-20220511.csv": [*posts[10:], "no post"],
+    }
+    for path, lines in deliveries.items():
+        (tmp_path / "old" / path).parent.mkdir(parents=True)
+        (tmp_path / "old" / path).write_text("\n".join([header, *lines]))
+
+    def load(folder: str) -> list[tuple]:
+        delivery = load_files(open_store(), f"{tmp_path}/old/{folder}")
+        return rows_of(delivery.files, "path", "known", "loaded", "dropped")
+
+    assert load("a") == [(name, False, 10, 1)]
+    assert load("b") == [(f"copy/{name}", False, 7, 1), (name, True, 7, 1)]
+    assert [row[1:3] for row in load("")] == [(True, 10), (True, 7), (True, 7), (False, 7)]
+    crawls = open_store().table(POSTS).read().groupBy("crawl_date").agg(
+        F.count("*"), F.count_distinct("mid")
+    )
+    assert rows_of(crawls) == [(date(2022, 5, 10), 17, 17), (date(2022, 5, 11), 7, 7)]
+    assert open_store().table(QUARANTINE).read().count() == 3
+
+
+def test_a_file_loaded_before_fingerprints_were_kept_is_known_by_its_path(
+    make_dataset, open_store, old_files
+):
+    posts = make_dataset(stored_posts=[make.stored_post("1", 7)])["stored_posts"]
+    open_store().table(POSTS).append(posts.withColumn("source_file", F.lit("posts-20220402.csv")))
+    report = load_files(open_store(), f"{old_files}/posts-20220402.csv").files
+    assert rows_of(report, "known", "loaded") == [(True, 1)] and open_store().posts().count() == 1
+
+
 def test_tab_separated_columns_are_found_by_their_header(make_dataset, open_store):
     post = {"mid": "1", "uid": "7", "date": "2022-04-01 10:00", "content": 'a\t"b"', "mood": "x"}
     headers = {

@@ -4,14 +4,16 @@ from datetime import date, timedelta
 
 import pytest
 
+from feedmill.backfill.load import run_backfill
 from feedmill.backfill.queries import backfill_reconcile
 from feedmill.cli import main
 from feedmill.schemas import POSTS, PROFILES
 from feedmill.sources.dataset import Dataset
 from feedmill.store.erasure import check_only_erased
+from feedmill.store.folder import TableFolder
 from feedmill.store.naming import Naming
-from feedmill.store.setup import current_tables
-from feedmill.store.sync import TableFolder, sync
+from feedmill.store.setup import current_tables, set_up
+from feedmill.store.sync import sync
 from feedmill.store.warehouse import Store
 from tests import samples as make
 from tests.support import frame, rows_of
@@ -62,6 +64,40 @@ def test_an_account_goes_with_its_discussions_and_nothing_else(spark, make_datas
     assert erase(left.folder, "twice") == []
 
 
+def test_a_store_is_erased_in_place_and_a_known_file_brings_nobody_back(
+    make_dataset, open_store, tmp_path
+):
+    filed = [["5", "", "minor"], ["1", "", "adult"]]
+    data = make_dataset(
+        export_records=make.file_records("users_info-20220401.csv", ",", make.PROFILE_HEADER, filed),
+        stored_posts=[make.stored_post("theirs", 5), make.stored_post("other", 1)],
+        stored_comments=[
+            make.stored_comment("under", "theirs"),
+            make.stored_comment("deeper", "under", depth=2),
+            make.stored_comment("stays", "other"),
+        ],
+    )
+    store = open_store()
+    set_up(store, data)
+    run_backfill(store, data["export_records"])
+    (tmp_path / "accounts.csv").write_text("uid\n5\n")
+
+    main(["erase", "--store", store.root, "--accounts", f"{tmp_path}/accounts.csv"])
+    run_backfill(store, data["export_records"])
+    assert rows_of(store.profiles(), "uid") == rows_of(store.posts(), "uid") == [(1,)]
+    assert rows_of(store.comments(), "comment_id") == [("stays",)]
+
+
+def test_entries_of_an_earlier_log_are_reopened_too(make_dataset, open_store):
+    data = make_dataset(
+        completion_log=[make.completion(uid, stage) for uid in (1, 2) for stage in ("post", "second")],
+        feed_pages=[make.feed_page(1, [make.item("a")]), make.feed_page(2)],
+    )
+    store = open_store(data)
+    main(["repair-log", "--store", store.root, "--earlier", data.folder, "--data", data.folder])
+    assert rows_of(store.completions(), "uid", "info_type") == [(2, "post"), (2, "second")]
+
+
 @pytest.mark.parametrize("left", [["a", "b", "b"], ["b"]])
 def test_an_erasure_that_keeps_or_loses_too_much_fails_its_audit(spark, left):
     before, erased, after = (frame(spark, "mid string", zip(ids)) for ids in ("abb", "a", left))
