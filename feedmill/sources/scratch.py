@@ -1,7 +1,7 @@
 """Intermediate results in the cluster's shared folder, where they outlive any executor.
 
-The folder is the session's ``spark.checkpoint.dir``. Results are read lazily from it, so nothing
-is removed here; give the folder a retention rule.
+The folder is the session's ``spark.checkpoint.dir``. Results are read lazily from it, so only a
+``Workspace`` removes anything; give the folder a retention rule.
 """
 
 import tempfile
@@ -38,8 +38,11 @@ def staged(rows: DataFrame, label: str) -> DataFrame:
     This cuts the lineage, lets each consumer read only its columns, and tells the optimizer the
     true size of the rows.
     """
+    return _written(rows, scratch_path(rows.sparkSession, label))
+
+
+def _written(rows: DataFrame, path: str) -> DataFrame:
     spark = rows.sparkSession
-    path = scratch_path(spark, label)
     with defaults(spark, WIDE_ROW_SETTINGS):
         rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(files.literal(path))
@@ -68,3 +71,26 @@ def checkpointed_and_measured(rows: DataFrame, measure: Column) -> tuple[DataFra
     seen = Observation()
     written = checkpointed(rows.observe(seen, measure.alias("value")))
     return written, seen.get["value"]
+
+
+class Workspace:
+    """Large steps of a job that nothing reads after the ``with`` block, which removes them."""
+
+    def __init__(self, spark: SparkSession):
+        self._spark = spark
+        self._made: list[str] = []
+
+    def __enter__(self) -> "Workspace":
+        return self
+
+    def __exit__(self, *error) -> None:
+        while self._made:
+            made = self._spark._jvm.org.apache.hadoop.fs.Path(self._made.pop())
+            made.getFileSystem(self._spark._jsc.hadoopConfiguration()).delete(made, True)
+
+    def staged(self, rows: DataFrame) -> DataFrame:
+        """Like ``staged``. The write fails if its folder exists, so only new ones are removed."""
+        path = scratch_path(self._spark, "step")
+        written = _written(rows, path)
+        self._made.append(path)
+        return written
