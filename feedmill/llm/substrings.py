@@ -19,14 +19,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedmill.llm import words as lexer
-from feedmill.llm.tables import identified, joined_by_document, staged
+from feedmill.llm.tables import VARIANT, briefly_identified, joined_by_document, staged
 from feedmill.llm.tasks import from_lists, rows_from_texts, with_text_columns
 
 # The perfect difference set of order four: every difference modulo 21 occurs exactly once.
 PERIOD = 21
 COVER = (0, 1, 4, 14, 16)
 
-_PLACE = "doc_id bigint, variant int, start int"
+_PLACE = f"doc_id bigint, variant {VARIANT}, start int"
 _RESULT = f"text string, n_words bigint, n_removed bigint, spans {lexer.SPANS}"
 
 
@@ -41,10 +41,10 @@ def without_repeats(
     Returns one row per input row: ``doc_id``, the remaining ``text``, ``n_words``, ``n_removed``
     and the removed ``spans`` of word numbers, ends excluded. Other columns are ignored. A null text
     has no words and stays null. A text shorter than the window is never cut, and a long one is read
-    whole. Repeated rows are copies of each other; null ids are allowed. No rows give no rows.
+    whole. Repeated rows are copies of each other; ids may be null or shared. No rows give no rows.
     """
     finder = _Finder(window, period, cover)
-    docs = identified(docs)
+    docs = briefly_identified(docs)
     anchors = rows_from_texts(docs, finder.anchors, f"hash bigint, {_PLACE}")
     lone_anchors = staged(_occurring_once(anchors, ["hash"], "lone_anchors"), "lone-anchors")
     docs = joined_by_document(docs, lone_anchors)

@@ -1,12 +1,18 @@
 """Reading the corpus tables, and keeping the steps of a long job in the shared folder."""
 
+from contextlib import AbstractContextManager
+from decimal import Decimal
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from feedmill.operators.sieve import may_be_among
 from feedmill.operators.sizing import spread
 from feedmill.session import defaults
 from feedmill.sources import files, scratch
 
+VARIANT = "decimal(38, 0)"
+
 _RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
@@ -19,15 +25,20 @@ def read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spread(rows, rows.columns[0]) if len(rows.inputFiles()) == 1 else rows
 
 
+def releasing_shuffles(spark: SparkSession) -> AbstractContextManager:
+    """A block in which every job frees its shuffle files as soon as it ends."""
+    return defaults(spark, _RELEASE_SHUFFLES)
+
+
 def staged(rows: DataFrame, label: str) -> DataFrame:
     """Write rows to the shared folder, and free the shuffle files that it took to make them."""
-    with defaults(rows.sparkSession, _RELEASE_SHUFFLES):
+    with releasing_shuffles(rows.sparkSession):
         return scratch.staged(rows, label)
 
 
 def staged_and_counted(rows: DataFrame, label: str, where: str = "true") -> tuple[DataFrame, int]:
     """Like ``staged``, also counting the rows that meet a condition."""
-    with defaults(rows.sparkSession, _RELEASE_SHUFFLES):
+    with releasing_shuffles(rows.sparkSession):
         return scratch.staged_and_counted(rows, label, where)
 
 
@@ -36,13 +47,25 @@ def identified(docs: DataFrame) -> DataFrame:
     return docs.select("text", F.col("doc_id").cast("bigint"), variant())
 
 
+def briefly_identified(docs: DataFrame) -> DataFrame:
+    """Like ``identified``, with a null ``variant`` for nearly all rows whose id is their own.
+
+    That spares a job which names a document once for every few words from carrying a digest.
+    """
+    rows = identified(docs)
+    shared, count = staged_and_counted(rows.groupBy("doc_id").count().where("count > 1"), "ids")
+    is_shared = may_be_among(shared, ["doc_id"], count) if count else F.lit(False)
+    return rows.withColumn("variant", F.when(is_shared, F.col("variant")))
+
+
 def variant() -> Column:
-    """The ``variant`` of ``identified``."""
-    return F.hash("text").alias("variant")
+    """The ``variant`` of ``identified``: two 64-bit hashes in the widest number that Spark has."""
+    high, low = (F.xxhash64(F.lit(half), "text").cast(VARIANT) for half in range(2))
+    return (high * Decimal(2**63) + low).cast(VARIANT).alias("variant")
 
 
 def joined_by_document(docs: DataFrame, facts: DataFrame, how: str = "left") -> DataFrame:
-    """Join on ``doc_id`` and ``variant``, where a missing id matches a missing id."""
+    """Join on ``doc_id`` and ``variant``, where a missing value matches a missing value."""
     facts = facts.withColumnsRenamed({"doc_id": "fact_id", "variant": "fact_variant"})
-    same = F.expr("doc_id <=> fact_id AND variant = fact_variant")
+    same = F.expr("doc_id <=> fact_id AND variant <=> fact_variant")
     return docs.join(facts, same, how).drop("fact_id", "fact_variant")

@@ -4,6 +4,7 @@ import random
 from pathlib import Path
 
 import duckdb
+from pyspark.sql import functions as F
 
 from tests.support import frame
 
@@ -33,3 +34,10 @@ def corpus_in_duckdb(folder: Path) -> duckdb.DuckDBPyConnection:
     for name in ("documents", "benchmark", "pages", "labels"):
         connection.execute(f"CREATE VIEW {name} AS FROM read_parquet('{folder}/{name}.parquet')")
     return connection
+
+
+def colliding_texts(spark) -> tuple[str, str]:
+    """Two texts of different lengths with one 32-bit hash, which must not be taken for each other."""
+    texts = spark.range(400_000).selectExpr("concat(id, repeat(concat(' w', id), id % 50)) AS text")
+    pairs = texts.groupBy(F.hash("text")).agg(F.min("text").alias("one"), F.max("text").alias("other"))
+    return pairs.orderBy(F.expr("abs(length(one) - length(other))").desc()).first()[1:]

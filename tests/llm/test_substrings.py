@@ -6,7 +6,14 @@ from collections import Counter
 import pytest
 
 from feedmill.llm.substrings import PERIOD, without_repeats
-from tests.llm.corpus import DOCS, ODD_TEXTS, documents, prose, with_clashing_columns
+from tests.llm.corpus import (
+    DOCS,
+    ODD_TEXTS,
+    colliding_texts,
+    documents,
+    prose,
+    with_clashing_columns,
+)
 from tests.support import frame, in_order, rows_of
 
 
@@ -73,3 +80,9 @@ def test_the_layout_around_a_cut_stays(spark):
 def test_a_set_that_covers_too_little_is_refused(spark):
     with pytest.raises(ValueError, match="no difference cover"):
         without_repeats(documents(spark, []), period=7, cover=(0, 1, 2))
+
+
+def test_texts_that_share_an_id_are_not_mixed_up(spark):
+    one, other = colliding_texts(spark)
+    rows = [(None, one), (None, other), *[(7, " ".join(prose(n // 2, 40))) for n in range(3)]]
+    assert_exact(frame(spark, DOCS, rows), rows)
