@@ -11,30 +11,40 @@ all unknown tokens. A context seen ``n`` times, ``c`` of them before the token,
 
 ``rest`` makes the sum 1. The weight is the one under which the context diverges most from its
 parent, by a leave-one-out estimate, so that chance differences count against it.
+
+A *run* is a context and the token after it. Its key is the hash of two shorter runs' keys: that of
+its context, and that of its *suffix*, which lacks the first token. There are nearly as many runs as
+tokens, so they travel and are stored in the packed arrays of ``shards``.
 """
 
-import math
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+import pyarrow.compute as pc
+from pyspark import Broadcast
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from feedmill.llm import shards
 from feedmill.llm import words as lexer
-from feedmill.llm.tables import staged, staged_and_counted
+from feedmill.llm.shards import CELL, Grouping, Sharding
+from feedmill.llm.tables import releasing_shuffles, staged
 from feedmill.llm.tasks import (
     as_bytes,
     in_parts,
     rows_from_cogroups,
+    rows_from_each,
     rows_from_groups,
     rows_from_texts,
 )
+from feedmill.operators.lookup import every_lane, lane_of
+from feedmill.sources.scratch import Workspace
 
-# Texts are scored in blocks of about this size, and counts are served in shards of so many keys.
-BLOCK_BYTES = 6 << 20
+# Texts are counted and scored in blocks of about this size, and a shard gets about so many keys.
+BLOCK_BYTES = 8 << 20
 SHARD_KEYS = 1 << 20
 
 # A filter of contexts has at most 2 ** this many bits. A full one costs time, but loses nothing.
@@ -43,41 +53,51 @@ FILTER_BITS = 27
 WEIGHTS = (0.1, 0.3, 0.5, 0.7, 0.9, 1.0)
 
 _END = np.uint64(0xE2D)
-_PAIR = "key bigint, context bigint, token bigint, count bigint"
-_CONTEXT = "key bigint, depth int, per_count double, rest double"
+_NODES = "shard bigint, part string, size bigint, data binary"
+_BLOCK = "doc_ids array<bigint>, tokens bigint, data binary"
 _SCORES = "doc_id bigint, n_tokens bigint, n_known bigint, base_score double, score double"
 
+# A context's weight by its number, where 0 stands for one that is not retained.
+_WEIGHT_BY_NUMBER = np.array([0, *WEIGHTS])
+
 
 @dataclass(frozen=True)
 class SuffixTree:
-    """Two tables whose ``key`` is the hash of a run of tokens.
+    """A table of ``nodes``, with one packed row of ``size`` keys per ``shard``, ``depth`` and ``part``.
 
-    ``contexts`` has the retained runs, each with its ``depth`` and the factors ``per_count`` and
-    ``rest``. ``counts`` has the ``count`` of each token alone and after each of these.
+    The part *contexts* has the retained contexts with their count, their repeats and the number of
+    their weight. The part *counts* has the count of each token alone and after each of these.
     """
 
-    contexts: DataFrame
-    counts: DataFrame
+    nodes: DataFrame
+    shard_bits: int
     depth: int
-    retained: int
-    stored: int
     train_tokens: int
     vocabulary: int
     pseudo_count: float
 
+    @property
+    def contexts(self) -> DataFrame:
+        """One row per retained context: its ``key``, ``depth``, how often it was ``seen``, ``weight``."""
+
+        def listed(depth: int, data: bytes) -> list:
+            keys, seen, _, weights = shards.unpacked_by_key(data)
+            return [keys.view(np.int64), [depth] * len(keys), seen, _WEIGHT_BY_NUMBER[weights]]
+
+        retained = self.nodes.where("part = 'contexts'").select("depth", "data")
+        return rows_from_each(retained, listed, "key bigint, depth int, seen bigint, weight double")
+
     def save(self, path: str) -> None:
-        """Write the counts and the tree to a new folder, as Parquet."""
+        """Write the tree to a new folder, as Parquet."""
         totals = dict(vars(self))
-        for name in ("contexts", "counts"):
-            totals.pop(name).write.parquet(f"{path}/{name}")
+        totals.pop("nodes").write.parquet(f"{path}/nodes")
         row = pa.Table.from_pylist([totals])
-        self.counts.sparkSession.createDataFrame(row).write.parquet(f"{path}/tree")
+        self.nodes.sparkSession.createDataFrame(row).write.parquet(f"{path}/tree")
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "SuffixTree":
         """Read what ``save`` wrote."""
-        tables = [spark.read.parquet(f"{path}/{name}") for name in ("contexts", "counts")]
-        return cls(*tables, *spark.read.parquet(f"{path}/tree").first())
+        return cls(spark.read.parquet(f"{path}/nodes"), *spark.read.parquet(f"{path}/tree").first())
 
 
 def fit(
@@ -90,54 +110,37 @@ def fit(
     """Grow the tree from every ``text``, with one pass over the corpus per level.
 
     Tokens are the words between ASCII white space, with A to Z lower-cased, and then an end mark,
-    which is also the context of a text's first word. A null text is an empty one, repeated rows
-    count again, and other columns are ignored. Without rows every token is unknown.
+    which is also the context of a text's first word. A null text is an empty one, a long one is
+    read whole, repeated rows count again, and other columns are ignored. Without rows every token
+    is unknown.
 
     Every context that occurs ``min_count`` times, at least twice, is a candidate. It is retained if
     its count times its divergence from its parent reaches ``min_divergence`` nats; with fewer than
-    three occurrences that estimate is never positive. Longer contexts are tested whether or not
-    their parent was retained.
+    three occurrences that estimate is never positive. Of weights that tie, it gets the greatest.
+    Longer contexts are tested whether or not their parent was retained.
     """
-    spark = docs.sparkSession
-    shards = max(_text_bytes(docs) // 8 // SHARD_KEYS, spark.sparkContext.defaultParallelism)
-    shard_bits = shards.bit_length()
-    counted, vocabulary = staged_and_counted(_counted(docs, 0, None, shard_bits), "token-counts")
-    total = counted.agg(F.sum("count")).first()[0] or 0
-    at_root = (F.col("count") + pseudo_count) / (total + pseudo_count * (vocabulary + 1))
-    counted = counted.withColumn("suffix", F.lit(0).cast("bigint"))
-    pairs = counted.withColumn("probability", at_root)
-    levels = [spark.createDataFrame([], _CONTEXT).limit(0)]
-    tables, deepest, retained, stored = [counted], 0, 0, vocabulary
-
-    for depth in range(1, max_depth + 1):
-        nodes = _candidates(counted, depth, max(min_count, 2))
-        candidates = nodes.count()
-        if not candidates:
-            break
-        wanted = _Filter.of(nodes, "context", candidates)
-        counted = staged(_counted(docs, depth, wanted, shard_bits), "repeated-pairs")
-        repeats = counted.groupBy("context").agg(F.sum(F.col("count") - 1).alias("repeats"))
-        nodes = staged(nodes.join(repeats, "context"), "candidates")
-        shorter = pairs.selectExpr(
-            "context ^ token AS shorter", "key AS suffix", "probability AS inherited"
-        )
-        counted = counted.join(nodes, "context").join(shorter, F.expr("parent ^ token = shorter"))
-        counted = staged(counted.drop("parent", "shorter"), "context-counts")
-
-        kept = staged(_divergent(counted, min_divergence), "contexts")
-        pairs = counted.join(kept, "context", "left")
-        refined = F.expr("coalesce(per_count * (count - 1) + rest * inherited, inherited)")
-        pairs = pairs.withColumn("probability", refined)
-        found, followers = kept.agg(F.count("*"), F.sum("followers")).first()
-        if found:
-            levels.append(kept.select("context", F.lit(depth), "per_count", "rest"))
-            tables.append(counted.join(kept, "context", "semi"))
-            deepest, retained, stored = depth, retained + found, stored + followers
-
-    contexts = reduce(DataFrame.union, levels)
-    counts = reduce(DataFrame.union, [table.select("key", "count") for table in tables])
-    counts = staged(counts, "tree-counts")
-    return SuffixTree(contexts, counts, deepest, retained, stored, total, vocabulary, pseudo_count)
+    spark, min_count = docs.sparkSession, max(min_count, 2)
+    size = docs.agg(F.sum(F.zeroifnull(F.octet_length("text")) + 16)).first()[0] or 0
+    sharding = Sharding(max(size // 8 // SHARD_KEYS, spark.sparkContext.defaultParallelism).bit_length())
+
+    with releasing_shuffles(spark), Workspace(spark) as levels:
+        counts = _cells_of_texts(docs, partial(_counted_tokens, sharding))
+        runs = levels.staged(rows_from_groups(counts, _summed_tokens, f"{_NODES}, total bigint"))
+        total, vocabulary = (one or 0 for one in runs.agg(F.sum("total"), F.sum("size")).first())
+        root = _Root(total, vocabulary, pseudo_count)
+        nodes = [runs.drop("total").withColumn("depth", F.lit(0))]
+
+        for depth in range(1, max_depth + 1):
+            candidates = spark.sparkContext.broadcast(_Filter.of(runs, min_count))
+            if not candidates.value.bits.any():
+                break
+            level = _Level(depth, min_count, min_divergence, root, sharding)
+            grown = _grown(docs, runs, level, candidates, levels)
+            runs = grown.where("part = 'runs'")
+            nodes.append(grown.where("part != 'runs'").withColumn("depth", F.lit(depth)))
+        nodes = staged(reduce(DataFrame.union, nodes).where("size > 0"), "suffix-tree")
+    deepest = nodes.agg(F.max("depth")).first()[0] or 0
+    return SuffixTree(nodes, sharding.bits, deepest, total, vocabulary, pseudo_count)
 
 
 def scored(docs: DataFrame, tree: SuffixTree) -> DataFrame:
@@ -148,147 +151,108 @@ def scored(docs: DataFrame, tree: SuffixTree) -> DataFrame:
     ignored. Texts of any length are scored whole, and a null one is just the end mark. No rows give
     no rows.
 
-    Neither counts nor contexts are broadcast. A block of texts asks each shard of the tables once
-    for the keys that it needs, so a frequent word costs one request per block.
+    Neither counts nor contexts are broadcast. Texts form blocks where they lie, so copies do not
+    gather, and a block asks each shard of the tree once for the keys that it needs.
     """
-    spark = docs.sparkSession
-    size = _text_bytes(docs)
-    blocks = max(math.ceil(size / BLOCK_BYTES), spark.sparkContext.defaultParallelism)
-    keys = tree.stored + tree.retained + size // 8
-    shard_bits = max(keys // SHARD_KEYS, blocks // 2, 1).bit_length()
-    wanted = _Filter.of(tree.contexts, "key", tree.retained)
-    totals = tree.train_tokens, tree.vocabulary, tree.pseudo_count
-    scorer = spark.sparkContext.broadcast(_Scorer(wanted, tree.depth, *totals, shard_bits))
-
-    def by_block():
-        block = F.pmod(F.xxhash64("doc_id", "text"), F.lit(blocks)).alias("block")
-        rows = docs.select(block, F.col("doc_id").cast("bigint"), "text")
-        return rows.repartition("block").groupBy("block")
-
-    requests = rows_from_groups(
-        by_block(), lambda block: scorer.value.ask(block), "shard bigint, block bigint, keys binary"
-    )
-    entries = tree.counts.unionByName(tree.contexts.drop("depth"), allowMissingColumns=True)
-    shards = entries.withColumn("shard", F.shiftrightunsigned("key", 64 - shard_bits))
+    texts = docs.select("text", F.col("doc_id").cast("bigint"))
+    blocks = rows_from_texts(texts, _encoded, _BLOCK, slice_bytes=BLOCK_BYTES)
+    blocks = staged(blocks.withColumn("block", F.monotonically_increasing_id()), "token-blocks")
+    root = _Root(tree.train_tokens, tree.vocabulary, tree.pseudo_count)
+    retained = _Filter.of(tree.nodes.where("part = 'contexts'"), 0)
+    scorer = _Scorer(retained, tree.depth, root, Sharding(tree.shard_bits))
+    scorer = docs.sparkSession.sparkContext.broadcast(scorer)
+
+    # Where far more is scored than was learned from, several tasks serve each shard.
+    tokens = blocks.agg(F.sum("tokens")).first()[0] or 0
+    lanes = F.lit((tokens >> tree.shard_bits) // (2 * SHARD_KEYS) + 1)
+    requests = rows_from_each(blocks.select("block", "data"), lambda *row: scorer.value.ask(*row), CELL)
     answers = rows_from_cogroups(
-        requests.groupBy("shard"),
-        shards.groupBy("shard"),
-        _answered,
-        "block bigint, shard bigint, counts binary, factors binary",
+        requests.withColumn("lane", lane_of(["block"], lanes)).groupBy("shard", "lane"),
+        tree.nodes.withColumn("lane", every_lane(lanes)).groupBy("shard", "lane"),
+        _looked_up,
+        CELL,
     )
     return rows_from_cogroups(
-        by_block(), answers.groupBy("block"), lambda *both: scorer.value.score(*both), _SCORES
+        blocks.groupBy("block"),
+        staged(answers, "tree-answers").groupBy("block"),
+        lambda *both: scorer.value.score(*both),
+        _SCORES,
     )
 
 
+def _cells_of_texts(docs: DataFrame, count):
+    return rows_from_texts(docs.select("text"), count, CELL, BLOCK_BYTES).groupBy("shard")
+
+
+def _grown(
+    docs: DataFrame, shorter: DataFrame, level: "_Level", candidates: Broadcast, results: Workspace
+) -> DataFrame:
+    """A level's *contexts* and *counts*, and all its repeated *runs* with their probabilities.
+
+    Runs are dealt out by their own keys, so a context with very many is spread over all shards. Each
+    shard of runs then acts as a block, and asks the shards of the shorter runs for what it needs.
+    """
+
+    def by_block(rows: DataFrame, answers: DataFrame, compute, schema: str) -> DataFrame:
+        return rows_from_cogroups(rows.groupBy("block"), answers.groupBy("block"), compute, schema)
+
+    held = "block bigint, data binary"
+    with Workspace(docs.sparkSession) as steps:
+        counts = _cells_of_texts(docs, lambda texts: level.count(texts, candidates.value))
+        runs = steps.staged(rows_from_groups(counts, level.add_up, held))
+
+        requests = rows_from_each(runs, level.ask, CELL).groupBy("shard")
+        answers = rows_from_cogroups(requests, shorter.groupBy("shard"), level.tell, CELL)
+        runs = steps.staged(by_block(runs, answers, level.inherit, held))
+
+        evidence = rows_from_each(runs, level.weigh, CELL).groupBy("shard")
+        verdicts = results.staged(rows_from_groups(evidence, level.judge, f"{CELL}, size bigint"))
+        refined = results.staged(by_block(runs, verdicts.where("block >= 0"), level.refine, _NODES))
+    return refined.union(verdicts.where("block < 0").selectExpr("shard", "'contexts'", "size", "data"))
+
+
 @dataclass(frozen=True)
 class _Filter:
-    """One bit per range of hashes. It lets all of a table's hashes pass, and some others."""
+    """One bit per range of hashes. It lets some keys of the tree pass, and a few others."""
 
     bits: np.ndarray
     shift: int
 
     @classmethod
-    def of(cls, rows: DataFrame, column: str, count: int) -> "_Filter":
-        width = min(count.bit_length() + 6, FILTER_BITS)
-        slots = rows.select(F.shiftrightunsigned(column, 64 - width).alias("slot"))
-        cells = slots.groupBy(F.shiftright("slot", 6))
-        cells = cells.agg(F.expr("bit_or(shiftleft(1L, int(slot & 63)))")).toArrow()
-        bits = np.zeros(1 << (width - 6), "<i8")
-        bits[cells[0].to_numpy()] = cells[1].to_numpy()
-        return cls(bits.view(np.uint8), 64 - width)
+    def of(cls, nodes: DataFrame, min_count: int) -> "_Filter":
+        count = nodes.agg(F.sum("size")).first()[0] or 0
+        width = min(count.bit_length() + 5, FILTER_BITS)
+
+        def marked(data: bytes) -> list:
+            keys, counts, *_ = shards.unpacked_by_key(data)
+            slots = (keys[counts >= min_count] >> np.uint64(64 - width)).view(np.int64)
+            if not len(slots):
+                return [[], []]
+            flags = np.zeros(slots[-1] - (slots[0] & ~7) + 1, bool)
+            flags[slots - (slots[0] & ~7)] = True
+            return [slots[:1] >> 3, [np.packbits(flags, bitorder="little").tobytes()]]
+
+        # A shard covers a range of its own, so the pieces of one level add up to the filter's size.
+        pieces = rows_from_each(nodes.select("data"), marked, "first bigint, bits binary").toArrow()
+        bits = np.zeros(1 << width - 3, np.uint8)
+        for first, piece in zip(pieces["first"].to_pylist(), as_bytes(pieces["bits"])):
+            bits[first : first + len(piece)] |= np.frombuffer(piece, np.uint8)
+        return cls(bits, 64 - width)
 
     def passes(self, hashes: np.ndarray) -> np.ndarray:
         slots = (hashes >> np.uint64(self.shift)).view(np.int64)
         return (self.bits[slots >> 3] >> (slots & 7).astype(np.uint8) & 1).view(bool)
 
 
-def _text_bytes(docs: DataFrame) -> int:
-    return docs.agg(F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) + 16)).first()[0] or 0
-
-
-def _counted(docs: DataFrame, depth: int, contexts: _Filter | None, shard_bits: int) -> DataFrame:
-    """How often each token follows each context that passes, summed in each slice first.
+@dataclass(frozen=True)
+class _Root:
+    tokens: int
+    vocabulary: int
+    pseudo_count: float
 
-    Most pairs occur once, so they travel as arrays rather than rows. Below the root these get no
-    row at all: in the formula they are part of ``rest``.
-    """
-    wanted = docs.sparkSession.sparkContext.broadcast(contexts)
-
-    def occurrences(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-        tokens, _ = _tokens(texts)
-        if not depth:
-            return np.zeros_like(tokens), tokens
-        *_, runs = _runs(tokens, depth)
-        before = np.roll(runs, 1)
-        at = np.flatnonzero(wanted.value.passes(before))
-        return before[at], tokens[at]
-
-    def count(texts: list[bytes]) -> list:
-        before, tokens = map(np.concatenate, zip(*map(occurrences, in_parts(texts))))
-        keys, order, firsts = _grouped(before, tokens)
-        shards, cuts = _sharded(keys, shard_bits)
-        distinct = (np.split(column[order[firsts]], cuts) for column in (before, tokens))
-        packed = ([part.tobytes() for part in parts] for parts in distinct)
-        counts = np.split(np.diff(firsts, append=len(order)), cuts)
-        return [shards, *packed, [*map(_by_significance, counts)]]
-
-    def add_up(shard: pa.Table) -> list:
-        before, tokens = (_joined(shard[name], np.uint64) for name in ("contexts", "tokens"))
-        keys, order, firsts = _grouped(before, tokens)
-        counts = np.concatenate([*map(_by_number, as_bytes(shard["counts"]))])
-        counts = np.add.reduceat(counts[order], firsts)
-        at = np.flatnonzero(counts > (1 if depth else 0))
-        hashes = keys[at], before[order[firsts[at]]], tokens[order[firsts[at]]]
-        return [*(column.view(np.int64) for column in hashes), counts[at]]
-
-    schema = "shard bigint, contexts binary, tokens binary, counts binary"
-    pairs = rows_from_texts(docs.select("text"), count, schema, slice_bytes=8 << 20)
-    return rows_from_groups(pairs.groupBy("shard"), add_up, _PAIR)
-
-
-def _grouped(before: np.ndarray, tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The distinct keys of pairs, the order that sorts the pairs, and where each key begins."""
-    keys = lexer.chained(before, tokens)
-    order = np.argsort(keys)
-    keys = keys[order]
-    firsts = np.flatnonzero(np.diff(keys, prepend=~keys[:1]))
-    return keys[firsts], order, firsts
-
-
-def _sharded(keys: np.ndarray, shard_bits: int) -> tuple[np.ndarray, np.ndarray]:
-    """The shards that sorted keys fall into, and the places where one gives way to the next."""
-    shards = (keys >> np.uint64(64 - shard_bits)).view(np.int64)
-    firsts = np.flatnonzero(np.diff(shards, prepend=-1))
-    return shards[firsts], firsts[1:]
-
-
-def _candidates(pairs: DataFrame, depth: int, min_count: int) -> DataFrame:
-    """The pairs of one level that occur often enough, as the next one's contexts."""
-    frequent = pairs.where(F.col("count") >= min_count)
-    if depth > 1:
-        frequent = frequent.where(F.col("token") != int(_END))
-    return frequent.selectExpr("key AS context", "suffix AS parent", "count AS seen")
-
-
-def _divergent(counted: DataFrame, min_divergence: float) -> DataFrame:
-    """The contexts that pass the divergence test, each with the factors of its best weight."""
-    count, seen, repeats = F.col("count"), F.col("seen"), F.col("repeats")
-
-    def divergence(weight: float) -> Column:
-        """The log ratio to the parent, summed over all occurrences, each left out in turn."""
-        own = weight * (count - 2) / (seen - 1) / F.col("inherited")
-        repeated = F.sum(count * F.log(own + 1 - weight * (repeats - 1) / (seen - 1)))
-        single = (seen - F.sum(count)) * F.log(1 - weight * repeats / (seen - 1))
-        total = F.round(repeated + F.coalesce(single, F.lit(0.0)), 4)
-        return F.struct(total.alias("divergence"), F.lit(weight).alias("weight"))
-
-    best = F.greatest(*map(divergence, WEIGHTS)).alias("best")
-    tested = counted.groupBy("context", "seen", "repeats")
-    passed = tested.agg(best, F.count("*").alias("followers"))
-    passed = passed.where(F.col("best.divergence") >= min_divergence)
-    factors = ["best.weight / seen AS per_count", "1 - best.weight * repeats / seen AS rest"]
-    return passed.selectExpr("context", "followers", *factors)
+    def probabilities(self, counts: np.ndarray) -> np.ndarray:
+        mass = self.tokens + self.pseudo_count * (self.vocabulary + 1)
+        return (counts + self.pseudo_count) / mass
 
 
 def _tokens(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
@@ -297,118 +261,221 @@ def _tokens(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     return np.insert(words.hashes(), words.bounds[1:], _END), words.counts + 1
 
 
-def _runs(tokens: np.ndarray, longest: int) -> Iterator[np.ndarray]:
-    """For each length from 1, the hash of so many tokens up to each token: the next one's context.
-
-    Those that reach back past an end mark are in no tree, so texts do not affect each other.
-    """
-    runs = np.zeros_like(tokens)
-    for _ in range(longest):
-        runs = lexer.chained(np.roll(runs, 1), tokens)
-        yield runs
-
-
-def _answered(requests: pa.Table, shard: pa.Table) -> list:
-    """For each key in the order asked, twice its count, plus 1 if it is a retained context.
+def _has_context(sizes: np.ndarray, depth: int) -> np.ndarray:
+    """Which tokens have so many before them, counting one end mark before their text."""
+    has, firsts = np.ones(sizes.sum(), bool), np.cumsum(sizes) - sizes
+    for place in range(depth - 1):
+        has[firsts[sizes > place] + place] = False
+    return has
 
-    A key that the shard lacks has the count 0. The factors follow for the contexts alone.
-    """
-
-    def entries(*names: str) -> tuple[np.ndarray, np.ndarray]:
-        keys, *values = (part.to_numpy() for part in shard.select(["key", *names]).drop_null())
-        order = np.argsort(keys.view(np.uint64))
-        return keys.view(np.uint64)[order], np.column_stack(values)[order]
-
-    (keys, counts), (contexts, factors) = entries("count"), entries("per_count", "rest")
-    counts, answers, found = np.append(counts, 0), [], []
-    for packed in as_bytes(requests["keys"]):
-        wanted = np.frombuffer(packed, np.uint64)
-        nodes = lexer.found_in(contexts, wanted)
-        answers.append(_by_significance(2 * counts[lexer.found_in(keys, wanted)] + (nodes >= 0)))
-        found.append(factors[nodes[nodes >= 0]].tobytes())
-    return [requests["block"], requests["shard"], answers, found]
 
+def _counted_tokens(sharding: Sharding, texts: list[bytes]) -> list:
+    tokens = Grouping(np.concatenate([_tokens(part)[0] for part in in_parts(texts)]))
+    return sharding.cells(0, tokens.keys, tokens.counts())
 
-def _by_significance(counts: np.ndarray) -> bytes:
-    """All lowest bytes first, then the next ones, so that the shuffle compresses the zeros away."""
-    return counts.astype("<i8").view(np.uint8).reshape(-1, 8).T.tobytes()
 
+def _summed_tokens(cells: pa.Table) -> list:
+    keys, counts = shards.gathered(cells)
+    tokens = Grouping(keys)
+    data = shards.packed_by_key(tokens.keys, tokens.sums(counts))
+    return [cells["shard"][:1], [b"counts"], [len(tokens.keys)], [data], [counts.sum()]]
 
-def _by_number(packed: bytes) -> np.ndarray:
-    return np.frombuffer(packed, np.uint8).reshape(8, -1).T.copy().view("<i8").ravel()
 
+@dataclass(frozen=True)
+class _Level:
+    """The work inside tasks for the contexts of one depth, in the order in which it is done."""
 
-def _joined(arrays: pa.ChunkedArray, kind: type) -> np.ndarray:
-    return np.frombuffer(b"".join(as_bytes(arrays)), kind)
+    depth: int
+    min_count: int
+    min_divergence: float
+    root: _Root
+    sharding: Sharding
+
+    def count(self, texts: list[bytes], candidates: _Filter) -> list:
+        """Count a block's runs. Their suffixes need not travel, since key and context tell them."""
+
+        def occurrences(part: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+            suffixes, sizes = _tokens(part)
+            for _ in range(self.depth - 1):
+                suffixes = lexer.chained(np.roll(suffixes, 1), suffixes)
+            contexts = np.roll(suffixes, 1)
+            at = np.flatnonzero(candidates.passes(contexts) & _has_context(sizes, self.depth))
+            return lexer.chained(contexts[at], suffixes[at]), contexts[at]
+
+        keys, contexts = map(np.concatenate, zip(*map(occurrences, in_parts(texts))))
+        runs = Grouping(keys)
+        return self.sharding.cells(0, runs.keys, contexts[runs.examples()], runs.counts())
+
+    def add_up(self, cells: pa.Table) -> list:
+        """Keep the repeated runs. In the formula, those that occur once are part of ``rest``."""
+        keys, contexts, counts = shards.gathered(cells)
+        runs = Grouping(keys)
+        counts = runs.sums(counts)
+        at = np.flatnonzero(counts > 1)
+        data = shards.packed_by_key(runs.keys[at], contexts[runs.examples()[at]], counts[at])
+        return [cells["shard"][:1], [data]] if len(at) else [[], []]
+
+    def ask(self, block: int, data: bytes) -> list:
+        """Ask for all contexts and suffixes, telling the former their repeats in this block."""
+        keys, contexts, counts = shards.unpacked_by_key(data)
+        shorter = _shorter_runs(keys, contexts)
+        repeats = shorter.sums(np.concatenate([counts - 1, np.zeros_like(counts)]))
+        return self.sharding.cells(block, shorter.keys, repeats)
+
+    def tell(self, requests: pa.Table, shorter: pa.Table) -> list:
+        """Answer with each run's count, its repeats as a context, and its probability."""
+        if not len(requests):
+            return [[]] * 3
+        wanted, repeats = shards.gathered(requests)
+        asked = Grouping(wanted)
+        counts, *probability = _values(shorter, asked.keys, 1 + (self.depth > 1))
+        columns, numbers = (counts, asked.sums(repeats), *probability), asked.numbers()
+        return shards.answers(requests, *[column[numbers] for column in columns])
+
+    def inherit(self, block: pa.Table, answers: pa.Table) -> list:
+        """Note the answers by each run, and drop those whose context only passed by chance."""
+        keys, contexts, counts = shards.gathered(block)
+        of_context, of_suffix = np.split(_shorter_runs(keys, contexts).numbers(), 2)
+        seen, repeats, *told = shards.answered(answers)
+        probability = told[0].view(float) if told else self.root.probabilities(seen)
+        columns = keys, contexts, counts, seen[of_context], repeats[of_context], probability[of_suffix]
+        at = np.flatnonzero(seen[of_context] >= self.min_count)
+        data = shards.packed_by_key(*[column[at] for column in columns])
+        return [block["block"], [data]] if len(at) else [[], []]
+
+    def weigh(self, block: int, data: bytes) -> list:
+        """Under each weight, sum the log ratio to the parent, leaving each occurrence out in turn."""
+        _, contexts, counts, seen, repeats, inherited = shards.unpacked_by_key(data)
+        gain = ((counts - 2) / inherited.view(float) - (repeats - 1)) / (seen - 1)
+        with np.errstate(divide="ignore"):
+            ratios = [counts * np.log1p(weight * gain) for weight in WEIGHTS]
+        own = Grouping(contexts.view(np.uint64))
+        totals = seen[own.examples()], repeats[own.examples()], *map(own.sums, [counts, *ratios])
+        return self.sharding.cells(block, own.keys, *totals)
+
+    def judge(self, evidence: pa.Table) -> list:
+        """Answer with the number of each context's weight; list the retained ones for block -1."""
+        keys, seen, repeats, counts, *ratios = shards.gathered(evidence)
+        contexts = Grouping(keys)
+        seen, repeats = seen[contexts.examples()], repeats[contexts.examples()]
+        singles = seen - contexts.sums(counts)
+        share = np.where(singles > 0, repeats / (seen - 1), 0)
+        divergences = np.round(
+            [
+                contexts.sums(ratio.view(float)) + singles * np.log1p(-weight * share)
+                for weight, ratio in zip(WEIGHTS, ratios)
+            ],
+            4,
+        )
+        passes = divergences.max(axis=0) >= self.min_divergence
+        weights = (len(WEIGHTS) - divergences[::-1].argmax(axis=0)) * passes
+        kept = shards.packed_by_key(*[one[passes] for one in (contexts.keys, seen, repeats, weights)])
+        own, blocks, data = shards.answers(evidence, weights[contexts.numbers()])
+        return [[*own, own[0]], [*blocks, -1], [*data, kept], [*[0] * len(own), passes.sum()]]
+
+    def refine(self, block: pa.Table, verdicts: pa.Table) -> list:
+        """Give each run its probability, for the next level to inherit."""
+        keys, contexts, counts, seen, repeats, inherited = shards.gathered(block)
+        (weights,) = shards.answered(verdicts)
+        weights = weights[Grouping(contexts.view(np.uint64)).numbers()]
+        probability = _refined(inherited.view(float), counts, seen, repeats, weights)
+        at = np.flatnonzero(weights)
+        parts = shards.packed_by_key(keys[at], counts[at]), shards.packed_by_key(keys, counts, probability)
+        return [block["block"].to_pylist() * 2, [b"counts", b"runs"], [len(at), len(keys)], parts]
+
+
+def _shorter_runs(keys: np.ndarray, contexts: np.ndarray) -> Grouping:
+    contexts = contexts.view(np.uint64)
+    return Grouping(np.concatenate([contexts, lexer.unchained(keys, contexts)]))
+
+
+def _refined(
+    inherited: np.ndarray,
+    counts: np.ndarray,
+    seen: np.ndarray,
+    repeats: np.ndarray,
+    weights: np.ndarray,
+) -> np.ndarray:
+    per_count = _WEIGHT_BY_NUMBER[weights] / seen
+    return per_count * np.maximum(counts - 1, 0) + (1 - per_count * repeats) * inherited
+
+
+def _values(nodes: pa.Table, wanted: np.ndarray, columns: int) -> list[np.ndarray]:
+    """So many columns of packed nodes for each of some sorted, distinct keys; 0 for other keys."""
+    values = [np.zeros(len(wanted), np.int64) for _ in range(columns)]
+    for data in as_bytes(nodes["data"]):
+        keys, *stored = shards.unpacked_by_key(data)
+        places = lexer.found_in(wanted, keys)
+        for column, own in zip(values, stored):
+            column[places[places >= 0]] = own[places >= 0]
+    return values
+
+
+def _looked_up(requests: pa.Table, nodes: pa.Table) -> list:
+    """Answer with each key's count and, as a context, its repeats and the number of its weight."""
+    if not len(requests):
+        return [[]] * 3
+    asked = Grouping(*shards.gathered(requests))
+    is_context = pc.equal(nodes["part"], "contexts")
+    seen, repeats, weights = _values(nodes.filter(is_context), asked.keys, 3)
+    (counts,) = _values(nodes.filter(pc.invert(is_context)), asked.keys, 1)
+    numbers = asked.numbers()
+    return shards.answers(requests, *[one[numbers] for one in (counts | seen, repeats, weights)])
+
+
+def _encoded(texts: list[bytes], doc_ids: pa.Array) -> list:
+    """A block of texts as its distinct tokens, each token's number among them, and the sizes."""
+    hashes, sizes = map(np.concatenate, zip(*map(_tokens, in_parts(texts))))
+    tokens = Grouping(hashes)
+    data = shards.packed_by_key(tokens.keys, tokens.numbers().astype(np.int64), sizes)
+    return [[doc_ids.to_pylist()], [len(hashes)], [data]]
 
 
 @dataclass(frozen=True)
 class _Scorer:
-    """The two passes over a block of texts."""
+    """The two passes over an ``_encoded`` block."""
 
-    contexts: _Filter
+    retained: _Filter
     depth: int
-    train_tokens: int
-    vocabulary: int
-    pseudo_count: float
-    shard_bits: int
+    root: _Root
+    sharding: Sharding
 
-    def ask(self, block: pa.Table) -> list:
-        parts = (_tokens(texts)[0] for texts in in_parts(as_bytes(block["text"])))
-        keys = np.concatenate([keys for tokens in parts for *_, keys in self._states(tokens)])
+    def ask(self, block: int, data: bytes) -> list:
+        words, numbers, sizes = shards.unpacked_by_key(data)
+        keys = np.concatenate([words, *[keys for *_, keys in self._states(words, numbers, sizes)]])
         keys.sort()
-        keys = keys[np.diff(keys, prepend=~keys[:1]) > 0]
-        shards, cuts = _sharded(keys, self.shard_bits)
-        parts = [part.tobytes() for part in np.split(keys, cuts)]
-        return [shards, [block["block"][0].as_py()] * len(parts), parts]
+        return self.sharding.cells(block, keys[np.diff(keys, prepend=~keys[:1]) > 0])
 
     def score(self, block: pa.Table, answers: pa.Table) -> list:
-        parts = map(_tokens, in_parts(as_bytes(block["text"])))
-        parts = [(sizes, list(self._states(tokens))) for tokens, sizes in parts]
-        asked = [keys for _, states in parts for *_, keys in states]
-        _, places = np.unique(np.concatenate(asked), return_inverse=True)
-        places = iter(np.split(places, np.cumsum([*map(len, asked)])))
-        answers = answers.sort_by("shard")
-        counts = np.concatenate([*map(_by_number, as_bytes(answers["counts"]))])
-        # A run that is no retained context hands on its parent's probability unchanged.
-        factors = np.repeat([[0.0], [1.0]], len(counts), axis=1)
-        factors[:, np.flatnonzero(counts & 1)] = _joined(answers["factors"], float).reshape(-1, 2).T
-        counts >>= 1
-        results = [self._scores(*part, places, counts, factors) for part in parts]
-        return [block["doc_id"], *map(np.concatenate, zip(*results))]
-
-    def _scores(
-        self,
-        sizes: np.ndarray,
-        states: list[tuple],
-        places: Iterator[np.ndarray],
-        counts: np.ndarray,
-        factors: np.ndarray,
-    ) -> list:
-        shorter, (per_count, rest) = next(places), factors
-        at_root = counts[shorter]
-        mass = self.train_tokens + self.pseudo_count * (self.vocabulary + 1)
-        probability = (at_root + self.pseudo_count) / mass
-        firsts = np.cumsum(sizes) - sizes
+        words, numbers, sizes = shards.gathered(block)
+        states = list(self._states(words, numbers, sizes))
+        asked = [words, *[keys for *_, keys in states]]
+        places = np.split(Grouping(np.concatenate(asked)).numbers(), np.cumsum([*map(len, asked)]))
+        counts, repeats, weights = shards.answered(answers)
+
+        shorter, firsts = places[0][numbers], np.cumsum(sizes) - sizes
+        probability = self.root.probabilities(counts[places[0]])[numbers]
         base = np.add.reduceat(np.log10(probability), firsts)
-        for in_context, asked, _ in states[1:]:
-            at, longer = np.flatnonzero(in_context), np.zeros_like(shorter)
-            longer[asked] = next(places)
-            nodes = shorter[at - 1]
-            own = per_count[nodes] * np.maximum(counts[longer[at]] - 1, 0)
-            probability[at] = own + rest[nodes] * probability[at]
+        known = np.add.reduceat((counts[places[0]] > 0)[numbers], firsts, dtype=np.int64)
+        for (at, is_asked, _), own in zip(states, places[1:]):
+            longer = np.zeros_like(shorter)
+            longer[is_asked] = own
+            at = at[weights[shorter[at - 1]] > 0]
+            context = [column[shorter[at - 1]] for column in (counts, repeats, weights)]
+            probability[at] = _refined(probability[at], counts[longer[at]], *context)
             shorter = longer
-        known = np.add.reduceat(at_root > 0, firsts, dtype=np.int64)
-        return [sizes, known, base, np.add.reduceat(np.log10(probability), firsts)]
+        score = np.add.reduceat(np.log10(probability), firsts)
+        return [pc.list_flatten(block["doc_ids"]), sizes, known, base, score]
 
-    def _states(self, tokens: np.ndarray) -> Iterator[tuple]:
-        """From the root down: the tokens whose context may be retained, the runs asked, their keys.
+    def _states(self, words: np.ndarray, numbers: np.ndarray, sizes: np.ndarray) -> Iterator[tuple]:
+        """Below the root: the tokens whose context may be retained, the runs asked, their keys.
 
         A run is asked for its count after such a context, or because it may be one itself.
         """
-        in_context = np.ones(len(tokens), bool)
-        for depth, runs in enumerate(_runs(tokens, self.depth + 1)):
-            is_context = self.contexts.passes(runs) if depth < self.depth else False
-            asked = in_context | is_context
-            yield in_context, asked, runs[asked]
-            in_context = np.roll(is_context, 1)
+        runs, is_context = words[numbers], self.retained.passes(words)[numbers]
+        for depth in range(1, self.depth + 1):
+            in_context = np.roll(is_context, 1) & _has_context(sizes, depth)
+            runs = lexer.chained(np.roll(runs, 1), runs)
+            is_context = self.retained.passes(runs) if depth < self.depth else False
+            is_asked = in_context | is_context
+            yield np.flatnonzero(in_context), is_asked, runs[is_asked]

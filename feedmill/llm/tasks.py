@@ -129,6 +129,20 @@ def with_text_columns(
     return source.mapInArrow(run, schema).toDF(*kept.names, *new.names)
 
 
+def rows_from_each(rows: DataFrame, compute: Callable[..., Sequence], schema: str) -> DataFrame:
+    """Turn each row, which holds a whole block of work, into rows with the given schema."""
+    prepare(rows.sparkSession)
+    result = _arrow_schema(schema)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in zip(*batch.columns):
+                columns = compute(*[value.as_py() for value in row])
+                yield pa.record_batch(_typed(columns, result), schema=result)
+
+    return rows.mapInArrow(run, schema)
+
+
 def rows_from_groups(
     groups: GroupedData, compute: Callable[[pa.Table], Sequence], schema: str
 ) -> DataFrame:

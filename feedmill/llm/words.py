@@ -15,6 +15,7 @@ ASCII_NON_ALPHANUMERIC = bytes(code for code in range(128) if not chr(code).isal
 SPANS = "array<struct<start: int, end: int>>"
 
 _GOLDEN_RATIO = np.uint64(0x9E3779B97F4A7C15)
+_FIRST_MIXER, _SECOND_MIXER = 0xBF58476D1CE4E5B9, 0x94D049BB133111EB
 _LOW_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
 _LONG_WORD = 32
 
@@ -83,13 +84,23 @@ def chained(before: np.ndarray, after: np.ndarray) -> np.ndarray:
     """The hash of one value followed by another, scrambled as in the SplitMix64 generator."""
     mixed = before * _GOLDEN_RATIO + after
     mixed ^= mixed >> np.uint64(30)
-    mixed *= np.uint64(0xBF58476D1CE4E5B9)
+    mixed *= np.uint64(_FIRST_MIXER)
     mixed ^= mixed >> np.uint64(27)
-    mixed *= np.uint64(0x94D049BB133111EB)
+    mixed *= np.uint64(_SECOND_MIXER)
     mixed ^= mixed >> np.uint64(31)
     return mixed
 
 
+def unchained(hashes: np.ndarray, before: np.ndarray) -> np.ndarray:
+    """The values that were ``chained`` after ``before`` to give these hashes."""
+    mixed = hashes ^ hashes >> np.uint64(31) ^ hashes >> np.uint64(62)
+    mixed *= np.uint64(pow(_SECOND_MIXER, -1, 2**64))
+    mixed ^= mixed >> np.uint64(27) ^ mixed >> np.uint64(54)
+    mixed *= np.uint64(pow(_FIRST_MIXER, -1, 2**64))
+    mixed ^= mixed >> np.uint64(30) ^ mixed >> np.uint64(60)
+    return mixed - before * _GOLDEN_RATIO
+
+
 def run_hashes(hashes: np.ndarray, length: int) -> np.ndarray:
     """The hash of the ``length`` words from each word on, by joining ever longer runs.
 

@@ -84,6 +84,7 @@ def tree(spark, training):
 
 def test_scores_equal_the_plain_version(spark, training, tree, huge, monkeypatch):
     monkeypatch.setattr(suffix_tree, "BLOCK_BYTES", 9000)
+    monkeypatch.setattr(suffix_tree, "SHARD_KEYS", 300)
     texts = [*map(phrases, range(140, 170)), *ODD_TEXTS, "cup of tea " * 9000]
     rows = [*enumerate(texts), (None, "cup of tea"), (None, "cup of tea")]
     docs = with_clashing_columns(frame(spark, DOCS, rows), "block", "score")
