@@ -47,12 +47,14 @@ def load_pages(store: Store, pages: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Append the new comments and replies on any pages, whoever wrote the posts and whenever.
 
     Any number of such loads may run at once. They parse side by side, and take turns only to look
-    for the keys and append. Returns the rows offered, and those of them that were added, as written;
-    both with ``depth`` and ``parent_id``.
+    for the keys and append. Returns the rows offered, and those of them that were added, as
+    written; both with ``depth`` and ``parent_id``.
     """
     rows = staged(comment_rows(pages, keep_empty=True), "comments")
     offered, _ = side_by_side(
-        store.spark, lambda: staged(_first_arrivals(rows), "offers"), lambda: _set_aside(store, rows)
+        store.spark,
+        lambda: staged(_first_arrivals(rows), "offers"),
+        lambda: _set_aside(store, rows),
     )
     with store.exclusive(COMMENTS_L1) as held:
         new = staged(held.unstored(COMMENTS_L1, offered), "new-comments")

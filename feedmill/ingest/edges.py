@@ -39,7 +39,7 @@ def load_edges(
     )
 
     with store.exclusive(EDGES) as held:
-        queued = staged(_queued(accounts, stored_accounts(held, accounts), quota), "queued-accounts")
+        queued = staged(_queued(accounts, stored_accounts(held, accounts), quota), "queued")
         new = accounts.join(queued, ["capture_id", "position"])
         chosen = new.where("has_room").selectExpr(*EDGE_FIELDS, "fetched_at AS crawled_at")
         surplus = new.where("NOT has_room").withColumn("defect", F.lit("over_quota"))

@@ -1,9 +1,9 @@
 """Writing to a relational database over JDBC without losing or doubling a row.
 
 Spark commits each task's rows separately, so a task that is retried after its commit writes them
-twice. Tasks therefore fill a staging table of their own, and the database takes one copy of each row
-from there, in transactions of bounded size. Each transaction also moves a *receipt* forward, so a
-stopped write goes on where it was.
+twice. Tasks therefore fill a staging table of their own, and the database takes one copy of each
+row from there, in transactions of bounded size. Each transaction also moves a *receipt* forward, so
+a stopped write goes on where it was.
 """
 
 import tempfile
@@ -61,7 +61,7 @@ class Database:
     connections: int = 8
 
     def create(self, table: str, like: DataFrame, key: Sequence[str], unique: bool = True) -> None:
-        """Create an empty table with the columns of ``like`` and an indexed key, unless it exists."""
+        """Create an empty table ``like`` these rows, with an indexed key, unless it exists."""
         if not self.has_table(table):
             self._write(table, like.limit(0), _measured(like, key)[1])
             self._index(table, key, unique)
@@ -109,8 +109,8 @@ class Database:
 
         After a stop, call it with the same rows and ``mark``: only those still missing are sent.
         """
-        insert = self._insert(table, rows.columns)
-        return self._deliver(table, ROWS, mark, rows, [], rows.columns, lambda own: f"{insert} {own}")
+        insert, content = self._insert(table, rows.columns), rows.columns
+        return self._deliver(table, ROWS, mark, rows, [], content, lambda own: f"{insert} {own}")
 
     def update(
         self,
@@ -123,8 +123,8 @@ class Database:
         """Set columns in the rows that ``changes`` names, and return how many this call met.
 
         ``key`` and ``crawl`` map columns of the table to those of ``changes`` with the values to
-        look for, of which only the latter may be null. No row is named twice. The other columns hold
-        new values, for keys too. A row changes in one statement, and only once under one ``mark``.
+        look for, of which only the latter may be null. No row is named twice. The other columns
+        hold new values, for keys too. A row changes in one statement, and once under one ``mark``.
         """
         sought = {**key, **crawl}
         # What is sought comes last, since some databases let an assignment see those before it.
@@ -132,8 +132,8 @@ class Database:
 
         def agrees(name: str) -> str:
             own, old = self._quoted([name, sought[name]])
-            both_null = f" OR fresh.{old} IS NULL AND {table}.{own} IS NULL" if name in crawl else ""
-            return f"(fresh.{old} = {table}.{own}{both_null})"
+            both_null = f" OR fresh.{old} IS NULL AND {table}.{own} IS NULL"
+            return f"(fresh.{old} = {table}.{own}{both_null if name in crawl else ''})"
 
         def statement(fresh: str) -> str:
             own = " AND ".join([fresh, *map(agrees, sought)])
@@ -233,7 +233,7 @@ class Database:
         turns: int,
         first_turn: int = 0,
     ) -> Iterator[Callable[[int], str]]:
-        """Fill a staging table. Gives, by turn, what follows FROM to select its rows as ``fresh``."""
+        """Fill a staging table. Gives what follows FROM to select a turn's rows as ``fresh``."""
         staging = f"{table}_{uuid.uuid4().hex[:12]}"
         marks = {
             # uuid() repeats itself when a task is retried; this must tell the attempts apart.
@@ -241,14 +241,15 @@ class Database:
             "move_turn": F.pmod(F.xxhash64(F.lit(0), *dealt_by), F.lit(turns)),
         }
         dealt = rows.repartition(self.connections, *identity).withColumns(marks)
+        dealt = dealt.where(F.col("move_turn") >= first_turn)
         turn, copy, *names = self._quoted(["move_turn", "copy_id", *identity])
         same = " AND ".join(f"other.{name} = fresh.{name}" for name in (turn, *names))
         is_first_copy = f"""NOT EXISTS (
             SELECT 1 FROM {staging} other WHERE {same} AND other.{copy} < fresh.{copy})"""
         try:
-            self._write(staging, dealt.where(f"move_turn >= {first_turn}"), {**widths, "copy_id": 36})
+            self._write(staging, dealt, {**widths, "copy_id": 36})
             self._index(staging, ["move_turn", *identity, "copy_id"])
-            yield lambda number: f"{staging} fresh WHERE fresh.{turn} = {number} AND {is_first_copy}"
+            yield lambda own: f"{staging} fresh WHERE fresh.{turn} = {own} AND {is_first_copy}"
         finally:
             if self.has_table(staging):
                 self._execute(f"DROP TABLE {staging}")

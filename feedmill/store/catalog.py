@@ -58,8 +58,8 @@ def names(table: Table) -> list[str]:
 
 def follow(table: Table, spec: TableSpec) -> None:
     """Show a table's latest batches under its names, if this session's catalog knows the table."""
-    spark = table.spark
-    if files.exists(spark, f"{table.path}/_names") and spark.catalog.tableExists(_base(table, spec)):
+    has_names = files.exists(table.spark, f"{table.path}/_names")
+    if has_names and table.spark.catalog.tableExists(_base(table, spec)):
         with _registering:
             _register(table, spec)
 
@@ -118,7 +118,8 @@ def _levels(inside: str) -> list[str]:
 
 
 def _base(table: Table, spec: TableSpec) -> str:
-    return f"default.feedmill_{spec.name}_{files.name_for(files.qualified(table.spark, table.path))}"
+    folder = files.qualified(table.spark, table.path)
+    return f"default.feedmill_{spec.name}_{files.name_for(folder)}"
 
 
 def _batch_value(batch: str) -> str:

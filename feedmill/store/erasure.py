@@ -64,7 +64,7 @@ def erase_from_store(store: Store, accounts: DataFrame) -> DataFrame:
 
 
 def copy_without(data: Dataset, accounts: DataFrame, target: Dataset) -> DataFrame:
-    """Like ``erase_accounts``, writing what is left of a data folder's stored tables to a new one."""
+    """Like ``erase_accounts``, writing the rest of a data folder's stored tables to a new one."""
 
     def write(name: str, erased: DataFrame, key: tuple[str, ...]) -> None:
         _without(data[name], erased, key).write.parquet(f"{target.folder}/{name}.parquet")

@@ -2,6 +2,7 @@
 
 import threading
 from collections.abc import Callable, Mapping, Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
@@ -86,11 +87,11 @@ class GuardedTable(Table):
         values = {name: F.col("_new")[name] for name in changes.drop(*key, "as_of").columns}
         is_meant = F.expr(f"_new IS NOT NULL AND _new.as_of <=> {CRAWL_TIME}")
         with self._writing, self._lease:
-            near = sieved(self.read(), changes, key)
-            return self._correct(near, is_meant, values, lambda own: lookup(own, packed, key, "left"))
+            joined = partial(lookup, table=packed, on=key, how="left")
+            return self._correct(sieved(self.read(), changes, key), is_meant, values, joined)
 
     def corrections(self, batch: str) -> DataFrame:
-        """What a ``CORRECTED`` or ``REKEYED`` batch changed: ``OLD`` key and crawl, and new values."""
+        """The ``OLD`` keys and crawls and new values of a ``CORRECTED`` or ``REKEYED`` batch."""
         return self.spark.read.parquet(files.literal(note_of(batch, _CORRECTIONS)))
 
     def append_files(

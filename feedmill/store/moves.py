@@ -57,7 +57,7 @@ class Moves:
         return self.table.read() if self.is_complete() else None
 
     def note(self, known: DataFrame | None, written: DataFrame) -> None:
-        """Look at the keys of the ``written`` rows again, or at all keys if nothing is ``known``."""
+        """Look at the keys of the ``written`` rows, or at all keys if nothing is ``known``."""
         state, key = self._state(), list(self.key)
         if known is None:
             left = self._places_left(self.versions(None))

@@ -58,7 +58,9 @@ def store_setup(spark: SparkSession, data_dir: str) -> DataFrame:
     return set_up(Store.scratch(spark), Dataset(spark, data_dir))
 
 
-def store_sql(spark: SparkSession, data_dir: str, names: Mapping[str, str] = SQL_NAMES) -> DataFrame:
+def store_sql(
+    spark: SparkSession, data_dir: str, names: Mapping[str, str] = SQL_NAMES
+) -> DataFrame:
     """Set a store up, give its tables names in SQL, and then load the captured profiles.
 
     Returns the ``column_profiles`` of each ``table_name``, as SQL sees it, without the columns that

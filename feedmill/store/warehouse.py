@@ -210,7 +210,7 @@ class Store:
         return Buckets(path, columns, access.by).around(parts, wanted)
 
     def keys_around(self, spec: TableSpec, rows: DataFrame) -> DataFrame:
-        """Keys of a family, with repeats: those of the rows, or of their boards and lists, and more."""
+        """Stored keys, with repeats, that include those of the rows and their boards or lists."""
         return self.around(BY_KEY[spec.family], rows).select(*spec.key)
 
     def unstored(self, spec: TableSpec, rows: DataFrame) -> DataFrame:

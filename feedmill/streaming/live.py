@@ -61,9 +61,9 @@ class LiveTable:
         return self._pick(self._table.read(), self._key, self._order)
 
     def around(self, batch: DataFrame, by: Sequence[str], *others: str) -> DataFrame:
-        """Key, order and ``others`` of winning rows, with all that match ``batch`` ``by`` a key part.
+        """Key, order and ``others`` of winning rows, among them all that ``batch`` asks for.
 
-        Of a large table, only the buckets of the batch are read.
+        It asks ``by`` some of the key. Of a large table, only the buckets of the batch are read.
         """
         columns = {name: self._columns[name] for name in (*self._key, *self._order, *others)}
         buckets = Buckets(f"{self._table.path}/_buckets/{'-'.join([*by, *others])}", columns, by)

@@ -74,7 +74,7 @@ def test_sql_takes_up_what_another_process_has_done(spark, data, open_store, tmp
 def test_names_that_cannot_be_given_are_refused(spark, open_store):
     spark.sql("CREATE VIEW someone_elses AS SELECT 1 AS one")
     for names in [
-        {"posts": "someone_elses"}, {"posts": "a; b"}, {"nothing": "x"}, {"posts": "x", "edges": "X"}
+        {"posts": "someone_elses"}, {"posts": "a; b"}, {"none": "x"}, {"posts": "x", "edges": "X"}
     ]:
         with pytest.raises(ValueError):
             open_store().publish(names)

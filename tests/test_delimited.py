@@ -163,9 +163,10 @@ def test_a_quote_that_would_swallow_records_is_refused_by_name(spark, tmp_path):
 
 def test_bare_quotes_stop_no_load_and_join_no_records(tmp_path, open_store):
     texts = {"3": 'a disk of 5", new', "5": '5"', "6": 'one,"two', "8": '7"'}
-    lines = [f"{line[:-6]}{texts[line[0]]}" if line[0] in texts else line for line in post_lines(10)]
+    lines = [line[:-6] + texts[line[0]] if line[0] in texts else line for line in post_lines(10)]
     (tmp_path / "posts-20220402.csv").write_text("\n".join(lines))
-    assert rows_of(run_backfill(open_store(), f"{tmp_path}/posts-20220402.csv"), "loaded") == [(10,)]
+    report = run_backfill(open_store(), f"{tmp_path}/posts-20220402.csv")
+    assert rows_of(report, "loaded") == [(10,)]
     quoting = open_store().posts().where(F.col("content").contains('"'))
     assert rows_of(quoting, "mid", "content") == sorted(texts.items())
 

@@ -1,4 +1,4 @@
-"""Several writers at once: they take turns, and one that dies does not block the others for good."""
+"""Several writers at once: they take turns, and one that dies blocks nobody for good."""
 
 import threading
 import time
@@ -39,7 +39,7 @@ def test_only_one_writer_holds_a_lease_at_a_time(spark, tmp_path):
     assert seen == [1] * 24
 
 
-def test_a_live_writer_keeps_its_turn_and_an_impatient_one_is_refused(spark, tmp_path, short_silence):
+def test_a_live_writer_keeps_its_turn_and_a_hasty_one_is_refused(spark, tmp_path, short_silence):
     with Lease(spark, str(tmp_path)) as held:
         for patience in ("0", "3"):
             with settings(spark, {PATIENCE_SETTING: patience}), pytest.raises(StoreBusy):

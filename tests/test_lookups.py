@@ -10,7 +10,7 @@ from feedmill.ingest.boards import stored_authors
 from feedmill.ingest.edges import stored_accounts
 from feedmill.plans.parameters import DEFAULT_DAYS
 from feedmill.plans.worklists import threads_at
-from feedmill.schemas import COMMENTS_L1, COMMENTS_L2, INPUT_TABLES, POSTS, ddl
+from feedmill.schemas import COMMENT_LEVELS, COMMENTS_L1, INPUT_TABLES, POSTS, ddl
 from feedmill.store import buckets
 from feedmill.store.moves import Moves
 from feedmill.store.setup import set_up
@@ -42,9 +42,9 @@ def comments(spark, parent: str, *rows: dict):
 
 
 def test_a_small_batch_reads_only_its_buckets(spark, make_dataset, open_store, small_buckets, huge):
-    old, written = ([make.stored_post(f"{age}{n}", 1) for n in range(800)] for age in ("old", "new"))
+    old, new = ([make.stored_post(f"{age}{n}", 1) for n in range(800)] for age in ("old", "new"))
     store = open_store(make_dataset(stored_posts=old))
-    store.append_new(POSTS, posts(spark, *written))
+    store.append_new(POSTS, posts(spark, *new))
     batch = posts(spark, *[make.stored_post(mid, 2) for mid in ("old7", "new7", "unseen")])
 
     scanned, opened = [store.keys_around(POSTS, batch) for _ in range(2)]
@@ -69,7 +69,8 @@ def test_buckets_follow_added_files_and_rewrites(spark, make_dataset, open_store
 def test_many_appends_make_few_parts_that_seldom_change():
     batches = [f"t/batch={n:010d}-{'added' if n else 'whole'}-{n}" for n in range(1000)]
     parts = [buckets.parts_of(batches[:count], list) for count in range(1, 1001)]
-    assert all(sum((read() for read in own.values()), []) == batches[:n + 1] for n, own in enumerate(parts))
+    for count, own in enumerate(parts, start=1):
+        assert sum((read() for read in own.values()), []) == batches[:count]
     copied = {name: len(read()) for own in parts for name, read in own.items()}
     assert max(map(len, parts)) <= 11 and sum(copied.values()) <= 10 * len(batches)
 
@@ -130,7 +131,8 @@ def test_three_days_read_their_folders_and_the_moves(spark, moving, huge, capsys
 
     back = make.stored_post("left", 1, crawled_at=LATER + timedelta(days=1))
     moving.table(POSTS).append(posts(spark, back))
-    moving.table(POSTS).update(F.col("mid") == "stays", {"created_at": F.expr("created_at - INTERVAL 9 DAYS")})
+    antedated = {"created_at": F.expr("created_at - INTERVAL 9 DAYS")}
+    moving.table(POSTS).update(F.col("mid") == "stays", antedated)
     assert threads(moving, 1) == ["came", "left"]
 
 
@@ -138,14 +140,15 @@ def test_the_comments_of_some_posts_are_found_in_their_buckets(spark, moving, sm
     first = [make.stored_comment(name, "came") for name in ("kept", "moved", "sunk")]
     elsewhere = [make.stored_comment(f"c{n}", f"p{n}") for n in range(400)]
     moving.append_new(COMMENTS_L1, comments(spark, "mid", *first, *elsewhere))
-    for spec, parent, name in [(COMMENTS_L1, "mid", "moved"), (COMMENTS_L2, "first_comment_id", "sunk")]:
+    for (spec, parent), name in zip(COMMENT_LEVELS.values(), ("moved", "sunk")):
         moved = make.stored_comment(name, "left", crawled_at=LATER)
         moving.table(spec).append(comments(spark, parent, moved))
 
     assert threads(moving, 2) == ["kept"]
     found = moving.comments_under(frame(spark, "mid string", [("came",)]), 1)
     assert all("/bucket=" in path or "/_moves/" in path for path in found.inputFiles())
-    assert found.count() < 100 and rows_of(found.where("parent_id = 'came'"), "comment_id") == [("kept",)]
+    assert found.count() < 100
+    assert rows_of(found.where("parent_id = 'came'"), "comment_id") == [("kept",)]
 
 
 def test_a_stop_before_the_moves_are_noted_misleads_nobody(spark, moving, monkeypatch):

@@ -145,7 +145,7 @@ def test_a_stopped_update_goes_on_and_moves_no_row_twice(spark, database, stop_o
     changes = rows.selectExpr("uid AS old_uid", "week AS old_week", "week + 1 AS week")
 
     def update() -> int:
-        return database.update("ranks", changes, {"uid": "old_uid", "week": "old_week"}, {}, "moved")
+        return database.update("ranks", changes, {"uid": "old_uid", "week": "old_week"}, {}, "1")
 
     stop_once()
     with pytest.raises(ConnectionError):

@@ -48,9 +48,11 @@ def test_the_hits_are_exact_though_most_pairs_are_never_scored(spark, huge, monk
     def text(length: int) -> str:
         return "".join(draw.choices(letters, [1 / (n + 1) for n in range(len(letters))], k=length))
 
-    contents = [*[text(draw.randrange(40)) for _ in range(1000)], *["Ab ab"] * 500, None, text(9000)]
+    contents = [text(draw.randrange(40)) for _ in range(1000)]
+    contents += [*["Ab ab"] * 500, None, text(9000)]
     rows = [(draw.choice(["post", "comment"]), str(n), one) for n, one in enumerate(contents)]
-    phrases = [*[text(draw.randrange(2, 8)) for _ in range(60)], "aB", "AB", "aB", "ä云", "zz", "a", ""]
+    phrases = [text(draw.randrange(2, 8)) for _ in range(60)]
+    phrases += ["aB", "AB", "aB", "ä云", "zz", "a", ""]
 
     counts, candidates = [], searching.candidates
 

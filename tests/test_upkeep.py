@@ -68,8 +68,9 @@ def test_a_store_is_erased_in_place_and_a_known_file_brings_nobody_back(
     make_dataset, open_store, tmp_path
 ):
     filed = [["5", "", "minor"], ["1", "", "adult"]]
+    records = make.file_records("users_info-20220401.csv", ",", make.PROFILE_HEADER, filed)
     data = make_dataset(
-        export_records=make.file_records("users_info-20220401.csv", ",", make.PROFILE_HEADER, filed),
+        export_records=records,
         stored_posts=[make.stored_post("theirs", 5), make.stored_post("other", 1)],
         stored_comments=[
             make.stored_comment("under", "theirs"),
@@ -90,7 +91,7 @@ def test_a_store_is_erased_in_place_and_a_known_file_brings_nobody_back(
 
 def test_entries_of_an_earlier_log_are_reopened_too(make_dataset, open_store):
     data = make_dataset(
-        completion_log=[make.completion(uid, stage) for uid in (1, 2) for stage in ("post", "second")],
+        completion_log=[make.completion(uid, one) for uid in (1, 2) for one in ("post", "second")],
         feed_pages=[make.feed_page(1, [make.item("a")]), make.feed_page(2)],
     )
     store = open_store(data)
