@@ -135,3 +135,16 @@ class Grouping:
         numbers = np.empty(len(self._order), np.int32)
         numbers[self._order] = np.cumsum(self._is_first, dtype=np.int32) - 1
         return numbers
+
+
+@dataclass(frozen=True)
+class BitFilter:
+    """One bit for each value of a hash's first ``width`` bits. It lets the marked hashes pass."""
+
+    bits: np.ndarray
+    width: int
+
+    def passes(self, hashes: np.ndarray) -> np.ndarray:
+        """True for every marked hash, and for a few others."""
+        slots = (hashes >> np.uint64(64 - self.width)).view(np.int64)
+        return (self.bits[slots >> 3] >> (slots & 7).astype(np.uint8) & 1).view(bool)

@@ -17,7 +17,7 @@ its context, and that of its *suffix*, which lacks the first token. There are ne
 tokens, so they travel and are stored in the packed arrays of ``shards``.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial, reduce
 
@@ -25,12 +25,12 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 from feedmill.llm import shards
 from feedmill.llm import words as lexer
-from feedmill.llm.shards import CELL, Grouping, Sharding
+from feedmill.llm.shards import CELL, BitFilter, Grouping, Sharding
 from feedmill.llm.tables import releasing_shuffles, staged
 from feedmill.llm.tasks import (
     as_bytes,
@@ -47,6 +47,9 @@ from feedmill.sources.scratch import Workspace
 BLOCK_BYTES = 8 << 20
 SHARD_KEYS = 1 << 20
 
+# Requests are twice the size of their texts, so blocks ask in waves that each free their shuffle.
+WAVES = 3
+
 # A filter of contexts has at most 2 ** this many bits. A full one costs time, but loses nothing.
 FILTER_BITS = 27
 
@@ -63,7 +66,7 @@ _WEIGHT_BY_NUMBER = np.array([0, *WEIGHTS])
 
 @dataclass(frozen=True)
 class SuffixTree:
-    """A table of ``nodes``, with one packed row of ``size`` keys per ``shard``, ``depth`` and ``part``.
+    """Its ``nodes`` have one packed row of ``size`` keys per ``shard``, ``depth`` and ``part``.
 
     The part *contexts* has the retained contexts with their count, their repeats and the number of
     their weight. The part *counts* has the count of each token alone and after each of these.
@@ -78,7 +81,7 @@ class SuffixTree:
 
     @property
     def contexts(self) -> DataFrame:
-        """One row per retained context: its ``key``, ``depth``, how often it was ``seen``, ``weight``."""
+        """Each retained context's ``key``, ``depth``, times ``seen`` and ``weight``."""
 
         def listed(depth: int, data: bytes) -> list:
             keys, seen, _, weights = shards.unpacked_by_key(data)
@@ -121,7 +124,8 @@ def fit(
     """
     spark, min_count = docs.sparkSession, max(min_count, 2)
     size = docs.agg(F.sum(F.zeroifnull(F.octet_length("text")) + 16)).first()[0] or 0
-    sharding = Sharding(max(size // 8 // SHARD_KEYS, spark.sparkContext.defaultParallelism).bit_length())
+    wanted = max(size // 8 // SHARD_KEYS, spark.sparkContext.defaultParallelism)
+    sharding = Sharding(wanted.bit_length())
 
     with releasing_shuffles(spark), Workspace(spark) as levels:
         counts = _cells_of_texts(docs, partial(_counted_tokens, sharding))
@@ -131,11 +135,12 @@ def fit(
         nodes = [runs.drop("total").withColumn("depth", F.lit(0))]
 
         for depth in range(1, max_depth + 1):
-            candidates = spark.sparkContext.broadcast(_Filter.of(runs, min_count))
+            candidates = spark.sparkContext.broadcast(_filter_of(runs, min_count))
             if not candidates.value.bits.any():
                 break
             level = _Level(depth, min_count, min_divergence, root, sharding)
             grown = _grown(docs, runs, level, candidates, levels)
+            candidates.destroy()
             runs = grown.where("part = 'runs'")
             nodes.append(grown.where("part != 'runs'").withColumn("depth", F.lit(depth)))
         nodes = staged(reduce(DataFrame.union, nodes).where("size > 0"), "suffix-tree")
@@ -158,29 +163,30 @@ def scored(docs: DataFrame, tree: SuffixTree) -> DataFrame:
     blocks = rows_from_texts(texts, _encoded, _BLOCK, slice_bytes=BLOCK_BYTES)
     blocks = staged(blocks.withColumn("block", F.monotonically_increasing_id()), "token-blocks")
     root = _Root(tree.train_tokens, tree.vocabulary, tree.pseudo_count)
-    retained = _Filter.of(tree.nodes.where("part = 'contexts'"), 0)
+    retained = _filter_of(tree.nodes.where("part = 'contexts'"), 0)
     scorer = _Scorer(retained, tree.depth, root, Sharding(tree.shard_bits))
     scorer = docs.sparkSession.sparkContext.broadcast(scorer)
 
     # Where far more is scored than was learned from, several tasks serve each shard.
     tokens = blocks.agg(F.sum("tokens")).first()[0] or 0
     lanes = F.lit((tokens >> tree.shard_bits) // (2 * SHARD_KEYS) + 1)
-    requests = rows_from_each(blocks.select("block", "data"), lambda *row: scorer.value.ask(*row), CELL)
-    answers = rows_from_cogroups(
-        requests.withColumn("lane", lane_of(["block"], lanes)).groupBy("shard", "lane"),
-        tree.nodes.withColumn("lane", every_lane(lanes)).groupBy("shard", "lane"),
-        _looked_up,
-        CELL,
-    )
-    return rows_from_cogroups(
-        blocks.groupBy("block"),
-        staged(answers, "tree-answers").groupBy("block"),
-        lambda *both: scorer.value.score(*both),
-        _SCORES,
-    )
-
-
-def _cells_of_texts(docs: DataFrame, count):
+    served = tree.nodes.withColumn("lane", every_lane(lanes)).groupBy("shard", "lane")
+
+    def answered(wave: int) -> DataFrame:
+        own = blocks.where(F.pmod(F.hash("block"), F.lit(WAVES)) == wave).select("block", "data")
+        requests = rows_from_each(own, lambda *row: scorer.value.ask(*row), CELL)
+        requests = requests.withColumn("lane", lane_of(["block"], lanes)).groupBy("shard", "lane")
+        return staged(rows_from_cogroups(requests, served, _looked_up, CELL), "tree-answers")
+
+    answers = reduce(DataFrame.union, map(answered, range(WAVES)))
+    return _by_block(blocks, answers, lambda *both: scorer.value.score(*both), _SCORES)
+
+
+def _by_block(rows: DataFrame, answers: DataFrame, compute: Callable, schema: str) -> DataFrame:
+    return rows_from_cogroups(rows.groupBy("block"), answers.groupBy("block"), compute, schema)
+
+
+def _cells_of_texts(docs: DataFrame, count: Callable) -> GroupedData:
     return rows_from_texts(docs.select("text"), count, CELL, BLOCK_BYTES).groupBy("shard")
 
 
@@ -189,13 +195,9 @@ def _grown(
 ) -> DataFrame:
     """A level's *contexts* and *counts*, and all its repeated *runs* with their probabilities.
 
-    Runs are dealt out by their own keys, so a context with very many is spread over all shards. Each
-    shard of runs then acts as a block, and asks the shards of the shorter runs for what it needs.
+    Runs are dealt out by their own keys, so a context with very many is spread over all shards.
+    Each shard of runs then acts as a block, and asks those of the shorter runs for what it needs.
     """
-
-    def by_block(rows: DataFrame, answers: DataFrame, compute, schema: str) -> DataFrame:
-        return rows_from_cogroups(rows.groupBy("block"), answers.groupBy("block"), compute, schema)
-
     held = "block bigint, data binary"
     with Workspace(docs.sparkSession) as steps:
         counts = _cells_of_texts(docs, lambda texts: level.count(texts, candidates.value))
@@ -203,45 +205,35 @@ def _grown(
 
         requests = rows_from_each(runs, level.ask, CELL).groupBy("shard")
         answers = rows_from_cogroups(requests, shorter.groupBy("shard"), level.tell, CELL)
-        runs = steps.staged(by_block(runs, answers, level.inherit, held))
+        runs = steps.staged(_by_block(runs, answers, level.inherit, held))
 
         evidence = rows_from_each(runs, level.weigh, CELL).groupBy("shard")
         verdicts = results.staged(rows_from_groups(evidence, level.judge, f"{CELL}, size bigint"))
-        refined = results.staged(by_block(runs, verdicts.where("block >= 0"), level.refine, _NODES))
-    return refined.union(verdicts.where("block < 0").selectExpr("shard", "'contexts'", "size", "data"))
+        weights, retained = verdicts.where("block >= 0"), verdicts.where("block < 0")
+        refined = results.staged(_by_block(runs, weights, level.refine, _NODES))
+    return refined.union(retained.selectExpr("shard", "'contexts'", "size", "data"))
 
 
-@dataclass(frozen=True)
-class _Filter:
-    """One bit per range of hashes. It lets some keys of the tree pass, and a few others."""
+def _filter_of(nodes: DataFrame, min_count: int) -> BitFilter:
+    """A filter of those keys of packed nodes that have such a count."""
+    count = nodes.agg(F.sum("size")).first()[0] or 0
+    width = min(count.bit_length() + 5, FILTER_BITS)
 
-    bits: np.ndarray
-    shift: int
+    def marked(data: bytes) -> list:
+        keys, counts, *_ = shards.unpacked_by_key(data)
+        slots = (keys[counts >= min_count] >> np.uint64(64 - width)).view(np.int64)
+        if not len(slots):
+            return [[], []]
+        flags = np.zeros(slots[-1] - (slots[0] & ~7) + 1, bool)
+        flags[slots - (slots[0] & ~7)] = True
+        return [slots[:1] >> 3, [np.packbits(flags, bitorder="little").tobytes()]]
 
-    @classmethod
-    def of(cls, nodes: DataFrame, min_count: int) -> "_Filter":
-        count = nodes.agg(F.sum("size")).first()[0] or 0
-        width = min(count.bit_length() + 5, FILTER_BITS)
-
-        def marked(data: bytes) -> list:
-            keys, counts, *_ = shards.unpacked_by_key(data)
-            slots = (keys[counts >= min_count] >> np.uint64(64 - width)).view(np.int64)
-            if not len(slots):
-                return [[], []]
-            flags = np.zeros(slots[-1] - (slots[0] & ~7) + 1, bool)
-            flags[slots - (slots[0] & ~7)] = True
-            return [slots[:1] >> 3, [np.packbits(flags, bitorder="little").tobytes()]]
-
-        # A shard covers a range of its own, so the pieces of one level add up to the filter's size.
-        pieces = rows_from_each(nodes.select("data"), marked, "first bigint, bits binary").toArrow()
-        bits = np.zeros(1 << width - 3, np.uint8)
-        for first, piece in zip(pieces["first"].to_pylist(), as_bytes(pieces["bits"])):
-            bits[first : first + len(piece)] |= np.frombuffer(piece, np.uint8)
-        return cls(bits, 64 - width)
-
-    def passes(self, hashes: np.ndarray) -> np.ndarray:
-        slots = (hashes >> np.uint64(self.shift)).view(np.int64)
-        return (self.bits[slots >> 3] >> (slots & 7).astype(np.uint8) & 1).view(bool)
+    # A shard covers a range of its own, so the pieces of one level add up to the filter's size.
+    pieces = rows_from_each(nodes.select("data"), marked, "first bigint, bits binary").toArrow()
+    bits = np.zeros(1 << width - 3, np.uint8)
+    for first, piece in zip(pieces["first"].to_pylist(), as_bytes(pieces["bits"])):
+        bits[first : first + len(piece)] |= np.frombuffer(piece, np.uint8)
+    return BitFilter(bits, width)
 
 
 @dataclass(frozen=True)
@@ -291,7 +283,7 @@ class _Level:
     root: _Root
     sharding: Sharding
 
-    def count(self, texts: list[bytes], candidates: _Filter) -> list:
+    def count(self, texts: list[bytes], candidates: BitFilter) -> list:
         """Count a block's runs. Their suffixes need not travel, since key and context tell them."""
 
         def occurrences(part: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
@@ -338,13 +330,14 @@ class _Level:
         of_context, of_suffix = np.split(_shorter_runs(keys, contexts).numbers(), 2)
         seen, repeats, *told = shards.answered(answers)
         probability = told[0].view(float) if told else self.root.probabilities(seen)
-        columns = keys, contexts, counts, seen[of_context], repeats[of_context], probability[of_suffix]
-        at = np.flatnonzero(seen[of_context] >= self.min_count)
+        seen, repeats = seen[of_context], repeats[of_context]
+        columns = keys, contexts, counts, seen, repeats, probability[of_suffix]
+        at = np.flatnonzero(seen >= self.min_count)
         data = shards.packed_by_key(*[column[at] for column in columns])
         return [block["block"], [data]] if len(at) else [[], []]
 
     def weigh(self, block: int, data: bytes) -> list:
-        """Under each weight, sum the log ratio to the parent, leaving each occurrence out in turn."""
+        """For each weight, sum the log ratio to the parent, each occurrence left out in turn."""
         _, contexts, counts, seen, repeats, inherited = shards.unpacked_by_key(data)
         gain = ((counts - 2) / inherited.view(float) - (repeats - 1)) / (seen - 1)
         with np.errstate(divide="ignore"):
@@ -369,7 +362,8 @@ class _Level:
         )
         passes = divergences.max(axis=0) >= self.min_divergence
         weights = (len(WEIGHTS) - divergences[::-1].argmax(axis=0)) * passes
-        kept = shards.packed_by_key(*[one[passes] for one in (contexts.keys, seen, repeats, weights)])
+        described = contexts.keys, seen, repeats, weights
+        kept = shards.packed_by_key(*[column[passes] for column in described])
         own, blocks, data = shards.answers(evidence, weights[contexts.numbers()])
         return [[*own, own[0]], [*blocks, -1], [*data, kept], [*[0] * len(own), passes.sum()]]
 
@@ -380,7 +374,8 @@ class _Level:
         weights = weights[Grouping(contexts.view(np.uint64)).numbers()]
         probability = _refined(inherited.view(float), counts, seen, repeats, weights)
         at = np.flatnonzero(weights)
-        parts = shards.packed_by_key(keys[at], counts[at]), shards.packed_by_key(keys, counts, probability)
+        retained = shards.packed_by_key(keys[at], counts[at])
+        parts = [retained, shards.packed_by_key(keys, counts, probability)]
         return [block["block"].to_pylist() * 2, [b"counts", b"runs"], [len(at), len(keys)], parts]
 
 
@@ -435,7 +430,7 @@ def _encoded(texts: list[bytes], doc_ids: pa.Array) -> list:
 class _Scorer:
     """The two passes over an ``_encoded`` block."""
 
-    retained: _Filter
+    retained: BitFilter
     depth: int
     root: _Root
     sharding: Sharding
