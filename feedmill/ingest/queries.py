@@ -159,7 +159,8 @@ def concurrent_ingest(spark: SparkSession, data_dir: str, loaders: int = 4) -> D
 
     def load(number: int) -> tuple[DataFrame, DataFrame]:
         share = data["comment_pages"].where(F.pmod("capture_id", F.lit(loaders)) == number)
-        offered, added = load_pages(Store(spark, root), share)
+        # Ids that earlier runs left at any other depth are not set up, but are not new either.
+        offered, added = load_pages(Store(spark, root, earlier=data), share)
         return offered, added.withColumn("loader", F.lit(number))
 
     results = side_by_side(spark, *[partial(load, number) for number in range(loaders)])

@@ -17,7 +17,9 @@ COMMENTS = [str(number) for number in range(30, 330)]
 NAMES = ["ann", "Ann", "b o", "阿云", "云🎈", "o'x&y", ""]
 COUNTS = [0, 7, 12, -1, None, "12", "1.13万", "3千", "2亿", "20.1", "10万+", "1千万", "", " 5", "nan"]
 NUMBERS = [None, -1, 0, 0, 1, 3, 9, 10, 11, 250, 70000]
-TOPICS = [None, "", "#a#", "#a#,#b#", "#b#,#a#,#a#", "#a,b#,#A#,#b#", "##,#云#,#a#,#🎈#", "#a#,#b"]
+TOPICS = [
+    None, "", "#a#", "#a#,#b#", "#b#,#a#,#a#", "#a,b#,#A#,#b#,#@Ann#", "##,#云#,#a#,#🎈#", "#a#,#b",
+]
 TEXTS = [
     None, "", " ", "Buy it NOW please", "buy  it now\tplease\r\n", "@ann @ann hi @Ann@阿云 @b", '"',
     'say "hi", \\ or\tnot', "two\nlines ", "lone\rreturn", "#start",
