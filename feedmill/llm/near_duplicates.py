@@ -8,7 +8,8 @@
    and the full sets confirm them. It returns one root per member, never pairs.
 4. Where a neighbourhood needed several blocks, the *strays* that did not reach the leader may still
    be linked across blocks. Those that provably have too much text of their own are left out, and
-   the others meet every block in bounded tiles. So no bucket is capped and no candidate is lost.
+   the others meet every block if they fit into one. More of them are the mark of a template, and
+   are left to ``templates``. So no bucket is capped and no candidate is lost.
 """
 
 import hashlib
@@ -23,7 +24,8 @@ from feedmill.graph.components import components
 from feedmill.llm import hyperminhash as sketching
 from feedmill.llm.tables import identified, joined_by_document, staged, staged_and_counted, variant
 from feedmill.llm.tasks import as_bytes, as_lists, rows_from_groups, with_text_columns
-from feedmill.operators.lookup import every_lane, lane_of
+from feedmill.llm.templates import roots_in_crowds
+from feedmill.operators.lookup import lane_of
 from feedmill.operators.sieve import sieved
 
 # A block holds about this many sets, or fewer if they have more shingles than this together.
@@ -87,11 +89,15 @@ def duplicate_groups(
 
 
 def deduplicated(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
-    """The rows that ``duplicate_groups`` keeps, with all their columns; repeated ones once."""
+    """The rows that ``duplicate_groups`` keeps, with all their columns, whatever these are named.
+
+    Of rows with the same id and text one stays: the first by its other columns, written as text.
+    """
     kept = duplicate_groups(docs, shingle_words, percent).where("kept").select("doc_id", "variant")
     rows = docs.select(F.struct("*").alias("row"), "doc_id", variant())
     rows = joined_by_document(rows, staged(kept.distinct(), "kept-documents"), "left_semi")
-    turn = F.row_number().over(Window.partitionBy("doc_id", "variant").orderBy(F.lit(0)))
+    others = F.col("row").dropFields("text").cast("string")
+    turn = F.row_number().over(Window.partitionBy("doc_id", "variant").orderBy(others))
     return rows.withColumn("turn", turn).where("turn = 1").select("row.*")
 
 
@@ -141,9 +147,7 @@ def _roots(neighbours: DataFrame, sets: DataFrame, matcher: "_Matcher") -> DataF
         unsettled = _able_to_link(followers, matcher.percent)
         unsettled, strays = staged_and_counted(unsettled, "unsettled", where="is_stray")
         if strays:
-            tiles = _tiles(unsettled, sets).groupBy("leader", "row", "column")
-            across = rows_from_groups(tiles, matcher.search_tile, "node bigint, root bigint")
-            roots = roots.union(across)
+            roots = roots.union(_across_blocks(unsettled, sets, matcher))
     return roots.where("root IS NOT NULL")
 
 
@@ -167,19 +171,27 @@ def _able_to_link(searched: DataFrame, percent: int) -> DataFrame:
     return able.selectExpr("leader", "node", "n_shingles", "NOT root <=> leader AS is_stray")
 
 
-def _tiles(unsettled: DataFrame, sets: DataFrame) -> DataFrame:
-    """A grid in which each block of strays, a ``row``, meets each block of members."""
+def _across_blocks(unsettled: DataFrame, sets: DataFrame, matcher: "_Matcher") -> DataFrame:
+    """The roots that strays have by their links into other blocks."""
     grids = unsettled.groupBy("leader").agg(
-        _blocks(F.when(F.col("is_stray"), F.col("n_shingles"))).alias("rows"),
-        _blocks(F.col("n_shingles")).alias("columns"),
-    )
-    members = unsettled.join(staged(grids.where("rows > 0"), "grids"), "leader").join(sets, "node")
-    rows, columns = F.col("rows"), F.col("columns")
-    across = members.where("is_stray").withColumn("row", lane_of(["node"], rows))
-    down = members.withColumn("column", lane_of(["node"], columns))
-    return across.withColumn("column", every_lane(columns)).unionByName(
-        down.withColumn("row", every_lane(rows))
+        _blocks(F.when(F.col("is_stray"), F.col("n_shingles"))).alias("stray_blocks"),
+        _blocks(F.col("n_shingles")).alias("blocks"),
     )
+    grids, templated = staged_and_counted(grids, "grids", where="stray_blocks > 1")
+    members = unsettled.join(grids.where("stray_blocks = 1"), "leader").join(sets, "node")
+    own_block = F.array(lane_of(["node"], F.col("blocks")))
+    blocks = F.when(F.col("is_stray"), F.expr("sequence(0, blocks - 1)")).otherwise(own_block)
+    tiles = members.withColumn("block", F.explode(blocks)).groupBy("leader", "block")
+    roots = rows_from_groups(tiles, matcher.search_tile, "node bigint, root bigint")
+    if not templated:
+        return roots
+
+    # A template makes many neighbourhoods of much the same members, which are searched as one.
+    members = unsettled.join(grids.where("stray_blocks > 1"), "leader")
+    crowds = _merged(members.selectExpr("node", "leader AS root")).toDF("node", "crowd")
+    members = members.groupBy("node", "n_shingles").agg(F.bool_or("is_stray").alias("is_stray"))
+    members = staged(members.join(crowds, "node").join(sets.drop("sketch"), "node"), "crowds")
+    return roots.union(roots_in_crowds(members, matcher.percent))
 
 
 def _blocks(sizes: Column) -> Column:

@@ -7,9 +7,16 @@ import numpy as np
 import pytest
 
 from feedmill.llm import hyperminhash as sketching
-from feedmill.llm import near_duplicates
+from feedmill.llm import near_duplicates, templates
 from feedmill.llm.near_duplicates import deduplicated, duplicate_groups
-from tests.llm.corpus import DOCS, ODD_TEXTS, documents, prose, with_clashing_columns
+from tests.llm.corpus import (
+    DOCS,
+    ODD_TEXTS,
+    colliding_texts,
+    documents,
+    prose,
+    with_clashing_columns,
+)
 from tests.support import frame, rows_of
 
 
@@ -61,6 +68,31 @@ def test_no_link_is_lost_between_the_blocks_of_a_large_group(spark, huge, monkey
     assert groups_of(documents(spark, texts), 4) == by_brute_force(texts, 4)
 
 
+def test_templated_pages_are_linked_exactly_without_meeting_all_others(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "BLOCK_SETS", 40)
+    monkeypatch.setattr(templates, "TILE_SETS", 16)
+    draw, stock = random.Random(2), [prose(n, 38 + n % 5, 10**6) for n in range(1, 90)]
+    texts = [" ".join(sum(draw.sample(stock, 3), prose(0, 300, 10**6))) for _ in range(600)]
+    pairs, searched = [], templates._searched
+
+    def counting(rows, percent):
+        pairs.append(rows.groupBy("crowd").count().selectExpr("sum(count * count)").first()[0])
+        return searched(rows, percent)
+
+    monkeypatch.setattr(templates, "_searched", counting)
+    expected = by_brute_force(texts, 4)
+    assert 50 < sum(kept for *_, kept in expected) < 550
+    assert groups_of(documents(spark, texts), 4) == expected
+    assert pairs[0] < len(texts) ** 2 / 10
+
+
+def test_texts_without_ids_are_not_mixed_up_and_ties_are_defined(spark):
+    one, other = colliding_texts(spark)
+    rows = [(None, one, "b"), (None, one, "a"), (None, one, "c"), (None, other, "d")]
+    kept = deduplicated(frame(spark, f"{DOCS}, source string", rows).repartition(3))
+    assert rows_of(kept, "source", "text") == [("a", one), ("d", other)]
+
+
 def test_pairs_exactly_at_the_threshold_are_linked(spark):
     texts = []
     for n in range(1, 200):
