@@ -9,15 +9,19 @@ from pyspark.sql import functions as F
 # Common given names that are not also ordinary words, by script and gender.
 GIVEN_NAMES = {
     ("latin", "female"): """
-        Alice Amanda Amelia Angela Anna Barbara Brigitte Carmen Charlotte Claudia Deborah Elena
-        Elizabeth Emily Emma Fatima Hannah Helen Isabel Jane Jennifer Jessica Julia Karen Laura
-        Linda Lisa Margaret Maria Marie Mary Michelle Monika Nancy Olivia Patricia Priya Rebecca
-        Sandra Sarah Sofia Sophie Susan Ursula""".split(),
+        Abigail Aisha Alice Amanda Amelia Amy Andrea Angela Anna Ashley Barbara Brenda Brigitte
+        Carmen Caroline Catherine Charlotte Chloe Christine Claudia Cynthia Deborah Diana Dorothy
+        Elena Elizabeth Emily Emma Fatima Giulia Hannah Helen Ingrid Isabel Jane Janet Jennifer
+        Jessica Julia Karen Katherine Kimberly Laura Lauren Linda Lisa Lucy Margaret Maria Marie
+        Mary Megan Melissa Michelle Monika Nancy Natalie Nicole Olivia Pamela Patricia Priya Rachel
+        Rebecca Samantha Sandra Sarah Sharon Sofia Sophie Stephanie Susan Teresa Ursula""".split(),
     ("latin", "male"): """
-        Ahmed Alejandro Alexander Andrew Anthony Antonio Benjamin Brian Carlos Charles Christopher
-        Daniel David Edward François George Hans Henry Jacques James Javier John José Joseph Juan
-        Jürgen Kevin Klaus Luis Matthew Michael Miguel Mohammed Paul Pedro Peter Pierre Richard
-        Robert Stefan Steven Thomas William Wolfgang""".split(),
+        Aaron Adam Ahmed Alejandro Alexander Andrew Anthony Antonio Arthur Benjamin Brandon Brian
+        Carlos Charles Christopher Daniel David Donald Edward Eric Ethan François Gary George
+        Giovanni Gregory Hans Henry Hiroshi Jacob Jacques James Jason Javier Jeffrey John Jonathan
+        José Joseph Joshua Juan Jürgen Justin Kenneth Kevin Klaus Luis Marco Matthew Michael Miguel
+        Mohammed Nathan Nicholas Oliver Omar Patrick Paul Pedro Peter Pierre Rahul Richard Robert
+        Ronald Ryan Samuel Stefan Stephen Steven Thomas Timothy William Wolfgang""".split(),
     ("cyrillic", "female"): """
         Анастасия Анна Дарья Екатерина Елена Ирина Мария Наталья Ольга Светлана Татьяна
         Юлия""".split(),
@@ -26,8 +30,7 @@ GIVEN_NAMES = {
         Сергей""".split(),
 }
 
-# Titles that stand before a name, and Chinese ones that follow it.
-TITLES = "Mr Mrs Ms Miss Dr Prof Herr Frau Mme Mlle Monsieur Madame Sr Sra Señor Señora".split()
+# Chinese titles, which follow a name.
 HAN_TITLES = "先生 女士 小姐 教授".split()
 
 # Characters that are common in Chinese family names, women's names and men's names.
@@ -36,8 +39,7 @@ HAN_FEMALE = "芳娜敏静丽艳娟霞秀玲婷雪梅慧莉燕萍红兰倩"
 HAN_MALE = "伟强磊军勇杰涛超刚辉鹏飞斌浩峰龙波凯俊健"
 
 # Chinese is written without spaces, so only these scripts continue a word.
-_WORD = r"0-9A-Za-zÀ-ԯ"
-_NAME = r"\p{Lu}(?:'\p{Lu})?\p{Ll}{1,30}+(?:-?\p{Lu}\p{Ll}{1,30}+){0,2}"
+WORD = r"0-9A-Za-zÀ-ԯ"
 _OCTET = r"(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)"
 _HEX = "[0-9A-Fa-f]"
 _HEX_GROUP = f"(?::{_HEX}{{1,4}})"
@@ -116,30 +118,39 @@ def _as_phone(real: Column, scrambled: Column) -> Column:
     return F.concat(F.substring(real, 1, 1), F.substr(scrambled, F.lit(2)))
 
 
+# No value has a greatest length. The search stays linear all the same, because a run that is
+# scanned in vain never holds another place where the same kind could begin.
 _SPELLED = (
     Kind(
         "secret",
         lead=r"(?i:password|passwd|pwd|secret|token|(?:api|access|secret)[_-]?key)"
         r"""["']? ?[=:] ?["']?""",
-        value=r"""(?=[^\s"']{0,512}\d|(?<=["'=]))[!#-&(-+\--:<-~]{5,4096}[0-9A-Za-z=!]""",
+        # After a bare colon, only a digit or a great length tells a secret from a word.
+        value=r"""(?=(?<=["'=])|[^\s"'\d]{0,64}+[^\s"'])[!#-&(-+\--:<-~]{5,}[0-9A-Za-z=!]""",
         exact_case=True,
     ),
     Kind("secret", lead="AKIA|ASIA", value="[0-9A-Z]{16}", exact_case=True),
-    Kind("secret", lead="gh[pousr]_|sk-|xox[abp]-", value=r"[\w-]{19,255}\w", exact_case=True),
-    Kind("secret", lead="eyJ", value=r"(?:[\w-]{8,2048}+\.){2}[\w-]{0,1024}\w", exact_case=True),
+    Kind("secret", lead="gh[pousr]_|sk-|xox[abp]-", value=r"[\w-]{19,}\w", exact_case=True),
     Kind(
         "secret",
-        lead=r"-----BEGIN [A-Z ]{0,16}PRIVATE KEY-----\s{1,8}",
-        value=r"[0-9A-Za-z+/\s]{31,8192}[0-9A-Za-z+/]",
-        tail=r"=*+\s++-----END",
+        lead="eyJ",
+        value=r"(?:(?![_-]eyJ)[\w-]){8,}+\.[\w-]{8,}+\.[\w-]*\w",
+        exact_case=True,
+    ),
+    Kind(
+        "secret",
+        lead=r"-----BEGIN [A-Z ]*?PRIVATE KEY-----\s++(?:(?:Proc-Type|DEK-Info): [\w,-]++\s++)*+",
+        value=r"[0-9A-Za-z+/\s]{31,}[0-9A-Za-z+/]",
+        tail=r"[=\s]++-----END",
         separators=" \t\r\n",
         exact_case=True,
     ),
     Kind(
         "email",
-        value=rf"[{_WORD}._%+-]{{1,64}}+@[{_WORD}.-]{{0,250}}?",
-        tail=rf"(?:(?<=[@.])(?:example|gmail|hotmail|outlook|yahoo)|(?<=[{_WORD}]))"
-        rf"\.[A-Za-z]{{2,24}}(?![.-][{_WORD}])",
+        lead="(?<![._%+-])",
+        value=rf"[{WORD}._%+-]++@[{WORD}.-]*?",
+        tail=rf"(?:(?<=[@.])(?:example|gmail|hotmail|outlook|yahoo)|(?<=[{WORD}]))"
+        rf"\.[A-Za-z]{{2,}}+(?![.-][{WORD}])",
     ),
     Kind(
         "iban",
@@ -177,30 +188,15 @@ _NUMERIC = (
 
 GIVEN = Kind("given_name", "|".join(name for names in GIVEN_NAMES.values() for name in names))
 
-# In the order in which they are tried. A Russian family name shows its gender in its ending.
-KINDS = (
-    *_SPELLED,
-    *_NUMERIC,
-    GIVEN,
-    Kind("han_name", _HAN_NAME),
-    Kind("family_name", r"\p{Lu}.+?", tail="(?:ов|ев|ин)а?|ский|ская|"),
-)
+# Any other word of a name. A Russian family name shows its gender in its ending.
+FAMILY = Kind("family_name", r"\p{Lu}.+?", tail="(?:ов|ев|ин)а?|ский|ская|")
 
+# In the order in which they are tried.
+KINDS = (*_SPELLED, *_NUMERIC, GIVEN, Kind("han_name", _HAN_NAME), FAMILY)
 
-def mention_pattern(text: Column) -> Column:
-    """The pattern of all mentions in a text.
 
-    A person is recognised by a title or a known given name. The words of their name are then
-    mentions wherever that text has them, also alone.
-    """
-    titled = rf"(?:(?:{'|'.join(TITLES)})\.? ){{1,3}}+"
-    person = (
-        rf"(?=\p{{Lu}}\p{{Ll}}{{1,12}}+\.? \p{{Lu}})(?<![{_WORD}])"
-        rf"(?:{titled}|(?=(?:{GIVEN.value}) {_NAME}))"
-        rf"((?:(?:{GIVEN.value}) ){{2}}{_NAME}|{_NAME}(?: {_NAME})?)"
-    )
-    full_names = F.regexp_extract_all(text, F.lit(person), 1)
-    names = F.array_distinct(F.flatten(F.transform(full_names, lambda name: F.split(name, " "))))
+def mention_pattern(text: Column, names: Column) -> Column:
+    """The pattern of all mentions in a text, of which the words ``names`` name people."""
     has_han_title = F.greatest(*(F.contains(text, F.lit(title)) for title in HAN_TITLES))
     han = F.regexp_extract_all(text, F.lit(_HAN_NAME + _BEFORE_HAN_TITLE), 0)
     han = F.sort_array(F.filter(F.array_distinct(han), lambda name: F.length(name) > 1), asc=False)
@@ -212,7 +208,7 @@ def mention_pattern(text: Column) -> Column:
     spaced = F.concat_ws("|", F.lit(f"{either(_SPELLED)}|{numeric}"), F.sort_array(names, False))
     return F.concat_ws(
         "|",
-        F.concat(F.lit(f"(?<![{_WORD}])(?:"), spaced, F.lit(f")(?![{_WORD}])")),
+        F.concat(F.lit(f"(?<![{WORD}])(?:"), spaced, F.lit(f")(?![{WORD}])")),
         F.when(has_han_title, F.concat_ws("|", F.lit(_HAN_NAME + _BEFORE_HAN_TITLE), han)),
     )
 

@@ -8,8 +8,8 @@ entities apart, and keeps a surrogate from being a value that the corpus really
 import hashlib
 import hmac
 import itertools
-import re
 import string
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -18,7 +18,9 @@ from pyspark.sql import functions as F
 from feedmill.functions.binding import bind, with_computed
 from feedmill.llm import entities
 from feedmill.llm.entities import KINDS
+from feedmill.llm.people import find_people
 from feedmill.llm.tables import staged, staged_and_counted
+from feedmill.operators.lookup import lookup
 from feedmill.operators.sieve import may_be_among, sieved
 
 # A character is replaced by one from the first of these alphabets that has it, in the same case.
@@ -44,6 +46,16 @@ OTHER_LETTERS = {
     r"\p{L}": ALPHABETS[2],
 }
 
+# By script: the consonants and vowels that take turns in a made-up name, and its endings by kind.
+NAME_LETTERS = {"Latin": ("bdfgklmnprstv", "aeiou"), "Cyrillic": ("бвгдзклмнпрст", "аеиоу")}
+NAME_ENDINGS = {
+    ("Latin", "female_name"): "a ia ina ella ette".split(),
+    ("Latin", "male_name"): "o us an ert ald".split(),
+    ("Latin", "family_name"): "er ey ing ard ett".split(),
+    ("Cyrillic", "female_name"): "а ия ина".split(),
+    ("Cyrillic", "male_name"): "ан им ий".split(),
+}
+
 # After this many collisions a format is taken to be nearly used up, and gains a character.
 TRIES_PER_LENGTH = 6
 
@@ -53,27 +65,32 @@ def session_key(spark: SparkSession) -> str | None:
     return spark.conf.get("spark.feedmill.surrogates.secret", None)
 
 
-def with_surrogates(docs: DataFrame, key: str | None = None) -> DataFrame:
+def with_surrogates(
+    docs: DataFrame, key: str | None = None, given_names: DataFrame | None = None
+) -> DataFrame:
     """Replace the personal data in ``text``, and add the number of mentions as ``n_replaced``.
 
     Covered are e-mail, IP and MAC addresses, phone, card, bank and social security numbers, secrets
     and names. Surrogates keep the punctuation, case, script and check digits of what they replace.
-    Known given names are exchanged within their gender and script.
+    People are found as ``people`` describes. Listed given names are exchanged within their gender
+    and script. Other names are made up, in the gender that titles or ``given_names`` mostly show.
 
     The same ``key`` gives the same surrogates in another corpus, but for collisions. It shows in
     query plans only as a digest, which must be guarded like the key. Without a key one is derived
-    from all entities of the corpus. ``docs`` is read twice, and must give the same rows each time.
+    from all entities of the corpus. ``docs`` is read several times, and must not change between.
 
-    All rows and other columns are kept. Texts of any length are searched whole; null, empty and
-    clean ones stay as they are, and repeated rows get equal texts. Of two entities that draw the
-    same surrogate, the first in sort order keeps it. No rows give no rows.
+    All rows are kept, and all columns but one named ``n_replaced``. Texts and values may be of any
+    length; null, empty and clean texts stay as they are, and repeated rows get equal texts. Of two
+    entities that draw the same surrogate, the first in sort order keeps it. No rows give no rows.
     """
-    return _replaced(docs.drop("n_replaced"), key).select("row.*", "n_replaced")
+    return _replaced(docs.drop("n_replaced"), key, given_names).select("row.*", "n_replaced")
 
 
-def pseudonymised(docs: DataFrame, key: str | None = None) -> DataFrame:
+def pseudonymised(
+    docs: DataFrame, key: str | None = None, given_names: DataFrame | None = None
+) -> DataFrame:
     """Like ``with_surrogates``, with exactly the columns of ``docs``."""
-    return _replaced(docs, key).select("row.*")
+    return _replaced(docs, key, given_names).select("row.*")
 
 
 def assign(found: DataFrame, key: str | None = None) -> DataFrame:
@@ -101,11 +118,11 @@ def assign(found: DataFrame, key: str | None = None) -> DataFrame:
         pending = claims.where("NOT won").select("kind", "entity")
 
 
-def _replaced(docs: DataFrame, key: str | None) -> DataFrame:
+def _replaced(docs: DataFrame, key: str | None, given_names: DataFrame | None) -> DataFrame:
     """Only the rows with a mention are staged and shuffled; the others are read again."""
-    text = F.col("row.text")
-    pattern = entities.mention_pattern(text)
-    everything = docs.select(F.struct("*").alias("row"))
+    text, people = F.col("row.text"), find_people(docs.select("text"), given_names)
+    pattern = entities.mention_pattern(text, F.col("names"))
+    everything = people.added_to(docs.select(F.struct("*").alias("row")), text)
     rows = with_computed(everything, {"pattern": pattern})
     rows = with_computed(rows, {"mentions": F.regexp_extract_all(text, F.col("pattern"), 0)})
     rows = rows.where(F.array_size("mentions") > 0)
@@ -118,6 +135,8 @@ def _replaced(docs: DataFrame, key: str | None) -> DataFrame:
     mentions = rows.selectExpr("number", "posexplode(mentions) AS (place, mention)")
     mentions = with_computed(mentions, {"parsed": entities.parsed(F.col("mention"))})
     mentions = staged(mentions.select("number", "place", "mention", "parsed.*"), "mentions")
+    if people.texts:
+        mentions = staged(_with_genders(mentions, people.genders), "mentions")
     surrogates = assign(mentions.where("entity IS NOT NULL"), key)
     written = F.coalesce(F.when(F.isnotnull("surrogate"), _written()), "mention").alias("written")
     edits = (
@@ -136,6 +155,15 @@ def _replaced(docs: DataFrame, key: str | None) -> DataFrame:
     return clean.selectExpr("row", "0L AS n_replaced").union(changed)
 
 
+def _with_genders(mentions: DataFrame, genders: DataFrame) -> DataFrame:
+    """Make the unlisted given names of known gender kinds of their own."""
+    is_name = F.col("kind").eqNullSafe(entities.FAMILY.name)
+    names = lookup(mentions.where(is_name), genders.toDF("mention", "gender"), ["mention"], "left")
+    parts = dict(kind="gender || '_name'", entity="lower(mention)", value="mention", tail="''")
+    changes = {name: F.expr(f"if(gender IS NULL, {name}, {new})") for name, new in parts.items()}
+    return mentions.where(~is_name).unionByName(names.withColumns(changes).drop("gender"))
+
+
 def _drawn(digest: str, attempt: int) -> Column:
     """An entity's candidate surrogate. Equal entities draw alike, with no state between rows."""
     kind, entity = F.col("kind"), F.col("entity")
@@ -158,7 +186,44 @@ def _drawn(digest: str, attempt: int) -> Column:
 
     scrambled = bind(F.struct(seed.alias("seed"), is_hex.alias("is_hex")), scramble)
     exchanged = F.try_element_at(_exchanged_names(digest), entity)
-    return F.when(kind == entities.GIVEN.name, exchanged).otherwise(bind(scrambled, repair))
+    made_up = bind(seed, lambda own: _made_up_name(template, own))
+    return F.coalesce(
+        F.when(kind == entities.GIVEN.name, exchanged),
+        F.when(kind.isin([name for _, name in NAME_ENDINGS]), made_up),
+        bind(scrambled, repair),
+    )
+
+
+def _made_up_name(template: Column, seed: Column) -> Column:
+    """A name that can be pronounced, with the template's length, hyphens and script, or null."""
+
+    def pick(choices: Sequence[str], place: Column) -> Column:
+        return F.get(F.lit(list(choices)), F.pmod(F.hash(seed, place), F.lit(len(choices))))
+
+    def in_script(script: str) -> Column:
+        consonants, vowels = NAME_LETTERS[script]
+        endings = [
+            F.when(F.col("kind") == kind, pick(choices, F.lit(-1)))
+            for (own, kind), choices in NAME_ENDINGS.items()
+            if own == script
+        ]
+
+        def spell(ending: Column) -> Column:
+            length = F.length(template) - F.length(ending)
+
+            def letter(symbol: Column, place: Column) -> Column:
+                drawn = F.when((length - place) % 2 == 1, pick(consonants, place))
+                return F.when(symbol.isin("-", "'"), symbol).otherwise(
+                    drawn.otherwise(pick(vowels, place))
+                )
+
+            stem = F.transform(F.split(F.left(template, length), ""), letter)
+            return F.concat(F.array_join(stem, ""), ending)
+
+        fitting = F.right(F.coalesce(*endings, F.lit("")), F.length(template) - 1)
+        return F.when(template.rlike(rf"^\p{{Is{script}}}"), bind(fitting, spell))
+
+    return F.coalesce(*map(in_script, NAME_LETTERS))
 
 
 def _like(symbol: Column, draw: Column, is_hex: Column) -> Column:
@@ -185,19 +250,14 @@ def _exchanged_names(digest: str) -> Column:
 
 def _written() -> Column:
     """The surrogate with the separators and capitals of one mention."""
-    value, surrogate = F.col("value"), F.col("surrogate")
-    separators = F.lit([kind.separators for kind in KINDS])[F.col("form")]
-    patterns = ["|".join(map(re.escape, kind.separators)) for kind in KINDS]
-    any_separator = F.lit(patterns)[F.col("form")]
-
-    def character(symbol: Column, place: Column) -> Column:
-        number = place + 1 - F.regexp_count(F.substr(value, F.lit(1), place), any_separator)
-        new = F.substr(surrogate, F.when(separators == "", place + 1).otherwise(number), F.lit(1))
-        cased = F.when(F.lower(symbol) == symbol, new).otherwise(F.upper(new))
-        return F.when(F.contains(separators, symbol), symbol).otherwise(cased)
-
-    laid_over = F.array_join(F.transform(F.split(value, ""), character), "")
-    gained = F.substr(surrogate, F.length("entity") + 1)
-    is_given = F.col("kind") == entities.GIVEN.name
-    body = F.when(is_given, F.initcap(surrogate)).otherwise(F.concat(laid_over, gained))
+    skipped = ["".join(rf"\x{ord(sign):02x}" for sign in kind.separators) for kind in KINDS]
+    up_to_a_character = F.lit([f"(?s)[{one}]*+." if one else "(?s)." for one in skipped])
+    pieces = F.regexp_extract_all("value", up_to_a_character[F.col("form")], 0)
+
+    def rewritten(piece: Column, new: Column) -> Column:
+        cased = F.when(F.lower(piece) != piece, F.upper(new)).otherwise(new)
+        return F.concat_ws("", F.left(piece, F.length(piece) - 1), cased)
+
+    laid_over = F.array_join(F.zip_with(pieces, F.split("surrogate", ""), rewritten), "")
+    body = F.when(F.col("kind") == entities.GIVEN.name, F.initcap("surrogate")).otherwise(laid_over)
     return F.concat("lead", body, "tail")
