@@ -11,14 +11,27 @@ from pyspark.sql import functions as F
 from feedmill.functions.binding import bind, with_computed
 from feedmill.llm.tables import staged, staged_and_counted
 from feedmill.operators.ordering import numbered
+from feedmill.operators.sieve import sieved
 
 # A shorter sentence says too little to be recognised outside its paragraph.
 MIN_SENTENCE_CHARS = 24
 
 _MARKS = r"[ \t]*+>[> \t]*+"
-# A line such as "On Monday, Ann wrote:" that has only blank lines between it and a quote.
-_WROTE = r"(?:wrote|writes|schrieb[^:\n]{0,80}|a écrit|escribió) ?:"
-_ATTRIBUTION = rf"(?md)^.{{0,200}}{_WROTE}\s*?\n(?=\s*+>)"
+_BLANK_LINES = r"(?:[ \t]*+\n)*+"
+
+# A line such as "On 3 May, Ann wrote:". Unlike a sentence, it has words in lower case only after a
+# number, or as the writer's name.
+_PARTICULARS = r"(?:\d\S*+ (?:\p{Ll}\S*+ ){0,3}|[^\s\d\p{Ll}]\S*+ ){0,20}"
+_WROTE = r"(?:\S++ (?:wrote|writes|a écrit|escribió)|schrieb(?: [^\s:\p{Ll}][^\s:]*+){0,6}) ?:"
+_ATTRIBUTION = rf"{_PARTICULARS}{_WROTE}[ \t]*+\n{_BLANK_LINES}"
+_QUOTE_START = rf"(?:[ \t]*+>|{_ATTRIBUTION}[ \t]*+>)"
+
+# A text alternates between the writer's own lines, fenced code included, and quotes.
+_FENCE = r"[ \t]*+(?:```|~~~)"
+_CODE = rf"{_FENCE}.*+\n(?:(?!{_FENCE}).*+\n)*+{_FENCE}.*+\n?"
+_OWN = rf"(?:{_CODE}|(?!{_QUOTE_START})(?:\n|.++\n?))*+"
+_QUOTE = rf"(?:{_QUOTE_START}.*+\n?(?:[ \t]*+>.*+\n?)*+{_BLANK_LINES})?+"
+
 # Lines with the same marks and some text; the group repeats without using the stack.
 _PARAGRAPH = rf"(?md)^((?:{_MARKS})?+)[ \t]*+\S.*+(?:\n\1[ \t]*+[^\s>].*+)*+"
 
@@ -34,24 +47,29 @@ def linked(messages: DataFrame) -> DataFrame:
     tie the later. The first reply to a message continues its conversation; each further reply opens
     a new one, so every turn answers the one before it.
 
+    A quote goes from ``content``, with the line that says who wrote it, only if some of it can be
+    traced. Other lines that start with ``>`` stay, and fenced code is never taken for a quote.
+
     Every row stays a message of its own, repeated or with nulls; other columns are ignored. Equal
     times are ordered by id, nulls first. A null text is empty. Texts and threads may be of any
     length, and no rows give no rows.
     """
     parsed = staged(_parsed(messages), "messages")
     order = ["sent_at", "message_id", "content_hash", "row"]
-    ranks = numbered(parsed.select(*order), [], order, "number")
-    ranks = staged(ranks.select("row", "number"), "message-ranks")
+    ranks = numbered(parsed.select(*order, "n_quotes"), [], order, "number")
+    ranks = staged(ranks.select("row", "number", "n_quotes"), "message-ranks")
     passages = parsed.join(ranks, "row").select("number", F.inline("passages"))
-    parents = staged(_parents(passages), "parents")
-    links = parents.groupBy("parent").agg(F.min("number").alias("number"))
+    placed = staged(ranks.join(_parents(passages), "number", "left"), "parents")
+    links = placed.dropna(subset="parent").groupBy("parent").agg(F.min("number").alias("number"))
+    woven = F.zip_with("own", F.nvl("kept", F.array()), lambda a, b: F.concat_ws("", a, b))
+    content = F.btrim(F.array_join(woven, ""), F.lit(" \t\n")).alias("content")
     return (
-        ranks.join(parents, "number", "left")
-        .join(_turns(staged(links, "first-replies")), "number", "left")
+        placed.join(_turns(staged(links, "first-replies")), "number", "left")
         .withColumn("conversation_id", F.coalesce("head", "number"))
         .fillna({"turn": 0})
         .join(parsed, "row")
-        .select("number", "message_id", "role", "content", "parent", "conversation_id", "turn")
+        .join(_untraced(parsed, placed), "row", "left")
+        .select("number", "message_id", "role", content, "parent", "conversation_id", "turn")
     )
 
 
@@ -73,35 +91,48 @@ def conversations(messages: DataFrame, max_turns: int = 256) -> DataFrame:
 
 
 def _parsed(messages: DataFrame) -> DataFrame:
-    """Each message's own words and its ``passages``. The quotes themselves go no further."""
+    """Each message's ``own`` stretches, the ``quotes`` after them, and the ``passages`` of both."""
     text = F.replace(F.coalesce("text", F.lit("")), F.lit("\r\n"), F.lit("\n"))
     rows = messages.select("message_id", "sent_at", "role", text.alias("text"))
-    rows = with_computed(rows, {"plain": F.regexp_replace("text", _ATTRIBUTION, "\n")})
-    own_lines = F.regexp_replace("plain", rf"(?md)^{_MARKS}.*+(?:\n{_MARKS}.*+)*+", "")
-    content = F.btrim(F.regexp_replace(own_lines, r"\n[ \t]*+\n\s*\n", "\n\n"), F.lit(" \t\n"))
-    paragraphs = F.regexp_extract_all("plain", F.lit(_PARAGRAPH), 0)
+    pattern = F.lit(rf"(?d)(?!\z)({_OWN})({_QUOTE})")
+    stretches = {"own": 1, "quotes": 2}
+    rows = with_computed(
+        rows, {name: F.regexp_extract_all("text", pattern, at) for name, at in stretches.items()}
+    )
+
+    def of_stretch(stretch: Column, quote: Column) -> Column:
+        paragraphs = F.regexp_extract_all(stretch, F.lit(_PARAGRAPH), 0)
+        return F.flatten(F.transform(paragraphs, lambda paragraph: _passages(paragraph, quote)))
+
+    def of_quote(stretch: Column, place: Column) -> Column:
+        evenly_marked = F.regexp_replace(stretch, r"(?md)(?:^|\G)[ \t]*+>[ \t]*+", ">")
+        return F.filter(of_stretch(evenly_marked, place), lambda passage: passage["level"] > 0)
+
+    own = F.transform("own", lambda stretch: of_stretch(stretch, F.lit(-1)))
     return rows.select(
-        "message_id",
-        "sent_at",
-        "role",
-        content.alias("content"),
-        F.flatten(F.transform(paragraphs, _passages)).alias("passages"),
-        F.xxhash64("role", "plain").alias("content_hash"),
+        *("message_id", "sent_at", "role", *stretches),
+        F.size(F.array_remove("quotes", "")).alias("n_quotes"),
+        F.flatten(F.concat(own, F.transform("quotes", of_quote))).alias("passages"),
+        F.xxhash64("role", "text").alias("content_hash"),
         F.monotonically_increasing_id().alias("row"),
     )
 
 
-def _passages(paragraph: Column) -> Column:
-    """The ``passage`` hash, ``level`` of quoting and ``weight`` of it and of its long sentences."""
-    level = F.regexp_count(F.regexp_extract(paragraph, f"^{_MARKS}", 0), F.lit(">"))
+def _passages(paragraph: Column, quote: Column) -> Column:
+    """The ``passage`` hash, ``level`` of quoting and ``weight`` of it and of its long sentences.
+
+    ``quote`` numbers the message's quote that holds the paragraph, and is -1 for its own words.
+    """
+    marks = F.regexp_count(F.regexp_extract(paragraph, f"^{_MARKS}", 0), F.lit(">"))
+    level = F.when(quote >= 0, marks).otherwise(0)
     # This also removes the marks and line breaks. Spaces are so many that they go faster alone.
     squeezed = F.lower(F.replace(paragraph, F.lit(" ")))
     bare = F.regexp_replace(squeezed, r"[^a-z\p{L}\p{N}.!?。！？]+", "")
 
     def described(known: Column) -> Column:
         def passage(words: Column) -> Column:
-            values = F.struct(F.xxhash64(words), known["level"], F.length(words))
-            return values.cast("struct<passage: bigint, level: int, weight: int>")
+            values = F.struct(F.xxhash64(words), known["level"], F.length(words), quote)
+            return values.cast("struct<passage: bigint, level: int, weight: int, quote: int>")
 
         sentences = known["sentences"]
         long_enough = F.filter(sentences, lambda one: F.length(one) >= MIN_SENTENCE_CHARS)
@@ -133,9 +164,18 @@ def _parents(passages: DataFrame) -> DataFrame:
     # There is one carried row per shuffle partition.
     traced = ranged.join(F.broadcast(carried), "slice").withColumn("parent", parent)
     votes = traced.where("level > 0 AND parent IS NOT NULL").groupBy("number", "level", "parent")
-    votes = votes.agg(F.sum("weight").alias("weight"))
+    votes = votes.agg(F.sum("weight").alias("weight"), F.collect_set("quote").alias("traced"))
     best = F.max(F.struct(-F.col("level"), "weight", "parent"))
-    return votes.groupBy("number").agg(best["parent"].alias("parent"))
+    quotes = F.array_distinct(F.flatten(F.collect_list("traced"))).alias("traced")
+    return votes.groupBy("number").agg(best["parent"].alias("parent"), quotes)
+
+
+def _untraced(parsed: DataFrame, placed: DataFrame) -> DataFrame:
+    """The quotes to be ``kept``, with null for the others. Only such messages' quotes travel."""
+    lacking = placed.where("n_quotes > coalesce(array_size(traced), 0)").select("row", "traced")
+    quotes = sieved(parsed.select("row", "quotes"), lacking, ["row"]).join(lacking, "row")
+    kept = "transform(quotes, (quote, place) -> if(array_contains(traced, place), NULL, quote))"
+    return quotes.selectExpr("row", f"{kept} AS kept")
 
 
 def _turns(links: DataFrame) -> DataFrame:

@@ -1,5 +1,7 @@
 """Threads are rebuilt from quotes alone. All messages are made up for the test."""
 
+import random
+
 from feedmill.llm.quotations import conversations, linked
 from tests.llm.corpus import prose, with_clashing_columns
 from tests.support import frame, rows_of, settings
@@ -58,6 +60,45 @@ def test_the_parent_is_the_best_earlier_original(spark):
     }
 
 
+def test_a_writers_own_words_are_never_taken_for_a_quote(spark):
+    own = {
+        "code": f"Try this:\n```\n>>> 1 + 2\n> {QUESTION}\n\n\n3\n```\nDone.",
+        "book": "Plato wrote:\n> The beginning is the most important part.\n\nI agree.",
+    }
+    sentence = "I disagree with all of it, and here is what the manual writes:"
+    messages = mail(spark, {
+        "ask": QUESTION,
+        **own,
+        "sentence": f"{sentence}\n> {QUESTION}\nSo there.",
+        "both": f"Am 3. Mai 2020 um 10:00 schrieb Ann <a@example.com>:\n> {QUESTION}\n\n"
+        + own["book"],
+    })
+    found = {row.message_id: (row.content, row.parent) for row in linked(messages).collect()}
+    assert found == {
+        "ask": (QUESTION, None),
+        **{name: (text, None) for name, text in own.items()},
+        "sentence": (f"{sentence}\nSo there.", 2),
+        "both": (own["book"], 2),
+    }
+
+
+def test_a_random_forest_of_replies_equals_the_plain_one(spark):
+    draw, said, texts, expected, answered = random.Random(5), [], {}, [], set()
+    for number in range(1, 120):
+        said.append([" ".join(prose(10 * number + n, 9)) + "." for n in range(3)])
+        parent = draw.choice([None, *range(max(number - 6, 1), number)])
+        lines, place = list(said[-1]), (number, 0)
+        if parent:
+            for quoted in draw.sample(said[parent - 1], draw.randint(1, 2)):
+                lines.insert(draw.randint(0, len(lines)), "> " + quoted.replace(" ", "\n>", 1))
+            if parent not in answered:
+                place = expected[parent - 1][3], expected[parent - 1][4] + 1
+        answered.add(parent)
+        texts[f"m{number}"] = "\n".join(lines)
+        expected.append((number, "\n".join(said[-1]), parent, *place))
+    assert rows_of(linked(mail(spark, texts)).drop("message_id", "role")) == expected
+
+
 def test_a_passage_that_everyone_quotes_is_traced_across_slices(spark, huge):
     texts = {"ask": QUESTION} | {f"re{n}": f"> {QUESTION}\nAnswer {n}." for n in range(60)}
     with settings(spark, {"spark.sql.shuffle.partitions": "16"}):
