@@ -3,7 +3,8 @@
 An article's blocks share a few root-to-leaf tag paths, and these carry much text and punctuation,
 in all and per block. Menus and notices lie on other paths with little of either. The four features
 are fused into one score per path, scores are smoothed over neighbouring paths so that headings and
-lists rise with the paragraphs around them, and a threshold selects the content.
+lists rise with the paragraphs around them, and a threshold selects the content. What a page calls
+an element, and how it is built, only weighs in the score, so enough prose outweighs any name.
 """
 
 import operator
@@ -17,13 +18,22 @@ from feedmill.llm.page_blocks import HEADINGS, TEXT_TAGS, Page, Step, parse
 from feedmill.llm.tasks import with_text_columns
 
 # Elements, and words in class, id and role attributes, by which pages mark what is not the article.
-FURNITURE_TAGS = frozenset("aside button dialog footer form label menu nav".split())
+FURNITURE_TAGS = frozenset("aside button dialog footer label menu nav".split())
 FURNITURE_NAMES = frozenset("""
-    ad ads advert advertisement alert banner breadcrumb breadcrumbs comment comments complementary
-    consent contentinfo cookie cookies copyright discussion disqus footer invisible masthead menu
-    modal nav navbar navigation newsletter notice pagination popup promo recommended related replies
-    reply responses share sharing sidebar social sponsor sponsored subscribe teaser widget
-    """.split())
+    ad ads advert advertisement breadcrumb breadcrumbs comment comments complementary contentinfo
+    cookie cookies disqus footer masthead menu modal nav navbar newsletter pagination popup promo
+    sidebar sponsor sponsored subscribe teaser widget""".split())
+
+# Such words that may as well be the subject of an article, or of one of its sections.
+DOUBTFUL_NAMES = frozenset("""
+    alert banner consent copyright discussion navigation notice recommended related replies reply
+    responses share sharing social""".split())
+
+# How much a path still counts below such a mark, or in a list that is built like reader comments.
+MARKED_WEIGHT = 0.01
+
+# From this fused ratio on, which two short paragraphs reach, a path holds real prose.
+STRONG_PROSE = 20
 
 # How much a path still counts away from the article's landmarks.
 OUTSIDE_WEIGHT = 0.1
@@ -43,6 +53,7 @@ def with_main_text(
     space made single. ``threshold`` is the share of the best path's score that content reaches;
     paths that tie are all content. Each page is read whole and alone, however long or malformed,
     so repeated rows get equal results. Null or empty markup gives an empty text, no rows no rows.
+    A column that is already named ``text`` is replaced.
     """
 
     def extract(markups: list[bytes]) -> list:
@@ -56,12 +67,19 @@ def main_text(markup: str, threshold: float = 0.5) -> str:
     """The article of one page."""
     page = parse(markup)
     ratios, link_shares = _fused_ratios(page)
-    eligible = ~_is_furniture(page)
-    eligible &= ~_trailing_lists(page, ratios * eligible)
-    scores = ratios * eligible * _closeness_to_landmarks(page, ratios * eligible)
-    if not scores.any():
+    weights = _mark_weights(page, ratios)
+    weights[_trailing_lists(page, ratios * weights)] *= MARKED_WEIGHT
+    scores = ratios * weights * _closeness_to_landmarks(page, ratios * (weights == 1))
+    best = scores.argmax()
+    is_prose = ratios[best] >= STRONG_PROSE and page.elements[best] > 1
+    if not scores[best] or (weights[best] < 1 and not is_prose):
         return ""
-    is_content = (_smoothed(page, scores) >= threshold * scores.max()) & eligible
+    # Marks around the best path have turned out to mean nothing.
+    for path in np.flatnonzero(_below(page, np.arange(len(weights)) == best, max)):
+        if weights[path] < 1:
+            weights[_on_path(page, np.arange(len(weights)) == path) > 0] /= weights[path]
+    smoothed = np.maximum(_smoothed(page, scores) * weights, scores)
+    is_content = smoothed >= threshold * scores[best]
     is_content &= (link_shares < 0.6) | (scores == scores.max())
     chosen = [number for number, block in enumerate(page.blocks) if is_content[block.path]]
 
@@ -71,7 +89,7 @@ def main_text(markup: str, threshold: float = 0.5) -> str:
             number
             for number, block in enumerate(page.blocks[: chosen[0]])
             if page.paths[block.path].tag in (HEADINGS if number + 1 == chosen[0] else {"h1"})
-            and eligible[block.path]
+            and weights[block.path] > MARKED_WEIGHT
         ]
         chosen = [*titles[-1:], *chosen]
     return "\n\n".join(page.blocks[number].text for number in chosen)
@@ -118,23 +136,46 @@ def _smoothed(page: Page, scores: np.ndarray) -> np.ndarray:
     return np.maximum(around, scores)
 
 
-def _is_furniture(page: Page) -> np.ndarray:
-    """Which paths lead through an element that is marked as not being the article."""
+def _mark_weights(page: Page, ratios: np.ndarray) -> np.ndarray:
+    """How much each path counts, given its elements that are marked as not being the article."""
     in_article = _on_path(page, _has_tag(page, {"article", "main"})) > 0
 
-    def is_marked(step: Step, inside: bool) -> bool:
+    def is_plainly_marked(step: Step, inside: bool) -> bool:
         if step.tag in FURNITURE_TAGS or not step.names.isdisjoint(FURNITURE_NAMES):
             return True
         is_header = step.tag == "header" or "header" in step.names
         return is_header and not inside and step.names.isdisjoint(("article", "entry", "post"))
 
-    # Whole pages are put in a form, or in a division called "with-sidebar".
+    plainly = np.array([*map(is_plainly_marked, page.paths, in_article)])
+    doubtfully = np.array([not step.names.isdisjoint(DOUBTFUL_NAMES) for step in page.paths])
+    marked = plainly | _has_tag(page, {"form"}) | (doubtfully & ~_is_section(page, ratios))
+
+    # Whole pages are put in a form, and whole articles get the name of their subject.
     chars = np.zeros(len(page.paths))
     for block in page.blocks:
         chars[block.path] += len(block.text) - block.link_chars
-    has_landmark = _below(page, _has_tag(page, {"h1", "main"}), max)
-    is_wrapper = has_landmark & (2 * _below(page, chars) > chars.sum())
-    return _on_path(page, np.array([*map(is_marked, page.paths, in_article)]) & ~is_wrapper) > 0
+    has_most = 2 * _below(page, chars) > chars.sum()
+    is_wrapper = has_most & _below(page, _has_tag(page, {"h1", "main"}), max)
+    hidden = np.array(["invisible" in step.names for step in page.paths]) & ~is_wrapper
+    if ratios[_on_path(page, marked) == 0].max() < STRONG_PROSE:
+        is_sole_article = _has_tag(page, {"article"}) & np.equal(page.elements, 1)
+        is_wrapper |= has_most & (~plainly | is_sole_article)
+    return MARKED_WEIGHT ** _on_path(page, marked & ~is_wrapper) * (_on_path(page, hidden) == 0)
+
+
+def _is_section(page: Page, ratios: np.ndarray) -> np.ndarray:
+    """Which elements are built like a section of an article, and stand among its other parts."""
+    prose = ratios * _has_tag(page, {"p"})
+    has_prose = {step.parent for step, own in zip(page.paths, prose) if own > 0.1 * prose.max()}
+    has_heading = {step.parent for step in page.paths if step.tag in HEADINGS}
+    holders = has_prose | {step.parent for step in page.paths if step.tag == "h1"}
+    in_article = _on_path(page, _has_tag(page, {"article"})) > 0
+
+    def is_section(path: int, step: Step) -> bool:
+        is_built_so = path in has_prose and (step.tag == "section" or path in has_heading)
+        return is_built_so and (step.parent in holders or in_article[path])
+
+    return np.array([is_section(*one) for one in enumerate(page.paths)])
 
 
 def _trailing_lists(page: Page, scores: np.ndarray) -> np.ndarray:
@@ -143,11 +184,15 @@ def _trailing_lists(page: Page, scores: np.ndarray) -> np.ndarray:
     That is the build of reader comments and teasers, whatever the page calls them.
     """
     has_paragraphs = {step.parent for step in page.paths if step.tag == "p"}
+    has_layout = {step.parent for step in page.paths if step.tag not in TEXT_TAGS}
 
     def is_entry(path: int, step: Step) -> bool:
         holders = ("article", "div") if page.is_single[path] else ("article", "div", "li")
         is_repeated = page.elements[path] >= 2 * page.elements[step.parent]
-        return step.tag in holders and is_repeated and step.parent not in has_paragraphs
+        # A list of plain headings and paragraphs belongs to the paragraphs beside it.
+        is_plain = step.tag == "li" and path not in has_layout
+        around = page.paths[step.parent].parent if is_plain else step.parent
+        return step.tag in holders and is_repeated and around not in has_paragraphs
 
     listed = _on_path(page, np.array([is_entry(*one) for one in enumerate(page.paths)])) > 0
     is_prose = _has_tag(page, {"p"}) & ~listed & (scores >= 0.2 * scores.max())

@@ -42,6 +42,8 @@ _HIDDEN = re.compile(r"""\shidden(?:\s|=|$)|display:\s*none|aria-hidden=["']?tru
 _LEADS_AWAY = re.compile(r"""href\s*=\s*["']?[^"'#\s]""", re.IGNORECASE)
 # Eight digits already lie beyond the last character, and Python refuses to read thousands.
 _LONG_REFERENCE = re.compile("&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
+# Names such as "has-comments" and "tag-social" tell what goes with an element, not what it is.
+_MODIFIER = re.compile(r"(?<![\w-])(?:has|with|without|no|tag|category)[-_][\w-]*", re.IGNORECASE)
 _NAME_PARTS = re.compile("[A-Z]+(?![a-z])|[A-Za-z][a-z]*")
 
 
@@ -180,6 +182,6 @@ def _names(attributes: str) -> frozenset[str]:
     """The words in an element's class, id and role, so that numbered siblings share a path."""
     if not attributes:
         return frozenset()
-    values = " ".join(value for _, value in _NAMING.findall(attributes))
+    values = _MODIFIER.sub("", " ".join(value for _, value in _NAMING.findall(attributes)))
     hidden = ["invisible"] if _HIDDEN.search(_NAMING.sub("", attributes)) else []
     return frozenset(map(str.lower, [*_NAME_PARTS.findall(values), *hidden]))

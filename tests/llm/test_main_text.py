@@ -60,6 +60,19 @@ PAGES = {
         <canvas>A chart, drawn live.</canvas><![CDATA[ 2 > 1 ]]></article>""",
     "anchored headings": f"""<article><h1>Flood</h1><ul><li><a href="#dam">The dam</a></ul><p>{ONE}
         <h2><a href="#dam">The dam</a></h2><p>{TWO}<h3><a href="/next">Read on</a></h3>""",
+    "tagged article": f'{MENU}<article class="post tag-social">{BODY.replace("h1", "h2")}',
+    "article with comments": BODY.replace("</h1>", '</h1><article class="post has-comments">'),
+    "article named like furniture": f"""<article class="post comments-open">
+        {BODY.replace("h1", "h2")}</article><div>All rights reserved, 2024.</div>""",
+    "page in a form": f"""<div>All the news.</div><form>{MENU}<div>{BODY.replace("h1", "h2")}
+        <button>Send, please.</button></div></form>""",
+    "nothing but marked prose": f'{MENU}<div class="widget">{BODY.replace("h1", "h2")}</div>',
+    **{
+        f"section named {name}": "<article>" + BODY.replace("<h2>", f'<section id="{name}"><h2>')
+        for name in ("discussion", "related-work")
+    },
+    "discussion by readers": f"""<article>{BODY}</article>
+        <section id="discussion"><h2>Discussion</h2>{CHATTER * 9}</section>""",
 }
 
 
@@ -72,7 +85,17 @@ def test_the_article_and_nothing_else(build):
 def test_random_layouts(naming):
     builder = Builder(7)
     pages = [builder.page(naming) for _ in range(200)]
-    assert sum(main_text(page) == "\n\n".join(blocks) for page, blocks in pages) >= 190
+    assert sum(main_text(page) == "\n\n".join(blocks) for page, blocks in pages) >= 199
+
+
+def test_a_list_of_headed_items_belongs_to_the_article():
+    page = f"<article>{BODY}<ol>{f'<li><h3>Step</h3><p>{ONE}</p></li>' * 3}</ol></article>"
+    assert main_text(page) == ARTICLE + f"\n\nStep\n\n{ONE}" * 3
+
+
+def test_paths_that_tie_are_all_content():
+    page = "".join(f'<div class="{name}"><p>{ONE}<p>{TWO}</div>' for name in ("left", "right"))
+    assert main_text(page) == "\n\n".join([ONE, TWO] * 2)
 
 
 def test_short_blocks_rise_with_their_neighbours():
