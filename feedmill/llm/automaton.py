@@ -1,16 +1,22 @@
 """A generalised suffix automaton over the words of test items (Blumer and others, 1987).
 
 A state stands for runs of words that end at the same places of the items. Streaming a text through
-it gives, at every word, the longest run ending there that some item contains.
+it gives, at every word, the longest run ending there that some item contains. It is kept as flat
+arrays, which load many times faster than the dictionaries with which it is built.
 """
 
 import math
-from collections.abc import Iterator, Sequence
+from bisect import bisect_left
+from collections.abc import Callable, Collection, Iterable, Iterator, Sequence
+from itertools import chain
 
 import numpy as np
 
 from feedmill.llm import words as lexer
 
+# A match consists of runs of the greatest of these lengths that it reaches: its item's *grams*.
+GRAM_SIZES = (1, 2, 4, 8)
+
 _ROOT = 0
 
 
@@ -19,117 +25,165 @@ def normalised(texts: list[bytes]) -> lexer.Words:
     return lexer.split(texts, lexer.ASCII_NON_ALPHANUMERIC, lower=True)
 
 
+class Leads:
+    """The runs in some texts that may be grams. They are hashed once for all automata."""
+
+    def __init__(
+        self, words: lexer.Words, sizes: Collection[int], may_be_gram: Callable = np.ones_like
+    ):
+        self.words, self.hashes = words, words.hashes()
+        found = [(self.hashes[:0], words.starts[:0], words.starts[:0])]
+        for size in sizes:
+            runs = lexer.run_hashes(self.hashes, size)
+            starts = np.flatnonzero(may_be_gram(runs))
+            found.append((runs[starts], starts, starts + size))
+        runs, starts, ends = map(np.concatenate, zip(*found))
+        order = np.argsort(runs)
+        self._runs, self._starts, self._ends = runs[order], starts[order], ends[order]
+
+    def stretches(self, grams: np.ndarray) -> list[tuple[int, int, int]]:
+        """The text, first word and end of each part that is covered by these sorted grams."""
+        known, bounds, found = lexer.found_in(grams, self._runs) >= 0, self.words.bounds, []
+        covered = zip(self._starts[known].tolist(), self._ends[known].tolist())
+        for first, end in lexer.merged(list(covered)):
+            while first < end:
+                owner = int(bounds.searchsorted(first, side="right")) - 1
+                found.append((owner, first, min(end, int(bounds[owner + 1]))))
+                first = found[-1][2]
+        return found
+
+
 class ItemAutomaton:
     """Finds matches of ``min_words`` words, or of the share ``min_coverage`` of a shorter item."""
 
     def __init__(
         self, ids: Sequence[str | None], texts: list[bytes], min_words: int, min_coverage: float
     ):
-        self._next: list[dict[int, int]] = [{}]
-        self._link, self._longest = [-1], [0]
         words = normalised(texts)
-        hashes = words.hashes()
-        items = [item.tolist() for item in np.split(hashes, words.bounds[1:-1])]
-        for item in items:
-            state = _ROOT
-            for word in item:
-                state = self._extend(state, word)
-
+        items = np.split(words.hashes(), words.bounds[1:-1])
         limits = [max(min(min_words, math.ceil(min_coverage * len(item))), 1) for item in items]
-        self._windows: dict[int, dict[int, set]] = {}
-        for item_id, item, limit in zip(ids, items, limits):
-            self._mark_windows(item_id, item, limit)
-        self._marked = self._nearest_marked()
-
-        self._shortest = min((limit for item, limit in zip(items, limits) if item), default=1)
-        self._gram = min(self._shortest, 2)
-        self._grams = lexer.HashIndex(np.unique(lexer.run_hashes(hashes, self._gram)))
+        sizes = [max(size for size in GRAM_SIZES if size <= limit) for limit in limits]
+        self.gram_sizes = sorted({size for item, size in zip(items, sizes) if len(item)})
+        self.grams = np.sort(np.concatenate([*map(lexer.run_hashes, items, sizes)]))
+
+        built = _Builder([item.tolist() for item in items], limits)
+        onward = [sorted(own.items()) for own in built.onward]
+        windows = [built.windows.get(state, ()) for state in range(len(onward))]
+        self._ids = list(ids)
+        self._states = np.array([built.link, built.longest, built.nearest_marked()], np.int32)
+        self._steps = _flattened(onward, np.uint64, np.int32)
+        self._sizes = _flattened([[(size,) for size in own] for own in windows], np.int32)
+        holders = [[*zip(own[size])] for own in windows for size in own]
+        self._items = _flattened(holders, np.int32)
 
     def matches(self, words: lexer.Words) -> tuple[list[list[tuple[int, int]]], list[set]]:
         """For each text, the spans of words that reach a limit, and the ids of their items."""
-        spans: list[list[tuple[int, int]]] = [[] for _ in words.counts]
-        windows: list[set[tuple[int, int]]] = [set() for _ in words.counts]
-        hashes = words.hashes()
-        for owner, first, end in self._stretches(words, hashes):
-            start = first - int(words.bounds[owner])
-            for after, state, size in self._stream(hashes[first:end].tolist(), start):
-                spans[owner].append((after - size, after))
-                windows[owner].add((state, size))
-        items = [set().union(*(self._windows[at][size] for at, size in own)) for own in windows]
-        return [lexer.merged(own) for own in spans], items
-
-    def _stretches(self, words: lexer.Words, hashes: np.ndarray) -> Iterator[tuple[int, int, int]]:
-        """The parts worth streaming: no match goes across two words that no item has in a row."""
-        known = np.zeros(len(hashes) + 2, bool)
-        grams = lexer.run_hashes(hashes, self._gram)
-        known[1 : len(grams) + 1] = self._grams.places(grams) >= 0
-        edges = np.flatnonzero(known[1:] != known[:-1])
-        firsts, ends = edges[0::2], edges[1::2] + self._gram - 1
-        enough = ends - firsts >= self._shortest
-        for first, end in zip(firsts[enough].tolist(), ends[enough].tolist()):
-            while first < end:
-                owner = int(words.bounds.searchsorted(first, side="right")) - 1
-                stop = min(end, int(words.bounds[owner + 1]))
-                yield owner, first, stop
-                first = stop
-
-    def _stream(self, run: list[int], start: int) -> Iterator[tuple[int, int, int]]:
-        """The end, state and size of every window that the longest match reaches."""
+        leads = Leads(words, self.gram_sizes)
+        return by_text(words, self.hits(leads, leads.stretches(self.grams)))
+
+    def hits(self, leads: Leads, stretches: Iterable[tuple[int, int, int]]) -> Iterator[tuple]:
+        """For each stretch its text, the spans in that text that match, and their items' ids."""
+        bounds, items = self._items
+        for owner, first, end in stretches:
+            start = first - int(leads.words.bounds[owner])
+            found = list(self._stream(leads.hashes[first:end].tolist(), start))
+            holders = [items[bounds[one] : bounds[one + 1]] for one in {one for _, one in found}]
+            yield owner, [span for span, _ in found], {self._ids[item] for item in chain(*holders)}
+
+    def _stream(self, run: list[int], start: int) -> Iterator[tuple[tuple[int, int], int]]:
+        """The span and the number of every window that the longest match reaches."""
+        link, longest, nearest = map(memoryview, self._states)
+        steps, words, targets, windows, sizes = map(memoryview, (*self._steps, *self._sizes))
         state, matched = _ROOT, 0
         for after, word in enumerate(run, start + 1):
-            while state != _ROOT and word not in self._next[state]:
-                state = self._link[state]
-                matched = self._longest[state]
-            if word in self._next[state]:
-                state, matched = self._next[state][word], matched + 1
-            marked = self._marked[state]
+            while True:
+                step = bisect_left(words, word, steps[state], steps[state + 1])
+                if step < steps[state + 1] and words[step] == word:
+                    state, matched = targets[step], matched + 1
+                    break
+                if state == _ROOT:
+                    break
+                state = link[state]
+                matched = longest[state]
+            marked = nearest[state]
             while marked != _ROOT:
-                for size in self._windows[marked]:
-                    if size <= matched:
-                        yield after, marked, size
-                marked = self._marked[self._link[marked]]
+                for window in range(windows[marked], windows[marked + 1]):
+                    if sizes[window] <= matched:
+                        yield (after - sizes[window], after), window
+                marked = nearest[link[marked]]
+
+
+def by_text(words: lexer.Words, hits: Iterable[tuple]) -> tuple[list[list], list[set]]:
+    """The merged spans and the item ids of each text, from the ``hits`` of any automata."""
+    spans: list[list[tuple[int, int]]] = [[] for _ in words.counts]
+    items: list[set] = [set() for _ in words.counts]
+    for owner, own_spans, own_items in hits:
+        spans[owner] += own_spans
+        items[owner] |= own_items
+    return [lexer.merged(own) for own in spans], items
+
+
+def _flattened(lists: list[list[tuple]], *kinds: type) -> list[np.ndarray]:
+    """Where each list begins, and one array for each field of their entries."""
+    fields = [[entry[place] for own in lists for entry in own] for place in range(len(kinds))]
+    return [np.cumsum([0, *map(len, lists)], dtype=np.int32), *map(np.array, fields, kinds)]
+
+
+class _Builder:
+    """The states with their ``onward`` steps, and the items of their ``windows`` by size."""
+
+    def __init__(self, items: list[list[int]], limits: list[int]):
+        self.onward: list[dict[int, int]] = [{}]
+        self.link, self.longest = [-1], [0]
+        self.windows: dict[int, dict[int, set]] = {}
+        for item in items:
+            state = _ROOT
+            for word in item:
+                state = self._extend(state, word)
+        for number, (item, limit) in enumerate(zip(items, limits)):
+            self._mark_windows(number, item, limit)
 
     def _extend(self, last: int, word: int) -> int:
-        if word in self._next[last]:
+        if word in self.onward[last]:
             return self._exactly_after(last, word)
-        new = self._add({}, _ROOT, self._longest[last] + 1)
-        while last >= 0 and word not in self._next[last]:
-            self._next[last][word] = new
-            last = self._link[last]
+        new = self._add({}, _ROOT, self.longest[last] + 1)
+        while last >= 0 and word not in self.onward[last]:
+            self.onward[last][word] = new
+            last = self.link[last]
         if last >= 0:
-            self._link[new] = self._exactly_after(last, word)
+            self.link[new] = self._exactly_after(last, word)
         return new
 
     def _exactly_after(self, state: int, word: int) -> int:
         """The state whose longest run is that of ``state`` and the word, split off if need be."""
-        target = self._next[state][word]
-        if self._longest[target] == self._longest[state] + 1:
+        target = self.onward[state][word]
+        if self.longest[target] == self.longest[state] + 1:
             return target
-        clone = self._add(dict(self._next[target]), self._link[target], self._longest[state] + 1)
-        self._link[target] = clone
-        while state >= 0 and self._next[state].get(word) == target:
-            self._next[state][word] = clone
-            state = self._link[state]
+        clone = self._add(dict(self.onward[target]), self.link[target], self.longest[state] + 1)
+        self.link[target] = clone
+        while state >= 0 and self.onward[state].get(word) == target:
+            self.onward[state][word] = clone
+            state = self.link[state]
         return clone
 
     def _add(self, onward: dict[int, int], link: int, longest: int) -> int:
-        self._next.append(onward)
-        self._link.append(link)
-        self._longest.append(longest)
-        return len(self._next) - 1
+        self.onward.append(onward)
+        self.link.append(link)
+        self.longest.append(longest)
+        return len(self.onward) - 1
 
-    def _mark_windows(self, item_id: str | None, item: list[int], size: int) -> None:
+    def _mark_windows(self, number: int, item: list[int], size: int) -> None:
         state = _ROOT
         for seen, word in enumerate(item, 1):
-            state = self._next[state][word]
-            while self._longest[self._link[state]] >= size:
-                state = self._link[state]
+            state = self.onward[state][word]
+            while self.longest[self.link[state]] >= size:
+                state = self.link[state]
             if seen >= size:
-                self._windows.setdefault(state, {}).setdefault(size, set()).add(item_id)
+                self.windows.setdefault(state, {}).setdefault(size, set()).add(number)
 
-    def _nearest_marked(self) -> list[int]:
+    def nearest_marked(self) -> list[int]:
         """For each state, the first on its chain of suffixes that holds a window."""
-        nearest = [_ROOT] * len(self._next)
-        for state in sorted(range(1, len(nearest)), key=self._longest.__getitem__):
-            nearest[state] = state if state in self._windows else nearest[self._link[state]]
+        nearest = [_ROOT] * len(self.onward)
+        for state in sorted(range(1, len(nearest)), key=self.longest.__getitem__):
+            nearest[state] = state if state in self.windows else nearest[self.link[state]]
         return nearest

@@ -2,22 +2,31 @@
 
 import pickle
 from collections.abc import Sequence
+from dataclasses import dataclass
+from functools import lru_cache
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark import SparkFiles
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedmill.llm.automaton import ItemAutomaton, normalised
+from feedmill.llm.automaton import ItemAutomaton, Leads, by_text, normalised
+from feedmill.llm.shards import BitFilter
 from feedmill.llm.tasks import SLICE_BYTES, as_bytes, quoted, rows_from_groups, with_text_columns
-from feedmill.llm.words import SPANS, Words, merged
+from feedmill.llm.words import SPANS, Words
 from feedmill.operators.ordering import sliced_by_range, with_running_total
 from feedmill.sources import files
 from feedmill.sources.scratch import scratch_path
 
+# A worker keeps so many automata in memory. The filter of all grams has at most 2 ** so many bits.
+KEPT_AUTOMATA = 4
+FILTER_BITS = 27
+
 _HITS = f"n_words bigint, n_hit bigint, spans {SPANS}, items array<string>"
 _CUTS = "cut string, is_emptied boolean"
+_BUILT = "automaton binary, grams array<bigint>, sizes array<int>"
 
 
 def with_contamination(
@@ -35,10 +44,10 @@ def with_contamination(
     numbers, ends excluded, and the distinct ids of the matched ``items``, sorted as strings.
 
     No text is shuffled: tasks build automata of about ``automaton_bytes`` of items each, and those
-    that match hold one at a time. Texts of any length are streamed whole, and a null one has no
+    that match hold a few at once. Texts of any length are streamed whole, and a null one has no
     words. Repeated rows get equal results. Items that tie for a passage are all listed; an item
     without words matches nothing, and one without an id hits words but is not listed. Without
-    items nothing is hit, and no rows give no rows.
+    items nothing is hit. A column with the name of an added one is replaced. No rows give no rows.
     """
     automata = _automata(items, min_words, min_coverage, automaton_bytes)
     size = automata.slice_bytes
@@ -66,32 +75,52 @@ def decontaminated(
     return rows.select(*columns)
 
 
+@dataclass(frozen=True)
 class _Automata:
-    """Automata in files that Spark hands to the executors. Only the one in use is in memory."""
+    """Automata in files that Spark hands to the executors, and one filter of all their grams.
+
+    Few runs of a text pass the filter, and an automaton is loaded only if it has one of these.
+    """
 
-    def __init__(self, names: list[str]):
-        self._names = names
-        self._loaded: dict[str, ItemAutomaton] = {}
-        # Several automata are loaded anew for each slice of text, so slices are made worth that.
-        self.slice_bytes = 8 << 20 if len(names) > 1 else SLICE_BYTES
+    names: Sequence[str] = ()
+    gram_sizes: Sequence[int] = ()
+    filter_name: str = ""
+
+    @property
+    def slice_bytes(self) -> int:
+        """Many automata are loaded anew for each slice of text, which is made worth that."""
+        return 8 << 20 if len(self.names) > KEPT_AUTOMATA else SLICE_BYTES
 
     def matches(self, words: Words) -> tuple[list[list[tuple[int, int]]], list[set]]:
         """What a single automaton over all the items would find."""
-        spans: list[list[tuple[int, int]]] = [[] for _ in words.counts]
-        items: list[set] = [set() for _ in words.counts]
-        for name in self._names:
-            for row, (own_spans, own_items) in enumerate(zip(*self._load(name).matches(words))):
-                spans[row] += own_spans
-                items[row] |= own_items
-        return [merged(own) for own in spans], items
-
-    def _load(self, name: str) -> ItemAutomaton:
-        if name not in self._loaded:
-            self._loaded.clear()
-            with pq.ParquetFile(SparkFiles.get(name)) as file:
-                (packed,) = file.read(use_threads=False)["automaton"].to_pylist()
-            self._loaded[name] = pickle.loads(packed)
-        return self._loaded[name]
+        leads = Leads(words, self.gram_sizes, lambda runs: _filter(self.filter_name).passes(runs))
+        hits = (
+            hit
+            for name in self.names
+            if (stretches := leads.stretches(_grams(name)))
+            for hit in _automaton(name).hits(leads, stretches)
+        )
+        return by_text(words, hits)
+
+
+@lru_cache(maxsize=KEPT_AUTOMATA)
+def _automaton(name: str) -> ItemAutomaton:
+    return pickle.loads(_stored(name, "automaton").as_buffer())
+
+
+@lru_cache(maxsize=8 * KEPT_AUTOMATA)
+def _grams(name: str) -> np.ndarray:
+    return _stored(name, "grams").values.to_numpy().view(np.uint64)
+
+
+@lru_cache(maxsize=1)
+def _filter(name: str) -> BitFilter:
+    return pickle.loads(_stored(name, "filter").as_buffer())
+
+
+def _stored(name: str, column: str) -> pa.Scalar:
+    with pq.ParquetFile(SparkFiles.get(name)) as file:
+        return file.read([column], use_threads=False)[column][0]
 
 
 def _marker(automata: _Automata):
@@ -131,7 +160,7 @@ def _automata(
     items = items.where(F.length("text") > 0).distinct()
     total = items.agg(F.sum(F.length("text"))).first()[0] or 0
     if not total:
-        return _Automata([])
+        return _Automata()
     portion = F.lit(0)
     if total > automaton_bytes:
         order = items.columns
@@ -140,17 +169,40 @@ def _automata(
 
     def build(own: pa.Table) -> list:
         ids, texts = own["item_id"].to_pylist(), as_bytes(own["text"])
-        return [[pickle.dumps(ItemAutomaton(ids, texts, min_words, min_coverage))]]
+        automaton = ItemAutomaton(ids, texts, min_words, min_coverage)
+        return [[pickle.dumps(automaton)], [automaton.grams.view(np.int64)], [automaton.gram_sizes]]
 
     portions = items.select(portion.alias("portion"), "item_id", "text").groupBy("portion")
-    built = rows_from_groups(portions, build, "automaton binary")
-    spark = items.sparkSession
+    built, names = _handed_out(rows_from_groups(portions, build, _BUILT))
+    count, sizes = built.agg(F.sum(F.size("grams")), F.flatten(F.collect_set("sizes"))).first()
+    _, (filter_name,) = _handed_out(_filter_of(built, min(count.bit_length() + 8, FILTER_BITS)))
+    return _Automata(names, sorted(set(sizes)), filter_name)
+
+
+def _handed_out(rows: DataFrame) -> tuple[DataFrame, list[str]]:
+    """Write one file per row for the executors; return the rows as written, and the names."""
+    spark = rows.sparkSession
     folder = scratch_path(spark, "automata")
-    built.write.option("maxRecordsPerFile", 1).parquet(folder)
+    rows.write.option("maxRecordsPerFile", 1).parquet(folder)
     # Listed by their rows, since Spark also writes a file for an empty first partition.
-    written = spark.read.schema(built.schema).parquet(files.literal(folder))
+    written = spark.read.schema(rows.schema).parquet(files.literal(folder))
     listed = written.select("_metadata.file_path", "_metadata.file_name").collect()
     # Python tasks cannot open every file system that the shared folder may be on; Spark can.
     for file in listed:
         spark.sparkContext.addFile(file.file_path)
-    return _Automata([file.file_name for file in listed])
+    return written, [file.file_name for file in listed]
+
+
+def _filter_of(built: DataFrame, width: int) -> DataFrame:
+    """One row with the filter of all grams. The task that makes it gets one row per word of it."""
+
+    def assemble(words: pa.Table) -> list:
+        bits = np.zeros(1 << width - 6, "<i8")
+        bits[words["place"].to_numpy()] = words["bits"].to_numpy()
+        return [[pickle.dumps(BitFilter(bits.view(np.uint8), width))]]
+
+    grams = built.select(F.explode_outer("grams").alias("gram")).fillna(0)
+    slots = grams.select(F.shiftrightunsigned("gram", 64 - width).alias("slot"))
+    words = slots.groupBy(F.shiftright("slot", 6).alias("place"))
+    words = words.agg(F.expr("bit_or(1L << int(slot & 63)) AS bits"))
+    return rows_from_groups(words.groupBy(), assemble, "filter binary")
