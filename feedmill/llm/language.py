@@ -81,14 +81,16 @@ def fit(
     so the model does not depend on how the rows are partitioned. More than a dozen languages need
     more filters and steps. Without examples the model knows no language.
     """
-    labelled = labelled.select("lang", "text").where(F.isnotnull("lang"))
-    sizes = labelled.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(max_examples)
+    is_usable = F.isnotnull("lang") & F.col("text").rlike(r"\p{L}")
+    labelled = labelled.select("lang", "text").where(is_usable)
     draw = F.pmod(F.xxhash64("text", F.lit(seed)), F.lit(_DRAWS))
+    sizes = labelled.groupBy("lang").agg(F.approx_count_distinct(draw).alias("count"))
+    sizes = sizes.orderBy(F.desc("count"), "lang").limit(max_examples)
     start = (draw % F.greatest(F.length("text") - excerpt_chars + 1, F.lit(1))).cast("int")
     # Thinning each language to twice its quota keeps a large one from gathering in one task.
     excerpts = (
         labelled.join(F.broadcast(sizes), "lang")
-        .where((draw / _DRAWS < 2 * per_language / F.col("count")) & F.col("text").rlike(r"\p{L}"))
+        .where(draw / _DRAWS * F.col("count") < 2 * per_language)
         .select("lang", draw, F.substr("text", start + 1, F.lit(excerpt_chars)))
         .toDF("lang", "draw", "part")
         .distinct()
@@ -114,7 +116,8 @@ def with_language(
 
     Each row is judged alone, on all of its text however long, so repeated rows get equal results.
     A text that is null or has no letter is ``und`` with score 0, as is any text if the model knows
-    no language. A tie goes to the first language in sort order. No rows give no rows.
+    no language. A tie goes to the first language in sort order. A column with the name of an added
+    one is replaced. No rows give no rows.
     """
     return with_text_columns(docs, model.predict, "lang_pred string, score double", keep=keep)
 
@@ -125,7 +128,11 @@ def accepted(
     min_score: float = 0.5,
     languages: Sequence[str] | None = None,
 ) -> DataFrame:
-    """The unchanged rows that reach ``min_score`` in one of ``languages`` (default: any known)."""
+    """The unchanged rows that reach ``min_score`` in one of ``languages`` (default: any known).
+
+    Texts are judged as in ``with_language``: null, empty and letterless ones go, and repeated rows
+    stay or go together. All columns are kept, whatever their names. No rows give no rows.
+    """
     wanted = list(model.languages if languages is None else languages)
 
     def judge(texts: list[bytes]) -> list:

@@ -30,6 +30,29 @@ def model(labelled):
     return language.fit(labelled, steps=60)
 
 
+def test_a_language_with_few_texts_among_many_nulls_and_copies_is_learned(spark, labelled):
+    nulls = spark.range(400_000).selectExpr("if(id % 2 = 0, NULL, '123')", "'cy'")
+    copies = spark.range(400_000).selectExpr("'zuzu zozo'", "'zz'")
+    model = language.fit(labelled.union(nulls).union(copies), steps=1)
+    assert model.languages == ("ab", "ba", "cy", "zz")
+
+
+def test_probabilities_equal_the_plain_network(model):
+    net, window = model.net, said("ab", 4).encode() + said("cy", 2).encode()
+
+    def response(taps: np.ndarray, number: int, place: int) -> float:
+        return sum(float(tap[window[place + at], number]) for at, tap in enumerate(taps))
+
+    features = [
+        max(0, *[response(taps, number, place) for place in range(len(window) - len(taps) + 1)])
+        for taps in net.filters
+        for number in range(taps.shape[2])
+    ]
+    powers = np.exp(features @ net.weights + net.bias)
+    (found,) = net.probabilities(np.frombuffer(window, np.uint8)[None])
+    assert found == pytest.approx(powers / powers.sum(), abs=1e-4)
+
+
 def test_gradients_are_those_of_the_loss():
     draw = np.random.default_rng(1)
     start = bytenet.ByteNet.untrained((1, 2, 5), 3, 4, draw)
