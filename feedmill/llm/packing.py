@@ -48,7 +48,8 @@ def pack(
     and loses only part of its last sequence by being packed alone.
 
     Every row is placed, repeated or not; a null length counts as 0, and a piece that exceeds a
-    capacity gets a sequence to itself. Ties go to the sequence opened first. No rows give no rows.
+    capacity gets a sequence to itself. Ties go to the sequence opened first. Other columns are
+    kept, unless they have the name of an added one. No rows give no rows.
     """
     if rule not in RULES:
         raise ValueError(f"rule must be one of {list(RULES)}, not {rule!r}")
@@ -95,7 +96,11 @@ def best_fit(lengths: np.ndarray, capacity: Capacity, rule: str) -> tuple[np.nda
 
 
 def sequences(packed: DataFrame) -> DataFrame:
-    """One row per sequence, with its ``ids`` and the ``doc_ids`` and ``lengths`` of its pieces."""
+    """One row per sequence, with its ``ids`` and the ``doc_ids`` and ``lengths`` of its pieces.
+
+    Pieces at one offset go by length, so empty ones come first. A missing id is listed as null, and
+    a piece without ``ids`` makes its sequence's null. Other columns are ignored; no rows give none.
+    """
     parts = F.sort_array(F.collect_list(F.struct("offset", "length", "doc_id", "ids")))
     return (
         packed.groupBy("sequence_id")

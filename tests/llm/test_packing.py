@@ -104,3 +104,26 @@ def test_odd_documents(spark):
     docs = with_clashing_columns(frame(spark, DOCS, [(None, None), (1, ""), (1, "")]), "length")
     assert rows_of(tokens.word_pieces(docs, 8), "doc_id", "length") == [(1, 1), (1, 1), (None, 1)]
     assert not tokens.word_pieces(docs.limit(0), 8).count()
+
+
+@pytest.mark.parametrize("rule", RULES)
+def test_bins_equal_the_plain_version(rule):
+    """The limits are powers of two, so that no rounding can decide between two bins."""
+    limits, lengths = (128, 4, 8192), sorted(random.Random(1).choices(range(140), k=300))[::-1]
+    demands = [(length, 1, length**2) for length in lengths]
+    weights = [sum(own) / limit**3 for own, limit in zip(zip(*demands), limits)]
+
+    def score(free, demand) -> float:
+        terms = zip(free, demand, weights)
+        if rule == "dot_product":
+            return -sum(room * need * weight for room, need, weight in terms)
+        return sum((room - need) ** 2 * weight for room, need, weight in terms)
+
+    bins, expected = [], []
+    for demand in demands:
+        fitting = [n for n, free in enumerate(bins) if all(map(int.__ge__, free, demand))]
+        chosen = min(fitting, key=lambda n: score(bins[n], demand), default=len(bins))
+        bins += [limits] * (chosen == len(bins))
+        expected.append((chosen, limits[0] - bins[chosen][0]))
+        bins[chosen] = tuple(map(int.__sub__, bins[chosen], demand))
+    assert list(zip(*best_fit(np.array(lengths), Capacity(*limits), rule))) == expected
