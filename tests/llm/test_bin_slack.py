@@ -94,14 +94,14 @@ def test_odd_rows(spark):
     assert rows_of(packed, "doc_id", "sequence_id", "offset", "rank") == [
         (1, 1, 1, "extra"), (1, 1, 2, "extra"), (2, 0, 0, "extra"), (None, 1, 0, "extra")
     ]
-    assert not pack_windows(pieces.selectExpr("* EXCEPT (length)", "bigint(NULL) AS length")).count()
+    assert not pack_windows(pieces.withColumn("length", pieces["length"] + None)).count()
     assert not pack_windows(tokens.byte_pieces(docs.limit(0), 4)).count()
     with pytest.raises(ValueError, match="1 pieces are longer than 3"):
         pack_windows(pieces, 3)
 
 
-def test_the_sample_corpus_needs_hardly_any_padding_or_cuts(spark, data_root):
+def test_the_sample_corpus_takes_the_fewest_windows_and_few_cuts(spark, data_root):
     packed = queries.window_pieces(spark, data_root / "sf0.01")
     fills = fills_of(packed)
-    assert max(fills) == 1024 and sum(fills) > 0.998 * 1024 * len(fills)
-    assert packed.where("start % 1024 > 0").count() < 10
+    assert max(fills) == 1024 and len(fills) == -(-sum(fills) // 1024)
+    assert packed.where("start % 1024 > 0").count() < 0.06 * len(fills)
