@@ -67,7 +67,7 @@ def pack_windows(pieces: DataFrame, capacity: int = 1024, max_slack: int = 8) ->
         .where("turn >= 0 AND turn < pieces")
         .selectExpr(
             "number",
-            f"first_position + (turn DIV per_window) * {capacity} + turn % per_window * length AS at",
+            f"first_position + turn DIV per_window * {capacity} + turn % per_window * length AS at",
         )
         .selectExpr("number", f"at DIV {capacity} AS sequence_id", f"at % {capacity} AS offset")
     )
@@ -136,7 +136,8 @@ def _cut_in_two(across: DataFrame, capacity: int) -> DataFrame:
     head = f"({capacity} - offset)"
     parts = across.selectExpr(
         "row",
-        f"""stack(2, 0L, {head}, sequence_id, offset, {head}, row.length - {head}, sequence_id + 1, 0L)
+        f"""stack(2, 0L, {head}, sequence_id, offset,
+            {head}, row.length - {head}, sequence_id + 1, 0L)
         AS (skipped, taken, sequence_id, offset)""",
     )
     ids = F.expr("substring(row.ids, int(4 * skipped + 1), int(4 * taken))")

@@ -82,7 +82,7 @@ def numbered_turns(turns: DataFrame) -> DataFrame:
     rows = turns.select(
         F.col("conv_id").cast("bigint"),
         F.coalesce(F.col("turn").cast("bigint"), F.lit(-(2**63))).alias("turn"),
-        *[F.coalesce(F.col(name).cast("string"), F.lit("")).alias(name) for name in ("role", "text")],
+        *[F.nvl(F.col(name).cast("string"), F.lit("")).alias(name) for name in ("role", "text")],
     )
     rows = sliced_by_value(rows.where(F.isnotnull("conv_id")), "turn")
     rows = with_running_total(rows, ["conv_id"], ["turn", "role", "text"], F.lit(1))
@@ -97,7 +97,8 @@ def prefix_trie(turns: DataFrame, conversations: DataFrame | None = None) -> Pre
     if they have no turn. Without any conversation there is no node, not even a root.
     """
     prefixes, count = _prefixes(turns)
-    sketch = turns.sparkSession.sparkContext.broadcast(CountMin.of(prefixes.select(*_DIGEST), count))
+    counted = CountMin.of(prefixes.select(*_DIGEST), count)
+    sketch = turns.sparkSession.sparkContext.broadcast(counted)
 
     def estimated_at(estimate: int) -> DataFrame:
         def screen(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -150,7 +151,7 @@ def _prefixes(turns: DataFrame) -> tuple[DataFrame, int]:
 
     before = Window.partitionBy("conv_id").orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
     carried = rows.where("ends_slice AND (in_later_slice OR depth < length)").select(
-        "conv_id", SLICE, *[F.bit_xor(half).over(before).alias(f"{half}_before") for half in _DIGEST]
+        "conv_id", SLICE, *[F.bit_xor(one).over(before).alias(f"{one}_before") for one in _DIGEST]
     )
     later = rows.where("in_later_slice").join(carried, ["conv_id", SLICE])
     later = later.withColumns({half: F.expr(f"{half} ^ {half}_before") for half in _DIGEST})
@@ -206,10 +207,11 @@ def _trunk(shared: DataFrame, edges: DataFrame) -> DataFrame:
         "bigint(depth = length) AS n_ends",
     )
     parents = edges.where("NOT leaves_trunk").select(*_NODE, "parent_conv_id")
-    children = edges.selectExpr("parent_conv_id AS conv_id", "depth - 1 AS depth", "1L AS n_children")
+    children = edges.selectExpr("parent_conv_id", "depth - 1", "1L").toDF(*_NODE, "n_children")
     facts = reduce(lambda one, other: one.unionByName(other, True), [by_member, parents, children])
     return facts.groupBy(*_NODE).agg(
-        F.max("parent_conv_id").alias("parent_conv_id"), *[F.sum(name).alias(name) for name in _COUNTS]
+        F.max("parent_conv_id").alias("parent_conv_id"),
+        *[F.sum(name).alias(name) for name in _COUNTS],
     )
 
 

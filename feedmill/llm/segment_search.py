@@ -59,7 +59,8 @@ class SegmentIndex:
             return [*shard.columns, [row.tobytes() for row in packed]]
 
         first = vectors.groupBy("vec_id").agg(F.min(F.struct("label", "vector")).alias("first"))
-        dealt = first.selectExpr(f"int(pmod(xxhash64(vec_id), {shards})) AS shard", "vec_id", "first.*")
+        shard = f"int(pmod(xxhash64(vec_id), {shards})) AS shard"
+        dealt = first.selectExpr(shard, "vec_id", "first.*")
         entries = rows_from_groups(dealt.groupBy("shard"), summarise, _ENTRY)
         return cls(staged(entries, "segment-index"), shards, width)
 

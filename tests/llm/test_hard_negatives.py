@@ -1,4 +1,4 @@
-"""Filtered search finds exactly what scoring all pairs finds, and the filter does rule pairs out."""
+"""Filtered search finds exactly what scoring all pairs finds, and does rule pairs out."""
 
 import math
 
@@ -82,7 +82,8 @@ def test_bounds_rule_out_nearly_all_pairs_that_are_far_from_the_band():
 def test_odd_rows(spark):
     usable = [(0, 0, [1.0, 1.0]), (1, 0, [1.0]), (2, 1, [0.5, 0.0, 9.0]), (3, 1, []), (4, 5, [0.5])]
     flaws = [None, [None], [math.nan], [math.inf], [0.5, 0.0, 1e30]]
-    unusable = [(None, 1, [0.5]), (5, None, [0.5]), *[(6 + n, 1, one) for n, one in enumerate(flaws)]]
+    unusable = [(None, 1, [0.5]), (5, None, [0.5])]
+    unusable += [(6 + n, 1, one) for n, one in enumerate(flaws)]
     embeddings = spark.createDataFrame([*usable, *usable, *unusable], EMBEDDINGS)
     embeddings = with_clashing_columns(embeddings, "vector", "score", "shard", "rank")
     assert rows_of(hard_negatives(embeddings, F.lit(True))) == plain_negatives(usable, range(5))

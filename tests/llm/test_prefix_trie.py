@@ -61,7 +61,8 @@ def branching_turns() -> list[tuple]:
     ]
     for conv_id, length, fork in [(400, 60, 60), (401, 60, 60), (402, 70, 33), (403, 21, 60)]:
         rows += [(conv_id, 3 * n, "bot", f"{n}{conv_id * (n >= fork)}") for n in range(length)]
-    return [*rows, *rows[:30], (None, 0, "user", "x"), *[(n, 0, "", "y" * 99_000) for n in (7, 999)]]
+    very_long = [(n, 0, "", "y" * 99_000) for n in (7, 999)]
+    return [*rows, *rows[:30], (None, 0, "user", "x"), *very_long]
 
 
 def test_a_small_trie_worked_out_by_hand(spark):
