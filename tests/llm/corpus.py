@@ -37,7 +37,7 @@ def corpus_in_duckdb(folder: Path) -> duckdb.DuckDBPyConnection:
 
 
 def colliding_texts(spark) -> tuple[str, str]:
-    """Two texts of different lengths with one 32-bit hash, which must not be taken for each other."""
+    """Two texts of different lengths that have the same 32-bit hash."""
     texts = spark.range(400_000).selectExpr("concat(id, repeat(concat(' w', id), id % 50)) AS text")
-    pairs = texts.groupBy(F.hash("text")).agg(F.min("text").alias("one"), F.max("text").alias("other"))
-    return pairs.orderBy(F.expr("abs(length(one) - length(other))").desc()).first()[1:]
+    pairs = texts.groupBy(F.hash("text")).agg(F.min("text"), F.max("text")).toDF("_", "one", "two")
+    return pairs.orderBy(F.expr("abs(length(one) - length(two))").desc()).first()[1:]
