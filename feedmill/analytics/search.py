@@ -24,6 +24,7 @@ from feedmill.functions.markup import all_matches
 from feedmill.operators.lookup import lookup
 from feedmill.operators.ordering import first_rows
 from feedmill.operators.sieve import sieved
+from feedmill.operators.sizing import spread
 from feedmill.sources.scratch import staged, staged_and_measured
 from feedmill.store.current import current_comments, current_posts
 
@@ -116,7 +117,7 @@ def _records(texts: DataFrame) -> tuple[DataFrame, tuple[int, float | None]]:
 def _vectors(records: DataFrame, asked: DataFrame, mean_length: float) -> DataFrame:
     """Each distinct text's ``copies``, and the ``weights`` in it of the terms asked for."""
     # Grouped by the id alone, the rows need no further shuffle for the two aggregates below.
-    distinct = records.groupBy("text_id").agg(
+    distinct = spread(records, "text_id").groupBy("text_id").agg(
         F.any_value("wording").alias("wording"), F.count("*").alias("copies")
     )
     length, term = F.length("wording") - 1, F.explode(_terms(F.col("wording")))
@@ -145,7 +146,8 @@ def _scored(pairs: DataFrame, asked: DataFrame, vectors: DataFrame) -> DataFrame
     """The whole ``score`` of each distinct pair that reaches its phrase's ``bar``."""
     pairs = staged(pairs.select("phrase", "text_id").distinct(), "search-pairs")
     terms = F.sort_array(F.collect_list(F.struct("term", "idf"))).alias("terms")
-    described = lookup(pairs, asked.groupBy("phrase", "bar").agg(terms), ["phrase"])
+    phrases = asked.groupBy("phrase", "bar").agg(terms)
+    described = lookup(spread(pairs, "phrase", "text_id"), phrases, ["phrase"])
     sizes = pairs.groupBy("text_id").count()
     both = lookup(described, sieved(vectors, pairs, ["text_id"]), ["text_id"], sizes=sizes)
 

@@ -59,7 +59,7 @@ class Moves:
     def note(self, known: DataFrame | None, written: DataFrame) -> None:
         """Look at the keys of the ``written`` rows, or at all keys if nothing is ``known``."""
         state, key = self._state(), list(self.key)
-        if known is None:
+        if known is None or len(self.batches()) == 1:
             left = self._places_left(self.versions(None))
         else:
             keys = written.select(*key).distinct()
