@@ -8,7 +8,7 @@
    and the full sets confirm them. It returns one root per member, never pairs.
 4. Where a neighbourhood needed several blocks, the *strays* that did not reach the leader may still
    be linked across blocks. Those that provably have too much text of their own are left out, and
-   the others meet every block if they fit into one. More of them are the mark of a template, and
+   the others meet every block if they fit into a few. More of them are the mark of a template, and
    are left to ``templates``. So no bucket is capped and no candidate is lost.
 """
 
@@ -25,13 +25,16 @@ from feedmill.llm import hyperminhash as sketching
 from feedmill.llm.tables import identified, joined_by_document, staged, staged_and_counted, variant
 from feedmill.llm.tasks import as_bytes, as_lists, rows_from_groups, with_text_columns
 from feedmill.llm.templates import roots_in_crowds
-from feedmill.operators.lookup import lane_of
+from feedmill.operators.lookup import every_lane, lane_of
 from feedmill.operators.sieve import sieved
 
 # A block holds about this many sets, or fewer if they have more shingles than this together.
 BLOCK_SETS = 128
 BLOCK_SHINGLES = 1 << 21
 
+# Up to this many blocks of strays, copying the members for each costs less than finding passages.
+FEW_STRAY_BLOCKS = 6
+
 # Up to this many links between the roots of different blocks are merged in one task.
 FEW_LINKS = 200_000
 
@@ -172,22 +175,31 @@ def _able_to_link(searched: DataFrame, percent: int) -> DataFrame:
 
 
 def _across_blocks(unsettled: DataFrame, sets: DataFrame, matcher: "_Matcher") -> DataFrame:
-    """The roots that strays have by their links into other blocks."""
+    """The roots that strays have by their links into other blocks.
+
+    A few blocks of strays, the ``rows`` of a grid, each meet each block of members.
+    """
     grids = unsettled.groupBy("leader").agg(
-        _blocks(F.when(F.col("is_stray"), F.col("n_shingles"))).alias("stray_blocks"),
-        _blocks(F.col("n_shingles")).alias("blocks"),
+        _blocks(F.when(F.col("is_stray"), F.col("n_shingles"))).alias("rows"),
+        _blocks(F.col("n_shingles")).alias("columns"),
+    )
+    grids, templated = staged_and_counted(grids, "grids", where=f"rows > {FEW_STRAY_BLOCKS}")
+    rows, columns = F.col("rows"), F.col("columns")
+    members = unsettled.join(grids.where(rows.between(1, FEW_STRAY_BLOCKS)), "leader")
+    members = members.join(sets, "node")
+    across = members.where("is_stray").withColumn("row", lane_of(["node"], rows))
+    down = members.withColumn("column", lane_of(["node"], columns))
+    tiles = (
+        across.withColumn("column", every_lane(columns))
+        .unionByName(down.withColumn("row", every_lane(rows)))
+        .groupBy("leader", "row", "column")
     )
-    grids, templated = staged_and_counted(grids, "grids", where="stray_blocks > 1")
-    members = unsettled.join(grids.where("stray_blocks = 1"), "leader").join(sets, "node")
-    own_block = F.array(lane_of(["node"], F.col("blocks")))
-    blocks = F.when(F.col("is_stray"), F.expr("sequence(0, blocks - 1)")).otherwise(own_block)
-    tiles = members.withColumn("block", F.explode(blocks)).groupBy("leader", "block")
     roots = rows_from_groups(tiles, matcher.search_tile, "node bigint, root bigint")
     if not templated:
         return roots
 
     # A template makes many neighbourhoods of much the same members, which are searched as one.
-    members = unsettled.join(grids.where("stray_blocks > 1"), "leader")
+    members = unsettled.join(grids.where(rows > FEW_STRAY_BLOCKS), "leader")
     crowds = _merged(members.selectExpr("node", "leader AS root")).toDF("node", "crowd")
     members = members.groupBy("node", "n_shingles").agg(F.bool_or("is_stray").alias("is_stray"))
     members = staged(members.join(crowds, "node").join(sets.drop("sketch"), "node"), "crowds")

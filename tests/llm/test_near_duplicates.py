@@ -70,6 +70,7 @@ def test_no_link_is_lost_between_the_blocks_of_a_large_group(spark, huge, monkey
 
 def test_templated_pages_are_linked_exactly_without_meeting_all_others(spark, monkeypatch):
     monkeypatch.setattr(near_duplicates, "BLOCK_SETS", 40)
+    monkeypatch.setattr(near_duplicates, "FEW_STRAY_BLOCKS", 1)
     monkeypatch.setattr(templates, "TILE_SETS", 16)
     draw, stock = random.Random(2), [prose(n, 38 + n % 5, 10**6) for n in range(1, 90)]
     texts = [" ".join(sum(draw.sample(stock, 3), prose(0, 300, 10**6))) for _ in range(600)]
