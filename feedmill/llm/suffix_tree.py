@@ -44,10 +44,10 @@ from feedmill.operators.lookup import every_lane, lane_of
 from feedmill.sources.scratch import Workspace
 
 # Texts are counted and scored in blocks of about this size, and a shard gets about so many keys.
-BLOCK_BYTES = 8 << 20
+BLOCK_BYTES = 4_500_000
 SHARD_KEYS = 1 << 20
 
-# Requests are twice the size of their texts, so blocks ask in waves that each free their shuffle.
+# Requests are twice the size of their texts, so scoring goes in waves that free their shuffles.
 WAVES = 3
 
 # A filter of contexts has at most 2 ** this many bits. A full one costs time, but loses nothing.
@@ -159,27 +159,29 @@ def scored(docs: DataFrame, tree: SuffixTree) -> DataFrame:
     Neither counts nor contexts are broadcast. Texts form blocks where they lie, so copies do not
     gather, and a block asks each shard of the tree once for the keys that it needs.
     """
-    texts = docs.select("text", F.col("doc_id").cast("bigint"))
-    blocks = rows_from_texts(texts, _encoded, _BLOCK, slice_bytes=BLOCK_BYTES)
-    blocks = staged(blocks.withColumn("block", F.monotonically_increasing_id()), "token-blocks")
+    spark, texts = docs.sparkSession, docs.select("text", F.col("doc_id").cast("bigint"))
     root = _Root(tree.train_tokens, tree.vocabulary, tree.pseudo_count)
     retained = _filter_of(tree.nodes.where("part = 'contexts'"), 0)
     scorer = _Scorer(retained, tree.depth, root, Sharding(tree.shard_bits))
-    scorer = docs.sparkSession.sparkContext.broadcast(scorer)
-
-    # Where far more is scored than was learned from, several tasks serve each shard.
-    tokens = blocks.agg(F.sum("tokens")).first()[0] or 0
-    lanes = F.lit((tokens >> tree.shard_bits) // (2 * SHARD_KEYS) + 1)
-    served = tree.nodes.withColumn("lane", every_lane(lanes)).groupBy("shard", "lane")
-
-    def answered(wave: int) -> DataFrame:
-        own = blocks.where(F.pmod(F.hash("block"), F.lit(WAVES)) == wave).select("block", "data")
-        requests = rows_from_each(own, lambda *row: scorer.value.ask(*row), CELL)
-        requests = requests.withColumn("lane", lane_of(["block"], lanes)).groupBy("shard", "lane")
-        return staged(rows_from_cogroups(requests, served, _looked_up, CELL), "tree-answers")
-
-    answers = reduce(DataFrame.union, map(answered, range(WAVES)))
-    return _by_block(blocks, answers, lambda *both: scorer.value.score(*both), _SCORES)
+    scorer = spark.sparkContext.broadcast(scorer)
+
+    with Workspace(spark) as steps:
+        blocks = rows_from_texts(texts, _encoded, _BLOCK, slice_bytes=BLOCK_BYTES)
+        blocks = steps.staged(blocks.withColumn("block", F.monotonically_increasing_id()))
+        # Where far more is scored than was learned from, several tasks serve each shard.
+        tokens = blocks.agg(F.sum("tokens")).first()[0] or 0
+        lanes = F.lit((tokens >> tree.shard_bits) // (WAVES * SHARD_KEYS) + 1)
+        served = tree.nodes.withColumn("lane", every_lane(lanes)).groupBy("shard", "lane")
+
+        def scores(wave: int) -> DataFrame:
+            own = blocks.where(F.pmod(F.hash("block"), F.lit(WAVES)) == wave)
+            asked = rows_from_each(own["block", "data"], lambda *row: scorer.value.ask(*row), CELL)
+            asked = asked.withColumn("lane", lane_of(["block"], lanes)).groupBy("shard", "lane")
+            answers = rows_from_cogroups(asked, served, _looked_up, CELL)
+            found = _by_block(own, answers, lambda *both: scorer.value.score(*both), _SCORES)
+            return staged(found, "scores")
+
+        return reduce(DataFrame.union, map(scores, range(WAVES)))
 
 
 def _by_block(rows: DataFrame, answers: DataFrame, compute: Callable, schema: str) -> DataFrame:
