@@ -63,10 +63,9 @@ class Buckets:
         return reduce(DataFrame.union, found)
 
     def _copy_if_due(self, rows: DataFrame, path: str) -> bool:
-        spark, fill = rows.sparkSession, input_bytes(rows) // BUCKET_BYTES
-        scans = (f"{path}/_scan-{number}" for number in range(SCANS_BEFORE_COPY))
-        if fill < MIN_BUCKETS or any(files.claim(spark, scan) for scan in scans):
+        if not is_worth_preparing(rows, path):
             return False
+        spark, fill = rows.sparkSession, input_bytes(rows) // BUCKET_BYTES
         count = min(1 << fill.bit_length() - 1, MAX_BUCKETS)
         copy = Table(spark, path, self.columns, partition_by={"bucket": self._bucket(count)})
         copy.replace(rows, label=str(count))
@@ -84,6 +83,13 @@ class Buckets:
         return f"pmod(xxhash64({', '.join(self.by)}), {count})"
 
 
+def is_worth_preparing(rows: DataFrame, path: str) -> bool:
+    """Whether a part is large and has been scanned often. Asking counts a scan under ``path``."""
+    scans = (f"{path}/_scan-{number}" for number in range(SCANS_BEFORE_COPY))
+    is_large = input_bytes(rows) >= MIN_BUCKETS * BUCKET_BYTES
+    return is_large and not any(files.claim(rows.sparkSession, scan) for scan in scans)
+
+
 def parts_of(batches: Sequence[str], read: Callable[[Sequence[str]], DataFrame]) -> Parts:
     """A table's batches as parts, each to be read by ``read``."""
     return {files.name_for(*map(name_of, run)): partial(read, run) for run in _runs(batches)}

@@ -60,28 +60,30 @@ class Moves:
         """Look at the keys of the ``written`` rows, or at all keys if nothing is ``known``."""
         state, key = self._state(), list(self.key)
         if known is None or len(self.batches()) == 1:
-            left = self._places_left(self.versions(None))
+            left = places_left(self.versions(None), key, self.place)
         else:
             keys = written.select(*key).distinct()
-            found = self._places_left(narrowed_to(self.versions(keys), keys, key))
+            found = places_left(narrowed_to(self.versions(keys), keys, key), key, self.place)
             left = found.join(keys, key, "left_semi").union(known.join(keys, key, "left_anti"))
         self.table.replace(left, label=state)
 
-    def _places_left(self, versions: DataFrame) -> DataFrame:
-        placed = versions.withColumn("place", F.expr(self.place))
-        order = dict.fromkeys(["crawled_at", *placed.drop(*self.key).columns])
-        moved = (
-            placed.groupBy(*self.key)
-            .agg(
-                F.max(F.struct(*order))["place"].alias("now"),
-                (F.min("place") != F.max("place")).alias("has_moved"),
-            )
-            .where("has_moved")
-        )
-        places = lookup(placed.select(*self.key, "place").distinct(), moved, self.key)
-        return places.where("place != now").select(*self.key, "place")
-
     def _state(self) -> str:
         """A name for the batches that may have moved a key; empty if there are none."""
         doubtful = [name_of(batch) for batch in self.batches() if label_of(batch) != NEW_KEYS]
         return files.name_for(*doubtful) if doubtful else ""
+
+
+def places_left(versions: DataFrame, key: Sequence[str], place: str) -> DataFrame:
+    """Each key with every ``place`` at which it has a version, but not its newest."""
+    placed = versions.withColumn("place", F.expr(place))
+    order = dict.fromkeys(["crawled_at", *placed.drop(*key).columns])
+    moved = (
+        placed.groupBy(*key)
+        .agg(
+            F.max(F.struct(*order))["place"].alias("now"),
+            (F.min("place") != F.max("place")).alias("has_moved"),
+        )
+        .where("has_moved")
+    )
+    places = lookup(placed.select(*key, "place").distinct(), moved, key)
+    return places.where("place != now").select(*key, "place")

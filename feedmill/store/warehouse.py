@@ -32,11 +32,12 @@ from feedmill.schemas import (
 from feedmill.sources.dataset import Dataset
 from feedmill.sources.scratch import scratch_path
 from feedmill.store import catalog
-from feedmill.store.buckets import Buckets, parts_of
+from feedmill.store.buckets import Buckets, Parts, parts_of
 from feedmill.store.current import histories_of, histories_under
 from feedmill.store.guarded import GuardedTable
 from feedmill.store.lease import Lease
 from feedmill.store.moves import NEW_KEYS, Moves
+from feedmill.store.overlay import Overlay
 from feedmill.store.table import Table
 
 
@@ -176,38 +177,43 @@ class Store:
     def posts_on(self, days: DateRange) -> DataFrame:
         """Rows whose newest per ``mid`` is the current one, with all posts now on these days.
 
-        This reads those days and the table of moves. Earlier tables have no such table, so with
-        them all history is scanned for newer versions.
+        This reads those days and the small tables of moves. Only while these are incomplete, or
+        not worth making for an earlier table, is all history scanned for newer versions.
         """
-        dated, moves = self.posts_dated(days), self._moves(POSTS)
-        if self._has_earlier(POSTS.family) or not moves.is_complete():
-            return histories_of(self.posts(), dated, POSTS.key)
-        return moves.without_outdated(dated)
+        if not self._knows_moves(POSTS):
+            return histories_of(self.posts(), self.posts_dated(days), POSTS.key)
+        rows = self._moves(POSTS).without_outdated(self.written().posts_dated(days))
+        if not self._has_earlier(POSTS.family):
+            return rows
+        earlier = self.earlier[POSTS.family].where(days.covers("created_at"))
+        return self._overlay(POSTS).without_outdated(earlier.union(rows))
 
     def comments_under(self, parents: DataFrame, depth: int) -> DataFrame:
         """Like ``posts_on``, for the comments now at a depth under ``parents``, a column of ids.
 
         The rows have at least the columns of ``BY_PARENT``.
         """
-        moves, parents = self._moves(COMMENTS_L1), parents.toDF("parent_id")
-        if self._has_earlier(COMMENTS_L1.family) or not moves.is_complete():
+        parents, family = parents.toDF("parent_id"), COMMENTS_L1.family
+        if not self._knows_moves(COMMENTS_L1):
             return histories_under(self.comments(), parents, depth)
-        level = self.around(BY_PARENT, parents).where(F.col("depth") == depth)
-        return moves.without_outdated(sieved(level, parents, BY_PARENT.by))
+
+        def children(parts: Parts) -> DataFrame:
+            level = self._buckets(BY_PARENT).around(parts, parents).where(F.col("depth") == depth)
+            return sieved(level, parents, BY_PARENT.by)
+
+        rows = self._moves(COMMENTS_L1).without_outdated(children(self._written_parts(family)))
+        if not self._has_earlier(family):
+            return rows
+        earlier = children(self._earlier_parts(family))
+        return self._overlay(COMMENTS_L1).without_outdated(earlier.union(rows))
 
     def around(self, access: Access, wanted: DataFrame) -> DataFrame:
         """Rows that include all that agree with a ``wanted`` one in ``access.by``.
 
         Of a large table, only the buckets of the wanted keys are read.
         """
-        family, parts = access.family, {}
-        if self._has_earlier(family):
-            parts[self.earlier.version(family)] = lambda: self.earlier[family]
-        for spec in _tables_of(family):
-            parts |= parts_of(self.table(spec).batches(), partial(self._read, spec))
-        columns = {name: FAMILY_COLUMNS[family][name] for name in (*access.by, *access.others)}
-        path = f"{self.root}/_buckets/{family}-by-{'-'.join(access.by)}"
-        return Buckets(path, columns, access.by).around(parts, wanted)
+        parts = self._earlier_parts(access.family) | self._written_parts(access.family)
+        return self._buckets(access).around(parts, wanted)
 
     def keys_around(self, spec: TableSpec, rows: DataFrame) -> DataFrame:
         """Stored keys, with repeats, that include those of the rows and their boards or lists."""
@@ -277,6 +283,39 @@ class Store:
         table = self.table(spec)
         return _shaped(spec, table.read() if batches is None else table.read_batches(batches))
 
+    def _earlier_parts(self, family: str) -> Parts:
+        if not self._has_earlier(family):
+            return {}
+        return {self.earlier.version(family): lambda: self.earlier[family]}
+
+    def _written_parts(self, family: str) -> Parts:
+        parts = {}
+        for spec in _tables_of(family):
+            parts |= parts_of(self.table(spec).batches(), partial(self._read, spec))
+        return parts
+
+    def _buckets(self, access: Access) -> Buckets:
+        family = access.family
+        columns = {name: FAMILY_COLUMNS[family][name] for name in (*access.by, *access.others)}
+        path = f"{self.root}/_buckets/{family}-by-{'-'.join(access.by)}"
+        return Buckets(path, columns, access.by)
+
+    def _knows_moves(self, spec: TableSpec) -> bool:
+        covers_earlier = not self._has_earlier(spec.family) or self._overlay(spec).is_due()
+        return covers_earlier and self._moves(spec).is_complete()
+
+    def _overlay(self, spec: TableSpec) -> Overlay:
+        family, by_key = spec.family, self._buckets(BY_KEY[spec.family])
+        return Overlay(
+            path=f"{self.root}/_moves/{family}-over-{self.earlier.version(family)}",
+            columns=by_key.columns,
+            key=spec.key,
+            place=_PLACES[family],
+            earlier=self.earlier[family],
+            earlier_around=partial(by_key.around, self._earlier_parts(family)),
+            parts=partial(self._written_parts, family),
+        )
+
     def _moves(self, spec: TableSpec) -> Moves:
         family, written = spec.family, self.written().only({})
         access = BY_KEY[family]

@@ -1,6 +1,7 @@
 """A small load or a job on a few days reads what it needs, and not all history."""
 
 from datetime import timedelta
+from itertools import permutations, product
 from pathlib import Path
 
 import pytest
@@ -12,6 +13,7 @@ from feedmill.plans.parameters import DEFAULT_DAYS
 from feedmill.plans.worklists import threads_at
 from feedmill.schemas import COMMENT_LEVELS, COMMENTS_L1, INPUT_TABLES, POSTS, ddl
 from feedmill.store import buckets
+from feedmill.store.current import current_comments, current_posts
 from feedmill.store.moves import Moves
 from feedmill.store.setup import set_up
 from feedmill.streaming.loads import CommentLoad
@@ -159,3 +161,61 @@ def test_a_stop_before_the_moves_are_noted_misleads_nobody(spark, moving, monkey
     assert threads(moving, 1) == ["came"]
     set_up(moving, specs=[POSTS])
     assert rows_of(moving.posts_on(DEFAULT_DAYS), "mid") == [("came",)]
+
+
+def every_history(version) -> list[list]:
+    """Four loads that store keys here, elsewhere or not at all, crawled in every order."""
+    loads = [[], [], [], []]
+    cases = product(product([True, False, None], repeat=4), permutations(range(4)))
+    for key, (places, ages) in enumerate(cases):
+        for load, is_here, age in zip(loads, places, ages):
+            if is_here is not None:
+                load.append(version(str(key), is_here, LATER + timedelta(hours=age)))
+    return loads
+
+
+def test_days_on_top_of_an_earlier_table_are_read_without_the_other_days(
+    spark, make_dataset, open_store, small_buckets, capsys
+):
+    def version(mid, is_here, crawled_at):
+        created_at = make.POSTED if is_here else LONG_AGO
+        return make.stored_post(mid, 1, created_at=created_at, crawled_at=crawled_at)
+
+    def in_range(rows):
+        current = current_posts(rows, "created_at", "crawled_at")
+        return rows_of(current.where(DEFAULT_DAYS.covers("created_at")))
+
+    first, second, *appends = every_history(version)
+    store = open_store(make_dataset(stored_posts=first + second))
+    assert in_range(store.posts_on(DEFAULT_DAYS)) == in_range(store.posts())
+    for rows in appends:
+        store.written().table(POSTS).append(posts(spark, *rows))
+        assert in_range(store.posts_on(DEFAULT_DAYS)) == in_range(store.posts())
+
+    notes = sorted(Path(store.root, "_moves").rglob("*"))
+    store.posts_on(DEFAULT_DAYS).explain("formatted")
+    plan = capsys.readouterr().out
+    scans = [one.partition("\n\n")[0] for one in plan.split(") Scan parquet")[1:]]
+    assert scans and all("/_moves/" in scan or "2022-04-29" in scan for scan in scans)
+    assert sorted(Path(store.root, "_moves").rglob("*")) == notes
+
+
+def test_comments_on_top_of_an_earlier_table_are_found_in_their_buckets(
+    spark, make_dataset, open_store, small_buckets, monkeypatch
+):
+    def version(comment_id, is_here, crawled_at):
+        return make.stored_comment(comment_id, "here" if is_here else "away", crawled_at=crawled_at)
+
+    def under_post(rows):
+        current = current_comments(rows, "depth", "parent_id", "crawled_at")
+        return rows_of(current.where("depth = 1 AND parent_id = 'here'"))
+
+    monkeypatch.setattr(buckets, "SCANS_BEFORE_COPY", 0)
+    first, second, *appends = every_history(version)
+    store = open_store(make_dataset(stored_comments=first + second))
+    for (spec, parent), rows in zip(COMMENT_LEVELS.values(), appends):
+        store.table(spec).append(comments(spark, parent, *rows))
+
+    found = store.comments_under(frame(spark, "mid string", [("here",)]), 1)
+    assert all("/bucket=" in path or "/_moves/" in path for path in found.inputFiles())
+    assert under_post(found) == under_post(store.comments())
