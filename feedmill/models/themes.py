@@ -1,50 +1,56 @@
-"""Discovering the themes of posts without labels, by latent Dirichlet allocation.
+"""Discovering the themes of posts without labels, by clustering in a latent semantic space.
 
 A single post is too short to show which terms belong together, so the model learns from each
-author's posts pooled (Mehrotra and others, 2013), and is then applied to every post.
+author's posts pooled (Mehrotra and others, 2013). The pools' leading singular directions keep the
+terms that go together and drop the noise. Themes are the clusters of pools in that space, and every
+post is then written as a combination of their centres.
 """
 
-from pyspark.ml.clustering import LDA
-from pyspark.ml.feature import CountVectorizer
-from pyspark.ml.functions import vector_to_array
+from functools import partial
+
+import numpy as np
+from pyspark.ml.clustering import KMeans
+from pyspark.ml.feature import Normalizer
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedmill.functions.binding import with_computed
 from feedmill.functions.text import terms
+from feedmill.models.subspace import leading_subspace, projected
 from feedmill.operators.ordering import first_rows
 from feedmill.operators.sizing import spread
+from feedmill.session import side_by_side
 from feedmill.sources.scratch import staged, staged_and_counted
 from feedmill.store.current import current_posts
 
-# Terms are hashed into this many buckets, so every term counts however many there are.
-BUCKETS = 1 << 14
+# Terms are hashed into this many buckets, so every term counts and the model's size is bounded.
+BUCKETS = 1 << 16
 MAIN_WORDS = 8
 
-# A #topic# that an author names says as much about their theme as this many other terms.
-TOPIC_WEIGHT = 8
-
-# Each step of training goes over all authors, and so over all posts.
-STEPS = 20
+TOLERANCE = 1e-3
 SEED = 1
 
-# Dirichlet priors. With Spark's much sharper defaults, short posts stick to the theme that they
-# draw first.
-THEME_PRIOR = 0.5
-TERM_PRIOR = 1.0
+# A clustering may join two themes and split a third, so the tightest of several is kept.
+CLUSTERINGS = 6
 
+# Spark's k-means wants a limit on its steps. With this one, only the tolerance ends it.
+_ANY_NUMBER = 2**31 - 1
 
-def author_themes(posts: DataFrame, count: int) -> DataFrame:
+
+def author_themes(posts: DataFrame, count: int, tolerance: float = TOLERANCE) -> DataFrame:
     """One row per author and theme, for ``count`` themes.
 
     ``share`` is the theme's mean weight in the author's ``posts`` with text, so an author's shares
-    sum to 1. ``main_words`` are the theme's most telling terms, separated by spaces.
+    sum to 1. ``main_words`` are the theme's most telling terms, separated by spaces. Themes are
+    numbered from the one with the most authors; those that too few authors leave over have no share
+    and no words. Training goes over all posts until a step changes less than ``tolerance``.
     """
     texts = spread(current_posts(posts, "uid", "content"), "mid")
     documents, document_count = staged_and_counted(
         with_computed(texts, {"terms": terms(F.col("content"))})
         .where("size(terms) > 0")
-        .select("uid", "terms"),
+        .select("uid", "terms", F.transform("terms", _bucket).alias("indices")),
         "documents",
     )
     if not document_count:
@@ -52,26 +58,12 @@ def author_themes(posts: DataFrame, count: int) -> DataFrame:
             "uid", "0 AS theme", "'' AS main_words", "0D AS share", "0L AS posts"
         )
 
-    pools = staged(_pooled(documents), "pools")
-    # Only the buckets in use become features; the prior of empty ones would drown a small corpus.
-    counter = CountVectorizer(inputCol="buckets", outputCol="features", vocabSize=BUCKETS)
-    counter = counter.fit(pools)
-    model = LDA(
-        k=count,
-        maxIter=STEPS,
-        subsamplingRate=1.0,
-        learningOffset=1.0,
-        docConcentration=[THEME_PRIOR],
-        topicConcentration=TERM_PRIOR,
-        optimizeDocConcentration=False,
-        seed=SEED,
-    ).fit(counter.transform(spread(pools, "uid")))
-
-    mix = vector_to_array("topicDistribution").alias("mix")
-    hashed = documents.withColumn("buckets", F.transform("terms", _bucket))
-    weights = model.transform(counter.transform(hashed)).select("uid", "terms", mix)
-    weights = staged(weights, "theme-mixes")
-    main_words = _main_words(weights, count)
+    pools, rarity = _pooled(documents)
+    directions = leading_subspace(pools, BUCKETS, count, tolerance, SEED).directions
+    centres = _centres(projected(pools, directions, "point"), count, tolerance)
+    loadings = rarity[:, None] * directions @ np.linalg.pinv(centres)
+    weights = staged(_with_mix(documents, loadings, count), "theme-mixes")
+    main_words = _main_words(weights, len(centres)) + [""] * (count - len(centres))
     mean_mix = F.array(*[F.avg(F.col("mix")[theme]) for theme in range(count)])
     return (
         weights.groupBy("uid")
@@ -83,20 +75,60 @@ def author_themes(posts: DataFrame, count: int) -> DataFrame:
 
 
 def _bucket(term: Column) -> Column:
-    return F.pmod(F.xxhash64(term), F.lit(BUCKETS)).cast("string")
+    return F.pmod(F.xxhash64(term), F.lit(BUCKETS)).cast("int")
 
 
-def _pooled(posts: DataFrame) -> DataFrame:
-    """Each author's ``buckets``, repeated by the logarithm of their use, which bounds the row."""
-    weight = F.when(F.col("term").startswith("#"), TOPIC_WEIGHT).otherwise(1)
-    repeated = F.expr("array_repeat(bucket, weight * int(log2(count) + 1))")
-    return (
-        posts.select("uid", F.explode("terms").alias("term"))
-        .groupBy("uid", _bucket(F.col("term")).alias("bucket"), weight.alias("weight"))
-        .count()
+def _pooled(documents: DataFrame) -> tuple[DataFrame, np.ndarray]:
+    """Each author's TF-IDF vector, and each bucket's IDF.
+
+    The vectors have length 1, so that a few authors who write a lot do not make the themes.
+    """
+    uses = documents.select("uid", F.explode("indices").alias("bucket"))
+    uses = staged(uses.groupBy("uid", "bucket").count(), "term-uses")
+    authors = uses.select("uid").distinct().count()
+    idf = F.log((authors + 1) / F.count("*")).alias("rarity")
+    rarities = staged(uses.groupBy("bucket").agg(idf), "rarities")
+    weighted = uses.join(F.broadcast(rarities), "bucket").selectExpr(
+        "uid", "bucket", "(1 + ln(count)) * rarity AS weight"
+    )
+    pools = (
+        spread(weighted, "uid")
         .groupBy("uid")
-        .agg(F.flatten(F.collect_list(repeated)).alias("buckets"))
+        .agg(
+            F.expr("collect_list(struct(bucket, weight)) AS cells"),
+            F.expr("sqrt(sum(weight * weight)) AS norm"),
+        )
+        .selectExpr("cells.bucket AS indices", "transform(cells.weight, x -> x / norm) AS values")
     )
+    buckets, values = map(np.asarray, rarities.toArrow().columns)
+    return staged(pools, "pools"), np.bincount(buckets, values, BUCKETS)
+
+
+def _centres(pools: DataFrame, count: int, tolerance: float) -> np.ndarray:
+    """The centres of at most ``count`` clusters of the points' directions, the largest first."""
+    vectors = pools.select(array_to_vector("point").alias("point"))
+    points = Normalizer(inputCol="point", outputCol="features").transform(vectors)
+    points = staged(points.select("features"), "pool-points")
+
+    def cluster(seed: int) -> tuple[float, np.ndarray]:
+        model = KMeans(k=max(count, 2), tol=tolerance, maxIter=_ANY_NUMBER, seed=seed).fit(points)
+        centres = np.array(model.clusterCenters())
+        sizes = np.array(model.summary.clusterSizes[: len(centres)])
+        return model.summary.trainingCost, centres[np.argsort(-sizes, kind="stable")[:count]]
+
+    tries = [partial(cluster, SEED + number) for number in range(CLUSTERINGS)]
+    return min(side_by_side(pools.sparkSession, *tries), key=lambda found: found[0])[1]
+
+
+def _with_mix(documents: DataFrame, loadings: np.ndarray, count: int) -> DataFrame:
+    """Each post's ``mix``: the squares of its positive coefficients, or even if it has none."""
+    found = loadings.shape[1]
+    vectors = documents.withColumn("values", F.expr("array_repeat(1D, size(indices))"))
+    squares = F.transform("mix", lambda part: F.greatest(part, F.lit(1e-9)) ** 2)
+    rows = with_computed(projected(vectors, loadings, "mix"), {"squares": squares})
+    rows = with_computed(rows, {"total": F.expr("aggregate(squares, 0D, (sum, x) -> sum + x)")})
+    mix = f"concat(transform(squares, x -> x / total), array_repeat(0D, {count - found})) AS mix"
+    return rows.selectExpr("uid", "terms", mix)
 
 
 def _main_words(weights: DataFrame, count: int) -> list[str]:
