@@ -14,6 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from feedmill.llm.packing import sequences
 from feedmill.llm.tables import staged
 from feedmill.operators.ordering import numbered
 
@@ -78,6 +79,20 @@ def pack_windows(pieces: DataFrame, capacity: int = 1024, max_slack: int = 8) ->
     return whole.union(_cut_in_two(across, capacity))
 
 
+def padded_windows(packed: DataFrame, capacity: int = 1024, pad_id: int = 0) -> DataFrame:
+    """The training windows of ``pack_windows``, as ``packing.sequences`` with their ``padding``.
+
+    ``ids`` are filled up to ``capacity`` with ``pad_id``, unless their number is a power of two.
+    ``lengths`` gives the blocks of the attention mask, so no piece need attend to another or to the
+    padding. Other columns are ignored, and no rows give no rows.
+    """
+    used = F.expr("octet_length(ids) DIV 4")
+    padding = F.when(F.bit_count(used) == 1, 0).otherwise(capacity - used).cast("int")
+    filler = F.unhex(F.repeat(F.lit(pad_id.to_bytes(4, "little").hex()), "padding"))
+    windows = sequences(packed).withColumn("padding", padding)
+    return windows.withColumn("ids", F.concat("ids", filler))
+
+
 def plan(
     histogram: Mapping[int, int], capacity: int, max_slack: int
 ) -> tuple[list[Pattern], Counter]:

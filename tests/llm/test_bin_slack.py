@@ -14,7 +14,7 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from feedmill.llm import queries, tokens
-from feedmill.llm.bin_slack import fullest, pack_windows, plan
+from feedmill.llm.bin_slack import fullest, pack_windows, padded_windows, plan
 from tests.llm.corpus import DOCS, ODD_TEXTS, documents, prose, with_clashing_columns
 from tests.support import frame, rows_of
 
@@ -105,3 +105,17 @@ def test_the_sample_corpus_takes_the_fewest_windows_and_few_cuts(spark, data_roo
     fills = fills_of(packed)
     assert max(fills) == 1024 and len(fills) == -(-sum(fills) // 1024)
     assert packed.where("start % 1024 > 0").count() < 0.06 * len(fills)
+
+
+def test_windows_are_padded_unless_they_hold_a_power_of_two(spark):
+    lengths = {1: 7, 2: 6, 3: 2, 4: 4}
+    rows = [(one, 0, size, np.full(size, one, "<u4").tobytes()) for one, size in lengths.items()]
+    pieces = spark.createDataFrame(rows, "doc_id bigint, start bigint, length bigint, ids binary")
+    packed = with_clashing_columns(pack_windows(pieces, 8, max_slack=8), "padding", "parts")
+
+    windows = padded_windows(packed, 8, pad_id=70_000).orderBy("sequence_id").collect()
+    assert [(np.frombuffer(row.ids, "<u4").tolist(), row.lengths) for row in windows] == [
+        ([1] * 7 + [70_000], [7]), ([2] * 6 + [3] * 2, [6, 2]), ([4] * 4, [4])
+    ]
+    assert [row.padding for row in windows] == [1, 0, 0]
+    assert not padded_windows(packed.limit(0)).count()
