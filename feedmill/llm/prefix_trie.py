@@ -50,6 +50,20 @@ class PrefixTrie:
         """All nodes."""
         return self.trunk.unionByName(self.tails)
 
+    def with_texts(self, turns: DataFrame) -> DataFrame:
+        """All nodes, with the ``role`` and ``text`` of their last turn; null for the root.
+
+        ``turns`` are those that the trie was built from. This keeps every shared turn once, and
+        together with ``last_nodes`` it is all that is needed to get the conversations back.
+        """
+        texts = numbered_turns(turns).select(*_NODE, "role", "text")
+        return self.nodes().join(texts, list(_NODE), "left")
+
+    def last_nodes(self) -> DataFrame:
+        """Every conversation as a ``member``, with the node in which it ends."""
+        alone = self.tails.where("n_ends = 1").selectExpr(*_NODE, "conv_id AS member")
+        return self.endings.union(alone)
+
     def fingerprinted(self) -> DataFrame:
         """All nodes, with ``ends_sha256`` of the ids that end there, ascending and comma-joined.
 

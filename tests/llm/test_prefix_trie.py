@@ -101,3 +101,20 @@ def test_empty_tables(spark):
     assert not prefix_trie(nothing).fingerprinted().count()
     silent = prefix_trie(nothing, frame(spark, "conv_id int", [(2,), (1,), (2,), (None,)]))
     assert rows_of(silent.fingerprinted().drop("n_ends")) == plain_nodes({1: (), 2: ()})
+
+
+def test_conversations_can_be_read_back_from_the_nodes_which_save_what_the_root_says(spark):
+    rows = branching_turns()
+    turns = frame(spark, TURNS, rows)
+    trie = prefix_trie(turns, frame(spark, "conv_id int", [(5000,)]))
+    nodes = {(node.conv_id, node.depth): node for node in trie.with_texts(turns).collect()}
+
+    def path_to(conv_id: int, depth: int) -> tuple:
+        node = nodes[conv_id, depth]
+        return (*path_to(node.parent_conv_id, depth - 1), (node.role, node.text)) if depth else ()
+
+    restored = [(member, path_to(*node)) for *node, member in trie.last_nodes().collect()]
+    assert sorted(restored) == sorted({**conversations_of(rows), 5000: ()}.items())
+    (root,) = (node for node in nodes.values() if node.text is None)
+    given = sum(len(text) for _, talk in restored for _, text in talk)
+    assert given - sum(len(node.text or "") for node in nodes.values()) == root.saved_tokens
