@@ -34,6 +34,17 @@ def hard_negatives(
     zeros, and no rows give no rows.
     """
     index = SegmentIndex.of(quantised(embeddings, scale))
+    return mined_from(index, is_anchor, positives, negatives, band_percent)
+
+
+def mined_from(
+    index: SegmentIndex,
+    is_anchor: Column,
+    positives: int = 5,
+    negatives: int = 10,
+    band_percent: tuple[int, int] = (30, 90),
+) -> DataFrame:
+    """``hard_negatives`` in an index that is built once, for any number of anchors and bands."""
     anchors = index.entries.select("vec_id", "label", "vector").where(is_anchor)
     any_score = _band(F.lit(0), F.lit(-(2**63)), F.lit(2**63 - 1))
     pairs = index.best(anchors.withColumn("bands", F.array(any_score)), positives, same_label=True)

@@ -13,13 +13,14 @@ from functools import reduce
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedmill.llm.tables import staged, staged_and_counted
 from feedmill.llm.tasks import as_bytes, from_lists, rows_from_cogroups, rows_from_groups
 from feedmill.llm.words import numbered_within
 from feedmill.operators.ordering import first_rows
+from feedmill.sources import files
 
 # From coarse to fine; each divides the one before.
 SEGMENT_LENGTHS = (32, 8, 2)
@@ -64,6 +65,22 @@ class SegmentIndex:
         entries = rows_from_groups(dealt.groupBy("shard"), summarise, _ENTRY)
         return cls(staged(entries, "segment-index"), shards, width)
 
+    def save(self, folder: str) -> None:
+        """Write the index to a new folder. Its shape comes last, so half an index never loads."""
+        self.entries.write.parquet(f"{folder}/entries")
+        shape = {"shards": self.shards, "width": self.width, "segments": list(SEGMENT_LENGTHS)}
+        table = self.entries.sparkSession.createDataFrame(pa.Table.from_pylist([shape]))
+        table.write.parquet(f"{folder}/shape")
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> "SegmentIndex":
+        """The index that ``save`` wrote."""
+        shards, width, segments = spark.read.parquet(files.literal(f"{folder}/shape")).first()
+        if tuple(segments) != SEGMENT_LENGTHS:
+            raise ValueError(f"{folder} summarises segments of {segments}; build the index again")
+        entries = spark.read.schema(_ENTRY).parquet(files.literal(f"{folder}/entries"))
+        return cls(entries, shards, width)
+
     def best(self, queries: DataFrame, count: int, same_label: bool) -> DataFrame:
         """For each band of scores of each query, the ``count`` best other rows in that band.
 

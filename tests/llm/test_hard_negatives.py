@@ -7,8 +7,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from feedmill.llm import segment_search
-from feedmill.llm.hard_negatives import hard_negatives
-from feedmill.llm.segment_search import Block, summaries, survivors
+from feedmill.llm.hard_negatives import hard_negatives, mined_from, quantised
+from feedmill.llm.segment_search import Block, SegmentIndex, summaries, survivors
 from tests.llm.corpus import with_clashing_columns
 from tests.support import rows_of
 
@@ -88,3 +88,16 @@ def test_odd_rows(spark):
     embeddings = with_clashing_columns(embeddings, "vector", "score", "shard", "rank")
     assert rows_of(hard_negatives(embeddings, F.lit(True))) == plain_negatives(usable, range(5))
     assert not hard_negatives(embeddings.limit(0), F.lit(True)).count()
+
+
+def test_a_saved_index_serves_later_anchors(spark, tmp_path, monkeypatch):
+    vectors = np.random.default_rng(5).normal(0, 0.2, (200, 40))
+    rows = [(n, n % 3, vector.tolist()) for n, vector in enumerate(vectors)]
+    folder = str(tmp_path / "index [1]")
+    SegmentIndex.of(quantised(spark.createDataFrame(rows, EMBEDDINGS), 256)).save(folder)
+
+    mined = mined_from(SegmentIndex.load(spark, folder), F.col("vec_id") % 20 == 7)
+    assert rows_of(mined) == plain_negatives(rows, range(7, 200, 20))
+    monkeypatch.setattr(segment_search, "SEGMENT_LENGTHS", (16, 4))
+    with pytest.raises(ValueError, match="build the index again"):
+        SegmentIndex.load(spark, folder)
