@@ -1,8 +1,11 @@
 """Several writers at once: they take turns, and one that dies blocks nobody for good."""
 
+import subprocess
+import sys
 import threading
 import time
 from concurrent.futures import ThreadPoolExecutor
+from pathlib import Path
 
 import pytest
 
@@ -15,6 +18,17 @@ from tests import samples as make
 from tests.awkward import awkward_tables
 from tests.support import duckdb_on, rows_of, settings, write_tables
 
+# Holds the lease in the folder that it is given until its input ends.
+HOLDER = f"""
+import sys
+from feedmill.session import build_session
+from feedmill.store.lease import Lease
+
+with Lease(build_session("local[1]", {{"{SILENCE_SETTING}": "2"}}), sys.argv[1]):
+    print("held", flush=True)
+    sys.stdin.read()
+"""
+
 
 @pytest.fixture
 def short_silence(spark):
@@ -49,6 +63,18 @@ def test_a_live_writer_keeps_its_turn_and_a_hasty_one_is_refused(spark, tmp_path
         pass
 
 
+def test_another_process_keeps_its_turn_until_it_is_killed(spark, tmp_path, short_silence):
+    command, pipe = [sys.executable, "-c", HOLDER, str(tmp_path)], subprocess.PIPE
+    with subprocess.Popen(command, stdin=pipe, stdout=pipe, cwd=Path(__file__).parents[1]) as other:
+        assert b"held\n" in other.stdout
+        with settings(spark, {PATIENCE_SETTING: "3"}), pytest.raises(StoreBusy):
+            Lease(spark, str(tmp_path)).__enter__()
+        other.kill()
+    with settings(spark, {PATIENCE_SETTING: "30"}), Lease(spark, str(tmp_path)) as taken:
+        taken.confirm()
+    assert (tmp_path / "0.revoked").exists()
+
+
 def test_a_silent_writer_is_replaced_and_can_publish_nothing(
     make_dataset, open_store, short_silence, monkeypatch
 ):
