@@ -79,7 +79,7 @@ def header_names(separator: str) -> Column:
 
 
 def read_records(
-    spark: SparkSession, path: str, separator: str | Column | None = None
+    spark: SparkSession, path: str, separator: str | Column | None = None, strict: bool = True
 ) -> DataFrame:
     """The records of one file, or of all ``.csv`` files under a folder, with relative paths.
 
@@ -91,7 +91,8 @@ def read_records(
     file's summaries tells every split its true state and its first record's number.
 
     A quote that opens a field and never closes would swallow the rest of its file, so it fails the
-    job with the file's name.
+    job with the file's name. If not ``strict``, each line of such a file is a record instead, and
+    the column ``unclosed`` tells these records from sound ones.
     """
     lines = spark.read.text(files.literal(path), lineSep="\n", **_ALL_CSV_FILES).select(
         _relative(spark, path, "_metadata.file_path"),
@@ -108,16 +109,19 @@ def read_records(
     lines = with_computed(lines, dict(zip(_OUTCOMES, ends)))
 
     in_split = Window.partitionBy("path", SLICE).orderBy("line_id")
-    placed = _composed(lines.join(_split_starts(lines, in_split), ["path", SLICE]), in_split)
+    starts = _split_starts(lines, in_split, strict)
+    placed = _composed(lines.join(starts, ["path", SLICE]), in_split)
     ends_record = F.expr("NOT if(starts_inside, from_inside, from_outside)")
     number = F.col("records_before") + F.count_if(ends_record).over(_before(in_split))
+    line_number = F.col("lines_before") + F.row_number().over(in_split) - 1
     in_order = F.sort_array(F.collect_list(F.struct(SLICE, "line_id", "line")))
     record = F.regexp_replace(F.array_join(in_order["line"], "\n"), r"\r\z", "")
-    return (
-        placed.withColumn("record_no", number)
+    records = (
+        placed.withColumn("record_no", F.when(F.col("unclosed"), line_number).otherwise(number))
         .groupBy("path", "record_no")
-        .agg(record.alias("record"))
+        .agg(record.alias("record"), F.max("unclosed").alias("unclosed"))
     )
+    return records.drop("unclosed") if strict else records
 
 
 def _guessed_separators(lines: DataFrame) -> DataFrame:
@@ -156,20 +160,30 @@ def _composed(steps: DataFrame, order: WindowSpec) -> DataFrame:
     )
 
 
-def _split_starts(lines: DataFrame, in_split: WindowSpec) -> DataFrame:
-    """Whether each split ``starts_inside`` a quoted field, and the ``records_before`` it."""
+def _split_starts(lines: DataFrame, in_split: WindowSpec, strict: bool) -> DataFrame:
+    """Whether each split ``starts_inside`` a quoted field, and the records and lines before it.
+
+    ``unclosed`` tells whether its file ends inside one.
+    """
     splits = _composed(lines, in_split).groupBy("path", SLICE).agg(
+        F.count("*").alias("lines"),
         *[F.count_if(~F.col(name)).alias(f"records_{name}") for name in _OUTCOMES],
         *[F.max_by(name, "line_id").alias(name) for name in _OUTCOMES],
     )
     in_file = Window.partitionBy("path").orderBy(SLICE)
-    never_closes = F.col("from_outside") & F.isnull(F.lead(SLICE).over(in_file))
-    refusal = F.raise_error(F.concat(F.lit("unpaired quote in "), "path"))
-    state = F.when(never_closes, refusal).otherwise(F.lag("from_outside", 1, False).over(in_file))
+    unclosed = F.max_by("from_outside", SLICE).over(Window.partitionBy("path"))
+    if strict:
+        refusal = F.raise_error(F.concat(F.lit("unpaired quote in "), "path"))
+        unclosed = F.when(unclosed, refusal).otherwise(False)
+    stated = _composed(splits, in_file).withColumns(
+        {"starts_inside": F.lag("from_outside", 1, False).over(in_file), "unclosed": unclosed}
+    )
     records = F.expr("if(starts_inside, records_from_inside, records_from_outside)")
-    before = F.zeroifnull(F.sum(records).over(_before(in_file))).alias("records_before")
-    stated = _composed(splits, in_file).withColumn("starts_inside", state)
-    return stated.select("path", SLICE, "starts_inside", before)
+    before = [
+        F.zeroifnull(F.sum(own).over(_before(in_file))).alias(f"{name}_before")
+        for name, own in {"records": records, "lines": F.col("lines")}.items()
+    ]
+    return stated.select("path", SLICE, "starts_inside", "unclosed", *before)
 
 
 def _before(order: WindowSpec) -> WindowSpec:

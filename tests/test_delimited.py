@@ -242,3 +242,25 @@ def test_files_are_measured_as_they_lie_on_disk(spark, old_files):
     profile = folder_profiles(spark, str(old_files)).where("endswith(path, 'posts-20220402.csv')")
     size = (old_files / "posts-20220402.csv").stat().st_size
     assert rows_of(profile.drop("path")) == [(3, 4, size, date(2022, 4, 2))]
+
+
+def test_a_cut_off_file_is_set_aside_and_its_mended_copy_loads_once(spark, open_store, tmp_path):
+    (header, *posts), folder = post_lines(30), tmp_path / "old"
+    # Deliberately damaged for the test: the file ends in the second line of a quoted field.
+    cut_off = [header, *posts[10:29], '99\t7\t"a name that', "never ends"]
+    folder.mkdir()
+    (folder / "posts-20220510.csv").write_text("\n".join([header, *posts[:10]]))
+    (folder / "posts-20220511.csv").write_text("\n".join(cut_off))
+
+    def load() -> list[tuple]:
+        with settings(spark, {"spark.sql.files.maxPartitionBytes": "700"}):
+            report = load_files(open_store(), str(folder)).files
+        return [row[1:] for row in rows_of(report, "path", "known", "loaded", "dropped")]
+
+    assert load() == [(False, 10, 0), (False, 0, 21)]
+    (folder / "posts-20220511.csv").write_text("\n".join([header, *posts[10:]]))
+    assert load() == [(True, 10, 0), (False, 20, 0)]
+    assert open_store().posts().count() == 30
+    assert rows_of(open_store().table(QUARANTINE).read(), "position", "body", "reason") == [
+        (number, line, "unclosed_quote") for number, line in enumerate(cut_off)
+    ]
