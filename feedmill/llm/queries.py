@@ -33,7 +33,7 @@ def pseudonymised_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words each document loses to passages that occur twice, and a digest of the rest."""
     cut = without_repeats(tables.read(spark, data_dir, "documents"), window=35)
-    kept = F.trim(F.regexp_replace(F.coalesce("text", F.lit("")), r"\s{2,}|[\t-\r]", " "))
+    kept = F.trim(F.regexp_replace(F.coalesce("text", F.lit("")), r"\s(?:\s++|(?<! ))", " "))
     return cut.select("doc_id", "n_words", "n_removed", F.sha2(kept, 256).alias("kept_sha256"))
 
 

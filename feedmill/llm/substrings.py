@@ -3,30 +3,50 @@
 A difference cover modulo a period is a set of remainders in which every difference occurs. Any two
 occurrences of a passage therefore reach cover positions together within one period, wherever each
 begins (Burkhardt and Kärkkäinen, 2003). So only the short runs at cover positions, the *anchors*,
-are counted over the corpus: five per 21 words. Each repeated anchor is then extended to the full
-windows around it, and counting those decides what goes.
+are counted over the corpus: five per 21 words. Each is extended to its *context*, the words of all
+full windows around it. If a context occurs twice, so do all its windows. If an anchor occurs in
+different contexts it is *mixed*, and only there are the windows counted one by one.
 
-Both counts are plain aggregates that return what occurs *once*, and a document takes its other
-anchors and windows for repeated. No occurrences are ever paired or gathered, so a passage with a
-billion copies sends one row per task.
+Hashes travel in arrays, to the shard of bounded size that counts them. Both counts return what
+occurs *once*, and a document takes its other contexts and windows for repeated. No occurrences are
+ever paired or gathered, so a passage with a billion copies sends one entry per batch of texts.
 """
 
-from dataclasses import dataclass
+from collections.abc import Callable
+from dataclasses import dataclass, replace
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedmill.llm import words as lexer
 from feedmill.llm.tables import VARIANT, briefly_identified, joined_by_document, staged
-from feedmill.llm.tasks import from_lists, rows_from_texts, with_text_columns
+from feedmill.llm.tasks import (
+    as_bytes,
+    as_lists,
+    from_lists,
+    in_parts,
+    rows_from_groups,
+    rows_from_texts,
+    with_text_columns,
+)
 
 # The perfect difference set of order four: every difference modulo 21 occurs exactly once.
 PERIOD = 21
 COVER = (0, 1, 4, 14, 16)
 
-_PLACE = f"doc_id bigint, variant {VARIANT}, start int"
+# There is one shard for this much text, and a task sends the hashes of as much at a time.
+SHARD_BYTES = 8 << 20
+
+# What is known of an entry: that another has both its hashes, or only its ``high`` one.
+_COPIED, _MIXED = 1, 2
+
+_PLACE = {"doc_id": "bigint", "variant": VARIANT, "start": "int", "flags": "tinyint"}
+_ENTRY = {"high": "bigint", "low": "bigint", **_PLACE}
+_MASKS = f"doc_id bigint, variant {VARIANT}, lone binary, mixed binary"
 _RESULT = f"text string, n_words bigint, n_removed bigint, spans {lexer.SPANS}"
 
 
@@ -45,32 +65,142 @@ def without_repeats(
     """
     finder = _Finder(window, period, cover)
     docs = briefly_identified(docs)
-    anchors = rows_from_texts(docs, finder.anchors, f"hash bigint, {_PLACE}")
-    lone_anchors = staged(_occurring_once(anchors, ["hash"], "lone_anchors"), "lone-anchors")
-    docs = joined_by_document(docs, lone_anchors)
+    shards = (docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // SHARD_BYTES + 1
 
-    windows = rows_from_texts(docs, finder.windows, f"high bigint, low bigint, {_PLACE}")
-    docs = joined_by_document(docs, _occurring_once(windows, ["high", "low"], "lone_windows"))
+    # Masks are far smaller than the texts, which a hash join spares being sorted.
+    anchors = staged(_counted(docs, finder.anchors, shards, scatter=True), "anchors")
+    docs = joined_by_document(docs, anchors.hint("shuffle_hash"))
+    windows = _counted(docs.where(F.length(F.nvl("mixed", F.lit(b""))) > 0), finder.windows, shards)
+    windows = windows.selectExpr("doc_id", "variant", "lone AS lone_windows")
     cut = with_text_columns(
-        docs.withColumn("has_text", F.isnotnull("text")),
+        joined_by_document(docs, windows.hint("shuffle_hash")).withColumn(
+            "has_text", F.isnotnull("text")
+        ),
         finder.cut,
         _RESULT,
-        reads=["text", "lone_anchors", "lone_windows"],
+        reads=["text", "lone", "mixed", "lone_windows"],
         keep=["doc_id", "has_text"],
     )
     return cut.withColumn("text", F.when(F.col("has_text"), F.col("text"))).drop("has_text")
 
 
-def _occurring_once(places: DataFrame, key: list[str], name: str) -> DataFrame:
-    """For each document, the starts of its places whose key no other place has."""
-    only = [F.max(column).alias(column) for column in ("doc_id", "variant", "start")]
-    lone = places.groupBy(*key).agg(F.count("*").alias("seen"), *only).where("seen = 1")
-    return lone.groupBy("doc_id", "variant").agg(F.collect_list("start").alias(name))
+def _counted(docs: DataFrame, hashed: Callable, shards: int, scatter: bool = False) -> DataFrame:
+    """Count the pairs of hashes that ``hashed`` finds. Gives documents two masks, a bit per word.
+
+    ``lone`` marks the entries that met no copy. ``mixed`` marks at least one copy of each entry
+    whose high hash also occurs with another low one.
+
+    With ``scatter``, a high hash is not gathered in one shard once it is known to be mixed. Copies
+    may then fail to meet, in which case they are all marked as mixed.
+    """
+    send = partial(_sent, hashed, shards, scatter)
+    entries = rows_from_texts(docs, send, _packet(_ENTRY), SHARD_BYTES)
+    places = rows_from_groups(entries.groupBy("shard"), partial(_answered, shards), _packet(_PLACE))
+    return rows_from_groups(places.groupBy("shard"), _masks, _MASKS)
+
+
+def _sent(
+    hashed: Callable,
+    shards: int,
+    scatter: bool,
+    texts: list[bytes],
+    ids: pa.Array,
+    variants: pa.Array,
+    *masks: pa.Array,
+) -> list:
+    """The distinct entries of a batch of texts, packed for the shards that count them."""
+    found, first = [], 0
+    for part in in_parts(texts):
+        words = lexer.split(part)
+        chosen, high, low = hashed(words, *(mask.slice(first, len(part)) for mask in masks))
+        owners = np.searchsorted(words.bounds, chosen, side="right") - 1
+        found.append((high, low, owners + first, chosen - words.bounds[owners]))
+        first += len(part)
+    high, low, owners, starts = map(np.concatenate, zip(*found))
+    kept, flags = _distinct(high, low, np.zeros(len(high), np.int8))
+
+    high, low = high[kept].view(np.int64), low[kept].view(np.int64)
+    address = np.where(_opens_run(high), high, low) if scatter else high
+    places = [ids.take(owners[kept]), variants.take(owners[kept]), starts[kept].astype(np.int32)]
+    return _packed(address, shards, [high, low, *places, flags])
+
+
+def _answered(shards: int, packets: pa.Table) -> list:
+    """The places of a shard's lone and mixed entries, packed by their documents."""
+    high, low, *places, flags = _unpacked(packets, _ENTRY)
+    kept, flags = _distinct(*map(np.asarray, (high, low, flags)))
+    told = flags != _COPIED
+    ids, variants, starts = (column.take(kept[told]) for column in places)
+
+    names = np.array(ids.fill_null(0)).view(np.uint64)
+    if variants.null_count < len(variants):
+        digits = variants.fill_null(0)
+        names ^= np.frombuffer(digits.buffers()[1], np.uint64)[: 2 * len(digits) : 2]
+    address = lexer.chained(names, names).view(np.int64)
+    return _packed(address, shards, [ids, variants, starts, flags[told]])
+
+
+def _masks(packets: pa.Table) -> list:
+    """Each document of a shard with its two masks, which end with their last mark."""
+    places = pa.table(_unpacked(packets, _PLACE), names=list(_PLACE))
+    docs = places.group_by(["doc_id", "variant"], use_threads=False).aggregate(
+        [("start", "list"), ("flags", "list")]
+    )
+    (starts, bounds), (flags, _) = from_lists(docs["start_list"]), from_lists(docs["flags_list"])
+    owners = np.repeat(np.arange(len(docs)), np.diff(bounds))
+
+    def mask(marked: np.ndarray) -> list[bytes]:
+        sizes = np.maximum.reduceat(np.where(marked, starts // 8 + 1, 0), bounds[:-1])
+        edges = np.append(0, np.cumsum(sizes))
+        bits = np.zeros(8 * edges[-1], bool)
+        bits[8 * edges[owners[marked]] + starts[marked]] = True
+        data = np.packbits(bits).tobytes()
+        return [data[start:end] for start, end in zip(edges[:-1], edges[1:])]
+
+    return [docs["doc_id"], docs["variant"], mask(flags & _COPIED == 0), mask(flags & _MIXED > 0)]
+
+
+def _distinct(high: np.ndarray, low: np.ndarray, flags: np.ndarray) -> tuple[np.ndarray, ...]:
+    """One entry for each pair of hashes, ordered by these, with the flags that then hold for it."""
+    order = np.argsort(high)
+    opens = _opens_run(high[order])
+    runs = np.cumsum(opens) - 1
+    mixed_runs = np.zeros(len(order), bool)
+    mixed_runs[runs[(_opens_run(low[order]) & ~opens) | (flags[order] & _MIXED > 0)]] = True
+    mixed = mixed_runs[runs]
+    order[mixed] = order[mixed][np.lexsort((low[order[mixed]], runs[mixed]))]
+
+    firsts = np.flatnonzero(opens | _opens_run(low[order]))
+    copied = (np.diff(firsts, append=len(order)) > 1) | (flags[order[firsts]] & _COPIED > 0)
+    return order[firsts], (copied * _COPIED + mixed[firsts] * _MIXED).astype(np.int8)
+
+
+def _opens_run(values: np.ndarray) -> np.ndarray:
+    opens = np.ones(len(values), bool)
+    opens[1:] = values[1:] != values[:-1]
+    return opens
+
+
+def _packet(columns: dict[str, str]) -> str:
+    return ", ".join(["shard int", *(f"{name} array<{kind}>" for name, kind in columns.items())])
+
+
+def _packed(address: np.ndarray, shards: int, columns: list) -> list:
+    """One row for each shard that is addressed, with its share of every column."""
+    targets = (address % shards).astype(np.min_scalar_type(shards))
+    order = np.argsort(targets, kind="stable")
+    firsts = np.flatnonzero(_opens_run(targets[order]))
+    bounds = np.append(firsts, len(order))
+    return [targets[order[firsts]], *(as_lists(pc.take(one, order), bounds) for one in columns)]
+
+
+def _unpacked(packets: pa.Table, columns: dict[str, str]) -> list[pa.Array]:
+    return [pc.list_flatten(packets[name]).combine_chunks() for name in columns]
 
 
 @dataclass(frozen=True)
 class _Finder:
-    """The three passes over a slice of texts. Masks have one entry per word of the slice."""
+    """The three passes over a slice of texts. The first two give word numbers and two hashes."""
 
     window: int
     period: int
@@ -88,26 +218,34 @@ class _Finder:
         """The most words that lie inside a window wherever in its first period they start."""
         return self.window - self.period + 1
 
-    def anchors(self, texts: list[bytes], ids: pa.Array, variants: pa.Array) -> list:
-        words = lexer.split(texts)
-        owners, starts = lexer.numbered_within(words.counts)
-        chosen = np.flatnonzero(self._is_anchor(starts, words.counts[owners]))
-        hashes = lexer.run_hashes(words.hashes(), self.anchor)[chosen]
-        owners = owners[chosen]
-        return [hashes.view(np.int64), ids.take(owners), variants.take(owners), starts[chosen]]
-
-    def windows(self, texts: list[bytes], ids: pa.Array, variants: pa.Array, lone: pa.Array):
-        words = lexer.split(texts)
-        chosen = np.flatnonzero(self._extended(words, lone))
+    def anchors(self, words: lexer.Words) -> tuple[np.ndarray, ...]:
+        chosen = self._anchor_starts(words)
         owners = np.searchsorted(words.bounds, chosen, side="right") - 1
-        hashes = words.hashes()
+        runs, reach = lexer.run_hashes(words.hashes(), self.anchor), self.period - 1
+        before = np.minimum(chosen - words.bounds[owners], reach)
+        after = np.minimum(words.bounds[owners + 1] - self.anchor - chosen, reach)
+        # A context ends where its text does, so its hash also tells where in it the anchor lies.
+        contexts = (before * self.period + after).view(np.uint64)
+        for step in (*range(-reach, reach, self.anchor), reach):
+            contexts = lexer.chained(contexts, runs[chosen + np.clip(step, -before, after)])
+        return chosen, runs[chosen], contexts
+
+    def windows(self, words: lexer.Words, _: pa.Array, mixed: pa.Array) -> tuple[np.ndarray, ...]:
+        starts = self._extended(words, _marked(words, mixed))
+        inside = np.flatnonzero(_any_ahead(starts[::-1], self.window)[::-1])
+        hashes = replace(words, starts=words.starts[inside], ends=words.ends[inside]).hashes()
+        chosen = np.flatnonzero(starts[inside])
         halves = [lexer.run_hashes(seed, self.window)[chosen] for seed in (hashes, ~hashes)]
-        places = [ids.take(owners), variants.take(owners), chosen - words.bounds[owners]]
-        return [*(half.view(np.int64) for half in halves), *places]
+        return inside[chosen], *halves
 
-    def cut(self, texts: list[bytes], lone_anchors: pa.Array, lone_windows: pa.Array) -> list:
+    def cut(
+        self, texts: list[bytes], lone: pa.Array, mixed: pa.Array, lone_windows: pa.Array
+    ) -> list:
         words = lexer.split(texts)
-        repeated = self._extended(words, lone_anchors) & ~_marked(words, lone_windows)
+        copied = np.zeros(len(words.starts), bool)
+        copied[self._anchor_starts(words)] = True
+        repeated = self._extended(words, copied & ~_marked(words, lone))
+        repeated |= self._extended(words, _marked(words, mixed)) & ~_marked(words, lone_windows)
         starts = np.flatnonzero(repeated)
         owners = np.searchsorted(words.bounds, starts, side="right") - 1
         opens = (np.diff(owners, prepend=-1) > 0) | (np.diff(starts, prepend=0) > self.window)
@@ -120,22 +258,37 @@ class _Finder:
         removed = [sum(end - start for start, end in own) for own in spans]
         return [kept, words.counts, removed, spans]
 
-    def _is_anchor(self, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-        in_cover = np.isin(np.arange(self.period), np.mod(self.cover, self.period))
-        has_room = (starts + self.anchor <= sizes) & (sizes >= self.window)
-        return in_cover[starts % self.period] & has_room
-
-    def _extended(self, words: lexer.Words, lone_anchors: pa.Array) -> np.ndarray:
-        """Where a window starts that holds a repeated anchor."""
-        owners, starts = lexer.numbered_within(words.counts)
-        sizes = words.counts[owners]
-        repeated = self._is_anchor(starts, sizes) & ~_marked(words, lone_anchors)
-        so_far = np.cumsum(np.pad(repeated, (1, self.period - 1)))
-        return (so_far[self.period :] > so_far[: -self.period]) & (starts + self.window <= sizes)
-
-
-def _marked(words: lexer.Words, starts: pa.Array) -> np.ndarray:
-    values, bounds = from_lists(starts)
-    mask = np.zeros(len(words.starts), bool)
-    mask[np.repeat(words.bounds[:-1], np.diff(bounds)) + values] = True
-    return mask
+    def _anchor_starts(self, words: lexer.Words) -> np.ndarray:
+        room = np.where(words.counts >= self.window, words.counts - self.anchor + 1, 0)
+        owners, periods = lexer.numbered_within(-(-room // self.period))
+        starts = periods[:, None] * self.period + np.unique(np.mod(self.cover, self.period))
+        return (starts + words.bounds[owners, None])[starts < room[owners, None]]
+
+    def _extended(self, words: lexer.Words, anchors: np.ndarray) -> np.ndarray:
+        """Where a window starts that holds one of the marked anchors."""
+        room = np.maximum(words.counts - self.window + 1, 0)
+        stretches = np.column_stack([room, words.counts - room]).ravel()
+        fits = np.repeat(np.tile([True, False], len(room)), stretches)
+        return _any_ahead(anchors, self.period) & fits
+
+
+def _any_ahead(marks: np.ndarray, length: int) -> np.ndarray:
+    """Whether one of the ``length`` places from each place on is marked."""
+    marks, covered = marks.copy(), 1
+    while covered < length:
+        step = min(covered, length - covered)
+        marks[:-step] |= marks[step:]
+        covered += step
+    return marks
+
+
+def _marked(words: lexer.Words, masks: pa.Array) -> np.ndarray:
+    """The masks of a slice's texts as one entry per word."""
+    masks = as_bytes(masks)
+    sizes = 8 * np.array([len(mask) for mask in masks])
+    bits = np.unpackbits(np.frombuffer(b"".join(masks), np.uint8)).view(bool)
+    marked = np.zeros(len(words.starts), bool)
+    lengths = np.minimum(sizes, words.counts)
+    for first, origin, length in zip(words.bounds, np.cumsum(sizes) - sizes, lengths):
+        marked[first : first + length] = bits[origin : origin + length]
+    return marked

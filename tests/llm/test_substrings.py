@@ -5,6 +5,7 @@ from collections import Counter
 
 import pytest
 
+from feedmill.llm import substrings
 from feedmill.llm.substrings import PERIOD, without_repeats
 from tests.llm.corpus import (
     DOCS,
@@ -14,7 +15,7 @@ from tests.llm.corpus import (
     prose,
     with_clashing_columns,
 )
-from tests.support import frame, in_order, rows_of
+from tests.support import frame, in_order, rows_of, shuffled
 
 
 def by_brute_force(rows, window):
@@ -86,3 +87,22 @@ def test_texts_that_share_an_id_are_not_mixed_up(spark):
     one, other = colliding_texts(spark)
     rows = [(None, one), (None, other), *[(7, " ".join(prose(n // 2, 40))) for n in range(3)]]
     assert_exact(frame(spark, DOCS, rows), rows)
+
+
+def test_the_windows_inside_a_long_copy_are_not_shuffled(spark):
+    texts = [" ".join([*prose(-n - 1, 50 + n), *prose(100 + n // 2, 20_000)]) for n in range(6)]
+    docs = documents(spark, texts)
+    assert shuffled(without_repeats(docs), "dataSize") < 4 * sum(map(len, texts))
+    assert_exact(docs, list(enumerate(texts)))
+
+
+def test_copies_and_excerpts_meet_across_many_shards(spark, monkeypatch):
+    monkeypatch.setattr(substrings, "SHARD_BYTES", 2000)
+    draw, source = random.Random(3), prose(6, 3000)
+    texts = [" ".join(source[:1500])] * 3
+    for n in range(150):
+        start = draw.randrange(len(source))
+        excerpt = source[start : start + draw.choice([15, 34, 35, 36, 60])]
+        own = [*prose(1000 + n, n % 30), *excerpt, *prose(2000 + n, n % 7), *prose(7, 25)]
+        texts += [" ".join(own)] * (1 + (n % 10 == 0))
+    assert_exact(documents(spark, texts), list(enumerate(texts)))

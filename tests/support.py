@@ -83,6 +83,22 @@ def rows_of(result: DataFrame, *columns: str) -> list[tuple]:
     return in_order((result.select(*columns) if columns else result).collect())
 
 
+def shuffled(rows: DataFrame, metric: str = "shuffleRecordsWritten") -> int:
+    """Compute the rows, and sum a metric over the shuffles of their plan."""
+
+    def total(plan) -> int:
+        kind = plan.getClass().getSimpleName()
+        if kind == "AdaptiveSparkPlanExec":
+            return total(plan.executedPlan())
+        if kind.endswith("QueryStageExec"):
+            return total(plan.plan())
+        own = plan.metrics().apply(metric).value() if kind == "ShuffleExchangeExec" else 0
+        return own + sum(total(plan.children().apply(n)) for n in range(plan.children().size()))
+
+    rows.collect()
+    return total(rows._jdf.queryExecution().executedPlan())
+
+
 def assert_same_rows(actual: Iterable[tuple], expected: Iterable[tuple]) -> None:
     """Compare two bags of rows; doubles may differ in their last bits."""
     actual, expected = in_order(actual), in_order(expected)
