@@ -4,8 +4,13 @@ In a *sweep*, nodes move to the neighbouring community that raises modularity mo
 worth are left, the communities become the nodes of a smaller graph and the next *level* begins; the
 last level is one without such moves. Unlike label propagation, modularity keeps a celebrity from
 drawing the whole graph into one community.
+
+A level takes dozens of sweeps, so its ties are dealt into *parts* once and stay there. A sweep only
+sends each node's community to the parts that have a tie with it.
 """
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from itertools import count
 from typing import NamedTuple
 
@@ -14,6 +19,7 @@ from pyspark.sql import functions as F
 
 from feedmill.graph.links import both_ways
 from feedmill.operators.lookup import lookup
+from feedmill.session import defaults
 from feedmill.sources.scratch import staged, staged_and_counted
 
 # Moves are of no worth when the best ones of all nodes together add less modularity than this.
@@ -24,6 +30,25 @@ TOLERANCE = 5e-3
 MOVING_PERCENT = 70
 LEAST_MOVING_PERCENT = 15
 
+# There is a part for each core, as long as that gives them a number of ties in this range.
+LEAST_PART_TIES, MOST_PART_TIES = 5_000, 2_000_000
+
+# A tie lies in the part of its node. A node of a greater degree than this is a *hub*, and leaves
+# its ties in the parts of its neighbours.
+HUB_DEGREE = 100_000
+
+# Lets a join on a part and a node leave both sides in their parts.
+_JOIN_IN_PLACE = {"spark.sql.requireAllClusterKeysForCoPartition": "false"}
+
+
+class _Level(NamedTuple):
+    """The ``ties`` of a graph, each with its ``part``, and the ``routes`` from nodes to parts."""
+
+    ties: DataFrame
+    routes: DataFrame
+    parts: int
+    has_hubs: bool
+
 
 class _Placement(NamedTuple):
     """Each node's ``community`` and the one it ``prefers``, with two sums of modularity."""
@@ -38,11 +63,14 @@ def communities(links: DataFrame, tolerance: float = TOLERANCE) -> DataFrame:
     if tolerance <= 0:
         raise ValueError("the tolerance must be positive")
     ties, total_weight = staged_and_counted(both_ways(links), "ties")
-    graph = staged(_first_level(ties), "level")
+    graph, size = staged_and_counted(_first_level(ties), "level")
     placements: list[DataFrame] = []
-    while (placed := _settled(graph, total_weight, tolerance)) is not None:
-        placements.append(placed)
-        graph = staged(_coarsened(graph, placed), "level")
+    while True:
+        with _in_parts(graph, size) as level:
+            if (placed := _settled(level, total_weight, tolerance)) is None:
+                break
+            placements.append(placed)
+            graph, size = staged_and_counted(_coarsened(level, placed), "level")
 
     final = graph.where("node = neighbour").selectExpr("node", "node AS community")
     for placed in reversed(placements):
@@ -90,59 +118,102 @@ def _first_level(ties: DataFrame) -> DataFrame:
     )
 
 
-def _with_community(graph: DataFrame, placed: DataFrame, end: str) -> DataFrame:
-    """Add the ``community`` at one end of each tie and its ``volume``, the sum of its degrees."""
+@contextmanager
+def _in_parts(graph: DataFrame, size: int) -> Iterator[_Level]:
+    """Keep a staged graph of ``size`` ties on the executors until the block ends."""
+    spark = graph.sparkSession
+    busy = min(spark.sparkContext.defaultParallelism, size // LEAST_PART_TIES)
+    # Spark would deal a single part out anew for every join.
+    parts = max(busy, size // MOST_PART_TIES + 1, 2)
+    part = F.expr(f"pmod(hash(if(degree > {HUB_DEGREE}, neighbour, node)), {parts})")
+    ties = graph.withColumn("part", part).repartitionById(parts, "part")
+    ties = ties.sortWithinPartitions("part", "neighbour")
+    routes = (
+        ties.selectExpr("part", "explode(array(node, neighbour)) AS node")
+        .distinct()
+        .repartition(parts, "node")
+        .groupBy("node")
+        .agg(F.collect_list("part").alias("parts"))
+        .sortWithinPartitions("node")
+    )
+    try:
+        with defaults(spark, _JOIN_IN_PLACE):
+            # Spark only relies on the partitions of persisted rows once it has computed them.
+            greatest = ties.persist().agg(F.max("degree")).first()[0] or 0
+            routes.persist().count()
+            yield _Level(ties, routes, parts, greatest > HUB_DEGREE)
+    finally:
+        routes.unpersist()
+        ties.unpersist()
+
+
+def _labels(level: _Level, placed: DataFrame) -> DataFrame:
+    """For each ``part``, each ``node`` with its ``community`` and that one's sum of degrees."""
     volumes = placed.groupBy("community").agg(F.sum("degree").alias("count"))
-    labels = lookup(placed, volumes, ["community"], sizes=volumes).selectExpr(
-        f"node AS {end}", "community", "count AS volume"
+    return (
+        lookup(placed.drop("degree"), volumes, ["community"], sizes=volumes)
+        .repartition(level.parts, "node")
+        .join(level.routes.hint("merge"), "node")
+        # Runs of one community take little room in the shuffle.
+        .sortWithinPartitions("community")
+        .selectExpr("explode(parts) AS part", "node", "community", "count AS volume")
+        .repartitionById(level.parts, "part")
+        .hint("merge")
     )
-    degrees = placed.selectExpr(f"node AS {end}", "degree AS count")
-    return lookup(graph, labels, [end], sizes=degrees)
 
 
-def _settled(graph: DataFrame, total_weight: int, tolerance: float) -> DataFrame | None:
+def _settled(level: _Level, total_weight: int, tolerance: float) -> DataFrame | None:
     """Sweep one level until no moves of worth are left; None if there were none to begin with."""
-    alone = graph.where("node = neighbour").selectExpr("node", "degree", "node AS community")
-    best, percent = _appraised(graph, alone, total_weight), MOVING_PERCENT
+    alone = level.ties.where("node = neighbour").selectExpr("node", "degree", "node AS community")
+    best, percent = _appraised(level, staged(alone, "sweep"), total_weight), MOVING_PERCENT
     for sweep in count():
         if best.in_reach < tolerance:
             return best.nodes.select("node", "degree", "community") if sweep else None
         may_move = f"pmod(xxhash64(node, 'sweep {sweep}'), 100) < {percent}"
         moved = F.expr(f"if({may_move}, prefers, community) AS community")
-        trial = _appraised(graph, best.nodes.select("node", "degree", moved), total_weight)
+        trial = _appraised(level, best.nodes.select("node", "degree", moved), total_weight)
         if trial.reached > best.reached:
             best = trial
         else:
             percent = max(percent * 2 // 3, LEAST_MOVING_PERCENT)
 
 
-def _appraised(graph: DataFrame, placed: DataFrame, total_weight: int) -> _Placement:
+def _appraised(level: _Level, placed: DataFrame, total_weight: int) -> _Placement:
     """Modularity is measured from where the level began, when every node was alone."""
     is_own, degree = F.col("is_own"), F.col("degree")
     others = F.col("volume") - F.when(is_own, degree).otherwise(0)
     fit = (F.col("weight") - degree * (others / total_weight)) / total_weight
     choice = F.struct(fit.alias("fit"), "is_own", "community")
+
+    def choices(ties: DataFrame, *within: str) -> DataFrame:
+        return (
+            ties.groupBy(*within, "node", "degree", "community", "volume")
+            .agg(F.sum("weight").alias("weight"), F.expr("bool_or(node = neighbour) AS is_own"))
+            .groupBy(*within, "node", "degree")
+            .agg(F.max(F.when(is_own, choice)).alias("own"), F.max(choice).alias("best"))
+            .drop(*within)
+        )
+
+    labels = _labels(level, placed).withColumnRenamed("node", "neighbour")
+    ties = level.ties.join(labels, ["part", "neighbour"])
+    nodes = choices(ties.where(degree <= HUB_DEGREE), "part")
+    if level.has_hubs:
+        nodes = nodes.union(choices(ties.where(degree > HUB_DEGREE)))
     sums = Observation()
-    nodes = (
-        _with_community(graph, placed, "neighbour")
-        .groupBy("node", "degree", "community", "volume")
-        .agg(F.sum("weight").alias("weight"), F.expr("bool_or(node = neighbour) AS is_own"))
-        .groupBy("node", "degree")
-        .agg(F.max(F.when(is_own, choice)).alias("own"), F.max(choice).alias("best"))
-        .observe(sums, F.expr("sum(own.fit) AS now"), F.expr("2 * sum(best.fit - own.fit) AS more"))
-        .selectExpr("node", "degree", "own.community", "best.community AS prefers")
-    )
+    nodes = nodes.observe(
+        sums, F.expr("sum(own.fit) AS now"), F.expr("2 * sum(best.fit - own.fit) AS more")
+    ).selectExpr("node", "degree", "own.community", "best.community AS prefers")
     nodes = staged(nodes, "sweep")
     return _Placement(nodes, *(round(sums.get[name] or 0, 10) for name in ("now", "more")))
 
 
-def _coarsened(graph: DataFrame, placed: DataFrame) -> DataFrame:
-    halfway = _with_community(graph, placed, "neighbour").selectExpr(
-        "node", "neighbour", "weight", "community AS other"
-    )
+def _coarsened(level: _Level, placed: DataFrame) -> DataFrame:
+    labels = _labels(level, placed)
+    far_ends = labels.selectExpr("part", "node AS neighbour", "community AS other")
     return (
-        _with_community(halfway, placed, "node")
+        level.ties.join(far_ends, ["part", "neighbour"])
+        .join(labels, ["part", "node"])
         .groupBy("community", "volume", "other")
         .agg(F.expr("sum(if(community = other, 0, weight))"))
-        .toDF(*graph.columns)
+        .toDF("node", "degree", "neighbour", "weight")
     )

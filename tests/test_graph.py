@@ -6,10 +6,12 @@ from collections import Counter, defaultdict
 
 import pytest
 
+from feedmill.graph import communities as louvain
 from feedmill.graph import queries
 from feedmill.graph.communities import TOLERANCE, communities
 from tests import samples as make
 from tests.support import assert_same_rows, frame, rows_of
+from tests.sweeps import CLIQUES, watched_sweeps
 
 
 @pytest.fixture(params=["small", "huge"])
@@ -116,6 +118,24 @@ def test_communities_grow_until_no_merge_is_worth_making(spark):
     assert sum(max(1 / size - 2 * shares[a] * shares[b], 0) for a, b in borders) < TOLERANCE
 
 
+def test_a_sweep_shuffles_nodes_but_no_ties(spark, huge, monkeypatch):
+    sweeps = watched_sweeps(monkeypatch)
+    placed = dict(communities(frame(spark, "follower bigint, followed bigint", CLIQUES)).collect())
+    assert len(set(placed.values())) == 2 and all(placed[a] == placed[b] for a, b in CLIQUES)
+    assert 0 < max(sweeps) < 10 * len(placed) < len(CLIQUES)
+
+
+def test_communities_are_the_same_with_parts_and_hubs(spark, monkeypatch):
+    chance = random.Random(12)
+    pairs = {tuple(chance.sample(range(n // 60 * 15, n // 60 * 15 + 16), 2)) for n in range(240)}
+    pairs |= {(account, hub) for hub in (100, 101) for account in range(hub % 2, hub, 2)}
+    links = frame(spark, "follower bigint, followed bigint", [*pairs, (100, 101)])
+    expected = rows_of(communities(links))
+    monkeypatch.setattr(louvain, "MOST_PART_TIES", 150)
+    monkeypatch.setattr(louvain, "HUB_DEGREE", 20)
+    assert rows_of(communities(links)) == expected
+
+
 def test_a_topic_is_traced_back_along_follows(spark, make_dataset, any_size):
     def post(uid, hour, topic="#tea#"):
         when = make.POSTED.replace(hour=hour)
