@@ -5,8 +5,8 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedmill.operators.lookup import lookup
-from feedmill.operators.sieve import sieved
+from feedmill.operators.novelty import still_unstored
+from feedmill.operators.picking import singles_apart
 from feedmill.schemas import DATA_TABLES, PROFILES, TableSpec
 from feedmill.session import side_by_side
 from feedmill.sources.database import Database
@@ -38,7 +38,7 @@ def sync(store: Store, other: Database | TableFolder, naming: Naming) -> dict[st
 def _planned(store: Store, other: Database | TableFolder, naming: Naming, spec: TableSpec):
     """Find and check what one table's two sides lack; return the step that appends it.
 
-    Only the keys of both sides are shuffled, and then the rows of the keys that one side lacks.
+    Only the keys of both sides are shuffled, and the rows of lacking keys that have several.
     """
     name, back = naming.table(spec.name), naming.reversed()
     theirs = other.read(name, naming.column("uid"))
@@ -53,8 +53,8 @@ def _planned(store: Store, other: Database | TableFolder, naming: Naming, spec:
     outgoing = current_table(store, spec, lone.where("only_ours").select(*spec.key))
     outgoing = naming.fitted(staged(outgoing, "outgoing"), name, theirs.columns)
     wanted = lone.where("NOT ours").select(*spec.key).toDF(*their_key)
-    incoming = lookup(sieved(theirs, wanted, their_key), wanted, their_key, "left_semi")
-    incoming = staged(incoming.distinct(), "incoming")
+    incoming = singles_apart(theirs, their_key, lambda rows: rows.distinct(), wanted)
+    incoming = staged(incoming, "incoming")
     incoming = back.fitted(incoming, spec.name, list(spec.columns))
     # A database has its own, narrower types for the same values.
     incoming = incoming.select(*[F.col(name).cast(spec.columns[name]) for name in incoming.columns])
@@ -65,6 +65,7 @@ def _planned(store: Store, other: Database | TableFolder, naming: Naming, spec:
         sent = sent.toDF(*[back.column(column, list(spec.columns)) for column in sent.columns])
         with store.exclusive(spec) as held:
             # A loader may have stored some of the keys in the meantime.
-            return {name: sent, spec.name: held.table(spec).append(held.unstored(spec, incoming))}
+            new = still_unstored(incoming, held.keys_around(spec, incoming), spec.key)
+            return {name: sent, spec.name: held.table(spec).append(new)}
 
     return exchange

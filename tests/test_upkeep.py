@@ -7,16 +7,17 @@ import pytest
 from feedmill.backfill.load import run_backfill
 from feedmill.backfill.queries import backfill_reconcile
 from feedmill.cli import main
+from feedmill.operators import novelty, picking
 from feedmill.schemas import POSTS, PROFILES
 from feedmill.sources.dataset import Dataset
 from feedmill.store.erasure import check_only_erased
 from feedmill.store.folder import TableFolder
 from feedmill.store.naming import Naming
-from feedmill.store.setup import current_tables, set_up
+from feedmill.store.setup import current_table, current_tables, set_up
 from feedmill.store.sync import sync
 from feedmill.store.warehouse import Store
 from tests import samples as make
-from tests.support import frame, rows_of
+from tests.support import frame, rows_of, shuffled
 
 LATER = make.CRAWLED + timedelta(days=1)
 
@@ -127,6 +128,28 @@ def test_each_store_gains_what_only_the_other_holds(spark, make_dataset, open_st
     assert rows_of(store.posts()) == rows_of(data["stored_posts"])
 
 
+def test_only_the_rows_of_repeated_keys_are_shuffled(spark, make_dataset, huge):
+    posts = [make.stored_post(str(n), 1, content="x" * 3000) for n in range(1000)]
+    posts += [posts[2], make.stored_post("4", 2, crawled_at=LATER)]
+    store = Store.scratch(spark, make_dataset(stored_posts=posts))
+    even = frame(spark, "mid string", [(str(n),) for n in range(0, 1100, 2)])
+    for keys, step in ((None, 1), (even, 2)):
+        current = current_table(store, POSTS, keys)
+        assert shuffled(current, "dataSize") < 3000 * len(posts) / 10
+        expected = [(str(n), 1 + (n == 4)) for n in range(0, 1000, step)]
+        assert rows_of(current, "mid", "uid") == sorted(expected)
+
+
+def test_rows_that_only_look_wanted_or_stored_are_told_apart(spark, huge):
+    numbers = [None, 0, *range(20_000)]
+    rows = frame(spark, "id bigint", zip(numbers))
+    keys = frame(spark, "id bigint", zip([None, 2, *range(0, 20_000, 2)]))
+    wanted = picking.singles_apart(rows, ["id"], lambda some: some.distinct(), keys)
+    assert sorted(row.id for row in wanted.collect()) == list(range(0, 20_000, 2))
+    unstored = novelty.still_unstored(rows, keys, ["id"])
+    assert rows_of(unstored) == rows_of(rows.where("id IS NULL OR id % 2 = 1"))
+
+
 def test_the_newest_file_row_is_compared_with_the_current_stored_row(spark, make_dataset):
     def filed(mid, nick="writer", **more):
         return {"mid": mid, "uid": "1", "nick": nick, "date": "2022-04-30 12:00", **more}
