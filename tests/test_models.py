@@ -14,6 +14,7 @@ from feedmill.statements import statement
 from tests import samples as make
 from tests.awkward import awkward_tables
 from tests.support import duckdb_on, land, rows_of, write_tables
+from tests.sweeps import CLIQUES, watched_sweeps
 
 PAST = make.POSTED - timedelta(days=10)
 
@@ -164,6 +165,15 @@ def test_everyone_gets_all_the_suggestions_there_are(spark, make_dataset, huge):
     checked_suggestions(spark, make_dataset(stored_edges=edges).folder)
 
 
+def test_learning_suggestions_does_not_shuffle_the_links_in_every_sweep(
+    spark, make_dataset, huge, monkeypatch
+):
+    sweeps = watched_sweeps(monkeypatch)
+    edges = [make.stored_edge(a, b, "followers") for a, b in CLIQUES]
+    checked_suggestions(spark, make_dataset(stored_edges=edges).folder)
+    assert 0 < max(sweeps) < len(CLIQUES) / 2
+
+
 def test_themes_separate_planted_vocabularies(spark, make_dataset):
     chance = random.Random(10)
     vocabularies = {1: "tea rice soup bread salt pan", 2: "goal ball team match coach net"}
