@@ -111,7 +111,8 @@ def test_a_long_thread_goes_on_in_parts(spark):
     texts = {f"m{n}": f"> {said[n - 1]}\n{said[n]}" for n in range(70)}
     parts = conversations(mail(spark, texts), max_turns=32).orderBy("part").collect()
     assert [(part.conversation_id, part.n_messages) for part in parts] == [(1, 32), (1, 32), (1, 6)]
-    assert [turn.content for part in parts for turn in part.messages] == said
+    # The first message quotes words that nobody has said yet, so its quote stays.
+    assert [turn.content for part in parts for turn in part.messages] == [texts["m0"], *said[1:]]
 
 
 def test_odd_rows(spark):
