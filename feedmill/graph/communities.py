@@ -6,20 +6,25 @@ last level is one without such moves. Unlike label propagation, modularity keeps
 drawing the whole graph into one community.
 
 A level takes dozens of sweeps, so its ties are dealt into *parts* once and stay there. A sweep only
-sends each node's community to the parts that have a tie with it.
+sends each node's community to the parts that have a tie with it, packed and without the node's id,
+and has a row of its own only for a node that would move.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from functools import partial
 from itertools import count
+from operator import methodcaller
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
+from feedmill.graph import sweeps
 from feedmill.graph.links import both_ways
+from feedmill.graph.parcels import delivered, in_each_part
+from feedmill.graph.sweeps import Neighbourhood
 from feedmill.operators.lookup import lookup
-from feedmill.session import defaults
 from feedmill.sources.scratch import staged, staged_and_counted
 
 # Moves are of no worth when the best ones of all nodes together add less modularity than this.
@@ -37,12 +42,16 @@ LEAST_PART_TIES, MOST_PART_TIES = 5_000, 2_000_000
 # its ties in the parts of its neighbours.
 HUB_DEGREE = 100_000
 
-# Lets a join on a part and a node leave both sides in their parts.
-_JOIN_IN_PLACE = {"spark.sql.requireAllClusterKeysForCoPartition": "false"}
+# A row has a part's packed ``labels``, or a node that prefers another community.
+_PLACED = "part int, labels binary, node bigint, prefers bigint, fit double, gain double"
+_HUB_CHOICES = (
+    "node bigint, degree bigint, community bigint, volume bigint, is_own boolean, weight bigint"
+)
+_TIES = "node bigint, degree bigint, neighbour bigint, weight bigint"
 
 
 class _Level(NamedTuple):
-    """The ``ties`` of a graph, each with its ``part``, and the ``routes`` from nodes to parts."""
+    """The ``ties`` of a graph and the ``routes`` from nodes to parts, in one row per ``part``."""
 
     ties: DataFrame
     routes: DataFrame
@@ -51,7 +60,7 @@ class _Level(NamedTuple):
 
 
 class _Placement(NamedTuple):
-    """Each node's ``community`` and the one it ``prefers``, with two sums of modularity."""
+    """The nodes' communities and the ones that they prefer, with two sums of modularity."""
 
     nodes: DataFrame
     reached: float
@@ -69,7 +78,7 @@ def communities(links: DataFrame, tolerance: float = TOLERANCE) -> DataFrame:
         with _in_parts(graph, size) as level:
             if (placed := _settled(level, total_weight, tolerance)) is None:
                 break
-            placements.append(placed)
+            placements.append(staged(_members(level, placed), "placement"))
             graph, size = staged_and_counted(_coarsened(level, placed), "level")
 
     final = graph.where("node = neighbour").selectExpr("node", "node AS community")
@@ -125,53 +134,64 @@ def _in_parts(graph: DataFrame, size: int) -> Iterator[_Level]:
     busy = min(spark.sparkContext.defaultParallelism, size // LEAST_PART_TIES)
     # Spark would deal a single part out anew for every join.
     parts = max(busy, size // MOST_PART_TIES + 1, 2)
-    part = F.expr(f"pmod(hash(if(degree > {HUB_DEGREE}, neighbour, node)), {parts})")
-    ties = graph.withColumn("part", part).repartitionById(parts, "part")
-    ties = ties.sortWithinPartitions("part", "neighbour")
-    routes = (
-        ties.selectExpr("part", "explode(array(node, neighbour)) AS node")
-        .distinct()
-        .repartition(parts, "node")
-        .groupBy("node")
-        .agg(F.collect_list("part").alias("parts"))
-        .sortWithinPartitions("node")
+    part = _home(f"if(degree > {HUB_DEGREE}, neighbour, node)", parts)
+    ties = (
+        graph.dropna()
+        .withColumn("part", part)
+        .repartitionById(parts, "part")
+        .withColumns({"home": _home("node", parts), "neighbour_home": _home("neighbour", parts)})
+        .groupBy("part")
+        .applyInArrow(sweeps.pack_ties, "part int, ties array<binary>")
+        .repartitionById(parts, "part")
     )
+    routes = delivered(sweeps.ask_for_labels, parts, ties)
     try:
-        with defaults(spark, _JOIN_IN_PLACE):
-            # Spark only relies on the partitions of persisted rows once it has computed them.
-            greatest = ties.persist().agg(F.max("degree")).first()[0] or 0
-            routes.persist().count()
-            yield _Level(ties, routes, parts, greatest > HUB_DEGREE)
+        # Spark only relies on the partitions of persisted rows once it has computed them.
+        ties.persist().count()
+        routes.persist().count()
+        yield _Level(ties, routes, parts, not graph.where(f"degree > {HUB_DEGREE}").isEmpty())
     finally:
         routes.unpersist()
         ties.unpersist()
 
 
-def _labels(level: _Level, placed: DataFrame) -> DataFrame:
-    """For each ``part``, each ``node`` with its ``community`` and that one's sum of degrees."""
-    volumes = placed.groupBy("community").agg(F.sum("degree").alias("count"))
+def _home(node: str, parts: int) -> Column:
+    return F.expr(f"pmod(hash({node}), {parts})")
+
+
+def _at_home(level: _Level, placed: DataFrame) -> DataFrame:
+    """For each ``part``, a list of its labels and of the moves to be made in them."""
+    part = F.coalesce("part", _home("node", level.parts)).alias("part")
     return (
-        lookup(placed.drop("degree"), volumes, ["community"], sizes=volumes)
-        .repartition(level.parts, "node")
-        .join(level.routes.hint("merge"), "node")
-        # Runs of one community take little room in the shuffle.
-        .sortWithinPartitions("community")
-        .selectExpr("explode(parts) AS part", "node", "community", "count AS volume")
+        placed.select(part, "labels", "node", "prefers")
         .repartitionById(level.parts, "part")
-        .hint("merge")
+        .groupBy("part")
+        .agg(F.expr("collect_list(struct(labels, node, prefers))"))
     )
 
 
+def _neighbourhoods(level: _Level, placed: DataFrame) -> Callable[[Callable, str], DataFrame]:
+    """Make the moves. Gives a way to draw rows from every part's ``Neighbourhood`` after them."""
+    parts, homes = level.parts, (level.routes, _at_home(level, placed))
+    labels = delivered(sweeps.send_labels, parts, *homes)
+    questions = delivered(partial(sweeps.ask_for_volumes, parts), parts, *homes)
+    held = level.ties, labels, delivered(sweeps.send_volumes, parts, questions)
+
+    def drawn(rows: Callable, schema: str) -> DataFrame:
+        return in_each_part(lambda *own: rows(Neighbourhood(parts, *own)), schema, *held)
+
+    return drawn
+
+
 def _settled(level: _Level, total_weight: int, tolerance: float) -> DataFrame | None:
     """Sweep one level until no moves of worth are left; None if there were none to begin with."""
-    alone = level.ties.where("node = neighbour").selectExpr("node", "degree", "node AS community")
-    best, percent = _appraised(level, staged(alone, "sweep"), total_weight), MOVING_PERCENT
+    alone = in_each_part(sweeps.alone, _PLACED, level.routes)
+    best, percent = _appraised(level, alone, total_weight), MOVING_PERCENT
     for sweep in count():
         if best.in_reach < tolerance:
-            return best.nodes.select("node", "degree", "community") if sweep else None
+            return best.nodes.where("node IS NULL") if sweep else None
         may_move = f"pmod(xxhash64(node, 'sweep {sweep}'), 100) < {percent}"
-        moved = F.expr(f"if({may_move}, prefers, community) AS community")
-        trial = _appraised(level, best.nodes.select("node", "degree", moved), total_weight)
+        trial = _appraised(level, best.nodes.where(f"node IS NULL OR {may_move}"), total_weight)
         if trial.reached > best.reached:
             best = trial
         else:
@@ -180,40 +200,37 @@ def _settled(level: _Level, total_weight: int, tolerance: float) -> DataFrame |
 
 def _appraised(level: _Level, placed: DataFrame, total_weight: int) -> _Placement:
     """Modularity is measured from where the level began, when every node was alone."""
+    drawn = _neighbourhoods(level, placed)
+    nodes = drawn(methodcaller("moves", HUB_DEGREE, total_weight), _PLACED)
+    if level.has_hubs:
+        choices = drawn(methodcaller("hub_choices", HUB_DEGREE), _HUB_CHOICES)
+        nodes = nodes.unionByName(_hub_moves(choices, total_weight), allowMissingColumns=True)
+    sums = Observation()
+    nodes = nodes.observe(sums, F.expr("sum(fit) AS now"), F.expr("2 * sum(gain) AS more"))
+    nodes = staged(nodes.drop("fit", "gain"), "sweep")
+    return _Placement(nodes, *(round(sums.get[name] or 0, 10) for name in ("now", "more")))
+
+
+def _hub_moves(choices: DataFrame, total_weight: int) -> DataFrame:
+    """Add up the parts' shares of each hub's choices, and pick the best as for any other node."""
     is_own, degree = F.col("is_own"), F.col("degree")
     others = F.col("volume") - F.when(is_own, degree).otherwise(0)
-    fit = (F.col("weight") - degree * (others / total_weight)) / total_weight
+    fit = sweeps.fit(F.col("weight"), degree, others, total_weight)
     choice = F.struct(fit.alias("fit"), "is_own", "community")
+    return (
+        choices.groupBy("node", "degree", "community", "volume", "is_own")
+        .agg(F.sum("weight").alias("weight"))
+        .groupBy("node")
+        .agg(F.max(F.when(is_own, fit)).alias("fit"), F.max(choice).alias("best"))
+        .selectExpr("node", "best.community AS prefers", "fit", "best.fit - fit AS gain")
+    )
 
-    def choices(ties: DataFrame, *within: str) -> DataFrame:
-        return (
-            ties.groupBy(*within, "node", "degree", "community", "volume")
-            .agg(F.sum("weight").alias("weight"), F.expr("bool_or(node = neighbour) AS is_own"))
-            .groupBy(*within, "node", "degree")
-            .agg(F.max(F.when(is_own, choice)).alias("own"), F.max(choice).alias("best"))
-            .drop(*within)
-        )
 
-    labels = _labels(level, placed).withColumnRenamed("node", "neighbour")
-    ties = level.ties.join(labels, ["part", "neighbour"])
-    nodes = choices(ties.where(degree <= HUB_DEGREE), "part")
-    if level.has_hubs:
-        nodes = nodes.union(choices(ties.where(degree > HUB_DEGREE)))
-    sums = Observation()
-    nodes = nodes.observe(
-        sums, F.expr("sum(own.fit) AS now"), F.expr("2 * sum(best.fit - own.fit) AS more")
-    ).selectExpr("node", "degree", "own.community", "best.community AS prefers")
-    nodes = staged(nodes, "sweep")
-    return _Placement(nodes, *(round(sums.get[name] or 0, 10) for name in ("now", "more")))
+def _members(level: _Level, placed: DataFrame) -> DataFrame:
+    held = level.routes, _at_home(level, placed)
+    return in_each_part(sweeps.members, "node bigint, community bigint", *held)
 
 
 def _coarsened(level: _Level, placed: DataFrame) -> DataFrame:
-    labels = _labels(level, placed)
-    far_ends = labels.selectExpr("part", "node AS neighbour", "community AS other")
-    return (
-        level.ties.join(far_ends, ["part", "neighbour"])
-        .join(labels, ["part", "node"])
-        .groupBy("community", "volume", "other")
-        .agg(F.expr("sum(if(community = other, 0, weight))"))
-        .toDF("node", "degree", "neighbour", "weight")
-    )
+    shares = _neighbourhoods(level, placed)(Neighbourhood.coarse_ties, _TIES)
+    return shares.groupBy("node", "degree", "neighbour").agg(F.sum("weight").alias("weight"))

@@ -9,13 +9,13 @@ from tests.support import shuffled
 CLIQUES = [pair for start in (100, 200) for pair in combinations(range(start, start + 50), 2)]
 
 
-def watched_sweeps(monkeypatch) -> list[int]:
-    """A list that gains the number of shuffled rows with every sweep."""
+def watched_sweeps(monkeypatch, metric: str = "shuffleRecordsWritten") -> list[int]:
+    """A list that gains the number of shuffled rows, or another metric, with every sweep."""
     sweeps = []
 
     def counting(rows, label):
         if label == "sweep":
-            sweeps.append(shuffled(rows))
+            sweeps.append(shuffled(rows, metric))
         return staged(rows, label)
 
     monkeypatch.setattr(communities, "staged", counting)

@@ -4,11 +4,13 @@ import itertools
 import random
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 
 from feedmill.graph import communities as louvain
 from feedmill.graph import queries
 from feedmill.graph.communities import TOLERANCE, communities
+from feedmill.graph.parcels import packed, unpacked
 from tests import samples as make
 from tests.support import assert_same_rows, frame, rows_of
 from tests.sweeps import CLIQUES, watched_sweeps
@@ -136,6 +138,59 @@ def test_communities_are_the_same_with_parts_and_hubs(spark, monkeypatch):
     assert rows_of(communities(links)) == expected
 
 
+def plain_communities(links, draws: dict[int, list[int]]) -> dict[int, int]:
+    """The same sweeps over dictionaries. ``draws`` has each node's hash for each sweep."""
+    ties = Counter(tie for a, b in links for tie in ((a, b), (b, a)))
+    degrees, total = Counter(node for link in links for node in link), 2 * len(links)
+    final = {node: node for node in degrees}
+
+    def appraised(placed):
+        volumes, weights = Counter(), {node: Counter({own: 0}) for node, own in placed.items()}
+        for node, own in placed.items():
+            volumes[own] += degrees[node]
+        for (a, b), weight in ties.items():
+            weights[a][placed[b]] += weight
+        reached, in_reach, prefers = 0, 0, {}
+        for node, own in placed.items():
+            degree, fits = degrees[node], {}
+            for one, weight in weights[node].items():
+                others = volumes[one] - degree * (one == own)
+                fits[one] = (weight - degree * (others / total)) / total
+            best, _, prefers[node] = max((fit, one == own, one) for one, fit in fits.items())
+            reached, in_reach = reached + fits[own], in_reach + 2 * (best - fits[own])
+        return round(reached, 10), round(in_reach, 10), prefers, volumes
+
+    while True:
+        placed, sweep, percent = {node: node for node in degrees}, 0, louvain.MOVING_PERCENT
+        reached, in_reach, prefers, volumes = appraised(placed)
+        while in_reach >= TOLERANCE:
+            moved = placed | {one: prefers[one] for one in placed if draws[one][sweep] < percent}
+            if (trial := appraised(moved))[0] > reached:
+                placed, (reached, in_reach, prefers, volumes) = moved, trial
+            else:
+                percent = max(percent * 2 // 3, louvain.LEAST_MOVING_PERCENT)
+            sweep += 1
+        if not sweep:
+            return final
+        final, degrees = {node: placed[part] for node, part in final.items()}, volumes
+        ties = Counter((placed[a], placed[b]) for a, b in ties.elements() if placed[a] != placed[b])
+
+
+def test_communities_equal_those_of_plain_sweeps(spark, links, monkeypatch):
+    rows = frame(spark, "follower bigint, followed bigint", links)
+    hashes = "transform(sequence(0, 199), n -> pmod(xxhash64(node, 'sweep ' || n), 100))"
+    draws = rows.selectExpr("explode(array(follower, followed)) AS node").selectExpr("node", hashes)
+    monkeypatch.setattr(louvain, "MOST_PART_TIES", 100)
+    monkeypatch.setattr(louvain, "HUB_DEGREE", 20)
+    assert dict(communities(rows).collect()) == plain_communities(links, dict(draws.collect()))
+
+
+@pytest.mark.parametrize("numbers", [[7], [3, 3, 9], [5, -1, 2**40], [-(2**63), 2**63 - 1]])
+def test_packed_numbers_come_back_unchanged(numbers):
+    for values in (numbers, numbers[::-1]):
+        assert unpacked(packed(np.array(values))).tolist() == values
+
+
 def test_a_topic_is_traced_back_along_follows(spark, make_dataset, any_size):
     def post(uid, hour, topic="#tea#"):
         when = make.POSTED.replace(hour=hour)

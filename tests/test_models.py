@@ -174,6 +174,16 @@ def test_learning_suggestions_does_not_shuffle_the_links_in_every_sweep(
     assert 0 < max(sweeps) < len(CLIQUES) / 2
 
 
+def test_a_sweep_for_suggestions_shuffles_a_few_bytes_per_account(
+    spark, make_dataset, huge, monkeypatch
+):
+    sweeps, accounts = watched_sweeps(monkeypatch, "shuffleBytesWritten"), 4000
+    edges = [make.stored_edge(fan // 20 * 20, fan) for fan in range(accounts)]
+    edges.append(make.stored_edge(1, 20, "followers"))
+    checked_suggestions(spark, make_dataset(stored_edges=edges).folder)
+    assert 0 < sum(sweeps) / len(sweeps) < 8 * accounts
+
+
 def test_themes_separate_planted_vocabularies(spark, make_dataset):
     chance = random.Random(10)
     vocabularies = {1: "tea rice soup bread salt pan", 2: "goal ball team match coach net"}
